@@ -17,7 +17,8 @@ def parse_number(text: Column) -> Column:
     Stricter than a cast, which would also accept ``NaN``, ``inf``, ``1d`` and ``0x1p3``.
     """
     number = F.when(text.rlike(rf"\A *{NUMBER} *\z"), text).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # This remainder leaves a finite number as it is, and turns an overflow like 1e999 into NaN.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def nan_to_null(number: Column) -> Column:

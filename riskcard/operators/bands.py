@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.functions.lookups import band_number
-from riskcard.operators.cleaning import SKETCH_ACCURACY
+from riskcard.functions.sketches import sketched_quantiles
 from riskcard.operators.frames import class_counts, local_frame
 from riskcard.operators.quantiles import Quantiles, even_levels, exact_quantiles, exact_quantiles_by
 
@@ -73,8 +73,7 @@ def estimated_rank_ordering_table(
     scores: DataFrame, label: str, bands: int = SCORE_BANDS
 ) -> DataFrame:
     """Rank ordering on edges sketched in one scan. Counts are exact, and empty bands stay."""
-    levels = [float(level) for level in even_levels(bands)[1:-1]]
-    edges = scores.agg(F.percentile_approx("score", levels, SKETCH_ACCURACY)).first()[0] or []
+    edges = scores.agg(sketched_quantiles("score", even_levels(bands)[1:-1])).first()[0] or []
     layout = [(band + 1, edges[band] if band < len(edges) else None) for band in range(bands)]
     return (
         local_frame(scores.sparkSession, layout, "score_band int, upper_edge double")

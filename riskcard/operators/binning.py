@@ -30,7 +30,7 @@ from riskcard.operators.bin_search import (
 )
 from riskcard.operators.buckets import assign_buckets
 from riskcard.operators.frames import class_counts, local_frame, name_positions, stack
-from riskcard.operators.histograms import class_histogram
+from riskcard.operators.histograms import class_histograms
 from riskcard.operators.quantiles import Quantiles, even_levels, exact_quantiles, exact_quantiles_by
 from riskcard.spec import Feature
 
@@ -166,8 +166,7 @@ def _cuts_above_minimum(quantiles: Quantiles, rules: BinRules) -> list[float]:
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    values = stack(rows, columns, keep=[label])
-    cells = class_histogram(values, ["position"], label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
+    cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
     return name_positions(cells, columns, "feature")
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from riskcard.errors import InvalidInputError
 from riskcard.functions.numbers import clip, nan_to_null, parse_number
+from riskcard.functions.sketches import sketched_quantiles
 from riskcard.operators.frames import require_columns
 from riskcard.operators.quantiles import exact_quantiles
 from riskcard.spec import Dataset, Feature
 
 CAP_LEVEL = Fraction("0.995")
-SKETCH_ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
@@ -144,8 +144,8 @@ def fit_caps(
 def estimate_caps(
     train: DataFrame, columns: Sequence[str], level: Fraction = CAP_LEVEL
 ) -> dict[str, float]:
-    """``fit_caps`` in one scan, off by at most one in ``SKETCH_ACCURACY`` of the values."""
-    sketches = [F.percentile_approx(name, float(level), SKETCH_ACCURACY) for name in columns]
+    """``fit_caps`` in one scan, from a sketch of each column."""
+    sketches = [sketched_quantiles(name, [level])[0] for name in columns]
     caps = zip(columns, train.agg(*sketches).first(), strict=True)
     return {name: cap for name, cap in caps if cap is not None}
 

@@ -61,9 +61,11 @@ def reasons(
     )
 
 
-def top_reason_position(card: Scorecard) -> Column:
-    """Which of the selected features has the largest contribution, counting from 0."""
-    return F.array_min(_terms(card, None))["position"]
+def top_reason(card: Scorecard) -> Column:
+    """The selected feature with the largest contribution; the earlier one wins a tie."""
+    sizes = F.array(*map(F.abs, _values(card, None))).cast("array<double>")
+    position = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    return pick(card.selected_names, position).cast("string")
 
 
 def adverse_reason_counts(encoded: DataFrame, card: Scorecard, by: Sequence[str]) -> DataFrame:

@@ -54,7 +54,10 @@ def name_positions(rows: DataFrame, names: Sequence[str], into: str) -> DataFram
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner equi-join in which null is a key like any other, as it is in ``groupBy``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = []
+    for key, alias in aliases.items():
+        ours, theirs = F.col(key), F.col(alias)
+        condition.append(ours.eqNullSafe(theirs) if left.schema[key].nullable else ours == theirs)
     return left.join(right.withColumnsRenamed(aliases), condition).drop(*aliases.values())
 
 

@@ -8,86 +8,111 @@ does not depend on how the rows are partitioned.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskcard.cluster import checkpoint, collect_bounded
+from riskcard.functions.lookups import pick
 from riskcard.functions.numbers import ratio_or_zero
-from riskcard.operators.frames import class_counts, join_groups, local_frame
+from riskcard.operators.frames import class_counts, join_groups, local_frame, stack
 
 # The logarithm of every positive, finite double lies strictly between these.
 _MIN_LOG = -746.0
 _MAX_LOG = 710.0
+_MISSING_CELL = 2**31 - 1
 
 
-def grid_cells(
-    values: DataFrame, keys: Sequence[str], measures: Sequence[Column], density: int
-) -> DataFrame:
-    """Aggregate ``value`` into cells, ``density`` of them to each factor of e.
+@dataclass(frozen=True)
+class Grid:
+    """The cells of several double columns, within each of a few groups.
 
-    Returns the keys, ``cell``, ``low``, ``high`` and the measures. Missing values share a cell
-    whose number and bounds are null.
-    """
-    return values.groupBy(*keys, _cell(density)).agg(*_bounds(), *measures)
+    A cell is a row of the groups, the column's ``position``, the grid's ``cell``, ``low``,
+    ``high`` and the measures. Missing values share a cell whose bounds are null.
 
+    Attributes:
+        rows: The table.
+        columns: The columns to count; NaN must have been removed from them.
+        by: The grouping columns.
+        measures: What to aggregate in each cell.
+        density: How many cells there are to each factor of e.
+    """
 
-def divide_cells(
-    values: DataFrame,
-    parents: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Column],
+    rows: DataFrame
+    columns: Sequence[str]
+    by: Sequence[str]
+    measures: Sequence[Column]
+    density: int
+
+    @property
+    def keys(self) -> list[str]:
+        """What identifies one histogram."""
+        return [*self.by, "position"]
+
+    def cells(self) -> DataFrame:
+        """All occupied cells."""
+        values = self._values(self.columns)
+        return self._aggregate(values, *self.keys, "cell")
+
+    def divide(self, cells: Sequence[Row], schema: StructType, parts: Column) -> DataFrame:
+        """Divide a few collected cells into ``parts``, reading only the columns that they are of.
+
+        The new cells inherit any further columns, and their parent's ``low`` as ``parent_low``.
+        """
+        positions = sorted({cell.position for cell in cells})
+        values = self._values([self.columns[position] for position in positions])
+        values = values.withColumn("position", F.coalesce(pick(positions, "position"), F.lit(0)))
+        measured = values.agg(*self.measures).columns
+        parents = (
+            local_frame(values.sparkSession, cells, schema)
+            .withColumn("parts", parts)
+            .withColumnsRenamed({"low": "parent_low", "high": "parent_high"})
+            .drop(*measured)
+        )
+        value, low, high = F.col("value"), F.col("parent_low"), F.col("parent_high")
+        part = F.floor((value - low) / (high - low) * F.col("parts")).alias("part")
+        inside = join_groups(values, F.broadcast(parents), [*self.keys, "cell"])
+        divided = self._aggregate(inside.where(value.between(low, high)), *parents.columns, part)
+        return divided.drop("parent_high", "parts", "part")
+
+    def _values(self, columns: Sequence[str]) -> DataFrame:
+        others = [name for name in self.rows.columns if name not in self.columns]
+        magnitude = F.least(F.log(F.abs("value")), F.lit(_MAX_LOG)) - _MIN_LOG
+        cell = (F.signum("value") * magnitude * self.density).cast("int")
+        values = stack(self.rows, columns, keep=others)
+        return values.withColumn("cell", F.coalesce(cell, F.lit(_MISSING_CELL)))
+
+    def _aggregate(self, values: DataFrame, *keys: Column | str) -> DataFrame:
+        bounds = F.min("value").alias("low"), F.max("value").alias("high")
+        return values.groupBy(*keys).agg(*bounds, *self.measures)
+
+
+def class_histograms(
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
     density: int,
+    max_share: float,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Divide each of a few ``parents`` into ``parts`` cells, ignoring values outside them.
-
-    ``parents`` has the keys, ``cell``, ``low``, ``high`` and ``parts``, and is broadcast. Its
-    other columns are handed down to the new cells, as is its ``low``, named ``parent_low``.
-    """
-    parents = parents.withColumnsRenamed({"low": "parent_low", "high": "parent_high"})
-    value, low, high = F.col("value"), F.col("parent_low"), F.col("parent_high")
-    part = F.floor((value - low) / (high - low) * F.col("parts"))
-    return (
-        join_groups(values.select("*", _cell(density)), F.broadcast(parents), [*keys, "cell"])
-        .where(value.between(low, high))
-        .groupBy(*parents.columns, part.alias("part"))
-        .agg(*_bounds(), *measures)
-        .drop("parent_high", "parts", "part")
-    )
-
-
-def class_histogram(
-    values: DataFrame, keys: Sequence[str], label: str, density: int, max_share: float
-) -> DataFrame:
-    """Goods and bads in narrow cells: the keys, ``low``, ``high``, ``goods`` and ``bads``.
+    """Narrow cells, as the groups, ``position``, ``low``, ``high``, ``goods`` and ``bads``.
 
-    Unless a cell holds a single value, its share of the goods and its share of the bads add up
-    to at most ``max_share``. So at most ``2 / max_share`` cells per key are divided at a time.
+    Unless a cell holds a single value, its shares of the goods and of the bads that have a value
+    add up to at most ``max_share``. So at most ``2 / max_share`` cells per histogram need dividing.
     """
-    measures = class_counts(label)
-    whole = Window.partitionBy(*keys)
+    grid = Grid(rows.select(*by, label, *columns), columns, by, class_counts(label), density)
+    whole = Window.partitionBy(*grid.keys, F.isnull("low"))
     totals = {"all_goods": F.sum("goods").over(whole), "all_bads": F.sum("bads").over(whole)}
     share = ratio_or_zero("goods", "all_goods") + ratio_or_zero("bads", "all_bads")
-    crowded = (share > max_share) & ~F.col("low").eqNullSafe(F.col("high"))
-    parts = F.ceil(share * density + 1).alias("parts")
-    columns = [*keys, "low", "high", "goods", "bads"]
-
-    cells = checkpoint(grid_cells(values, keys, measures, density).withColumns(totals))
-    histogram = cells.where(~crowded).select(columns)
-    while True:
-        to_divide = cells.where(crowded).select(*keys, "cell", "low", "high", parts, *totals)
-        found = collect_bounded(to_divide, "crowded histogram cells")
-        if not found:
-            return histogram
-        parents = local_frame(values.sparkSession, found, to_divide.schema)
-        cells = checkpoint(divide_cells(values, parents, keys, measures, density))
-        histogram = histogram.unionByName(cells.where(~crowded).select(columns))
-
-
-def _cell(density: int) -> Column:
-    magnitude = F.least(F.log(F.abs("value")), F.lit(_MAX_LOG)) - _MIN_LOG
-    return (F.signum("value") * magnitude * density).cast("int").alias("cell")
-
-
-def _bounds() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high")]
+    is_crowded = (share > max_share) & ~F.col("low").eqNullSafe(F.col("high"))
+    result = [*grid.keys, "low", "high", "goods", "bads"]
+
+    cells = checkpoint(grid.cells().withColumns(totals))
+    histograms = cells.where(~is_crowded).select(result)
+    while crowded := collect_bounded(cells.where(is_crowded), "crowded histogram cells"):
+        divided = grid.divide(crowded, cells.schema, parts=F.ceil(share * density + 1))
+        cells = checkpoint(divided.drop("parent_low"))
+        histograms = histograms.union(cells.where(~is_crowded).select(result))
+    return histograms

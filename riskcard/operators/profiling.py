@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.functions.lookups import pick, step_function
-from riskcard.operators.cleaning import SKETCH_ACCURACY, read_numbers
+from riskcard.functions.sketches import sketched_distinct_count, sketched_quantiles
+from riskcard.operators.cleaning import read_numbers
 from riskcard.operators.frames import local_frame, name_positions, stack
 from riskcard.operators.quantiles import exact_quantiles
 from riskcard.spec import Feature
@@ -17,9 +18,6 @@ TAIL_LEVELS = {f"p{percent:02}": Fraction(percent, 100) for percent in (1, 5, 50
 PROFILE_STATISTICS = ("min_value", "p01", "median", "mean", "p99", "max_value")
 HISTOGRAM_BINS = 50
 
-# 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
-_HLL_LOG_REGISTERS = 14
-
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: type, missing values, exact distinct count, range, mean and quantiles.
@@ -51,16 +49,13 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile of numeric columns from one scan, with sketched distinct counts and quantiles."""
-    value = F.col("value")
-    levels = [float(level) for level in PROFILE_LEVELS.values()]
-    distinct = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_LOG_REGISTERS)
     sketched = _per_column(
         read_numbers(rows, columns),
         columns,
-        F.count(value).alias("non_null_count"),
-        F.count_if(value.isNull()).alias("missing_count"),
-        F.hll_sketch_estimate(distinct).alias("unique_count"),
-        F.percentile_approx(value, levels, SKETCH_ACCURACY).alias("quantiles"),
+        F.count("value").alias("non_null_count"),
+        F.count_if(F.isnull("value")).alias("missing_count"),
+        sketched_distinct_count("value").alias("unique_count"),
+        sketched_quantiles("value", PROFILE_LEVELS.values()).alias("quantiles"),
         *_range_and_mean(),
     ).withColumns({name: F.get("quantiles", i) for i, name in enumerate(PROFILE_LEVELS)})
     names = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import collect_bounded
-from riskcard.operators.frames import local_frame, stack
-from riskcard.operators.histograms import divide_cells, grid_cells
+from riskcard.operators.histograms import Grid
 
 GRID_DENSITY = 256
-PARTS_PER_CELL = 1024
-MAX_ROWS_TO_SEPARATE = 16_384
+CELLS_PER_SCAN = 65_536
+MIN_PARTS = 512
+MAX_ROWS_TO_SEPARATE = 32_768
 
 # More parts than a grid cell has doubles, so that every distinct value gets its own.
 _ONE_PART_PER_VALUE = 2**52
@@ -86,7 +86,8 @@ def exact_quantiles_by(
     groups = defaultdict(lambda: {column: Quantiles() for column in columns})
     if not columns:
         return groups
-    for cell in _cells_at_levels(stack(rows, columns, keep=by), [*by, "position"], levels):
+    grid = Grid(rows.select(*by, *columns), columns, by, [F.count("*").alias("size")], GRID_DENSITY)
+    for cell in _cells_at_levels(grid, levels):
         quantiles = groups[tuple(cell[key] for key in by)][columns[cell.position]]
         if cell.low is None:
             quantiles.missing = cell.size
@@ -96,18 +97,14 @@ def exact_quantiles_by(
     return groups
 
 
-def _cells_at_levels(
-    values: DataFrame, keys: Sequence[str], levels: Sequence[Fraction]
-) -> list[Row]:
+def _cells_at_levels(grid: Grid, levels: Sequence[Fraction]) -> list[Row]:
     """The single-valued cells at the wanted ranks, and the cell of missing values."""
     size = F.col("size")
-    measures = [F.count("*").alias("size")]
-    parts = F.when(size > MAX_ROWS_TO_SEPARATE, PARTS_PER_CELL).otherwise(_ONE_PART_PER_VALUE)
     is_wanted = F.col("low").isNull() | _holds_any_of(levels)
-    in_column = Window.partitionBy(*keys)
-    in_parent = Window.partitionBy(*keys, "parent_low")
+    in_column = Window.partitionBy(*grid.keys)
+    in_parent = Window.partitionBy(*grid.keys, "parent_low")
 
-    cells = grid_cells(values, keys, measures, GRID_DENSITY).withColumns(
+    cells = grid.cells().withColumns(
         {
             "total": F.sum(F.when(F.col("low").isNotNull(), size)).over(in_column),
             "before": F.sum(size).over(in_column.orderBy(F.asc_nulls_last("low"))) - size,
@@ -121,9 +118,9 @@ def _cells_at_levels(
         mixed = [cell for cell in found if cell.low != cell.high]
         if not mixed:
             return settled
-        parents = local_frame(values.sparkSession, mixed, wanted.schema)
-        parents = parents.withColumn("parts", parts).drop("size")
-        cells = divide_cells(values, parents, keys, measures, GRID_DENSITY).withColumn(
+        affordable = max(MIN_PARTS, CELLS_PER_SCAN // len(mixed))
+        parts = F.when(size > MAX_ROWS_TO_SEPARATE, affordable).otherwise(_ONE_PART_PER_VALUE)
+        cells = grid.divide(mixed, wanted.schema, parts).withColumn(
             "before", F.col("before") + F.sum(size).over(in_parent.orderBy("low")) - size
         )
 

@@ -16,14 +16,14 @@ def totals_from_the_top(
 ) -> DataFrame:
     """Add each measure's sum over values at or above the row's own, and over its whole group.
 
-    ``counts`` has one row per group and non-null ``value``. For a measure ``m`` the new columns
-    are ``m_so_far`` and ``all_m``.
+    ``counts`` has one row per group and ``value``; null values are dropped. For a measure ``m``
+    the new columns are ``m_so_far`` and ``all_m``.
 
     A window over a group would run in one task. Instead the values are cut into ranges with
     about equally many rows, and the window covers one range of one group. It starts with a
     carry row, which brings in the sums of the higher ranges, so nothing has to be joined.
     """
-    counts = checkpoint(counts)
+    counts = checkpoint(counts).where(F.isnotnull(value))
     ranges = RANGES_PER_TASK * shuffle_partitions(counts.sparkSession)
     levels = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile(value, levels, 0.5 / ranges)))

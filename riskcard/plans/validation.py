@@ -131,8 +131,7 @@ def challenger_gain_ci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both models' AUC, Gini and KS on each sample without shuffling the accounts."""
-    stacked = discrimination.stack_models(_accounts(spark, data_dir), RIVALS, [SAMPLE, LABEL])
-    return discrimination.estimated_performance(stacked, "pd", LABEL, [SAMPLE, "model_name"])
+    return discrimination.estimated_performance(_accounts(spark, data_dir), RIVALS, LABEL, [SAMPLE])
 
 
 def age_group_review(spark: SparkSession, data_dir: str) -> DataFrame:

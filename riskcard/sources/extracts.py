@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
-from riskcard.functions.lookups import lookup
+from riskcard.functions.lookups import lookup, pick
 from riskcard.functions.numbers import parse_number
 
 LINES_PER_CHUNK = 1_000_000
 
+# How each format writes a value that is not known.
+CSV_UNKNOWN = ["", "NA"]
+ARFF_UNKNOWN = ["?"]
+
 _ATTRIBUTE = r"""(?i)\A\s*@attribute\s+(?:'([^']*)'|"([^"]*)"|([^\s{]+)).*"""
 _DATA_MARK = r"(?i)\A\s*@data\s*\z"
 
@@ -43,30 +47,31 @@ def parse_extracts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
 
     A rejected row also has its ``line_text``. Headers, comments and blank lines give no row.
     """
-    texts = {name: f"text_{position}" for position, name in enumerate(columns.features, start=1)}
-    typed = (
-        _data_lines(lines, _layouts(lines, columns))
-        .withColumns({f"text_{i}": _field(i) for i in range(len(texts) + 1)})
-        .withColumns({name: parse_number(F.col(text)) for name, text in texts.items()})
-        .withColumn(columns.label, _label(F.col("text_0"), columns))
+    label_text = _field(F.col("label_at"))
+    numbers = F.transform("features_at", lambda position: parse_number(_field(position)))
+    is_garbled = F.zip_with(
+        "numbers", "features_at", lambda number, at: number.isNull() & ~_is_unknown(_field(at))
     )
-
-    label_is_due = _is_arff() | F.isnotnull("text_0")
+    first_garbled = pick(columns.features, F.array_position(is_garbled, True).cast("int") - 1)
     reason = (
         F.when(F.isnull("header_end"), "missing header")
         .when(F.col("absent") != "", F.concat(F.lit("missing column: "), "absent"))
         .when(F.size("fields") != F.col("width"), "wrong field count")
-        .when(label_is_due & F.isnull(columns.label), "invalid label")
+        .when(F.isnull("label") & (_is_arff() | ~_is_unknown(label_text)), "invalid label")
+        .otherwise(F.concat(F.lit("not a number: "), first_garbled))
     )
-    for name, text in texts.items():
-        reason = reason.when(F.isnotnull(text) & F.isnull(name), f"not a number: {name}")
-    return typed.withColumn("reason", reason).select(
-        "file_name",
-        "line_no",
-        columns.label,
-        *columns.features,
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+    return (
+        _data_lines(lines, _layouts(lines, columns))
+        .withColumns({"label": _label(label_text, columns), "numbers": numbers})
+        .withColumn("reason", reason)
+        .select(
+            "file_name",
+            "line_no",
+            F.col("label").alias(columns.label),
+            *[F.get("numbers", i).alias(name) for i, name in enumerate(columns.features)],
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        )
     )
 
 
@@ -97,13 +102,12 @@ def check_labels(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     A file passes if it has the column and every known label is 0 or 1.
     """
     layouts = _layouts(lines, columns)
-    has_target = F.col("positions")[0] >= 0
-    text, label = F.col("text"), F.col("label")
+    has_target, text, label = F.col("label_at") >= 0, F.col("text"), F.col("label")
     labels = (
         _data_lines(lines, layouts)
-        .select("file_name", "positions", "width", _field(0).alias("text"), "fields")
-        .where(has_target & (F.size("fields") == F.col("width")))
-        .select("file_name", text.isNull().alias("unknown"), _label(text, columns).alias("label"))
+        .withColumn("text", F.when(F.size("fields") == F.col("width"), _field(F.col("label_at"))))
+        .withColumns({"unknown": _is_unknown(text), "label": _label(text, columns)})
+        .select("file_name", "unknown", "label")
     )
     return (
         layouts.select("file_name", has_target.alias("has_target"))
@@ -123,8 +127,8 @@ def check_labels(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
 def _layouts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     """What each file's header declares, repeated for each chunk of its lines.
 
-    ``positions`` locates the label and then the features, and ``absent`` lists those that it
-    cannot. The chunks spread a huge file over many tasks if the layouts outgrow a broadcast.
+    ``label_at`` and ``features_at`` locate the wanted columns, and ``absent`` lists any that the
+    file lacks. The chunks spread a huge file over many tasks if the layouts outgrow a broadcast.
     """
     text = F.col("line_text")
     sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
@@ -134,14 +138,22 @@ def _layouts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     files = sizes.join(csv_headers.unionByName(_arff_headers(lines)), "file_name", "left")
 
     label = F.when(_is_arff(), columns.nominal_label).otherwise(columns.label)
-    wanted = F.array(label, *map(F.lit, columns.features))
+    features = F.lit(list(columns.features))
+    absent = F.array_except(F.array_prepend(features, label), "names")
+    unknown_marks = F.when(_is_arff(), F.lit(ARFF_UNKNOWN)).otherwise(F.lit(CSV_UNKNOWN))
+
+    def locate(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
     layouts = files.select(
         "file_name",
         F.explode(F.sequence(F.lit(0), _chunk("last_line"))).alias("chunk"),
         "header_end",
         F.size("names").alias("width"),
-        F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("positions"),
-        F.array_join(F.array_except(wanted, "names"), ", ").alias("absent"),
+        locate(label).alias("label_at"),
+        F.transform(features, locate).alias("features_at"),
+        F.array_join(absent, ", ").alias("absent"),
+        unknown_marks.alias("unknown_marks"),
     )
     return broadcast_if_small(layouts)
 
@@ -179,21 +191,22 @@ def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _split(text: Column) -> Column:
     """A line's fields, trimmed of spaces and then of the quotes that its format uses."""
-    fields = F.split(text, ",")
 
-    def unquoted(quote: str) -> Column:
-        enclosed = rf"(?s)\A{quote}(.*){quote}\z"
-        tidied = F.transform(fields, lambda value: F.regexp_replace(F.trim(value), enclosed, "$1"))
-        return F.when(text.contains(" ") | text.contains(quote), tidied).otherwise(fields)
+    def tidied(quote: str) -> Column:
+        padded_field = rf" *+(?:{quote}([^,]*){quote}|((?:[^,]*[^, ])?)) *+(,|\z)"
+        needs_it = text.contains(" ") | text.contains(quote)
+        return F.when(needs_it, F.regexp_replace(text, padded_field, "$1$2$3")).otherwise(text)
+
+    return F.split(F.when(_is_arff(), tidied("'")).otherwise(tidied('"')), ",")
+
 
-    return F.when(_is_arff(), unquoted("'")).otherwise(unquoted('"'))
+def _field(position: Column) -> Column:
+    """The text of a wanted column; null if the file or the line lacks it."""
+    return F.get("fields", position)
 
 
-def _field(wanted: int) -> Column:
-    """The text of a wanted column, or null if it is the format's mark for an unknown value."""
-    text = F.get("fields", F.col("positions")[wanted].cast("int"))
-    is_unknown = F.when(_is_arff(), text == "?").otherwise(text.isin("", "NA"))
-    return F.when(~is_unknown, text)
+def _is_unknown(text: Column) -> Column:
+    return F.array_contains("unknown_marks", text)
 
 
 def _label(text: Column, columns: ExtractColumns) -> Column:

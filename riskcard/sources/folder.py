@@ -73,10 +73,10 @@ class Folder:
         rows.write.parquet(self.path_of(name), mode="overwrite", partitionBy=[*partition_by])
         return self.read_table(name, rows.schema).select(rows.columns)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
-        """Upsert into a summary table: partitions that ``rows`` covers change, the others stay."""
-        writer = rows.repartition(partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path_of(name), mode="overwrite", partitionBy=partition_by)
+    def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Replace the partitions of a table that ``rows`` covers, and leave the others alone."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path_of(name), mode="overwrite", partitionBy=[*partition_by])
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table of any size as headed CSV files, and return it as read back."""

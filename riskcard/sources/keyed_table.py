@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from riskcard.operators.frames import local_frame
 from riskcard.sources.folder import Folder
@@ -32,7 +33,7 @@ class KeyedTable:
     """
 
     folder: Folder
-    schema: str
+    schema: str | StructType
     resolve: Callable[[DataFrame], DataFrame]
     cluster_by: Sequence[str] = ()
     max_changes: int = 24

@@ -1,6 +1,9 @@
 """Jobs that follow a lender's feeds with Structured Streaming.
 
 Each keeps its progress and its tables in ``out_dir``. Run again on the same folder, it goes on
-where it stopped, and neither loses nor repeats a row. No watermark is set, because a form or an
-outcome counts however late it is; state therefore lives in RocksDB, outside the heap.
+where it stopped, and neither loses nor repeats a row.
+
+A form or an outcome counts however late it is, so no watermark could ever release state. What
+has to be remembered is therefore kept in Parquet tables, where it costs a few bytes per key,
+rather than in a state store that would grow on the executors for good.
 """

@@ -1,24 +1,19 @@
-"""Reading feeds as streams, and running a stream to its sink."""
+"""Reading feeds as streams, running them, and remembering what they have delivered."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskcard.operators.frames import require_columns
+from riskcard.cluster import checkpoint
+from riskcard.operators.frames import distinct_values, local_frame, require_columns
+from riskcard.plans.lender import MONTH
 from riskcard.sources.folder import Folder
 
-BYTES_PER_BATCH = 256 * 2**30
-
-# Used for a stream unless the session has settings of its own.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BATCH = "batch"
+BYTES_PER_BATCH = 2**40
 
 
 def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
@@ -34,61 +29,57 @@ def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
 
 def run_stream(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[DataFrame, int], object],
     out: Folder,
     every: str | None = None,
 ) -> None:
-    """Hand each batch of new or changed rows to ``write_batch``, which must be safe to repeat.
+    """Hand each batch and its number to ``write_batch``, which must be safe to repeat.
 
     Returns once all that has arrived is done. Given an interval such as ``"5 minutes"``, it
     keeps running instead.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", out.path_of("progress"))
-    )
+    writer = stream.writeStream.foreachBatch(write_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(out.spark):
-        query = writer.start()
+    query = writer.start(checkpointLocation=out.path_of("progress"))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_on_first_arrivals(
-    stream: DataFrame,
-    keys: Sequence[str],
-    write_batch: Callable[[DataFrame, int], None],
-    out: Folder,
-    every: str | None = None,
-) -> None:
-    """``run_stream``, with each key's row handed over only the first time that it arrives.
+@dataclass(frozen=True)
+class FirstArrivals:
+    """A table that holds each key once, partitioned by month and by the batch that brought it.
 
-    ``dropDuplicates`` would send every copy of a key to one task. An aggregation combines them
-    on the map side; a key is new if the first batch that saw it is also the latest.
+    Copies of a row fall into the same month. So a batch is checked only against the keys of the
+    months in it, and a replayed batch replaces its own partitions.
     """
-    others = [name for name in stream.columns if name not in keys]
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            *[F.first(name).alias(name) for name in others],
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-    )
-    run_stream(seen.where("_is_new").select(stream.columns), write_batch, out, every)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults while a query starts, which is when it copies the session's settings."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+
+    folder: Folder
+    name: str
+    keys: Sequence[str]
+
+    def add(
+        self,
+        rows: DataFrame,
+        batch: int,
+        finish: Callable[[DataFrame], DataFrame] = lambda new: new,
+    ) -> DataFrame:
+        """Store the rows whose keys are new, after ``finish`` has worked on them; return them."""
+        keys = list(self.keys)
+        new = finish(rows.dropDuplicates(keys)).withColumn(BATCH, F.lit(batch).cast("long"))
+        if self.folder.has(self.name):
+            new = checkpoint(new)
+            months = ",".join(map(str, distinct_values(new, MONTH)))
+            known = self._read(f"{MONTH}={{{months}}}", new.schema).where(F.col(BATCH) < batch)
+            new = new.join(known, keys, "left_anti")
+        self.folder.replace_partitions(self.name, new, MONTH, BATCH)
+        return self._read(f"{MONTH}=*/{BATCH}={batch}", new.schema)
+
+    def _read(self, pattern: str, schema: StructType) -> DataFrame:
+        """The partitions that match a glob, without listing the others."""
+        partitions = (self.folder / self.name).matching(pattern)
+        if not partitions:
+            return local_frame(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.option("basePath", self.folder.path_of(self.name))
+        return reader.schema(schema).parquet(*partitions)

@@ -1,4 +1,8 @@
-"""Monthly monitoring tables that follow the feeds. A batch rewrites only the months it touches."""
+"""Monthly monitoring tables that follow the feeds.
+
+Each batch records what it adds to a month's totals, under its own number so that a replay adds
+nothing. The months that it touches are then rewritten from those totals, not from the rows.
+"""
 
 from collections.abc import Sequence
 
@@ -25,20 +29,16 @@ from riskcard.plans.lender import (
 from riskcard.sources.bundles import frozen_baseline
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
-from riskcard.streaming.feeds import read_feed, run_on_first_arrivals, run_stream
+from riskcard.streaming.feeds import BATCH, FirstArrivals, read_feed, run_stream
 from riskcard.streaming.scoring import FORM_KEYS
 
 MONTHLY = "monthly"
 
-_BIN_COUNTS = "month_start date, variable string, bin double, actual_rows long, batch long"
+_LOGGED = (MONTH, "pd", "score")
 _STABILITY = (
     "month_start date, variable string, n_rows long, missing_share double, psi double, "
     "alert boolean"
 )
-_MATCHED = (
-    "application_id long, month_start date, pd double, score double, "
-    "reported_at timestamp_ntz, bad int"
-)
 _CALIBRATION = (
     "month_start date, risk_band string, n_rows long, bads long, mean_pd double, "
     "observed_bad_rate double"
@@ -76,65 +76,72 @@ def stream_calibration_drift(
 ) -> DataFrame:
     """Keep predicted against observed defaults current, by month and risk band, from two feeds.
 
-    Decisions and outcome reports meet in one row of state per application, which waits for the
-    other side however long it takes. A stream-stream join would keep every report, and could
-    not withdraw a match when a correction arrives.
+    Decisions and outcome reports go into one journal, where either waits for the other however
+    long it takes. A stream-stream join could not withdraw a match when a correction arrives.
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "stream_calibration_drift")
-    logged = [MONTH, "pd", "score"]
-    outcome = current_label("reported_at", LABEL)
     decisions = dated_decisions(read_feed(lender.folder, "decisions.parquet", DECISIONS_SCHEMA))
     reports = read_feed(lender.folder, "outcomes.parquet", OUTCOMES_SCHEMA)
-    matches = (
-        decisions.select(APPLICATION, *logged)
-        .unionByName(reports, allowMissingColumns=True)
-        .groupBy(APPLICATION)
-        .agg(*[F.max(name).alias(name) for name in logged], *outcome)
-        .dropna()
-    )
-    matched = KeyedTable(
-        out / "matched",
-        _MATCHED,
-        resolve=lambda rows: rows.groupBy(APPLICATION, *logged).agg(*outcome),
-        cluster_by=[MONTH],
-    )
-
-    def update(changed: DataFrame, _: int) -> None:
-        months = distinct_values(matched.upsert(changed), MONTH)
-        figures = (
-            matched.read()
-            .where(F.col(MONTH).isin(months))
-            .groupBy(MONTH, risk_band().alias("risk_band"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.sum(LABEL).alias("bads"),
-                F.avg("pd").alias("mean_pd"),
-                F.avg(LABEL).alias("observed_bad_rate"),
-            )
+    both = decisions.select(APPLICATION, *_LOGGED).unionByName(reports, allowMissingColumns=True)
+
+    def update(events: DataFrame, batch: int) -> None:
+        news = out.write_table(f"journal/{BATCH}={batch}", _per_application(events))
+        journal = out.read_table("journal", news.schema).where(F.col(BATCH) < batch).drop(BATCH)
+        before = _per_application(journal.join(news, APPLICATION, "left_semi"))
+        after = _per_application(before.unionByName(news))
+        change = _band_totals(after, sign=1).unionByName(_band_totals(before, sign=-1))
+        figures = _totals_of_touched_months(change, batch, out).groupBy(MONTH, "risk_band").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("bads").alias("bads"),
+            (F.sum("pd") / F.sum("n_rows")).alias("mean_pd"),
+            (F.sum("bads") / F.sum("n_rows")).alias("observed_bad_rate"),
         )
         out.replace_partitions(MONTHLY, figures, MONTH)
 
-    run_stream(matches, update, out, every)
+    run_stream(both, update, out, every)
     return out.read_table_so_far(MONTHLY, _CALIBRATION)
 
 
 def _track_stability(
     stream: DataFrame, keys: Sequence[str], baseline: Baseline, out: Folder, every: str | None
 ) -> DataFrame:
-    """Keep each month's stability index of the baseline's variables, counting a key once.
-
-    Bin counts are stored under the number of their batch, so a replayed batch adds nothing.
-    """
-    counts = KeyedTable(out / "counts", _BIN_COUNTS, DataFrame.distinct, cluster_by=[MONTH])
+    """Keep each month's stability index of the baseline's variables, counting each key once."""
+    arrivals = FirstArrivals(out, "arrivals", keys)
 
-    def update(arrivals: DataFrame, batch: int) -> None:
-        added = stability.count_in_bins(arrivals, baseline, [MONTH])
-        added = counts.upsert(added.withColumn("batch", F.lit(batch).cast("long")))
-        touched = counts.read().where(F.col(MONTH).isin(distinct_values(added, MONTH)))
-        indices = stability.sum_terms(stability.compare_counts(touched, baseline, [MONTH]), [MONTH])
+    def update(rows: DataFrame, batch: int) -> None:
+        added = stability.count_in_bins(arrivals.add(rows, batch), baseline, [MONTH])
+        counts = _totals_of_touched_months(added, batch, out)
+        indices = stability.sum_terms(stability.compare_counts(counts, baseline, [MONTH]), [MONTH])
         flagged = indices.withColumn("alert", F.col("psi") >= SIGNIFICANT_PSI)
         out.replace_partitions(MONTHLY, flagged, MONTH)
 
-    run_on_first_arrivals(stream.select(*keys, MONTH, *baseline), keys, update, out, every)
+    run_stream(stream.select(*keys, MONTH, *baseline), update, out, every)
     return out.read_table_so_far(MONTHLY, _STABILITY)
+
+
+def _totals_of_touched_months(change: DataFrame, batch: int, out: Folder) -> DataFrame:
+    """Record a batch's change to the totals; return all changes so far to the same months."""
+    change = change.withColumn(BATCH, F.lit(batch).cast("long"))
+    changes = KeyedTable(out / "changes", change.schema, DataFrame.distinct, cluster_by=[MONTH])
+    months = distinct_values(changes.upsert(change), MONTH)
+    return changes.read().where(F.col(MONTH).isin(months))
+
+
+def _per_application(events: DataFrame) -> DataFrame:
+    """All that some decisions and reports say of each application."""
+    logged = [F.max(name).alias(name) for name in _LOGGED]
+    return events.groupBy(APPLICATION).agg(*logged, *current_label("reported_at", LABEL))
+
+
+def _band_totals(applications: DataFrame, sign: int) -> DataFrame:
+    """What the fully matched applications add to, or take from, each month and risk band."""
+    return (
+        applications.dropna()
+        .groupBy(MONTH, risk_band().alias("risk_band"))
+        .agg(
+            (sign * F.count("*")).alias("n_rows"),
+            (sign * F.sum(LABEL)).alias("bads"),
+            (sign * F.sum("pd")).alias("pd"),
+        )
+    )

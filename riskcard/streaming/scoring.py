@@ -1,15 +1,23 @@
 """Scoring application forms as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskcard.functions.lookups import pick
 from riskcard.functions.risk import risk_band
-from riskcard.operators.explanation import top_reason_position
-from riskcard.operators.scoring import score
-from riskcard.plans.lender import APPLICATION, FORMS_SCHEMA, Lender, latest_revisions
+from riskcard.operators.explanation import top_reason
+from riskcard.operators.scoring import score, score_cleaned
+from riskcard.plans.lender import (
+    APPLICATION,
+    FORMS_SCHEMA,
+    MONTH,
+    Lender,
+    clean_forms,
+    latest_revisions,
+)
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
-from riskcard.streaming.feeds import read_feed, run_on_first_arrivals, run_stream
+from riskcard.streaming.feeds import FirstArrivals, read_feed, run_stream
 
 FORM_KEYS = (APPLICATION, "revision")
 
@@ -27,23 +35,20 @@ def stream_score_applicants(
 ) -> DataFrame:
     """Score every revision of every form exactly once, with its risk band and leading reason.
 
-    Each batch is appended to the table as a partition of its own, which a replay replaces.
-    Returns the table.
+    Scores are appended to a table, which is returned.
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "stream_score_applicants")
     card = lender.described_scorecard()
-    scored = score(read_feed(lender.folder, "applicant_forms.parquet", FORMS_SCHEMA), card).select(
-        *FORM_KEYS, "pd", "score", top_reason_position(card).alias("top_reason")
-    )
 
-    def append(forms: DataFrame, batch: int) -> None:
-        reason = pick(card.selected_names, "top_reason").cast("string")
-        worded = forms.withColumns({"risk_band": risk_band(), "top_reason": reason})
-        out.write_table(f"scores/batch={batch}", worded)
+    def score_forms(forms: DataFrame) -> DataFrame:
+        wording = risk_band().alias("risk_band"), top_reason(card).alias("top_reason")
+        return score_cleaned(forms, card).select(*FORM_KEYS, MONTH, "pd", "score", *wording)
 
-    run_on_first_arrivals(scored, FORM_KEYS, append, out, every)
-    return out.read_table_so_far("scores", _SCORED_FORMS)
+    forms = clean_forms(read_feed(lender.folder, "applicant_forms.parquet", FORMS_SCHEMA))
+    scores = FirstArrivals(out, "scores", FORM_KEYS)
+    run_stream(forms, partial(scores.add, finish=score_forms), out, every)
+    return out.read_table_so_far(scores.name, _SCORED_FORMS)
 
 
 def stream_latest_scores(
@@ -51,14 +56,17 @@ def stream_latest_scores(
 ) -> DataFrame:
     """Keep a table of each application's current score, by upserting revisions as they arrive.
 
-    The highest revision wins whenever it comes, so the stream needs no state. Returns the table.
+    The highest revision wins whenever it comes, so a replay changes nothing. Returns the table.
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "stream_latest_scores")
-    table = KeyedTable(out / "scores", _LATEST_SCORES, latest_revisions)
+    table = KeyedTable(out / "scores", _LATEST_SCORES, _latest_scores)
     forms = read_feed(lender.folder, "applicant_forms.parquet", FORMS_SCHEMA)
-    scored = score(forms, lender.scorecard()).select(
-        *FORM_KEYS, "partner_id", "pd", "score", "risk_band"
-    )
+    scored = score(forms, lender.scorecard()).select(*FORM_KEYS, "partner_id", "pd", "score")
     run_stream(scored, lambda scores, _: table.upsert(scores), out, every)
     return table.read()
+
+
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    """The band is worked out afterwards, as carrying text would make the aggregation sort."""
+    return latest_revisions(scores).withColumn("risk_band", risk_band())
