@@ -1 +1,23 @@
 """Build, validate, apply and monitor credit risk scorecards with Apache Spark."""
+
+from riskcard.operators.explanation import reasons
+from riskcard.operators.scoring import score
+from riskcard.scorecard import Binner, Scaling, Scorecard
+from riskcard.sources.bundles import load_bundle, save_bundle
+from riskcard.sources.folder import Folder
+from riskcard.spec import Dataset, Feature
+from riskcard.workflow.development import build_scorecard
+
+__all__ = [
+    "Binner",
+    "Dataset",
+    "Feature",
+    "Folder",
+    "Scaling",
+    "Scorecard",
+    "build_scorecard",
+    "load_bundle",
+    "reasons",
+    "save_bundle",
+    "score",
+]

@@ -83,13 +83,13 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return collected
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a table of narrow rows and mark it for broadcast only if it is small.
 
     A larger one is joined by shuffle, so its join key must spread the other side evenly.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if lookup.count() <= limit else lookup
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -81,8 +81,11 @@ def clean_for_scoring(rows: DataFrame, features: Sequence[Feature]) -> DataFrame
 def clean_for_development(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Drop rows that lack a label or hold an impossible value, and blank sentinel codes."""
     require_columns(rows, [dataset.label])
-    usable = read_numbers(rows, dataset.feature_names).where(
-        F.col(dataset.label).isNotNull() & ~has_impossible_value(dataset.features)
+    label = F.col(dataset.label)
+    usable = (
+        read_numbers(rows, dataset.feature_names)
+        .where(label.isNotNull() & ~has_impossible_value(dataset.features))
+        .withColumn(dataset.label, label.cast("double").cast("int"))
     )
     return blank_invalid_values(usable, dataset.features)
 

@@ -99,26 +99,11 @@ class Design:
         for position, feature in enumerate(features):
             if defect := self.defect(feature, features[:position]):
                 raise FitError(f"The fit is singular or unbounded: {feature} is {defect}")
-        if not features:
-            std_error = math.sqrt(1 / self.goods + 1 / self.bads)
-            return [Estimate(INTERCEPT, math.log(self.bads / self.goods), std_error)]
-
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", maxIter=max_iterations, tol=_TOLERANCE
-        ).fit(self._examples(features))
-        summary = model.summary
-        if summary.numIterations >= max_iterations:
-            raise FitError(f"The fit did not converge in {max_iterations} iterations")
-        try:
-            *slope_errors, intercept_error = summary.coefficientStandardErrors
-        except PySparkException as error:
-            raise FitError("The fit is singular: it has no standard errors") from error
-        errors = np.array([intercept_error, *slope_errors])
-        if not np.all(errors < _UNIDENTIFIED):
-            raise FitError("The fit is unbounded: the features together separate the classes")
-        coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
-        errors = (errors / math.sqrt(self.n_rows)).tolist()
-        return list(map(Estimate, [INTERCEPT, *features], coefficients, errors))
+        if any(map(self._differs_by_class, features)):
+            coefficients, errors = self._iterate(features, max_iterations)
+        else:
+            coefficients, errors = self._base_rate_fit(features)
+        return list(map(Estimate, [INTERCEPT, *features], coefficients, errors.tolist()))
 
     def inflation_factors(
         self, features: Sequence[str], centred: bool = False
@@ -136,6 +121,34 @@ class Design:
             factors[feature] = alone / together if together > _NO_RESIDUAL else None
         return factors
 
+    def _iterate(self, features: Sequence[str], limit: int) -> tuple[list[float], np.ndarray]:
+        model = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", maxIter=limit, tol=_TOLERANCE
+        ).fit(self._examples(features))
+        summary = model.summary
+        if summary.numIterations >= limit:
+            raise FitError(f"The fit did not converge in {limit} iterations")
+        try:
+            *slope_errors, intercept_error = summary.coefficientStandardErrors
+        except PySparkException as error:
+            raise FitError("The fit is singular: it has no standard errors") from error
+        errors = np.array([intercept_error, *slope_errors])
+        if not np.all(errors < _UNIDENTIFIED):
+            raise FitError("The fit is unbounded: the features together separate the classes")
+        coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
+        return coefficients, errors / math.sqrt(self.n_rows)
+
+    def _differs_by_class(self, feature: str) -> bool:
+        seen = self._moments[self._index[feature]]
+        return not math.isclose(seen.mean_good, seen.mean_bad, rel_tol=1e-12, abs_tol=1e-15)
+
+    def _base_rate_fit(self, features: Sequence[str]) -> tuple[list[float], np.ndarray]:
+        """The fit if no feature says anything, for which MLlib would give no standard errors."""
+        terms = [self._index[name] for name in [INTERCEPT, *features]]
+        information = self._gram[np.ix_(terms, terms)] * (self.goods * self.bads / self.n_rows**2)
+        coefficients = [math.log(self.bads / self.goods), *[0.0] * len(features)]
+        return coefficients, np.sqrt(np.diag(np.linalg.inv(information)))
+
     def _unexplained(self, feature: str, others: Sequence[str]) -> float:
         """The fraction of a feature's sum of squares that least squares on others leaves over."""
         own, rest = self._index[feature], [self._index[name] for name in others]
@@ -180,6 +193,8 @@ def designs_by(
             F.array(*[F.sum(weighted * term) for term in terms]).alias("products"),
             F.sum(goods).alias("goods"),
             F.sum(bads).alias("bads"),
+            F.try_divide(F.sum(goods * value), F.sum(goods)).alias("mean_good"),
+            F.try_divide(F.sum(bads * value), F.sum(bads)).alias("mean_bad"),
             F.min(F.when(goods > 0, value)).alias("lowest_good"),
             F.max(F.when(goods > 0, value)).alias("highest_good"),
             F.min(F.when(bads > 0, value)).alias("lowest_bad"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import concurrently
 from riskcard.functions.lookups import lookup
+from riskcard.operators.cleaning import apply_caps
 from riskcard.operators.discrimination import compare_models, goodness_of_fit
 from riskcard.operators.evidence import collect_binners
 from riskcard.operators.regression import coefficient_table, collinearity_table, design_of
@@ -126,7 +127,9 @@ def challenge_champion(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "challenge_champion")
-    test, _ = review.challenge(score_cleaned(lender.borrowers(), lender.scorecard()), BORROWERS, out)
+    card = lender.scorecard()
+    scores = score_cleaned(apply_caps(lender.borrowers(), card.caps), card)
+    test, _ = review.challenge(scores, BORROWERS, out)
     return test.withColumnRenamed("pd", "champion_pd")
 
 

@@ -1,6 +1,7 @@
 """A folder of tables, reports and documents on any file system that Spark can reach."""
 
 import json
+import re
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -39,14 +40,18 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    def glob_of(self, pattern: str) -> str:
+        """A glob within the folder, whose own path is taken literally."""
+        return _literally(self.path_of("")) + pattern
+
     def has(self, name: str = "") -> bool:
         """Whether an entry exists or, without a name, the folder itself."""
-        system, path = self._locate(name)
+        system, path = self._locate(self.path_of(name))
         return system.exists(path)
 
     def matching(self, pattern: str) -> list[str]:
         """The paths in the folder that match a glob."""
-        system, path = self._locate(pattern)
+        system, path = self._locate(self.glob_of(pattern))
         return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
     def require(self, *names: str, what: str = "input") -> None:
@@ -59,7 +64,14 @@ class Folder:
         """A Parquet table, which must exist."""
         self.require(name, what="table")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path_of(name))
+        return reader.parquet(_literally(self.path_of(name)))
+
+    def read_parts(self, paths: Sequence[str], schema: str | StructType) -> DataFrame:
+        """Some subfolders, as ``matching`` gives them, read as one table. There may be none."""
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(_literally, paths))
 
     def read_table_so_far(self, name: str, schema: str) -> DataFrame:
         """The declared columns of a table that is built up over time, and empty until then."""
@@ -81,7 +93,7 @@ class Folder:
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table of any size as headed CSV files, and return it as read back."""
         rows.write.csv(self.path_of(name), mode="overwrite", **_CSV_OPTIONS)
-        return self.spark.read.csv(self.path_of(name), schema=rows.schema, **_CSV_OPTIONS)
+        return self.spark.read.csv(_literally(self.path_of(name)), rows.schema, **_CSV_OPTIONS)
 
     def write_report(self, name: str, summary: DataFrame, *order_by: Column | str) -> None:
         """Write a summary that people will open, as a single, sorted CSV file."""
@@ -99,18 +111,23 @@ class Folder:
     def write_json(self, name: str, document: Any) -> None:
         """Write a small document. Floats keep every bit."""
         text = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"
-        system, path = self._locate(name)
+        system, path = self._locate(self.path_of(name))
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
     def read_json(self, name: str) -> Any:
         self.require(name, what="document")
-        system, path = self._locate(name)
+        system, path = self._locate(self.path_of(name))
         with closing(system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
-    def _locate(self, name: str):
-        """The Hadoop file system and path of an entry."""
+    def _locate(self, location: str):
+        """The Hadoop file system and path object of a location."""
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path_of(name))
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def _literally(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

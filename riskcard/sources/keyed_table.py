@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from riskcard.operators.frames import local_frame
 from riskcard.sources.folder import Folder
 
-_PART = re.compile(r"/(?P<name>(?P<number>\d+)-(?:snapshot|changes))(?:/_SUCCESS)?$")
+_PARTS = "[0-9]*-{snapshot,changes}"
+_NUMBER = re.compile(r"(\d+)-\w+$")
+_MARK = "/_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, as of this call."""
         parts = self._live_parts()
-        return self.resolve(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        stored = self.folder.read_parts(parts, self.schema)
+        return self.resolve(stored) if len(parts) > 1 else stored
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows into the table, and return them as stored, one per key."""
@@ -56,24 +58,15 @@ class KeyedTable:
         self._add("snapshot", self.read())
 
     def _add(self, kind: str, rows: DataFrame) -> DataFrame:
-        taken = [int(part["number"]) for part in self._parts("*")]
-        name = f"{max(taken, default=0) + 1:010}-{kind}"
+        taken = [int(_NUMBER.search(path)[1]) for path in self.folder.matching(_PARTS)]
+        path = self.folder.path_of(f"{max(taken, default=0) + 1:010}-{kind}")
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder.path_of(name))
-        return self._scan([name])
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return self.folder.read_parts([path], self.schema)
 
     def _live_parts(self) -> list[str]:
         """The latest complete snapshot and the complete changes after it."""
-        names = [part["name"] for part in self._parts("*/_SUCCESS")]
-        snapshot = max((name for name in names if name.endswith("snapshot")), default="")
-        return [name for name in names if name >= snapshot]
-
-    def _parts(self, pattern: str) -> list[re.Match]:
-        return [part for path in self.folder.matching(pattern) if (part := _PART.search(path))]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return local_frame(self.folder.spark, [], self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*map(self.folder.path_of, names))
+        paths = [path.removesuffix(_MARK) for path in self.folder.matching(_PARTS + _MARK)]
+        snapshot = max((path for path in paths if path.endswith("snapshot")), default="")
+        return [path for path in paths if path >= snapshot]

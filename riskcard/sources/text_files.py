@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         raise MissingInputError(f"The folder of extracts does not exist: {folder}")
     if not source.matching(EXTRACT_GLOB):
         raise MissingInputError(f"There is no .csv or .arff extract in {folder}")
-    return number_lines(with_origin(spark.read.text(source.path_of(EXTRACT_GLOB))))
+    return number_lines(with_origin(spark.read.text(source.glob_of(EXTRACT_GLOB))))
 
 
 def with_origin(text: DataFrame) -> DataFrame:

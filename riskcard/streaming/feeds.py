@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskcard.cluster import checkpoint
-from riskcard.operators.frames import distinct_values, local_frame, require_columns
+from riskcard.operators.frames import distinct_values, require_columns
 from riskcard.plans.lender import MONTH
 from riskcard.sources.folder import Folder
 
@@ -24,7 +24,7 @@ def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
     require_columns(tables.read_table(name), StructType.fromDDL(schema).names)
     reader = tables.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(tables.path_of(f"{{{name}}}"))
+    return reader.parquet(tables.glob_of(f"{{{name}}}"))
 
 
 def run_stream(
@@ -78,8 +78,5 @@ class FirstArrivals:
 
     def _read(self, pattern: str, schema: StructType) -> DataFrame:
         """The partitions that match a glob, without listing the others."""
-        partitions = (self.folder / self.name).matching(pattern)
-        if not partitions:
-            return local_frame(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.option("basePath", self.folder.path_of(self.name))
-        return reader.schema(schema).parquet(*partitions)
+        table = self.folder / self.name
+        return table.read_parts(table.matching(pattern), schema)

@@ -36,7 +36,7 @@ def stream_ingest_extracts(
         first_lines = lines.where(F.col("line_no") == 1)
         out.write_table(f"{FILES}/batch={batch}", first_lines.select("file_name"))
 
-    run_stream(with_origin(spark.readStream.text(landing.path_of(EXTRACT_GLOB))), load, out, every)
+    run_stream(with_origin(spark.readStream.text(landing.glob_of(EXTRACT_GLOB))), load, out, every)
     return _tally(out)
 
 

@@ -1,13 +1,14 @@
 """Helpers for building test tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 GROWING_TABLES = (
     "borrowers",
@@ -51,6 +52,28 @@ def deliver(rows: pa.Table, folder: Path) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def write_extracts(source: str, folder: Path, where: str = "true", line_end: str = "\n") -> str:
+    """Turn a table of lines back into the text files that it came from."""
+    folder.mkdir(exist_ok=True)
+    sql = f"""SELECT file_name, list(line_text ORDER BY line_no) AS lines
+              FROM source_lines WHERE {where} GROUP BY file_name"""
+    for file in run_sql(source, sql).to_pylist():
+        (folder / file["file_name"]).write_bytes(line_end.join([*file["lines"], ""]).encode())
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold within a ``with`` block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def read_report(folder: Path) -> pd.DataFrame:
     """A report, which must be a single CSV file."""
     (file,) = folder.glob("*.csv")
