@@ -18,6 +18,7 @@ from riskcard.errors import InvalidInputError, MissingInputError
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
+MIN_ROWS_PER_TASK = 8_000
 
 _folder_lock = threading.Lock()
 
@@ -97,6 +98,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How widely to spread rows that a fit passes over many times, each pass costing a job."""
+    return min(1 + n_rows // MIN_ROWS_PER_TASK, shuffle_partitions(spark))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

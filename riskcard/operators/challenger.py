@@ -10,13 +10,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint, shuffle_partitions
+from riskcard.cluster import checkpoint, tasks_for
 from riskcard.errors import FitError
 from riskcard.operators.frames import class_counts
 from riskcard.spec import SEED, Dataset
 
-ROWS_PER_TASK = 20_000
-
 # MLlib's trees take no missing values. Below every real value, one split can set them apart.
 _MISSING = "-1e300D"
 
@@ -51,10 +49,9 @@ def fit_challenger(
         raise FitError(f"The challenger needs both classes: {goods} goods and {bads} bads")
 
     # Row sampling follows the order of the rows, so fixing it makes the fit repeatable.
-    tasks = min(1 + (goods + bads) // ROWS_PER_TASK, shuffle_partitions(train.sparkSession))
     examples = checkpoint(
         train.select(dataset.key, label, *names)
-        .repartition(tasks, dataset.key)
+        .repartition(tasks_for(train.sparkSession, goods + bads), dataset.key)
         .sortWithinPartitions(dataset.key)
         .withColumn("_weight", F.when(F.col(label) == 1, goods / bads).otherwise(1.0))
     )

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.errors import PySparkException
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint, collect_bounded
+from riskcard.cluster import cached, checkpoint, collect_bounded, tasks_for
 from riskcard.errors import FitError
 from riskcard.operators.frames import class_counts, local_frame, stack
 from riskcard.operators.scoring import woe_column
@@ -122,9 +122,11 @@ class Design:
         return factors
 
     def _iterate(self, features: Sequence[str], limit: int) -> tuple[list[float], np.ndarray]:
-        model = GeneralizedLinearRegression(
+        regression = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", maxIter=limit, tol=_TOLERANCE
-        ).fit(self._examples(features))
+        )
+        with cached(self._examples(features)) as examples:
+            model = regression.fit(examples)
         summary = model.summary
         if summary.numIterations >= limit:
             raise FitError(f"The fit did not converge in {limit} iterations")
@@ -165,9 +167,11 @@ class Design:
         where its iteration is stable; counts in the millions could send it astray.
         """
         rows = F.col("goods") + F.col("bads")
-        assembler = VectorAssembler(inputCols=list(map(woe_column, features)), outputCol="features")
-        return assembler.transform(self._patterns).select(
-            "features", (F.col("bads") / rows).alias("label"), (rows / self.n_rows).alias("weight")
+        tasks = tasks_for(self._patterns.sparkSession, self._moments[0].patterns)
+        return self._patterns.repartition(tasks).select(
+            array_to_vector(F.array(*map(woe_column, features))).alias("features"),
+            (F.col("bads") / rows).alias("label"),
+            (rows / self.n_rows).alias("weight"),
         )
 
 
@@ -191,6 +195,7 @@ def designs_by(
         .groupBy(*by, "position")
         .agg(
             F.array(*[F.sum(weighted * term) for term in terms]).alias("products"),
+            F.count("*").alias("patterns"),
             F.sum(goods).alias("goods"),
             F.sum(bads).alias("bads"),
             F.try_divide(F.sum(goods * value), F.sum(goods)).alias("mean_good"),
