@@ -1,5 +1,7 @@
 """Build, validate, apply and monitor credit risk scorecards with Apache Spark."""
 
+from riskcard.ml import ScorecardEstimator, ScorecardModel
+from riskcard.operators.bin_search import BinRules
 from riskcard.operators.explanation import reasons
 from riskcard.operators.scoring import score
 from riskcard.scorecard import Binner, Scaling, Scorecard
@@ -7,14 +9,19 @@ from riskcard.sources.bundles import load_bundle, save_bundle
 from riskcard.sources.folder import Folder
 from riskcard.spec import Dataset, Feature
 from riskcard.workflow.development import build_scorecard
+from riskcard.workflow.policy import Policy
 
 __all__ = [
+    "BinRules",
     "Binner",
     "Dataset",
     "Feature",
     "Folder",
+    "Policy",
     "Scaling",
     "Scorecard",
+    "ScorecardEstimator",
+    "ScorecardModel",
     "build_scorecard",
     "load_bundle",
     "reasons",

@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise MissingInputError(
                     f"Set {CHECKPOINT_SETTING} to a folder that all executors share"
                 )
@@ -99,7 +99,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How widely to spread rows that a fit passes over many times, each pass costing a job."""
+    """As many tasks as a shuffle has, unless there are too few rows to be worth that many."""
     return min(1 + n_rows // MIN_ROWS_PER_TASK, shuffle_partitions(spark))
 
 

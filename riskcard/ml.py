@@ -1,0 +1,60 @@
+"""The scorecard as an MLlib estimator, for use in a ``Pipeline`` or a ``CrossValidator``."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasLabelCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+
+from riskcard.functions.divergence import MIN_USEFUL_IV
+from riskcard.operators import cleaning
+from riskcard.operators.scoring import score
+from riskcard.scorecard import Scorecard
+from riskcard.sources.bundles import from_documents, to_documents
+from riskcard.spec import Dataset, Feature
+from riskcard.workflow.development import fit_on
+from riskcard.workflow.policy import Policy
+
+
+class ScorecardModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``pd``, ``score`` and ``risk_band`` to raw rows, batch or stream, as ``score`` does."""
+
+    bundle = Param(Params._dummy(), "bundle", "the scorecard, as JSON", TypeConverters.toString)
+
+    def __init__(self, card: Scorecard | None = None):
+        super().__init__()
+        if card is not None:
+            self._set(bundle=json.dumps(to_documents(card)))
+
+    @property
+    def card(self) -> Scorecard:
+        return from_documents(json.loads(self.getOrDefault(self.bundle)))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return score(dataset, self.card)
+
+
+class ScorecardEstimator(Estimator[ScorecardModel], HasLabelCol):
+    """Cleans, caps, bins, selects and fits on all the rows that it is given, holding out none."""
+
+    minIv = Param(
+        Params._dummy(), "minIv", "the least Information Value of a feature", TypeConverters.toFloat
+    )
+
+    def __init__(self, features: Iterable[str | Feature], labelCol: str = "label"):
+        super().__init__()
+        self._features = tuple(features)
+        self._setDefault(minIv=MIN_USEFUL_IV)
+        self._set(labelCol=labelCol)
+
+    def _fit(self, dataset: DataFrame) -> ScorecardModel:
+        described = Dataset.of(None, self.getLabelCol(), self._features)
+        cleaning.audit_cleaning(dataset, described).require_binary_label()
+        train = cleaning.clean_for_development(dataset, described)
+        caps = cleaning.fit_caps(train, described.capped_names)
+        policy = Policy(min_iv=self.getOrDefault(self.minIv))
+        champion = fit_on(cleaning.apply_caps(train, caps), described, caps, policy)
+        return ScorecardModel(champion.card)

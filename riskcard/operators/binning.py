@@ -166,8 +166,11 @@ def _cuts_above_minimum(quantiles: Quantiles, rules: BinRules) -> list[float]:
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Each feature's cells, and an empty one so that even a feature without rows gets bins."""
     cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
-    return name_positions(cells, columns, "feature")
+    cells = name_positions(cells, columns, "feature")
+    empty = [(name, None, None, 0, 0) for name in columns]
+    return cells.union(local_frame(rows.sparkSession, empty, cells.schema))
 
 
 def _cells_as_bins(cells: pd.DataFrame) -> pd.DataFrame:

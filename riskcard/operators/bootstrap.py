@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint, ship_with_tasks, shuffle_partitions
+from riskcard.cluster import checkpoint, ship_with_tasks, tasks_for
 from riskcard.spec import SEED
 
 ship_with_tasks(__name__)
@@ -86,10 +86,11 @@ def replicate_metrics(
     for replicate, goods, bads in sizes.collect():
         totals[:, replicate] = goods, bads
 
+    tasks = tasks_for(scores.sparkSession, int(totals[:, ORIGINAL].sum()))
     summaries = reduce(
         DataFrame.unionByName,
         [
-            _riskiest_first(cells, probability)
+            _riskiest_first(cells, probability, tasks)
             .mapInPandas(partial(_summarise_stretch, *totals), _SUMMARY)
             .withColumns({"model": F.lit(model), "stretch": F.spark_partition_id()})
             for model, probability in enumerate(probabilities)
@@ -150,13 +151,13 @@ def _class_sizes(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterator[p
     yield pd.DataFrame({"replicate": range(replicates + 1), "goods": rows - bads, "bads": bads})
 
 
-def _riskiest_first(cells: DataFrame, probability: str) -> DataFrame:
+def _riskiest_first(cells: DataFrame, probability: str, tasks: int) -> DataFrame:
     """The visits to the cells in falling order of probability, one stretch per partition."""
     visits = F.when(F.col("is_bad"), F.lit([_BADS_BEFORE, _BADS_AFTER])).otherwise(F.lit([_GOODS]))
     order = [F.desc(probability), "visit", "hash"]
     return (
         cells.select(probability, "n_rows", "hash", F.explode(visits).alias("visit"))
-        .repartitionByRange(shuffle_partitions(cells.sparkSession), *order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
     )
 
@@ -189,7 +190,7 @@ def _summarise_stretch(
 
 
 def _join_stretches(summaries: DataFrame) -> DataFrame:
-    """Put the stretches of each ranking end to end. There is one per shuffle partition."""
+    """Put the stretches of each ranking end to end. There is one per task."""
     ranking = Window.partitionBy("model", "replicate")
     so_far = ranking.orderBy("stretch")
     placed = summaries.withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import checkpoint
 from riskcard.errors import FitError
 from riskcard.functions.risk import logit, sigmoid, softplus
-from riskcard.operators.discrimination import performance, stack_models
+from riskcard.operators.discrimination import performance_by_model
 from riskcard.operators.frames import class_counts
 
 # The names under which the raw and the calibrated probability are reported, and their columns.
@@ -67,8 +67,8 @@ def calibrate(scores: DataFrame, curve: PlattCurve) -> DataFrame:
 
 def compare_calibration(calibrated: DataFrame, label: str) -> DataFrame:
     """AUC, losses and mean prediction of the raw and the calibrated probability."""
-    stacked = stack_models(calibrated, PROBABILITIES, [label], into="probability")
-    return performance(stacked, "pd", label, ["probability"]).select(
+    measured = performance_by_model(calibrated, PROBABILITIES, label)
+    return measured.withColumnRenamed("model_name", "probability").select(
         "probability", "n_rows", "auc", "brier", "log_loss", "mean_pd", "observed_bad_rate"
     )
 

@@ -122,7 +122,7 @@ def audit_table(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def audit_cleaning(rows: DataFrame, dataset: Dataset) -> CleaningAudit:
     """Check the label, account for the cleaning and size the classes, all in one scan."""
-    require_columns(rows, [dataset.key, dataset.label, *dataset.feature_names])
+    require_columns(rows, [dataset.label, *dataset.feature_names])
     label = F.col(dataset.label).try_cast("double")
     possible = ~has_impossible_value(dataset.features)
     measures = audit_measures(dataset)

@@ -4,6 +4,7 @@ Rows are first counted per distinct probability, so ties always move together an
 the rows never matters. Every operator works within the groups ``by``, however uneven they are.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskcard.functions.numbers import clip, sum_or_zero
 from riskcard.functions.risk import softplus
-from riskcard.operators.frames import class_counts, name_positions, stack
+from riskcard.operators.frames import class_counts, name_positions, one_row_each, stack
 from riskcard.operators.histograms import class_histograms
 from riskcard.operators.running_totals import totals_from_the_top
 
@@ -25,50 +26,6 @@ ESTIMATE_DENSITY = 1024
 _LOG_LOSS_CLIP = 2.0**-52
 
 
-def thresholds(
-    scores: DataFrame,
-    probability: str,
-    label: str,
-    by: Sequence[str] = (),
-    sums: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Per distinct probability, as ``threshold``: goods and bads at it, from it up and in all.
-
-    Rows without a probability or a label are left out.
-    """
-    extra = [F.sum(value).alias(name) for name, value in (sums or {}).items()]
-    counts = (
-        scores.where(F.isnotnull(label))
-        .groupBy(*by, F.col(probability).alias("threshold"))
-        .agg(*class_counts(label), *extra)
-    )
-    return totals_from_the_top(counts, "threshold", CLASSES, by)
-
-
-def roc_curve(
-    scores: DataFrame, probability: str, label: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """``tpr``, ``fpr`` and ``ks_gap`` at every threshold, and at the origin, whose own is null.
-
-    The rate of a class that is absent is null.
-    """
-    is_highest = F.col("goods_so_far") + F.col("bads_so_far") == F.col("goods") + F.col("bads")
-    reached = F.when(is_highest, F.lit([0, 1])).otherwise(F.lit([1]))
-    tpr = F.try_divide(F.col("reached") * F.col("bads_so_far"), "all_bads")
-    fpr = F.try_divide(F.col("reached") * F.col("goods_so_far"), "all_goods")
-    return (
-        thresholds(scores, probability, label, by)
-        .withColumn("reached", F.explode(reached))
-        .select(
-            *by,
-            F.when(F.col("reached") == 1, F.col("threshold")).alias("threshold"),
-            tpr.alias("tpr"),
-            fpr.alias("fpr"),
-            (tpr - fpr).alias("ks_gap"),
-        )
-    )
-
-
 def performance(
     scores: DataFrame,
     probability: str,
@@ -80,7 +37,8 @@ def performance(
 
     The columns are ``n_rows``, ``bads``, ``auc``, ``gini``, ``ks``, ``brier``, ``log_loss``,
     ``mean_pd`` and ``observed_bad_rate``. AUC counts ties half. It, Gini and KS are null unless
-    both classes occur. ``sums`` names further expressions to add up in the same scan.
+    both classes occur. Rows without a probability or a label are left out. ``sums`` names further
+    expressions to add up in the same scan.
     """
     p, goods, bads = F.col("threshold"), F.col("goods"), F.col("bads")
     inside = clip(p, _LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
@@ -88,8 +46,9 @@ def performance(
     def mean(total: Column) -> Column:
         return F.try_divide(F.sum(total), F.sum(goods + bads))
 
+    counts = _count_by_threshold(scores, probability, label, by, sums or {})
     return (
-        thresholds(scores, probability, label, by, sums)
+        totals_from_the_top(counts, "threshold", CLASSES, by)
         .groupBy(*by)
         .agg(
             *_rank_measures(),
@@ -112,37 +71,68 @@ def estimated_performance(
     """
     columns = list(models.values())
     cells = class_histograms(scores, columns, label, ESTIMATE_DENSITY, ESTIMATE_CELL_SHARE, by)
-    cells = name_positions(cells.where(F.isnotnull("low")), list(models), "model_name")
+    scored = {name: F.when(F.isnull("low"), 0).otherwise(F.col(name)) for name in CLASSES}
+    cells = name_positions(cells.withColumns(scored), list(models), "model_name")
     group = Window.partitionBy(*by, "model_name")
     running = {f"{name}_so_far": F.sum(name).over(group.orderBy(F.desc("low"))) for name in CLASSES}
     overall = {f"all_{name}": F.sum(name).over(group) for name in CLASSES}
     return cells.withColumns(running | overall).groupBy(*by, "model_name").agg(*_rank_measures())
 
 
-def stack_models(
-    scores: DataFrame, models: Mapping[str, str], keep: Sequence[str], into: str = "model_name"
-) -> DataFrame:
-    """One row per input row and model: the model's name, and its probability as ``pd``."""
-    stacked = name_positions(stack(scores, list(models.values()), keep), list(models), into)
-    return stacked.withColumnRenamed("value", "pd")
+def performance_by_model(scores: DataFrame, models: Mapping[str, str], label: str) -> DataFrame:
+    """The ``performance`` of each named probability column, on the rows that all of them cover."""
+    measured = performance(_stack_models(scores, models, [label]), "value", label, ["position"])
+    measured = name_positions(measured, list(models), "model_name")
+    return one_row_each("model_name", list(models), measured).fillna(0, ["n_rows", "bads"])
 
 
 def compare_models(scores: DataFrame, models: Mapping[str, str], label: str) -> DataFrame:
-    """AUC, Gini and KS of each model on the rows that all scored, with gains over the first."""
-    stacked = stack_models(scores.dropna(subset=list(models.values())), models, [label])
-    measured = performance(stacked, "pd", label, ["model_name"])
+    """AUC, Gini and KS of each model, with its gains over the first."""
+    compared = performance_by_model(scores, models, label)
     is_first = F.col("model_name") == next(iter(models))
-    gains = {
-        f"{name}_gain": F.col(name) - F.max(F.when(is_first, F.col(name))).over(Window.partitionBy())
-        for name in ("auc", "ks")
-    }
-    return measured.select("model_name", "n_rows", "auc", "gini", "ks").withColumns(gains)
+    gains = [
+        (F.col(name) - F.max(F.when(is_first, F.col(name))).over(Window.partitionBy())).alias(gain)
+        for name, gain in {"auc": "auc_gain", "ks": "ks_gain"}.items()
+    ]
+    return compared.select("model_name", "n_rows", "auc", "gini", "ks", *gains)
 
 
-def compare_roc_curves(scores: DataFrame, models: Mapping[str, str], label: str) -> DataFrame:
-    """The ROC curve of each model on the rows that all of them scored."""
-    stacked = stack_models(scores.dropna(subset=list(models.values())), models, [label])
-    return roc_curve(stacked, "pd", label, ["model_name"]).drop("ks_gap")
+def roc_curves(
+    scores: DataFrame, models: Mapping[str, str], label: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each model's ``tpr``, ``fpr`` and ``ks_gap`` at every threshold, on the rows all scored.
+
+    A curve starts at the origin, whose threshold is null. The rate of an absent class is null.
+    """
+    keys = [*by, "position"]
+    stacked = _stack_models(scores, models, [*by, label])
+    groups = scores.select(*by).distinct() if by else scores.sparkSession.range(1, numPartitions=1)
+    origins = stack(groups, [F.lit(math.inf)] * len(models), by).select("*", F.lit(0), F.lit(0))
+    counts = _count_by_threshold(stacked, "value", label, keys, {}).union(origins)
+    tpr, fpr = F.try_divide("bads_so_far", "all_bads"), F.try_divide("goods_so_far", "all_goods")
+    curves = totals_from_the_top(counts, "threshold", CLASSES, keys).select(
+        *keys,
+        F.nullif("threshold", F.lit(math.inf)).alias("threshold"),
+        tpr.alias("tpr"),
+        fpr.alias("fpr"),
+        (tpr - fpr).alias("ks_gap"),
+    )
+    return name_positions(curves, list(models), "model_name")
+
+
+def cutoff_table(scores: DataFrame, label: str, step: int) -> DataFrame:
+    """What approving from each multiple of ``step`` up would do; cut-offs alike appear once."""
+    cutoff = F.floor(F.col("score") / step) * step
+    counts = scores.groupBy(cutoff.alias("cutoff")).agg(*class_counts(label))
+    approved = F.col("goods_so_far") + F.col("bads_so_far")
+    return totals_from_the_top(counts, "cutoff", CLASSES).select(
+        "cutoff",
+        approved.alias("n_approved"),
+        F.try_divide(approved, F.col("all_goods") + F.col("all_bads")).alias("approval_rate"),
+        F.try_divide("bads_so_far", approved).alias("approved_bad_rate"),
+        (1 - F.try_divide("bads_so_far", "all_bads")).alias("bads_declined_share"),
+        (1 - F.try_divide("goods_so_far", "all_goods")).alias("goods_declined_share"),
+    )
 
 
 def goodness_of_fit(
@@ -168,6 +158,22 @@ def goodness_of_fit(
     )
 
 
+def _count_by_threshold(
+    scores: DataFrame, probability: str, label: str, by: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    return (
+        scores.where(F.isnotnull(label))
+        .groupBy(*by, F.col(probability).alias("threshold"))
+        .agg(*class_counts(label), *[F.sum(value).alias(name) for name, value in sums.items()])
+    )
+
+
+def _stack_models(scores: DataFrame, models: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """The rows that every model scored, once per model, as ``position`` and ``value``."""
+    columns = list(models.values())
+    return stack(scores.dropna(subset=columns), columns, keep)
+
+
 def _rank_measures() -> list[Column]:
     """Aggregates over rows that carry running totals from the highest probability down."""
     goods, bads = F.col("goods"), F.col("bads")

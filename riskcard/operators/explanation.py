@@ -153,13 +153,12 @@ def explain_examples(
 ) -> DataFrame:
     """The largest attributions of each row that ``pick_examples`` chooses."""
     about = [key, "score", "pd", label]
+    reason = ["feature", "characteristic", "attribution", "direction"]
     examples = pick_examples(scores.select(*about, *map(woe_column, card.selected_names)), key)
     return (
         reasons(_given(background, examples), card, ["example", *about], background)
         .withColumnRenamed("contribution", "attribution")
-        .select(
-            "example", "reason_rank", *about, "feature", "characteristic", "attribution", "direction"
-        )
+        .select("example", "reason_rank", *about, *reason)
     )
 
 

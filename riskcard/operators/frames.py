@@ -51,6 +51,17 @@ def name_positions(rows: DataFrame, names: Sequence[str], into: str) -> DataFram
     return rows.withColumn("position", pick(names, "position")).withColumnRenamed("position", into)
 
 
+def one_row_each(key: str, names: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """A row for every name, with the columns that tables of at most one row per name give it.
+
+    This is their outer join, done in a single shuffle.
+    """
+    together = local_frame(tables[0].sparkSession, [(name,) for name in names], f"{key} string")
+    for table in tables:
+        together = together.unionByName(table, allowMissingColumns=True)
+    return together.groupBy(key).agg(*[F.max(name).alias(name) for name in together.columns[1:]])
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner equi-join in which null is a key like any other, as it is in ``groupBy``."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -33,7 +33,9 @@ def classify_inputs(forms: DataFrame, card: Scorecard) -> DataFrame:
     return read_numbers(forms.withColumns(was_blank), names).withColumns(classes).drop(*was_blank)
 
 
-def count_input_classes(classified: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+def count_input_classes(
+    classified: DataFrame, names: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Per group and ``feature``: ``n_rows``, and how many of them fall into each class."""
     counts = [
         F.count_if(F.col("value") == code).alias(f"n_{name}")

@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.functions.lookups import pick, step_function
+from riskcard.functions.lookups import lookup, pick, step_function
 from riskcard.functions.sketches import sketched_distinct_count, sketched_quantiles
-from riskcard.operators.cleaning import read_numbers
-from riskcard.operators.frames import local_frame, name_positions, stack
+from riskcard.operators.cleaning import apply_caps, read_numbers
+from riskcard.operators.frames import local_frame, name_positions, one_row_each, stack
 from riskcard.operators.quantiles import exact_quantiles
 from riskcard.spec import Feature
 
@@ -28,9 +28,9 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = [name for name in columns if types[name] == "string"]
     others = [name for name in columns if types[name] != "string"]
     numbers = read_numbers(rows, columns)
-    declared = [(name, types[name]) for name in columns]
-    profile = _side_by_side(
-        local_frame(rows.sparkSession, declared, "column_name string, data_type string"),
+    profile = one_row_each(
+        "column_name",
+        columns,
         *[_value_counts(*part) for part in [(rows, texts), (numbers, others)] if part[1]],
         _per_column(numbers, columns, *_range_and_mean()),
         _quantile_table(numbers, columns, PROFILE_LEVELS),
@@ -38,7 +38,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     all_rows = F.col("non_null_count") + F.col("missing_count")
     return profile.select(
         "column_name",
-        "data_type",
+        lookup({name: types[name] for name in columns}, "column_name").alias("data_type"),
         "non_null_count",
         "missing_count",
         F.try_divide("missing_count", all_rows).alias("missing_share"),
@@ -58,9 +58,8 @@ def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFra
         sketched_quantiles("value", PROFILE_LEVELS.values()).alias("quantiles"),
         *_range_and_mean(),
     ).withColumns({name: F.get("quantiles", i) for i, name in enumerate(PROFILE_LEVELS)})
-    names = local_frame(rows.sparkSession, [(name,) for name in columns], "column_name string")
     counts = ["non_null_count", "missing_count", "unique_count"]
-    profile = _side_by_side(names, sketched).fillna(0, counts)
+    profile = one_row_each("column_name", columns, sketched).fillna(0, counts)
     return profile.select("column_name", *counts, *PROFILE_STATISTICS)
 
 
@@ -74,7 +73,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.stddev_samp("value").alias("std_dev"),
         *_range_and_mean(),
     )
-    described = _side_by_side(moments, _quantile_table(numbers, columns, TAIL_LEVELS))
+    percentiles = _quantile_table(numbers, columns, TAIL_LEVELS)
+    described = one_row_each("column_name", columns, moments, percentiles)
     return described.fillna(0, ["n_values"]).select(
         "column_name", "n_values", "mean", "std_dev", "min_value", *TAIL_LEVELS, "max_value"
     )
@@ -137,9 +137,10 @@ def headline_findings(
 
 
 def histogram_below(numbers: DataFrame, column: str, level: Fraction) -> DataFrame:
-    """An equal-width histogram up to a high quantile, with the tail beyond it in the last bin."""
+    """An equal-width histogram of a column after lowering its tail to a high quantile."""
     quantiles = exact_quantiles(numbers, [column], [Fraction(0), level])[column]
-    return equal_width_histogram(numbers, column, quantiles.at(Fraction(0)), quantiles.at(level))
+    low, high = quantiles.at(Fraction(0)), quantiles.at(level)
+    return equal_width_histogram(apply_caps(numbers, {column: high}), column, low, high)
 
 
 def densities(numbers: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -219,12 +220,3 @@ def _quantile_table(
     rows = [(name, *map(found[name].at, levels.values())) for name in columns]
     schema = ", ".join(["column_name string", *(f"{name} double" for name in levels)])
     return local_frame(numbers.sparkSession, rows, schema)
-
-
-def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """The full outer join of tables with one row per ``column_name``, in a single shuffle."""
-    together = first
-    for other in others:
-        together = together.unionByName(other, allowMissingColumns=True)
-    figures = [name for name in together.columns if name != "column_name"]
-    return together.groupBy("column_name").agg(*[F.max(name).alias(name) for name in figures])

@@ -1,5 +1,6 @@
 """Running totals over groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,7 @@ def totals_from_the_top(
     counts = checkpoint(counts).where(F.isnotnull(value))
     ranges = RANGES_PER_TASK * shuffle_partitions(counts.sparkSession)
     levels = [step / ranges for step in range(1, ranges)]
-    cuts = sorted(set(counts.approxQuantile(value, levels, 0.5 / ranges)))
+    cuts = sorted(filter(math.isfinite, set(counts.approxQuantile(value, levels, 0.5 / ranges))))
     ranged = assign_buckets(counts.withColumn("_range", F.col(value)), {"_range": cuts})
 
     group = Window.partitionBy(*by).orderBy(F.desc("_range"))

@@ -16,8 +16,9 @@ from riskcard.functions.divergence import floored_share, psi_band, psi_term
 from riskcard.functions.lookups import pick, step_function
 from riskcard.functions.numbers import ratio_or_zero, sum_or_zero
 from riskcard.operators.bands import inner_edges
-from riskcard.operators.frames import join_groups, local_frame, name_positions, stack
+from riskcard.operators.frames import join_groups, local_frame, name_positions, one_row_each, stack
 from riskcard.operators.quantiles import even_levels, exact_quantiles
+from riskcard.operators.scoring import woe_column
 from riskcard.scorecard import Scorecard
 
 PSI_BINS = 10
@@ -102,7 +103,10 @@ def compare_counts(counts: DataFrame, baseline: Baseline, by: Sequence[str] = ()
 
 
 def psi_terms(aligned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add floored shares and ``psi_term`` to bins with ``expected_rows`` and ``actual_rows``."""
+    """Add floored shares and ``psi_term`` to bins with ``expected_rows`` and ``actual_rows``.
+
+    Without groups there is just one total per variable, so the totals are safe to broadcast.
+    """
     keys = [*by, "variable"]
     totals = aligned.groupBy(keys).agg(
         F.sum("expected_rows").alias("all_expected"), F.sum("actual_rows").alias("all_actual")
@@ -110,7 +114,7 @@ def psi_terms(aligned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     expected = floored_share(F.col("expected_rows"), F.col("all_expected"))
     actual = floored_share(F.col("actual_rows"), F.col("all_actual"))
     return (
-        join_groups(aligned, totals, keys)
+        join_groups(aligned, totals if by else F.broadcast(totals), keys)
         .withColumns({"expected_share": expected, "actual_share": actual})
         .withColumn("psi_term", psi_term(F.col("expected_share"), F.col("actual_share")))
         .drop("all_expected", "all_actual")
@@ -160,6 +164,26 @@ def shift_by_bin(expected: DataFrame, actual: DataFrame, column: str) -> DataFra
     )
 
 
+def points_shift(encoded: DataFrame, card: Scorecard, by: Sequence[str]) -> DataFrame:
+    """Per group and selected feature, its mean points now and in development.
+
+    The index says that a feature moved; this says which way, and by how many points. A group's
+    ``points_shift`` values add up to the change in its mean score.
+    """
+    entries = []
+    for name in card.selected_names:
+        then = card.points(name, card.binners[name].mean_woe)
+        now = card.points(name, F.avg(woe_column(name)))
+        entries.append(F.struct(F.lit(name), F.lit(then), now))
+    entry_type = "array<struct<feature string, development_points double, mean_points double>>"
+    return (
+        encoded.groupBy(*by)
+        .agg(F.count("*").alias("n_rows"), F.array(*entries).cast(entry_type).alias("entries"))
+        .select(*by, "n_rows", F.inline("entries"))
+        .withColumn("points_shift", F.col("mean_points") - F.col("development_points"))
+    )
+
+
 def category_stability(rows: DataFrame, columns: Sequence[str], is_actual: Column) -> DataFrame:
     """The index of text columns between two parts of a table. Each value, or null, is a bin.
 
@@ -173,7 +197,8 @@ def category_stability(rows: DataFrame, columns: Sequence[str], is_actual: Colum
             F.count_if("is_actual").alias("actual_rows"),
         )
     )
-    return sum_terms(psi_terms(checkpoint(name_positions(aligned, columns, "variable"))))
+    indices = sum_terms(psi_terms(checkpoint(name_positions(aligned, columns, "variable"))))
+    return one_row_each("variable", columns, indices).fillna(0, ["n_rows", "n_missing", "n_bins"])
 
 
 def _baseline_table(spark: SparkSession, baseline: Baseline) -> DataFrame:

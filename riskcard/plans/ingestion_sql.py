@@ -61,7 +61,9 @@ PARSED_LINES = f"""(
     FROM ({_CSV_LINES} UNION ALL {_ARFF_LINES})
 )"""
 
-_ACCEPTED = f"SELECT file_name, line_no, bad, {FEATURE_LIST} FROM {PARSED_LINES} WHERE reason IS NULL"
+_ACCEPTED = f"""
+SELECT file_name, line_no, bad, {FEATURE_LIST} FROM {PARSED_LINES} WHERE reason IS NULL
+"""
 
 INGEST_CSV = f"{_ACCEPTED} AND ends_with(file_name, '.csv')"
 

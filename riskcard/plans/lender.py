@@ -64,6 +64,9 @@ class Lender:
         self.folder = Folder(spark, str(data_dir))
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is. Batch jobs also accept a CSV file, such as ``loans.csv``."""
+        if not self.folder.has(f"{name}.parquet") and self.folder.has(f"{name}.csv"):
+            return self.folder.read_csv(f"{name}.csv")
         return self.folder.read_table(f"{name}.parquet")
 
     def dataset(self) -> Dataset:

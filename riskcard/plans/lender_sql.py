@@ -176,7 +176,7 @@ def weighed(bins: str, within: str = "PARTITION BY feature") -> str:
 
 def account_values(sample_name: str, columns: Sequence[str]) -> str:
     """Some columns of one sample of the account scores, in long form."""
-    accounts = f"(SELECT *, sample_name AS period FROM account_scores)"
+    accounts = "(SELECT *, sample_name AS period FROM account_scores)"
     return f"(FROM {long_form(accounts, columns)} WHERE sample_name = '{sample_name}')"
 
 
@@ -195,10 +195,12 @@ BORROWER_VALUES = f"""(
 
 BORROWER_SCORES = scored(BORROWER_VALUES, "borrower_id, sample_name, bad")
 
+_FORMS = "(SELECT DISTINCT * EXCLUDE remark FROM applicant_forms)"
+
 FORM_VALUES = f"""(
     SELECT *, date_trunc('month', submitted_at)::DATE AS month_start, {number("typed")} AS raw,
            CASE WHEN NOT {IS_INVALID} THEN raw END AS value
-    FROM {long_form("(SELECT DISTINCT * EXCLUDE remark FROM applicant_forms)", FEATURE_NAMES, "typed")}
+    FROM {long_form(_FORMS, FEATURE_NAMES, "typed")}
 )"""
 
 APPLICATION_VALUES = f"""(

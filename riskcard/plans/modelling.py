@@ -27,6 +27,7 @@ from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Feature
 from riskcard.workflow import development, review
+from riskcard.workflow.policy import Policy
 from riskcard.workflow.project import Project
 
 
@@ -76,7 +77,7 @@ def fit_champion(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     stored = lender.scorecard()
     encoded = encode_for(lender.borrowers(), stored)
     champion = development.fit_champion(
-        sample(encoded, TRAIN), lender.dataset(), stored.caps, stored.binners, min_iv=None
+        sample(encoded, TRAIN), lender.dataset(), stored.caps, stored.binners, Policy(min_iv=None)
     )
     coefficients, _ = concurrently(
         spark,

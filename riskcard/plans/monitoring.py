@@ -12,7 +12,8 @@ from riskcard.operators import bands
 from riskcard.operators.discrimination import performance
 from riskcard.operators.frames import distinct_values
 from riskcard.operators.input_quality import classify_inputs, count_input_classes
-from riskcard.operators.stability import Baseline, fit_baseline, stability_index
+from riskcard.operators.scoring import encode_for
+from riskcard.operators.stability import Baseline, fit_baseline, points_shift, stability_index
 from riskcard.plans.lender import (
     APPLICATION,
     FEATURE_NAMES,
@@ -53,6 +54,13 @@ def monthly_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_points_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each month's change in mean score since development down by feature."""
+    lender = Lender(spark, data_dir)
+    card = lender.scorecard()
+    return points_shift(encode_for(lender.applications(), card), card, [MONTH])
+
+
 def monthly_rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each month that bad rates still fall across the score bands of development."""
     lender = Lender(spark, data_dir)
@@ -110,6 +118,7 @@ def override_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.count_if(name).alias(name) for name in flags],
         )
     )
+    overrides = F.col("low_side") + F.col("high_side")
     return (
         by_partner.join(lender.table("partners"), "partner_id", "left")
         .groupBy(MONTH, "channel")
@@ -121,7 +130,7 @@ def override_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_decided",
             "low_side",
             "high_side",
-            F.try_divide(F.col("low_side") + F.col("high_side"), "n_decided").alias("override_rate"),
+            F.try_divide(overrides, "n_decided").alias("override_rate"),
             "unexplained",
             "n_referred",
             "n_unscored",
@@ -151,7 +160,8 @@ def monitoring_refresh(
     out = Folder.for_output(spark, out_dir, "monitoring_refresh")
     table = MonitoringTable(out, frozen_baseline(out, lender.score_baseline))
     decisions, reports = lender.table("decisions"), lender.table("outcomes")
-    decided_early, reported_early = F.to_date("decided_at") < since, F.to_date("reported_at") < since
+    decided_early = F.to_date("decided_at") < since
+    reported_early = F.to_date("reported_at") < since
     if not out.has("loaded.json"):
         table.refresh(decisions.where(decided_early), reports.where(reported_early))
         out.write_json("loaded.json", {"before": since.isoformat()})

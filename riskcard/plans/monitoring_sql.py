@@ -12,6 +12,7 @@ from riskcard.plans.lender_sql import (
     discrimination,
     encoded,
 )
+from riskcard.plans.scoring_sql import BIN_POINTS, SCALED_MODELS
 from riskcard.plans.validation_sql import edges_of, with_monotonicity
 
 _LOGGED = f"(SELECT month_start AS period, 'score' AS feature, score AS value FROM {DECISIONS})"
@@ -27,6 +28,21 @@ SELECT period AS month_start, feature, n_rows, psi, interpretation
 FROM {decile_psi(BORROWER_VALUES, f"(SELECT *, month_start AS period FROM {APPLICATION_VALUES})")}
 """
 
+MONTHLY_POINTS_SHIFT = f"""
+WITH development AS (
+    SELECT feature, sum(n * ({BIN_POINTS})) / sum(n) AS development_points
+    FROM (
+        SELECT *, unnest(woes || [missing_woe]) AS woe,
+               unnest(goods || [missing_goods]) + unnest(bads || [missing_bads]) AS n
+        FROM stored_binners WHERE model_name = 'current' AND coefficient IS NOT NULL
+    ) JOIN {SCALED_MODELS} USING (model_name) GROUP BY feature
+)
+SELECT month_start, count(*) AS n_rows, feature, development_points,
+       avg({BIN_POINTS}) AS mean_points, mean_points - development_points AS points_shift
+FROM {encoded(APPLICATION_VALUES)} JOIN {SCALED_MODELS} USING (model_name)
+JOIN development USING (feature) GROUP BY month_start, feature, development_points
+"""
+
 _MONTHLY_BANDS = f"""
 SELECT month_start, {band_among("score")} AS score_band, count(*) AS n_rows,
        count(*) FILTER (bad = 1) AS bads, avg(bad) AS observed_bad_rate

@@ -9,6 +9,7 @@ from riskcard.plans.lender import BORROWERS, LABEL, Lender
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, SEED, TRAIN
 from riskcard.workflow.development import prepare
+from riskcard.workflow.policy import Policy
 
 
 def prepare_samples(
@@ -19,7 +20,8 @@ def prepare_samples(
     Returns the samples as written. Nothing is imputed: missing values get bins of their own.
     """
     out = Folder.for_output(spark, out_dir, "prepare_samples")
-    samples, _ = prepare(Lender(spark, data_dir).table("borrowers"), BORROWERS, out, seed)
+    raw = Lender(spark, data_dir).table("borrowers")
+    samples, _ = prepare(raw, BORROWERS, out, Policy(seed=seed))
     return samples
 
 

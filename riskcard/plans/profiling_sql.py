@@ -82,5 +82,6 @@ CLIPPED_HISTOGRAM = f"""
 WITH known AS (SELECT utilization AS value FROM borrowers WHERE NOT isnan(utilization))
 SELECT bin_no, lower_bound, upper_bound, count(value) AS n_rows
 FROM {equal_width_bins(_CLIPPED_RANGE)}
-LEFT JOIN known ON value >= lower_bound AND (value < upper_bound OR bin_no = 50) GROUP BY ALL
+LEFT JOIN (SELECT least(value, quantile_cont(value, 0.99) OVER ()) AS value FROM known)
+ON value >= lower_bound AND (value < upper_bound OR bin_no = 50) GROUP BY ALL
 """

@@ -81,7 +81,7 @@ def rounded_points_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     card = lender.scorecard()
     scored = score_cleaned(clean_forms(lender.table("applicant_forms")), card)
     printed = sum(
-        F.bround(card.points(name, F.col(woe_column(name)))) for name in card.selected_names
+        F.rint(card.points(name, F.col(woe_column(name)))) for name in card.selected_names
     )
     error = F.abs(F.col("rounded_score") - F.col("score"))
     return (

@@ -15,13 +15,13 @@ from riskcard.plans.lender_sql import (
 
 _ALL_MODELS = "SELECT model_name FROM stored_models"
 
-_MODELS = """(
+SCALED_MODELS = """(
     SELECT *, pdo / ln(2) AS factor, base_score - factor * ln(base_odds) AS points_offset,
            (SELECT count(coefficient) FROM stored_binners WHERE model_name = m.model_name) AS k
     FROM stored_models m
 )"""
 
-_POINTS = "points_offset / k - factor * (coefficient * woe + intercept / k)"
+BIN_POINTS = "points_offset / k - factor * (coefficient * woe + intercept / k)"
 
 SCORE_APPLICANTS = f"""
 SELECT application_id, revision, {FEATURE_LIST}, pd, score, {band()} AS risk_band
@@ -69,16 +69,16 @@ SCALE_SCORECARD = f"SELECT * EXCLUDE model_name FROM {BORROWER_SCORES}"
 
 SCORECARD_POINTS = f"""
 SELECT model_name, feature, bin::INT AS bin_order, is_missing,
-       CASE WHEN bin > 0 THEN splits[bin] END AS lower_bound, splits[bin + 1] AS upper_bound, n_rows,
-       n_rows / greatest(sum(n_rows) OVER (PARTITION BY model_name, feature), 1) AS share,
+       CASE WHEN bin > 0 THEN splits[bin] END AS lower_bound, splits[bin + 1] AS upper_bound,
+       n_rows, n_rows / greatest(sum(n_rows) OVER (PARTITION BY model_name, feature), 1) AS share,
        n_bads / greatest(n_rows, 1) AS bad_rate,
-       {_POINTS} AS points, round_even(points, 0)::INT AS points_rounded
+       {BIN_POINTS} AS points, round_even(points, 0)::INT AS points_rounded
 FROM (
     SELECT *, bin = len(woes) AS is_missing, coalesce(woes[bin + 1], missing_woe) AS woe,
            coalesce(bads[bin + 1], missing_bads) AS n_bads,
            coalesce(goods[bin + 1], missing_goods) + n_bads AS n_rows
     FROM (SELECT *, unnest(range(len(woes) + 1)) AS bin FROM stored_binners)
-) JOIN {_MODELS} USING (model_name)
+) JOIN {SCALED_MODELS} USING (model_name)
 WHERE coefficient IS NOT NULL AND (n_rows > 0 OR NOT is_missing)
 """
 
@@ -86,8 +86,9 @@ ROUNDED_POINTS_IMPACT = f"""
 SELECT {band()} AS exact_band, {band("rounded")} AS rounded_band, count(*) AS n_rows,
        avg(abs(rounded - score)) AS mean_error, max(abs(rounded - score)) AS max_error
 FROM {APPLICATION_SCORES} JOIN (
-    SELECT application_id, coalesce(sum(round_even({_POINTS}, 0)), 0) AS rounded
-    FROM {encoded(APPLICATION_VALUES)} JOIN {_MODELS} USING (model_name) GROUP BY application_id
+    SELECT application_id, coalesce(sum(round_even({BIN_POINTS}, 0)), 0) AS rounded
+    FROM {encoded(APPLICATION_VALUES)} JOIN {SCALED_MODELS} USING (model_name)
+    GROUP BY application_id
 ) USING (application_id) GROUP BY ALL
 """
 

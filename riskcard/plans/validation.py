@@ -47,7 +47,13 @@ def discrimination_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the champion's ROC and KS curve on test, with a point for every distinct PD."""
-    return discrimination.roc_curve(_test(spark, data_dir), "pd", LABEL)
+    curve = discrimination.roc_curves(_test(spark, data_dir), {"champion": "pd"}, LABEL)
+    return curve.drop("model_name")
+
+
+def cutoff_strategy(spark: SparkSession, data_dir: str, step: int = 10) -> DataFrame:
+    """Set the approval rate against the bad rate that each score cut-off gives on test."""
+    return discrimination.cutoff_table(_test(spark, data_dir), LABEL, step)
 
 
 def bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ROC curves of champion and challenger on the test accounts both scored."""
-    return discrimination.compare_roc_curves(_test(spark, data_dir), RIVALS, LABEL)
+    return discrimination.roc_curves(_test(spark, data_dir), RIVALS, LABEL).drop("ks_gap")
 
 
 def challenger_gain_ci(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,15 @@ ROC_KS_CURVE = f"""
 SELECT threshold, tpr, fpr, tpr - fpr AS ks_gap FROM {_curve(_TEST, "sample_name")}
 """
 
+CUTOFF_STRATEGY = f"""
+SELECT (floor(score / 10) * 10)::BIGINT AS cutoff, sum(count(*)) OVER down::BIGINT AS n_approved,
+       n_approved / sum(count(*)) OVER () AS approval_rate,
+       sum(sum(bad)) OVER down / n_approved AS approved_bad_rate,
+       1 - sum(sum(bad)) OVER down / nullif(sum(sum(bad)) OVER (), 0) AS bads_declined_share,
+       1 - sum(sum(1 - bad)) OVER down / nullif(sum(sum(1 - bad)) OVER (), 0) goods_declined_share
+FROM {_TEST} GROUP BY cutoff WINDOW down AS (ORDER BY cutoff DESC)
+"""
+
 _SCORES_BY_SAMPLE = "(SELECT sample_name AS feature, score AS value FROM account_scores)"
 
 QUANTILE_BANDS = f"""

@@ -4,6 +4,9 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.sql import Column
+
 from riskcard.spec import Feature
 
 
@@ -26,11 +29,20 @@ class Binner:
     @property
     def iv(self) -> float:
         """The feature's Information Value in development."""
-        goods, bads = (*self.goods, self.missing_goods), (*self.bads, self.missing_bads)
-        return math.fsum(
-            (good / sum(goods) - bad / sum(bads)) * woe
-            for good, bad, woe in zip(goods, bads, (*self.woes, self.missing_woe), strict=True)
-            if good and bad
+        goods, bads, woes = self._all_bins()
+        return float((goods / max(goods.sum(), 1) - bads / max(bads.sum(), 1)) @ woes)
+
+    @property
+    def mean_woe(self) -> float:
+        """The mean Weight of Evidence of the development rows."""
+        goods, bads, woes = self._all_bins()
+        return float((goods + bads) @ woes / max((goods + bads).sum(), 1))
+
+    def _all_bins(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (
+            np.append(self.goods, self.missing_goods),
+            np.append(self.bads, self.missing_bads),
+            np.append(self.woes, self.missing_woe),
         )
 
 
@@ -82,7 +94,7 @@ class Scorecard:
         cap = self.caps.get(feature, math.inf)
         return [split for split in self.binners[feature].splits if split <= cap]
 
-    def points(self, feature: str, woe: float) -> float:
+    def points(self, feature: str, woe: float | Column) -> float | Column:
         """The points of a bin. Each selected feature carries an equal part of the constants."""
         parts = len(self.coefficients)
         log_odds = self.coefficients[feature] * woe + self.intercept / parts

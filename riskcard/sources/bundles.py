@@ -15,7 +15,9 @@ BINS = "bins.json"
 MODEL = "model.json"
 BASELINE = "baseline.json"
 
-MODELS_SCHEMA = "model_name string, intercept double, base_score double, base_odds double, pdo double"
+MODELS_SCHEMA = (
+    "model_name string, intercept double, base_score double, base_odds double, pdo double"
+)
 BINNERS_SCHEMA = (
     "model_name string, feature string, upper_cap double, coefficient double, "
     "splits array<double>, woes array<double>, goods array<long>, bads array<long>, "
@@ -33,35 +35,45 @@ def load_binners(folder: Folder) -> dict[str, Binner]:
     return {name: _build(Binner, values) for name, values in folder.read_json(BINS).items()}
 
 
-def save_bundle(folder: Folder, card: Scorecard) -> None:
-    """Write everything that another job needs to score, cleaning rules included."""
-    folder.write_json(CAPS, dict(card.caps))
-    save_binners(folder, card.binners)
-    folder.write_json(
-        MODEL,
-        {
+def to_documents(card: Scorecard) -> dict[str, dict]:
+    """Everything that is needed to score, cleaning rules included, by document name."""
+    return {
+        CAPS: dict(card.caps),
+        BINS: {name: asdict(binner) for name, binner in card.binners.items()},
+        MODEL: {
             "features": [asdict(feature) for feature in card.features],
             "intercept": card.intercept,
             "coefficients": dict(card.coefficients),
             "scaling": asdict(card.scaling),
         },
-    )
+    }
 
 
-def load_bundle(folder: Folder) -> Scorecard:
-    """The scorecard that ``save_bundle`` wrote. Fails naming every piece that is missing."""
-    folder.require(CAPS, BINS, MODEL, what="pieces of the scoring bundle")
-    model = folder.read_json(MODEL)
+def from_documents(documents: Mapping[str, dict]) -> Scorecard:
+    """The scorecard that ``to_documents`` described."""
+    model = documents[MODEL]
     return Scorecard(
         features=tuple(_build(Feature, values) for values in model["features"]),
-        caps=folder.read_json(CAPS),
-        binners=load_binners(folder),
+        caps=documents[CAPS],
+        binners={name: _build(Binner, values) for name, values in documents[BINS].items()},
         coefficients=model["coefficients"],
         intercept=model["intercept"],
         scaling=_build(Scaling, model["scaling"]),
     )
 
 
+def save_bundle(folder: Folder, card: Scorecard) -> None:
+    """Write a scorecard so that another job can score with it."""
+    for name, document in to_documents(card).items():
+        folder.write_json(name, document)
+
+
+def load_bundle(folder: Folder) -> Scorecard:
+    """The scorecard that ``save_bundle`` wrote. Fails naming every piece that is missing."""
+    folder.require(CAPS, BINS, MODEL, what="pieces of the scoring bundle")
+    return from_documents({name: folder.read_json(name) for name in (CAPS, BINS, MODEL)})
+
+
 def load_registry(
     folder: Folder, models_table: str, binners_table: str, features: Sequence[Feature]
 ) -> dict[str, Scorecard]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskcard.cluster import checkpoint, scratch_path
-from riskcard.errors import MissingInputError
+from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.operators.frames import local_frame
 
 _CSV_OPTIONS = {
@@ -21,6 +21,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What Spark calls a column without a name, and what pandas does.
+_UNNAMED = re.compile(r"_c\d+$|unnamed", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -31,8 +34,19 @@ class Folder:
 
     @classmethod
     def for_output(cls, spark: SparkSession, path: str | None, job: str) -> "Folder":
-        """The given folder or, without one, a new folder in the cluster's shared space."""
-        return cls(spark, scratch_path(spark, job) if path is None else str(path))
+        """The given folder or, without one, a new folder in the cluster's shared space.
+
+        A rerun replaces a job's outputs. So that it can never replace anything else, a given
+        folder must be new, empty or one that the same job has written before.
+        """
+        if path is None:
+            return cls(spark, scratch_path(spark, job))
+        folder, mark = cls(spark, str(path)), f"_{job}.json"
+        if not folder.has(mark):
+            if folder.matching("*"):
+                raise InvalidInputError(f"{path} holds files that {job} did not write")
+            folder.write_json(mark, {"written_by": job})
+        return folder
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
@@ -66,6 +80,17 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(_literally(self.path_of(name)))
 
+    def read_csv(self, name: str) -> DataFrame:
+        """A well-formed CSV table, with inferred types and without unnamed row-number columns.
+
+        Empty fields and ``NA`` are null. Quoted text may span lines, so a file is never split
+        over tasks: deliver a large table as many files, or load it through ``parse_extracts``.
+        """
+        self.require(name, what="table")
+        options = {"inferSchema": True, "multiLine": True, "nullValue": "NA", **_CSV_OPTIONS}
+        rows = self.spark.read.csv(_literally(self.path_of(name)), **options)
+        return rows.drop(*filter(_UNNAMED.match, rows.columns))
+
     def read_parts(self, paths: Sequence[str], schema: str | StructType) -> DataFrame:
         """Some subfolders, as ``matching`` gives them, read as one table. There may be none."""
         if not paths:
@@ -128,6 +153,14 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def set_aside(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, into a scratch table in the shared folder.
+
+    Unlike a checkpoint it is columnar, which pays when many rows are scanned several times.
+    """
+    return Folder.for_output(rows.sparkSession, None, purpose).write_table("rows", rows)
+
+
 def _literally(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

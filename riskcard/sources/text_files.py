@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
 from riskcard.errors import MissingInputError
-from riskcard.sources.folder import Folder
+from riskcard.sources.folder import Folder, set_aside
 
 EXTRACT_GLOB = "*.{csv,arff}"
 
@@ -42,8 +42,7 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     how far to shift them. The ids are written down first, since a second scan could be split
     differently.
     """
-    scratch = Folder.for_output(tagged.sparkSession, None, "numbered-lines")
-    lines = scratch.write_table("lines", tagged.withColumn("id", F.monotonically_increasing_id()))
+    lines = set_aside(tagged.withColumn("id", F.monotonically_increasing_id()), "lines")
 
     escaped_name = F.regexp_extract("path", _EXTRACT_NAME, 1)
     file_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))

@@ -49,15 +49,15 @@ class Feature:
 class Dataset:
     """A table with a unique key, a label (1 is bad, 0 is good) and numeric features.
 
-    The order of the features breaks ties wherever they are ranked.
+    The order of the features breaks ties wherever they are ranked. Fitting alone needs no key.
     """
 
-    key: str
+    key: str | None
     label: str
     features: tuple[Feature, ...]
 
     @classmethod
-    def of(cls, key: str, label: str, features: Iterable[str | Feature]) -> "Dataset":
+    def of(cls, key: str | None, label: str, features: Iterable[str | Feature]) -> "Dataset":
         """Describe a table; a feature given by name alone has no cleaning rule or set trend."""
         return cls(key, label, tuple(Feature(f) if isinstance(f, str) else f for f in features))
 

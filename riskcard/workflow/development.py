@@ -10,22 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, collect_bounded, concurrently
-from riskcard.errors import FitError
-from riskcard.functions.divergence import MIN_USEFUL_IV
 from riskcard.operators import cleaning
-from riskcard.operators.bin_search import STANDARD_RULES, BinRules
 from riskcard.operators.binning import supervised_bins
 from riskcard.operators.discrimination import goodness_of_fit
 from riskcard.operators.evidence import collect_binners, rank_features, weigh_bins
+from riskcard.operators.frames import require_columns
 from riskcard.operators.points import points_table
 from riskcard.operators.regression import Design, coefficient_table, collinearity_table, design_of
 from riskcard.operators.scoring import encode, score_cleaned, score_encoded, summarise_scores
 from riskcard.operators.selection import Selection, eliminate
-from riskcard.operators.splitting import TEST_SHARE, holdout_quotas, sample, split_by_class
+from riskcard.operators.splitting import holdout_quotas, sample, split_by_class
 from riskcard.scorecard import Binner, Scorecard
 from riskcard.sources.bundles import save_binners, save_bundle
 from riskcard.sources.folder import Folder
-from riskcard.spec import SAMPLE, SEED, TEST, TRAIN, Dataset, Feature
+from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset, Feature
+from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 SAMPLES = "samples"
 CLEANING = "cleaning.json"
@@ -45,28 +44,31 @@ class Champion:
 
 
 def prepare(
-    raw: DataFrame, dataset: Dataset, out: Folder, seed: int = SEED
+    raw: DataFrame, dataset: Dataset, out: Folder, policy: Policy = STANDARD_POLICY
 ) -> tuple[DataFrame, dict[str, float]]:
     """Clean, split and cap a raw table; write the samples and a record of what was done.
 
     Returns the samples as read back, and the caps.
     """
+    require_columns(raw, [dataset.key, dataset.label, *dataset.feature_names])
     audit = cleaning.audit_cleaning(raw, dataset)
     audit.require_binary_label()
     cleaned = cleaning.clean_for_development(raw, dataset)
-    split = split_by_class(cleaned, dataset.key, dataset.label, audit.class_sizes, seed=seed)
-    caps = cleaning.fit_caps(sample(split, TRAIN), dataset.capped_names)
+    split = split_by_class(
+        cleaned, dataset.key, dataset.label, audit.class_sizes, policy.test_share, policy.seed
+    )
+    caps = cleaning.fit_caps(sample(split, TRAIN), dataset.capped_names, policy.cap_level)
     columns = [dataset.key, SAMPLE, dataset.label, *dataset.feature_names]
     samples = out.write_table(SAMPLES, cleaning.apply_caps(split, caps).select(columns), [SAMPLE])
 
-    test = holdout_quotas(audit.class_sizes)
+    test = holdout_quotas(audit.class_sizes, policy.test_share)
     train = {label: size - test[label] for label, size in audit.class_sizes.items()}
     out.write_json(
         CLEANING,
         {
             "label": dataset.label,
             "rules": audit.measures,
-            "split": {"test_share": float(TEST_SHARE), "seed": seed},
+            "split": {"test_share": float(policy.test_share), "seed": policy.seed},
             "samples": {TRAIN: _size_and_rate(train), TEST: _size_and_rate(test)},
             "caps": caps,
         },
@@ -74,17 +76,19 @@ def prepare(
     return samples, caps
 
 
-def fit_bins(train: DataFrame, dataset: Dataset, rules: BinRules = STANDARD_RULES) -> DataFrame:
+def fit_bins(train: DataFrame, dataset: Dataset, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The supervised bins of every feature, with their Weight of Evidence."""
-    return weigh_bins(supervised_bins(train, dataset.features, dataset.label, rules))
+    return weigh_bins(supervised_bins(train, dataset.features, dataset.label, policy.bins))
 
 
-def bin_and_encode(samples: DataFrame, dataset: Dataset, out: Folder) -> DataFrame:
+def bin_and_encode(
+    samples: DataFrame, dataset: Dataset, out: Folder, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Fit bins on train; write them, the feature ranking and both samples as Weight of Evidence.
 
     Returns the bins.
     """
-    bins = checkpoint(fit_bins(sample(samples, TRAIN), dataset))
+    bins = checkpoint(fit_bins(sample(samples, TRAIN), dataset, policy))
     binners = collect_binners(bins)
     save_binners(out, binners)
     inputs = samples.select(dataset.key, SAMPLE, dataset.label, *dataset.feature_names)
@@ -103,23 +107,25 @@ def fit_champion(
     dataset: Dataset,
     caps: Mapping[str, float],
     binners: Mapping[str, Binner],
-    min_iv: float | None = MIN_USEFUL_IV,
+    policy: Policy = STANDARD_POLICY,
 ) -> Champion:
-    """Screen features by Information Value, unless ``min_iv`` is None, then eliminate and fit."""
-    names = dataset.feature_names
-    if absent := [name for name in names if name not in binners]:
-        raise FitError(f"No bins were fitted for {', '.join(absent)}; is the train sample empty?")
+    """Screen features by Information Value, then eliminate and fit."""
+    names, min_iv = dataset.feature_names, policy.min_iv
     too_weak = [name for name in names if min_iv is not None and binners[name].iv < min_iv]
     design = design_of(encoded_train, [n for n in names if n not in too_weak], dataset.label)
     selection = eliminate(design, too_weak)
-    card = Scorecard(dataset.features, caps, binners, selection.coefficients, selection.intercept)
+    card = Scorecard(
+        dataset.features, caps, binners, selection.coefficients, selection.intercept, policy.scaling
+    )
     return Champion(card, selection, design)
 
 
-def fit_on(train: DataFrame, dataset: Dataset, caps: Mapping[str, float]) -> Champion:
+def fit_on(
+    train: DataFrame, dataset: Dataset, caps: Mapping[str, float], policy: Policy = STANDARD_POLICY
+) -> Champion:
     """Bin, screen, eliminate and fit on cleaned rows to which ``caps`` have been applied."""
-    binners = collect_binners(fit_bins(train, dataset))
-    return fit_champion(encode(train, binners), dataset, caps, binners)
+    binners = collect_binners(fit_bins(train, dataset, policy))
+    return fit_champion(encode(train, binners), dataset, caps, binners, policy)
 
 
 def document_champion(champion: Champion, out: Folder) -> DataFrame:
@@ -165,10 +171,14 @@ def scale(samples: DataFrame, dataset: Dataset, card: Scorecard, out: Folder) ->
 
 
 def develop(
-    samples: DataFrame, dataset: Dataset, caps: Mapping[str, float], out: Folder
+    samples: DataFrame,
+    dataset: Dataset,
+    caps: Mapping[str, float],
+    out: Folder,
+    policy: Policy = STANDARD_POLICY,
 ) -> tuple[Scorecard, DataFrame]:
     """Fit, document and apply a scorecard, given samples that are already cleaned and split."""
-    champion = fit_on(sample(samples, TRAIN), dataset, caps)
+    champion = fit_on(sample(samples, TRAIN), dataset, caps, policy)
     scores, _ = concurrently(
         out.spark,
         lambda: scale(samples, dataset, champion.card, out),
@@ -183,6 +193,7 @@ def build_scorecard(
     label: str,
     features: Sequence[str | Feature],
     out_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
 ) -> tuple[Scorecard, DataFrame]:
     """Go from a raw labelled table to a saved scorecard and its train and test scores.
 
@@ -192,11 +203,12 @@ def build_scorecard(
         label: A column that is 1 for bad, 0 for good and null for unknown.
         features: The predictors: names, or ``Feature`` objects with trends and cleaning rules.
         out_dir: Where to write; by default a new folder in the cluster's shared space.
+        policy: The split, the limits on bins, the screening threshold and the scale.
     """
     dataset = Dataset.of(key, label, features)
-    out = Folder.for_output(raw.sparkSession, out_dir, "scorecard")
-    samples, caps = prepare(raw, dataset, out)
-    return develop(samples, dataset, caps, out)
+    out = Folder.for_output(raw.sparkSession, out_dir, "build_scorecard")
+    samples, caps = prepare(raw, dataset, out, policy)
+    return develop(samples, dataset, caps, out, policy)
 
 
 def _size_and_rate(class_sizes: Mapping[int, int]) -> dict:

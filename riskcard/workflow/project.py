@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.errors import InvalidInputError, MissingInputError
-from riskcard.operators.challenger import STANDARD_BOOSTING, Boosting
 from riskcard.operators.frames import local_frame
 from riskcard.operators.scoring import encode
 from riskcard.operators.splitting import sample
@@ -21,6 +20,7 @@ from riskcard.sources.extracts import ExtractColumns
 from riskcard.sources.folder import Folder
 from riskcard.spec import TEST, TRAIN, Dataset
 from riskcard.workflow import development, ingestion, publishing, review
+from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class Project:
         dataset: The label and features. Its key is made from each row's file and line.
         folder: Where the stages' folders go.
         quality_rules: Named conditions to count in the data-quality findings.
-        boosting: The settings of the challenger.
+        policy: How the scorecard and its challenger are developed.
     """
 
     lines: DataFrame
@@ -71,7 +71,7 @@ class Project:
     dataset: Dataset
     folder: Folder
     quality_rules: Mapping[str, Column] = field(default_factory=dict)
-    boosting: Boosting = STANDARD_BOOSTING
+    policy: Policy = STANDARD_POLICY
 
     def run_all(self) -> DataFrame:
         """Run every stage that is not finished, in order, and return the ``progress``."""
@@ -124,7 +124,10 @@ class Project:
         return finished
 
     def _ingest(self, out: Folder) -> Outcome:
-        return Outcome(ingestion.ingest(self.lines, self.columns, out).count())
+        accepted = ingestion.ingest(self.lines, self.columns, out).count()
+        if not accepted:
+            raise InvalidInputError(f"No row was accepted; see {out.path_of(ingestion.QUARANTINE)}")
+        return Outcome(accepted)
 
     def _profile(self, out: Folder) -> Outcome:
         raw = self._raw()
@@ -132,18 +135,19 @@ class Project:
         return Outcome(raw.count())
 
     def _prepare(self, out: Folder) -> Outcome:
-        samples, _ = development.prepare(self._raw(), self.dataset, out)
+        samples, _ = development.prepare(self._raw(), self.dataset, out, self.policy)
         return Outcome(samples.count())
 
     def _bin(self, out: Folder) -> Outcome:
-        development.bin_and_encode(self._samples(), self.dataset, out)
+        development.bin_and_encode(self._samples(), self.dataset, out, self.policy)
         return Outcome(out.read_table(development.ENCODED).count())
 
     def _fit(self, out: Folder) -> Outcome:
         encoded = (self.folder / "bin").read_table(development.ENCODED)
         caps = (self.folder / "prepare").read_json(development.CLEANING)["caps"]
         binners = load_binners(self.folder / "bin")
-        champion = development.fit_champion(sample(encoded, TRAIN), self.dataset, caps, binners)
+        train = sample(encoded, TRAIN)
+        champion = development.fit_champion(train, self.dataset, caps, binners, self.policy)
         development.document_champion(champion, out)
         fit = development.measure_fit(encoded, self.dataset.label, champion.card, out)
         return Outcome(fit[TRAIN]["n_rows"], fit[TEST]["auc"])
@@ -170,7 +174,7 @@ class Project:
         return Outcome(sample(scores, TEST).count())
 
     def _challenge(self, out: Folder) -> Outcome:
-        _, comparison = review.challenge(self._scores(), self.dataset, out, self.boosting)
+        _, comparison = review.challenge(self._scores(), self.dataset, out, self.policy.boosting)
         challenger = comparison.where(F.col("model_name") == "challenger").first()
         return Outcome(challenger.n_rows, challenger.auc)
 

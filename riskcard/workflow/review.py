@@ -72,7 +72,8 @@ def calibrate(scores: DataFrame, label: str, out: Folder) -> DataFrame:
     curve = calibration.fit_platt(sample(scores, TRAIN), label)
     out.write_json("platt_curve.json", {"intercept": curve.intercept, "slope": curve.slope})
     test = out.write_table("calibrated_scores", calibration.calibrate(sample(scores, TEST), curve))
-    return out.keep_report("comparison", calibration.compare_calibration(test, label), "probability")
+    comparison = calibration.compare_calibration(test, label)
+    return out.keep_report("comparison", comparison, "probability")
 
 
 def diagnose(samples: DataFrame, label: str, card: Scorecard, out: Folder) -> DataFrame:
@@ -116,15 +117,15 @@ def challenge(
     Returns the test rows with both probabilities, and the comparison.
     """
     model = fit_challenger(sample(scores, TRAIN), dataset, settings)
-    rivals = apply_challenger(sample(scores, TEST), model)
-    test = out.write_table("test_scores", rivals.select(dataset.key, dataset.label, *RIVALS.values()))
+    both = apply_challenger(sample(scores, TEST), model)
+    test = out.write_table("test_scores", both.select(dataset.key, dataset.label, *RIVALS.values()))
 
     def write_comparison() -> DataFrame:
         comparison = discrimination.compare_models(test, RIVALS, dataset.label)
         return out.keep_report("comparison", comparison, F.desc("model_name"))
 
     def write_curves() -> None:
-        out.write_table("roc_curves", discrimination.compare_roc_curves(test, RIVALS, dataset.label))
+        out.write_table("roc_curves", discrimination.roc_curves(test, RIVALS, dataset.label))
 
     comparison, *_ = concurrently(
         out.spark,

@@ -40,8 +40,8 @@ def test_the_merge_is_the_best_of_all_subsets_of_cuts(cells, missing, shape):
 def test_a_free_trend_turns_only_when_that_clearly_pays():
     deep = merge_for_trend(Tally([900, 960, 940, 880], [100, 40, 60, 120]), "auto", STANDARD_RULES)
     assert (deep.shape, deep.cuts) == ("valley", (1, 2, 3))
-    shallow = merge_for_trend(Tally([958, 960, 900, 800], [42, 40, 100, 200]), "auto", STANDARD_RULES)
-    assert (shallow.shape, shallow.cuts) == ("ascending", (2, 3))
+    faint = merge_for_trend(Tally([958, 960, 900, 800], [42, 40, 100, 200]), "auto", STANDARD_RULES)
+    assert (faint.shape, faint.cuts) == ("ascending", (2, 3))
 
 
 def test_the_search_copes_with_trillions_of_rows():

@@ -22,8 +22,8 @@ from tests.support import assert_same_rows, derive_tables, read_report
 
 
 def test_an_impossible_age_drops_the_row_in_development_but_not_in_scoring(spark):
-    ages = [0.0, -1.0, None, math.nan, 30.0]
-    rows = local_frame(spark, [(i, 0, age) for i, age in enumerate(ages)], "id int, y int, age double")
+    ages = enumerate([0.0, -1.0, None, math.nan, 30.0])
+    rows = local_frame(spark, [(i, 0, age) for i, age in ages], "id int, y int, age double")
     dataset = Dataset.of("id", "y", [Feature("age", must_be_positive=True)])
     developed = cleaning.clean_for_development(rows, dataset).collect()
     assert [(row.id, row.age) for row in developed] == [(2, None), (3, None), (4, 30.0)]
@@ -44,7 +44,8 @@ def test_quotas_add_up_and_are_fair(goods, bads):
 
 
 def _held_out(rows, **options) -> dict:
-    return dict(sample(split_by_class(rows, "id", "y", **options), "test").select("id", "y").collect())
+    test = sample(split_by_class(rows, "id", "y", **options), "test")
+    return dict(test.select("id", "y").collect())
 
 
 @pytest.mark.parametrize("size", [1, 2, 7, 200_003])
@@ -121,7 +122,7 @@ def test_an_unusable_label_stops_the_job(spark, tiny, tmp_path, job, change, err
 
 def test_the_profile_job_writes_its_four_reports(spark, tiny, tmp_path):
     profiling.profile_raw_data(spark, tiny, tmp_path)
-    sizes = {folder.name: len(read_report(folder)) for folder in tmp_path.iterdir()}
+    sizes = {folder.name: len(read_report(folder)) for folder in tmp_path.glob("*/")}
     assert sizes == {
         "column_profile": 11,
         "label_distribution": 3,

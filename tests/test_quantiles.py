@@ -59,9 +59,8 @@ def test_null_is_a_group_of_its_own(rows, values):
     half = Fraction(1, 2)
     found = quantiles.exact_quantiles_by(rows, ["smooth"], [half], ["group"])
     medians = values.fillna({"group": ""}).groupby("group").smooth.median()
-    assert {key or "": group["smooth"].at(half) for (key,), group in found.items()} == pytest.approx(
-        medians.to_dict()
-    )
+    by_group = {key or "": group["smooth"].at(half) for (key,), group in found.items()}
+    assert by_group == pytest.approx(medians.to_dict())
 
 
 def test_a_column_without_values_has_no_quantiles(spark):

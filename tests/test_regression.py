@@ -47,7 +47,8 @@ def test_the_fit_is_the_maximum_likelihood_one(spark, request, tables):
     assert fit.feature.tolist() == ["const", *varying]
     assert fit.coefficient.tolist() == pytest.approx(beta, rel=1e-10)
     assert fit.std_error.tolist() == pytest.approx(errors, rel=1e-9)
-    assert fit.p_value.tolist() == pytest.approx(brute_force.p_values(beta, errors), abs=1e-300, rel=1e-6)
+    p_values = brute_force.p_values(beta, errors)
+    assert fit.p_value.tolist() == pytest.approx(p_values, abs=1e-300, rel=1e-6)
     assert fit.passes_sign_check.tolist() == [True, *(beta[1:] < 0)]
 
 
@@ -134,7 +135,7 @@ def test_inflation_factors(spark, small, degenerate):
     report = modelling.vif(spark, small).toPandas()
     columns = encoded_borrowers(small)[report.feature]
     assert report.vif.tolist() == pytest.approx([uncentred_vif(columns, n) for n in columns])
-    assert [tuple(row) for row in modelling.vif(spark, degenerate).collect()] == [("age", 1.0, True)]
+    assert modelling.vif(spark, degenerate).collect() == [("age", 1.0, True)]
 
     a, b = np.random.default_rng(6).integers(1, 5, (2, 300))
     design = design_from(spark, a % 2, a=a, b=a + b, twice=2 * a, zero=0 * a)
@@ -145,8 +146,9 @@ def test_inflation_factors(spark, small, degenerate):
 
 
 def test_each_year_is_refitted_alone_and_a_hopeless_one_is_left_blank(spark, small, tmp_path):
-    forms = """SELECT * REPLACE (CASE WHEN hash(application_id) % 1000 = 0 THEN TIMESTAMP '2030-01-01'
-                                      ELSE submitted_at END AS submitted_at) FROM applicant_forms"""
+    forms = """SELECT * REPLACE (
+        CASE WHEN hash(application_id) % 1000 = 0 THEN TIMESTAMP '2030-01-01'
+             ELSE submitted_at END AS submitted_at) FROM applicant_forms"""
     data_dir = derive_tables(small, tmp_path, applicant_forms=forms)
     rows = brute_force.table(
         data_dir,

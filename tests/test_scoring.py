@@ -57,10 +57,10 @@ def test_a_careful_borrower_outscores_a_stretched_one(spark, tiny):
 
 
 def test_equal_reasons_keep_feature_order_and_zero_lowers_the_pd(spark):
-    forms = local_frame(spark, [(1, "0", "5"), (2, "?", "1")], "id int, `days-late` string, debt string")
-    scored = score(forms, CARD)
-    given = reasons(scored, CARD, ["id"]).select("id", "characteristic", "contribution", "direction")
-    assert [tuple(row) for row in given.collect()] == [
+    schema = "id int, `days-late` string, debt string"
+    scored = score(local_frame(spark, [(1, "0", "5"), (2, "?", "1")], schema), CARD)
+    given = reasons(scored, CARD, ["id"])
+    assert given.select("id", "characteristic", "contribution", "direction").collect() == [
         (1, "Days late", -0.5, "lowers PD"),
         (1, "debt", 0.5, "raises PD"),
         (2, "debt", 0.5, "raises PD"),
@@ -79,8 +79,9 @@ def test_attributions_add_up_to_the_log_odds(spark, awkward):
 @pytest.mark.parametrize("kept", ["year(observed_on) < 2022", "year(observed_on) >= 2022"])
 def test_explanations_need_both_samples(spark, tiny, tmp_path, kept):
     data_dir = derive_tables(tiny, tmp_path, borrowers=f"FROM borrowers WHERE {kept}")
-    for job in explanation.explain_model, explanation.linear_attributions, explanation.exemplar_reasons:
-        assert job(spark, data_dir).collect() == []
+    assert explanation.explain_model(spark, data_dir).isEmpty()
+    assert explanation.linear_attributions(spark, data_dir).isEmpty()
+    assert explanation.exemplar_reasons(spark, data_dir).isEmpty()
 
 
 def test_points_are_printed_half_to_even(spark):
@@ -171,8 +172,8 @@ def test_a_bundle_round_trips_exactly_and_scores_without_the_registry(spark, awk
     bundle = Folder(spark, str(tmp_path / "bundle"))
     save_bundle(bundle, card)
     assert load_bundle(bundle) == card
-    forms_only = derive_tables(awkward, tmp_path / "tables", stored_models=None, stored_binners=None)
-    from_bundle = scoring.score_applicants(spark, forms_only, bundle_dir=bundle.path)
+    data_dir = derive_tables(awkward, tmp_path / "tables", stored_models=None, stored_binners=None)
+    from_bundle = scoring.score_applicants(spark, data_dir, bundle_dir=bundle.path)
     assert_same_rows(from_bundle.toArrow(), scoring.score_applicants(spark, awkward).toArrow())
 
 
@@ -189,7 +190,10 @@ def test_an_incomplete_bundle_names_every_missing_piece(spark, tmp_path):
         ({"stored_models": None, "stored_binners": None}, "models.parquet, stored_binners"),
         ({"stored_models": "FROM stored_models WHERE model_name <> 'current'"}, "named current"),
         ({"stored_binners": "FROM stored_binners WHERE feature <> 'age'"}, "no bins for age"),
-        ({"applicant_forms": "SELECT * EXCLUDE (age, dependents) FROM applicant_forms"}, "age, dep"),
+        (
+            {"applicant_forms": "SELECT * EXCLUDE (age, dependents) FROM applicant_forms"},
+            "columns: age, dependents",
+        ),
     ],
 )
 def test_scoring_names_what_it_lacks(spark, tiny, tmp_path, tables, named):

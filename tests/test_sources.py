@@ -1,5 +1,6 @@
 """Text extracts, upserted tables and the use of the cluster."""
 
+from functools import partial
 from unittest.mock import Mock
 
 import pandas as pd
@@ -10,12 +11,20 @@ from riskcard import cluster
 from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.operators.frames import local_frame
 from riskcard.operators.records import latest_by
-from riskcard.plans import ingestion, ingestion_sql
+from riskcard.plans import ingestion, ingestion_sql, loans
+from riskcard.plans.lender import Lender
 from riskcard.sources import extracts
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
 from riskcard.sources.text_files import read_lines
-from tests.support import assert_matches_sql, deliver, settings, write_extracts
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    run_sql,
+    settings,
+    write_extracts,
+)
 
 VERSIONED = "id long, version int, note string"
 
@@ -59,10 +68,27 @@ def test_too_many_layouts_to_broadcast_are_joined_in_chunks(spark, awkward, monk
         assert_matches_sql(summary, awkward, ingestion_sql.REJECTION_SUMMARY)
 
 
+def test_a_plain_csv_table_stands_in_for_parquet(spark, tiny, tmp_path):
+    book = run_sql(tiny, "FROM loans")
+    book.to_pandas().to_csv(tmp_path / "loans.csv", na_rep="NA")
+    assert Lender(spark, tmp_path).table("loans").columns == book.column_names
+    columns = ["loan_id", "default_target", "issue_date", *loans.ORIGINATION_NUMBERS]
+    from_csv, from_parquet = (loans.prepare_loans(spark, folder) for folder in (tmp_path, tiny))
+    assert_same_rows(from_csv.select(columns).toArrow(), from_parquet.select(columns).toArrow())
+
+
+def test_a_job_refuses_a_folder_that_holds_other_files(spark, tiny, tmp_path):
+    (tmp_path / "raw").write_text("someone else's work")
+    with pytest.raises(InvalidInputError, match="did not write"):
+        ingestion.ingest_csv(spark, tiny, tmp_path)
+    assert (tmp_path / "raw").read_text() == "someone else's work"
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
     folder = Folder(spark, str(tmp_path / "table [1]"))
-    return KeyedTable(folder, VERSIONED, lambda rows: latest_by(rows, "id", "version"), max_changes=2)
+    newest = partial(latest_by, key="id", version="version")
+    return KeyedTable(folder, VERSIONED, newest, max_changes=2)
 
 
 def contents(table: KeyedTable) -> dict:
@@ -82,7 +108,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, table):
 
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table, tmp_path):
     table.upsert(local_frame(spark, [(1, 1, "kept")], VERSIONED))
-    unfinished = pa.table({"id": [1], "version": pa.array([9], pa.int32()), "note": ["half written"]})
+    unfinished = pa.table({"id": [1], "version": pa.array([9], pa.int32()), "note": ["half done"]})
     deliver(unfinished, tmp_path / "table [1]" / "0000000002-changes")
     assert contents(table) == {1: "kept"}
     table.upsert(local_frame(spark, [(1, 2, "rerun")], VERSIONED))

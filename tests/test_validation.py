@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskcard.errors import FitError, MissingInputError
 from riskcard.operators import bootstrap, stability
 from riskcard.operators.calibration import fit_platt
-from riskcard.operators.discrimination import performance
+from riskcard.operators.discrimination import performance, roc_curves
 from riskcard.operators.frames import local_frame
 from riskcard.plans import validation
 from tests import brute_force
@@ -43,6 +43,29 @@ def test_ties_count_half(spark):
     assert measured == pytest.approx((4, 0.875, 0.75, 0.5, 0.1425))
 
 
+def test_each_group_gets_a_curve_of_its_own(spark):
+    scores = [("a", 0.8, 1), ("a", 0.1, 0), (None, 0.5, 0)]
+    rows = local_frame(spark, scores, "region string, pd double, bad int")
+    assert set(roc_curves(rows, {"m": "pd"}, "bad", ["region"]).drop("model_name").collect()) == {
+        ("a", None, 0.0, 0.0, 0.0),
+        ("a", 0.8, 1.0, 0.0, 1.0),
+        ("a", 0.1, 1.0, 1.0, 0.0),
+        (None, None, None, 0.0, None),
+        (None, 0.5, None, 1.0, None),
+    }
+
+
+def test_a_challenger_that_scored_nobody_still_has_its_rows(spark, tiny, tmp_path):
+    unscored = "SELECT * REPLACE (NULL::DOUBLE AS challenger_pd) FROM account_scores"
+    data_dir = derive_tables(tiny, tmp_path, account_scores=unscored)
+    compared = validation.model_comparison(spark, data_dir).collect()
+    assert set(compared) == {(name, 0, *[None] * 5) for name in validation.RIVALS}
+    curves = validation.roc_comparison(spark, data_dir).collect()
+    assert set(curves) == {(name, None, None, None) for name in validation.RIVALS}
+    estimates = validation.approx_discrimination(spark, data_dir).collect()
+    assert ("test", "challenger", 0, 0, None, None, None) in estimates
+
+
 @pytest.mark.parametrize("mean", [1, 7, 64, 65, 10**9])
 def test_weights_are_independent_poisson_draws(mean):
     hashes = np.random.default_rng(8).integers(-(2**63), 2**63, 500)
@@ -64,7 +87,8 @@ def test_each_replicate_is_measured_exactly(tied_scores):
     for row in rows:
         drawn = cells.loc[cells.index.repeat(weights[:, row.replicate].astype(int))]
         scores = drawn[models[row.model]], drawn.bad
-        assert (row.auc, row.ks) == pytest.approx((brute_force.auc(*scores), brute_force.ks(*scores)))
+        assert row.auc == pytest.approx(brute_force.auc(*scores))
+        assert row.ks == pytest.approx(brute_force.ks(*scores))
 
 
 def test_intervals_depend_on_the_seed_and_not_on_the_row_order(tied_scores):
@@ -100,9 +124,10 @@ def test_intervals_agree_with_resampling_the_rows(spark, small):
         return figures | {"gini": 2 * figures["auc"] - 1}
 
     test = accounts(small, "test")
-    draws = pd.DataFrame(metrics(test.sample(frac=1, replace=True, random_state=i)) for i in range(300))
-    intervals = validation.bootstrap_ci(spark, small).union(validation.challenger_gain_ci(spark, small))
-    for row in intervals.collect():
+    resampled = (test.sample(frac=1, replace=True, random_state=seed) for seed in range(300))
+    draws = pd.DataFrame(map(metrics, resampled))
+    gains = validation.challenger_gain_ci(spark, small)
+    for row in validation.bootstrap_ci(spark, small).union(gains).collect():
         low, high = draws[row.metric].quantile([0.025, 0.975])
         expected = pytest.approx((draws[row.metric].mean(), low, high), abs=(high - low) / 5)
         assert (row["mean"], row.lower_95, row.upper_95) == expected

@@ -2,20 +2,21 @@
 
 import json
 import math
-from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from riskcard import build_scorecard
+from riskcard import BinRules, Policy, Scaling, ScorecardEstimator, build_scorecard
 from riskcard.cli import main
 from riskcard.errors import MissingInputError, NoFeatureSurvivedError
 from riskcard.operators.challenger import Boosting, apply_challenger, fit_challenger
 from riskcard.operators.cleaning import apply_caps
 from riskcard.operators.scoring import score
+from riskcard.operators.splitting import sample
 from riskcard.plans import ingestion_sql, loans, modelling
 from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender
 from riskcard.sources.bundles import load_bundle
@@ -48,12 +49,12 @@ def test_a_fitted_scorecard_beats_its_best_feature_and_can_be_reloaded(spark, sm
 
 def test_nothing_fitted_depends_on_the_test_rows(spark, tiny, tmp_path):
     first = modelling.fit_scorecard(spark, tiny)
-    held_out = tuple(row.borrower_id for row in first.where("sample_name = 'test'").collect())
+    held_out = tuple(row.borrower_id for row in sample(first, "test").collect())
     altered = f"""SELECT * REPLACE (
         CASE WHEN borrower_id IN {held_out} THEN 1e6 ELSE utilization END AS utilization)
         FROM borrowers"""
     second = modelling.fit_scorecard(spark, derive_tables(tiny, tmp_path, borrowers=altered))
-    assert_same_rows(*(scores.where("sample_name = 'train'").toArrow() for scores in (first, second)))
+    assert_same_rows(sample(first, "train").toArrow(), sample(second, "train").toArrow())
 
 
 def test_any_table_can_be_modelled_and_a_hopeless_one_fails_with_its_log(spark):
@@ -70,6 +71,31 @@ def test_any_table_can_be_modelled_and_a_hopeless_one_fails_with_its_log(spark):
         build_scorecard(rows, "case", "defaulted", ["value"])
 
 
+def test_a_policy_sets_the_split_the_bins_and_the_scale(spark, tiny):
+    policy = Policy(
+        test_share=Fraction(1, 10),
+        bins=BinRules(min_bin_share=Fraction(1, 3)),
+        scaling=Scaling(base_score=0.0, base_odds=1.0, pdo=1.0),
+    )
+    raw = Lender(spark, tiny).table("borrowers")
+    card, scores = build_scorecard(raw, "borrower_id", "bad", ["utilization"], policy=policy)
+    scores = scores.toPandas()
+    assert (scores.sample_name == "test").sum() == math.ceil(len(scores) / 10)
+    assert 1 <= len(card.binners["utilization"].splits) <= 2
+    assert np.allclose(scores.score, np.log2((1 - scores.pd) / scores.pd))
+
+
+def test_the_estimator_works_in_a_saved_mllib_pipeline(spark, tiny, tmp_path):
+    raw = Lender(spark, tiny).table("borrowers")
+    estimator = ScorecardEstimator(BORROWERS.features, labelCol="bad")
+    fitted = Pipeline(stages=[estimator]).fit(raw, {estimator.minIv: 0.3})
+    card = fitted.stages[0].card
+    assert all(card.binners[name].iv >= 0.3 for name in card.selected_names)
+    fitted.save(str(tmp_path / "model"))
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_same_rows(reloaded.transform(raw).toArrow(), score(raw, card).toArrow())
+
+
 def test_the_loan_scorecard_holds_up_on_later_vintages(spark, medium, tmp_path):
     scores = loans.loan_scorecard_out_of_time(spark, medium, tmp_path).toPandas()
     assert_scorecard_laws(scores, "default_target")
@@ -89,7 +115,9 @@ def test_loans_are_written_to_exactly_one_sample_by_age(spark, awkward, tmp_path
     dates = dict(iter(written.groupby("sample_name", observed=True).issue_date))
     assert dates["train"].max() < dates["test"].min() and dates["undated"].isna().all()
 
-    no_status = derive_tables(awkward, tmp_path / "tables", loans="SELECT * EXCLUDE loan_status FROM loans")
+
+def test_loans_cannot_be_labelled_without_their_status(spark, tiny, tmp_path):
+    no_status = derive_tables(tiny, tmp_path, loans="SELECT * EXCLUDE loan_status FROM loans")
     with pytest.raises(MissingInputError, match="loan_status"):
         loans.prepare_loans(spark, no_status)
 
@@ -109,11 +137,13 @@ def test_the_regime_aware_scorecard_finds_a_planted_regime(spark, small, tmp_pat
 @pytest.mark.slow
 def test_the_challenger_comes_close_to_the_champion_and_can_be_reloaded(spark, small, tmp_path):
     test = modelling.challenge_champion(spark, small, tmp_path).toPandas().set_index("borrower_id")
-    champion, challenger = (brute_force.auc(test[f"{m}_pd"], test.bad) for m in ("champion", "challenger"))
+    champion = brute_force.auc(test.champion_pd, test.bad)
+    challenger = brute_force.auc(test.challenger_pd, test.bad)
     assert test.challenger_pd.between(0, 1).all() and challenger >= champion - 0.07
     gains = read_report(tmp_path / "comparison").set_index("model_name").auc_gain
     assert gains.to_dict() == pytest.approx({"champion": 0, "challenger": challenger - champion})
-    assert pd.read_parquet(tmp_path / "roc_curves").groupby("model_name").tpr.max().tolist() == [1, 1]
+    curves = pd.read_parquet(tmp_path / "roc_curves")
+    assert curves.groupby("model_name").tpr.max().tolist() == [1, 1]
 
     model = PipelineModel.load(str(tmp_path / "challenger_model"))
     lender = Lender(spark, small)
@@ -137,9 +167,13 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
         return {path.parent.name: json.loads(path.read_text()).get("run") for path in receipts}
 
     lender = Lender(spark, small)
-    folder = Folder(spark, str(tmp_path))
-    project = Project(lender.lines(".arff"), EXTRACT_COLUMNS, lender.dataset(), folder)
-    project = replace(project, boosting=Boosting(trees=4))
+    project = Project(
+        lines=lender.lines(".arff"),
+        columns=EXTRACT_COLUMNS,
+        dataset=lender.dataset(),
+        folder=Folder.for_output(spark, tmp_path, "run_all_stages"),
+        policy=Policy(boosting=Boosting(trees=4)),
+    )
     with pytest.raises(MissingInputError, match="run stage ingest first"):
         project.run("validate")
     for stage in list(STAGES)[:4]:
@@ -170,7 +204,7 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, tiny, tmp_path, capsys):
-    main(["merge_outcomes", tiny, "--out-dir", str(tmp_path), "--since", "2000-01-01", "--show", "3"])
+    main(["merge_outcomes", tiny, f"--out-dir={tmp_path}", "--since=2000-01-01", "--show=3"])
     assert capsys.readouterr().out.count("inserted") == 3 and (tmp_path / "outcomes").exists()
     with pytest.raises(SystemExit, match="Missing table"):
         main(["iv_ranking", str(tmp_path)])

@@ -8,6 +8,7 @@ from tests.support import GROWING_TABLES
 
 _NAMES = ",".join(FEATURE_NAMES)
 _ATTRIBUTES = [f"@Attribute\t'{name}' real" for name in reversed(FEATURE_NAMES)]
+_NEGATIVE_ZERO = "'-0.0'::DOUBLE"
 _NINE = ",1" * 9
 
 ODD_EXTRACTS = {
@@ -61,7 +62,8 @@ def _line_values() -> str:
 def _with_copies(table: str, copies: int, where: str = "true") -> str:
     """A table in which one row is delivered many more times."""
     one = f"FROM rows WHERE {where} ORDER BY ALL LIMIT 1"
-    return f"WITH rows AS ({table}) FROM rows UNION ALL SELECT one.* FROM ({one}) one, range({copies})"
+    repeated = f"SELECT * EXCLUDE i FROM (SELECT *, unnest(range({copies})) AS i FROM ({one}))"
+    return f"WITH rows AS ({table}) FROM rows UNION ALL {repeated}"
 
 
 def _cycle(key: str, otherwise: str, *values: str) -> str:
@@ -74,13 +76,14 @@ def _cycle(key: str, otherwise: str, *values: str) -> str:
 AWKWARD = {
     "borrowers": f"""
         SELECT * REPLACE (
-            {_cycle("borrower_id", "utilization", "'-0.0'::DOUBLE", "0.15", "-3", "'NaN'", "1e-300")},
+            {_cycle("borrower_id", "utilization", _NEGATIVE_ZERO, "0.15", "-3", "'NaN'", "1e-300")},
             {_cycle("borrower_id", "debt_ratio", "0.8", "1e12", "NULL")},
-            {_cycle("borrower_id", "dependents", "'-0.0'::DOUBLE", "-1", "-1", "96")},
+            {_cycle("borrower_id", "dependents", _NEGATIVE_ZERO, "-1", "-1", "96")},
             1e9 + open_lines / 1000 AS open_lines)
         FROM borrowers
         UNION ALL
-        SELECT -range - 1, DATE '2021-12-31' + range::INT % 2, 0, 0.33, 45, 0, 0.5, NULL, 7, 0, 1, 0, 0
+        SELECT -range - 1, DATE '2021-12-31' + range::INT % 2, 0,
+               0.33, 45, 0, 0.5, NULL, 7, 0, 1, 0, 0
         FROM range(500)""",
     "source_lines": f"FROM source_lines UNION ALL {_line_values()}",
     "account_scores": f"""
@@ -92,9 +95,9 @@ AWKWARD = {
         FROM account_scores""",
     "applicant_forms": _with_copies(
         f"""SELECT * REPLACE (
-            {_cycle("application_id", "utilization", "'1e999'", "'1' || chr(10)", "'0x1p3'", "'.15'")},
+            {_cycle("application_id", "utilization", "'1e999'", "'1\n'", "'0x1p3'", "'.15'")},
             {_cycle("application_id", "age", "'-0'", "chr(9) || '40'", "'40f'", "'3.3e1'", "'  '")},
-            {_cycle("application_id", "late_90", "'9.8E1'", "' 96. '", "'Infinity'", "'٣'", "'1 2'")},
+            {_cycle("application_id", "late_90", "'9.8E1'", "' 96. '", "'-inf'", "'٣'", "'1 2'")},
             {_cycle("application_id", "partner_id", "NULL", "-1")})
         FROM applicant_forms""",
         copies=600,
@@ -111,7 +114,8 @@ AWKWARD = {
     ),
     "outcomes": _with_copies(
         """FROM outcomes UNION ALL
-        SELECT application_id, reported_at, 1 - bad FROM outcomes WHERE hash(application_id) % 9 = 0""",
+        SELECT application_id, reported_at, 1 - bad FROM outcomes
+        WHERE hash(application_id) % 9 = 0""",
         copies=500,
     ),
     "loans": _with_copies(
@@ -128,7 +132,8 @@ AWKWARD = {
             CASE feature WHEN 'age' THEN ' Age, "in" years ' WHEN 'late_90' THEN ''
                          ELSE display_label END AS display_label)
         FROM feature_specs""",
-    "stored_models": "SELECT * REPLACE (40::DOUBLE AS base_odds, 25::DOUBLE AS pdo) FROM stored_models",
+    "stored_models": """
+        SELECT * REPLACE (40::DOUBLE AS base_odds, 25::DOUBLE AS pdo) FROM stored_models""",
     "stored_binners": """
         SELECT * REPLACE (
             CASE WHEN feature = 'debt_ratio' THEN 0.8
@@ -150,7 +155,8 @@ DEGENERATE = {
     "borrowers": """
         SELECT * REPLACE (
             CASE WHEN year(observed_on) < 2022 THEN bad ELSE 0 END AS bad,
-            0.5::DOUBLE AS utilization, 'NaN'::DOUBLE AS debt_ratio, NULL::DOUBLE AS monthly_income)
+            CASE WHEN hash(borrower_id) % 300 = 0 THEN 9 ELSE 0.5::DOUBLE END AS utilization,
+            'NaN'::DOUBLE AS debt_ratio, NULL::DOUBLE AS monthly_income)
         FROM borrowers""",
     "source_lines": "FROM source_lines WHERE line_no = 1",
     "account_scores": """
@@ -167,7 +173,8 @@ DEGENERATE = {
     "loans": "FROM loans WHERE issue_month LIKE '%2019' AND loan_status = 'Fully Paid'",
     "stored_binners": """
         SELECT * REPLACE (
-            CASE WHEN feature = 'age' AND model_name = 'current' THEN coefficient END AS coefficient)
+            CASE WHEN feature = 'age' AND model_name = 'current'
+                 THEN coefficient END AS coefficient)
         FROM stored_binners""",
     "points_cards": "FROM points_cards WHERE bin_order <> 1",
 }
