@@ -23,14 +23,14 @@ def inner_edges(quantiles: Quantiles, bands: int) -> list[float]:
     return quantiles.distinct(even_levels(bands))[1:-1]
 
 
-def fit_edges(rows: DataFrame, column: str, bands: int) -> list[float]:
-    """The exact edges between a column's bands, to be used on these rows or on later ones."""
-    return inner_edges(exact_quantiles(rows, [column], even_levels(bands))[column], bands)
+def fit_edges(rows: DataFrame, **bands: int) -> dict[str, list[float]]:
+    """The exact edges that cut each named column into so many bands, for these rows or later."""
+    levels = sorted({level for count in bands.values() for level in even_levels(count)})
+    quantiles = exact_quantiles(rows, list(bands), levels)
+    return {column: inner_edges(quantiles[column], count) for column, count in bands.items()}
 
 
-def band_within_groups(
-    rows: DataFrame, column: str, bands: int, by: str, into: str
-) -> DataFrame:
+def band_within_groups(rows: DataFrame, column: str, bands: int, by: str, into: str) -> DataFrame:
     """Band each of a few groups on its own edges, without shuffling the rows."""
     band = F.when(F.isnull(column), F.lit(None).cast("int"))
     for (group,), found in exact_quantiles_by(rows, [column], even_levels(bands), [by]).items():
@@ -48,7 +48,7 @@ def rank_ordering_table(
     next. Without ``edges`` the scores are banded on their own quantiles.
     """
     if edges is None:
-        edges = fit_edges(scores, "score", SCORE_BANDS)
+        edges = fit_edges(scores, score=SCORE_BANDS)["score"]
     goods, bads = class_counts(label)
     table = scores.groupBy(*by, band_number("score", edges).alias("score_band")).agg(
         F.count("*").alias("n_rows"),
@@ -91,7 +91,7 @@ def reliability_table(
     Without ``edges`` the probabilities are banded on their own deciles.
     """
     if edges is None:
-        edges = fit_edges(scores, "pd", PD_BANDS)
+        edges = fit_edges(scores, pd=PD_BANDS)["pd"]
     return _reliability(scores.withColumn("pd_band", band_number("pd", edges)), label, by)
 
 

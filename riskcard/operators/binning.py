@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import ship_with_tasks
@@ -39,10 +39,11 @@ ship_with_tasks(__name__)
 MISSING_BIN = -1
 BIN_COLUMNS = ("feature", "bin_order", "lower_bound", "upper_bound", "goods", "bads")
 
-# Values that differ by 0.025% fall into different cells, and no cell that could be divided
-# holds more than a small fraction of the smallest prebin.
-HISTOGRAM_DENSITY = 4096
+# A greedy tree on a weak feature is sensitive to the exact place of each cut, so the histogram is
+# fine: values that differ by 0.006% fall into different cells.
+HISTOGRAM_DENSITY = 16_384
 MAX_CELL_SHARE = 0.002
+MAX_CELLS = 65_536
 
 _BOUNDS = "feature string, bin_order int, lower_bound double, upper_bound double"
 _BINS = f"{_BOUNDS}, goods long, bads long"
@@ -166,11 +167,26 @@ def _cuts_above_minimum(quantiles: Quantiles, rules: BinRules) -> list[float]:
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each feature's cells, and an empty one so that even a feature without rows gets bins."""
+    """Each feature's cells, the sparsest merged so that a task gets at most ``MAX_CELLS``."""
     cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
     cells = name_positions(cells, columns, "feature")
-    empty = [(name, None, None, 0, 0) for name in columns]
-    return cells.union(local_frame(rows.sparkSession, empty, cells.schema))
+    # An empty cell makes sure that even a feature without rows gets its bins.
+    empty = local_frame(rows.sparkSession, [(c, None, None, 0, 0) for c in columns], cells.schema)
+
+    size, feature = F.col("goods") + F.col("bads"), Window.partitionBy("feature")
+    below = F.sum(size).over(feature.orderBy("low")) - size
+    slot = F.floor(F.try_divide(below, F.sum(size).over(feature)) * MAX_CELLS)
+    return (
+        cells.union(empty)
+        .withColumn("slot", F.when(F.isnotnull("low"), slot))
+        .groupBy("feature", "slot")
+        .agg(
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.sum("goods").alias("goods"),
+            F.sum("bads").alias("bads"),
+        )
+    )
 
 
 def _cells_as_bins(cells: pd.DataFrame) -> pd.DataFrame:

@@ -31,8 +31,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     profile = one_row_each(
         "column_name",
         columns,
-        *[_value_counts(*part) for part in [(rows, texts), (numbers, others)] if part[1]],
-        _per_column(numbers, columns, *_range_and_mean()),
+        *[_exact_counts(table, kind) for table, kind in [(rows, texts), (numbers, others)] if kind],
         _quantile_table(numbers, columns, PROFILE_LEVELS),
     ).fillna(0, ["non_null_count", "missing_count", "unique_count"])
     all_rows = F.col("non_null_count") + F.col("missing_count")
@@ -203,14 +202,23 @@ def _range_and_mean() -> list[Column]:
     ]
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _per_column(
-        rows,
-        columns,
-        F.count("value").alias("non_null_count"),
-        F.count_if(F.isnull("value")).alias("missing_count"),
-        F.count_distinct("value").alias("unique_count"),
+def _exact_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The counts, range and mean of columns of one type, from their distinct values."""
+    number, repeats = F.col("number"), F.col("count")
+    values = stack(rows, columns).groupBy("position", "value").count()
+    counts = (
+        read_numbers(values.withColumn("number", F.col("value")), ["number"])
+        .groupBy("position")
+        .agg(
+            F.sum(F.when(F.isnotnull("value"), repeats)).alias("non_null_count"),
+            F.sum(F.when(F.isnull("value"), repeats)).alias("missing_count"),
+            F.count("value").alias("unique_count"),
+            F.min(number).alias("min_value"),
+            (F.sum(number * repeats) / F.sum(F.when(number.isNotNull(), repeats))).alias("mean"),
+            F.max(number).alias("max_value"),
+        )
     )
+    return name_positions(counts, columns, "column_name")
 
 
 def _quantile_table(

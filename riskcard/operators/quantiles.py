@@ -127,8 +127,5 @@ def _cells_at_levels(grid: Grid, levels: Sequence[Fraction]) -> list[Row]:
 
 def _holds_any_of(levels: Sequence[Fraction]) -> Column:
     """Whether a cell's ranks come within one of the position of any level."""
-    first, last = F.col("before"), F.col("before") + F.col("size") - 1
-    return F.exists(
-        F.lit([float(level) for level in levels]),
-        lambda level: ((F.col("total") - 1) * level).between(first - 1, last + 1),
-    )
+    positions = [f"(total - 1) * {float(level)!r}D" for level in levels]
+    return F.expr(" OR ".join(f"{at} >= before - 1 AND {at} <= before + size" for at in positions))

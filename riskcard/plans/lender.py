@@ -101,8 +101,9 @@ class Lender:
 
     def lines(self, suffix: str, extracts_dir: str | None = None) -> DataFrame:
         """The lines of the extracts of one format, from a folder of files or ``source_lines``."""
-        lines = read_lines(self.spark, extracts_dir) if extracts_dir else self.table("source_lines")
-        return lines.where(F.col("file_name").endswith(suffix))
+        if extracts_dir:
+            return read_lines(self.spark, str(extracts_dir), suffix)
+        return self.table("source_lines").where(F.col("file_name").endswith(suffix))
 
     def borrowers(self) -> DataFrame:
         """The usable borrowers, cleaned, with a ``sample_name`` by date of observation."""

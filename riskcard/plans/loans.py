@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.numbers import parse_month
 from riskcard.operators.bands import rank_ordering_table
 from riskcard.operators.binning import quantile_bins
@@ -14,7 +14,7 @@ from riskcard.operators.profiling import column_profile
 from riskcard.operators.splitting import sample
 from riskcard.operators.stability import category_stability, fit_baseline, stability_index
 from riskcard.plans.lender import Lender
-from riskcard.sources.folder import Folder, set_aside
+from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset
 from riskcard.workflow import development
 
@@ -77,8 +77,9 @@ def loan_vintage_split(spark: SparkSession, data_dir: str, out_dir: str | None =
 def loan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric and the text fields that are known when a loan is made."""
     columns = [*ORIGINATION_NUMBERS, *ORIGINATION_TEXTS]
-    loans = set_aside(_once(_book(spark, data_dir), *columns), "loans")
-    return column_profile(loans, columns).drop("data_type")
+    with Folder.temporary(spark, "loans") as scratch:
+        loans = scratch.write_table("loans", _once(_book(spark, data_dir), *columns))
+        return checkpoint(column_profile(loans, columns).drop("data_type"))
 
 
 def loan_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +88,10 @@ def loan_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     A leak shows as a very high value, or as bins that hold one class only.
     """
     columns = [*ORIGINATION_NUMBERS, *LEAKING_NUMBERS]
-    loans = set_aside(_finished(_book(spark, data_dir), LABEL, *columns), "loans")
-    return rank_features(weigh_bins(quantile_bins(loans, columns, LABEL))).select(
+    with Folder.temporary(spark, "loans") as scratch:
+        loans = scratch.write_table("loans", _finished(_book(spark, data_dir), LABEL, *columns))
+        bins = checkpoint(quantile_bins(loans, columns, LABEL))
+    return rank_features(weigh_bins(bins)).select(
         F.col("feature").alias("variable"),
         F.col("feature").isin(*LEAKING_NUMBERS).alias("post_origination"),
         "n_data_bins",

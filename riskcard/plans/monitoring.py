@@ -64,7 +64,7 @@ def monthly_points_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each month that bad rates still fall across the score bands of development."""
     lender = Lender(spark, data_dir)
-    edges = bands.fit_edges(lender.development_scores(), "score", bands.SCORE_BANDS)
+    edges = bands.fit_edges(lender.development_scores(), score=bands.SCORE_BANDS)["score"]
     return bands.rank_ordering_table(_matured(lender, "score"), LABEL, edges, [MONTH]).select(
         MONTH, "score_band", "n_rows", "bads", "observed_bad_rate", "rank_monotonic"
     )
@@ -73,7 +73,7 @@ def monthly_rank_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare logged PD with observed defaults by month, in the PD bands of development."""
     lender = Lender(spark, data_dir)
-    edges = bands.fit_edges(lender.development_scores(), "pd", bands.PD_BANDS)
+    edges = bands.fit_edges(lender.development_scores(), pd=bands.PD_BANDS)["pd"]
     return (
         bands.reliability_table(_matured(lender, "pd"), LABEL, edges, [MONTH])
         .drop("min_pd", "max_pd")
@@ -177,7 +177,10 @@ class MonitoringTable:
         self._baseline = baseline
         self._outcomes = KeyedTable(folder / "outcomes", OUTCOMES_SCHEMA, current_outcomes)
         self._decisions = KeyedTable(
-            folder / "decisions", _LOGGED_SCHEMA, DataFrame.distinct, cluster_by=[MONTH]
+            folder / "decisions",
+            _LOGGED_SCHEMA,
+            resolve=lambda rows: rows.dropDuplicates([APPLICATION]),
+            cluster_by=[MONTH],
         )
 
     def read(self) -> DataFrame:
@@ -195,18 +198,19 @@ class MonitoringTable:
             lambda: self._decisions.upsert(logged),
             lambda: self._outcomes.upsert(reports),
         )
-        everything = self._decisions.read()
-        touched = decided.union(everything.join(reported, APPLICATION, "left_semi"))
-        if months := distinct_values(touched, MONTH):
-            figures = self._figures(everything.where(F.col(MONTH).isin(months)))
-            self._folder.replace_partitions("monthly", figures, MONTH)
-
-    def _figures(self, decisions: DataFrame) -> DataFrame:
-        matured = decisions.join(self._outcomes.read(), APPLICATION)
+        reported_on = self._decisions.read_unmerged().join(reported, APPLICATION, "left_semi")
+        months = distinct_values(decided.union(reported_on), MONTH)
+        touched = self._decisions.read(F.col(MONTH).isin(months))
+        joined = touched.join(self._outcomes.read(), APPLICATION, "left")
+        with Folder.temporary(self._folder.spark, "refresh") as scratch:
+            rows = scratch.write_table("rows", joined.select(MONTH, "pd", "score", LABEL))
+            self._folder.replace_partitions("monthly", self._figures(rows), MONTH)
+
+    def _figures(self, rows: DataFrame) -> DataFrame:
         stability, accuracy = concurrently(
             self._folder.spark,
-            lambda: stability_index(decisions, self._baseline, [MONTH]),
-            lambda: performance(matured, "pd", LABEL, [MONTH]),
+            lambda: stability_index(rows, self._baseline, [MONTH]),
+            lambda: performance(rows, "pd", LABEL, [MONTH]),
         )
         accuracy = accuracy.select(
             MONTH, F.col("n_rows").alias("n_outcomes"), "mean_pd", "observed_bad_rate", "auc"

@@ -2,8 +2,8 @@
 
 import json
 import re
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -48,6 +48,21 @@ class Folder:
             folder.write_json(mark, {"written_by": job})
         return folder
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
+        """A new, uniquely named folder in the shared space, removed after a ``with`` block.
+
+        A table in it is columnar, unlike a checkpoint, which pays if it is scanned repeatedly.
+        """
+        folder = cls(spark, scratch_path(spark, purpose))
+        system, own_path = folder._locate(folder.path)
+        system.mkdirs(own_path)
+        try:
+            yield folder
+        finally:
+            system.delete(own_path, True)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path_of(name))
 
@@ -153,14 +168,6 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def set_aside(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, into a scratch table in the shared folder.
-
-    Unlike a checkpoint it is columnar, which pays when many rows are scanned several times.
-    """
-    return Folder.for_output(rows.sparkSession, None, purpose).write_table("rows", rows)
-
-
 def _literally(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

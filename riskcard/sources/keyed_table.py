@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from riskcard.sources.folder import Folder
@@ -39,12 +39,21 @@ class KeyedTable:
     cluster_by: Sequence[str] = ()
     max_changes: int = 24
 
-    def read(self) -> DataFrame:
-        """The current rows, as of this call."""
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows, as of this call.
+
+        ``among`` filters before the merge, so it may only test what never changes for a key.
+        """
         parts = self._live_parts()
         stored = self.folder.read_parts(parts, self.schema)
+        if among is not None:
+            stored = stored.where(among)
         return self.resolve(stored) if len(parts) > 1 else stored
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows along with some superseded ones, which takes no shuffle."""
+        return self.folder.read_parts(self._live_parts(), self.schema)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows into the table, and return them as stored, one per key."""
         parts = self._live_parts()

@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
 from riskcard.errors import MissingInputError
-from riskcard.sources.folder import Folder, set_aside
+from riskcard.sources.folder import Folder
 
 EXTRACT_GLOB = "*.{csv,arff}"
 
 _EXTRACT_NAME = r"([^/]+\.(?:csv|arff))(?:/[^/]+)?$"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of every line of every extract."""
-    source = Folder(spark, folder)
+def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The ``file_name``, ``line_no`` and ``line_text`` of all extracts, or those of one format."""
+    source, pattern = Folder(spark, folder), f"*{suffix}" if suffix else EXTRACT_GLOB
     if not source.has():
         raise MissingInputError(f"The folder of extracts does not exist: {folder}")
-    if not source.matching(EXTRACT_GLOB):
-        raise MissingInputError(f"There is no .csv or .arff extract in {folder}")
-    return number_lines(with_origin(spark.read.text(source.glob_of(EXTRACT_GLOB))))
+    if not source.matching(pattern):
+        raise MissingInputError(f"There is no {suffix or '.csv or .arff'} extract in {folder}")
+    text = spark.read.text(source.glob_of(pattern))
+    return number_lines(with_origin(text), Folder.for_output(spark, None, "lines"))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -35,14 +36,14 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(tagged: DataFrame) -> DataFrame:
+def number_lines(tagged: DataFrame, scratch: Folder) -> DataFrame:
     """Number lines from 1 within their extract, without sorting them.
 
     Spark gives the lines of a split consecutive ids. A table with one row per split then says
-    how far to shift them. The ids are written down first, since a second scan could be split
-    differently.
+    how far to shift them. The ids are written to ``scratch`` first, since a second scan could be
+    split differently.
     """
-    lines = set_aside(tagged.withColumn("id", F.monotonically_increasing_id()), "lines")
+    lines = scratch.write_table("lines", tagged.withColumn("id", F.monotonically_increasing_id()))
 
     escaped_name = F.regexp_extract("path", _EXTRACT_NAME, 1)
     file_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))

@@ -9,7 +9,7 @@ from riskcard.plans.lender import EXTRACT_COLUMNS, LABEL
 from riskcard.sources.extracts import accepted_rows, parse_extracts, rejected_lines
 from riskcard.sources.folder import Folder
 from riskcard.sources.text_files import EXTRACT_GLOB, number_lines, with_origin
-from riskcard.streaming.feeds import run_stream
+from riskcard.streaming.feeds import BATCH, run_stream
 from riskcard.workflow.ingestion import QUARANTINE, RAW
 
 FILES = "files"
@@ -29,12 +29,13 @@ def stream_ingest_extracts(
     out = Folder.for_output(spark, out_dir, "stream_ingest_extracts")
 
     def load(text: DataFrame, batch: int) -> None:
-        lines = number_lines(text)
-        with cached(parse_extracts(lines, EXTRACT_COLUMNS)) as parsed:
-            out.write_table(f"{RAW}/batch={batch}", accepted_rows(parsed))
-            out.write_table(f"{QUARANTINE}/batch={batch}", rejected_lines(parsed))
-        first_lines = lines.where(F.col("line_no") == 1)
-        out.write_table(f"{FILES}/batch={batch}", first_lines.select("file_name"))
+        with Folder.temporary(spark, "lines") as scratch:
+            lines = number_lines(text, scratch)
+            with cached(parse_extracts(lines, EXTRACT_COLUMNS)) as parsed:
+                out.write_table(f"{RAW}/{BATCH}={batch}", accepted_rows(parsed))
+                out.write_table(f"{QUARANTINE}/{BATCH}={batch}", rejected_lines(parsed))
+            first_lines = lines.where(F.col("line_no") == 1)
+            out.write_table(f"{FILES}/{BATCH}={batch}", first_lines.select("file_name"))
 
     run_stream(with_origin(spark.readStream.text(landing.glob_of(EXTRACT_GLOB))), load, out, every)
     return _tally(out)

@@ -90,8 +90,8 @@ def stream_calibration_drift(
         journal = out.read_table("journal", news.schema).where(F.col(BATCH) < batch).drop(BATCH)
         before = _per_application(journal.join(news, APPLICATION, "left_semi"))
         after = _per_application(before.unionByName(news))
-        change = _band_totals(after, sign=1).unionByName(_band_totals(before, sign=-1))
-        figures = _totals_of_touched_months(change, batch, out).groupBy(MONTH, "risk_band").agg(
+        changes = _record(_change_in_bands(before, after), ["risk_band"], batch, out)
+        figures = changes.groupBy(MONTH, "risk_band").agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("bads").alias("bads"),
             (F.sum("pd") / F.sum("n_rows")).alias("mean_pd"),
@@ -111,7 +111,7 @@ def _track_stability(
 
     def update(rows: DataFrame, batch: int) -> None:
         added = stability.count_in_bins(arrivals.add(rows, batch), baseline, [MONTH])
-        counts = _totals_of_touched_months(added, batch, out)
+        counts = _record(added, ["variable", "bin"], batch, out)
         indices = stability.sum_terms(stability.compare_counts(counts, baseline, [MONTH]), [MONTH])
         flagged = indices.withColumn("alert", F.col("psi") >= SIGNIFICANT_PSI)
         out.replace_partitions(MONTHLY, flagged, MONTH)
@@ -120,12 +120,17 @@ def _track_stability(
     return out.read_table_so_far(MONTHLY, _STABILITY)
 
 
-def _totals_of_touched_months(change: DataFrame, batch: int, out: Folder) -> DataFrame:
-    """Record a batch's change to the totals; return all changes so far to the same months."""
+def _record(change: DataFrame, keys: Sequence[str], batch: int, out: Folder) -> DataFrame:
+    """Store a batch's change per month and key, and return all changes so far to its months."""
     change = change.withColumn(BATCH, F.lit(batch).cast("long"))
-    changes = KeyedTable(out / "changes", change.schema, DataFrame.distinct, cluster_by=[MONTH])
+    changes = KeyedTable(
+        out / "changes",
+        change.schema,
+        resolve=lambda rows: rows.dropDuplicates([BATCH, MONTH, *keys]),
+        cluster_by=[MONTH],
+    )
     months = distinct_values(changes.upsert(change), MONTH)
-    return changes.read().where(F.col(MONTH).isin(months))
+    return changes.read(F.col(MONTH).isin(months))
 
 
 def _per_application(events: DataFrame) -> DataFrame:
@@ -134,14 +139,17 @@ def _per_application(events: DataFrame) -> DataFrame:
     return events.groupBy(APPLICATION).agg(*logged, *current_label("reported_at", LABEL))
 
 
-def _band_totals(applications: DataFrame, sign: int) -> DataFrame:
-    """What the fully matched applications add to, or take from, each month and risk band."""
+def _change_in_bands(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each month's and band's totals move as applications are matched or corrected."""
+    sign = F.col("sign")
     return (
-        applications.dropna()
+        after.withColumn("sign", F.lit(1))
+        .unionByName(before.withColumn("sign", F.lit(-1)))
+        .dropna()
         .groupBy(MONTH, risk_band().alias("risk_band"))
         .agg(
-            (sign * F.count("*")).alias("n_rows"),
-            (sign * F.sum(LABEL)).alias("bads"),
-            (sign * F.sum("pd")).alias("pd"),
+            F.sum(sign).alias("n_rows"),
+            F.sum(sign * F.col(LABEL)).alias("bads"),
+            F.sum(sign * F.col("pd")).alias("pd"),
         )
     )

@@ -42,8 +42,11 @@ def validate(scores: DataFrame, label: str, features: Sequence[str], out: Folder
     def write_metrics() -> DataFrame:
         return out.keep_report("metrics", discrimination.performance(test, "pd", label))
 
-    def write_rank_ordering() -> bool:
-        table = bands.rank_ordering_table(test, label)
+    def write_band_tables() -> bool:
+        edges = bands.fit_edges(test, score=bands.SCORE_BANDS, pd=bands.PD_BANDS)
+        reliability = bands.reliability_table(test, label, edges["pd"])
+        out.write_report("calibration", reliability, "pd_band")
+        table = bands.rank_ordering_table(test, label, edges["score"])
         return out.keep_report("rank_ordering", table, "score_band").first().rank_monotonic
 
     def write_stability() -> float:
@@ -51,13 +54,12 @@ def validate(scores: DataFrame, label: str, features: Sequence[str], out: Folder
         indices = out.keep_report("stability", indices, F.desc("psi"))
         return indices.where(F.col("variable") == "score").first().psi
 
-    metrics, rank_monotonic, score_psi, *_ = concurrently(
+    metrics, rank_monotonic, score_psi, _ = concurrently(
         out.spark,
         write_metrics,
-        write_rank_ordering,
+        write_band_tables,
         write_stability,
         lambda: out.write_report("intervals", metric_intervals(test, "pd", label), "metric"),
-        lambda: out.write_report("calibration", bands.reliability_table(test, label), "pd_band"),
     )
     return metrics.select("n_rows", "bads", "auc", "gini", "ks", "brier").withColumns(
         {"rank_monotonic": F.lit(rank_monotonic), "score_psi": F.lit(score_psi)}

@@ -71,7 +71,7 @@ def test_a_column_without_values_has_no_quantiles(spark):
 
 def test_tied_quantiles_give_fewer_bands(spark):
     tied = local_frame(spark, [(float(x),) for x in (1, 1, 1, 1, 2, 3, 4, 5)], "x double")
-    assert fit_edges(tied, "x", 4) == [1.5, 3.25]
+    assert fit_edges(tied, x=4) == {"x": [1.5, 3.25]}
 
 
 def test_histogram_cells_are_disjoint_exact_and_small(rows, values):

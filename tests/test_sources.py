@@ -125,6 +125,14 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert cluster.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_folder_goes_and_leaves_its_neighbours(spark):
+    kept = Folder.for_output(spark, None, "work")
+    kept.write_json("kept.json", {})
+    with Folder.temporary(spark, "work") as scratch:
+        assert scratch.write_table("rows", spark.range(3)).count() == 3
+    assert kept.has("kept.json") and not scratch.has()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
