@@ -107,6 +107,13 @@ SELECT feature AS variable, n_bins, psi, interpretation
 FROM {decile_psi(account_values("train", _WATCHED), account_values("test", _WATCHED))}
 """
 
+VALIDATE_HOLDOUT = f"""
+SELECT * EXCLUDE sample_name,
+       (SELECT bool_and(rank_monotonic) FROM ({RANK_ORDERING})) AS rank_monotonic,
+       (SELECT psi FROM ({PSI_SUMMARY}) WHERE variable = 'score') AS score_psi
+FROM {discrimination(_TEST, "sample_name")}
+"""
+
 PSI_NUMERIC = f"""
 WITH deciles AS (FROM {inner_edges(account_values("train", ["score"]), 10)} WHERE varies)
 SELECT bin_no::INT AS bin_no, CASE WHEN bin_no > 1 THEN edges[bin_no - 1] END AS lower_bound,

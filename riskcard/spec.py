@@ -11,6 +11,7 @@ SAMPLE = "sample_name"
 TRAIN = "train"
 TEST = "test"
 
+RESULT_COLUMNS = (SAMPLE, "log_odds", "pd", "score", "risk_band")
 TRENDS = ("ascending", "descending", "peak", "valley", "auto")
 
 
@@ -56,6 +57,15 @@ class Dataset:
     label: str
     features: tuple[Feature, ...]
 
+    def __post_init__(self):
+        names = [name for name in (self.key, self.label, *self.feature_names) if name]
+        unusable = {n for n in names if n in RESULT_COLUMNS or "." in n or names.count(n) > 1}
+        if unusable:
+            raise InvalidInputError(
+                f"Rename {', '.join(sorted(unusable))}: a column may not have two roles, a dot in "
+                f"its name, or the name of a result ({', '.join(RESULT_COLUMNS)})"
+            )
+
     @classmethod
     def of(cls, key: str | None, label: str, features: Iterable[str | Feature]) -> "Dataset":
         """Describe a table; a feature given by name alone has no cleaning rule or set trend."""

@@ -31,8 +31,13 @@ def test_an_impossible_age_drops_the_row_in_development_but_not_in_scoring(spark
     assert [row.age for row in scored] == [None, None, None, None, 30.0]
 
 
+def test_unusable_column_names_are_refused_up_front():
+    with pytest.raises(InvalidInputError, match="Rename a.b, score, y:"):
+        Dataset.of("id", "y", ["fine", "y", "score", "a.b"])
+
+
 def test_the_leftover_test_row_goes_to_the_larger_remainder():
-    assert holdout_quotas({0: 139_973, 1: 10_026}) == {0: 34_993, 1: 2_507}
+    assert holdout_quotas({0: 93, 1: 7}) == {0: 23, 1: 2}
 
 
 @given(st.integers(0, 10**13), st.integers(0, 10**13))

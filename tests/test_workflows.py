@@ -47,6 +47,18 @@ def test_a_fitted_scorecard_beats_its_best_feature_and_can_be_reloaded(spark, sm
     assert set(read_report(tmp_path / "points").feature) == set(card.selected_names)
 
 
+def test_scorecards_keep_their_laws_on_awkward_rows(spark, awkward):
+    scores = modelling.fit_scorecard(spark, awkward).toPandas()
+    assert_scorecard_laws(scores, "bad")
+    assert len(scores) == len(brute_force.cleaned_borrowers(awkward))
+    identical = scores[scores.borrower_id < 0]
+    assert identical.score.nunique() == 1 and identical.sample_name.nunique() == 2
+
+    loan_scores = loans.loan_scorecard_out_of_time(spark, awkward).toPandas()
+    assert_scorecard_laws(loan_scores, "default_target")
+    assert loan_scores.loan_id.is_unique
+
+
 def test_nothing_fitted_depends_on_the_test_rows(spark, tiny, tmp_path):
     first = modelling.fit_scorecard(spark, tiny)
     held_out = tuple(row.borrower_id for row in sample(first, "test").collect())
@@ -152,8 +164,8 @@ def test_the_challenger_comes_close_to_the_champion_and_can_be_reloaded(spark, s
     assert predictions.items() >= test.challenger_pd.to_dict().items()
 
 
-def test_the_challenger_does_not_depend_on_the_order_of_the_rows(spark, tiny):
-    borrowers = Lender(spark, tiny).borrowers()
+def test_the_challenger_does_not_depend_on_the_order_of_the_rows(spark, awkward):
+    borrowers = Lender(spark, awkward).borrowers()
     predictions = [
         apply_challenger(borrowers, fit_challenger(rows, BORROWERS, Boosting(trees=4))).toArrow()
         for rows in (borrowers, borrowers.repartition(5).sortWithinPartitions("age"))
