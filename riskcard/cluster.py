@@ -4,7 +4,7 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -103,6 +103,21 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return min(1 + n_rows // MIN_ROWS_PER_TASK, shuffle_partitions(spark))
 
 
+def in_fixed_order(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """The rows laid out by their keys alone, so that a fit repeats however they were stored."""
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys).sortWithinPartitions(*keys)
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than keep the cluster busy, without a shuffle.
+
+    Every task sends a sketch of its own to a single merging task. With a task per file split,
+    a large table would send a million.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskcard.cluster import in_long_tasks
 from riskcard.functions.lookups import band_number
 from riskcard.functions.sketches import sketched_quantiles
 from riskcard.operators.frames import class_counts, local_frame
@@ -73,7 +74,8 @@ def estimated_rank_ordering_table(
     scores: DataFrame, label: str, bands: int = SCORE_BANDS
 ) -> DataFrame:
     """Rank ordering on edges sketched in one scan. Counts are exact, and empty bands stay."""
-    edges = scores.agg(sketched_quantiles("score", even_levels(bands)[1:-1])).first()[0] or []
+    sketch = sketched_quantiles("score", even_levels(bands)[1:-1])
+    edges = in_long_tasks(scores).agg(sketch).first()[0] or []
     layout = [(band + 1, edges[band] if band < len(edges) else None) for band in range(bands)]
     return (
         local_frame(scores.sparkSession, layout, "score_band int, upper_edge double")

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint, tasks_for
+from riskcard.cluster import checkpoint, in_fixed_order
 from riskcard.errors import FitError
 from riskcard.operators.frames import class_counts
 from riskcard.spec import SEED, Dataset
@@ -48,13 +48,9 @@ def fit_challenger(
     if not goods or not bads:
         raise FitError(f"The challenger needs both classes: {goods} goods and {bads} bads")
 
-    # Row sampling follows the order of the rows, so fixing it makes the fit repeatable.
-    examples = checkpoint(
-        train.select(dataset.key, label, *names)
-        .repartition(tasks_for(train.sparkSession, goods + bads), dataset.key)
-        .sortWithinPartitions(dataset.key)
-        .withColumn("_weight", F.when(F.col(label) == 1, goods / bads).otherwise(1.0))
-    )
+    weight = F.when(F.col(label) == 1, goods / bads).otherwise(1.0).alias("_weight")
+    ordered = in_fixed_order(train, goods + bads, [dataset.key])
+    examples = checkpoint(ordered.select(label, weight, *names))
     trees = GBTClassifier(
         featuresCol="_features",
         labelCol=label,

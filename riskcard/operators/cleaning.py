@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskcard.cluster import in_long_tasks
 from riskcard.errors import InvalidInputError
 from riskcard.functions.numbers import clip, nan_to_null, parse_number
 from riskcard.functions.sketches import sketched_quantiles
@@ -149,7 +150,7 @@ def estimate_caps(
 ) -> dict[str, float]:
     """``fit_caps`` in one scan, from a sketch of each column."""
     sketches = [sketched_quantiles(name, [level])[0] for name in columns]
-    caps = zip(columns, train.agg(*sketches).first(), strict=True)
+    caps = zip(columns, in_long_tasks(train).agg(*sketches).first(), strict=True)
     return {name: cap for name, cap in caps if cap is not None}
 
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskcard.cluster import in_long_tasks
 from riskcard.functions.lookups import lookup, pick, step_function
 from riskcard.functions.sketches import sketched_distinct_count, sketched_quantiles
 from riskcard.operators.cleaning import apply_caps, read_numbers
@@ -49,7 +50,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile of numeric columns from one scan, with sketched distinct counts and quantiles."""
     sketched = _per_column(
-        read_numbers(rows, columns),
+        in_long_tasks(read_numbers(rows, columns)),
         columns,
         F.count("value").alias("non_null_count"),
         F.count_if(F.isnull("value")).alias("missing_count"),

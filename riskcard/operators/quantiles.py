@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import collect_bounded
 from riskcard.operators.histograms import Grid
 
-GRID_DENSITY = 256
+GRID_DENSITY = 1024
 CELLS_PER_SCAN = 65_536
 MIN_PARTS = 512
 MAX_ROWS_TO_SEPARATE = 32_768

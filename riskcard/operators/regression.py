@@ -17,7 +17,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import cached, checkpoint, collect_bounded, tasks_for
+from riskcard.cluster import cached, checkpoint, collect_bounded, in_fixed_order
 from riskcard.errors import FitError
 from riskcard.operators.frames import class_counts, local_frame, stack
 from riskcard.operators.scoring import woe_column
@@ -167,8 +167,8 @@ class Design:
         where its iteration is stable; counts in the millions could send it astray.
         """
         rows = F.col("goods") + F.col("bads")
-        tasks = tasks_for(self._patterns.sparkSession, self._moments[0].patterns)
-        return self._patterns.repartition(tasks).select(
+        patterns = in_fixed_order(self._patterns, self._moments[0].patterns, self._patterns.columns)
+        return patterns.select(
             array_to_vector(F.array(*map(woe_column, features))).alias("features"),
             (F.col("bads") / rows).alias("label"),
             (rows / self.n_rows).alias("weight"),
