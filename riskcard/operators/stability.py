@@ -76,11 +76,15 @@ def fit_baseline(expected: DataFrame, columns: Sequence[str], bins: int = PSI_BI
     return baseline
 
 
-def count_in_bins(actual: DataFrame, baseline: Baseline, by: Sequence[str] = ()) -> DataFrame:
+def place_in_bins(actual: DataFrame, baseline: Baseline) -> DataFrame:
+    """Replace each of the baseline's variables by its bin."""
+    return actual.withColumns({name: frozen.bin_of(name) for name, frozen in baseline.items()})
+
+
+def count_in_bins(placed: DataFrame, baseline: Baseline, by: Sequence[str] = ()) -> DataFrame:
     """``actual_rows`` per group, ``variable`` and ``bin``. Counts of separate batches add up."""
-    bins = [distribution.bin_of(name) for name, distribution in baseline.items()]
     return (
-        stack(actual, bins, keep=by)
+        stack(placed, list(baseline), keep=by)
         .groupBy(*by, "position", F.col("value").alias("bin"))
         .agg(F.count("*").alias("actual_rows"))
         .transform(name_positions, list(baseline), "variable")
@@ -137,7 +141,8 @@ def sum_terms(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def stability_index(actual: DataFrame, baseline: Baseline, by: Sequence[str] = ()) -> DataFrame:
     """The index of every baseline variable, within each group of the actual rows."""
-    return sum_terms(compare_counts(count_in_bins(actual, baseline, by), baseline, by), by)
+    counts = count_in_bins(place_in_bins(actual, baseline), baseline, by)
+    return sum_terms(compare_counts(counts, baseline, by), by)
 
 
 def shift_by_bin(expected: DataFrame, actual: DataFrame, column: str) -> DataFrame:
@@ -149,7 +154,7 @@ def shift_by_bin(expected: DataFrame, actual: DataFrame, column: str) -> DataFra
     edges = baseline[column].edges
     bin_no = F.col("bin").cast("int")
     return (
-        compare_counts(count_in_bins(actual, baseline), baseline)
+        compare_counts(count_in_bins(place_in_bins(actual, baseline), baseline), baseline)
         .where(F.lit(edges is not None) & F.isnotnull("bin") & F.isnotnull("psi_term"))
         .select(
             bin_no.alias("bin_no"),

@@ -25,7 +25,7 @@ from riskcard.plans.lender import (
 )
 from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
-from riskcard.spec import SAMPLE, TEST, TRAIN, Feature
+from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset, Feature
 from riskcard.workflow import development, review
 from riskcard.workflow.policy import Policy
 from riskcard.workflow.project import Project
@@ -146,25 +146,13 @@ def income_regime_scorecard(
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "income_regime_scorecard")
-    no_income, debt = F.isnull("monthly_income"), F.col("debt_ratio")
-    borrowers = lender.borrowers().withColumns(
-        {
-            "debt_to_income": F.when(~no_income, debt),
-            "debt_amount": F.when(no_income, debt),
-            "income_missing": no_income.cast("double"),
-        }
-    )
+    borrowers = _with_income_regimes(lender.borrowers())
     plain = lender.dataset()
-    shared = {feature.name: feature for feature in plain.features}
-    true_ratio = replace(shared.pop("debt_ratio"), name="debt_to_income")
-    by_regime = (true_ratio, Feature("debt_amount"), Feature("income_missing"))
-    datasets = {
-        "plain": plain,
-        "regime_aware": replace(plain, features=(*shared.values(), *by_regime)),
-    }
-
-    everything = replace(plain, features=(*plain.features, *by_regime))
-    binners = collect_binners(development.fit_bins(sample(borrowers, TRAIN), everything))
+    datasets = {"plain": plain, "regime_aware": _regime_aware(plain)}
+
+    either = dict.fromkeys(plain.features + datasets["regime_aware"].features)
+    bins = development.fit_bins(sample(borrowers, TRAIN), replace(plain, features=tuple(either)))
+    binners = collect_binners(bins)
     encoded = encode(borrowers, binners)
 
     def fit(name: str) -> Scorecard:
@@ -180,3 +168,22 @@ def income_regime_scorecard(
     comparison = compare_models(test, {name: name for name in datasets}, LABEL)
     comparison = comparison.withColumn("features", lookup(kept, "model_name"))
     return out.keep_report("comparison", comparison, "model_name")
+
+
+def _with_income_regimes(borrowers: DataFrame) -> DataFrame:
+    no_income, debt = F.isnull("monthly_income"), F.col("debt_ratio")
+    return borrowers.withColumns(
+        {
+            "debt_to_income": F.when(~no_income, debt),
+            "debt_amount": F.when(no_income, debt),
+            "income_missing": no_income.cast("double"),
+        }
+    )
+
+
+def _regime_aware(plain: Dataset) -> Dataset:
+    """The columns of ``_with_income_regimes`` in place of the debt ratio."""
+    others = {feature.name: feature for feature in plain.features}
+    true_ratio = replace(others.pop("debt_ratio"), name="debt_to_income")
+    by_regime = true_ratio, Feature("debt_amount"), Feature("income_missing")
+    return replace(plain, features=(*others.values(), *by_regime))

@@ -60,7 +60,7 @@ def scale_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Scale the current model to points, and write the PD and score of train and test."""
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "scale_scorecard")
-    return scale(lender.borrowers(), BORROWERS, lender.scorecard(), out).drop(*FEATURE_NAMES)
+    return scale(lender.borrowers(), BORROWERS, lender.scorecard(), out)
 
 
 def scorecard_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,8 @@ def _track_stability(
         flagged = indices.withColumn("alert", F.col("psi") >= SIGNIFICANT_PSI)
         out.replace_partitions(MONTHLY, flagged, MONTH)
 
-    run_stream(stream.select(*keys, MONTH, *baseline), update, out, every)
+    placed = stability.place_in_bins(stream, baseline).select(*keys, MONTH, *baseline)
+    run_stream(placed, update, out, every)
     return out.read_table_so_far(MONTHLY, _STABILITY)
 
 

@@ -153,14 +153,15 @@ def measure_fit(encoded: DataFrame, label: str, card: Scorecard, out: Folder) ->
     return samples
 
 
-def scale(samples: DataFrame, dataset: Dataset, card: Scorecard, out: Folder) -> DataFrame:
+def scale(
+    samples: DataFrame, dataset: Dataset, card: Scorecard, out: Folder, keep: Sequence[str] = ()
+) -> DataFrame:
     """Write the points table, the scores of all samples and their summary.
 
-    Returns the scores as read back. They keep the features, so that no review needs a join.
+    Returns the scores as read back. Columns to ``keep`` beside them save later steps a join.
     """
-    columns = [dataset.key, SAMPLE, dataset.label, "log_odds", "pd", "score"]
-    scored = score_cleaned(samples, card).select(*columns, *dataset.feature_names)
-    scores = out.write_table(SCORES, scored, [SAMPLE])
+    columns = [dataset.key, SAMPLE, dataset.label, "log_odds", "pd", "score", *keep]
+    scores = out.write_table(SCORES, score_cleaned(samples, card).select(columns), [SAMPLE])
     summary = summarise_scores(scores, dataset.key, dataset.label, [SAMPLE])
     concurrently(
         out.spark,

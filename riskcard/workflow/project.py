@@ -153,7 +153,9 @@ class Project:
         return Outcome(fit[TRAIN]["n_rows"], fit[TEST]["auc"])
 
     def _scale(self, out: Folder) -> Outcome:
-        return Outcome(development.scale(self._samples(), self.dataset, self._card(), out).count())
+        features = self.dataset.feature_names
+        scores = development.scale(self._samples(), self.dataset, self._card(), out, features)
+        return Outcome(scores.count())
 
     def _validate(self, out: Folder) -> Outcome:
         features = self._card().selected_names

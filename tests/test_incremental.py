@@ -1,5 +1,7 @@
 """Streams and refreshed tables end up as one run over everything would, however they are fed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -60,6 +62,22 @@ def test_a_stream_survives_restarts_and_a_replayed_batch(spark, awkward, tmp_pat
     assert_matches_sql(job(spark, next(portions), out), awkward, definition)
 
 
+def test_a_continuous_stream_picks_up_files_as_they_come(spark, tiny, tmp_path):
+    portions = deliveries(tiny, tmp_path / "tables")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(scoring.stream_latest_scores, spark, next(portions), every="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for _ in portions:
+                    query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_matches_sql(running.result(), tiny, scoring_sql.STREAM_LATEST_SCORES)
+
+
 def test_the_baseline_stays_frozen_across_restarts(spark, tiny, tmp_path):
     portions, out = deliveries(tiny, tmp_path / "tables"), tmp_path / "out"
     live.stream_score_psi(spark, next(portions), out)

@@ -150,12 +150,13 @@ AWKWARD = {
         FROM points_cards""",
 }
 
-# Constant and empty columns, and samples with a single class.
+# Empty and all but constant columns, and samples with a single class.
 DEGENERATE = {
     "borrowers": """
         SELECT * REPLACE (
             CASE WHEN year(observed_on) < 2022 THEN bad ELSE 0 END AS bad,
-            CASE WHEN hash(borrower_id) % 300 = 0 THEN 9 ELSE 0.5::DOUBLE END AS utilization,
+            CASE row_number() OVER (PARTITION BY bad ORDER BY observed_on, borrower_id)
+                 WHEN 1 THEN 9 ELSE 0.5::DOUBLE END AS utilization,
             'NaN'::DOUBLE AS debt_ratio, NULL::DOUBLE AS monthly_income)
         FROM borrowers""",
     "source_lines": "FROM source_lines WHERE line_no = 1",
