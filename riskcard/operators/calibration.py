@@ -1,6 +1,7 @@
 """Platt scaling: a logistic curve that maps a model's PD onto the observed default rate."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,9 +46,10 @@ def fit_platt(scores: DataFrame, label: str, probability: str = "pd") -> PlattCu
         .agg(*class_counts(label))
         .select(logit(F.col(probability)).alias("x"), "goods", "bads")
     )
+    objective = _objective(counts)
     line, step, best_loss = np.array([0.0, 1.0]), np.zeros(2), math.inf
     for _ in range(_MAX_PASSES):
-        loss, gradient, hessian = _penalised_loss(counts, *(line + step).tolist())
+        loss, gradient, hessian = objective(*(line + step).tolist())
         if loss > best_loss and not math.isclose(loss, best_loss):
             step /= 2
             continue
@@ -73,20 +75,25 @@ def compare_calibration(calibrated: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _penalised_loss(
-    counts: DataFrame, intercept: float, slope: float
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The objective at a line, with its gradient and Hessian."""
-    x, bads = F.col("x"), F.col("bads")
-    rows = F.col("goods") + bads
-    log_odds = intercept + slope * x
-    fitted = sigmoid(log_odds)
+def _objective(counts: DataFrame) -> Callable[[float, float], tuple]:
+    """The penalised loss as a function of intercept and slope, with its gradient and Hessian."""
+    x, log_odds, bads = F.col("x"), F.col("log_odds"), F.col("bads")
+    rows, fitted = F.col("goods") + bads, sigmoid(log_odds)
     excess, weight = rows * fitted - bads, rows * fitted * (1 - fitted)
-    terms = [rows * softplus(log_odds) - bads * log_odds, excess, excess * x]
-    terms += [weight, weight * x, weight * x * x]
-    all_goods, all_bads, loss, g0, g1, h00, h01, h11 = counts.agg(
-        *map(F.sum, ["goods", "bads", *terms])
-    ).first()
-    if not all_goods or not all_bads:
-        raise FitError("Platt scaling needs both goods and bads in its sample")
-    return loss + slope**2 / 2, np.array([g0, g1 + slope]), np.array([[h00, h01], [h01, h11 + 1]])
+    sums = [
+        F.sum("goods").alias("goods"),
+        F.sum(bads).alias("bads"),
+        F.sum(rows * softplus(log_odds) - bads * log_odds).alias("loss"),
+        F.array(F.sum(excess), F.sum(excess * x)).alias("gradient"),
+        F.array(F.sum(weight), F.sum(weight * x), F.sum(weight * x * x)).alias("curvature"),
+    ]
+
+    def evaluate(intercept: float, slope: float) -> tuple[float, np.ndarray, np.ndarray]:
+        at_line = counts.withColumn("log_odds", intercept + slope * x).agg(*sums).first()
+        if not at_line.goods or not at_line.bads:
+            raise FitError("Platt scaling needs both goods and bads in its sample")
+        level, cross, steep = at_line.curvature
+        hessian = np.array([[level, cross], [cross, steep + 1]])
+        return at_line.loss + slope**2 / 2, np.add(at_line.gradient, [0, slope]), hessian
+
+    return evaluate
