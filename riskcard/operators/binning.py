@@ -29,7 +29,7 @@ from riskcard.operators.bin_search import (
     tree_cuts,
 )
 from riskcard.operators.buckets import assign_buckets
-from riskcard.operators.frames import class_counts, local_frame, name_positions, stack
+from riskcard.operators.frames import class_counts, class_totals, local_frame, name_positions, stack
 from riskcard.operators.histograms import class_histograms
 from riskcard.operators.quantiles import Quantiles, even_levels, exact_quantiles, exact_quantiles_by
 from riskcard.spec import Feature
@@ -180,12 +180,7 @@ def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFram
         cells.union(empty)
         .withColumn("slot", F.when(F.isnotnull("low"), slot))
         .groupBy("feature", "slot")
-        .agg(
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            F.sum("goods").alias("goods"),
-            F.sum("bads").alias("bads"),
-        )
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), *class_totals())
     )
 
 

@@ -78,3 +78,8 @@ def class_counts(label: str) -> list[Column]:
         F.count_if(F.col(label) == 0).alias("goods"),
         F.count_if(F.col(label) == 1).alias("bads"),
     ]
+
+
+def class_totals() -> list[Column]:
+    """The aggregates that add up the ``goods`` and ``bads`` of an earlier count."""
+    return [F.sum("goods").alias("goods"), F.sum("bads").alias("bads")]

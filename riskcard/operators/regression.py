@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import cached, checkpoint, collect_bounded, in_fixed_order
 from riskcard.errors import FitError
-from riskcard.operators.frames import class_counts, local_frame, stack
+from riskcard.operators.frames import class_counts, class_totals, local_frame, stack
 from riskcard.operators.scoring import woe_column
 
 INTERCEPT = "const"
@@ -161,15 +161,19 @@ class Design:
         return min(1.0, float(1 - products @ slopes / squares))
 
     def _examples(self, features: Sequence[str]) -> DataFrame:
-        """The patterns for MLlib, weighted by their share of the rows.
+        """The patterns of some features for MLlib, weighted by their share of the rows.
+
+        Patterns that differ only in other features are merged, so each removal shrinks the refit.
 
         MLlib derives its starting point from the weights. Shares make it start from even odds,
         where its iteration is stable; counts in the millions could send it astray.
         """
-        rows = F.col("goods") + F.col("bads")
-        patterns = in_fixed_order(self._patterns, self._moments[0].patterns, self._patterns.columns)
-        return patterns.select(
-            array_to_vector(F.array(*map(woe_column, features))).alias("features"),
+        woes, rows = [woe_column(name) for name in features], F.col("goods") + F.col("bads")
+        patterns = self._patterns
+        if len(features) < len(self.features):
+            patterns = patterns.groupBy(woes).agg(*class_totals())
+        return in_fixed_order(patterns, self._moments[0].patterns, woes).select(
+            array_to_vector(F.array(*woes)).alias("features"),
             (F.col("bads") / rows).alias("label"),
             (rows / self.n_rows).alias("weight"),
         )
@@ -184,11 +188,17 @@ def designs_by(
     encoded: DataFrame, features: Sequence[str], label: str, by: Sequence[str]
 ) -> dict[tuple, Design]:
     """A ``Design`` for each of a few groups, keyed by the values of ``by``, from one scan."""
-    woes = [woe_column(name) for name in features]
-    patterns = checkpoint(encoded.groupBy(*by, *woes).agg(*class_counts(label)))
+    patterns = encoded.groupBy(*by, *map(woe_column, features)).agg(*class_counts(label))
+    return designs_from_patterns(patterns, features, by)
+
 
+def designs_from_patterns(
+    patterns: DataFrame, features: Sequence[str], by: Sequence[str]
+) -> dict[tuple, Design]:
+    """``designs_by`` for patterns that come with their ``goods`` and ``bads``, weighted or not."""
+    patterns = checkpoint(patterns)
     value, goods, bads = F.col("value"), F.col("goods"), F.col("bads")
-    terms = [F.lit(1.0), *map(F.col, woes)]
+    terms = [F.lit(1.0), *(F.col(woe_column(name)) for name in features)]
     weighted = value * (goods + bads)
     moments = (
         stack(patterns, terms, keep=patterns.columns)

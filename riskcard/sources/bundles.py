@@ -105,7 +105,7 @@ def load_registry(
 
 def frozen_baseline(folder: Folder, fit: Callable[[], Baseline]) -> Baseline:
     """The folder's stability baseline, fitted the first time so that later runs use its bins."""
-    if not folder.has(BASELINE):
+    if folder.read_json_if_whole(BASELINE) is None:
         documents = {
             name: asdict(distribution) | {"counts": list(distribution.counts.items())}
             for name, distribution in fit().items()

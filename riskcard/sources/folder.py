@@ -148,18 +148,34 @@ class Folder:
         self.write_report(name, summary, *order_by)
         return summary
 
-    def write_json(self, name: str, document: Any) -> None:
-        """Write a small document. Floats keep every bit."""
-        text = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False) + "\n"
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small document."""
         system, path = self._locate(self.path_of(name))
         with closing(system.create(path, True)) as stream:
             stream.write(text.encode())
 
-    def read_json(self, name: str) -> Any:
+    def read_text(self, name: str) -> str:
+        """A small document, which must exist."""
         self.require(name, what="document")
         system, path = self._locate(self.path_of(name))
         with closing(system.open(path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_json(self, name: str, document: Any) -> None:
+        """Write a small document as JSON. Floats keep every bit."""
+        text = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False)
+        self.write_text(name, text + "\n")
+
+    def read_json(self, name: str) -> Any:
+        """A JSON document, which must exist."""
+        return json.loads(self.read_text(name))
+
+    def read_json_if_whole(self, name: str) -> Any | None:
+        """A JSON document, or None if it is absent or a stopped job left it unfinished."""
+        try:
+            return self.read_json(name)
+        except (MissingInputError, json.JSONDecodeError, UnicodeDecodeError):
+            return None
 
     def _locate(self, location: str):
         """The Hadoop file system and path object of a location."""

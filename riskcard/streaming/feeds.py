@@ -14,6 +14,7 @@ from riskcard.sources.folder import Folder
 
 BATCH = "batch"
 BYTES_PER_BATCH = 2**40
+BATCHES_PER_SNAPSHOT = 24
 
 
 def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
@@ -80,3 +81,45 @@ class FirstArrivals:
         """The partitions that match a glob, without listing the others."""
         table = self.folder / self.name
         return table.read_parts(table.matching(pattern), schema)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """What a stream has said of each key, kept by batch so that a replay sees the same past.
+
+    Every ``BATCHES_PER_SNAPSHOT`` batches the entries are folded into one row per key. So however
+    long the stream has run, a batch reads one snapshot and a few entries, and of those only the
+    range of keys that it mentions.
+
+    Attributes:
+        folder: Where the journal lives.
+        key: The column that identifies what a row is about.
+        resolve: Reduces rows to one per key, whatever their order and however often they repeat.
+    """
+
+    folder: Folder
+    key: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def record(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch, and return the state of its keys before it and after it."""
+        news = self._write(f"entry-{batch}", rows)
+        past = self._before(batch, news.schema)
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._write(f"snapshot-{batch + 1}", past.unionByName(news))
+        if batch == 0:
+            return past, news
+        lowest, highest = news.agg(F.min(self.key), F.max(self.key)).first()
+        nearby = past.where(F.col(self.key).between(lowest, highest))
+        before = self.resolve(nearby.join(news, self.key, "left_semi"))
+        return before, self.resolve(before.unionByName(news))
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        return self.folder.write_table(name, self.resolve(rows).sortWithinPartitions(self.key))
+
+    def _before(self, batch: int, schema: StructType) -> DataFrame:
+        folded = batch - batch % BATCHES_PER_SNAPSHOT
+        names = [f"entry-{earlier}" for earlier in range(folded, batch)]
+        if folded:
+            names.append(f"snapshot-{folded}")
+        return self.folder.read_parts([*map(self.folder.path_of, names)], schema)

@@ -29,7 +29,7 @@ from riskcard.plans.lender import (
 from riskcard.sources.bundles import frozen_baseline
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
-from riskcard.streaming.feeds import BATCH, FirstArrivals, read_feed, run_stream
+from riskcard.streaming.feeds import BATCH, FirstArrivals, Journal, read_feed, run_stream
 from riskcard.streaming.scoring import FORM_KEYS
 
 MONTHLY = "monthly"
@@ -84,12 +84,10 @@ def stream_calibration_drift(
     decisions = dated_decisions(read_feed(lender.folder, "decisions.parquet", DECISIONS_SCHEMA))
     reports = read_feed(lender.folder, "outcomes.parquet", OUTCOMES_SCHEMA)
     both = decisions.select(APPLICATION, *_LOGGED).unionByName(reports, allowMissingColumns=True)
+    journal = Journal(out / "journal", APPLICATION, _per_application)
 
     def update(events: DataFrame, batch: int) -> None:
-        news = out.write_table(f"journal/{BATCH}={batch}", _per_application(events))
-        journal = out.read_table("journal", news.schema).where(F.col(BATCH) < batch).drop(BATCH)
-        before = _per_application(journal.join(news, APPLICATION, "left_semi"))
-        after = _per_application(before.unionByName(news))
+        before, after = journal.record(events, batch)
         changes = _record(_change_in_bands(before, after), ["risk_band"], batch, out)
         figures = changes.groupBy(MONTH, "risk_band").agg(
             F.sum("n_rows").alias("n_rows"),

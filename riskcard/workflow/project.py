@@ -1,6 +1,5 @@
 """A whole scorecard project, from delivered files to the published card, in resumable stages."""
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping
@@ -114,12 +113,9 @@ class Project:
         """The receipts of the stages that are finished and up to date."""
         finished = {}
         for stage, inputs in STAGES.items():
-            try:
-                receipt = (self.folder / stage).read_json(_RECEIPT)
-            except (MissingInputError, json.JSONDecodeError):
-                continue
+            receipt = (self.folder / stage).read_json_if_whole(_RECEIPT)
             latest = [finished.get(name, {}).get("run") for name in inputs]
-            if receipt["finished"] and receipt["inputs"] == latest:
+            if receipt and receipt["finished"] and receipt["inputs"] == latest:
                 finished[stage] = receipt
         return finished
 

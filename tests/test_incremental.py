@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskcard.errors import MissingInputError
+from riskcard.operators.frames import local_frame
+from riskcard.operators.records import latest_by
 from riskcard.plans import ingestion_sql, monitoring, monitoring_sql, outcomes, outcomes_sql
 from riskcard.sources.folder import Folder
 from riskcard.streaming import feeds, ingestion, scoring, scoring_sql
@@ -87,6 +90,27 @@ def test_the_baseline_stays_frozen_across_restarts(spark, tiny, tmp_path):
     assert_matches_sql(live.stream_score_psi(spark, data_dir, out), tiny, live_sql.STREAM_SCORE_PSI)
 
 
+def test_a_baseline_that_a_stop_cut_short_is_fitted_again(spark, tiny, tmp_path):
+    Folder.for_output(spark, tmp_path, "stream_score_psi").write_text("baseline.json", '{"sco')
+    monthly = live.stream_score_psi(spark, tiny, tmp_path)
+    assert_matches_sql(monthly, tiny, live_sql.STREAM_SCORE_PSI)
+
+
+def test_the_journal_gives_a_replay_the_same_past_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_PER_SNAPSHOT", 2)
+    newest = partial(latest_by, key="id", version="version")
+    journal, known = feeds.Journal(Folder(spark, str(tmp_path)), "id", newest), {}
+    for batch, news in enumerate([{1: 5, 9: 1}, {1: 2, 4: 1}, {}, {4: 3}, {1: 6, 4: 2, 9: 0}]):
+        before = {key: known[key] for key in news if key in known}
+        after = {key: max(version, known.get(key, 0)) for key, version in news.items()}
+        rows = local_frame(spark, list(news.items()), "id long, version int")
+        for _ in range(2):
+            states = journal.record(rows, batch)
+            assert [dict(state.collect()) for state in states] == [before, after]
+        known |= after
+    assert {Path(file).parent.name for file in states[0].inputFiles()} == {"snapshot-4", "entry-4"}
+
+
 def test_a_feed_without_a_declared_column_is_refused(spark, tiny, tmp_path):
     forms = "SELECT * EXCLUDE age FROM applicant_forms"
     with pytest.raises(MissingInputError, match="columns: age"):
