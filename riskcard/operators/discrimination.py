@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from riskcard.functions.numbers import clip, sum_or_zero
 from riskcard.functions.risk import softplus
-from riskcard.operators.frames import class_counts, name_positions, one_row_each, stack
+from riskcard.operators.frames import CLASSES, class_counts, name_positions, one_row_each, stack
 from riskcard.operators.histograms import class_histograms
 from riskcard.operators.running_totals import totals_from_the_top
 
-CLASSES = ("goods", "bads")
-
 # Treating the values of a cell as tied moves AUC by at most a quarter of this share, and KS by
 # at most half of it.
 ESTIMATE_CELL_SHARE = 0.005
@@ -120,21 +118,6 @@ def roc_curves(
     return name_positions(curves, list(models), "model_name")
 
 
-def cutoff_table(scores: DataFrame, label: str, step: int) -> DataFrame:
-    """What approving from each multiple of ``step`` up would do; cut-offs alike appear once."""
-    cutoff = F.floor(F.col("score") / step) * step
-    counts = scores.groupBy(cutoff.alias("cutoff")).agg(*class_counts(label))
-    approved = F.col("goods_so_far") + F.col("bads_so_far")
-    return totals_from_the_top(counts, "cutoff", CLASSES).select(
-        "cutoff",
-        approved.alias("n_approved"),
-        F.try_divide(approved, F.col("all_goods") + F.col("all_bads")).alias("approval_rate"),
-        F.try_divide("bads_so_far", approved).alias("approved_bad_rate"),
-        (1 - F.try_divide("bads_so_far", "all_bads")).alias("bads_declined_share"),
-        (1 - F.try_divide("goods_so_far", "all_goods")).alias("goods_declined_share"),
-    )
-
-
 def goodness_of_fit(
     scores: DataFrame, label: str, n_features: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from riskcard.cluster import collect_bounded
 from riskcard.errors import MissingInputError
 from riskcard.functions.lookups import pick
 
+CLASSES = ("goods", "bads")
+
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming all of them, if any of the columns is absent."""
@@ -82,4 +84,4 @@ def class_counts(label: str) -> list[Column]:
 
 def class_totals() -> list[Column]:
     """The aggregates that add up the ``goods`` and ``bads`` of an earlier count."""
-    return [F.sum("goods").alias("goods"), F.sum("bads").alias("bads")]
+    return [F.sum(name).alias(name) for name in CLASSES]

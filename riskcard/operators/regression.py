@@ -189,13 +189,19 @@ def designs_by(
 ) -> dict[tuple, Design]:
     """A ``Design`` for each of a few groups, keyed by the values of ``by``, from one scan."""
     patterns = encoded.groupBy(*by, *map(woe_column, features)).agg(*class_counts(label))
-    return designs_from_patterns(patterns, features, by)
+    return _designs(patterns, features, by)
 
 
-def designs_from_patterns(
+def design_of_counts(counts: DataFrame, features: Sequence[str]) -> Design:
+    """``design_of`` encoded rows that each stand for some ``goods`` and ``bads``, whole or not."""
+    occupied = counts.where(F.col("goods") + F.col("bads") > 0)
+    patterns = occupied.groupBy(*map(woe_column, features)).agg(*class_totals())
+    return _designs(patterns, features, by=()).get((), Design(patterns, features, []))
+
+
+def _designs(
     patterns: DataFrame, features: Sequence[str], by: Sequence[str]
 ) -> dict[tuple, Design]:
-    """``designs_by`` for patterns that come with their ``goods`` and ``bads``, weighted or not."""
     patterns = checkpoint(patterns)
     value, goods, bads = F.col("value"), F.col("goods"), F.col("bads")
     terms = [F.lit(1.0), *(F.col(woe_column(name)) for name in features)]

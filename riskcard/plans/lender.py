@@ -39,6 +39,9 @@ LABEL = "bad"
 APPLICATION = "application_id"
 MONTH = "month_start"
 
+# The verdicts, exactly as the decision log spells them.
+APPROVE, DECLINE, REFER = "approve", "decline", "refer"
+
 BORROWERS = Dataset("borrower_id", LABEL, FEATURES)
 FEATURE_NAMES = BORROWERS.feature_names
 EXTRACT_COLUMNS = ExtractColumns(FEATURE_NAMES, LABEL, nominal_label="distress")
@@ -123,9 +126,14 @@ class Lender:
         """The highest revision of each application form, cleaned for scoring."""
         return latest_revisions(clean_forms(self.table("applicant_forms")))
 
-    def decisions(self) -> DataFrame:
-        """Each application's logged decision, once, with the month in which it was taken."""
-        return dated_decisions(self.table("decisions")).dropDuplicates([APPLICATION])
+    def decisions(self, among: Column | None = None) -> DataFrame:
+        """Each application's logged decision, once, with the month in which it was taken.
+
+        Repeats are copies, so the filter ``among`` can run in the scan, ahead of the shuffle.
+        """
+        log = self.table("decisions")
+        wanted = log if among is None else log.where(among)
+        return dated_decisions(wanted).dropDuplicates([APPLICATION])
 
     def outcomes(self) -> DataFrame:
         """Each application's current outcome, if it has one."""

@@ -1,12 +1,13 @@
 """Jobs on the book of accepted loans, which is messier and holds fields that leak the outcome."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.numbers import parse_month
 from riskcard.operators.bands import rank_ordering_table
 from riskcard.operators.binning import quantile_bins
+from riskcard.operators.categories import category_bins
 from riskcard.operators.discrimination import performance
 from riskcard.operators.evidence import rank_features, weigh_bins
 from riskcard.operators.frames import require_columns
@@ -38,6 +39,7 @@ ORIGINATION_NUMBERS = (
 )
 ORIGINATION_TEXTS = ("grade", "home_ownership", "purpose", "employment_years", "borrower_text")
 LEAKING_NUMBERS = ("recoveries", "collection_fee", "last_payment")
+LEAKING_TEXTS = ("settlement_status", "hardship_status")
 CATEGORIES = ("grade", "home_ownership", "purpose")
 
 TEST_YEAR = 2022
@@ -101,6 +103,27 @@ def loan_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loan_category_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the evidence in the loans' coded text fields, which the numeric screen cannot see.
+
+    Rare categories are pooled. ``variable_iv`` is a field's total Information Value; a leak
+    shows there, or as a bin with one class only.
+    """
+    columns = [*CATEGORIES, "employment_years", *LEAKING_TEXTS]
+    bins = category_bins(_finished(_book(spark, data_dir), LABEL, *columns), columns, LABEL)
+    return weigh_bins(bins).select(
+        F.col("feature").alias("variable"),
+        F.col("feature").isin(*LEAKING_TEXTS).alias("post_origination"),
+        "bin_kind",
+        "category",
+        "goods",
+        "bads",
+        "woe",
+        "iv",
+        F.sum("iv").over(Window.partitionBy("feature")).alias("variable_iv"),
+    )
+
+
 def psi_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the mix of grades, home ownership and purposes moved in newer vintages."""
     book = _book(spark, data_dir).where(F.isnotnull("issue_date"))

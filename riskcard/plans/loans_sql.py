@@ -1,7 +1,13 @@
 """What the loan jobs return, in SQL, where no model is fitted."""
 
 from riskcard.plans.lender_sql import long_form, number, psi_of, quantile_bins, weighed
-from riskcard.plans.loans import CATEGORIES, LEAKING_NUMBERS, ORIGINATION_NUMBERS, ORIGINATION_TEXTS
+from riskcard.plans.loans import (
+    CATEGORIES,
+    LEAKING_NUMBERS,
+    LEAKING_TEXTS,
+    ORIGINATION_NUMBERS,
+    ORIGINATION_TEXTS,
+)
 from riskcard.plans.profiling_sql import STATISTICS
 
 _BOOK = r"""(
@@ -55,6 +61,26 @@ FROM {weighed(quantile_bins(long_form(_FINISHED, ORIGINATION_NUMBERS + LEAKING_N
 GROUP BY feature
 """
 
+_CODED_TEXTS = (*CATEGORIES, "employment_years", *LEAKING_TEXTS)
+
+_CATEGORY_BINS = f"""(
+    SELECT feature, CASE WHEN is_common THEN value END AS category,
+           CASE WHEN value IS NULL THEN 'missing'
+                WHEN is_common THEN 'category' ELSE 'rare' END AS bin_kind,
+           count(*) FILTER (bad = 0) AS goods, count(*) FILTER (bad = 1) AS bads
+    FROM (
+        SELECT *, 20 * count(*) OVER (PARTITION BY feature, value)
+                  >= count(*) OVER (PARTITION BY feature) AS is_common
+        FROM {long_form(_FINISHED, _CODED_TEXTS)}
+    ) GROUP BY ALL
+)"""
+
+LOAN_CATEGORY_BINS = f"""
+SELECT feature AS variable, feature IN {LEAKING_TEXTS} AS post_origination, bin_kind, category,
+       goods, bads, woe, iv, sum(iv) OVER (PARTITION BY feature) AS variable_iv
+FROM {weighed(_CATEGORY_BINS)}
+"""
+
 _CATEGORY_COUNTS = f"""(
     SELECT 'newer' AS period, feature, value AS bin,
            (year(issue_date) < 2022)::INT AS expected, 1 - expected AS actual

@@ -14,12 +14,16 @@ from riskcard.operators.frames import distinct_values
 from riskcard.operators.input_quality import classify_inputs, count_input_classes
 from riskcard.operators.scoring import encode_for
 from riskcard.operators.stability import Baseline, fit_baseline, points_shift, stability_index
+from riskcard.operators.vintages import vintage_table
 from riskcard.plans.lender import (
     APPLICATION,
+    APPROVE,
+    DECLINE,
     FEATURE_NAMES,
     LABEL,
     MONTH,
     OUTCOMES_SCHEMA,
+    REFER,
     Lender,
     current_outcomes,
     dated_decisions,
@@ -81,6 +85,18 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's approvals as they age, to compare young business with old at one age.
+
+    Where the curves flatten, a month is mature enough for a development sample. An account counts
+    from the month of its current report.
+    """
+    lender = Lender(spark, data_dir)
+    booked = lender.decisions(F.col("verdict") == APPROVE)
+    accounts = booked.join(lender.outcomes(), APPLICATION, "left")
+    return vintage_table(accounts, MONTH, "reported_at", LABEL)
+
+
 def discrimination_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the logged PD's exact AUC, Gini, KS and Brier score within each partner."""
     measured = performance(_matured(Lender(spark, data_dir), "pd"), "pd", LABEL, ["partner_id"])
@@ -95,14 +111,14 @@ def override_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lender = Lender(spark, data_dir)
     verdict, high_risk = F.col("verdict"), F.col("score") < HIGH_RISK_BELOW
-    low_side, high_side = (verdict == "approve") & high_risk, (verdict == "decline") & ~high_risk
+    low_side, high_side = (verdict == APPROVE) & high_risk, (verdict == DECLINE) & ~high_risk
     flags = {
         "n_rows": F.lit(True),
-        "n_decided": verdict.isin("approve", "decline") & F.isnotnull("score"),
+        "n_decided": verdict.isin(APPROVE, DECLINE) & F.isnotnull("score"),
         "low_side": low_side,
         "high_side": high_side,
         "unexplained": (low_side | high_side) & is_blank(F.col("override_reason")),
-        "n_referred": verdict == "refer",
+        "n_referred": verdict == REFER,
         "n_unscored": F.isnull("score"),
     }
     low_side_outcome = F.when(F.col("low_side"), F.col(LABEL))
@@ -224,4 +240,4 @@ class MonitoringTable:
 
 def _matured(lender: Lender, logged: str) -> DataFrame:
     """The decisions that have a logged figure and, by now, an outcome."""
-    return lender.decisions().where(F.isnotnull(logged)).join(lender.outcomes(), APPLICATION)
+    return lender.decisions(F.isnotnull(logged)).join(lender.outcomes(), APPLICATION)

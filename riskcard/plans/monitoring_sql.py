@@ -59,6 +59,18 @@ FROM (SELECT *, {edges_of("train", "pd", 10)} AS edges FROM {_WITH_PD})
 GROUP BY month_start, pd_band
 """
 
+VINTAGE_CURVES = f"""
+WITH booked AS (
+    SELECT month_start, bad, count(*) OVER (PARTITION BY month_start) AS n_accounts,
+           greatest(date_diff('month', month_start, reported_at), 0)::INT AS months_on_book
+    FROM {DECISIONS} LEFT JOIN {OUTCOMES} USING (application_id) WHERE verdict = 'approve'
+)
+SELECT DISTINCT month_start, months_on_book, n_accounts, count(*) OVER so_far AS n_outcomes,
+       count(*) FILTER (bad = 1) OVER so_far AS bads, bads / n_accounts AS cumulative_bad_rate
+FROM booked WHERE bad IS NOT NULL
+WINDOW so_far AS (PARTITION BY month_start ORDER BY months_on_book)
+"""
+
 DISCRIMINATION_BY_PARTNER = f"FROM {discrimination(_WITH_PD, 'partner_id')}"
 
 OVERRIDE_MONITORING = f"""

@@ -1,20 +1,24 @@
 """Jobs that put accumulating outcomes to use."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.errors import FitError
+from riskcard.functions.risk import risk_band
 from riskcard.operators.cleaning import audit_measures, clean_for_development, read_numbers
-from riskcard.operators.frames import local_frame
-from riskcard.operators.regression import INTERCEPT, Design, designs_by
-from riskcard.operators.scoring import encode_for
+from riskcard.operators.frames import class_counts, local_frame
+from riskcard.operators.regression import INTERCEPT, Design, design_of_counts, designs_by
+from riskcard.operators.reweighting import reweight, stratum_weights
+from riskcard.operators.scoring import encode_for, score_cleaned, woe_column
 from riskcard.plans.lender import (
     APPLICATION,
+    APPROVE,
     FEATURE_NAMES,
     FEATURES,
     LABEL,
@@ -24,9 +28,11 @@ from riskcard.plans.lender import (
     latest_revisions,
 )
 from riskcard.scorecard import Scorecard
+from riskcard.sources.bundles import save_bundle
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
 from riskcard.spec import Dataset
+from riskcard.workflow.development import BUNDLE
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +43,10 @@ _REVIEW_SCHEMA = (
     "coefficient double, std_error double, "
     "passes_sign_check boolean, passes_significance_check boolean"
 )
+_INFERENCE_SCHEMA = (
+    "feature string, stored_coefficient double, known_coefficient double, "
+    "inferred_coefficient double"
+)
 
 
 def merge_outcomes(
@@ -111,6 +121,51 @@ def coefficient_sign_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [row for rows in years for row in rows], _REVIEW_SCHEMA)
 
 
+def reject_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit the current model for everyone who applies, not just for those with an outcome.
+
+    Applications are grouped by risk band and by whether they were approved, and each outcome is
+    weighted to stand for its whole group. Saves the groups' weights and the reweighted model.
+    Returns its coefficients beside the stored ones and those from the known outcomes alone.
+    """
+    lender = Lender(spark, data_dir)
+    out = Folder.for_output(spark, out_dir, "reject_inference")
+    card, strata = lender.scorecard(), ["approved", "risk_band"]
+    counts = checkpoint(
+        _all_applicants(lender, card)
+        .groupBy(*strata, *map(woe_column, card.selected_names))
+        .agg(F.count("*").alias("n_rows"), *class_counts(LABEL))
+    )
+    weights = stratum_weights(counts, strata)
+    out.write_report("weights", weights, *strata)
+
+    def refit(patterns: DataFrame) -> dict[str, float]:
+        estimates = design_of_counts(patterns, card.selected_names).fit(card.selected_names)
+        return {estimate.feature: estimate.coefficient for estimate in estimates}
+
+    known, inferred = concurrently(
+        spark, partial(refit, counts), partial(refit, reweight(counts, weights, strata))
+    )
+    slopes = {name: inferred[name] for name in card.selected_names}
+    save_bundle(out / BUNDLE, replace(card, coefficients=slopes, intercept=inferred[INTERCEPT]))
+    stored = {INTERCEPT: card.intercept, **card.coefficients}
+    rows = [(name, stored[name], known[name], inferred[name]) for name in inferred]
+    return local_frame(spark, rows, _INFERENCE_SCHEMA)
+
+
+def _all_applicants(lender: Lender, card: Scorecard) -> DataFrame:
+    """Every application, scored, with its outcome and whether it was ``approved``, if known."""
+    verdicts = lender.table("decisions").select(
+        APPLICATION, (F.col("verdict") == APPROVE).alias("approved")
+    )
+    return (
+        score_cleaned(lender.applications(), card)
+        .withColumn("risk_band", risk_band())
+        .join(verdicts.dropDuplicates([APPLICATION]), APPLICATION, "left")
+        .join(lender.outcomes(), APPLICATION, "left")
+    )
+
+
 def _forms_with_outcomes(lender: Lender, how: str) -> DataFrame:
     """Each application's latest form, read as numbers but not cleaned, with its outcome."""
     forms = latest_revisions(read_numbers(lender.table("applicant_forms"), FEATURE_NAMES))

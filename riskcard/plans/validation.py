@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcard.functions.risk import HIGH_RISK_BELOW
-from riskcard.operators import bands, bootstrap, calibration, discrimination, stability
+from riskcard.operators import approvals, bands, bootstrap, calibration, discrimination, stability
 from riskcard.operators.profiling import densities
 from riskcard.operators.scoring import summarise_scores
 from riskcard.operators.splitting import sample
@@ -53,7 +53,18 @@ def roc_ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_strategy(spark: SparkSession, data_dir: str, step: int = 10) -> DataFrame:
     """Set the approval rate against the bad rate that each score cut-off gives on test."""
-    return discrimination.cutoff_table(_test(spark, data_dir), LABEL, step)
+    return approvals.cutoff_table(_test(spark, data_dir), LABEL, step)
+
+
+def challenger_swap_sets(
+    spark: SparkSession, data_dir: str, cutoff: float = HIGH_RISK_BELOW
+) -> DataFrame:
+    """Show whom the challenger would swap in and out on test, at the champion's approval rate.
+
+    A higher AUC pays only if those swapped in go bad less often than those swapped out.
+    """
+    approved = F.col("score") >= cutoff
+    return approvals.swap_sets(_test(spark, data_dir), approved, RIVALS["challenger"], LABEL)
 
 
 def bootstrap_ci(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,18 @@ SELECT (floor(score / 10) * 10)::BIGINT AS cutoff, sum(count(*)) OVER down::BIGI
 FROM {_TEST} GROUP BY cutoff WINDOW down AS (ORDER BY cutoff DESC)
 """
 
+CHALLENGER_SWAP_SETS = f"""
+SELECT champion_approves, challenger_approves, count(*) AS n_rows,
+       n_rows / sum(n_rows) OVER () AS share, count(*) FILTER (bad = 0) AS goods,
+       count(*) FILTER (bad = 1) AS bads, avg(bad) AS bad_rate
+FROM (
+    SELECT bad, score >= 560 AS champion_approves,
+           rank() OVER (ORDER BY challenger_pd)
+           <= count(*) FILTER (score >= 560) OVER () AS challenger_approves
+    FROM {_TEST} WHERE challenger_pd IS NOT NULL
+) GROUP BY champion_approves, challenger_approves
+"""
+
 _SCORES_BY_SAMPLE = "(SELECT sample_name AS feature, score AS value FROM account_scores)"
 
 QUANTILE_BANDS = f"""

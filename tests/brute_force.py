@@ -37,15 +37,15 @@ def ks(probability, bad) -> float:
     return max(0.0, *(np.mean(bads >= p) - np.mean(goods >= p) for p in np.unique(bads)))
 
 
-def logistic_fit(columns, bad, ridge: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+def logistic_fit(columns, bad, ridge: float = 0.0, weight=1.0) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and standard errors by Newton's method, the intercept first."""
     x, y = np.column_stack([np.ones(len(bad)), columns]), np.asarray(bad)
     penalty = np.diag([0.0] + [ridge] * (x.shape[1] - 1))
-    beta = np.zeros(x.shape[1])
+    beta, weight = np.zeros(x.shape[1]), np.asarray(weight)
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ beta))
-        covariance = np.linalg.inv((x.T * (p * (1 - p))) @ x + penalty)
-        beta = beta + covariance @ (x.T @ (y - p) - penalty @ beta)
+        covariance = np.linalg.inv((x.T * (weight * p * (1 - p))) @ x + penalty)
+        beta = beta + covariance @ (x.T @ (weight * (y - p)) - penalty @ beta)
     return beta, np.sqrt(np.diag(covariance))
 
 

@@ -12,6 +12,8 @@ from riskcard.operators.regression import design_of
 from riskcard.operators.selection import eliminate
 from riskcard.plans import binning_sql, lender_sql, modelling, outcomes
 from riskcard.plans.lender import FEATURE_NAMES
+from riskcard.sources.bundles import load_bundle
+from riskcard.sources.folder import Folder
 from tests import brute_force
 from tests.support import derive_tables, read_report
 
@@ -167,3 +169,36 @@ def test_each_year_is_refitted_alone_and_a_hopeless_one_is_left_blank(spark, sma
         else:
             beta, errors = brute_force.logistic_fit(own[fit.feature[1:]], own.bad)
             assert [*fit.coefficient, *fit.std_error] == pytest.approx([*beta, *errors])
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_reject_inference_is_the_weighted_fit_of_the_rows(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    rows = brute_force.table(
+        data_dir,
+        f"""SELECT woes.*, bad, count(*) OVER alike / count(bad) OVER alike AS weight
+            FROM (SELECT application_id, {lender_sql.wide_form("woe")}
+                  FROM {lender_sql.encoded(lender_sql.APPLICATION_VALUES)} GROUP BY ALL) woes
+            JOIN {lender_sql.APPLICATION_SCORES} scored USING (application_id)
+            LEFT JOIN {lender_sql.DECISIONS} USING (application_id)
+            LEFT JOIN {lender_sql.OUTCOMES} USING (application_id)
+            WINDOW alike AS (PARTITION BY verdict = 'approve', {lender_sql.band("scored.score")})
+            QUALIFY bad IS NOT NULL""",
+    )
+    fit = outcomes.reject_inference(spark, data_dir, tmp_path).toPandas()
+    known, _ = brute_force.logistic_fit(rows[fit.feature[1:]], rows.bad)
+    inferred, _ = brute_force.logistic_fit(rows[fit.feature[1:]], rows.bad, weight=rows.weight)
+    assert fit.known_coefficient.tolist() == pytest.approx(known, rel=1e-9)
+    assert fit.inferred_coefficient.tolist() == pytest.approx(inferred, rel=1e-9)
+    assert inferred != pytest.approx(known, rel=1e-3)
+
+    card = load_bundle(Folder(spark, str(tmp_path / "bundle")))
+    assert [card.intercept, *card.coefficients.values()] == fit.inferred_coefficient.tolist()
+    represented = read_report(tmp_path / "weights").dropna(subset="weight")
+    assert represented.n_rows.sum() == pytest.approx(rows.weight.sum())
+
+
+def test_reject_inference_needs_outcomes(spark, tiny, tmp_path):
+    unreported = derive_tables(tiny, tmp_path, outcomes="FROM outcomes LIMIT 0")
+    with pytest.raises(FitError, match="needs both classes"):
+        outcomes.reject_inference(spark, unreported)

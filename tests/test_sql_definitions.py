@@ -74,6 +74,7 @@ DEFINITIONS = {
     validation.discrimination_by_sample: validation_sql.DISCRIMINATION_BY_SAMPLE,
     validation.roc_ks_curve: validation_sql.ROC_KS_CURVE,
     validation.cutoff_strategy: validation_sql.CUTOFF_STRATEGY,
+    validation.challenger_swap_sets: validation_sql.CHALLENGER_SWAP_SETS,
     validation.quantile_bands: validation_sql.QUANTILE_BANDS,
     validation.rank_ordering: validation_sql.RANK_ORDERING,
     validation.calibration_table: validation_sql.CALIBRATION_TABLE,
@@ -86,6 +87,7 @@ DEFINITIONS = {
     loans.loan_vintage_split: loans_sql.LOAN_VINTAGE_SPLIT,
     loans.loan_profile: loans_sql.LOAN_PROFILE,
     loans.loan_leakage_screen: loans_sql.LOAN_LEAKAGE_SCREEN,
+    loans.loan_category_bins: loans_sql.LOAN_CATEGORY_BINS,
     loans.psi_categorical: loans_sql.PSI_CATEGORICAL,
     outcomes.merge_outcomes: outcomes_sql.MERGE_OUTCOMES,
     outcomes.redevelopment_sample: outcomes_sql.REDEVELOPMENT_SAMPLE,
@@ -94,6 +96,7 @@ DEFINITIONS = {
     monitoring.monthly_points_shift: monitoring_sql.MONTHLY_POINTS_SHIFT,
     monitoring.monthly_rank_ordering: monitoring_sql.MONTHLY_RANK_ORDERING,
     monitoring.calibration_drift: monitoring_sql.CALIBRATION_DRIFT,
+    monitoring.vintage_curves: monitoring_sql.VINTAGE_CURVES,
     monitoring.discrimination_by_partner: monitoring_sql.DISCRIMINATION_BY_PARTNER,
     monitoring.override_monitoring: monitoring_sql.OVERRIDE_MONITORING,
     monitoring.input_exception_monitoring: monitoring_sql.INPUT_EXCEPTION_MONITORING,
@@ -124,6 +127,8 @@ def test_job_matches_its_definition(spark, request, tables, job):
         (binning.bin_and_encode, 20),
         (validation.roc_ks_curve, 1),
         (validation.approx_rank_ordering, 8),
+        (validation.challenger_swap_sets, 0),
+        (loans.loan_category_bins, 0),
         (loans.psi_categorical, 3),
         (outcomes.redevelopment_sample, 0),
         (monitoring.monitoring_refresh, 0),
