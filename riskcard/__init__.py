@@ -10,6 +10,7 @@ from riskcard.sources.folder import Folder
 from riskcard.spec import Dataset, Feature
 from riskcard.workflow.development import build_scorecard
 from riskcard.workflow.policy import Policy
+from riskcard.workflow.project import Project
 
 __all__ = [
     "BinRules",
@@ -18,6 +19,7 @@ __all__ = [
     "Feature",
     "Folder",
     "Policy",
+    "Project",
     "Scaling",
     "Scorecard",
     "ScorecardEstimator",

@@ -14,7 +14,7 @@ from riskcard import plans, streaming
 from riskcard.cluster import session_builder
 from riskcard.errors import RiskcardError
 
-_CONVERTERS = {int: int, float: float, date: date.fromisoformat}
+_CONVERTERS = {int: int, int | None: int, float: float, date: date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

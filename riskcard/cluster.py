@@ -19,6 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_ROWS = 200_000
 MIN_ROWS_PER_TASK = 8_000
+# The JVM interprets, rather than compiles, any method that is longer than this many bytes.
+COMPILER_LIMIT = 8000
 
 _folder_lock = threading.Lock()
 
@@ -30,6 +32,7 @@ def session_builder(app_name: str = "riskcard") -> SparkSession.Builder:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.codegen.hugeMethodLimit": COMPILER_LIMIT,
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

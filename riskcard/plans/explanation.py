@@ -8,15 +8,20 @@ from riskcard.operators import explanation
 from riskcard.operators.scoring import score_cleaned
 from riskcard.operators.splitting import sample
 from riskcard.plans.lender import APPLICATION, BORROWERS, LABEL, MONTH, Lender
+from riskcard.sources.bundles import load_bundle
 from riskcard.sources.folder import Folder
 from riskcard.spec import TEST, TRAIN
+from riskcard.workflow.policy import Policy
 from riskcard.workflow.review import explain
 
 
-def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every applicant the five characteristics that move their risk most, either way."""
+def reason_codes(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
+    """Give every applicant the five characteristics that move their risk most, either way.
+
+    Uses the current stored model, or the saved bundle in ``bundle_dir``.
+    """
     lender = Lender(spark, data_dir)
-    card = lender.described_scorecard()
+    card = load_bundle(Folder(spark, bundle_dir)) if bundle_dir else lender.described_scorecard()
     return explanation.reasons(score_cleaned(lender.applications(), card), card, [APPLICATION])
 
 
@@ -28,15 +33,22 @@ def adverse_reason_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.adverse_reason_counts(high_risk, card, [MONTH])
 
 
-def explain_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    background_rows: int | None = None,
+) -> DataFrame:
     """Rank features by their effect on the test sample, and explain three example borrowers.
 
-    Writes both reports and returns the ranking.
+    Effects are measured from all of train, or from ``background_rows`` random rows of it. Writes
+    both reports and returns the ranking.
     """
     lender = Lender(spark, data_dir)
     card = lender.described_scorecard()
     out = Folder.for_output(spark, out_dir, "explain_model")
-    return explain(score_cleaned(lender.borrowers(), card), BORROWERS, card, out)
+    scores = score_cleaned(lender.borrowers(), card)
+    return explain(scores, BORROWERS, card, out, Policy(background_rows=background_rows))
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

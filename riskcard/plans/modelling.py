@@ -55,7 +55,7 @@ def run_all_stages(
     """
     lender = Lender(spark, data_dir)
     project = Project(
-        lines=lender.lines(".arff", extracts_dir),
+        source=lender.lines(".arff", extracts_dir),
         columns=EXTRACT_COLUMNS,
         dataset=lender.dataset(),
         folder=Folder.for_output(spark, out_dir, "run_all_stages"),
@@ -141,8 +141,8 @@ def income_regime_scorecard(
 
     Where income is missing, the debt ratio holds an amount of money. The regime-aware scorecard
     bins that amount as a feature of its own, and is offered an indicator of missing income. It
-    and the plain scorecard are fitted on train and saved. Returns their test AUC, Gini and KS,
-    the gain over the plain one, and the features that each kept.
+    and the plain scorecard are fitted on train and saved with their test scores. Returns their
+    test AUC, Gini and KS, the gain over the plain one, and the features that each kept.
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "income_regime_scorecard")
@@ -165,6 +165,7 @@ def income_regime_scorecard(
     for name, card in zip(datasets, cards, strict=True):
         test = score_encoded(test, card).withColumnRenamed("pd", name)
         kept[name] = ", ".join(card.selected_names)
+    test = out.write_table("test_scores", test.select(plain.key, LABEL, *datasets))
     comparison = compare_models(test, {name: name for name in datasets}, LABEL)
     comparison = comparison.withColumn("features", lookup(kept, "model_name"))
     return out.keep_report("comparison", comparison, "model_name")

@@ -1,5 +1,6 @@
 """A folder of tables, reports and documents on any file system that Spark can reach."""
 
+import io
 import json
 import re
 from collections.abc import Iterator, Sequence
@@ -7,6 +8,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -148,6 +150,13 @@ class Folder:
         self.write_report(name, summary, *order_by)
         return summary
 
+    def read_report(self, name: str) -> pd.DataFrame:
+        """A summary that ``write_report`` wrote, for display."""
+        self.require(name, what="report")
+        (path,) = (self / name).matching("*.csv")
+        text = (self / name).read_text(path.rpartition("/")[2])
+        return pd.read_csv(io.StringIO(text), keep_default_na=False, na_values=[""])
+
     def write_text(self, name: str, text: str) -> None:
         """Write a small document."""
         system, path = self._locate(self.path_of(name))

@@ -17,13 +17,14 @@ class Policy:
     """How scorecards are developed. Shares are fractions, so that row counts come out exact.
 
     Attributes:
-        seed: Decides which rows are held out.
+        seed: Decides which rows are held out or drawn.
         test_share: The share of each class to hold out.
         cap_level: The train quantile at which long-tailed features are capped.
         bins: The limits on prebins and bins.
         min_iv: The Information Value that a feature needs to be considered; None considers all.
         scaling: How log-odds become points.
         boosting: The settings of the challenger.
+        background_rows: How many random train rows attributions are measured from; None is all.
     """
 
     seed: int = SEED
@@ -33,6 +34,7 @@ class Policy:
     min_iv: float | None = MIN_USEFUL_IV
     scaling: Scaling = STANDARD_SCALING
     boosting: Boosting = STANDARD_BOOSTING
+    background_rows: int | None = None
 
 
 STANDARD_POLICY = Policy()

@@ -1,4 +1,4 @@
-"""A whole scorecard project, from delivered files to the published card, in resumable stages."""
+"""A whole scorecard project, from raw data to the published card, in resumable stages."""
 
 import logging
 import uuid
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.errors import InvalidInputError, MissingInputError
-from riskcard.operators.frames import local_frame
+from riskcard.operators.frames import local_frame, require_columns
 from riskcard.operators.scoring import encode
 from riskcard.operators.splitting import sample
 from riskcard.scorecard import Scorecard
@@ -18,7 +18,7 @@ from riskcard.sources.bundles import load_binners, load_bundle
 from riskcard.sources.extracts import ExtractColumns
 from riskcard.sources.folder import Folder
 from riskcard.spec import TEST, TRAIN, Dataset
-from riskcard.workflow import development, ingestion, publishing, review
+from riskcard.workflow import development, ingestion, publishing, review, summary
 from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 logger = logging.getLogger(__name__)
@@ -57,26 +57,27 @@ class Project:
     as finished only while those are still the latest, so redoing a stage reopens its dependants.
 
     Attributes:
-        lines: The delivered extracts; only the first stage reads them.
-        columns: What to take from the extracts.
-        dataset: The label and features. Its key is made from each row's file and line.
+        source: The raw table, or the lines of delivered extracts. Only the first stage reads it.
+        dataset: The key, label and features. Extracts get a key made from each file and line.
         folder: Where the stages' folders go.
+        columns: What to take from the extracts; None if the source is already a table.
         quality_rules: Named conditions to count in the data-quality findings.
         policy: How the scorecard and its challenger are developed.
     """
 
-    lines: DataFrame
-    columns: ExtractColumns
+    source: DataFrame
     dataset: Dataset
     folder: Folder
+    columns: ExtractColumns | None = None
     quality_rules: Mapping[str, Column] = field(default_factory=dict)
     policy: Policy = STANDARD_POLICY
 
     def run_all(self) -> DataFrame:
-        """Run every stage that is not finished, in order, and return the ``progress``."""
+        """Run the unfinished stages in order, write the summary and return the ``progress``."""
         for stage in STAGES:
             if stage not in self._finished():
                 self.run(stage)
+        summary.write_summary(self.folder)
         return self.progress()
 
     def run(self, stage: str) -> None:
@@ -120,7 +121,11 @@ class Project:
         return finished
 
     def _ingest(self, out: Folder) -> Outcome:
-        accepted = ingestion.ingest(self.lines, self.columns, out).count()
+        if self.columns is None:
+            wanted = [self.dataset.key, self.dataset.label, *self.dataset.feature_names]
+            require_columns(self.source, wanted)
+            return Outcome(out.write_table(ingestion.RAW, self.source.select(wanted)).count())
+        accepted = ingestion.ingest(self.source, self.columns, out).count()
         if not accepted:
             raise InvalidInputError(f"No row was accepted; see {out.path_of(ingestion.QUARANTINE)}")
         return Outcome(accepted)
@@ -168,7 +173,7 @@ class Project:
 
     def _explain(self, out: Folder) -> Outcome:
         card, scores = self._card(), self._scores()
-        review.explain(encode(scores, card.binners), self.dataset, card, out)
+        review.explain(encode(scores, card.binners), self.dataset, card, out, self.policy)
         return Outcome(sample(scores, TEST).count())
 
     def _challenge(self, out: Folder) -> Outcome:
@@ -182,6 +187,8 @@ class Project:
 
     def _raw(self) -> DataFrame:
         raw = (self.folder / "ingest").read_table(ingestion.RAW)
+        if self.columns is None:
+            return raw
         return raw.withColumn(self.dataset.key, F.concat_ws(":", "file_name", "line_no"))
 
     def _samples(self) -> DataFrame:

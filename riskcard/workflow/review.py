@@ -19,11 +19,12 @@ from riskcard.operators.challenger import (
 )
 from riskcard.operators.cleaning import apply_caps
 from riskcard.operators.evidence import weigh_bins
-from riskcard.operators.splitting import require_samples, sample
+from riskcard.operators.splitting import draw_rows, require_samples, sample
 from riskcard.operators.stability import fit_baseline, stability_index
 from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset
+from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 CHALLENGER_MODEL = "challenger_model"
 
@@ -90,13 +91,21 @@ def diagnose(samples: DataFrame, label: str, card: Scorecard, out: Folder) -> Da
     return out.keep_report("bin_diagnostics", diagnostics, *keys)
 
 
-def explain(scores: DataFrame, dataset: Dataset, card: Scorecard, out: Folder) -> DataFrame:
+def explain(
+    scores: DataFrame,
+    dataset: Dataset,
+    card: Scorecard,
+    out: Folder,
+    policy: Policy = STANDARD_POLICY,
+) -> DataFrame:
     """Write the test sample's feature importance and the reasons of three example rows.
 
     ``scores`` must also hold the Weight of Evidence. Returns the importance.
     """
-    background = explanation.fit_background(sample(scores, TRAIN), card)
-    test = sample(scores, TEST)
+    train, test = sample(scores, TRAIN), sample(scores, TEST)
+    if policy.background_rows is not None:
+        train = draw_rows(train, dataset.key, policy.background_rows, policy.seed)
+    background = explanation.fit_background(train, card)
 
     def write_examples() -> None:
         examples = explanation.explain_examples(test, card, background, dataset.key, dataset.label)

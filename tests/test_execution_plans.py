@@ -4,14 +4,12 @@ import re
 
 import pytest
 
+from riskcard.cluster import COMPILER_LIMIT
 from riskcard.operators.scoring import score
 from riskcard.plans import binning, explanation, monitoring, preparation, scoring, validation
 from riskcard.plans.lender import Lender
 from tests.support import settings
 
-# The JVM interprets, rather than compiles, any method that is longer than this many bytes.
-COMPILER_LIMIT = 8000
-
 
 @pytest.fixture(autouse=True)
 def fixed_plans(spark):

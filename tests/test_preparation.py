@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.operators import cleaning
 from riskcard.operators.frames import local_frame
-from riskcard.operators.splitting import holdout_quotas, sample, split_by_class
+from riskcard.operators.splitting import draw_rows, holdout_quotas, sample, split_by_class
 from riskcard.plans import preparation, profiling
 from riskcard.plans.lender import FEATURE_NAMES
 from riskcard.spec import Dataset, Feature
@@ -72,6 +72,14 @@ def test_the_split_depends_on_the_seed_and_keys_alone(spark):
     assert np.mean([int(key[4:]) for key in chosen]) == pytest.approx(2000, abs=150)
 
 
+def test_a_draw_depends_on_the_seed_and_keys_alone(spark):
+    rows = spark.range(500)
+    drawn = set(draw_rows(rows, "id", 20).collect())
+    assert len(drawn) == 20 and draw_rows(rows, "id", 501).count() == 500
+    assert set(draw_rows(rows.repartition(7), "id", 20).collect()) == drawn
+    assert set(draw_rows(rows, "id", 20, seed=43).collect()) != drawn
+
+
 def test_the_split_refuses_a_key_that_repeats(spark):
     rows = spark.range(100).select(F.lit(1).alias("id"), F.lit(0).alias("y"))
     with pytest.raises(InvalidInputError, match="id must be unique"):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from riskcard import BinRules, Policy, Scaling, ScorecardEstimator, build_scorecard
+from riskcard import BinRules, Dataset, Policy, Scaling, ScorecardEstimator, build_scorecard
 from riskcard.cli import main
 from riskcard.errors import MissingInputError, NoFeatureSurvivedError
 from riskcard.operators.challenger import Boosting, apply_challenger, fit_challenger
@@ -22,6 +22,7 @@ from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender
 from riskcard.sources.bundles import load_bundle
 from riskcard.sources.folder import Folder
 from riskcard.workflow.project import STAGES, Project
+from riskcard.workflow.summary import SECTIONS
 from tests import brute_force
 from tests.support import assert_same_rows, derive_tables, read_report
 
@@ -180,7 +181,7 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
 
     lender = Lender(spark, small)
     project = Project(
-        lines=lender.lines(".arff"),
+        source=lender.lines(".arff"),
         columns=EXTRACT_COLUMNS,
         dataset=lender.dataset(),
         folder=Folder.for_output(spark, tmp_path, "run_all_stages"),
@@ -215,6 +216,19 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
     assert reopened == {"validate", "calibrate", "explain", "challenge"}
 
 
+def test_a_project_takes_any_table_and_sums_up_its_reports(spark, small, tmp_path):
+    book = loans.prepare_loans(spark, small)
+    dataset = Dataset.of(loans.KEY, loans.LABEL, ["interest_rate", "employment_years"])
+    folder = Folder.for_output(spark, tmp_path, "loans")
+    progress = Project(book, dataset, folder, policy=Policy(boosting=Boosting(trees=2))).run_all()
+    stages = {row.stage: row for row in progress.collect()}
+    assert list(stages) == list(STAGES) and stages["scale"].n_rows == book.count()
+
+    _, *sections = (tmp_path / "summary.md").read_text().split("\n## ")
+    assert [section.splitlines()[0] for section in sections] == list(SECTIONS)
+    assert f"| {stages['validate'].test_auc:.6g} |" in sections[0]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, tiny, tmp_path, capsys):
     main(["merge_outcomes", tiny, f"--out-dir={tmp_path}", "--since=2000-01-01", "--show=3"])
     assert capsys.readouterr().out.count("inserted") == 3 and (tmp_path / "outcomes").exists()
