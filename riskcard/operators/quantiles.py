@@ -126,6 +126,14 @@ def _cells_at_levels(grid: Grid, levels: Sequence[Fraction]) -> list[Row]:
 
 
 def _holds_any_of(levels: Sequence[Fraction]) -> Column:
-    """Whether a cell's ranks come within one of the position of any level."""
-    positions = [f"(total - 1) * {float(level)!r}D" for level in levels]
-    return F.expr(" OR ".join(f"{at} >= before - 1 AND {at} <= before + size" for at in positions))
+    """Whether a cell's ranks come within one of the position of any level.
+
+    The levels are whole steps of their common denominator. Nearly all cells span no such step,
+    and are ruled out without going through the levels.
+    """
+    denominator = math.lcm(*(level.denominator for level in levels))
+    ranks_per_step = F.greatest(F.col("total") - 1, F.lit(1)) / float(denominator)
+    start = (F.col("before") - 1) / ranks_per_step
+    end = (F.col("before") + F.col("size")) / ranks_per_step
+    steps = F.lit([float(level * denominator) for level in levels])
+    return (F.ceil(start) <= end) & F.exists(steps, lambda step: step.between(start, end))

@@ -5,9 +5,14 @@ delivered millions of times reaches the shuffle once per task. Each column has a
 its own, which lets Spark prune the unused ones all the way down to the scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is a number or two, so this many make a broadcast of less than a hundred megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def latest_by(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Each key's row with the highest version. Rows equal in both must be copies."""
@@ -31,3 +36,16 @@ def current_label(time: str, label: str) -> list[Column]:
     latest_bad = F.max(F.when(F.col(label) == 1, F.col(time)))
     current = F.when(latest.isNotNull(), latest_bad.eqNullSafe(latest).cast("int"))
     return [latest.alias(time), current.alias(label)]
+
+
+def matching_keys(history: DataFrame, news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a long history whose numeric keys occur in some stored news.
+
+    The scan skips whatever lies outside the news' range of the first key. If the news are few,
+    as in most batches of a stream, their keys are broadcast and the history is not shuffled.
+    """
+    n_rows, lowest, highest = news.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+    wanted = news.select(*keys)
+    if n_rows <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return history.where(F.col(keys[0]).between(lowest, highest)).join(wanted, [*keys], "left_semi")

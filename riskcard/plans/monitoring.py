@@ -12,6 +12,7 @@ from riskcard.operators import bands
 from riskcard.operators.discrimination import performance
 from riskcard.operators.frames import distinct_values
 from riskcard.operators.input_quality import classify_inputs, count_input_classes
+from riskcard.operators.records import matching_keys
 from riskcard.operators.scoring import encode_for
 from riskcard.operators.stability import Baseline, fit_baseline, points_shift, stability_index
 from riskcard.operators.vintages import vintage_table
@@ -214,7 +215,7 @@ class MonitoringTable:
             lambda: self._decisions.upsert(logged),
             lambda: self._outcomes.upsert(reports),
         )
-        reported_on = self._decisions.read_unmerged().join(reported, APPLICATION, "left_semi")
+        reported_on = matching_keys(self._decisions.read_unmerged(), reported, [APPLICATION])
         months = distinct_values(decided.union(reported_on), MONTH)
         touched = self._decisions.read(F.col(MONTH).isin(months))
         joined = touched.join(self._outcomes.read(), APPLICATION, "left")

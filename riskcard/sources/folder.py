@@ -71,6 +71,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    def source_of(self, name: str) -> str:
+        """An entry's path for Spark's readers, which must not take any of it for a glob."""
+        return _literally(self.path_of(name))
+
     def glob_of(self, pattern: str) -> str:
         """A glob within the folder, whose own path is taken literally."""
         return _literally(self.path_of("")) + pattern
@@ -95,7 +99,7 @@ class Folder:
         """A Parquet table, which must exist."""
         self.require(name, what="table")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(_literally(self.path_of(name)))
+        return reader.parquet(self.source_of(name))
 
     def read_csv(self, name: str) -> DataFrame:
         """A well-formed CSV table, with inferred types and without unnamed row-number columns.
@@ -105,7 +109,7 @@ class Folder:
         """
         self.require(name, what="table")
         options = {"inferSchema": True, "multiLine": True, "nullValue": "NA", **_CSV_OPTIONS}
-        rows = self.spark.read.csv(_literally(self.path_of(name)), **options)
+        rows = self.spark.read.csv(self.source_of(name), **options)
         return rows.drop(*filter(_UNNAMED.match, rows.columns))
 
     def read_parts(self, paths: Sequence[str], schema: str | StructType) -> DataFrame:
@@ -135,7 +139,7 @@ class Folder:
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table of any size as headed CSV files, and return it as read back."""
         rows.write.csv(self.path_of(name), mode="overwrite", **_CSV_OPTIONS)
-        return self.spark.read.csv(_literally(self.path_of(name)), rows.schema, **_CSV_OPTIONS)
+        return self.spark.read.csv(self.source_of(name), rows.schema, **_CSV_OPTIONS)
 
     def write_report(self, name: str, summary: DataFrame, *order_by: Column | str) -> None:
         """Write a summary that people will open, as a single, sorted CSV file."""

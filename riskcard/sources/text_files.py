@@ -4,7 +4,9 @@ An extract is a file, or a folder of ``part-`` files such as a distributed job w
 files are split over many tasks like any other input, and still get exact line numbers.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
@@ -14,6 +16,7 @@ from riskcard.sources.folder import Folder
 EXTRACT_GLOB = "*.{csv,arff}"
 
 _EXTRACT_NAME = r"([^/]+\.(?:csv|arff))(?:/[^/]+)?$"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -24,29 +27,47 @@ def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     if not source.matching(pattern):
         raise MissingInputError(f"There is no {suffix or '.csv or .arff'} extract in {folder}")
     text = spark.read.text(source.glob_of(pattern))
-    return number_lines(with_origin(text), Folder.for_output(spark, None, "lines"))
+    return _number_lines(text, Folder.for_output(spark, None, "lines"))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a text source, batch or stream, with the file split that they are in."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+def read_lines_of(source: Folder, names: Sequence[str], scratch: Folder) -> DataFrame:
+    """``read_lines`` for the named extracts. The result lasts as long as ``scratch`` does."""
+    return _number_lines(source.spark.read.text([*map(source.source_of, names)]), scratch)
+
+
+def watch_for_extracts(source: Folder, files_per_batch: int) -> DataFrame:
+    """A stream with the ``file_name`` of each extract that lands, perhaps more than once.
+
+    It does not carry the lines. If a name holds a glob character, as ``extract[1].csv`` does,
+    Spark's file stream delivers the whole batch repeatedly, and the copies cannot be told apart.
+    """
+    files = source.spark.readStream.option("maxFilesPerTrigger", files_per_batch).load(
+        source.glob_of(EXTRACT_GLOB), format="binaryFile", schema=_BINARY_FILE
     )
+    return files.select(F.regexp_extract("path", _EXTRACT_NAME, 1).alias("file_name"))
+
 
+def unescape(path: Column) -> Column:
+    """Undo the percent escapes of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
-def number_lines(tagged: DataFrame, scratch: Folder) -> DataFrame:
+
+def _number_lines(text: DataFrame, scratch: Folder) -> DataFrame:
     """Number lines from 1 within their extract, without sorting them.
 
     Spark gives the lines of a split consecutive ids. A table with one row per split then says
     how far to shift them. The ids are written to ``scratch`` first, since a second scan could be
     split differently.
     """
-    lines = scratch.write_table("lines", tagged.withColumn("id", F.monotonically_increasing_id()))
+    tagged = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    lines = scratch.write_table("lines", tagged)
 
-    escaped_name = F.regexp_extract("path", _EXTRACT_NAME, 1)
-    file_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
+    file_name = unescape(F.regexp_extract("path", _EXTRACT_NAME, 1))
     in_file_order = Window.partitionBy("file_name").orderBy("path", "split_start")
     splits = (
         lines.groupBy("path", "split_start")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskcard.cluster import checkpoint
 from riskcard.operators.frames import distinct_values, require_columns
+from riskcard.operators.records import matching_keys
 from riskcard.plans.lender import MONTH
 from riskcard.sources.folder import Folder
 
@@ -73,7 +74,7 @@ class FirstArrivals:
             new = checkpoint(new)
             months = ",".join(map(str, distinct_values(new, MONTH)))
             known = self._read(f"{MONTH}={{{months}}}", new.schema).where(F.col(BATCH) < batch)
-            new = new.join(known, keys, "left_anti")
+            new = new.join(matching_keys(known, new, keys), keys, "left_anti")
         self.folder.replace_partitions(self.name, new, MONTH, BATCH)
         return self._read(f"{MONTH}=*/{BATCH}={batch}", new.schema)
 
@@ -88,8 +89,7 @@ class Journal:
     """What a stream has said of each key, kept by batch so that a replay sees the same past.
 
     Every ``BATCHES_PER_SNAPSHOT`` batches the entries are folded into one row per key. So however
-    long the stream has run, a batch reads one snapshot and a few entries, and of those only the
-    range of keys that it mentions.
+    long the stream has run, a batch looks its keys up in one snapshot and a few entries.
 
     Attributes:
         folder: Where the journal lives.
@@ -109,9 +109,7 @@ class Journal:
             self._write(f"snapshot-{batch + 1}", past.unionByName(news))
         if batch == 0:
             return past, news
-        lowest, highest = news.agg(F.min(self.key), F.max(self.key)).first()
-        nearby = past.where(F.col(self.key).between(lowest, highest))
-        before = self.resolve(nearby.join(news, self.key, "left_semi"))
+        before = self.resolve(matching_keys(past, news, [self.key]))
         return before, self.resolve(before.unionByName(news))
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Loading extracts as they land in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import cached
+from riskcard.cluster import cached, collect_bounded
 from riskcard.errors import MissingInputError
+from riskcard.operators.frames import local_frame
 from riskcard.plans.lender import EXTRACT_COLUMNS, LABEL
 from riskcard.sources.extracts import accepted_rows, parse_extracts, rejected_lines
 from riskcard.sources.folder import Folder
-from riskcard.sources.text_files import EXTRACT_GLOB, number_lines, with_origin
+from riskcard.sources.text_files import read_lines_of, watch_for_extracts
 from riskcard.streaming.feeds import BATCH, run_stream
 from riskcard.workflow.ingestion import QUARANTINE, RAW
 
 FILES = "files"
+FILES_PER_BATCH = 10_000
 
 
 def stream_ingest_extracts(
@@ -28,19 +30,28 @@ def stream_ingest_extracts(
         raise MissingInputError(f"The landing folder does not exist: {data_dir}")
     out = Folder.for_output(spark, out_dir, "stream_ingest_extracts")
 
-    def load(text: DataFrame, batch: int) -> None:
+    def load(landed: DataFrame, batch: int) -> None:
+        new = _not_yet_loaded(landed, batch, out)
+        if not new:
+            return
         with Folder.temporary(spark, "lines") as scratch:
-            lines = number_lines(text, scratch)
+            lines = read_lines_of(landing, [row.file_name for row in new], scratch)
             with cached(parse_extracts(lines, EXTRACT_COLUMNS)) as parsed:
                 out.write_table(f"{RAW}/{BATCH}={batch}", accepted_rows(parsed))
                 out.write_table(f"{QUARANTINE}/{BATCH}={batch}", rejected_lines(parsed))
-            first_lines = lines.where(F.col("line_no") == 1)
-            out.write_table(f"{FILES}/{BATCH}={batch}", first_lines.select("file_name"))
+        out.write_table(f"{FILES}/{BATCH}={batch}", local_frame(spark, new, landed.schema))
 
-    run_stream(with_origin(spark.readStream.text(landing.glob_of(EXTRACT_GLOB))), load, out, every)
+    run_stream(watch_for_extracts(landing, FILES_PER_BATCH), load, out, every)
     return _tally(out)
 
 
+def _not_yet_loaded(landed: DataFrame, batch: int, out: Folder) -> list[Row]:
+    """The extracts that no earlier batch has loaded. One in parts is loaded with its first."""
+    loaded = out.read_table_so_far(FILES, f"file_name string, {BATCH} long")
+    new = landed.distinct().join(loaded.where(F.col(BATCH) < batch), "file_name", "left_anti")
+    return collect_bounded(new, "extracts in a batch", FILES_PER_BATCH)
+
+
 def _tally(out: Folder) -> DataFrame:
     files = out.read_table_so_far(FILES, "file_name string")
     raw = out.read_table_so_far(RAW, f"file_name string, line_no long, {LABEL} int")

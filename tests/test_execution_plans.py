@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskcard.cluster import COMPILER_LIMIT
+from riskcard.operators import records
 from riskcard.operators.scoring import score
 from riskcard.plans import binning, explanation, monitoring, preparation, scoring, validation
 from riskcard.plans.lender import Lender
@@ -70,6 +71,20 @@ def test_decisions_meet_outcomes_in_the_shuffles_that_deduplicate_them(spark, ti
     assert plan.count("hashpartitioning(application_id") == 2
 
 
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
+def test_history_is_shuffled_only_for_many_new_keys(spark, tiny, plan_of, monkeypatch, limit, join):
+    monkeypatch.setattr(records, "MAX_BROADCAST_KEYS", limit)
+    history = Lender(spark, tiny).table("outcomes").select("application_id")
+    known = sorted(row.application_id for row in history.collect())
+    wanted = [-1, known[0], known[50]]
+    news = spark.createDataFrame([(key,) for key in wanted], history.schema)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = records.matching_keys(history, news, ["application_id"])
+        plan = plan_of(found)
+    assert join in operators(plan) and f"LessThanOrEqual(application_id,{known[50]})" in plan
+    assert sorted(key for (key,) in found.collect()) == [key for key in known if key in wanted]
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -14,6 +14,7 @@ from riskcard.errors import MissingInputError
 from riskcard.operators.frames import local_frame
 from riskcard.operators.records import latest_by
 from riskcard.plans import ingestion_sql, monitoring, monitoring_sql, outcomes, outcomes_sql
+from riskcard.plans.lender import FEATURE_NAMES
 from riskcard.sources.folder import Folder
 from riskcard.streaming import feeds, ingestion, scoring, scoring_sql
 from riskcard.streaming import monitoring as live
@@ -134,6 +135,28 @@ def test_landed_extracts_are_loaded_once(spark, awkward, tmp_path):
     assert files.loc["quoted.arff"].tolist() == [2, 6, 1, 0]
 
 
+def test_extracts_in_parts_or_with_brackets_are_loaded_whole_and_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingestion, "FILES_PER_BATCH", 2)
+    header, row = ",".join(["bad", *FEATURE_NAMES]), ",".join("1" * 11)
+    files = {
+        "copy[1].csv": [header, row],
+        "copy{2}.csv": [header, row, row],
+        "parts.csv/part-0": [header, row],
+        "parts.csv/part-1": [row],
+        "parts.csv/part-2": [row, "too short"],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(lines))
+    loaded = ingestion.stream_ingest_extracts(spark, tmp_path / "landing").collect()
+    assert {file.file_name: (file.n_accepted, file.n_rejected) for file in loaded} == {
+        "copy[1].csv": (1, 0),
+        "copy{2}.csv": (2, 0),
+        "parts.csv": (3, 1),
+    }
+
+
 def test_merging_again_or_at_another_date_gives_the_same_outcomes(spark, awkward, tmp_path):
     for _ in range(2):
         merged = outcomes.merge_outcomes(spark, awkward, tmp_path)
