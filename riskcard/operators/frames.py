@@ -32,6 +32,11 @@ def local_frame(
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def collect_as_frame(summary: DataFrame, what: str) -> DataFrame:
+    """Compute a small result once. Its size is checked, so it is safe to broadcast."""
+    return local_frame(summary.sparkSession, collect_bounded(summary, what), summary.schema)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The few values, such as months, that a column takes."""
     return [row[0] for row in collect_bounded(rows.select(column).distinct(), f"{column} values")]

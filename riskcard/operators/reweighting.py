@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import collect_bounded
-from riskcard.operators.frames import CLASSES, class_totals, join_groups, local_frame
+from riskcard.operators.frames import CLASSES, class_totals, collect_as_frame, join_groups
 
 
 def stratum_weights(counts: DataFrame, strata: Sequence[str]) -> DataFrame:
@@ -31,7 +30,7 @@ def stratum_weights(counts: DataFrame, strata: Sequence[str]) -> DataFrame:
             F.try_divide("n_rows", n_outcomes).alias("weight"),
         )
     )
-    return local_frame(counts.sparkSession, collect_bounded(weights, "strata"), weights.schema)
+    return collect_as_frame(weights, "strata")
 
 
 def reweight(counts: DataFrame, weights: DataFrame, strata: Sequence[str]) -> DataFrame:

@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.functions.lookups import step_function
 from riskcard.functions.risk import risk_band, score_of, sigmoid
 from riskcard.operators.cleaning import apply_caps, clean_for_scoring
+from riskcard.operators.frames import collect_as_frame, join_groups
 from riskcard.scorecard import Binner, Scorecard
 
 
@@ -69,18 +70,29 @@ def score(raw: DataFrame, card: Scorecard) -> DataFrame:
 
 
 def summarise_scores(scores: DataFrame, key: str, label: str, by: Sequence[str]) -> DataFrame:
-    """Per group: size, bad rate, score range, and the PD at either end of it.
+    """For each of a few groups: size, bad rate, score range, and the PD at either end of it.
 
-    Among equal scores the lowest key counts.
+    Among equal scores the lowest key counts. One aggregate over score and key would make Spark
+    sort every row, so a second scan fetches just the rows at the ends.
     """
-    best = F.min(F.struct((-F.col("score")).alias("rank"), key, "pd"))
-    worst = F.min(F.struct("score", key, "pd"))
-    return scores.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(label).alias("bad_rate"),
-        F.avg("score").alias("mean_score"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        best["pd"].alias("best_pd"),
-        worst["pd"].alias("worst_pd"),
+    ranges = collect_as_frame(
+        scores.groupBy(*by).agg(
+            F.count("*").alias("n_rows"),
+            F.avg(label).alias("bad_rate"),
+            F.avg("score").alias("mean_score"),
+            F.min("score").alias("min_score"),
+            F.max("score").alias("max_score"),
+        ),
+        "groups of scores",
+    )
+    ends = {end for group in ranges.collect() for end in (group.min_score, group.max_score)}
+    at_ends = scores.where(F.col("score").isin(ends)).select(*by, key, "score", "pd")
+
+    def pd_at(end: str) -> Column:
+        return F.min_by("pd", F.when(F.col("score") == F.col(end), F.col(key)))
+
+    return (
+        join_groups(at_ends, F.broadcast(ranges), by)
+        .groupBy(ranges.columns)
+        .agg(pd_at("max_score").alias("best_pd"), pd_at("min_score").alias("worst_pd"))
     )
