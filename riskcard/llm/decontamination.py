@@ -48,9 +48,9 @@ def find_benchmark_overlap(
 
     Words are runs of letters and digits, with A to Z in either case. A window is ``window``
     consecutive words of an item, or all of a shorter one. The added columns are ``n_words``,
-    ``n_hit``, ``hit_spans`` (ranges of bytes), ``item_ids`` (distinct and sorted), ``longest_match``
-    (in words, of the matches that end with a window) and ``contaminated``, which is true if there
-    are hits and they make up at least ``max_hit_percent`` of the words.
+    ``n_hit``, ``hit_spans`` (ranges of bytes), ``item_ids`` (distinct and sorted),
+    ``longest_match`` (in words, of the matches that end with a window) and ``contaminated``, which
+    is true if there are hits and they make up at least ``max_hit_percent`` of the words.
 
     Null and empty texts and items have no words. An item without an id causes hits but is not
     listed, and items that share an id are listed once. Repeated rows stay repeated.

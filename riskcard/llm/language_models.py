@@ -75,8 +75,8 @@ def count_events(docs: DataFrame, events: Events, text_col: str) -> DataFrame:
         if pending:
             yield _as_batch(_added_up(pending))
 
-    partial_counts = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "code long, n long")
-    return checkpoint(partial_counts.groupBy("code").agg(F.sum("n").alias("n")))
+    by_task = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "code long, n long")
+    return checkpoint(by_task.groupBy("code").agg(F.sum("n").alias("n")))
 
 
 def score_texts(

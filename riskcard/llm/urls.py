@@ -106,7 +106,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def longest_rule(url: Column, rules: Sequence[UrlRule]) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, the first of equally long ones."""
+    """The ``rule`` and ``verdict`` of the longest rule that fits; the first wins a tie."""
     host, path = host_and_path(url)
     rulings = [
         F.when(
