@@ -6,7 +6,7 @@ nothing about other tasks. Only the last class, of the shortest pieces, is fille
 whole job is one pass without a shuffle, in which each text is tokenised once.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain
@@ -21,7 +21,8 @@ from riskcard.errors import InvalidInputError
 from riskcard.llm.frames import column
 from riskcard.llm.row_streams import map_batches
 from riskcard.llm.texts import in_blocks, utf8
-from riskcard.llm.tokenizing import ID_BYTES, Encoder, as_bytes
+from riskcard.llm.tokenizing import BLOCK_BYTES, ID_BYTES, Encoder, as_bytes
+from riskcard.llm.workers import once_per_worker
 
 # The class of the few sequences that take what a task has left over.
 MIXED = 0
@@ -87,7 +88,8 @@ def pack_documents(
     """
     if min(packing.capacity, packing.n_classes) < 1 or not 0 <= packing.max_waste <= 1:
         raise InvalidInputError("Capacity and classes must be positive, and the waste a share")
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = once_per_worker(docs.sparkSession, partial(Encoder, definition))
     texts = (
         docs.select(column(id_col).alias("doc_id"), utf8(text_col).alias("text"))
         .sortWithinPartitions("doc_id", "text")
@@ -108,12 +110,12 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _pack_partition(
-    encoder: Encoder, packing: Packing, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], packing: Packing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
     if (first := next(batches, None)) is None:
         return
     first_id = first["partition"][0].as_py() << COUNTER_BITS
-    bins = _fill_bins(_cut_documents(encoder, packing, chain([first], batches)), packing)
+    bins = _fill_bins(_cut_documents(encoder(), packing, chain([first], batches)), packing)
     for sequence_id, (size_class, pieces) in enumerate(bins, first_id):
         *starts, n_tokens = accumulate((piece.length for piece in pieces), initial=0)
         n_padding = 0 if n_tokens.bit_count() == 1 else packing.capacity - n_tokens
@@ -130,7 +132,7 @@ def _cut_documents(
 ) -> Iterator[_Piece]:
     end = as_bytes([packing.end_id])
     for batch in batches:
-        for chosen, texts in in_blocks(batch["text"]):
+        for chosen, texts in in_blocks(batch["text"], BLOCK_BYTES):
             doc_ids = batch["doc_id"][chosen].to_pylist()
             for doc_id, own in zip(doc_ids, encoder.encode(texts), strict=True):
                 ids, start = own + end, 0

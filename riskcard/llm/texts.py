@@ -59,6 +59,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:size]) > 0
 
 
+def byte_strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets as an Arrow array, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 class Texts:
     """A block of UTF-8 texts laid end to end, each followed by a line feed."""
 
@@ -109,8 +115,7 @@ class Words:
 
     def array(self) -> pa.Array:
         """The words themselves."""
-        buffers = map(pa.py_buffer, (offsets(self.ends - self.starts), self.data[self.inside]))
-        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
+        return byte_strings(offsets(self.ends - self.starts), self.data[self.inside])
 
     def numbered_by(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in a vocabulary. An unknown word gets the place after the last."""
@@ -134,9 +139,9 @@ def utf8(text_col: str) -> Column:
     return F.coalesce(column(text_col).cast("string"), F.lit("")).cast("binary")
 
 
-def in_blocks(texts: pa.Array) -> Iterator[tuple[slice, Texts]]:
+def in_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Texts]]:
     """An Arrow array of ``utf8`` texts as blocks, each with the rows that it holds."""
-    for chosen in slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+    for chosen in slices(pc.binary_length(texts).to_numpy(), size):
         yield chosen, Texts(texts[chosen].to_pylist())
 
 

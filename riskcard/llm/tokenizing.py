@@ -1,32 +1,40 @@
 """Token ids for blocks of texts, from a tokenizer in the JSON format of ``tokenizers``."""
 
+import codecs
 import json
-import struct
+import re
 from collections.abc import Sequence
-from functools import cached_property
-from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskcard.llm.texts import Texts, byte_class, offsets
+from riskcard.llm.texts import Texts, byte_class, byte_strings, offsets
 
-ID_BYTES = 4
+# Ids are stored as little-endian unsigned 32-bit numbers.
+ID_TYPE, ID_BYTES = "<u4", 4
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 32
-WORDS_PER_CALL = 4096
+# The remembered words are gone through once per block, so blocks should not be small.
+BLOCK_BYTES = 2 << 20
 
 _PRINTABLE = byte_class(rb"[!-~]")
 _WORD = byte_class(rb"[0-9A-Za-z]")
-_BREAK = byte_class(rb"[ \n]")
 _PAUSE = byte_class(rb"[,.]")
+# Latin and Cyrillic letters, among which the pattern never splits, and the bytes of most of them.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+_LETTER_START = byte_class(rb"[\xC3-\xC8\xD0\xD1]")
+_LETTER_END = byte_class(rb"(?![\x97\xB7])[\x80-\xBF]")
+
+# How a byte-level vocabulary writes each byte: visible ones as they are, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def as_bytes(ids: Sequence[int]) -> bytes:
-    """Ids as they are stored: little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    """Ids as they are stored."""
+    return np.array(ids, ID_TYPE).tobytes()
 
 
 class Encoder:
@@ -38,16 +46,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
         self.by_word = _splits_by_pattern(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: Texts) -> list[bytes]:
         """The ids of each text, without special tokens around them."""
@@ -55,32 +58,44 @@ class Encoder:
         starts, ends = texts.bounds[:-1], texts.bounds[1:] - 1
         cuts[starts] = cuts[ends] = True
         edges = np.append(np.flatnonzero(cuts), len(texts.raw))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(texts.raw)]
-        parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
-        numbered = parts.dictionary_encode()
-        distinct = self._encode_parts(numbered.dictionary.to_numpy(zero_copy_only=False))
-        encoded = pa.array(distinct, pa.large_binary()).take(numbered.indices)
+        parts = byte_strings(edges, texts.data).dictionary_encode()
+        encoded = self._encode_distinct(parts.dictionary).take(parts.indices)
         places, ids = offsets(pc.binary_length(encoded).to_numpy()), encoded.buffers()[2]
         firsts, lasts = places[np.searchsorted(edges, [starts, ends])].tolist()
         return [ids[first:last].to_pybytes() for first, last in zip(firsts, lasts, strict=True)]
 
-    def _encode_parts(self, parts: Sequence[bytes]) -> list[bytes]:
-        encoded = list(map(self.remembered.get, parts))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(new, WORDS_PER_CALL):
-            words = [parts[place].decode(errors="replace") for place in places]
-            results = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = as_bytes(result.ids)
-        short = (place for place in new if len(parts[place]) <= LONGEST_REMEMBERED)
-        room = REMEMBERED_WORDS - len(self.remembered)
-        self.remembered.update((parts[place], encoded[place]) for place in islice(short, room))
-        return encoded
+    def _encode_distinct(self, parts: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, value_set=parts)
+        recalled = self._ids.filter(places.is_valid())
+        sources = np.full(len(parts), -1)
+        sources[places.drop_null().to_numpy()] = np.arange(len(recalled))
+        new = parts.filter(sources < 0)
+        sources[sources < 0] = len(recalled) + np.arange(len(new))
+        new_ids = self._ask_tokenizer(new)
+
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= LONGEST_REMEMBERED)
+        if len(learnt := short[: REMEMBERED_WORDS - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, new.take(learnt)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(learnt)])
+        return pa.concat_arrays([recalled, new_ids]).take(sources)
+
+    def _ask_tokenizer(self, parts: pa.Array) -> pa.Array:
+        """A plain word goes straight to the tokenizer's model, which is four times as fast."""
+        model, ids, bounds = self.tokenizer.model, [], [0]
+        for part in parts.to_numpy(zero_copy_only=False):
+            text = part.decode(errors="replace")
+            if self.by_word and _PLAIN_WORD.fullmatch(text):
+                symbols, _ = codecs.charmap_decode(part, "strict", _SYMBOLS)
+                ids += [token.id for token in model.tokenize(symbols)]
+            else:
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(len(ids) * ID_BYTES)
+        return byte_strings(np.array(bounds, np.int64), np.array(ids, ID_TYPE))
 
 
 def _splits_by_pattern(settings: dict) -> bool:
-    """Whether the byte-level pattern alone splits texts, and no added token spans a sure split."""
+    """Whether the byte-level pattern alone splits texts, with no added token in its way."""
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
@@ -88,18 +103,27 @@ def _splits_by_pattern(settings: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
         and not settings["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or mark in token["content"]
-            for token in settings.get("added_tokens", ())
-            for mark in " \n,."
-        )
+        and all(map(_stands_apart, settings.get("added_tokens", ())))
     )
 
 
+def _stands_apart(added_token: dict) -> bool:
+    """Whether a token ignores what is around it, spans no sure split and is no plain word."""
+    content = added_token["content"]
+    looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return not (looks_around or re.search(r"[ \n,.]", content) or _PLAIN_WORD.fullmatch(content))
+
+
 def _sure_splits(texts: Texts) -> np.ndarray:
-    """The bytes before which the pattern splits, whatever the characters outside ASCII are."""
-    printable = texts.flags(_PRINTABLE)
-    splits = np.append((texts.data[:-1] == ord(" ")) & printable[1:], False)
-    splits[1:] |= printable[:-1] & texts.flags(_BREAK)[1:]
-    splits[1:] |= texts.flags(_WORD)[:-1] & texts.flags(_PAUSE)[1:]
+    """Some bytes before which the pattern splits: where white space or a pause meets a word."""
+    visible, in_word = texts.flags(_PRINTABLE).copy(), texts.flags(_WORD).copy()
+    wide_letters = texts.flags(_LETTER_START)[:-1] & texts.flags(_LETTER_END)[1:]
+    for flags in visible, in_word:
+        flags[:-1] |= wide_letters
+        flags[1:] |= wide_letters
+    spaces, breaks = texts.data == ord(" "), texts.data == ord("\n")
+    splits = np.append(spaces[:-1] & visible[1:], False)
+    splits[1:] |= visible[:-1] & (spaces | breaks)[1:]
+    splits[2:] |= visible[:-2] & breaks[1:-1] & visible[2:]
+    splits[1:] |= in_word[:-1] & texts.flags(_PAUSE)[1:]
     return splits
