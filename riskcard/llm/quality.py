@@ -39,6 +39,7 @@ RULES = (
     Rule("only_bullets", "100 * n_bullet_lines > 90 * n_lines"),
     Rule("cut_off_lines", "100 * n_cut_off_lines > 30 * n_lines"),
     Rule("abusive", "n_listed_words >= 2 AND 200 * n_listed_words > n_words"),
+    Rule("stuttering", "100 * n_echo_words > 25 * n_words"),
 )
 
 
@@ -60,7 +61,8 @@ class QualityPolicy:
 MINIMAL = QualityPolicy(version=1, required=("too_short", "repeated_passages"))
 STANDARD = QualityPolicy(
     version=2,
-    required=(*MINIMAL.required, "symbol_noise", "few_real_words", "shouting", "abusive"),
+    required=MINIMAL.required
+    + ("symbol_noise", "few_real_words", "shouting", "abusive", "stuttering"),
     advisory=("repeated_lines", "odd_word_length", "only_bullets", "cut_off_lines"),
     tolerated=1,
 )
@@ -83,7 +85,8 @@ def evaluate_rules(
     """Add each text's measures and its ``failure_bits``, without a shuffle.
 
     A null or empty text has no words, and so is too short. A condition that is null does not fail.
-    Rows are judged one by one, so repeated rows stay repeated.
+    Rows are judged one by one, so repeated rows stay repeated. The default blocklist is English;
+    abuse in other languages is found only with their words added.
     """
     if len(rules) > MAX_RULES or len({rule.name for rule in rules}) < len(rules):
         raise InvalidInputError(f"A ledger takes up to {MAX_RULES} rules with distinct names")

@@ -21,6 +21,7 @@ MEASURES = {
     "n_letter_words": "words with a letter, or any character outside ASCII",
     "n_listed_words": "words of the blocklist, in any case, plural or amid punctuation",
     "n_repeat_words": "words in windows of eight that the text has twice, the first included",
+    "n_echo_words": "words that equal the one before",
     "n_lines": "lines with a word",
     "n_dup_lines": "such lines that equal an earlier one",
     "n_bullet_lines": "such lines that start with a bullet",
@@ -58,14 +59,16 @@ def measure_texts(
 def _measure(listed_pattern: str, texts: Texts) -> dict:
     words = texts.words(NOT_SPACE)
     numbered = words.array().dictionary_encode()
-    numbers = numbered.indices.to_numpy()
+    numbers, rows = numbered.indices.to_numpy(), owners(words.bounds)
+    echoes = (np.diff(numbers, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
     listed = pc.match_substring_regex(numbered.dictionary, listed_pattern, ignore_case=True)
     line_counts = np.array([_count_lines(text) for text in texts.each]).T
     return {
         "n_words": words.count(),
         "n_letter_words": words.count(np.logical_or.reduceat(texts.flags(_LETTER), words.starts)),
         "n_listed_words": words.count(listed.to_numpy(zero_copy_only=False)[numbers]),
-        "n_repeat_words": words.count(_in_repeated_window(numbers, owners(words.bounds))),
+        "n_repeat_words": words.count(_in_repeated_window(numbers, rows)),
+        "n_echo_words": words.count(echoes),
         "n_lines": line_counts[0],
         "n_dup_lines": line_counts[1],
         "n_bullet_lines": line_counts[2],
