@@ -179,7 +179,11 @@ class _Folder(ast.NodeTransformer):
         called = [part.func for part in parts if isinstance(part, ast.Call)]
         names = {part.id for part in parts if isinstance(part, ast.Name) and part not in called}
         if isinstance(node, ast.expr) and names <= self.constants.keys():
-            return ast.Constant(_generate_expression(node, names)(self.constants))
+            evaluate = _generate_expression(node, names)
+            try:
+                return ast.Constant(evaluate(self.constants))
+            except (ArithmeticError, LookupError, TypeError) as error:
+                raise TemplateError(f"{ast.unparse(node)} has no value: {error}") from error
         return self.generic_visit(node)
 
 
