@@ -1,5 +1,6 @@
 """How jobs use the cluster: sessions, shared scratch space, checkpoints and size checks."""
 
+import math
 import sys
 import tempfile
 import threading
@@ -107,8 +108,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def in_fixed_order(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
-    """The rows laid out by their keys alone, so that a fit repeats however they were stored."""
-    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys).sortWithinPartitions(*keys)
+    """The rows laid out by their number and keys alone, so that a fit repeats on any cluster.
+
+    MLlib draws its samples by partition, so the session must have no say. There are 9 partitions
+    for 70,000 rows and about 1,000 for a billion.
+    """
+    return rows.repartition(1 + math.isqrt(n_rows // 1000), *keys).sortWithinPartitions(*keys)
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import ship_with_tasks
@@ -29,7 +29,7 @@ from riskcard.operators.bin_search import (
     tree_cuts,
 )
 from riskcard.operators.buckets import assign_buckets
-from riskcard.operators.frames import class_counts, class_totals, local_frame, name_positions, stack
+from riskcard.operators.frames import class_counts, local_frame, name_positions, stack
 from riskcard.operators.histograms import class_histograms
 from riskcard.operators.quantiles import Quantiles, even_levels, exact_quantiles, exact_quantiles_by
 from riskcard.spec import Feature
@@ -40,10 +40,10 @@ MISSING_BIN = -1
 BIN_COLUMNS = ("feature", "bin_order", "lower_bound", "upper_bound", "goods", "bads")
 
 # A greedy tree on a weak feature is sensitive to the exact place of each cut, so the histogram is
-# fine: values that differ by 0.006% fall into different cells.
+# fine: values that differ by 0.006% fall into different cells. The grid alone bounds what a task
+# gets, at any number of rows: about 38,000 cells for each power of ten that a feature spans.
 HISTOGRAM_DENSITY = 16_384
 MAX_CELL_SHARE = 0.002
-MAX_CELLS = 65_536
 
 _BOUNDS = "feature string, bin_order int, lower_bound double, upper_bound double"
 _BINS = f"{_BOUNDS}, goods long, bads long"
@@ -167,21 +167,12 @@ def _cuts_above_minimum(quantiles: Quantiles, rules: BinRules) -> list[float]:
 
 
 def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each feature's cells, the sparsest merged so that a task gets at most ``MAX_CELLS``."""
+    """Each feature's occupied cells."""
     cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
     cells = name_positions(cells, columns, "feature")
     # An empty cell makes sure that even a feature without rows gets its bins.
     empty = local_frame(rows.sparkSession, [(c, None, None, 0, 0) for c in columns], cells.schema)
-
-    size, feature = F.col("goods") + F.col("bads"), Window.partitionBy("feature")
-    below = F.sum(size).over(feature.orderBy("low")) - size
-    slot = F.floor(F.try_divide(below, F.sum(size).over(feature)) * MAX_CELLS)
-    return (
-        cells.union(empty)
-        .withColumn("slot", F.when(F.isnotnull("low"), slot))
-        .groupBy("feature", "slot")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"), *class_totals())
-    )
+    return cells.union(empty)
 
 
 def _cells_as_bins(cells: pd.DataFrame) -> pd.DataFrame:

@@ -28,7 +28,7 @@ class Boosting:
     learning_rate: float = 0.05
     row_share: float = 0.8
     feature_share: float = 0.8
-    split_candidates: int = 64
+    split_candidates: int = 256
     seed: int = SEED
 
 
@@ -41,7 +41,8 @@ def fit_challenger(
     """Fit boosted trees on the cleaned, unbinned features, with both classes weighing the same.
 
     The result is a plain MLlib model that includes the handling of missing values, so any job
-    can load it and apply it to cleaned rows.
+    can load it and apply it to cleaned rows. It depends on the rows and the settings, not on the
+    cluster. MLlib gives the first tree full weight, and applies the learning rate to the others.
     """
     names, label = dataset.feature_names, dataset.label
     goods, bads = train.agg(*class_counts(label)).first()

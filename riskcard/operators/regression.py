@@ -2,13 +2,15 @@
 
 Encoded rows repeat: there are only as many distinct ones as combinations of bins. So one scan
 reduces the table to these patterns with their counts, and MLlib iterates over the patterns
-alone. The fit is exactly that of the rows, and refits cost the same at any table size.
+alone. The fit is exactly that of the rows. The patterns are laid out once, and a refit on fewer
+features only projects them.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.errors import PySparkException
@@ -160,19 +162,19 @@ class Design:
         slopes = np.linalg.lstsq(self._gram[np.ix_(rest, rest)], products, rcond=None)[0]
         return min(1.0, float(1 - products @ slopes / squares))
 
+    @cached_property
+    def _laid_out(self) -> DataFrame:
+        woes = [woe_column(name) for name in self.features]
+        return checkpoint(in_fixed_order(self._patterns, self._moments[0].patterns, woes))
+
     def _examples(self, features: Sequence[str]) -> DataFrame:
         """The patterns of some features for MLlib, weighted by their share of the rows.
 
-        Patterns that differ only in other features are merged, so each removal shrinks the refit.
-
         MLlib derives its starting point from the weights. Shares make it start from even odds,
         where its iteration is stable; counts in the millions could send it astray.
         """
         woes, rows = [woe_column(name) for name in features], F.col("goods") + F.col("bads")
-        patterns = self._patterns
-        if len(features) < len(self.features):
-            patterns = patterns.groupBy(woes).agg(*class_totals())
-        return in_fixed_order(patterns, self._moments[0].patterns, woes).select(
+        return self._laid_out.select(
             array_to_vector(F.array(*woes)).alias("features"),
             (F.col("bads") / rows).alias("label"),
             (rows / self.n_rows).alias("weight"),

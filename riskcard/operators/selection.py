@@ -49,15 +49,15 @@ class Selection:
 def eliminate(design: Design, too_weak: Sequence[str] = ()) -> Selection:
     """Refit until every coefficient is significant and negative.
 
-    Features that cannot be estimated at all go first. After that the least significant one is
-    removed or, only when all are significant, the one with the most positive coefficient. Ties
-    go to the earlier feature. ``too_weak`` names features that were screened out beforehand, so
-    that the log accounts for them too.
+    Constant features go first, and then any other that cannot be estimated. After that the least
+    significant one is removed or, only when all are significant, the one with the most positive
+    coefficient. Ties go to the earlier feature. ``too_weak`` names features that were screened out
+    beforehand, so that the log accounts for them too.
     """
     design.require_both_classes()
     removals = [Decision(name, "low iv", step) for step, name in enumerate(too_weak, start=1)]
     remaining = []
-    for feature in design.features:
+    for feature in sorted(design.features, key=lambda name: design.defect(name) != "constant"):
         if defect := design.defect(feature, remaining):
             removals.append(Decision(feature, defect, len(removals) + 1))
         else:
