@@ -1,7 +1,7 @@
 """Quantile bands, and the rank-ordering and calibration tables built on them.
 
 Bands are right-closed and numbered upward from 1. Equal values always share a band, so bands
-can differ in size, and a constant has a single one.
+can differ in size, and a constant has a single one. Given a ``weight``, a row stands for that many.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import in_long_tasks
 from riskcard.functions.lookups import band_number
 from riskcard.functions.sketches import sketched_quantiles
-from riskcard.operators.frames import class_counts, local_frame
+from riskcard.operators.frames import class_counts, count_rows, local_frame, mean_of
 from riskcard.operators.quantiles import Quantiles, even_levels, exact_quantiles, exact_quantiles_by
 
 SCORE_BANDS = 8
@@ -24,10 +24,10 @@ def inner_edges(quantiles: Quantiles, bands: int) -> list[float]:
     return quantiles.distinct(even_levels(bands))[1:-1]
 
 
-def fit_edges(rows: DataFrame, **bands: int) -> dict[str, list[float]]:
+def fit_edges(rows: DataFrame, weight: str | None = None, **bands: int) -> dict[str, list[float]]:
     """The exact edges that cut each named column into so many bands, for these rows or later."""
     levels = sorted({level for count in bands.values() for level in even_levels(count)})
-    quantiles = exact_quantiles(rows, list(bands), levels)
+    quantiles = exact_quantiles(rows, list(bands), levels, weight)
     return {column: inner_edges(quantiles[column], count) for column, count in bands.items()}
 
 
@@ -41,7 +41,11 @@ def band_within_groups(rows: DataFrame, column: str, bands: int, by: str, into:
 
 
 def rank_ordering_table(
-    scores: DataFrame, label: str, edges: Sequence[float] | None = None, by: Sequence[str] = ()
+    scores: DataFrame,
+    label: str,
+    edges: Sequence[float] | None = None,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Counts, scores and bad rate per ``score_band``; band 1 is the riskiest.
 
@@ -49,17 +53,17 @@ def rank_ordering_table(
     next. Without ``edges`` the scores are banded on their own quantiles.
     """
     if edges is None:
-        edges = fit_edges(scores, score=SCORE_BANDS)["score"]
-    goods, bads = class_counts(label)
+        edges = fit_edges(scores, weight, score=SCORE_BANDS)["score"]
+    goods, bads = class_counts(label, weight)
     table = scores.groupBy(*by, band_number("score", edges).alias("score_band")).agg(
-        F.count("*").alias("n_rows"),
+        count_rows(weight).alias("n_rows"),
         bads,
         goods,
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-        F.avg("score").alias("mean_score"),
-        F.avg("pd").alias("mean_pd"),
-        F.avg(label).alias("observed_bad_rate"),
+        mean_of("score", weight).alias("mean_score"),
+        mean_of("pd", weight).alias("mean_pd"),
+        mean_of(label, weight).alias("observed_bad_rate"),
     )
     group = Window.partitionBy(*by)
     rate = F.col("observed_bad_rate")
@@ -86,15 +90,19 @@ def estimated_rank_ordering_table(
 
 
 def reliability_table(
-    scores: DataFrame, label: str, edges: Sequence[float] | None = None, by: Sequence[str] = ()
+    scores: DataFrame,
+    label: str,
+    edges: Sequence[float] | None = None,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Predicted ``pd`` against the observed bad rate per ``pd_band``; band 1 is the safest.
 
     Without ``edges`` the probabilities are banded on their own deciles.
     """
     if edges is None:
-        edges = fit_edges(scores, pd=PD_BANDS)["pd"]
-    return _reliability(scores.withColumn("pd_band", band_number("pd", edges)), label, by)
+        edges = fit_edges(scores, weight, pd=PD_BANDS)["pd"]
+    return _reliability(scores.withColumn("pd_band", band_number("pd", edges)), label, by, weight)
 
 
 def reliability_tables(
@@ -113,11 +121,13 @@ def reliability_tables(
     return _reliability(scores.select(label, F.inline(F.array(*banded))), label, ["probability"])
 
 
-def _reliability(banded: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+def _reliability(
+    banded: DataFrame, label: str, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     return banded.groupBy(*by, "pd_band").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("pd").alias("mean_pd"),
-        F.avg(label).alias("observed_bad_rate"),
+        count_rows(weight).alias("n_rows"),
+        mean_of("pd", weight).alias("mean_pd"),
+        mean_of(label, weight).alias("observed_bad_rate"),
         F.min("pd").alias("min_pd"),
         F.max("pd").alias("max_pd"),
     )

@@ -10,7 +10,8 @@ Replicates are never rows. Tasks hold them as matrix columns and pass on one sum
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, ship_with_tasks, tasks_for
+from riskcard.operators.frames import count_rows
 from riskcard.spec import SEED
 
 ship_with_tasks(__name__)
@@ -38,10 +40,15 @@ _SUMMARY = "replicate int, goods double, bads double, visits double, lost double
 
 
 def metric_intervals(
-    scores: DataFrame, probability: str, label: str, replicates: int = REPLICATES, seed: int = SEED
+    scores: DataFrame,
+    probability: str,
+    label: str,
+    replicates: int = REPLICATES,
+    seed: int = SEED,
+    weight: str | None = None,
 ) -> DataFrame:
     """The exact ``auc``, ``gini`` and ``ks`` with their bootstrap means and 95% intervals."""
-    measured = replicate_metrics(scores, [probability], label, replicates, seed)
+    measured = replicate_metrics(scores, [probability], label, replicates, seed, weight)
     return _intervals(measured.withColumn("gini", 2 * F.col("auc") - 1), ["auc", "gini", "ks"])
 
 
@@ -64,16 +71,22 @@ def gain_intervals(
 
 
 def replicate_metrics(
-    scores: DataFrame, probabilities: Sequence[str], label: str, replicates: int, seed: int
+    scores: DataFrame,
+    probabilities: Sequence[str],
+    label: str,
+    replicates: int,
+    seed: int,
+    weight: str | None = None,
 ) -> DataFrame:
     """``auc`` and ``ks`` per ``replicate`` and ``model``, the position of its probability.
 
     Only rows that every model scored are used. A replicate with one class has null metrics.
+    Given a ``weight``, a row stands for that many.
     """
     cells = checkpoint(
         scores.dropna(subset=[*probabilities, label])
         .groupBy(*probabilities, (F.col(label) == 1).alias("is_bad"))
-        .agg(F.count("*").alias("n_rows"))
+        .agg(count_rows(weight).alias("n_rows"))
         .withColumn("hash", F.xxhash64(F.lit(seed), *probabilities, "is_bad"))
     )
     sizes = (
@@ -99,21 +112,39 @@ def replicate_metrics(
     return _join_stretches(summaries)
 
 
-def poisson_weights(hashes: np.ndarray, means: np.ndarray, replicates: int) -> np.ndarray:
-    """A row per cell: its own size, then ``replicates`` Poisson draws with that mean."""
-    steps = np.arange(1, replicates // 4 + 2, dtype=np.uint64)
-    uniform = _split_mix(hashes.view(np.uint64)[:, None], steps).view("<u2")[:, : replicates + 1]
-    weights = np.empty(uniform.shape)
-    for mean in np.unique(means):
-        members = np.flatnonzero(means == mean)
-        if mean <= _LARGEST_TABLED_MEAN:
-            weights[members] = _poisson_table(int(mean)).take(uniform[members])
-        else:
-            for cell in members:
-                generator = np.random.default_rng(hashes.view(np.uint64)[cell])
-                weights[cell] = generator.poisson(mean, replicates + 1)
-    weights[:, ORIGINAL] = means
-    return weights
+class PoissonSampler:
+    """Draws by inverting the distribution at 16-bit uniforms, from tables built once per task."""
+
+    def weights(self, hashes: np.ndarray, means: np.ndarray, replicates: int) -> np.ndarray:
+        """A row per cell: its own size, then ``replicates`` Poisson draws with that mean."""
+        steps = np.arange(1, replicates // 4 + 2, dtype=np.uint64)
+        bits = _split_mix(hashes.view(np.uint64)[:, None], steps)
+        uniform, small = bits.view("<u2")[:, : replicates + 1], means <= _LARGEST_TABLED_MEAN
+        table_starts = np.where(small, means - 1, 0) * _TABLE_RESOLUTION
+        weights = self._poisson_quantiles.take(table_starts[:, None] + uniform).astype(float)
+        if not small.all():
+            weights[~small] = self._large_quantiles(means[~small, None], uniform[~small])
+        weights[:, ORIGINAL] = means
+        return weights
+
+    @cached_property
+    def _poisson_quantiles(self) -> np.ndarray:
+        """The quantile functions for the means from 1 up, end to end."""
+        means = np.arange(1, _LARGEST_TABLED_MEAN + 1)[:, None]
+        outcomes = np.arange(2 * _LARGEST_TABLED_MEAN, dtype=np.uint8)
+        chances = np.cumprod(np.hstack([np.exp(-means), means / outcomes[1:]]), axis=1)
+        slots = np.rint(np.cumsum(chances, axis=1) * _TABLE_RESOLUTION).astype(int)
+        return np.repeat(np.tile(outcomes, len(means)), np.diff(slots, prepend=0).ravel())
+
+    @cached_property
+    def _normal_quantiles(self) -> np.ndarray:
+        levels = (np.arange(_TABLE_RESOLUTION) + 0.5) / _TABLE_RESOLUTION
+        return np.fromiter(map(NormalDist().inv_cdf, levels.tolist()), float)
+
+    def _large_quantiles(self, means: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+        """The expansion of the quantile function in the normal one (Giles, 2016)."""
+        z, spread = self._normal_quantiles.take(uniform), np.sqrt(means)
+        return np.floor(means + spread * z + (z * z + 2) * (1 / 6 - z / (72 * spread)))
 
 
 def _split_mix(state: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -124,23 +155,16 @@ def _split_mix(state: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> np.uint64(31))
 
 
-def _poisson_table(mean: int) -> np.ndarray:
-    """The Poisson quantile function, tabled for a 16-bit uniform draw."""
-    outcomes = np.arange(2 * _LARGEST_TABLED_MEAN, dtype=np.uint8)
-    chances = np.exp(-mean) * np.cumprod(np.append(1.0, mean / outcomes[1:]))
-    slots = np.rint(np.cumsum(chances) * _TABLE_RESOLUTION).astype(int)
-    return np.repeat(outcomes, np.diff(slots, prepend=0))
-
-
 def _weighted_blocks(
     batches: Iterator[pd.DataFrame], column: str, replicates: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A column of the cells with their weights, in blocks that fit the processor's cache."""
+    sampler = PoissonSampler()
     for batch in batches:
         values, hashes, means = (batch[name].to_numpy() for name in (column, "hash", "n_rows"))
         for start in range(0, len(batch), _CELLS_PER_BLOCK):
             block = slice(start, start + _CELLS_PER_BLOCK)
-            yield values[block], poisson_weights(hashes[block], means[block], replicates)
+            yield values[block], sampler.weights(hashes[block], means[block], replicates)
 
 
 def _class_sizes(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

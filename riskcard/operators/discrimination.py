@@ -30,13 +30,14 @@ def performance(
     label: str,
     by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact ranking and accuracy measures of a probability, one row per group.
 
     The columns are ``n_rows``, ``bads``, ``auc``, ``gini``, ``ks``, ``brier``, ``log_loss``,
     ``mean_pd`` and ``observed_bad_rate``. AUC counts ties half. It, Gini and KS are null unless
     both classes occur. Rows without a probability or a label are left out. ``sums`` names further
-    expressions to add up in the same scan.
+    expressions to add up in the same scan. Given a ``weight``, a row stands for that many.
     """
     p, goods, bads = F.col("threshold"), F.col("goods"), F.col("bads")
     inside = clip(p, _LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
@@ -44,7 +45,7 @@ def performance(
     def mean(total: Column) -> Column:
         return F.try_divide(F.sum(total), F.sum(goods + bads))
 
-    counts = _count_by_threshold(scores, probability, label, by, sums or {})
+    counts = _count_by_threshold(scores, probability, label, by, sums or {}, weight)
     return (
         totals_from_the_top(counts, "threshold", CLASSES, by)
         .groupBy(*by)
@@ -142,12 +143,21 @@ def goodness_of_fit(
 
 
 def _count_by_threshold(
-    scores: DataFrame, probability: str, label: str, by: Sequence[str], sums: Mapping[str, Column]
+    scores: DataFrame,
+    probability: str,
+    label: str,
+    by: Sequence[str],
+    sums: Mapping[str, Column],
+    weight: str | None = None,
 ) -> DataFrame:
+    totals = [
+        F.sum(value * F.col(weight) if weight else value).alias(name)
+        for name, value in sums.items()
+    ]
     return (
         scores.where(F.isnotnull(label))
         .groupBy(*by, F.col(probability).alias("threshold"))
-        .agg(*class_counts(label), *[F.sum(value).alias(name) for name, value in sums.items()])
+        .agg(*class_counts(label, weight), *totals)
     )
 
 

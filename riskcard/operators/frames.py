@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from riskcard.cluster import collect_bounded
 from riskcard.errors import MissingInputError
 from riskcard.functions.lookups import pick
+from riskcard.functions.numbers import sum_or_zero
 
 CLASSES = ("goods", "bads")
 
@@ -79,11 +80,26 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     return left.join(right.withColumnsRenamed(aliases), condition).drop(*aliases.values())
 
 
-def class_counts(label: str) -> list[Column]:
+def count_rows(weight: str | None = None, among: Column | None = None) -> Column:
+    """An aggregate count of all or some rows. Given a ``weight``, each stands for that many."""
+    if weight is None:
+        return F.count("*") if among is None else F.count_if(among)
+    return sum_or_zero(weight if among is None else F.when(among, F.col(weight)))
+
+
+def mean_of(column: str, weight: str | None = None) -> Column:
+    """The aggregate mean of a column, over rows as ``count_rows`` counts them."""
+    if weight is None:
+        return F.avg(column)
+    total = F.sum(F.col(column) * F.col(weight))
+    return F.try_divide(total, count_rows(weight, F.isnotnull(column)))
+
+
+def class_counts(label: str, weight: str | None = None) -> list[Column]:
     """The aggregates ``goods`` and ``bads``."""
     return [
-        F.count_if(F.col(label) == 0).alias("goods"),
-        F.count_if(F.col(label) == 1).alias("bads"),
+        count_rows(weight, F.col(label) == 0).alias("goods"),
+        count_rows(weight, F.col(label) == 1).alias("bads"),
     ]
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import collect_bounded
+from riskcard.operators.frames import count_rows
 from riskcard.operators.histograms import Grid
 
 GRID_DENSITY = 1024
@@ -73,20 +74,28 @@ def even_levels(parts: int) -> list[Fraction]:
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction]
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], weight: str | None = None
 ) -> dict[str, Quantiles]:
-    """The quantiles of each double column. Nulls are ignored; NaN must have been removed."""
-    return exact_quantiles_by(rows, columns, levels, by=())[()]
+    """The quantiles of each double column. Nulls are ignored; NaN must have been removed.
+
+    Given a ``weight``, each row stands for that many.
+    """
+    return exact_quantiles_by(rows, columns, levels, (), weight)[()]
 
 
 def exact_quantiles_by(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[Fraction], by: Sequence[str]
+    rows: DataFrame,
+    columns: Sequence[str],
+    levels: Sequence[Fraction],
+    by: Sequence[str],
+    weight: str | None = None,
 ) -> dict[tuple, dict[str, Quantiles]]:
     """``exact_quantiles`` within each of a few groups, keyed by the values of ``by``."""
     groups = defaultdict(lambda: {column: Quantiles() for column in columns})
     if not columns:
         return groups
-    grid = Grid(rows.select(*by, *columns), columns, by, [F.count("*").alias("size")], GRID_DENSITY)
+    needed = rows.select(*by, *columns, *([weight] if weight else []))
+    grid = Grid(needed, columns, by, [count_rows(weight).alias("size")], GRID_DENSITY)
     for cell in _cells_at_levels(grid, levels):
         quantiles = groups[tuple(cell[key] for key in by)][columns[cell.position]]
         if cell.low is None:

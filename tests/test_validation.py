@@ -69,19 +69,29 @@ def test_a_challenger_that_scored_nobody_still_has_its_rows(spark, tiny, tmp_pat
 @pytest.mark.parametrize("mean", [1, 7, 64, 65, 10**9])
 def test_weights_are_independent_poisson_draws(mean):
     hashes = np.random.default_rng(8).integers(-(2**63), 2**63, 500)
-    weights = bootstrap.poisson_weights(hashes, np.full(500, mean), 300)
+    weights = bootstrap.PoissonSampler().weights(hashes, np.full(500, mean), 300)
     assert (weights[:, bootstrap.ORIGINAL] == mean).all()
     standardised = (weights[:, 1:] - mean) / np.sqrt(mean)
     assert (standardised.mean(), standardised.var()) == pytest.approx((0, 1), abs=0.02)
     assert np.abs(np.corrcoef(standardised.T) - np.eye(300)).max() < 0.3
 
 
+@pytest.mark.parametrize("mean", [3, 65, 400])
+def test_weights_follow_the_poisson_distribution_beside_cells_of_other_sizes(mean):
+    hashes = np.random.default_rng(9).integers(-(2**63), 2**63, 4000)
+    weights = bootstrap.PoissonSampler().weights(hashes, np.tile([mean, 1, mean, 999], 1000), 300)
+    drawn = np.bincount(weights[::2, 1:].astype(int).ravel())
+    log_chances = np.cumsum(np.append(-mean, np.log(mean / np.arange(1, len(drawn)))))
+    assert np.abs(np.cumsum(drawn / drawn.sum() - np.exp(log_chances))).max() < 0.002
+
+
 def test_each_replicate_is_measured_exactly(tied_scores):
     models = ["coarse", "fine"]
     measured = bootstrap.replicate_metrics(tied_scores, models, "bad", replicates=5, seed=1)
     cells = tied_scores.groupBy(*models, "bad").count()
     cells = cells.withColumn("hash", F.xxhash64(F.lit(1), *models, F.col("bad") == 1)).toPandas()
-    weights = bootstrap.poisson_weights(cells.hash.to_numpy(), cells["count"].to_numpy(), 5)
+    sampler = bootstrap.PoissonSampler()
+    weights = sampler.weights(cells.hash.to_numpy(), cells["count"].to_numpy(), 5)
     rows = measured.collect()
     assert len(rows) == 2 * 6
     for row in rows:
