@@ -23,9 +23,11 @@ def parse_number(text: Column) -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
-def nan_to_null(number: Column) -> Column:
-    """Null in place of NaN, which Spark would otherwise sort above every number."""
-    return F.nanvl(number.cast("double"), F.lit(None))
+def finite_or_null(number: Column) -> Column:
+    """Null in place of NaN and the infinities, as a ratio to nothing is as good as unknown."""
+    number = number.cast("double")
+    # To Spark, NaN is greater than infinity.
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def is_blank(text: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import in_long_tasks
 from riskcard.errors import InvalidInputError
-from riskcard.functions.numbers import clip, nan_to_null, parse_number
+from riskcard.functions.numbers import clip, finite_or_null, parse_number
 from riskcard.functions.sketches import sketched_quantiles
 from riskcard.operators.frames import require_columns
 from riskcard.operators.quantiles import exact_quantiles
@@ -34,22 +34,21 @@ class CleaningAudit:
     class_sizes: dict[int, int]
     invalid_labels: int
 
-    def require_binary_label(self) -> None:
-        if self.invalid_labels:
-            raise InvalidInputError(
-                f"The label must be 0 or 1, but {self.invalid_labels:,} rows hold something else"
-            )
+
+def require_binary_label(n_invalid: int) -> None:
+    """Fail if any rows were found whose label is neither null, 0 nor 1."""
+    if n_invalid:
+        raise InvalidInputError(
+            f"The label must be 0 or 1, but {n_invalid:,} rows hold something else"
+        )
 
 
 def read_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn text or numeric columns into doubles, with null for NaN and for any non-number."""
+    """Turn text or numeric columns into doubles, with null for all but finite numbers."""
     require_columns(rows, columns)
-    types = dict(rows.dtypes)
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
     return rows.withColumns(
-        {
-            name: parse_number(rows[name]) if types[name] == "string" else nan_to_null(rows[name])
-            for name in columns
-        }
+        {name: (parse_number if name in texts else finite_or_null)(rows[name]) for name in columns}
     )
 
 

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.functions.lookups import pick
+from riskcard.functions.lookups import pick, step_function
 from riskcard.functions.risk import direction
 from riskcard.operators.frames import stack
 from riskcard.operators.quantiles import exact_quantiles
@@ -97,33 +97,61 @@ def attributions(
     encoded: DataFrame, card: Scorecard, background: Background, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One ``attribution`` per row and feature. With ``base_value`` they add up to the log-odds."""
-    base_value = F.lit(card.intercept)
-    for name in card.selected_names:
-        base_value = base_value + card.coefficients[name] * F.lit(background[name])
     return _stacked_attributions(encoded, card, background, keep).select(
         *keep,
         *_naming(card, F.col("position")),
         F.col("value").alias("attribution"),
-        base_value.alias("base_value"),
+        _base_value(card, background).alias("base_value"),
+    )
+
+
+def ranked_attributions(
+    encoded: DataFrame, card: Scorecard, background: Background, keep: Sequence[str]
+) -> DataFrame:
+    """``attributions`` with their ``reason_rank``, and the left-closed bin that each stems from.
+
+    The rows must still hold the cleaned features. A missing value's bin has no bounds.
+    """
+    entries = []
+    for name in card.selected_names:
+        cuts, edges = card.reachable_splits(name), [None, *card.binners[name].splits, None]
+        lower, upper = (step_function(name, cuts, edges[i : i + len(cuts) + 1]) for i in (0, 1))
+        entries += [F.lit(name), F.struct(lower.cast("double"), upper.cast("double"))]
+    bins = F.create_map(*entries).cast("map<string, struct<lower double, upper double>>")
+    binned = _given(background, encoded).withColumn("bins", bins)
+    own_bin = F.col("bins")[F.col("feature")]
+    return reasons(binned, card, [*keep, "bins"], background, top=len(card.selected)).select(
+        *keep,
+        "feature",
+        own_bin["lower"].alias("lower_bound"),
+        own_bin["upper"].alias("upper_bound"),
+        "woe",
+        "coefficient",
+        F.col("contribution").alias("attribution"),
+        _base_value(card, background).alias("base_value"),
+        "reason_rank",
     )
 
 
-def feature_importance(encoded: DataFrame, card: Scorecard, background: Background) -> DataFrame:
-    """Features ranked by their mean absolute attribution, with the signed mean beside it."""
+def feature_importance(
+    encoded: DataFrame, card: Scorecard, background: Background, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's features ranked by mean absolute attribution, with the signed mean beside it."""
     means = (
-        _stacked_attributions(encoded, card, background, ())
-        .groupBy("position")
+        _stacked_attributions(encoded, card, background, by)
+        .groupBy(*by, "position")
         .agg(
             F.avg(F.abs("value")).alias("mean_abs_attribution"),
             F.avg("value").alias("mean_attribution"),
         )
     )
-    rank = F.row_number().over(Window.orderBy(F.desc("mean_abs_attribution"), "position"))
+    ranking = Window.partitionBy(*by).orderBy(F.desc("mean_abs_attribution"), "position")
     return means.select(
+        *by,
         *_naming(card, F.col("position")),
         "mean_abs_attribution",
         "mean_attribution",
-        rank.alias("importance_rank"),
+        F.row_number().over(ranking).alias("importance_rank"),
     )
 
 
@@ -162,6 +190,14 @@ def explain_examples(
     )
 
 
+def _base_value(card: Scorecard, background: Background) -> Column:
+    """The log-odds of a row that is average in every feature."""
+    total = F.lit(card.intercept)
+    for name in card.selected_names:
+        total = total + card.coefficients[name] * F.lit(background[name])
+    return total
+
+
 def _values(card: Scorecard, background: Background | None) -> list[Column]:
     """The selected features' terms of the log-odds."""
     values = []

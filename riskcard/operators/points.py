@@ -2,33 +2,56 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import collect_bounded
 from riskcard.functions.lookups import step_function
-from riskcard.functions.numbers import NUMBER, ratio_or_zero
-from riskcard.functions.risk import pd_of, risk_band
+from riskcard.functions.numbers import NUMBER, clip, ratio_or_zero
+from riskcard.functions.risk import direction, pd_of, risk_band
 from riskcard.operators.frames import local_frame, name_positions, stack
 from riskcard.scorecard import STANDARD_SCALING, Scaling, Scorecard
+from riskcard.spec import Feature
 
 MISSING_LABEL = "Missing"
 
 # A bin label such as (-inf, 0.15) or [28.00, 39.00); a square bracket includes its bound.
 _INTERVAL = rf"\A([\[(]) *(-inf|{NUMBER}) *, *(inf|{NUMBER}) *([\])])\z"
 
+_REASONS = (
+    "reason int, card_name string, position int, feature string, characteristic string, "
+    "cap double, bin_label string, woe double, contribution double"
+)
+
+
+class PointsBin(NamedTuple):
+    """What a card says of one bin. The contribution is its term of the log-odds."""
+
+    label: str
+    woe: float
+    contribution: float
+    points: float
+
 
 @dataclass(frozen=True)
 class PointsLookup:
-    """The points of one feature's left-closed bins, and those for a missing value."""
+    """The left-closed bins that one feature can reach under its cap, and that of missing values."""
 
     feature: str
+    cap: float
     cuts: Sequence[float]
-    points: Sequence[float]
-    missing_points: float
+    bins: Sequence[PointsBin]
+    missing: PointsBin
+
+    def find(self, value_of: Callable[[PointsBin], float]) -> Column:
+        """Some number that belongs to the bin of each row."""
+        values = [value_of(entry) for entry in self.bins]
+        return step_function(self.feature, self.cuts, values, value_of(self.missing))
 
 
 def points_table(spark: SparkSession, card: Scorecard) -> DataFrame:
@@ -143,10 +166,7 @@ def score_by_points(
     scaling: Scaling = STANDARD_SCALING,
 ) -> DataFrame:
     """``score``, ``pd`` and ``risk_band`` of every row under every card, in one projection."""
-    totals = [
-        sum(step_function(f.feature, f.cuts, f.points, f.missing_points) for f in lookups)
-        for lookups in cards.values()
-    ]
+    totals = [sum(own.find(attrgetter("points")) for own in lookups) for lookups in cards.values()]
     score = F.col("value").cast("double")
     return name_positions(stack(cleaned, totals, keep), list(cards), "card_name").select(
         F.col("card_name").cast("string"),
@@ -157,23 +177,80 @@ def score_by_points(
     )
 
 
-def _lookup(bins: Sequence[Row], scaling: Scaling) -> PointsLookup:
+def reasons_by_points(
+    cleaned: DataFrame,
+    cards: Mapping[str, Sequence[PointsLookup]],
+    features: Sequence[Feature],
+    keep: Sequence[str],
+    top: int,
+) -> DataFrame:
+    """Each row's ``top`` contributions by size under every card, with the bin behind each.
+
+    A bin's contribution is the same for everyone, so all bins are numbered in advance by falling
+    size and then by the order of ``features``. A row only has to sort the numbers of its own.
+    """
+    positions = {feature.name: position for position, feature in enumerate(features)}
+    ranked = sorted(
+        (-abs(entry.contribution), positions[own.feature], card_name, own.cap, entry)
+        for card_name, lookups in cards.items()
+        for own in lookups
+        for entry in [*own.bins, own.missing]
+    )
+    numbers, wording = defaultdict(dict), []
+    for number, (_, position, card_name, cap, entry) in enumerate(ranked):
+        feature = features[position]
+        numbers[card_name, feature.name][entry] = number
+        about = number, card_name, position, feature.name, feature.characteristic, cap
+        wording.append((*about, entry.label, entry.woe, entry.contribution))
+
+    own_bins = [
+        F.array(*[own.find(numbers[card_name, own.feature].get) for own in lookups])
+        for card_name, lookups in cards.items()
+    ]
+    leading = F.array(*[F.slice(F.sort_array(bins), 1, top) for bins in own_bins])
+    values = F.array(*positions).alias("values")
+    return (
+        cleaned.select(*keep, values, F.explode(leading.cast("array<array<int>>")).alias("leading"))
+        .select(*keep, "values", F.posexplode("leading").alias("place", "reason"))
+        .join(F.broadcast(local_frame(cleaned.sparkSession, wording, _REASONS)), "reason")
+        .select(
+            "card_name",
+            *keep,
+            (F.col("place") + 1).alias("reason_rank"),
+            "feature",
+            "characteristic",
+            clip(F.get("values", "position"), high=F.col("cap")).alias("feature_value"),
+            "bin_label",
+            "woe",
+            "contribution",
+            direction(F.col("contribution")).alias("direction"),
+        )
+    )
+
+
+def _lookup(rows: Sequence[Row], scaling: Scaling) -> PointsLookup:
     """One feature's lookup. Its first row gives the cap, and the points that carry no evidence."""
-    first = min(bins, key=lambda row: row.bin_order)
-    neutral = first.points + scaling.factor * first.coefficient * first.woe
+
+    def bin_of(row: Row) -> PointsBin:
+        return PointsBin(row.bin_label, row.woe, row.coefficient * row.woe, row.points)
+
+    first = min(rows, key=lambda row: row.bin_order)
+    neutral_points = first.points + scaling.factor * first.coefficient * first.woe
+    neutral = PointsBin(MISSING_LABEL, 0.0, 0.0, neutral_points)
     cap = math.inf if first.upper_cap is None else first.upper_cap
     # An excluded bound is the same as including the next double above it.
-    (_, lowest_points), *higher = sorted(
-        (row.lower if row.includes_lower else math.nextafter(row.lower, math.inf), row.points)
-        for row in bins
+    (_, lowest), *higher = sorted(
+        (row.lower if row.includes_lower else math.nextafter(row.lower, math.inf), bin_of(row))
+        for row in rows
         if row.covering
     )
-    reachable = [(start, points) for start, points in higher if start <= cap]
+    reachable = {start: entry for start, entry in higher if start <= cap}
     return PointsLookup(
         first.feature,
-        cuts=[start for start, _ in reachable],
-        points=[lowest_points, *(points for _, points in reachable)],
-        missing_points=next((row.points for row in bins if row.is_missing), neutral),
+        cap,
+        cuts=list(reachable),
+        bins=[lowest, *reachable.values()],
+        missing=next((bin_of(row) for row in rows if row.is_missing), neutral),
     )
 
 

@@ -2,17 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.cluster import in_long_tasks
+from riskcard.cluster import checkpoint, collect_bounded, in_long_tasks
 from riskcard.functions.lookups import lookup, pick, step_function
 from riskcard.functions.sketches import sketched_distinct_count, sketched_quantiles
-from riskcard.operators.cleaning import apply_caps, read_numbers
-from riskcard.operators.frames import local_frame, name_positions, one_row_each, stack
+from riskcard.operators.cleaning import apply_caps, read_numbers, require_binary_label
+from riskcard.operators.frames import (
+    local_frame,
+    name_positions,
+    one_row_each,
+    require_columns,
+    stack,
+)
 from riskcard.operators.quantiles import exact_quantiles
-from riskcard.spec import Feature
+from riskcard.spec import Dataset, Feature
 
 PROFILE_LEVELS = {"p01": Fraction("0.01"), "median": Fraction("0.5"), "p99": Fraction("0.99")}
 TAIL_LEVELS = {f"p{percent:02}": Fraction(percent, 100) for percent in (1, 5, 50, 95, 99)}
@@ -20,6 +27,48 @@ PROFILE_STATISTICS = ("min_value", "p01", "median", "mean", "p99", "max_value")
 HISTOGRAM_BINS = 50
 
 
+class Census(NamedTuple):
+    """The reports on a raw table that are mere counts. Reading them scans nothing again."""
+
+    labels: DataFrame
+    sentinels: DataFrame
+    findings: DataFrame
+
+
+def take_census(raw: DataFrame, dataset: Dataset, rules: Mapping[str, Column]) -> Census:
+    """Check that the label is binary, and count labels, sentinels and rule hits, in one scan."""
+    require_columns(raw, [dataset.label, *dataset.feature_names])
+    label = F.col(dataset.label).try_cast("double")
+    classes = {None: F.isnull(dataset.label), 0: label == 0, 1: label == 1}
+    counts = checkpoint(
+        read_numbers(raw, dataset.feature_names).agg(
+            F.array(*map(F.count_if, classes.values())).alias("class_sizes"),
+            _sentinel_counts(dataset.features).alias("sentinels"),
+            F.struct(*_rule_counts(label, rules)).alias("findings"),
+        )
+    )
+    n_rows, sizes = counts.select("findings.n_rows", "class_sizes").first()
+    require_binary_label(n_rows - sum(sizes))
+    labels = [(value, n, n / n_rows) for value, n in zip(classes, sizes, strict=True) if n]
+    return Census(
+        local_frame(raw.sparkSession, labels, f"`{dataset.label}` int, n_rows long, share double"),
+        counts.select(F.inline("sentinels")),
+        counts.select("findings.*"),
+    )
+
+
+def with_tails(findings: DataFrame, profile: DataFrame, long_tailed: Sequence[str]) -> DataFrame:
+    """Complete a census's findings as ``headline_findings`` would, from a ``column_profile``."""
+    columns = {row.column_name: row for row in collect_bounded(profile, "profiled columns")}
+    return findings.withColumns(
+        {
+            f"{name}_{suffix}": F.lit(columns[name][statistic]).cast("double")
+            for name in long_tailed
+            for suffix, statistic in {"p99": "p99", "max": "max_value"}.items()
+        }
+    )
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: type, missing values, exact distinct count, range, mean and quantiles.
 
@@ -88,20 +137,8 @@ def label_distribution(rows: DataFrame, label: str) -> DataFrame:
 
 def count_sentinels(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """The count and share of rows that hold each feature's sentinel codes, zeros included."""
-    coded = [feature for feature in features if feature.sentinels]
-    entries = []
-    for feature in coded:
-        for code in feature.sentinels:
-            hits = F.count_if(F.col(feature.name) == code)
-            entries.append(F.struct(F.lit(feature.name), F.lit(code), hits))
-    entry_type = "array<struct<column_name string, sentinel_value int, n_rows bigint>>"
-    return (
-        read_numbers(rows, [feature.name for feature in coded])
-        .agg(F.count("*").alias("all_rows"), F.array(*entries).cast(entry_type).alias("entries"))
-        .select(F.inline("entries"), "all_rows")
-        .withColumn("share", F.try_divide("n_rows", "all_rows"))
-        .drop("all_rows")
-    )
+    numbers = read_numbers(rows, [feature.name for feature in features if feature.sentinels])
+    return numbers.agg(_sentinel_counts(features).alias("entries")).select(F.inline("entries"))
 
 
 def rank_by_missingness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -125,10 +162,7 @@ def headline_findings(
     A rule gives the columns ``<rule>`` and ``<rule>_share``; a long-tailed column gives
     ``<column>_p99`` and ``<column>_max``.
     """
-    findings = [F.count("*").alias("n_rows"), F.avg(label).alias("bad_rate")]
-    for name, rule in rules.items():
-        findings.append(F.count_if(rule).alias(name))
-        findings.append(F.try_divide(F.count_if(rule), F.count("*")).alias(f"{name}_share"))
+    findings = _rule_counts(F.col(label), rules)
     level = PROFILE_LEVELS["p99"]
     for name, quantiles in exact_quantiles(numbers, long_tailed, [level]).items():
         findings.append(F.lit(quantiles.at(level)).cast("double").alias(f"{name}_p99"))
@@ -189,6 +223,26 @@ def equal_width_histogram(
     )
 
 
+def _sentinel_counts(features: Sequence[Feature]) -> Column:
+    """An aggregate with one entry for each feature and code."""
+    entries = []
+    for feature in features:
+        for code in feature.sentinels:
+            hits = F.count_if(F.col(feature.name) == code)
+            share = F.try_divide(hits, F.count("*"))
+            entries.append(F.struct(F.lit(feature.name), F.lit(code), hits, share))
+    entry_type = "struct<column_name string, sentinel_value int, n_rows bigint, share double>"
+    return F.array(*entries).cast(f"array<{entry_type}>")
+
+
+def _rule_counts(label: Column, rules: Mapping[str, Column]) -> list[Column]:
+    counts = [F.count("*").alias("n_rows"), F.avg(label).alias("bad_rate")]
+    for name, rule in rules.items():
+        counts.append(F.count_if(rule).alias(name))
+        counts.append(F.try_divide(F.count_if(rule), F.count("*")).alias(f"{name}_share"))
+    return counts
+
+
 def _per_column(rows: DataFrame, columns: Sequence[str], *statistics: Column) -> DataFrame:
     """Aggregate ``value`` over each of several columns of one type."""
     aggregated = stack(rows, columns).groupBy("position").agg(*statistics)

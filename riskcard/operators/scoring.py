@@ -59,6 +59,18 @@ def score_cleaned(cleaned: DataFrame, card: Scorecard) -> DataFrame:
     return score_encoded(encode_for(cleaned, card), card)
 
 
+def score_by_each(
+    cleaned: DataFrame, cards: Mapping[str, Scorecard], keep: Sequence[str]
+) -> DataFrame:
+    """``model_name``, ``pd`` and ``score`` for every row and named scorecard, from one scan."""
+    results = [f"_result_{position}" for position in range(len(cards))]
+    for result, (name, card) in zip(results, cards.items(), strict=True):
+        figures = F.struct(F.lit(name).alias("model_name"), "pd", "score")
+        cleaned = score_cleaned(cleaned, card).withColumn(result, figures)
+    stacked = cleaned.select(*keep, F.inline(F.array(*results)))
+    return stacked.select("model_name", *keep, "pd", "score")
+
+
 def score(raw: DataFrame, card: Scorecard) -> DataFrame:
     """Score raw rows, whose features may be text, and add their ``risk_band``.
 

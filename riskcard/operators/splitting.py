@@ -61,14 +61,9 @@ def split_by_class(
     return rows.withColumn(SAMPLE, F.when(in_test, TEST).otherwise(TRAIN))
 
 
-def draw_rows(rows: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """So many random rows, or all if there are fewer. The seed and keys alone decide which."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
-
-
-def sample(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of one sample."""
-    return rows.where(F.col(SAMPLE) == name)
+def sample(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows of one or more samples."""
+    return rows.where(F.col(SAMPLE).isin(*names))
 
 
 def require_samples(rows: DataFrame, *names: str) -> None:

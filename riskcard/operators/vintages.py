@@ -1,32 +1,61 @@
 """How the defaults of each month's business build up as it ages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.functions.numbers import month_start
-from riskcard.operators.frames import class_counts
+from riskcard.cluster import checkpoint
+from riskcard.functions.numbers import month_start, sum_or_zero
+from riskcard.operators.records import current_label
 
+AGE = "months_on_book"
 
-def vintage_table(accounts: DataFrame, opened: str, reported: str, label: str) -> DataFrame:
-    """Per month of opening and ``months_on_book``: the outcomes and bads reported by then.
 
-    ``accounts`` has one row per account. ``opened`` is the first day of a month, and the time
-    ``reported`` is null until there is an outcome. Rates are of all the month's accounts. An age
-    without a new report has no row, and a report dated before the opening counts at age 0.
+def vintage_table(
+    accounts: DataFrame, reports: DataFrame, key: str, opened: str, reported: str, label: str
+) -> DataFrame:
+    """Per month of opening and ``months_on_book``: the outcomes and bads as they stood by then.
+
+    ``accounts`` has one row per key, with the first day of a month in ``opened``. Of an account's
+    ``reports`` the latest so far counts, and bad wins a tie: a confirmation changes nothing, and a
+    cure takes a bad away from its own age on. A report dated before the opening counts at age 0.
+
+    Every age has a row, up to the last month in which any account was reported on. Rates are of
+    all the month's accounts.
     """
-    age = F.months_between(month_start(reported), opened).cast("int")
+    monthly = (
+        reports.where(F.isnotnull(label))
+        .groupBy(key, month_start(reported).alias("report_month"))
+        .agg(*current_label(reported, label))
+    )
+    previous = F.lag(label).over(Window.partitionBy(key).orderBy("report_month"))
+    is_first = F.isnull("previous")
+    changes = checkpoint(
+        accounts.select(key, opened)
+        .join(monthly, key, "left")
+        .withColumn("previous", previous)
+        .groupBy(opened, "report_month")
+        .agg(
+            F.count_if(is_first).alias("n_accounts"),
+            F.count_if(is_first & F.isnotnull(label)).alias("n_outcomes"),
+            (sum_or_zero(label) - sum_or_zero("previous")).alias("bads"),
+        )
+    )
+
+    def age_in(month: Column) -> Column:
+        return F.greatest(F.months_between(month, opened).cast("int"), F.lit(0))
+
+    (last_month,) = changes.agg(F.max("report_month")).first()
+    ages = F.sequence(F.lit(0), age_in(F.lit(last_month).cast("date")))
+    every_age = changes.select(opened).distinct().withColumn(AGE, F.explode(ages))
     vintage = Window.partitionBy(opened)
-    so_far = vintage.orderBy("months_on_book")
     return (
-        accounts.groupBy(opened, F.when(age < 0, 0).otherwise(age).alias("months_on_book"))
-        .agg(F.count("*").alias("n_rows"), *class_counts(label))
-        .select(
-            opened,
-            "months_on_book",
-            F.sum("n_rows").over(vintage).alias("n_accounts"),
-            F.sum(F.col("goods") + F.col("bads")).over(so_far).alias("n_outcomes"),
-            F.sum("bads").over(so_far).alias("bads"),
+        changes.withColumn(AGE, age_in(F.col("report_month")))
+        .unionByName(every_age, allowMissingColumns=True)
+        .groupBy(opened, AGE)
+        .agg(
+            F.sum(sum_or_zero("n_accounts")).over(vintage).alias("n_accounts"),
+            F.sum(sum_or_zero("n_outcomes")).over(vintage.orderBy(AGE)).alias("n_outcomes"),
+            F.sum(sum_or_zero("bads")).over(vintage.orderBy(AGE)).alias("bads"),
         )
-        .where(F.isnotnull("months_on_book"))
         .withColumn("cumulative_bad_rate", F.col("bads") / F.col("n_accounts"))
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from riskcard.functions.risk import HIGH_RISK_BELOW
 from riskcard.operators import explanation
+from riskcard.operators.points import reasons_by_points
 from riskcard.operators.scoring import score_cleaned
 from riskcard.operators.splitting import sample
 from riskcard.plans.lender import APPLICATION, BORROWERS, LABEL, MONTH, Lender
+from riskcard.plans.scoring import valid_cards
 from riskcard.sources.bundles import load_bundle
 from riskcard.sources.folder import Folder
-from riskcard.spec import TEST, TRAIN
-from riskcard.workflow.policy import Policy
+from riskcard.spec import SAMPLE, TEST, TRAIN
 from riskcard.workflow.review import explain
 
 
@@ -25,6 +26,21 @@ def reason_codes(spark: SparkSession, data_dir: str, bundle_dir: str | None = No
     return explanation.reasons(score_cleaned(lender.applications(), card), card, [APPLICATION])
 
 
+def reasons_from_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give every applicant five reasons under each published points table, with value and bin.
+
+    A notice can thus say which range a value fell into. A faulty card explains nobody, and is
+    written to the report ``rejected_cards``.
+    """
+    lender = Lender(spark, data_dir)
+    cards = valid_cards(lender, Folder.for_output(spark, out_dir, "reasons_from_points"))
+    return reasons_by_points(
+        lender.applications(), cards, lender.dataset().features, [APPLICATION], explanation.REASONS
+    )
+
+
 def adverse_reason_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, month by month, the adverse reasons that high-risk applicants would be given."""
     lender = Lender(spark, data_dir)
@@ -33,22 +49,16 @@ def adverse_reason_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.adverse_reason_counts(high_risk, card, [MONTH])
 
 
-def explain_model(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    background_rows: int | None = None,
-) -> DataFrame:
+def explain_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank features by their effect on the test sample, and explain three example borrowers.
 
-    Effects are measured from all of train, or from ``background_rows`` random rows of it. Writes
-    both reports and returns the ranking.
+    Effects are measured from all of train. Writes both reports and returns the ranking.
     """
     lender = Lender(spark, data_dir)
     card = lender.described_scorecard()
     out = Folder.for_output(spark, out_dir, "explain_model")
-    scores = score_cleaned(lender.borrowers(), card)
-    return explain(scores, BORROWERS, card, out, Policy(background_rows=background_rows))
+    importance, _ = explain(score_cleaned(lender.borrowers(), card), BORROWERS, card, out)
+    return importance.drop(SAMPLE)
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

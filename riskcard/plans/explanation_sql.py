@@ -7,6 +7,7 @@ from riskcard.plans.lender_sql import (
     BORROWER_VALUES,
     encoded,
 )
+from riskcard.plans.scoring_sql import CARD_MATCHES
 
 
 def top_reasons(terms: str, keys: str, size: str) -> str:
@@ -36,6 +37,14 @@ SELECT application_id, reason_rank, feature, characteristic, woe, coefficient,
 FROM {top_reasons(encoded(APPLICATION_VALUES), "application_id", "coefficient * woe")}
 """
 
+_CARD_TERMS = f"(SELECT *, coalesce(coefficient * woe, 0) AS contribution FROM {CARD_MATCHES})"
+
+REASONS_FROM_POINTS = f"""
+SELECT card_name, application_id, reason_rank, feature, characteristic, x AS feature_value,
+       coalesce(bin_label, 'Missing') AS bin_label, coalesce(woe, 0) AS woe, contribution, direction
+FROM {top_reasons(_CARD_TERMS, "card_name, application_id", "contribution")}
+"""
+
 ADVERSE_REASON_REVIEW = f"""
 WITH high_risk AS (
     SELECT application_id, month_start, count(*) OVER (PARTITION BY month_start) AS n_high_risk

@@ -5,11 +5,14 @@ They read the ``source_lines`` table or, given ``extracts_dir``, a folder of the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskcard.cluster import checkpoint
 from riskcard.plans.lender import EXTRACT_COLUMNS, Lender
 from riskcard.sources.extracts import check_labels, count_rejections, parse_extracts
 from riskcard.sources.folder import Folder
 from riskcard.workflow.ingestion import ingest
 
+TRAINING_CSV = "training"
+
 
 def ingest_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, extracts_dir: str | None = None
@@ -20,8 +23,8 @@ def ingest_csv(
     if it has the wrong length, a feature that is not a number, or a label other than 0, 1 or
     unknown. Returns the accepted rows as written.
     """
-    lines = Lender(spark, data_dir).lines(".csv", extracts_dir)
-    return ingest(lines, EXTRACT_COLUMNS, Folder.for_output(spark, out_dir, "ingest_csv"))
+    with Lender(spark, data_dir).lines(".csv", extracts_dir) as lines:
+        return ingest(lines, EXTRACT_COLUMNS, Folder.for_output(spark, out_dir, "ingest_csv"))
 
 
 def ingest_arff(
@@ -32,21 +35,22 @@ def ingest_arff(
     Lines are rejected as in ``ingest_csv``, except that the label must be known. Returns the
     accepted rows as read back from the CSV.
     """
-    lines = Lender(spark, data_dir).lines(".arff", extracts_dir)
-    out = Folder.for_output(spark, out_dir, "ingest_arff")
-    return ingest(lines, EXTRACT_COLUMNS, out, write=Folder.write_csv)
+    with Lender(spark, data_dir).lines(".arff", extracts_dir) as lines:
+        out = Folder.for_output(spark, out_dir, "ingest_arff")
+        return out.write_csv(TRAINING_CSV, ingest(lines, EXTRACT_COLUMNS, out))
 
 
 def rejection_summary(
     spark: SparkSession, data_dir: str, extracts_dir: str | None = None
 ) -> DataFrame:
     """Count the lines that loading would reject, by file and reason, for the sender to fix."""
-    parsed = parse_extracts(Lender(spark, data_dir).lines("", extracts_dir), EXTRACT_COLUMNS)
-    return count_rejections(parsed)
+    with Lender(spark, data_dir).lines("", extracts_dir) as lines:
+        return checkpoint(count_rejections(parse_extracts(lines, EXTRACT_COLUMNS)))
 
 
 def validate_target(
     spark: SparkSession, data_dir: str, extracts_dir: str | None = None
 ) -> DataFrame:
     """Check, before loading them, that each CSV file has a label that holds only 0 and 1."""
-    return check_labels(Lender(spark, data_dir).lines(".csv", extracts_dir), EXTRACT_COLUMNS)
+    with Lender(spark, data_dir).lines(".csv", extracts_dir) as lines:
+        return checkpoint(check_labels(lines, EXTRACT_COLUMNS))

@@ -1,5 +1,6 @@
 """The lender's tables: what their columns mean, and the standard ways to read them."""
 
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from riskcard.cluster import collect_bounded, concurrently
 from riskcard.errors import MissingInputError
 from riskcard.functions.numbers import month_start
 from riskcard.operators.cleaning import clean_for_development, clean_for_scoring
-from riskcard.operators.records import current_labels, latest_by
+from riskcard.operators.records import current_label, current_labels, latest_by
 from riskcard.operators.splitting import sample
 from riskcard.operators.stability import Baseline, fit_baseline
 from riskcard.scorecard import Scorecard
@@ -53,10 +54,36 @@ FORMS_SCHEMA = (
 )
 DECISIONS_SCHEMA = "application_id long, decided_at timestamp_ntz, pd double, score double"
 OUTCOMES_SCHEMA = "application_id long, reported_at timestamp_ntz, bad int"
+ACCOUNTS_SCHEMA = (
+    "application_id long, month_start date, pd double, score double, "
+    "reported_at timestamp_ntz, bad int"
+)
+
+# The columns that are not text, for tables that come as CSV.
+_FEATURE_TYPES = ", ".join(f"{name} double" for name in FEATURE_NAMES)
+CSV_TYPES = {
+    "account_scores": f"""account_id long, bad int, pd double, score double, challenger_pd double,
+        {_FEATURE_TYPES}""",
+    "applicant_forms": """application_id long, revision int, partner_id long,
+        submitted_at timestamp_ntz, received_at timestamp_ntz""",
+    "borrowers": f"borrower_id long, observed_on date, bad int, {_FEATURE_TYPES}",
+    "decisions": f"partner_id long, {DECISIONS_SCHEMA}",
+    "loans": """loan_id long, amount double, term_months double, interest_rate double,
+        annual_income double, debt_to_income double, revolving_pct double, inquiries double,
+        bureau_score double, recoveries double, collection_fee double, last_payment double""",
+    "outcomes": OUTCOMES_SCHEMA,
+    "partners": "partner_id long",
+    "points_cards": """bin_order int, woe double, coefficient double, points double,
+        upper_cap double""",
+    "source_lines": "line_no long",
+}
+# The tables with free text, which may span lines.
+MULTI_LINE_TABLES = ("applicant_forms", "loans")
 
 # Borrowers observed from this day on are held out, which tests a model on later business.
 HOLDOUT_FROM = date(2022, 1, 1)
 CURRENT_MODEL = "current"
+AGE_GROUP_YEARS = 10
 
 
 class Lender:
@@ -66,11 +93,17 @@ class Lender:
         self.spark = spark
         self.folder = Folder(spark, str(data_dir))
 
+    def entry(self, name: str) -> str:
+        """Where a table lies. Batch jobs also accept a CSV file, such as ``loans.csv``."""
+        as_csv = not self.folder.has(f"{name}.parquet") and self.folder.has(f"{name}.csv")
+        return f"{name}.csv" if as_csv else f"{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        """A table as it is. Batch jobs also accept a CSV file, such as ``loans.csv``."""
-        if not self.folder.has(f"{name}.parquet") and self.folder.has(f"{name}.csv"):
-            return self.folder.read_csv(f"{name}.csv")
-        return self.folder.read_table(f"{name}.parquet")
+        """A table as it is."""
+        entry = self.entry(name)
+        if entry.endswith(".csv"):
+            return self.folder.read_csv(entry, CSV_TYPES[name], name in MULTI_LINE_TABLES)
+        return self.folder.read_table(entry)
 
     def dataset(self) -> Dataset:
         """``BORROWERS`` with the order, trends and display labels of ``feature_specs``."""
@@ -102,11 +135,13 @@ class Lender:
         card, dataset = concurrently(self.spark, self.scorecard, self.dataset)
         return replace(card, features=dataset.features)
 
-    def lines(self, suffix: str, extracts_dir: str | None = None) -> DataFrame:
-        """The lines of the extracts of one format, from a folder of files or ``source_lines``."""
+    def lines(
+        self, suffix: str, extracts_dir: str | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """For a ``with`` block, the lines of one format, from a folder or from ``source_lines``."""
         if extracts_dir:
             return read_lines(self.spark, str(extracts_dir), suffix)
-        return self.table("source_lines").where(F.col("file_name").endswith(suffix))
+        return nullcontext(self.table("source_lines").where(F.col("file_name").endswith(suffix)))
 
     def borrowers(self) -> DataFrame:
         """The usable borrowers, cleaned, with a ``sample_name`` by date of observation."""
@@ -160,6 +195,24 @@ def current_outcomes(reports: DataFrame) -> DataFrame:
     return current_labels(reports, APPLICATION, "reported_at", LABEL)
 
 
+def account_events(decisions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Decisions and outcome reports as one table of ``ACCOUNTS_SCHEMA``, each filling its part."""
+    logged = dated_decisions(decisions).select(APPLICATION, MONTH, "pd", "score")
+    reported = reports.select(APPLICATION, "reported_at", LABEL)
+    return logged.unionByName(reported, allowMissingColumns=True)
+
+
+def account_states(events: DataFrame) -> DataFrame:
+    """All that some ``account_events``, or earlier states, say of each application."""
+    logged = [F.max(name).alias(name) for name in (MONTH, "pd", "score")]
+    return events.groupBy(APPLICATION).agg(*logged, *current_label("reported_at", LABEL))
+
+
+def age_group() -> Column:
+    """The age at which a borrower's group starts, for fair-lending reviews; null if unknown."""
+    return F.floor(F.col("age") / AGE_GROUP_YEARS) * AGE_GROUP_YEARS
+
+
 def quality_rules() -> dict[str, Column]:
     """The known defects of borrower data, as conditions to count."""
     return {

@@ -8,16 +8,20 @@ from riskcard.functions.numbers import parse_month
 from riskcard.operators.bands import rank_ordering_table
 from riskcard.operators.binning import quantile_bins
 from riskcard.operators.categories import category_bins
+from riskcard.operators.challenger import STANDARD_BOOSTING, Boosting
 from riskcard.operators.discrimination import performance
 from riskcard.operators.evidence import rank_features, weigh_bins
+from riskcard.operators.explanation import ranked_attributions
 from riskcard.operators.frames import require_columns
 from riskcard.operators.profiling import column_profile
+from riskcard.operators.scoring import score_cleaned
 from riskcard.operators.splitting import sample
 from riskcard.operators.stability import category_stability, fit_baseline, stability_index
 from riskcard.plans.lender import Lender
+from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset
-from riskcard.workflow import development
+from riskcard.workflow import development, review
 
 KEY = "loan_id"
 LABEL = "default_target"
@@ -45,6 +49,9 @@ CATEGORIES = ("grade", "home_ownership", "purpose")
 TEST_YEAR = 2022
 OUT_OF_TIME = "out_of_time"
 UNDATED = "undated"
+LATER_SAMPLES = (TEST, OUT_OF_TIME)
+
+LOANS = Dataset.of(KEY, LABEL, ORIGINATION_NUMBERS)
 
 _MODELLING_COLUMNS = (KEY, LABEL, "issue_date", *ORIGINATION_NUMBERS, *ORIGINATION_TEXTS)
 
@@ -141,11 +148,7 @@ def loan_scorecard_out_of_time(
     of the out-of-time scores. Returns the scores of all dated, finished loans.
     """
     out = Folder.for_output(spark, out_dir, "loan_scorecard_out_of_time")
-    dataset = Dataset.of(KEY, LABEL, ORIGINATION_NUMBERS)
-    dated = _book(spark, data_dir).where(F.isnotnull("issue_date"))
-    loans = _finished(dated, SAMPLE, LABEL, *ORIGINATION_NUMBERS)
-    samples = out.write_table(development.SAMPLES, loans, [SAMPLE])
-    _, scores = development.develop(samples, dataset, {}, out)
+    _, scores = development.develop(_dated_samples(spark, data_dir, out), LOANS, {}, out)
 
     def write_stability() -> None:
         baseline = fit_baseline(sample(scores, TRAIN), ["score"])
@@ -161,6 +164,54 @@ def loan_scorecard_out_of_time(
     return scores.select(KEY, SAMPLE, LABEL, "pd", "score")
 
 
+def loan_explain_out_of_time(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Explain the loan scorecard on the vintages that are newer than those it was fitted on.
+
+    Writes each later sample's feature importance and the reasons of three test loans. Returns every
+    later loan's attributions, measured from all train loans, with their bins and ranks.
+    """
+    out = Folder.for_output(spark, out_dir, "loan_explain_out_of_time")
+    card, scores = _scored_samples(spark, data_dir, out)
+    _, background = review.explain(scores, LOANS, card, out, LATER_SAMPLES)
+    later = sample(scores, *LATER_SAMPLES)
+    parts = ranked_attributions(later, card, background, [KEY, SAMPLE, "pd"])
+    return parts.select(KEY, "feature", *parts.drop(KEY, "feature").columns)
+
+
+def loan_challenger_out_of_time(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trees: int = STANDARD_BOOSTING.trees,
+) -> DataFrame:
+    """Set boosted trees against the loan scorecard, both fitted on the older vintages.
+
+    Saves the challenger, and the comparison and ROC curves of each later sample. Returns both
+    probabilities of every later loan.
+    """
+    out = Folder.for_output(spark, out_dir, "loan_challenger_out_of_time")
+    _, scores = _scored_samples(spark, data_dir, out)
+    later, _ = review.challenge(scores, LOANS, out, Boosting(trees=trees), LATER_SAMPLES)
+    return later.withColumnRenamed("pd", "champion_pd")
+
+
+def _dated_samples(spark: SparkSession, data_dir: str, out: Folder) -> DataFrame:
+    """Write the dated, finished loans by sample, with nothing but the origination numbers."""
+    dated = _book(spark, data_dir).where(F.isnotnull("issue_date"))
+    loans = _finished(dated, SAMPLE, LABEL, *ORIGINATION_NUMBERS)
+    return out.write_table(development.SAMPLES, loans, [SAMPLE])
+
+
+def _scored_samples(spark: SparkSession, data_dir: str, out: Folder) -> tuple[Scorecard, DataFrame]:
+    """Fit and save the scorecard of the older vintages, and encode and score all of them."""
+    samples = _dated_samples(spark, data_dir, out)
+    champion = development.fit_on(sample(samples, TRAIN), LOANS, {})
+    development.document_champion(champion, out)
+    return champion.card, score_cleaned(samples, champion.card)
+
+
 def _book(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the book, repeats included, with their label, issue date and sample."""
     loans = Lender(spark, data_dir).table("loans")
@@ -181,7 +232,7 @@ def _sample_of(year: Column) -> Column:
 
 def _once(book: DataFrame, *columns: str) -> DataFrame:
     """The key and some columns of each loan. Rows with the same key are copies."""
-    return book.select(*dict.fromkeys([KEY, *columns])).distinct()
+    return book.select(*dict.fromkeys([KEY, *columns])).dropDuplicates([KEY])
 
 
 def _finished(book: DataFrame, *columns: str) -> DataFrame:

@@ -6,13 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.lookups import lookup
+from riskcard.functions.risk import HIGH_RISK_BELOW
 from riskcard.operators.cleaning import apply_caps
-from riskcard.operators.discrimination import compare_models, goodness_of_fit
+from riskcard.operators.discrimination import compare_models, goodness_of_fit, performance
 from riskcard.operators.evidence import collect_binners
+from riskcard.operators.frames import count_rows, mean_of
 from riskcard.operators.regression import coefficient_table, collinearity_table, design_of
-from riskcard.operators.scoring import encode, encode_for, score_cleaned, score_encoded
+from riskcard.operators.scoring import (
+    encode,
+    encode_for,
+    score_by_each,
+    score_cleaned,
+    score_encoded,
+)
 from riskcard.operators.selection import eliminate
 from riskcard.operators.splitting import sample
 from riskcard.plans.lender import (
@@ -21,6 +29,7 @@ from riskcard.plans.lender import (
     FEATURE_NAMES,
     LABEL,
     Lender,
+    age_group,
     quality_rules,
 )
 from riskcard.scorecard import Scorecard
@@ -50,21 +59,22 @@ def run_all_stages(
 ) -> DataFrame:
     """Run the twelve stages from ARFF extracts to the published scorecard, with restart.
 
-    Given the ``out_dir`` of an earlier run, it goes on from the first unfinished stage; ``only``
-    runs just the stage of that name. Returns one row per finished stage.
+    Given the ``out_dir`` of an earlier run, it goes on with the stages that are unfinished or out
+    of date; ``only`` runs just the stage of that name. Returns one row per finished stage.
     """
     lender = Lender(spark, data_dir)
-    project = Project(
-        source=lender.lines(".arff", extracts_dir),
-        columns=EXTRACT_COLUMNS,
-        dataset=lender.dataset(),
-        folder=Folder.for_output(spark, out_dir, "run_all_stages"),
-        quality_rules=quality_rules(),
-    )
-    if only is None:
-        return project.run_all()
-    project.run(only)
-    return project.progress()
+    with lender.lines(".arff", extracts_dir) as lines:
+        project = Project(
+            source=lines,
+            columns=EXTRACT_COLUMNS,
+            dataset=lender.dataset(),
+            folder=Folder.for_output(spark, out_dir, "run_all_stages"),
+            quality_rules=quality_rules(),
+        )
+        if only is None:
+            return project.run_all()
+        project.run(only)
+        return project.progress()
 
 
 def fit_champion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +141,37 @@ def challenge_champion(spark: SparkSession, data_dir: str, out_dir: str | None =
     card = lender.scorecard()
     scores = score_cleaned(apply_caps(lender.borrowers(), card.caps), card)
     test, _ = review.challenge(scores, BORROWERS, out)
-    return test.withColumnRenamed("pd", "champion_pd")
+    return test.drop(SAMPLE).withColumnRenamed("pd", "champion_pd")
+
+
+def age_blind_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the current model with and without age, as input to a fair-lending review.
+
+    Returns, for both models, the test AUC and how each age group of the test sample is treated.
+    """
+    lender = Lender(spark, data_dir)
+    stored, borrowers = lender.scorecard(), lender.borrowers()
+    names = stored.selected_names
+    design = design_of(encode_for(sample(borrowers, TRAIN), stored), names, LABEL)
+
+    def refit(features: list[str]) -> Scorecard:
+        intercept, *slopes = design.fit(features)
+        coefficients = {slope.feature: slope.coefficient for slope in slopes}
+        return replace(stored, coefficients=coefficients, intercept=intercept.coefficient)
+
+    cards = {"with_age": refit(names), "without_age": refit([n for n in names if n != "age"])}
+    test = sample(borrowers, TEST).withColumn("age_from", age_group())
+    scores = score_by_each(test, cards, ["age_from", LABEL])
+    counts = checkpoint(scores.groupBy(scores.columns).count())
+    high_risks = count_rows("count", F.col("score") < HIGH_RISK_BELOW)
+    groups = counts.groupBy("model_name", "age_from").agg(
+        count_rows("count").alias("n_rows"),
+        mean_of("pd", "count").alias("mean_pd"),
+        mean_of(LABEL, "count").alias("observed_bad_rate"),
+        (high_risks / count_rows("count")).alias("high_risk_share"),
+    )
+    overall = performance(counts, "pd", LABEL, ["model_name"], weight="count")
+    return groups.join(overall.select("model_name", F.col("auc").alias("test_auc")), "model_name")
 
 
 def income_regime_scorecard(

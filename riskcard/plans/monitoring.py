@@ -17,24 +17,27 @@ from riskcard.operators.scoring import encode_for
 from riskcard.operators.stability import Baseline, fit_baseline, points_shift, stability_index
 from riskcard.operators.vintages import vintage_table
 from riskcard.plans.lender import (
+    ACCOUNTS_SCHEMA,
     APPLICATION,
     APPROVE,
     DECLINE,
     FEATURE_NAMES,
     LABEL,
     MONTH,
-    OUTCOMES_SCHEMA,
     REFER,
     Lender,
-    current_outcomes,
+    account_events,
+    account_states,
     dated_decisions,
     latest_revisions,
 )
+from riskcard.sources.arrivals import new_arrivals
 from riskcard.sources.bundles import frozen_baseline
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
 
-_LOGGED_SCHEMA = "application_id long, month_start date, pd double, score double"
+LOADED_FILES = "loaded_files"
+
 _MONTHLY_SCHEMA = (
     "month_start date, n_rows long, score_psi double, "
     "n_outcomes long, mean_pd double, observed_bad_rate double, auc double"
@@ -89,13 +92,12 @@ def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's approvals as they age, to compare young business with old at one age.
 
-    Where the curves flatten, a month is mature enough for a development sample. An account counts
-    from the month of its current report.
+    Each age shows what had been reported by then, so a later report changes no earlier point.
+    Where the curves flatten, a month is mature enough for a development sample.
     """
     lender = Lender(spark, data_dir)
     booked = lender.decisions(F.col("verdict") == APPROVE)
-    accounts = booked.join(lender.outcomes(), APPLICATION, "left")
-    return vintage_table(accounts, MONTH, "reported_at", LABEL)
+    return vintage_table(booked, lender.table("outcomes"), APPLICATION, MONTH, "reported_at", LABEL)
 
 
 def discrimination_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,35 +171,36 @@ def monitoring_refresh(
 ) -> DataFrame:
     """Keep a monthly table of stability, discrimination and calibration up to date.
 
-    A new table is first loaded with the decisions and outcomes from before ``since``. Those
-    from then on are applied as a refresh, which rewrites only the months that they touch.
-    Returns the table.
+    A new table is built from the decisions and outcomes dated before ``since``, and refreshed with
+    the others. Later runs on the same ``out_dir`` read just the files that have arrived meanwhile,
+    whatever the dates in them, and rewrite only the months that they touch. Returns the table.
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "monitoring_refresh")
     table = MonitoringTable(out, frozen_baseline(out, lender.score_baseline))
-    decisions, reports = lender.table("decisions"), lender.table("outcomes")
-    decided_early = F.to_date("decided_at") < since
-    reported_early = F.to_date("reported_at") < since
-    if not out.has("loaded.json"):
-        table.refresh(decisions.where(decided_early), reports.where(reported_early))
-        out.write_json("loaded.json", {"before": since.isoformat()})
-    table.refresh(decisions.where(~decided_early), reports.where(~reported_early))
+    feeds = "decisions", "outcomes"
+    for is_new in new_arrivals(lender.folder, [*map(lender.entry, feeds)], out, LOADED_FILES):
+        decisions, reports = (lender.table(name).where(is_new) for name in feeds)
+        if not out.has(LOADED_FILES):
+            decided_early = F.to_date("decided_at") < since
+            reported_early = F.to_date("reported_at") < since
+            table.refresh(decisions.where(decided_early), reports.where(reported_early))
+            decisions, reports = decisions.where(~decided_early), reports.where(~reported_early)
+        table.refresh(decisions, reports)
     return table.read()
 
 
 class MonitoringTable:
-    """Monthly figures, with the decisions and outcomes behind them kept for later refreshes."""
+    """Monthly figures, with each application's decision and outcome kept for later refreshes.
+
+    An outcome is stored beside its decision, so a month can be recomputed from its own rows.
+    """
 
     def __init__(self, folder: Folder, baseline: Baseline):
         self._folder = folder
         self._baseline = baseline
-        self._outcomes = KeyedTable(folder / "outcomes", OUTCOMES_SCHEMA, current_outcomes)
-        self._decisions = KeyedTable(
-            folder / "decisions",
-            _LOGGED_SCHEMA,
-            resolve=lambda rows: rows.dropDuplicates([APPLICATION]),
-            cluster_by=[MONTH],
+        self._accounts = KeyedTable(
+            folder / "accounts", ACCOUNTS_SCHEMA, account_states, cluster_by=[MONTH]
         )
 
     def read(self) -> DataFrame:
@@ -207,20 +210,16 @@ class MonitoringTable:
     def refresh(self, decisions: DataFrame, reports: DataFrame) -> None:
         """Take in new decisions and outcome reports, and recompute every month that they touch.
 
-        Rows seen before do no harm, so a refresh can be repeated, or rerun after a stop.
+        Rows seen before do no harm, so a refresh can be repeated, or rerun after a stop. A report
+        that comes before its decision waits without a month.
         """
-        logged = dated_decisions(decisions).select(APPLICATION, MONTH, "pd", "score")
-        decided, reported = concurrently(
-            self._folder.spark,
-            lambda: self._decisions.upsert(logged),
-            lambda: self._outcomes.upsert(reports),
-        )
-        reported_on = matching_keys(self._decisions.read_unmerged(), reported, [APPLICATION])
-        months = distinct_values(decided.union(reported_on), MONTH)
-        touched = self._decisions.read(F.col(MONTH).isin(months))
-        joined = touched.join(self._outcomes.read(), APPLICATION, "left")
+        events = account_events(decisions, reports)
+        known = matching_keys(self._accounts.read_unmerged(), events, [APPLICATION])
+        changed = self._accounts.upsert(known.unionByName(events))
+        months = distinct_values(changed.dropna(subset=MONTH), MONTH)
+        touched = self._accounts.read(F.col(MONTH).isin(months))
         with Folder.temporary(self._folder.spark, "refresh") as scratch:
-            rows = scratch.write_table("rows", joined.select(MONTH, "pd", "score", LABEL))
+            rows = scratch.write_table("rows", touched.select(MONTH, "pd", "score", LABEL))
             self._folder.replace_partitions("monthly", self._figures(rows), MONTH)
 
     def _figures(self, rows: DataFrame) -> DataFrame:

@@ -60,15 +60,22 @@ GROUP BY month_start, pd_band
 """
 
 VINTAGE_CURVES = f"""
-WITH booked AS (
-    SELECT month_start, bad, count(*) OVER (PARTITION BY month_start) AS n_accounts,
-           greatest(date_diff('month', month_start, reported_at), 0)::INT AS months_on_book
-    FROM {DECISIONS} LEFT JOIN {OUTCOMES} USING (application_id) WHERE verdict = 'approve'
+WITH booked AS (FROM {DECISIONS} WHERE verdict = 'approve'), reports AS (
+    SELECT application_id, reported_at, bad, date_diff('month', month_start, reported_at) AS age
+    FROM outcomes JOIN booked USING (application_id) WHERE bad IS NOT NULL
+), ages AS (
+    SELECT application_id, month_start, unnest(generate_series(0, greatest(
+        date_diff('month', month_start, (SELECT max(reported_at) FROM reports)), 0))) AS reached
+    FROM booked
+), states AS (
+    SELECT ages.*, first(bad ORDER BY reported_at DESC, bad DESC) AS bad
+    FROM ages LEFT JOIN reports ON ages.application_id = reports.application_id AND age <= reached
+    GROUP BY ALL
 )
-SELECT DISTINCT month_start, months_on_book, n_accounts, count(*) OVER so_far AS n_outcomes,
-       count(*) FILTER (bad = 1) OVER so_far AS bads, bads / n_accounts AS cumulative_bad_rate
-FROM booked WHERE bad IS NOT NULL
-WINDOW so_far AS (PARTITION BY month_start ORDER BY months_on_book)
+SELECT month_start, reached::INT AS months_on_book, count(*) AS n_accounts,
+       count(bad) AS n_outcomes, count(*) FILTER (bad = 1) AS bads,
+       bads / n_accounts AS cumulative_bad_rate
+FROM states GROUP BY month_start, reached
 """
 
 DISCRIMINATION_BY_PARTNER = f"FROM {discrimination(_WITH_PD, 'partner_id')}"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from riskcard.cluster import checkpoint
 from riskcard.functions.risk import risk_band
 from riskcard.operators import points
-from riskcard.operators.cleaning import apply_caps
-from riskcard.operators.scoring import score, score_cleaned, woe_column
+from riskcard.operators.cleaning import apply_caps, clean_for_scoring
+from riskcard.operators.scoring import score, score_by_each, score_cleaned, woe_column
 from riskcard.plans.lender import (
     APPLICATION,
     BORROWERS,
@@ -50,10 +50,14 @@ def score_from_points(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "score_from_points")
+    return points.score_by_points(lender.applications(), valid_cards(lender, out), [APPLICATION])
+
+
+def valid_cards(lender: Lender, out: Folder) -> dict[str, list[points.PointsLookup]]:
+    """The published cards without a fault. The others' faults go to ``rejected_cards``."""
     checked = checkpoint(points.check_points_cards(lender.table("points_cards"), FEATURE_NAMES))
     out.write_report("rejected_cards", points.rejected_cards(checked), "card_name", "feature")
-    cards = points.read_points_cards(checked)
-    return points.score_by_points(lender.applications(), cards, [APPLICATION])
+    return points.read_points_cards(checked)
 
 
 def scale_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,12 +108,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
         bundle = out / f"bundle-{quote(name, safe='')}"
         save_bundle(bundle, card)
         loaded[name] = load_bundle(bundle)
-    borrowers = lender.table("borrowers")
-    scores = [
-        score(borrowers, card).select(F.lit(name).alias("model_name"), BORROWERS.key, "pd", "score")
-        for name, card in loaded.items()
-    ]
-    return reduce(DataFrame.union, scores)
+    features = list(dict.fromkeys(feature for card in loaded.values() for feature in card.features))
+    borrowers = clean_for_scoring(lender.table("borrowers"), features)
+    return score_by_each(borrowers, loaded, [BORROWERS.key])
 
 
 def risk_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:

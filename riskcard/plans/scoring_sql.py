@@ -31,7 +31,8 @@ FROM {APPLICATION_SCORES} JOIN (
 ) USING (application_id)
 """
 
-SCORE_FROM_POINTS = rf"""
+# For each valid card, application and feature: the capped value and the row that holds it, if any.
+CARD_MATCHES = rf"""(
 WITH bins AS (
     SELECT *, starts_with(bin_label, '[') AS has_low, ends_with(bin_label, ']') AS has_high,
            TRY_CAST(regexp_extract(bin_label, '^[\[(]([^,]+),[^,]+$', 1) AS DOUBLE) AS low,
@@ -57,12 +58,16 @@ WITH bins AS (
     FROM {APPLICATION_VALUES} JOIN points_cards USING (feature)
     WHERE bin_order = 0 AND card_name NOT IN (FROM faulty)
 )
-SELECT i.card_name, application_id, sum(coalesce(points, neutral)) AS score,
-       1 / (1 + 50 * 2 ** ((score - 600) / 20)) AS pd, {band()} AS risk_band
+SELECT i.*, bin_label, woe, coefficient, points
 FROM inputs i LEFT JOIN bins b ON i.card_name = b.card_name AND i.feature = b.feature AND (
     x IS NULL AND bin_label = 'Missing'
     OR (x > low OR has_low AND x = low) AND (x < high OR has_high AND x = high))
-GROUP BY i.card_name, application_id
+)"""
+
+SCORE_FROM_POINTS = f"""
+SELECT card_name, application_id, sum(coalesce(points, neutral)) AS score,
+       1 / (1 + 50 * 2 ** ((score - 600) / 20)) AS pd, {band()} AS risk_band
+FROM {CARD_MATCHES} GROUP BY card_name, application_id
 """
 
 SCALE_SCORECARD = f"SELECT * EXCLUDE model_name FROM {BORROWER_SCORES}"

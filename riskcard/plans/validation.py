@@ -8,7 +8,7 @@ from riskcard.operators import approvals, bands, bootstrap, calibration, discrim
 from riskcard.operators.profiling import densities
 from riskcard.operators.scoring import summarise_scores
 from riskcard.operators.splitting import sample
-from riskcard.plans.lender import LABEL, Lender
+from riskcard.plans.lender import LABEL, Lender, age_group
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN
 from riskcard.workflow import review
@@ -17,7 +17,6 @@ from riskcard.workflow.review import RIVALS
 KEY = "account_id"
 # The champion's inputs that come with the score files.
 CHARACTERISTICS = ["utilization", "age", "monthly_income", "late_90"]
-AGE_GROUP_YEARS = 10
 
 
 def validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,14 +155,13 @@ def age_group_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The figures are input to a fair-lending review; the job passes no verdict.
     """
-    age_from = F.floor(F.col("age") / AGE_GROUP_YEARS) * AGE_GROUP_YEARS
     high_risk = (F.col("score") < HIGH_RISK_BELOW).cast("int")
     sums = {
         "scores": F.col("score"),
         "high_risks": high_risk,
         "high_risk_goods": high_risk * (1 - F.col(LABEL)),
     }
-    test = _test(spark, data_dir).withColumn("age_from", age_from)
+    test = _test(spark, data_dir).withColumn("age_from", age_group())
     goods = F.col("n_rows") - F.col("bads")
     return discrimination.performance(test, "pd", LABEL, ["age_from"], sums).select(
         "age_from",

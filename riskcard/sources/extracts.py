@@ -17,6 +17,10 @@ from riskcard.functions.numbers import parse_number
 
 LINES_PER_CHUNK = 1_000_000
 
+# The column that says where a parsed line belongs, and its two values.
+DESTINATION = "destination"
+RAW, QUARANTINE = "raw", "quarantine"
+
 # How each format writes a value that is not known.
 CSV_UNKNOWN = ["", "NA"]
 ARFF_UNKNOWN = ["?"]
@@ -45,7 +49,8 @@ class ExtractColumns:
 def parse_extracts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     """One row per data line: where it is, its label and features, and any ``reason`` to reject it.
 
-    A rejected row also has its ``line_text``. Headers, comments and blank lines give no row.
+    A rejected row also has its ``line_text``, and the ``DESTINATION`` tells the two kinds apart.
+    Headers, comments and blank lines give no row. The lines are read twice, first for the headers.
     """
     label_text = _field(F.col("label_at"))
     numbers = F.transform("features_at", lambda position: parse_number(_field(position)))
@@ -71,18 +76,20 @@ def parse_extracts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
             *[F.get("numbers", i).alias(name) for i, name in enumerate(columns.features)],
             "reason",
             F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+            F.when(F.isnull("reason"), RAW).otherwise(QUARANTINE).alias(DESTINATION),
         )
     )
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The file, line, label and features of the rows that passed."""
-    return parsed.where(F.isnull("reason")).drop("reason", "line_text")
+    return parsed.where(F.col(DESTINATION) == RAW).drop("reason", "line_text", DESTINATION)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The file, line, reason and text of the rows that did not."""
-    return parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line_text")
+    rejected = parsed.where(F.col(DESTINATION) == QUARANTINE)
+    return rejected.select("file_name", "line_no", "reason", "line_text")
 
 
 def count_rejections(parsed: DataFrame) -> DataFrame:
@@ -130,13 +137,6 @@ def _layouts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     ``label_at`` and ``features_at`` locate the wanted columns, and ``absent`` lists any that the
     file lacks. The chunks spread a huge file over many tasks if the layouts outgrow a broadcast.
     """
-    text = F.col("line_text")
-    sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
-    csv_headers = lines.where(~_is_arff() & (F.col("line_no") == 1)).select(
-        "file_name", F.col("line_no").alias("header_end"), _split(text).alias("names")
-    )
-    files = sizes.join(csv_headers.unionByName(_arff_headers(lines)), "file_name", "left")
-
     label = F.when(_is_arff(), columns.nominal_label).otherwise(columns.label)
     features = F.lit(list(columns.features))
     absent = F.array_except(F.array_prepend(features, label), "names")
@@ -145,7 +145,7 @@ def _layouts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     def locate(name: Column) -> Column:
         return F.array_position("names", name).cast("int") - 1
 
-    layouts = files.select(
+    layouts = _headers(lines).select(
         "file_name",
         F.explode(F.sequence(F.lit(0), _chunk("last_line"))).alias("chunk"),
         "header_end",
@@ -158,22 +158,31 @@ def _layouts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     return broadcast_if_small(layouts)
 
 
-def _arff_headers(lines: DataFrame) -> DataFrame:
-    """The line of each file's first ``@data``, and the attribute names declared before it."""
-    text = F.col("line_text")
-    is_attribute = text.rlike(_ATTRIBUTE)
-    name = F.when(is_attribute, F.regexp_replace(text, _ATTRIBUTE, "$1$2$3"))
-    before_data = F.filter("declared", lambda entry: entry["line_no"] < F.col("header_end"))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``last_line``, its ``header_end`` and the column ``names``, from one scan.
+
+    An ARFF header ends at the first ``@data``, and only the attributes before that count.
+    """
+    text, declared = F.col("line_text"), F.col("declared")
+    is_directive = _is_arff() & text.contains("@")
+    is_csv_header = ~_is_arff() & (F.col("line_no") == 1)
+    ends_header = is_csv_header | (is_directive & text.rlike(_DATA_MARK))
+    declaration = F.when(is_csv_header, text).when(
+        is_directive & text.rlike(_ATTRIBUTE), F.regexp_replace(text, _ATTRIBUTE, "$1$2$3")
+    )
+    entry = F.when(F.isnotnull("text"), F.struct("line_no", "text"))
+    attributes = F.filter(declared, lambda entry: entry["line_no"] < F.col("header_end"))["text"]
+    names = F.when(_is_arff(), attributes).otherwise(_split(F.get(declared, 0)["text"]))
     return (
-        lines.where(_is_arff() & text.contains("@") & (is_attribute | text.rlike(_DATA_MARK)))
-        .groupBy("file_name", name.alias("name"))
-        .agg(F.min("line_no").alias("line_no"))
+        lines.groupBy("file_name", ends_header.alias("ends_header"), declaration.alias("text"))
+        .agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last_line"))
         .groupBy("file_name")
         .agg(
-            F.min(F.when(F.isnull("name"), F.col("line_no"))).alias("header_end"),
-            F.sort_array(F.collect_list(F.struct("line_no", "name"))).alias("declared"),
+            F.max("last_line").alias("last_line"),
+            F.min(F.when(F.col("ends_header"), F.col("line_no"))).alias("header_end"),
+            F.sort_array(F.collect_list(entry)).alias("declared"),
         )
-        .select("file_name", "header_end", before_data["name"].alias("names"))
+        .select("file_name", "last_line", "header_end", names.alias("names"))
     )
 
 

@@ -10,7 +10,7 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from riskcard.cluster import checkpoint, scratch_path
 from riskcard.errors import InvalidInputError, MissingInputError
@@ -89,6 +89,11 @@ class Folder:
         system, path = self._locate(self.glob_of(pattern))
         return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        system, path = self._locate(self.path)
+        return system.getContentSummary(path).getLength()
+
     def require(self, *names: str, what: str = "input") -> None:
         """Fail, naming all of them, if any of the entries is absent."""
         absent = [name for name in names if not self.has(name)]
@@ -101,16 +106,21 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.source_of(name))
 
-    def read_csv(self, name: str) -> DataFrame:
-        """A well-formed CSV table, with inferred types and without unnamed row-number columns.
+    def read_csv(self, name: str, types: str | None = None, multi_line: bool = False) -> DataFrame:
+        """A well-formed CSV table, without unnamed row-number columns.
 
-        Empty fields and ``NA`` are null. Quoted text may span lines, so a file is never split
-        over tasks: deliver a large table as many files, or load it through ``parse_extracts``.
+        Columns are text unless ``types`` declares them, in any order, so no pass is spent on
+        inference. Empty fields and ``NA`` are null. A large file is split over tasks, unless
+        ``multi_line`` allows quoted text to span lines.
         """
         self.require(name, what="table")
-        options = {"inferSchema": True, "multiLine": True, "nullValue": "NA", **_CSV_OPTIONS}
+        options = {"multiLine": multi_line, "nullValue": "NA", **_CSV_OPTIONS}
         rows = self.spark.read.csv(self.source_of(name), **options)
-        return rows.drop(*filter(_UNNAMED.match, rows.columns))
+        rows = rows.drop(*filter(_UNNAMED.match, rows.columns))
+        declared = StructType.fromDDL(types) if types else []
+        return rows.withColumns(
+            {f.name: _typed(rows[f.name], f.dataType) for f in declared if f.name in rows.columns}
+        )
 
     def read_parts(self, paths: Sequence[str], schema: str | StructType) -> DataFrame:
         """Some subfolders, as ``matching`` gives them, read as one table. There may be none."""
@@ -131,6 +141,10 @@ class Folder:
         rows.write.parquet(self.path_of(name), mode="overwrite", partitionBy=[*partition_by])
         return self.read_table(name, rows.schema).select(rows.columns)
 
+    def append_table(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a Parquet table, which need not exist yet."""
+        rows.write.parquet(self.path_of(name), mode="append")
+
     def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions of a table that ``rows`` covers, and leave the others alone."""
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -197,6 +211,11 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def _typed(text: Column, kind: DataType) -> Column:
+    """Text as a value. A whole number may be written like ``1.0``, as pandas does beside nulls."""
+    return (text.cast("decimal(20, 0)") if isinstance(kind, IntegralType) else text).cast(kind)
+
+
 def _literally(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -3,26 +3,38 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from riskcard.sources.folder import Folder
 
-_PARTS = "[0-9]*-{snapshot,changes}"
-_NUMBER = re.compile(r"(\d+)-\w+$")
-_MARK = "/_SUCCESS"
+# A part is named by its own number and that of the oldest part whose rows it has taken in.
+_PARTS = "[0-9]*-since-[0-9]*"
+_NUMBERS = re.compile(r"(\d+)-since-(\d+)(?:/_SUCCESS)?$")
+
+
+class _Part(NamedTuple):
+    number: int
+    since: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010}-since-{self.since:010}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus the sets of changes since, merged on reading.
+    """Sets of changes, each in a folder of its own, that are merged on reading.
 
-    An upsert costs only as much as the new rows. It goes into a new folder that counts once
-    Spark has marked it complete, so a stopped upsert leaves the table as it was. Now and then
-    the changes are folded into a new snapshot. Nothing is deleted: readers that are under way
-    stay valid, and folders before the latest snapshot are left to the retention policy. There
-    must be one writer at a time.
+    An upsert costs only as much as the new rows. Its folder counts once Spark has marked it
+    complete, so a stopped upsert leaves the table as it was. Recent parts are merged now and then,
+    but an older one only once the changes since are as large as itself. The rewriting therefore
+    follows the news, not the size of the table.
+
+    Nothing is deleted: readers that are under way stay valid, and merged parts are left to the
+    retention policy. There must be one writer at a time.
 
     Attributes:
         folder: Where the table lives.
@@ -30,7 +42,7 @@ class KeyedTable:
         resolve: Reduces rows to the current one per key, whatever their order and however often
             they repeat. That is what makes a replayed or overtaken upsert harmless.
         cluster_by: Columns to sort each file by, so that filters on them skip most of it.
-        max_changes: How many sets of changes may pile up before they are folded in.
+        max_changes: How many recent parts may pile up before they are merged.
     """
 
     folder: Folder
@@ -45,37 +57,50 @@ class KeyedTable:
         ``among`` filters before the merge, so it may only test what never changes for a key.
         """
         parts = self._live_parts()
-        stored = self.folder.read_parts(parts, self.schema)
-        if among is not None:
-            stored = stored.where(among)
+        stored = self._stored(parts) if among is None else self._stored(parts).where(among)
         return self.resolve(stored) if len(parts) > 1 else stored
 
     def read_unmerged(self) -> DataFrame:
         """The current rows along with some superseded ones, which takes no shuffle."""
-        return self.folder.read_parts(self._live_parts(), self.schema)
+        return self._stored(self._live_parts())
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Merge rows into the table, and return them as stored, one per key."""
-        parts = self._live_parts()
-        stored = self._add("changes" if parts else "snapshot", self.resolve(rows))
-        if len(parts) > self.max_changes:
-            self.compact()
+        stored = self._add(rows)
+        recent = self._live_parts()
+        if len(recent) > self.max_changes:
+            sizes = [(self.folder / part.name).size() for part in recent]
+            while sizes and sizes.pop(0) > sum(sizes):
+                del recent[0]
+        if len(recent) > self.max_changes:
+            self._add(self._stored(recent), since=recent[0].since)
         return stored
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, which any Parquet reader can use by itself."""
-        self._add("snapshot", self.read())
+        """Write all current rows as one part, which any Parquet reader can use by itself."""
+        self._add(self.read_unmerged(), since=1)
 
-    def _add(self, kind: str, rows: DataFrame) -> DataFrame:
-        taken = [int(_NUMBER.search(path)[1]) for path in self.folder.matching(_PARTS)]
-        path = self.folder.path_of(f"{max(taken, default=0) + 1:010}-{kind}")
+    def _add(self, rows: DataFrame, since: int | None = None) -> DataFrame:
+        number = 1 + max((part.number for part in self._parts(_PARTS)), default=0)
+        part, rows = _Part(number, since or number), self.resolve(rows)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.cluster_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.folder.read_parts([path], self.schema)
-
-    def _live_parts(self) -> list[str]:
-        """The latest complete snapshot and the complete changes after it."""
-        paths = [path.removesuffix(_MARK) for path in self.folder.matching(_PARTS + _MARK)]
-        snapshot = max((path for path in paths if path.endswith("snapshot")), default="")
-        return [path for path in paths if path >= snapshot]
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.folder.path_of(part.name))
+        return self._stored([part])
+
+    def _stored(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = [self.folder.path_of(part.name) for part in parts]
+        return self.folder.read_parts(paths, self.schema)
+
+    def _live_parts(self) -> list[_Part]:
+        """The complete parts that no later one has taken in, the oldest first."""
+        live = []
+        for part in reversed(self._parts(f"{_PARTS}/_SUCCESS")):
+            if not live or part.number < live[0].since:
+                live.insert(0, part)
+        return live
+
+    def _parts(self, pattern: str) -> list[_Part]:
+        found = map(_NUMBERS.search, self.folder.matching(pattern))
+        return [_Part(int(numbers[1]), int(numbers[2])) for numbers in found]

@@ -4,13 +4,15 @@ An extract is a file, or a folder of ``part-`` files such as a distributed job w
 files are split over many tasks like any other input, and still get exact line numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
-from riskcard.errors import MissingInputError
+from riskcard.errors import InvalidInputError, MissingInputError
+from riskcard.sources.arrivals import file_stream
 from riskcard.sources.folder import Folder
 
 EXTRACT_GLOB = "*.{csv,arff}"
@@ -19,15 +21,29 @@ _EXTRACT_NAME = r"([^/]+\.(?:csv|arff))(?:/[^/]+)?$"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line_text`` of all extracts, or those of one format."""
+@contextmanager
+def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> Iterator[DataFrame]:
+    """The ``file_name``, ``line_no`` and ``line_text`` of all extracts, or those of one format.
+
+    They can be read for the length of a ``with`` block.
+    """
     source, pattern = Folder(spark, folder), f"*{suffix}" if suffix else EXTRACT_GLOB
     if not source.has():
         raise MissingInputError(f"The folder of extracts does not exist: {folder}")
     if not source.matching(pattern):
         raise MissingInputError(f"There is no {suffix or '.csv or .arff'} extract in {folder}")
-    text = spark.read.text(source.glob_of(pattern))
-    return _number_lines(text, Folder.for_output(spark, None, "lines"))
+    refuse_hidden_extracts(source, pattern)
+    with Folder.temporary(spark, "lines") as scratch:
+        yield _number_lines(spark.read.text(source.glob_of(pattern)), scratch)
+
+
+def refuse_hidden_extracts(source: Folder, pattern: str = EXTRACT_GLOB) -> None:
+    """Fail, naming them, if there are extracts that Spark's readers would silently pass over."""
+    if hidden := [path.rpartition("/")[2] for path in source.matching(f"[._]{pattern}")]:
+        raise InvalidInputError(
+            f"Rename these extracts in {source.path}, as Spark reads no name that starts with a "
+            f"dot or an underscore: {', '.join(hidden)}"
+        )
 
 
 def read_lines_of(source: Folder, names: Sequence[str], scratch: Folder) -> DataFrame:
@@ -41,9 +57,8 @@ def watch_for_extracts(source: Folder, files_per_batch: int) -> DataFrame:
     It does not carry the lines. If a name holds a glob character, as ``extract[1].csv`` does,
     Spark's file stream delivers the whole batch repeatedly, and the copies cannot be told apart.
     """
-    files = source.spark.readStream.option("maxFilesPerTrigger", files_per_batch).load(
-        source.glob_of(EXTRACT_GLOB), format="binaryFile", schema=_BINARY_FILE
-    )
+    reader = file_stream(source.spark).option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(source.glob_of(EXTRACT_GLOB), format="binaryFile", schema=_BINARY_FILE)
     return files.select(F.regexp_extract("path", _EXTRACT_NAME, 1).alias("file_name"))
 
 

@@ -11,11 +11,12 @@ from riskcard.cluster import checkpoint
 from riskcard.operators.frames import distinct_values, require_columns
 from riskcard.operators.records import matching_keys
 from riskcard.plans.lender import MONTH
+from riskcard.sources.arrivals import file_stream
 from riskcard.sources.folder import Folder
 
 BATCH = "batch"
 BYTES_PER_BATCH = 2**40
-BATCHES_PER_SNAPSHOT = 24
+SPANS_PER_MERGE = 8
 
 
 def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
@@ -24,7 +25,7 @@ def read_feed(tables: Folder, name: str, schema: str) -> DataFrame:
     Spark would read a declared column that the files lack as null, so that is checked first.
     """
     require_columns(tables.read_table(name), StructType.fromDDL(schema).names)
-    reader = tables.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = file_stream(tables.spark).schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # As a glob, the path may name a single file as well as a folder.
     return reader.parquet(tables.glob_of(f"{{{name}}}"))
 
@@ -88,8 +89,9 @@ class FirstArrivals:
 class Journal:
     """What a stream has said of each key, kept by batch so that a replay sees the same past.
 
-    Every ``BATCHES_PER_SNAPSHOT`` batches the entries are folded into one row per key. So however
-    long the stream has run, a batch looks its keys up in one snapshot and a few entries.
+    Each table covers a span of batches. Whenever there are ``SPANS_PER_MERGE`` of one length, they
+    are merged into a longer one, and older spans are left alone. So the tables that a batch looks
+    its keys up in, and the rewrites of a row, grow only with the logarithm of the batches.
 
     Attributes:
         folder: Where the journal lives.
@@ -103,21 +105,34 @@ class Journal:
 
     def record(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch, and return the state of its keys before it and after it."""
-        news = self._write(f"entry-{batch}", rows)
-        past = self._before(batch, news.schema)
-        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._write(f"snapshot-{batch + 1}", past.unionByName(news))
+        news = self._write(range(batch, batch + 1), rows)
+        earlier, (latest, *_) = _spans(batch), _spans(batch + 1)
+        if merged := [span for span in earlier if span.start in latest]:
+            self._write(latest, self._read(merged, news.schema).unionByName(news))
+        past = self._read(earlier, news.schema)
         if batch == 0:
             return past, news
         before = self.resolve(matching_keys(past, news, [self.key]))
         return before, self.resolve(before.unionByName(news))
 
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.folder.write_table(name, self.resolve(rows).sortWithinPartitions(self.key))
+    def _write(self, span: range, rows: DataFrame) -> DataFrame:
+        in_order = self.resolve(rows).sortWithinPartitions(self.key)
+        return self.folder.write_table(_span_name(span), in_order)
 
-    def _before(self, batch: int, schema: StructType) -> DataFrame:
-        folded = batch - batch % BATCHES_PER_SNAPSHOT
-        names = [f"entry-{earlier}" for earlier in range(folded, batch)]
-        if folded:
-            names.append(f"snapshot-{folded}")
-        return self.folder.read_parts([*map(self.folder.path_of, names)], schema)
+    def _read(self, spans: Sequence[range], schema: StructType) -> DataFrame:
+        return self.folder.read_parts([self.folder.path_of(_span_name(s)) for s in spans], schema)
+
+
+def _spans(n_batches: int) -> list[range]:
+    """The spans that cover the first so many batches, the latest first."""
+    spans, end, length = [], n_batches, 1
+    while end:
+        while end % (length * SPANS_PER_MERGE) == 0:
+            length *= SPANS_PER_MERGE
+        spans.append(range(end - length, end))
+        end -= length
+    return spans
+
+
+def _span_name(span: range) -> str:
+    return f"batches-{span[0]}-{span[-1]}"

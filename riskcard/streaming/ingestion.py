@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import cached, collect_bounded
+from riskcard.cluster import collect_bounded
 from riskcard.errors import MissingInputError
 from riskcard.operators.frames import local_frame
 from riskcard.plans.lender import EXTRACT_COLUMNS, LABEL
-from riskcard.sources.extracts import accepted_rows, parse_extracts, rejected_lines
 from riskcard.sources.folder import Folder
-from riskcard.sources.text_files import read_lines_of, watch_for_extracts
+from riskcard.sources.text_files import read_lines_of, refuse_hidden_extracts, watch_for_extracts
 from riskcard.streaming.feeds import BATCH, run_stream
-from riskcard.workflow.ingestion import QUARANTINE, RAW
+from riskcard.workflow.ingestion import LOADED, ingest
 
 FILES = "files"
 FILES_PER_BATCH = 10_000
@@ -23,22 +22,23 @@ def stream_ingest_extracts(
     """Add each CSV or ARFF extract that lands in ``data_dir`` to the raw borrower table, once.
 
     An extract must appear whole, as it does when it is moved into the folder. Bad lines go to
-    the quarantine with a reason. Returns what the two tables hold of each file.
+    the quarantine with a reason. A name that Spark would pass over stops the job, at its start or
+    its next batch. Returns what has been accepted and rejected of each file.
     """
     landing = Folder(spark, str(data_dir))
     if not landing.has():
         raise MissingInputError(f"The landing folder does not exist: {data_dir}")
+    refuse_hidden_extracts(landing)
     out = Folder.for_output(spark, out_dir, "stream_ingest_extracts")
 
     def load(landed: DataFrame, batch: int) -> None:
+        refuse_hidden_extracts(landing)
         new = _not_yet_loaded(landed, batch, out)
         if not new:
             return
         with Folder.temporary(spark, "lines") as scratch:
             lines = read_lines_of(landing, [row.file_name for row in new], scratch)
-            with cached(parse_extracts(lines, EXTRACT_COLUMNS)) as parsed:
-                out.write_table(f"{RAW}/{BATCH}={batch}", accepted_rows(parsed))
-                out.write_table(f"{QUARANTINE}/{BATCH}={batch}", rejected_lines(parsed))
+            ingest(lines, EXTRACT_COLUMNS, out, f"{LOADED}/{BATCH}={batch}")
         out.write_table(f"{FILES}/{BATCH}={batch}", local_frame(spark, new, landed.schema))
 
     run_stream(watch_for_extracts(landing, FILES_PER_BATCH), load, out, every)
@@ -54,16 +54,15 @@ def _not_yet_loaded(landed: DataFrame, batch: int, out: Folder) -> list[Row]:
 
 def _tally(out: Folder) -> DataFrame:
     files = out.read_table_so_far(FILES, "file_name string")
-    raw = out.read_table_so_far(RAW, f"file_name string, line_no long, {LABEL} int")
-    quarantine = out.read_table_so_far(QUARANTINE, "file_name string, reason string")
+    schema = f"file_name string, line_no long, {LABEL} int, reason string"
+    accepted = F.isnotnull("line_no") & F.isnull("reason")
     return (
-        files.unionByName(raw, allowMissingColumns=True)
-        .unionByName(quarantine, allowMissingColumns=True)
+        files.unionByName(out.read_table_so_far(LOADED, schema), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.count("line_no").alias("n_accepted"),
+            F.count_if(accepted).alias("n_accepted"),
             F.count("reason").alias("n_rejected"),
-            F.count_if(F.col(LABEL) == 1).alias("bads"),
-            (F.count("line_no") - F.count(LABEL)).alias("null_labels"),
+            F.count_if(accepted & (F.col(LABEL) == 1)).alias("bads"),
+            F.count_if(accepted & F.isnull(LABEL)).alias("null_labels"),
         )
     )

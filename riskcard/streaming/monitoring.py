@@ -13,7 +13,6 @@ from riskcard.functions.divergence import SIGNIFICANT_PSI
 from riskcard.functions.risk import risk_band
 from riskcard.operators import stability
 from riskcard.operators.frames import distinct_values
-from riskcard.operators.records import current_label
 from riskcard.operators.stability import Baseline, Distribution
 from riskcard.plans.lender import (
     APPLICATION,
@@ -23,6 +22,8 @@ from riskcard.plans.lender import (
     MONTH,
     OUTCOMES_SCHEMA,
     Lender,
+    account_events,
+    account_states,
     clean_forms,
     dated_decisions,
 )
@@ -34,7 +35,6 @@ from riskcard.streaming.scoring import FORM_KEYS
 
 MONTHLY = "monthly"
 
-_LOGGED = (MONTH, "pd", "score")
 _STABILITY = (
     "month_start date, variable string, n_rows long, missing_share double, psi double, "
     "alert boolean"
@@ -81,10 +81,9 @@ def stream_calibration_drift(
     """
     lender = Lender(spark, data_dir)
     out = Folder.for_output(spark, out_dir, "stream_calibration_drift")
-    decisions = dated_decisions(read_feed(lender.folder, "decisions.parquet", DECISIONS_SCHEMA))
+    decisions = read_feed(lender.folder, "decisions.parquet", DECISIONS_SCHEMA)
     reports = read_feed(lender.folder, "outcomes.parquet", OUTCOMES_SCHEMA)
-    both = decisions.select(APPLICATION, *_LOGGED).unionByName(reports, allowMissingColumns=True)
-    journal = Journal(out / "journal", APPLICATION, _per_application)
+    journal = Journal(out / "journal", APPLICATION, account_states)
 
     def update(events: DataFrame, batch: int) -> None:
         before, after = journal.record(events, batch)
@@ -97,7 +96,7 @@ def stream_calibration_drift(
         )
         out.replace_partitions(MONTHLY, figures, MONTH)
 
-    run_stream(both, update, out, every)
+    run_stream(account_events(decisions, reports), update, out, every)
     return out.read_table_so_far(MONTHLY, _CALIBRATION)
 
 
@@ -132,12 +131,6 @@ def _record(change: DataFrame, keys: Sequence[str], batch: int, out: Folder) ->
     return changes.read(F.col(MONTH).isin(months))
 
 
-def _per_application(events: DataFrame) -> DataFrame:
-    """All that some decisions and reports say of each application."""
-    logged = [F.max(name).alias(name) for name in _LOGGED]
-    return events.groupBy(APPLICATION).agg(*logged, *current_label("reported_at", LABEL))
-
-
 def _change_in_bands(before: DataFrame, after: DataFrame) -> DataFrame:
     """How each month's and band's totals move as applications are matched or corrected."""
     sign = F.col("sign")

@@ -52,7 +52,7 @@ def prepare(
     """
     require_columns(raw, [dataset.key, dataset.label, *dataset.feature_names])
     audit = cleaning.audit_cleaning(raw, dataset)
-    audit.require_binary_label()
+    cleaning.require_binary_label(audit.invalid_labels)
     cleaned = cleaning.clean_for_development(raw, dataset)
     split = split_by_class(
         cleaned, dataset.key, dataset.label, audit.class_sizes, policy.test_share, policy.seed

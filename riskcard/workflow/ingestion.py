@@ -1,33 +1,25 @@
 """Loading extracts, and reviewing the quality of the raw table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from riskcard.cluster import cached, concurrently
+from riskcard.cluster import concurrently
 from riskcard.operators import profiling
-from riskcard.operators.cleaning import audit_cleaning, read_numbers
-from riskcard.sources.extracts import ExtractColumns, accepted_rows, parse_extracts, rejected_lines
+from riskcard.sources.extracts import DESTINATION, ExtractColumns, accepted_rows, parse_extracts
 from riskcard.sources.folder import Folder
 from riskcard.spec import Dataset
 
-RAW = "raw"
-QUARANTINE = "quarantine"
+LOADED = "loaded"
 
-Writer = Callable[[Folder, str, DataFrame], DataFrame]
 
+def ingest(lines: DataFrame, columns: ExtractColumns, out: Folder, name: str = LOADED) -> DataFrame:
+    """Parse lines into a table with two partitions, and return the valid rows as read back.
 
-def ingest(
-    lines: DataFrame, columns: ExtractColumns, out: Folder, write: Writer = Folder.write_table
-) -> DataFrame:
-    """Write the valid rows to ``raw`` and the others, with reasons, to ``quarantine``.
-
-    Returns the valid rows as read back. Pass ``Folder.write_csv`` to get them as CSV.
+    Those go to ``destination=raw``, and the others, with reasons, to ``destination=quarantine``.
+    One write serves both, so no line is parsed twice or held in a cache.
     """
-    with cached(parse_extracts(lines, columns)) as parsed:
-        accepted = write(out, RAW, accepted_rows(parsed))
-        out.write_table(QUARANTINE, rejected_lines(parsed))
-    return accepted
+    return accepted_rows(out.write_table(name, parse_extracts(lines, columns), [DESTINATION]))
 
 
 def profile(
@@ -41,24 +33,20 @@ def profile(
 
     ``rules`` and ``long_tailed`` choose the headline findings.
     """
-    audit_cleaning(raw, dataset).require_binary_label()
+    census = profiling.take_census(raw, dataset, rules)
 
     def write_profile() -> DataFrame:
         columns = profiling.column_profile(raw, [dataset.label, *dataset.feature_names])
-        return out.keep_report("column_profile", columns, "column_name")
-
-    def write_findings() -> None:
-        numbers = read_numbers(raw, dataset.feature_names)
-        findings = profiling.headline_findings(numbers, dataset.label, rules, long_tailed)
+        columns = out.keep_report("column_profile", columns, "column_name")
+        findings = profiling.with_tails(census.findings, columns, long_tailed)
         out.write_report("quality_findings", findings)
+        return columns
 
-    labels = profiling.label_distribution(raw, dataset.label)
-    sentinels = profiling.count_sentinels(raw, dataset.features)
+    sentinel_order = "column_name", "sentinel_value"
     columns, *_ = concurrently(
         out.spark,
         write_profile,
-        write_findings,
-        lambda: out.write_report("label_distribution", labels, dataset.label),
-        lambda: out.write_report("sentinel_counts", sentinels, "column_name", "sentinel_value"),
+        lambda: out.write_report("label_distribution", census.labels, dataset.label),
+        lambda: out.write_report("sentinel_counts", census.sentinels, *sentinel_order),
     )
     return columns

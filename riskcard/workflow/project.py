@@ -4,18 +4,20 @@ import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskcard.cluster import concurrently
 from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.operators.frames import local_frame, require_columns
 from riskcard.operators.scoring import encode
 from riskcard.operators.splitting import sample
 from riskcard.scorecard import Scorecard
 from riskcard.sources.bundles import load_binners, load_bundle
-from riskcard.sources.extracts import ExtractColumns
+from riskcard.sources.extracts import ExtractColumns, accepted_rows
 from riskcard.sources.folder import Folder
 from riskcard.spec import TEST, TRAIN, Dataset
 from riskcard.workflow import development, ingestion, publishing, review, summary
@@ -53,11 +55,12 @@ class Outcome(NamedTuple):
 class Project:
     """Stages that pass everything through their own folders, so that each can run by itself.
 
-    A finished stage leaves a receipt that names the runs of the stages that it read. It counts
-    as finished only while those are still the latest, so redoing a stage reopens its dependants.
+    A finished stage leaves a receipt with its settings and the runs of the stages that it read. It
+    counts as finished only while those are still current. So a changed policy or dataset reopens
+    the stages that it concerns, and redoing a stage reopens its dependants.
 
     Attributes:
-        source: The raw table, or the lines of delivered extracts. Only the first stage reads it.
+        source: The raw table, or the lines of delivered extracts.
         dataset: The key, label and features. Extracts get a key made from each file and line.
         folder: Where the stages' folders go.
         columns: What to take from the extracts; None if the source is already a table.
@@ -73,10 +76,19 @@ class Project:
     policy: Policy = STANDARD_POLICY
 
     def run_all(self) -> DataFrame:
-        """Run the unfinished stages in order, write the summary and return the ``progress``."""
-        for stage in STAGES:
-            if stage not in self._finished():
-                self.run(stage)
+        """Run the unfinished stages, write the summary and return the ``progress``.
+
+        Stages that do not need each other run side by side. If the source no longer holds the rows
+        that were ingested, which takes one scan to find out, everything is done again.
+        """
+        finished = self._finished()
+        if "ingest" in finished and finished["ingest"]["source"] != self._source_fingerprint():
+            logger.info("The source has changed since it was ingested")
+            finished = {}
+        while unfinished := [stage for stage in STAGES if stage not in finished]:
+            ready = [stage for stage in unfinished if finished.keys() >= set(STAGES[stage])]
+            concurrently(self.folder.spark, *[partial(self._run, name, finished) for name in ready])
+            finished = self._finished()
         summary.write_summary(self.folder)
         return self.progress()
 
@@ -90,14 +102,7 @@ class Project:
             first = unfinished[0]
         if first != stage:
             raise MissingInputError(f"Stage {stage} lacks its inputs: run stage {first} first")
-
-        logger.info("Running stage %s", stage)
-        out = self.folder / stage
-        out.write_json(_RECEIPT, {"finished": False})
-        outcome = getattr(self, f"_{stage}")(out)
-        inputs = [finished[name]["run"] for name in STAGES[stage]]
-        receipt = {"finished": True, "run": uuid.uuid4().hex, "inputs": inputs}
-        out.write_json(_RECEIPT, receipt | outcome._asdict())
+        self._run(stage, finished)
 
     def progress(self) -> DataFrame:
         """One row per finished stage, with its ``Outcome``."""
@@ -110,24 +115,57 @@ class Project:
         schema = "stage_order int, stage string, n_rows long, test_auc double"
         return local_frame(self.folder.spark, rows, schema)
 
+    def _run(self, stage: str, finished: Mapping[str, dict]) -> None:
+        logger.info("Running stage %s", stage)
+        out = self.folder / stage
+        out.write_json(_RECEIPT, {"finished": False})
+        receipt = {"finished": True, "run": uuid.uuid4().hex, "basis": self._basis(stage, finished)}
+        if stage == "ingest":
+            receipt["source"] = self._source_fingerprint()
+        outcome = getattr(self, f"_{stage}")(out)
+        out.write_json(_RECEIPT, receipt | outcome._asdict())
+
     def _finished(self) -> dict[str, dict]:
         """The receipts of the stages that are finished and up to date."""
         finished = {}
-        for stage, inputs in STAGES.items():
-            receipt = (self.folder / stage).read_json_if_whole(_RECEIPT)
-            latest = [finished.get(name, {}).get("run") for name in inputs]
-            if receipt and receipt["finished"] and receipt["inputs"] == latest:
+        for stage in STAGES:
+            receipt = (self.folder / stage).read_json_if_whole(_RECEIPT) or {}
+            if receipt.get("basis") == self._basis(stage, finished):
                 finished[stage] = receipt
         return finished
 
+    def _basis(self, stage: str, finished: Mapping[str, dict]) -> dict:
+        """What a stage's outputs rest on: earlier runs, and the settings it is first to use."""
+        dataset, policy = self.dataset, self.policy
+        settings = {
+            "ingest": (self.columns, dataset.key, dataset.label, dataset.feature_names),
+            "profile": (dataset, dict(self.quality_rules)),
+            "prepare": (dataset, policy.seed, policy.test_share, policy.cap_level),
+            "bin": policy.bins,
+            "fit": (policy.min_iv, policy.scaling),
+            "challenge": policy.boosting,
+        }
+        inputs = [finished.get(name, {}).get("run") for name in STAGES[stage]]
+        return {"inputs": inputs, "settings": repr(settings.get(stage))}
+
+    def _needed_source(self) -> DataFrame:
+        wanted = [self.dataset.key, self.dataset.label, *self.dataset.feature_names]
+        wanted = wanted if self.columns is None else ["file_name", "line_no", "line_text"]
+        require_columns(self.source, wanted)
+        return self.source.select(wanted)
+
+    def _source_fingerprint(self) -> list[int | None]:
+        """The number of rows and a hash of them, however they are stored. No two are alike."""
+        rows = self._needed_source()
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return list(rows.agg(F.count("*"), F.bit_xor(row_hash)).first())
+
     def _ingest(self, out: Folder) -> Outcome:
         if self.columns is None:
-            wanted = [self.dataset.key, self.dataset.label, *self.dataset.feature_names]
-            require_columns(self.source, wanted)
-            return Outcome(out.write_table(ingestion.RAW, self.source.select(wanted)).count())
-        accepted = ingestion.ingest(self.source, self.columns, out).count()
+            return Outcome(out.write_table(ingestion.LOADED, self._needed_source()).count())
+        accepted = ingestion.ingest(self._needed_source(), self.columns, out).count()
         if not accepted:
-            raise InvalidInputError(f"No row was accepted; see {out.path_of(ingestion.QUARANTINE)}")
+            raise InvalidInputError(f"No row was accepted; see {out.path_of(ingestion.LOADED)}")
         return Outcome(accepted)
 
     def _profile(self, out: Folder) -> Outcome:
@@ -173,7 +211,7 @@ class Project:
 
     def _explain(self, out: Folder) -> Outcome:
         card, scores = self._card(), self._scores()
-        review.explain(encode(scores, card.binners), self.dataset, card, out, self.policy)
+        review.explain(encode(scores, card.binners), self.dataset, card, out)
         return Outcome(sample(scores, TEST).count())
 
     def _challenge(self, out: Folder) -> Outcome:
@@ -186,10 +224,11 @@ class Project:
         return Outcome()
 
     def _raw(self) -> DataFrame:
-        raw = (self.folder / "ingest").read_table(ingestion.RAW)
+        loaded = (self.folder / "ingest").read_table(ingestion.LOADED)
         if self.columns is None:
-            return raw
-        return raw.withColumn(self.dataset.key, F.concat_ws(":", "file_name", "line_no"))
+            return loaded
+        key = F.concat_ws(":", "file_name", "line_no")
+        return accepted_rows(loaded).withColumn(self.dataset.key, key)
 
     def _samples(self) -> DataFrame:
         return (self.folder / "prepare").read_table(development.SAMPLES)

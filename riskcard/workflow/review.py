@@ -1,12 +1,12 @@
 """Putting a fitted scorecard to the test: validate, calibrate, diagnose, explain and challenge."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.lookups import lookup
 from riskcard.operators import bands, calibration, discrimination, explanation
 from riskcard.operators.binning import count_bins
@@ -19,35 +19,47 @@ from riskcard.operators.challenger import (
 )
 from riskcard.operators.cleaning import apply_caps
 from riskcard.operators.evidence import weigh_bins
-from riskcard.operators.splitting import draw_rows, require_samples, sample
+from riskcard.operators.splitting import require_samples, sample
 from riskcard.operators.stability import fit_baseline, stability_index
 from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset
-from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 CHALLENGER_MODEL = "challenger_model"
 
 # The names under which the two models are reported, and the columns of their probabilities.
 RIVALS = {"champion": "pd", "challenger": "challenger_pd"}
 
+_COPIES = "_copies"
+
 
 def validate(scores: DataFrame, label: str, features: Sequence[str], out: Folder) -> DataFrame:
     """Write the holdout metrics, their intervals, rank ordering, calibration and stability.
 
-    Returns one row: the metrics, whether the score ranks monotonically, and its stability index.
+    The test rows are counted by probability, score and label, and all but the stability is worked
+    out from those counts. Returns one row: the metrics, whether the score ranks monotonically, and
+    its stability index.
     """
-    require_samples(scores, TRAIN, TEST)
     train, test = sample(scores, TRAIN), sample(scores, TEST)
+    in_test = F.col(SAMPLE) == TEST
+    cell = [F.when(in_test, F.col(name)).alias(name) for name in ("pd", "score", label)]
+    counts = checkpoint(scores.groupBy(SAMPLE, *cell).agg(F.count("*").alias(_COPIES)))
+    require_samples(counts, TRAIN, TEST)
+    counted = sample(counts, TEST)
 
     def write_metrics() -> DataFrame:
-        return out.keep_report("metrics", discrimination.performance(test, "pd", label))
+        metrics = discrimination.performance(counted, "pd", label, weight=_COPIES)
+        return out.keep_report("metrics", metrics)
+
+    def write_intervals() -> None:
+        intervals = metric_intervals(counted, "pd", label, weight=_COPIES)
+        out.write_report("intervals", intervals, "metric")
 
     def write_band_tables() -> bool:
-        edges = bands.fit_edges(test, score=bands.SCORE_BANDS, pd=bands.PD_BANDS)
-        reliability = bands.reliability_table(test, label, edges["pd"])
+        edges = bands.fit_edges(counted, _COPIES, score=bands.SCORE_BANDS, pd=bands.PD_BANDS)
+        reliability = bands.reliability_table(counted, label, edges["pd"], weight=_COPIES)
         out.write_report("calibration", reliability, "pd_band")
-        table = bands.rank_ordering_table(test, label, edges["score"])
+        table = bands.rank_ordering_table(counted, label, edges["score"], weight=_COPIES)
         return out.keep_report("rank_ordering", table, "score_band").first().rank_monotonic
 
     def write_stability() -> float:
@@ -56,11 +68,7 @@ def validate(scores: DataFrame, label: str, features: Sequence[str], out: Folder
         return indices.where(F.col("variable") == "score").first().psi
 
     metrics, rank_monotonic, score_psi, _ = concurrently(
-        out.spark,
-        write_metrics,
-        write_band_tables,
-        write_stability,
-        lambda: out.write_report("intervals", metric_intervals(test, "pd", label), "metric"),
+        out.spark, write_metrics, write_band_tables, write_stability, write_intervals
     )
     return metrics.select("n_rows", "bads", "auc", "gini", "ks", "brier").withColumns(
         {"rank_monotonic": F.lit(rank_monotonic), "score_psi": F.lit(score_psi)}
@@ -96,47 +104,57 @@ def explain(
     dataset: Dataset,
     card: Scorecard,
     out: Folder,
-    policy: Policy = STANDARD_POLICY,
-) -> DataFrame:
-    """Write the test sample's feature importance and the reasons of three example rows.
+    holdouts: Sequence[str] = (TEST,),
+) -> tuple[DataFrame, explanation.Background]:
+    """Write each held-out sample's feature importance, and the reasons of three test rows.
 
-    ``scores`` must also hold the Weight of Evidence. Returns the importance.
+    ``scores`` must also hold the Weight of Evidence. Returns the importance, and the background
+    over all of train from which it is measured.
     """
-    train, test = sample(scores, TRAIN), sample(scores, TEST)
-    if policy.background_rows is not None:
-        train = draw_rows(train, dataset.key, policy.background_rows, policy.seed)
-    background = explanation.fit_background(train, card)
+    background = explanation.fit_background(sample(scores, TRAIN), card)
 
     def write_examples() -> None:
+        test = sample(scores, TEST)
         examples = explanation.explain_examples(test, card, background, dataset.key, dataset.label)
         out.write_report("example_reasons", examples, "example", "reason_rank")
 
-    importance = explanation.feature_importance(test, card, background)
+    held_out = sample(scores, *holdouts)
+    importance = explanation.feature_importance(held_out, card, background, [SAMPLE])
     importance, _ = concurrently(
         out.spark,
-        partial(out.keep_report, "importance", importance, "importance_rank"),
+        partial(out.keep_report, "importance", importance, SAMPLE, "importance_rank"),
         write_examples,
     )
-    return importance
+    return importance, background
 
 
 def challenge(
-    scores: DataFrame, dataset: Dataset, out: Folder, settings: Boosting = STANDARD_BOOSTING
+    scores: DataFrame,
+    dataset: Dataset,
+    out: Folder,
+    settings: Boosting = STANDARD_BOOSTING,
+    holdouts: Sequence[str] = (TEST,),
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit and save boosted trees on train, and compare them with the scorecard on test.
+    """Fit and save boosted trees on train, and compare them with the scorecard on each holdout.
 
-    Returns the test rows with both probabilities, and the comparison.
+    Returns the held-out rows with both probabilities, and the comparison.
     """
     model = fit_challenger(sample(scores, TRAIN), dataset, settings)
-    both = apply_challenger(sample(scores, TEST), model)
-    test = out.write_table("test_scores", both.select(dataset.key, dataset.label, *RIVALS.values()))
+    both = apply_challenger(sample(scores, *holdouts), model)
+    columns = [dataset.key, SAMPLE, dataset.label, *RIVALS.values()]
+    held_out = out.write_table("holdout_scores", both.select(columns))
+
+    def compare(name: str) -> DataFrame:
+        compared = discrimination.compare_models(sample(held_out, name), RIVALS, dataset.label)
+        return compared.select(F.lit(name).alias(SAMPLE), "*")
 
     def write_comparison() -> DataFrame:
-        comparison = discrimination.compare_models(test, RIVALS, dataset.label)
-        return out.keep_report("comparison", comparison, F.desc("model_name"))
+        comparison = reduce(DataFrame.union, map(compare, holdouts))
+        return out.keep_report("comparison", comparison, SAMPLE, F.desc("model_name"))
 
     def write_curves() -> None:
-        out.write_table("roc_curves", discrimination.roc_curves(test, RIVALS, dataset.label))
+        curves = discrimination.roc_curves(held_out, RIVALS, dataset.label, [SAMPLE])
+        out.write_table("roc_curves", curves)
 
     comparison, *_ = concurrently(
         out.spark,
@@ -144,4 +162,4 @@ def challenge(
         write_curves,
         lambda: model.write().overwrite().save(out.path_of(CHALLENGER_MODEL)),
     )
-    return test, comparison
+    return held_out, comparison

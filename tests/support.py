@@ -1,6 +1,8 @@
 """Helpers for building test tables and comparing results."""
 
 import math
+import os
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,6 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 GROWING_TABLES = (
@@ -46,10 +49,28 @@ def derive_tables(source: str, target: Path, **replacements: str | None) -> str:
     return str(target)
 
 
-def deliver(rows: pa.Table, folder: Path) -> None:
-    """Add one more file to a table's folder."""
+def deliver(rows: pa.Table, folder: Path, days_old: int = 0) -> None:
+    """Add one more file to a table's folder, as if it had been written some days ago."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, file)
+    backdate(file, days_old)
+
+
+def backdate(file: Path, days: int) -> None:
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
+def counted(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, each adding 1 to an accumulator whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
 
 
 def write_extracts(source: str, folder: Path, where: str = "true", line_end: str = "\n") -> str:
@@ -65,13 +86,14 @@ def write_extracts(source: str, folder: Path, where: str = "true", line_end: str
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Session settings that hold within a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def read_report(folder: Path) -> pd.DataFrame:

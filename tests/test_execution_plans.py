@@ -8,8 +8,11 @@ from riskcard.cluster import COMPILER_LIMIT
 from riskcard.operators import records
 from riskcard.operators.scoring import score
 from riskcard.plans import binning, explanation, monitoring, preparation, scoring, validation
-from riskcard.plans.lender import Lender
-from tests.support import settings
+from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender, quality_rules
+from riskcard.sources.folder import Folder
+from riskcard.workflow.ingestion import ingest, profile
+from riskcard.workflow.review import validate
+from tests.support import counted, settings
 
 
 @pytest.fixture(autouse=True)
@@ -59,6 +62,24 @@ def test_forms_are_deduplicated_by_one_hash_aggregation(spark, tiny, plan_of, jo
     assert "remark" not in plan
 
 
+@pytest.mark.parametrize(
+    ("table", "n_scans", "step"),
+    [
+        ("source_lines", 2, lambda rows, out: ingest(rows, EXTRACT_COLUMNS, out)),
+        ("borrowers", 4, lambda rows, out: profile(rows, BORROWERS, quality_rules(), ["age"], out)),
+        ("account_scores", 4, lambda rows, out: validate(rows, "bad", ["utilization"], out)),
+    ],
+)
+def test_a_step_shares_its_scans(spark, medium, tmp_path, table, n_scans, step):
+    rows, n_read = Lender(spark, medium).table(table), spark.sparkContext.accumulator(0)
+    step(counted(rows, n_read), Folder(spark, str(tmp_path))).count()
+    assert n_read.value == n_scans * rows.count()
+
+
+def test_all_stored_models_are_applied_in_one_scan(spark, tiny, plan_of):
+    assert operators(plan_of(scoring.model_roundtrip(spark, tiny))).count("Scan") == 1
+
+
 def test_the_sample_filter_and_the_columns_reach_the_scan(spark, tiny, plan_of):
     plan = plan_of(validation.calibration_table(spark, tiny))
     assert "EqualTo(sample_name,test)" in plan

@@ -14,24 +14,35 @@ from riskcard.errors import MissingInputError
 from riskcard.operators.frames import local_frame
 from riskcard.operators.records import latest_by
 from riskcard.plans import ingestion_sql, monitoring, monitoring_sql, outcomes, outcomes_sql
-from riskcard.plans.lender import FEATURE_NAMES
+from riskcard.plans.lender import FEATURE_NAMES, account_states
+from riskcard.sources import arrivals
+from riskcard.sources.extracts import accepted_rows
 from riskcard.sources.folder import Folder
 from riskcard.streaming import feeds, ingestion, scoring, scoring_sql
 from riskcard.streaming import monitoring as live
 from riskcard.streaming import monitoring_sql as live_sql
-from tests.support import assert_matches_sql, deliver, derive_tables, run_sql, write_extracts
+from tests.support import (
+    assert_matches_sql,
+    backdate,
+    counted,
+    deliver,
+    derive_tables,
+    run_sql,
+    write_extracts,
+)
 
 FEEDS = ("applicant_forms", "decisions", "outcomes")
 
 
 def deliveries(source: str, target: Path):
-    """Fill the feeds in three random portions, each overlapping the one before."""
+    """Fill the feeds in three overlapping portions, each in files a month older than the last."""
     derive_tables(source, target, **dict.fromkeys(FEEDS))
     tables = {name: run_sql(source, f"FROM {name} ORDER BY ALL") for name in FEEDS}
-    for start, end in (0, 0.4), (0.3, 0.7), (0.6, 1):
+    for start, end, days_old in (0, 0.4, 0), (0.3, 0.7, 30), (0.6, 1, 60):
         for seed, (name, table) in enumerate(tables.items()):
             draw = np.random.default_rng(seed).random(table.num_rows)
-            deliver(table.filter((start <= draw) & (draw < end)), target / f"{name}.parquet")
+            portion = table.filter((start <= draw) & (draw < end))
+            deliver(portion, target / f"{name}.parquet", days_old)
         yield str(target)
 
 
@@ -56,7 +67,7 @@ def stop_before_progress_is_saved(stream, write_batch, *rest):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_survives_restarts_and_a_replayed_batch(spark, awkward, tmp_path, job, definition):
+def test_a_stream_survives_replays_and_takes_old_files(spark, awkward, tmp_path, job, definition):
     portions, out = deliveries(awkward, tmp_path / "tables"), tmp_path / "out"
     job(spark, next(portions), out)
     with pytest.MonkeyPatch.context() as patch:
@@ -97,11 +108,12 @@ def test_a_baseline_that_a_stop_cut_short_is_fitted_again(spark, tiny, tmp_path)
     assert_matches_sql(monthly, tiny, live_sql.STREAM_SCORE_PSI)
 
 
-def test_the_journal_gives_a_replay_the_same_past_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(feeds, "BATCHES_PER_SNAPSHOT", 2)
+def test_the_journal_gives_a_replay_the_same_past_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "SPANS_PER_MERGE", 2)
     newest = partial(latest_by, key="id", version="version")
     journal, known = feeds.Journal(Folder(spark, str(tmp_path)), "id", newest), {}
-    for batch, news in enumerate([{1: 5, 9: 1}, {1: 2, 4: 1}, {}, {4: 3}, {1: 6, 4: 2, 9: 0}]):
+    batches = [{1: 5, 9: 1}, {1: 2, 4: 1}, {}, {4: 3}, {1: 6, 4: 2}, {4: 7}, {1: 1, 4: 8, 9: 0}]
+    for batch, news in enumerate(batches):
         before = {key: known[key] for key in news if key in known}
         after = {key: max(version, known.get(key, 0)) for key, version in news.items()}
         rows = local_frame(spark, list(news.items()), "id long, version int")
@@ -109,7 +121,9 @@ def test_the_journal_gives_a_replay_the_same_past_across_snapshots(spark, tmp_pa
             states = journal.record(rows, batch)
             assert [dict(state.collect()) for state in states] == [before, after]
         known |= after
-    assert {Path(file).parent.name for file in states[0].inputFiles()} == {"snapshot-4", "entry-4"}
+    read = {Path(file).parent.name for file in states[0].inputFiles()}
+    assert read == {"batches-0-3", "batches-4-5", "batches-6-6"}
+    assert dict(journal.folder.read_table("batches-4-5").collect()) == {1: 6, 4: 7}
 
 
 def test_a_feed_without_a_declared_column_is_refused(spark, tiny, tmp_path):
@@ -126,10 +140,13 @@ def test_landed_extracts_are_loaded_once(spark, awkward, tmp_path):
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             ingestion.stream_ingest_extracts(spark, landing, out)
     write_extracts(awkward, landing, where="file_name >= 'h'")
+    for file in landing.glob("[h-z]*"):
+        backdate(file, days=30)
     files = ingestion.stream_ingest_extracts(spark, landing, out).toPandas().set_index("file_name")
 
     accepted = f"{ingestion_sql.INGEST_CSV} UNION ALL {ingestion_sql.INGEST_ARFF}"
-    assert_matches_sql(spark.read.parquet(str(out / "raw")).drop("batch"), awkward, accepted)
+    raw = accepted_rows(spark.read.parquet(str(out / "loaded")))
+    assert_matches_sql(raw.drop("batch"), awkward, accepted)
     assert files.loc["header only.csv"].tolist() == [0, 0, 0, 0]
     assert files.loc["zürich 100%.csv"].tolist() == [3, 8, 1, 1]
     assert files.loc["quoted.arff"].tolist() == [2, 6, 1, 0]
@@ -166,24 +183,37 @@ def test_merging_again_or_at_another_date_gives_the_same_outcomes(spark, awkward
     assert_matches_sql(merged, awkward, current)
 
 
-def test_a_refresh_rewrites_only_touched_months_and_can_be_rerun(spark, tiny, tmp_path):
+def test_refreshes_take_what_has_arrived_however_it_is_dated(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "FILES_PER_PORTION", 3)
+    portions, out = deliveries(awkward, tmp_path / "tables [new] 100%"), tmp_path / "out"
+    monitoring.monitoring_refresh(spark, next(portions), out)
+    *_, data_dir = portions
+    refreshed = monitoring.monitoring_refresh(spark, data_dir, out)
+    assert_matches_sql(refreshed, awkward, monitoring_sql.MONITORING_REFRESH)
+    repeated = monitoring.monitoring_refresh(spark, data_dir, out)
+    assert sorted(repeated.inputFiles()) == sorted(refreshed.inputFiles())
+
+
+def test_a_small_refresh_handles_one_month_and_can_be_rerun(spark, tiny, tmp_path, monkeypatch):
     def files() -> set[Path]:
-        return set((tmp_path / "out" / "monthly").glob("*/*.parquet"))
+        return set((out / "monthly").glob("*/*.parquet"))
 
     def fail(*_):
         raise OSError("stopped by the test")
 
-    data_dir = derive_tables(tiny, tmp_path / "tables")
-    monitoring.monitoring_refresh(spark, data_dir, tmp_path / "out")
+    data_dir, out = derive_tables(tiny, tmp_path / "tables"), tmp_path / "out"
+    sizes = [row.n_rows for row in monitoring.monitoring_refresh(spark, data_dir, out).collect()]
     before = files()
-    late = """SELECT min(application_id) AS application_id, TIMESTAMP '2031-01-01' AS reported_at,
-              1 AS bad FROM decisions WHERE pd IS NOT NULL"""
+    late = """SELECT min(application_id) AS application_id, TIMESTAMP '2023-06-01' AS reported_at,
+              1 AS bad FROM decisions ANTI JOIN outcomes USING (application_id) WHERE pd > 0"""
     deliver(run_sql(tiny, late), tmp_path / "tables" / "outcomes.parquet")
 
-    options = {"out_dir": tmp_path / "out", "since": date(2031, 1, 1)}
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "replace_partitions", fail)
-        monitoring.monitoring_refresh(spark, data_dir, **options)
-    refreshed = monitoring.monitoring_refresh(spark, data_dir, **options)
+        monitoring.monitoring_refresh(spark, data_dir, out)
+    n_read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(monitoring, "account_states", lambda r: account_states(counted(r, n_read)))
+    refreshed = monitoring.monitoring_refresh(spark, data_dir, out)
     assert_matches_sql(refreshed, data_dir, monitoring_sql.MONITORING_REFRESH)
     assert len(before - files()) == len(files() - before) == 1
+    assert 0 < n_read.value < 3 * max(sizes) < sum(sizes) / 4

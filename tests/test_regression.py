@@ -11,7 +11,7 @@ from riskcard.errors import FitError, NoFeatureSurvivedError
 from riskcard.operators.regression import design_of
 from riskcard.operators.selection import eliminate
 from riskcard.plans import binning_sql, lender_sql, modelling, outcomes
-from riskcard.plans.lender import FEATURE_NAMES
+from riskcard.plans.lender import FEATURE_NAMES, Lender
 from riskcard.sources.bundles import load_bundle
 from riskcard.sources.folder import Folder
 from tests import brute_force
@@ -96,9 +96,9 @@ def test_each_kind_of_removal_is_logged(spark):
     )
     selection = eliminate(design)
     assert [(entry.step, entry.feature, entry.decision) for entry in selection.removals] == [
-        (1, "twin", "collinear"),
-        (2, "leak", "separating"),
-        (3, "flat", "constant"),
+        (1, "flat", "constant"),
+        (2, "twin", "collinear"),
+        (3, "leak", "separating"),
         (4, "noise", "not significant"),
         (5, "reverse", "wrong sign"),
     ]
@@ -109,6 +109,38 @@ def test_each_kind_of_removal_is_logged(spark):
         design.fit(["good"], max_iterations=2)
 
 
+def test_a_refit_shuffles_nothing(spark):
+    random = np.random.default_rng(7)
+    a, b, c = random.integers(-1, 2, (3, 500))
+    design = design_from(spark, draw(random, -a - b), a=a, b=b, c=c)
+    design.fit(["a", "b", "c"])
+    next_shuffle_id = spark.sparkContext._jsc.sc().newShuffleId
+    before = next_shuffle_id()
+    design.fit(["a", "b"])
+    assert next_shuffle_id() == before + 1
+
+
+@pytest.mark.parametrize("tables", ["small", "degenerate"])
+def test_the_age_blind_refit_is_two_plain_fits(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = encoded_borrowers(data_dir).set_index("borrower_id")
+    train, test = rows[rows.is_train], rows[~rows.is_train]
+    groups = (brute_force.cleaned_borrowers(data_dir).age[test.index] // 10 * 10).fillna(-1)
+    selected = Lender(spark, data_dir).scorecard().selected_names
+    review = modelling.age_blind_refit(spark, data_dir).toPandas().fillna({"age_from": -1})
+    assert set(review.model_name) == {"with_age", "without_age"}
+    for model_name, found in review.sort_values("age_from").groupby("model_name"):
+        names = [name for name in selected if name != "age" or model_name == "with_age"]
+        beta, _ = brute_force.logistic_fit(train[names], train.bad)
+        terms = (slope * test[name] for slope, name in zip(beta[1:], names, strict=True))
+        odds = np.exp(sum(terms, pd.Series(beta[0], test.index)))
+        scored = test.assign(pd=odds / (1 + odds), high_risk=odds > 4 / 50).groupby(groups)
+        assert found.set_index("age_from").n_rows.to_dict() == scored.size().to_dict()
+        assert np.allclose(found.iloc[:, 3:6], scored[["pd", "bad", "high_risk"]].mean())
+        auc = brute_force.auc(odds, test.bad) if test.bad.any() else np.nan
+        assert np.allclose(found.test_auc, auc, equal_nan=True)
+
+
 def test_losing_every_feature_is_an_error_that_carries_the_log(spark):
     design = design_from(spark, [0, 1, 0, 1], flat=[1, 1, 1, 1], noise=[0, 0, 1, 1])
     with pytest.raises(NoFeatureSurvivedError, match="flat: constant; noise: not significant"):

@@ -84,15 +84,6 @@ def test_explanations_need_both_samples(spark, tiny, tmp_path, kept):
     assert explanation.exemplar_reasons(spark, data_dir).isEmpty()
 
 
-def test_a_drawn_background_comes_close_to_all_of_train(spark, small):
-    def importance(**options) -> dict[str, float]:
-        ranking = explanation.explain_model(spark, small, **options)
-        return dict(ranking.select("feature", "mean_attribution").collect())
-
-    drawn, whole = importance(background_rows=1000), importance()
-    assert drawn != pytest.approx(whole) and drawn == pytest.approx(whole, abs=0.1)
-
-
 def test_points_are_printed_half_to_even(spark):
     binner = replace(BINNER, woes=(2.5, 3.5))
     one_point_per_unit = Scaling(base_score=0.0, base_odds=1.0, pdo=math.log(2))

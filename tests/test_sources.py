@@ -17,6 +17,7 @@ from riskcard.sources import extracts
 from riskcard.sources.folder import Folder
 from riskcard.sources.keyed_table import KeyedTable
 from riskcard.sources.text_files import read_lines
+from riskcard.streaming.ingestion import stream_ingest_extracts
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -33,7 +34,9 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, awkward
     write_extracts(awkward, tmp_path)
     (tmp_path / "notes.txt").write_text("not an extract")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert_matches_sql(read_lines(spark, str(tmp_path)), awkward, "FROM source_lines")
+        with read_lines(spark, str(tmp_path)) as lines:
+            assert_matches_sql(lines, awkward, "FROM source_lines")
+    assert not Folder(spark, cluster.shared_folder(spark)).matching("lines-*")
 
 
 def test_a_folder_of_files_loads_like_the_table_of_lines(spark, awkward, tmp_path):
@@ -44,12 +47,22 @@ def test_a_folder_of_files_loads_like_the_table_of_lines(spark, awkward, tmp_pat
     rejected = f"""SELECT file_name, line_no, reason, line_text
                    FROM {ingestion_sql.PARSED_LINES} JOIN source_lines USING (file_name, line_no)
                    WHERE reason IS NOT NULL AND file_name LIKE '%.csv'"""
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / "quarantine")), awkward, rejected)
+    written = spark.read.parquet(str(tmp_path / "out" / "loaded"))
+    assert_matches_sql(extracts.rejected_lines(written), awkward, rejected)
+
+
+def test_extracts_that_spark_would_hide_are_named(spark, tiny, tmp_path):
+    for name in "plain.csv", "_x.csv", ".y.csv", "_SUCCESS":
+        (tmp_path / name).write_text("bad")
+    with pytest.raises(InvalidInputError, match=r": \.y\.csv, _x\.csv$"):
+        ingestion.ingest_csv(spark, tiny, extracts_dir=tmp_path)
+    with pytest.raises(InvalidInputError, match=r": \.y\.csv, _x\.csv$"):
+        stream_ingest_extracts(spark, tmp_path)
 
 
 def test_the_training_csv_has_a_header_with_the_label_before_the_features(spark, tiny, tmp_path):
     converted = ingestion.ingest_arff(spark, tiny, tmp_path)
-    written = pd.concat(map(pd.read_csv, (tmp_path / "raw").glob("*.csv")))
+    written = pd.concat(map(pd.read_csv, (tmp_path / "training").glob("*.csv")))
     assert list(written.columns[:4]) == ["file_name", "line_no", "bad", "utilization"]
     assert len(written) == converted.count()
 
@@ -57,7 +70,7 @@ def test_the_training_csv_has_a_header_with_the_label_before_the_features(spark,
 @pytest.mark.parametrize(("name", "message"), [("absent", "does not exist"), ("", "no .csv")])
 def test_a_missing_or_empty_folder_of_extracts_is_an_error(spark, tmp_path, name, message):
     with pytest.raises(MissingInputError, match=message):
-        read_lines(spark, str(tmp_path / name))
+        ingestion.ingest_csv(spark, tmp_path, extracts_dir=tmp_path / name)
 
 
 def test_too_many_layouts_to_broadcast_are_joined_in_chunks(spark, awkward, monkeypatch):
@@ -77,6 +90,14 @@ def test_a_plain_csv_table_stands_in_for_parquet(spark, tiny, tmp_path):
     assert_same_rows(from_csv.select(columns).toArrow(), from_parquet.select(columns).toArrow())
 
 
+def test_a_large_csv_table_is_split_over_tasks(spark, tiny, tmp_path):
+    run_sql(tiny, "FROM outcomes").to_pandas().to_csv(tmp_path / "outcomes.csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        reports = Lender(spark, tmp_path).table("outcomes")
+        assert reports.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_matches_sql(reports, tiny, "FROM outcomes")
+
+
 def test_a_job_refuses_a_folder_that_holds_other_files(spark, tiny, tmp_path):
     (tmp_path / "raw").write_text("someone else's work")
     with pytest.raises(InvalidInputError, match="did not write"):
@@ -101,15 +122,32 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, table):
     for rows in batches:
         table.upsert(local_frame(spark, rows, VERSIONED))
     assert contents(table) == {1: "new", 2: None, 3: "x"}
-    assert table.folder.read_parts(table.folder.matching("*-snapshot")[-1:], VERSIONED).count() == 3
+    table.compact()
+    assert table.read_unmerged().count() == 3
     table.upsert(local_frame(spark, batches[0], VERSIONED))
     assert contents(table) == {1: "new", 2: None, 3: "x"}
 
 
+def test_merging_small_changes_leaves_the_bulk_of_the_table_alone(spark, table):
+    def live_parts() -> list[str]:
+        return sorted({file.split("/")[-2] for file in table.read_unmerged().inputFiles()})
+
+    bulk = spark.range(20_000).selectExpr("id", "1 AS version", "md5(string(id)) AS note")
+    table.upsert(bulk)
+    for version in 2, 3, 4:
+        table.upsert(local_frame(spark, [(7, version, "small")], VERSIONED))
+    assert live_parts() == ["0000000001-since-0000000001", "0000000005-since-0000000002"]
+    assert table.read_unmerged().count() == 20_001 and contents(table)[7] == "small"
+
+    table.upsert(bulk.selectExpr("id", "5 AS version", "sha1(note) AS note"))
+    assert live_parts() == ["0000000007-since-0000000001"]
+    assert table.read().where("version = 5").count() == table.read_unmerged().count() == 20_000
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, table, tmp_path):
     table.upsert(local_frame(spark, [(1, 1, "kept")], VERSIONED))
     unfinished = pa.table({"id": [1], "version": pa.array([9], pa.int32()), "note": ["half done"]})
-    deliver(unfinished, tmp_path / "table [1]" / "0000000002-changes")
+    deliver(unfinished, tmp_path / "table [1]" / "0000000002-since-0000000002")
     assert contents(table) == {1: "kept"}
     table.upsert(local_frame(spark, [(1, 2, "rerun")], VERSIONED))
     assert contents(table) == {1: "rerun"}

@@ -64,6 +64,7 @@ DEFINITIONS = {
     scoring.risk_band_mix: scoring_sql.RISK_BAND_MIX,
     scoring.rescore_band_migration: scoring_sql.RESCORE_BAND_MIGRATION,
     explanation.reason_codes: explanation_sql.REASON_CODES,
+    explanation.reasons_from_points: explanation_sql.REASONS_FROM_POINTS,
     explanation.adverse_reason_review: explanation_sql.ADVERSE_REASON_REVIEW,
     explanation.explain_model: explanation_sql.EXPLAIN_MODEL,
     explanation.linear_attributions: explanation_sql.LINEAR_ATTRIBUTIONS,

@@ -2,7 +2,9 @@
 
 import json
 import math
+from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,19 +14,20 @@ from pyspark.sql import functions as F
 
 from riskcard import BinRules, Dataset, Policy, Scaling, ScorecardEstimator, build_scorecard
 from riskcard.cli import main
+from riskcard.cluster import concurrently
 from riskcard.errors import MissingInputError, NoFeatureSurvivedError
 from riskcard.operators.challenger import Boosting, apply_challenger, fit_challenger
 from riskcard.operators.cleaning import apply_caps
 from riskcard.operators.scoring import score
 from riskcard.operators.splitting import sample
 from riskcard.plans import ingestion_sql, loans, modelling
-from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender
+from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender, quality_rules
 from riskcard.sources.bundles import load_bundle
 from riskcard.sources.folder import Folder
 from riskcard.workflow.project import STAGES, Project
 from riskcard.workflow.summary import SECTIONS
 from tests import brute_force
-from tests.support import assert_same_rows, derive_tables, read_report
+from tests.support import assert_same_rows, derive_tables, read_report, settings
 
 
 def assert_scorecard_laws(scores: pd.DataFrame, label: str) -> None:
@@ -84,6 +87,15 @@ def test_any_table_can_be_modelled_and_a_hopeless_one_fails_with_its_log(spark):
         build_scorecard(rows, "case", "defaulted", ["value"])
 
 
+def test_infinite_values_are_missing(spark, tiny):
+    def card_with(ratio: float | None):
+        debt = F.when(F.col("borrower_id") % 20 == 0, ratio).otherwise(F.col("debt_ratio"))
+        raw = Lender(spark, tiny).table("borrowers").withColumn("debt_ratio", debt)
+        return build_scorecard(raw, "borrower_id", "bad", BORROWERS.features[:4:3])[0]
+
+    assert card_with(math.inf) == card_with(None)
+
+
 def test_a_policy_sets_the_split_the_bins_and_the_scale(spark, tiny):
     policy = Policy(
         test_share=Fraction(1, 10),
@@ -121,6 +133,39 @@ def test_the_loan_scorecard_holds_up_on_later_vintages(spark, medium, tmp_path):
     assert not set(pd.read_parquet(tmp_path / "samples").columns) & set(loans.LEAKING_NUMBERS)
 
 
+def test_loan_attributions_follow_from_the_train_loans_in_each_bin(spark, small, tmp_path):
+    scores = loans.loan_scorecard_out_of_time(spark, small).toPandas().set_index("loan_id")
+    parts = loans.loan_explain_out_of_time(spark, small, tmp_path).toPandas()
+    book = brute_force.table(small, "SELECT DISTINCT * FROM loans").set_index("loan_id")
+    train = scores[scores.sample_name == "train"].join(book)
+    later = scores.drop(train.index).sort_index()
+
+    by_loan = parts.sort_values("reason_rank").groupby("loan_id")
+    assert len(parts) == len(later) * parts.feature.nunique() and (parts.coefficient < 0).all()
+    assert by_loan.pd.first().equals(later.pd)
+    log_odds = by_loan.base_value.first() + by_loan.attribution.sum()
+    assert np.allclose(log_odds, np.log(later.pd / (1 - later.pd)))
+    assert by_loan.attribution.agg(lambda own: own.abs().is_monotonic_decreasing).all()
+
+    for feature, own in parts.groupby("feature"):
+        woes = pd.Series(0.0, train.index)
+        for (low, high), members in own.groupby(["lower_bound", "upper_bound"], dropna=False):
+            values = book[feature]
+            inside = values.notna() & ~(values < low) & ~(values >= high)
+            inside = values.isna() if pd.isna(low) and pd.isna(high) else inside
+            assert inside[members.loan_id].all()
+            goods, bads = inside[train.index].groupby(train.default_target).mean()
+            woes[inside] = woe = math.log(goods / bads) if goods and bads else 0.0
+            assert np.allclose(members.woe, woe)
+        assert np.allclose(own.attribution, own.coefficient * (own.woe - woes.mean()))
+
+    importance = read_report(tmp_path / "importance").set_index(["sample_name", "feature"])
+    means = parts.groupby(["sample_name", "feature"]).attribution.mean()
+    assert importance.mean_attribution.to_dict() == pytest.approx(means.to_dict())
+    examples = read_report(tmp_path / "example_reasons")
+    assert examples.pd.max() == later.pd[later.sample_name == "test"].max()
+
+
 def test_loans_are_written_to_exactly_one_sample_by_age(spark, awkward, tmp_path):
     vintages = loans.loan_vintage_split(spark, awkward, tmp_path / "out").toPandas()
     written = pd.read_parquet(tmp_path / "out" / "samples")
@@ -147,44 +192,84 @@ def test_the_regime_aware_scorecard_finds_a_planted_regime(spark, small, tmp_pat
     assert "debt_amount" in card.selected_names
 
 
+@pytest.fixture(scope="module")
+def challengers(spark, small, medium, tmp_path_factory) -> dict:
+    """The result and folder of three full-size challenger jobs, which are run side by side."""
+    runs = {
+        "small": (modelling.challenge_champion, small),
+        "medium": (modelling.challenge_champion, medium),
+        "loans": (loans.loan_challenger_out_of_time, medium),
+    }
+    folders = {name: tmp_path_factory.mktemp(name) for name in runs}
+    jobs = [partial(job, spark, data_dir, folders[name]) for name, (job, data_dir) in runs.items()]
+    results = zip(runs, concurrently(spark, *jobs), strict=True)
+    return {name: (result.toPandas(), folders[name]) for name, result in results}
+
+
+@pytest.mark.slow
+def test_with_more_rows_the_challenger_comes_closer_still(challengers):
+    test, _ = challengers["medium"]
+    champion = brute_force.auc(test.champion_pd, test.bad)
+    assert brute_force.auc(test.challenger_pd, test.bad) >= champion - 0.02
+
+
 @pytest.mark.slow
-def test_the_challenger_comes_close_to_the_champion_and_can_be_reloaded(spark, small, tmp_path):
-    test = modelling.challenge_champion(spark, small, tmp_path).toPandas().set_index("borrower_id")
+def test_the_loan_challenger_holds_up_in_each_later_sample(challengers):
+    later, folder = challengers["loans"]
+    assert later.loan_id.is_unique and later.challenger_pd.between(0, 1).all()
+    gains = read_report(folder / "comparison").set_index(["sample_name", "model_name"]).auc_gain
+    for name in loans.LATER_SAMPLES:
+        own = later[later.sample_name == name]
+        champion = brute_force.auc(own.champion_pd, own.default_target)
+        gain = brute_force.auc(own.challenger_pd, own.default_target) - champion
+        assert gain >= -0.04 and gains[name, "challenger"] == pytest.approx(gain)
+    curves = pd.read_parquet(folder / "roc_curves")
+    assert curves.groupby(["sample_name", "model_name"]).tpr.max().tolist() == [1] * 4
+
+
+@pytest.mark.slow
+def test_the_challenger_comes_close_to_the_champion_and_can_be_reloaded(spark, small, challengers):
+    test, folder = challengers["small"]
+    test = test.set_index("borrower_id")
     champion = brute_force.auc(test.champion_pd, test.bad)
     challenger = brute_force.auc(test.challenger_pd, test.bad)
     assert test.challenger_pd.between(0, 1).all() and challenger >= champion - 0.07
-    gains = read_report(tmp_path / "comparison").set_index("model_name").auc_gain
+    gains = read_report(folder / "comparison").set_index("model_name").auc_gain
     assert gains.to_dict() == pytest.approx({"champion": 0, "challenger": challenger - champion})
-    curves = pd.read_parquet(tmp_path / "roc_curves")
+    curves = pd.read_parquet(folder / "roc_curves")
     assert curves.groupby("model_name").tpr.max().tolist() == [1, 1]
 
-    model = PipelineModel.load(str(tmp_path / "challenger_model"))
+    model = PipelineModel.load(str(folder / "challenger_model"))
     lender = Lender(spark, small)
     again = apply_challenger(apply_caps(lender.borrowers(), lender.scorecard().caps), model)
     predictions = dict(again.select("borrower_id", "challenger_pd").collect())
     assert predictions.items() >= test.challenger_pd.to_dict().items()
 
 
-def test_the_challenger_does_not_depend_on_the_order_of_the_rows(spark, awkward):
-    borrowers = Lender(spark, awkward).borrowers()
-    predictions = [
-        apply_challenger(borrowers, fit_challenger(rows, BORROWERS, Boosting(trees=4))).toArrow()
-        for rows in (borrowers, borrowers.repartition(5).sortWithinPartitions("age"))
-    ]
+def test_the_challenger_depends_neither_on_row_order_nor_on_the_session(spark, medium):
+    borrowers, predictions = Lender(spark, medium).borrowers(), []
+    reordered = borrowers.repartition(5).sortWithinPartitions("age")
+    for partitions, rows in (4, borrowers), (8, reordered):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            model = fit_challenger(sample(rows, "train"), BORROWERS, Boosting(trees=4))
+        predicted = apply_challenger(sample(borrowers, "test"), model)
+        predictions.append(predicted.select("borrower_id", "challenger_pd").toArrow())
     assert_same_rows(*predictions)
 
 
-def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
-    def runs() -> dict[str, str]:
-        receipts = tmp_path.glob("*/_stage.json")
-        return {path.parent.name: json.loads(path.read_text()).get("run") for path in receipts}
+def runs_in(folder) -> dict[str, str]:
+    receipts = folder.glob("*/_stage.json")
+    return {path.parent.name: json.loads(path.read_text()).get("run") for path in receipts}
 
+
+def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
     lender = Lender(spark, small)
     project = Project(
-        source=lender.lines(".arff"),
+        source=lender.table("source_lines").where("file_name LIKE '%.arff'"),
         columns=EXTRACT_COLUMNS,
         dataset=lender.dataset(),
         folder=Folder.for_output(spark, tmp_path, "run_all_stages"),
+        quality_rules=quality_rules(),
         policy=Policy(boosting=Boosting(trees=4)),
     )
     with pytest.raises(MissingInputError, match="run stage ingest first"):
@@ -194,9 +279,9 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
     with pytest.raises(MissingInputError, match="run stage fit first"):
         project.run("validate")
 
-    earlier = runs()
+    earlier = runs_in(tmp_path)
     progress = project.run_all().toPandas().set_index("stage")
-    assert runs().items() >= earlier.items()
+    assert runs_in(tmp_path).items() >= earlier.items()
     raw = brute_force.table(small, ingestion_sql.INGEST_ARFF)
     kept = sum(~(raw.age <= 0))
     test = math.ceil(kept / 4)
@@ -216,18 +301,33 @@ def test_a_project_resumes_where_it_stopped(spark, small, tmp_path):
     assert reopened == {"validate", "calibrate", "explain", "challenge"}
 
 
-def test_a_project_takes_any_table_and_sums_up_its_reports(spark, small, tmp_path):
+def test_a_project_sums_up_any_table_and_notices_changes(spark, small, tmp_path):
     book = loans.prepare_loans(spark, small)
     dataset = Dataset.of(loans.KEY, loans.LABEL, ["interest_rate", "employment_years"])
     folder = Folder.for_output(spark, tmp_path, "loans")
-    progress = Project(book, dataset, folder, policy=Policy(boosting=Boosting(trees=2))).run_all()
-    stages = {row.stage: row for row in progress.collect()}
+    project = Project(book, dataset, folder, policy=Policy(boosting=Boosting(trees=2)))
+    stages = {row.stage: row for row in project.run_all().collect()}
     assert list(stages) == list(STAGES) and stages["scale"].n_rows == book.count()
 
     _, *sections = (tmp_path / "summary.md").read_text().split("\n## ")
     assert [section.splitlines()[0] for section in sections] == list(SECTIONS)
     assert f"| {stages['validate'].test_auc:.6g} |" in sections[0]
 
+    def reopened_by(**changes) -> set[str]:
+        changed = replace(project, policy=replace(project.policy, **changes))
+        return set(STAGES) - {row.stage for row in changed.progress().collect()}
+
+    assert reopened_by(boosting=Boosting(trees=3)) == {"challenge"}
+    assert reopened_by(seed=1) == set(STAGES) - {"ingest", "profile"}
+
+    earlier = runs_in(tmp_path)
+    replace(project, source=book.repartition(3)).run_all()
+    assert runs_in(tmp_path) == earlier
+    smaller = book.where("loan_id % 3 > 0")
+    stages = {row.stage: row for row in replace(project, source=smaller).run_all().collect()}
+    assert stages["scale"].n_rows == smaller.count()
+    assert not runs_in(tmp_path).items() & earlier.items()
+
 
 def test_the_command_line_runs_a_job_with_its_options(spark, tiny, tmp_path, capsys):
     main(["merge_outcomes", tiny, f"--out-dir={tmp_path}", "--since=2000-01-01", "--show=3"])
