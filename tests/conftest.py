@@ -27,18 +27,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny(data_root) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def small(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def medium(data_root) -> str:
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
