@@ -5,8 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,31 +17,43 @@ from riskcard.errors import RiskcardError
 
 _CONVERTERS = {int: int, int | None: int, float: float, date: date.fromisoformat}
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made job: the public functions that take a session and a data folder."""
+
+def jobs() -> dict[str, Job]:
+    """Every ready-made scorecard job."""
+    return jobs_in(
+        importlib.import_module(listed.name)
+        for package in (plans, streaming)
+        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not listed.name.endswith("_sql")
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of some modules that need just a session and a data folder."""
     found = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            needed = [option.name for option in parameters if option.default is option.empty]
+            if not name.startswith("_") and needed == ["spark", "data_dir"]:
+                found[name] = function
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A subcommand for each job, whose options are the job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="riskcard", description="Run a scorecard job on Spark.")
+    parser = argparse.ArgumentParser(prog="riskcard", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save", help="a new folder to write the whole result to, as Parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -50,14 +63,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the first rows of its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, rows_to_show = arguments.pop("job"), arguments.pop("show")
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, and save its result or print the first rows."""
+    arguments = vars(build_parser(available or jobs()).parse_args(argv))
+    job, rows_to_show, target = map(arguments.pop, ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskcard").setLevel(logging.INFO)
     spark = session_builder(f"riskcard {job.__name__}").getOrCreate()
     try:
-        job(spark, **arguments).show(rows_to_show, truncate=False)
+        result = job(spark, **arguments)
+        if target:
+            result.write.parquet(target)
+        else:
+            result.show(rows_to_show, truncate=False)
     except RiskcardError as error:
         raise SystemExit(f"riskcard: {error}") from error
