@@ -9,7 +9,6 @@ out of the shuffle, and how many are looked up changes no score.
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import checkpoint
 from riskcard.llm.frames import most_frequent, unused_names
 from riskcard.llm.texts import NOT_SPACE, Texts, in_blocks, utf8, with_text_fields
+from riskcard.llm.workers import once_per_worker
 
 # A task holds at most this many codes of a model, at 16 bytes each, or about as many counts.
 CODES_PER_TASK = 1 << 20
@@ -99,7 +99,8 @@ def score_texts(
     }
     sums = "struct<log10: double, n_events: long, rare: array<long>>"
     fields = ", ".join(f"{name} {sums}" for name in local_names)
-    summed = with_text_fields(docs, text_col, fields, partial(_sum_frequent, tables))
+    shared = once_per_worker(docs.sparkSession, lambda: tables)
+    summed = with_text_fields(docs, text_col, fields, lambda texts: _sum_frequent(shared(), texts))
     # The rows are numbered on their way into the checkpoint, so the numbers never change.
     summed = checkpoint(summed.drop(text_col).withColumn(row, F.monotonically_increasing_id()))
 
