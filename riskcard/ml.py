@@ -52,7 +52,7 @@ class ScorecardEstimator(Estimator[ScorecardModel], HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> ScorecardModel:
         described = Dataset.of(None, self.getLabelCol(), self._features)
-        cleaning.audit_cleaning(dataset, described).require_binary_label()
+        cleaning.require_binary_label(cleaning.audit_cleaning(dataset, described).invalid_labels)
         train = cleaning.clean_for_development(dataset, described)
         caps = cleaning.fit_caps(train, described.capped_names)
         policy = Policy(min_iv=self.getOrDefault(self.minIv))
