@@ -26,8 +26,8 @@ def parse_number(text: Column) -> Column:
 def finite_or_null(number: Column) -> Column:
     """Null in place of NaN and the infinities, as a ratio to nothing is as good as unknown."""
     number = number.cast("double")
-    # To Spark, NaN is greater than infinity.
-    return F.when(F.abs(number) < math.inf, number)
+    # Zero times a finite number adds nothing, and zero times infinity is NaN.
+    return F.nanvl(number + 0.0 * number, F.lit(None))
 
 
 def is_blank(text: Column) -> Column:

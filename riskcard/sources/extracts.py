@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
-from riskcard.functions.lookups import lookup, pick
+from riskcard.functions.lookups import lookup
 from riskcard.functions.numbers import parse_number
 
 LINES_PER_CHUNK = 1_000_000
@@ -53,17 +53,18 @@ def parse_extracts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     Headers, comments and blank lines give no row. The lines are read twice, first for the headers.
     """
     label_text = _field(F.col("label_at"))
-    numbers = F.transform("features_at", lambda position: parse_number(_field(position)))
-    is_garbled = F.zip_with(
-        "numbers", "features_at", lambda number, at: number.isNull() & ~_is_unknown(_field(at))
-    )
-    first_garbled = pick(columns.features, F.array_position(is_garbled, True).cast("int") - 1)
+    texts = [_field(F.col("features_at")[i]) for i in range(len(columns.features))]
+    numbers = F.array(*map(parse_number, texts))
+    garbled = [
+        F.when(F.col("numbers")[i].isNull() & ~_is_unknown(texts[i]), name)
+        for i, name in enumerate(columns.features)
+    ]
     reason = (
         F.when(F.isnull("header_end"), "missing header")
         .when(F.col("absent") != "", F.concat(F.lit("missing column: "), "absent"))
         .when(F.size("fields") != F.col("width"), "wrong field count")
         .when(F.isnull("label") & (_is_arff() | ~_is_unknown(label_text)), "invalid label")
-        .otherwise(F.concat(F.lit("not a number: "), first_garbled))
+        .otherwise(F.concat(F.lit("not a number: "), F.coalesce(*garbled)))
     )
     return (
         _data_lines(lines, _layouts(lines, columns))

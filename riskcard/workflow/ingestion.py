@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.operators import profiling
 from riskcard.sources.extracts import DESTINATION, ExtractColumns, accepted_rows, parse_extracts
 from riskcard.sources.folder import Folder
@@ -33,19 +33,17 @@ def profile(
 
     ``rules`` and ``long_tailed`` choose the headline findings.
     """
-    census = profiling.take_census(raw, dataset, rules)
-
-    def write_profile() -> DataFrame:
-        columns = profiling.column_profile(raw, [dataset.label, *dataset.feature_names])
-        columns = out.keep_report("column_profile", columns, "column_name")
-        findings = profiling.with_tails(census.findings, columns, long_tailed)
-        out.write_report("quality_findings", findings)
-        return columns
-
+    census, columns = concurrently(
+        out.spark,
+        lambda: profiling.take_census(raw, dataset, rules),
+        lambda: checkpoint(profiling.column_profile(raw, [dataset.label, *dataset.feature_names])),
+    )
+    findings = profiling.with_tails(census.findings, columns, long_tailed)
     sentinel_order = "column_name", "sentinel_value"
-    columns, *_ = concurrently(
+    concurrently(
         out.spark,
-        write_profile,
+        lambda: out.write_report("column_profile", columns, "column_name"),
+        lambda: out.write_report("quality_findings", findings),
         lambda: out.write_report("label_distribution", census.labels, dataset.label),
         lambda: out.write_report("sentinel_counts", census.sentinels, *sentinel_order),
     )
