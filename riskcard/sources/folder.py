@@ -141,6 +141,13 @@ class Folder:
         rows.write.parquet(self.path_of(name), mode="overwrite", partitionBy=[*partition_by])
         return self.read_table(name, rows.schema).select(rows.columns)
 
+    def create_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """``write_table`` that fails, rather than replace anything, if the name is taken."""
+        rows.write.parquet(self.path_of(name), partitionBy=[*partition_by])
+        return self.read_table(name, rows.schema)
+
     def append_table(self, name: str, rows: DataFrame) -> None:
         """Add rows to a Parquet table, which need not exist yet."""
         rows.write.parquet(self.path_of(name), mode="append")
