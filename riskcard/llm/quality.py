@@ -140,8 +140,8 @@ def ablate_rules(
 def save_ledger(
     evaluated: DataFrame, folder: Folder, rules: Sequence[Rule] = RULES, id_col: str = "doc_id"
 ) -> None:
-    """Store the ids, measures and bits without the texts, and what each bit means."""
-    folder.write_table("ledger", evaluated.select(column(id_col), *MEASURES, "failure_bits"))
+    """Store a new ledger: the ids, measures and bits, and what each bit means."""
+    folder.create_table("ledger", evaluated.select(column(id_col), *MEASURES, "failure_bits"))
     folder.write_json("rules.json", [asdict(rule) for rule in rules])
 
 

@@ -69,9 +69,9 @@ def interleave_shards(
 
 
 def write_shards(sharded: DataFrame, folder: Folder, name: str = "shards") -> DataFrame:
-    """Write a subfolder per shard, whose files, read in order of name, follow the slots."""
+    """Write a new table with a subfolder per shard, whose files by name follow the slots."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return folder.write_table(name, in_order, partition_by=["shard"])
+    return folder.create_table(name, in_order, partition_by=["shard"])
 
 
 def _rank_spans(cells: DataFrame, seed: int) -> DataFrame:
