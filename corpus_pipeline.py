@@ -70,12 +70,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to a folder's ``documents``, and return what the last one wrote.
 
     The stages' tables go to ``out_dir``, or else to a new folder under ``spark.checkpoint.dir``.
-    An empty table passes through as empty tables.
+    Those of an earlier run are never replaced. An empty table passes through as empty tables.
     """
     folder = Folder.for_output(spark, out_dir, "corpus_pipeline")
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = folder.write_table(name, stage(spark, docs, sf_dir))
+        docs = folder.create_table(name, stage(spark, docs, sf_dir))
     return docs
 
 
