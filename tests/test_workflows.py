@@ -147,17 +147,20 @@ def test_loan_attributions_follow_from_the_train_loans_in_each_bin(spark, small,
     assert np.allclose(log_odds, np.log(later.pd / (1 - later.pd)))
     assert by_loan.attribution.agg(lambda own: own.abs().is_monotonic_decreasing).all()
 
+    card = load_bundle(Folder(spark, str(tmp_path / "bundle")))
     for feature, own in parts.groupby("feature"):
-        woes = pd.Series(0.0, train.index)
-        for (low, high), members in own.groupby(["lower_bound", "upper_bound"], dropna=False):
-            values = book[feature]
-            inside = values.notna() & ~(values < low) & ~(values >= high)
-            inside = values.isna() if pd.isna(low) and pd.isna(high) else inside
-            assert inside[members.loan_id].all()
-            goods, bads = inside[train.index].groupby(train.default_target).mean()
-            woes[inside] = woe = math.log(goods / bads) if goods and bads else 0.0
-            assert np.allclose(members.woe, woe)
-        assert np.allclose(own.attribution, own.coefficient * (own.woe - woes.mean()))
+        splits, values = card.binners[feature].splits, book[feature]
+        places = pd.Series(np.searchsorted(splits, values, side="right"), book.index)
+        places[values.isna()] = len(splits) + 1
+        edges, own_places = np.array([np.nan, *splits, np.nan, np.nan]), places[own.loan_id]
+        assert np.array_equal(own.lower_bound, edges[own_places], equal_nan=True)
+        assert np.array_equal(own.upper_bound, edges[own_places + 1], equal_nan=True)
+
+        shares = pd.crosstab(places[train.index], train.default_target, normalize="columns")
+        both = shares[(shares > 0).all(axis=1)]
+        woes = places.map(np.log(both[0] / both[1])).fillna(0)
+        assert np.allclose(own.woe, woes[own.loan_id])
+        assert np.allclose(own.attribution, own.coefficient * (own.woe - woes[train.index].mean()))
 
     importance = read_report(tmp_path / "importance").set_index(["sample_name", "feature"])
     means = parts.groupby(["sample_name", "feature"]).attribution.mean()
