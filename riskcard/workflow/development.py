@@ -6,7 +6,7 @@ Everything that is fitted, from the caps to the coefficients, sees the train sam
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, collect_bounded, concurrently
@@ -14,7 +14,7 @@ from riskcard.operators import cleaning
 from riskcard.operators.binning import supervised_bins
 from riskcard.operators.discrimination import goodness_of_fit
 from riskcard.operators.evidence import collect_binners, rank_features, weigh_bins
-from riskcard.operators.frames import require_columns
+from riskcard.operators.frames import class_counts, require_columns
 from riskcard.operators.points import points_table
 from riskcard.operators.regression import Design, coefficient_table, collinearity_table, design_of
 from riskcard.operators.scoring import encode, score_cleaned, score_encoded, summarise_scores
@@ -44,31 +44,42 @@ class Champion:
 
 
 def prepare(
-    raw: DataFrame, dataset: Dataset, out: Folder, policy: Policy = STANDARD_POLICY
+    raw: DataFrame,
+    dataset: Dataset,
+    out: Folder,
+    policy: Policy = STANDARD_POLICY,
+    holdout: Column | None = None,
 ) -> tuple[DataFrame, dict[str, float]]:
     """Clean, split and cap a raw table; write the samples and a record of what was done.
 
-    Returns the samples as read back, and the caps.
+    The test rows are those that meet the condition ``holdout`` or, without one, a random share of
+    each class. Returns the samples as read back, and the caps.
     """
     require_columns(raw, [dataset.key, dataset.label, *dataset.feature_names])
     audit = cleaning.audit_cleaning(raw, dataset)
     cleaning.require_binary_label(audit.invalid_labels)
     cleaned = cleaning.clean_for_development(raw, dataset)
-    split = split_by_class(
-        cleaned, dataset.key, dataset.label, audit.class_sizes, policy.test_share, policy.seed
-    )
+    if holdout is None:
+        split = split_by_class(
+            cleaned, dataset.key, dataset.label, audit.class_sizes, policy.test_share, policy.seed
+        )
+        test = holdout_quotas(audit.class_sizes, policy.test_share)
+        method = {"test_share": float(policy.test_share), "seed": policy.seed}
+    else:
+        split = cleaned.withColumn(SAMPLE, F.when(holdout, TEST).otherwise(TRAIN))
+        test = dict(enumerate(sample(split, TEST).agg(*class_counts(dataset.label)).first()))
+        method = "given"
     caps = cleaning.fit_caps(sample(split, TRAIN), dataset.capped_names, policy.cap_level)
     columns = [dataset.key, SAMPLE, dataset.label, *dataset.feature_names]
     samples = out.write_table(SAMPLES, cleaning.apply_caps(split, caps).select(columns), [SAMPLE])
 
-    test = holdout_quotas(audit.class_sizes, policy.test_share)
     train = {label: size - test[label] for label, size in audit.class_sizes.items()}
     out.write_json(
         CLEANING,
         {
             "label": dataset.label,
             "rules": audit.measures,
-            "split": {"test_share": float(policy.test_share), "seed": policy.seed},
+            "split": method,
             "samples": {TRAIN: _size_and_rate(train), TEST: _size_and_rate(test)},
             "caps": caps,
         },

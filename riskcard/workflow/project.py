@@ -42,6 +42,7 @@ STAGES = {
 }
 
 _RECEIPT = "_stage.json"
+_HELD_OUT = "_held_out"
 
 
 class Outcome(NamedTuple):
@@ -66,6 +67,7 @@ class Project:
         columns: What to take from the extracts; None if the source is already a table.
         quality_rules: Named conditions to count in the data-quality findings.
         policy: How the scorecard and its challenger are developed.
+        holdout: The rows of a source table to test on, such as the latest; None draws them.
     """
 
     source: DataFrame
@@ -74,6 +76,11 @@ class Project:
     columns: ExtractColumns | None = None
     quality_rules: Mapping[str, Column] = field(default_factory=dict)
     policy: Policy = STANDARD_POLICY
+    holdout: Column | None = None
+
+    def __post_init__(self):
+        if self.holdout is not None and self.columns is not None:
+            raise InvalidInputError("A holdout condition needs a table as the source, not extracts")
 
     def run_all(self) -> DataFrame:
         """Run the unfinished stages, write the summary and return the ``progress``.
@@ -152,7 +159,8 @@ class Project:
         wanted = [self.dataset.key, self.dataset.label, *self.dataset.feature_names]
         wanted = wanted if self.columns is None else ["file_name", "line_no", "line_text"]
         require_columns(self.source, wanted)
-        return self.source.select(wanted)
+        flags = [] if self.holdout is None else [self.holdout.alias(_HELD_OUT)]
+        return self.source.select(*wanted, *flags)
 
     def _source_fingerprint(self) -> list[int | None]:
         """The number of rows and a hash of them, however they are stored. No two are alike."""
@@ -174,7 +182,8 @@ class Project:
         return Outcome(raw.count())
 
     def _prepare(self, out: Folder) -> Outcome:
-        samples, _ = development.prepare(self._raw(), self.dataset, out, self.policy)
+        holdout = None if self.holdout is None else F.col(_HELD_OUT)
+        samples, _ = development.prepare(self._raw(), self.dataset, out, self.policy, holdout)
         return Outcome(samples.count())
 
     def _bin(self, out: Folder) -> Outcome:

@@ -25,7 +25,7 @@ SECTIONS = {
     "Rank ordering": "validate/rank_ordering",
     "Calibration by decile": "validate/calibration",
     "Platt scaling": "calibrate/comparison",
-    "Stability between the random samples": "validate/stability",
+    "Stability between the samples": "validate/stability",
     "Bins of the selected features": "diagnose/bin_diagnostics",
     "Feature importance": "explain/importance",
     "Example reason codes": "explain/example_reasons",

@@ -326,9 +326,11 @@ def test_a_project_sums_up_any_table_and_notices_changes(spark, small, tmp_path)
     earlier = runs_in(tmp_path)
     replace(project, source=book.repartition(3)).run_all()
     assert runs_in(tmp_path) == earlier
-    smaller = book.where("loan_id % 3 > 0")
-    stages = {row.stage: row for row in replace(project, source=smaller).run_all().collect()}
-    assert stages["scale"].n_rows == smaller.count()
+    smaller, later = book.where("loan_id % 3 > 0"), F.year("issue_date") >= 2022
+    progress = replace(project, source=smaller, holdout=later).run_all()
+    sizes = {row.stage: row.n_rows for row in progress.collect()}
+    assert sizes["scale"] == smaller.count()
+    assert sizes["explain"] == sizes["challenge"] == smaller.where(later).count()
     assert not runs_in(tmp_path).items() & earlier.items()
 
 
