@@ -1,5 +1,7 @@
 """Every job that has a definition in SQL returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -31,8 +33,9 @@ from riskcard.streaming import monitoring as live_monitoring
 from riskcard.streaming import monitoring_sql as live_monitoring_sql
 from riskcard.streaming import scoring as live_scoring
 from riskcard.streaming import scoring_sql as live_scoring_sql
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
+TABLES = ("small", "awkward", "degenerate")
 DEFINITIONS = {
     ingestion.ingest_csv: ingestion_sql.INGEST_CSV,
     ingestion.ingest_arff: ingestion_sql.INGEST_ARFF,
@@ -110,11 +113,21 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward", "degenerate"])
-@pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, DEFINITIONS[job])
+@pytest.fixture(scope="module", params=DEFINITIONS)
+def runs(spark, request) -> dict:
+    """A job's result and its definition's on each set of tables, worked out side by side."""
+
+    def both(data_dir: str) -> tuple[pa.Table, pa.Table]:
+        job = request.param
+        return job(spark, data_dir).toArrow(), run_sql(data_dir, DEFINITIONS[job])
+
+    with ThreadPoolExecutor() as pool:
+        return {tables: pool.submit(both, request.getfixturevalue(tables)) for tables in TABLES}
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_job_matches_its_definition(runs, tables):
+    assert_same_rows(*runs[tables].result())
 
 
 @pytest.mark.parametrize(
