@@ -9,7 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskcard.llm.texts import NOT_SPACE, Texts, byte_class, covered, owners, with_text_fields
+from riskcard.llm.texts import (
+    MIXER,
+    NOT_SPACE,
+    Texts,
+    byte_class,
+    covered,
+    owners,
+    with_text_fields,
+)
 
 WINDOW_WORDS = 8
 MEASURES = {
@@ -43,8 +51,6 @@ _CHARACTER_CLASSES = {
     "n_lower": byte_class(rb"[a-z]"),
 }
 _LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
-# An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def measure_texts(
@@ -95,7 +101,7 @@ def _in_repeated_window(numbers: np.ndarray, rows: np.ndarray) -> np.ndarray:
     wide = numbers.astype(np.uint64)
     hashes = rows[:n_windows].astype(np.uint64)
     for place in range(WINDOW_WORDS):
-        hashes *= _MIXER
+        hashes *= MIXER
         hashes += wide[place : place + n_windows]
     in_order = np.sort(hashes)
     doubled = in_order[1:][in_order[1:] == in_order[:-1]]

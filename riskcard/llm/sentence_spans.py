@@ -11,6 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,11 @@ from riskcard.cluster import checkpoint
 from riskcard.errors import InvalidInputError
 from riskcard.llm.frames import column, document_key, unused_names
 from riskcard.llm.texts import (
+    MIXER,
     NOT_SPACE,
     SPANS,
     Texts,
+    Words,
     covered,
     offsets,
     owners,
@@ -38,11 +41,15 @@ class SpanSize:
 
     It needs ``sentences`` sentences and ``words`` words, as runs of very short sentences repeat
     by chance. Fewer sentences do if they have ``words_alone`` words.
+
+    A repeat may start and end within long sentences, and so hold no such run. Wherever ``passage``
+    words hold none, a stretch of ``words_alone`` of them serves as a span instead.
     """
 
     sentences: int = 3
     words: int = 20
     words_alone: int = 30
+    passage: int = 51
 
 
 def remove_repeated_spans(
@@ -55,12 +62,18 @@ def remove_repeated_spans(
     ends with its line, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing
     quote or bracket.
 
-    Every row is returned, with ``n_sentences``, ``removed_sentences`` and ``removed_spans``, the
-    byte ranges cut from the original. A text without repeats, a null one included, is unchanged,
-    and one that has nothing else becomes empty. Rows equal in id and text get the same result.
+    No ``size.passage`` words that have occurred before, with the same line breaks, are left whole.
+    Only where their sentences are too long for that is a part of a sentence cut.
+
+    Every row is returned, with ``n_sentences``, the wholly ``removed_sentences`` and
+    ``removed_spans``, the byte ranges cut from the original. A text without repeats, a null one
+    included, is unchanged, and one that has nothing else becomes empty. Rows equal in id and text
+    get the same result.
     """
     if min(size.sentences, size.words, size.words_alone) < 1:
         raise InvalidInputError("A span must have at least one sentence and one word")
+    if size.passage < size.words_alone:
+        raise InvalidInputError("A passage must be long enough to hold a span")
     key, own = unused_names(docs, "key", "own")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     originals = checkpoint(_first_spans(keyed.select(key, column(text_col)), size))
@@ -93,10 +106,11 @@ def _first_spans(keyed_texts: DataFrame, size: SpanSize) -> DataFrame:
 
 
 class _Sentences:
-    """The sentences of a block, and the spans over them, both in order.
+    """The sentences of a block, and the spans over them as ranges of words, both in order.
 
     The spans are the shortest long enough run that starts at each sentence, and the shortest that
     ends at it. Between them they cover every sentence of any longer run, without leaving it.
+    Passages that hold none of them add their stretches.
     """
 
     def __init__(self, texts: Texts, size: SpanSize):
@@ -107,22 +121,59 @@ class _Sentences:
         self.opens_line[np.searchsorted(words.starts, np.flatnonzero(texts.data == 10))] = True
         self.first_words = marks = np.flatnonzero(self.opens_line | np.append(True, stops))
         self.bounds = np.searchsorted(marks, words.bounds)
-        self.owners = owners(self.bounds)
-
-        starts = np.arange(len(self.owners))
-        ends = starts + 1
-        ends_ahead = np.minimum(
-            np.maximum(starts + size.sentences, np.searchsorted(marks, marks[starts] + size.words)),
-            np.searchsorted(marks, marks[starts] + size.words_alone),
-        )
-        starts_behind = np.maximum(
-            np.minimum(ends - size.sentences, _last_at_most(marks, marks[ends] - size.words)),
-            _last_at_most(marks, marks[ends] - size.words_alone),
-        )
-        ahead = (starts * len(marks) + ends_ahead)[ends_ahead <= self.bounds[self.owners + 1]]
-        behind = (starts_behind * len(marks) + ends)[starts_behind >= self.bounds[self.owners]]
-        self.span_starts, self.span_ends = np.divmod(np.union1d(ahead, behind), len(marks))
-        self.span_bounds = np.searchsorted(self.span_starts, self.bounds)
+
+        starts, ends = _shortest_runs(marks, self.bounds, size)
+        stretches = _stretches(words, starts, ends, size)
+        starts, ends = np.append(starts, stretches), np.append(ends, stretches + size.words_alone)
+        n_places = len(words) + 1
+        self.span_starts, self.span_ends = np.divmod(np.unique(starts * n_places + ends), n_places)
+        self.span_bounds = np.searchsorted(self.span_starts, words.bounds)
+
+
+def _shortest_runs(
+    marks: np.ndarray, bounds: np.ndarray, size: SpanSize
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words at which the runs start and end, given those at which the sentences do."""
+    text = owners(bounds)
+    starts = np.arange(len(text))
+    ends = starts + 1
+    ends_ahead = np.minimum(
+        np.maximum(starts + size.sentences, np.searchsorted(marks, marks[starts] + size.words)),
+        np.searchsorted(marks, marks[starts] + size.words_alone),
+    )
+    starts_behind = np.maximum(
+        np.minimum(ends - size.sentences, _last_at_most(marks, marks[ends] - size.words)),
+        _last_at_most(marks, marks[ends] - size.words_alone),
+    )
+    ahead, behind = ends_ahead <= bounds[text + 1], starts_behind >= bounds[text]
+    return (
+        marks[np.append(starts[ahead], starts_behind[behind])],
+        marks[np.append(ends_ahead[ahead], ends[behind])],
+    )
+
+
+def _stretches(words: Words, starts: np.ndarray, ends: np.ndarray, size: SpanSize) -> np.ndarray:
+    """Where a stretch starts in each passage that has none of the given runs inside its edges.
+
+    A passage takes the stretch of least rank. Its own words decide that, so all its copies take
+    the same one, and so do most of the passages that overlap it.
+    """
+    n_passages = len(words) - size.passage + 1
+    if n_passages < 1:
+        return np.zeros(0, np.int64)
+    served = covered(np.clip(ends + 1 - size.passage, 0, starts), starts, len(words))
+    text = owners(words.bounds)
+    lacking = ~served[:n_passages] & (text[:n_passages] == text[size.passage - 1 :])
+
+    # A word's length and outer bytes, with the bit that tells the cases apart always set.
+    first, last = (words.data[at].astype(np.int64) | 32 for at in (words.starts, words.ends - 1))
+    shapes = ((words.ends - words.starts) << 16 | first << 8 | last).view(np.uint64)
+    closing = shapes[size.words_alone - 1 :]
+    ranks = (shapes[: len(closing)] * MIXER + closing) * MIXER >> 32
+    ranked_places = ranks << 32 | np.arange(len(ranks), dtype=np.uint64)
+    least = sliding_window_view(ranked_places, n_passages).min(axis=0)
+    chosen = (least[lacking] & 0xFFFFFFFF).astype(np.int64)
+    return chosen[np.diff(chosen, prepend=-1) != 0]
 
 
 def _last_at_most(rising: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -131,8 +182,7 @@ def _last_at_most(rising: np.ndarray, limits: np.ndarray) -> np.ndarray:
 
 def _hash_spans(size: SpanSize, texts: Texts) -> dict:
     sentences = _Sentences(texts.lowered(), size)
-    marks = sentences.first_words
-    spans = sentences.words.phrases(marks[sentences.span_starts], marks[sentences.span_ends])
+    spans = sentences.words.phrases(sentences.span_starts, sentences.span_ends)
     halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8")
     hashes = pa.StructArray.from_arrays([halves[::2], halves[1::2]], ["high", "low"])
     return {"hashes": pa.ListArray.from_arrays(sentences.span_bounds, hashes)}
@@ -145,22 +195,23 @@ def _find_repeats(size: SpanSize, texts: Texts, first_spans: pa.ListArray) -> di
     removed = covered(
         np.delete(sentences.span_starts, firsts),
         np.delete(sentences.span_ends, firsts),
-        len(sentences.owners),
+        len(sentences.words),
     )
+    emptied = np.diff(offsets(~removed)[sentences.first_words]) == 0
     return {
         "n_sentences": np.diff(sentences.bounds),
-        "removed_sentences": np.diff(offsets(removed)[sentences.bounds]),
+        "removed_sentences": np.diff(offsets(emptied)[sentences.bounds]),
         "removed_spans": _byte_ranges(texts, sentences, removed),
     }
 
 
 def _byte_ranges(texts: Texts, sentences: _Sentences, removed: np.ndarray) -> pa.ListArray:
-    """Each run of removed sentences with the white space on one side, so that lines stay apart."""
-    continues = removed[1:] & removed[:-1] & (np.diff(sentences.owners) == 0)
-    firsts = np.flatnonzero(removed & ~np.append(False, continues))
-    lasts = np.flatnonzero(removed & ~np.append(continues, False))
-    words, owner = sentences.words, sentences.owners[firsts]
-    first_word, end_word = sentences.first_words[firsts], sentences.first_words[lasts + 1]
+    """Each run of removed words with the white space on one side, so that lines stay apart."""
+    words, text = sentences.words, owners(sentences.words.bounds)
+    continues = removed[1:] & removed[:-1] & (np.diff(text) == 0)
+    first_word = np.flatnonzero(removed & ~np.append(False, continues))
+    end_word = np.flatnonzero(removed & ~np.append(continues, False)) + 1
+    owner = text[first_word]
 
     opens_text, closes_text = first_word == words.bounds[owner], end_word == words.bounds[owner + 1]
     takes_space_before = sentences.opens_line[end_word] & ~opens_text
@@ -170,4 +221,4 @@ def _byte_ranges(texts: Texts, sentences: _Sentences, removed: np.ndarray) -> pa
     starts = np.where(opens_text & closes_text, origin, starts)
     ends = np.where(takes_space_before, words.ends[end_word - 1], next_start)
     ranges = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, sentences.bounds), ranges)
+    return pa.ListArray.from_arrays(np.searchsorted(first_word, words.bounds), ranges)

@@ -19,6 +19,8 @@ from riskcard.llm.frames import column, columns_except
 # Texts are worked on in blocks of about this size. A longer text is never split.
 BLOCK_BYTES = 1 << 20
 SPANS = "array<struct<start: long, end: long>>"
+# An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_class(pattern: bytes) -> bytes:

@@ -1,10 +1,13 @@
 """Removal of repeated spans against a search over runs of every length."""
 
+import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
+from riskcard.errors import InvalidInputError
 from riskcard.llm import jobs
 from riskcard.llm.sentence_spans import SpanSize, remove_repeated_spans
 from tests.llm.corpus import (
@@ -50,13 +53,69 @@ def surviving_words(texts: list[str | None], size: SpanSize) -> list[list[str]]:
 
 @pytest.mark.parametrize("size", [SpanSize(), SpanSize(2, 3, 8)])
 def test_exactly_the_sentences_of_repeated_runs_go(spark, tiny, size):
-    result = remove_repeated_spans(jobs.read_table(spark, tiny, "documents"), size)
+    runs_alone = replace(size, passage=10**6)
+    result = remove_repeated_spans(jobs.read_table(spark, tiny, "documents"), runs_alone)
     rows = result.orderBy("doc_id").collect()
     expected = surviving_words([text for _, text in sorted(read_pairs(tiny))], size)
     assert [spaced_words(row.text) for row in rows] == expected
     assert any(0 < row.removed_sentences < row.n_sentences for row in rows)
 
 
+def repeated_windows(texts: list[str], n_words: int) -> list[list[set[int]]]:
+    """For each text, the places of the words of each window that has occurred before."""
+    firsts, results = {}, []
+    for number, text in enumerate(texts):
+        words = spaced_words(lowered(text))
+        results.append([])
+        for start in range(len(words) - n_words + 1):
+            window = hash(tuple(words[start : start + n_words]))
+            if firsts.setdefault(window, (number, start)) != (number, start):
+                results[-1].append(set(range(start, start + n_words)))
+    return results
+
+
+def cut_words(documents, texts: list[str], size: SpanSize) -> list[set[int]]:
+    """For each text, the places of the words that the operator cuts."""
+    results = []
+    for row in remove_repeated_spans(documents(enumerate(texts)), size).orderBy("doc_id").collect():
+        cut = {byte for span in row.removed_spans for byte in range(*span)}
+        words = re.finditer(rb"\S+", texts[row.doc_id].encode())
+        results.append({place for place, word in enumerate(words) if word.start() in cut})
+    return results
+
+
+@pytest.mark.parametrize("size", [SpanSize(), SpanSize(2, 3, 8, 12), SpanSize(3, 9, 9, 9)])
+def test_no_repeated_passage_stays_whole_however_long_its_sentences(documents, tiny, size):
+    draw, texts = random.Random(1), [text or "" for _, text in read_pairs(tiny)]
+    for seed, stop_share in enumerate([0, 0.01, 0.03, 0.05, 0.1]):
+        bare = re.findall(r"\w+", prose(seed, 4000))
+        words = [word + "." * (draw.random() < stop_share) for word in bare]
+        texts.append(" ".join(words))
+        for start in range(0, 3900, 130):
+            quoted = " ".join(words[start : start + size.passage + draw.choice([0, 0, 1, 40])])
+            texts.append(draw.choice(["{}", "a {}", "{} z", "a {} z"]).format(quoted))
+            texts[-1] = texts[-1].replace("k", "K")
+
+    cuts = cut_words(documents, texts, size)
+    by_runs = cut_words(documents, texts, replace(size, passage=10**6))
+    passages, stretches = (repeated_windows(texts, n) for n in (size.passage, size.words_alone))
+    assert cuts != by_runs
+    for cut, whole, must, may in zip(cuts, by_runs, passages, stretches, strict=True):
+        assert all(cut & passage for passage in must)
+        assert whole <= cut <= whole.union(*may)
+
+
+def test_a_repeat_without_punctuation_goes_but_for_its_edges(documents):
+    passage = " ".join(re.findall(r"\w+", prose(0, 500)))
+    first, second = cut_words(documents, [f"a {passage} b", f"c {passage} d"], SpanSize())
+    assert not first and set(range(22, 480)) <= second <= set(range(1, 501))
+
+
+def test_a_passage_must_have_room_for_a_span(few_documents):
+    with pytest.raises(InvalidInputError, match="long enough"):
+        remove_repeated_spans(few_documents, SpanSize(passage=29))
+
+
 def test_the_first_place_keeps_a_passage_and_the_seams_are_tidy(documents):
     passage = 'One two. Three "four!" Five six?'
     texts = {
