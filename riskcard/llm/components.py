@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint
+from riskcard.llm.frames import hot_keys, look_up_evenly
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links are handed over to the parents of their ends. The links never grow in number, and end up
     as one star per component.
 
-    Both joins read checkpoints, which lets adaptive execution split the links of a large star.
+    No task gets all the links of a node that has very many, such as the root of a large star.
     """
     one, other = (F.col(name) for name in edges.columns)
     links = edges.where(one != other).select(
@@ -26,9 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         to_parent = F.col("target") == F.col("parent")
         one = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         other = F.coalesce("onward", "target")
+        hubs = hot_keys(links.select(F.explode(F.array("node", "target"))))
+        with_parent = look_up_evenly(links, parents, "node", hubs)
         links = checkpoint(
-            links.join(parents, "node")
-            .join(parents.toDF("target", "onward"), "target", "left")
+            look_up_evenly(with_parent, parents.toDF("target", "onward"), "target", hubs)
             .where(one != other)
             .groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("target"))
             .agg(F.bool_or(~to_parent | F.isnotnull("onward")).alias("moved"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import shuffle_partitions
+from riskcard.cluster import MIN_ROWS_PER_TASK, shuffle_partitions
 
 SALTS_PER_TASK = 4
 
@@ -51,6 +51,34 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> D
     return salted.join(copies, [key, salt], "left").drop(salt)
 
 
+def hot_keys(keys: DataFrame) -> list:
+    """The values of a table's one column that fill over half of a task's fair share of its rows.
+
+    There are fewer of them than twice the tasks of a shuffle. Those too rare to burden a task are
+    not among them, and nor is null.
+    """
+    n_shares = 2 * shuffle_partitions(keys.sparkSession)
+    counts = keys.toDF("key").dropna().rollup("key").count()
+    largest = counts.where(F.col("count") > MIN_ROWS_PER_TASK).orderBy(F.desc("count"))
+    sizes = dict(largest.take(n_shares))
+    total = sizes.pop(None, 0)
+    return [key for key, size in sizes.items() if size * n_shares > total]
+
+
+def look_up_evenly(rows: DataFrame, table: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """``look_up`` in a single join, for distinct rows whose ``hot_keys`` are known.
+
+    Only those keys are salted, and only their rows of the table are copied.
+    """
+    (salt,) = unused_names(rows, "salt")
+    n_salts = F.when(
+        F.col(key).isin(list(hot)), SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ).otherwise(1)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*map(column, rows.columns)), n_salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, salt], "left").drop(salt)
+
+
 def look_up_path(rows: DataFrame, name: str, path: Sequence[Column], trie: DataFrame) -> DataFrame:
     """For each distinct value of ``name``, fetch the nodes of a trie along a path of keys.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskcard.llm import golay, jobs
 from riskcard.llm.components import connected_components
+from riskcard.llm.frames import hot_keys, look_up_evenly
 from riskcard.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.corpus import (
     assert_other_columns_survive,
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     read_pairs,
     spaced_words,
 )
+from tests.support import settings
 
 
 def fingerprint(text: str | None, size: int = 3) -> int:
@@ -110,6 +112,25 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     assert bag(found) == Counter(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_components_around_hubs_at_either_end_of_their_links(spark):
+    edges = spark.range(1, 30_001).selectExpr("id", "IF(id % 2 = 0, 0L, 99999L)")
+    expected = [(node, node % 2) for node in [*range(2, 30_001), 99_999]]
+    assert bag(connected_components(edges.toDF("a", "b"))) == Counter(expected)
+
+
+def test_the_links_of_a_hub_are_spread_over_all_tasks(spark):
+    links = spark.range(60_000).selectExpr("id AS node", "IF(id % 3 = 0, 7, id) AS target")
+    parents = spark.range(50_000).selectExpr("id AS target", "-id AS onward")
+    hubs = hot_keys(links.select("target"))
+    assert hubs == [7] and hot_keys(links.select("node")) == []
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, plain):
+        joined = look_up_evenly(links, parents, "target", hubs)
+        assert bag(joined) == bag(links.join(parents, "target", "left"))
+        tasks = bag(joined.select(F.spark_partition_id()))
+    assert max(tasks.values()) < 60_000 / 4
+
+
 def test_exactly_one_row_of_each_group_stays(documents):
     original, other = prose(1, 3000), prose(2, 300)
     rows = [(doc_id, original) for doc_id in range(10, 300)] + [(None, original)]
