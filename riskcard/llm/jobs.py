@@ -1,7 +1,8 @@
 """Ready-made jobs that apply one operator, with production settings, to a folder of tables.
 
 ``documents`` has doc_id, text, lang, source and n_chars; ``benchmark`` has item_id and text;
-``pages`` has page_id and url; and ``conversations`` has conv_id, turn, role and text.
+``pages`` has page_id and url; and ``conversations`` has conv_id, turn, role and text. There may
+also be ``labels``, with doc_id and toxic.
 """
 
 import os
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from riskcard.errors import MissingInputError
 from riskcard.llm import quality
+from riskcard.llm.blocklists import learn_blocklist
 from riskcard.llm.decontamination import find_benchmark_overlap
 from riskcard.llm.language_models import score_texts, train_unigrams
 from riskcard.llm.license_templates import KEY_PHRASES
 from riskcard.llm.licenses import scan_licenses
 from riskcard.llm.packing import pack_documents, pieces_of
 from riskcard.llm.ppm import bits_per_byte, train_ppm
+from riskcard.llm.quality_measures import INSULTS
 from riskcard.llm.sentence_spans import remove_repeated_spans
 from riskcard.llm.sharding import interleave_shards
 from riskcard.llm.simhash import near_duplicate_groups
@@ -48,6 +51,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def blocklist_for(corpus: Folder) -> list[str]:
+    """The common English insults and, if the corpus has ``labels``, the words that those teach."""
+    if not corpus.has("labels.parquet"):
+        return list(INSULTS)
+    docs, labels = corpus.read_table("documents.parquet"), corpus.read_table("labels.parquet")
+    return [*INSULTS, *learn_blocklist(docs, labels)]
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a size and checksum to verify the written shards by.
 
@@ -143,7 +154,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, and its fate under the minimal and the standard policy."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.apply_policy(quality.evaluate_rules(docs)).select(
+    ledger = quality.evaluate_rules(docs, blocklist=blocklist_for(Folder(spark, str(data_dir))))
+    return quality.apply_policy(ledger).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -86,7 +86,7 @@ def evaluate_rules(
 
     A null or empty text has no words, and so is too short. A condition that is null does not fail.
     Rows are judged one by one, so repeated rows stay repeated. The default blocklist is English;
-    abuse in other languages is found only with their words added.
+    ``blocklists.learn_blocklist`` finds the words of other languages.
     """
     if len(rules) > MAX_RULES or len({rule.name for rule in rules}) < len(rules):
         raise InvalidInputError(f"A ledger takes up to {MAX_RULES} rules with distinct names")

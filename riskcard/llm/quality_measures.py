@@ -1,6 +1,5 @@
 """What the quality rules know about a text: counts of its words, characters, lines and repeats."""
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -27,7 +26,7 @@ MEASURES = {
     "n_upper": "letters A to Z",
     "n_lower": "letters a to z",
     "n_letter_words": "words with a letter, or any character outside ASCII",
-    "n_listed_words": "words of the blocklist, in any case, plural or amid punctuation",
+    "n_listed_words": "words of the blocklist, in any case of A to Z, plural or amid punctuation",
     "n_repeat_words": "words in windows of eight that the text has twice, the first included",
     "n_echo_words": "words that equal the one before",
     "n_lines": "lines with a word",
@@ -43,6 +42,8 @@ INSULTS = (
 )
 _BULLETS = (b"- ", b"* ", "•".encode())
 _ELLIPSES = (b"...", "…".encode())
+# ASCII punctuation and common typographic marks. It is matched by bytes, so those are no class.
+_PUNCTUATION = "(?:[[:punct:]]|" + "|".join("“”„‘’«»¡¿…–—") + ")+"
 
 _CHARACTER_CLASSES = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
@@ -57,17 +58,35 @@ def measure_texts(
     docs: DataFrame, blocklist: Sequence[str] = INSULTS, text_col: str = "text"
 ) -> DataFrame:
     """Add the ``MEASURES`` of each text, all 0 for a null or empty one."""
-    listed = "|".join(rf"^\W*{re.escape(word)}s?\W*$" for word in blocklist) or "^$"
+    listed = [word.encode().lower() + ending for word in blocklist for ending in (b"", b"s")]
     fields = ", ".join(f"{name} long" for name in MEASURES)
     return with_text_fields(docs, text_col, fields, partial(_measure, listed))
 
 
-def _measure(listed_pattern: str, texts: Texts) -> dict:
+def with_bare_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add each text's ``words`` as bytes, in the form in which they are sought in a blocklist."""
+    return with_text_fields(docs, text_col, "words array<binary>", _list_bare_words)
+
+
+def _list_bare_words(texts: Texts) -> dict:
+    words = texts.words(NOT_SPACE)
+    numbered = words.array().dictionary_encode()
+    bare = _bare(numbered.dictionary).take(numbered.indices)
+    return {"words": pa.ListArray.from_arrays(words.bounds, bare)}
+
+
+def _bare(words: pa.Array) -> pa.Array:
+    """Words with A to Z in lower case, and without the punctuation around them."""
+    lowered = pc.ascii_lower(words.view(pa.large_string())).cast(pa.binary())
+    return pc.replace_substring_regex(lowered, f"^{_PUNCTUATION}|{_PUNCTUATION}$", "")
+
+
+def _measure(listed_forms: list[bytes], texts: Texts) -> dict:
     words = texts.words(NOT_SPACE)
     numbered = words.array().dictionary_encode()
     numbers, rows = numbered.indices.to_numpy(), owners(words.bounds)
     echoes = (np.diff(numbers, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
-    listed = pc.match_substring_regex(numbered.dictionary, listed_pattern, ignore_case=True)
+    listed = pc.is_in(_bare(numbered.dictionary), pa.array(listed_forms, pa.binary()))
     line_counts = np.array([_count_lines(text) for text in texts.each]).T
     return {
         "n_words": words.count(),
