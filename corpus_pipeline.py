@@ -21,8 +21,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, null and empty texts among it."""
-    ledger = quality.evaluate_rules(docs.select(*COLUMNS))
+    """Drop what the standard quality policy rejects, null and empty texts among it.
+
+    If the folder has ``labels``, the rule on abuse also knows the words that those teach.
+    """
+    blocklist = jobs.blocklist_for(Folder(spark, str(sf_dir)))
+    ledger = quality.evaluate_rules(docs.select(*COLUMNS), blocklist=blocklist)
     return quality.apply_policy(ledger, quality.STANDARD).where("kept").select(*COLUMNS)
 
 
