@@ -11,12 +11,15 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskcard.cluster import broadcast_if_small
 from riskcard.errors import InvalidInputError
 from riskcard.llm.chat_templates import compile_template
 from riskcard.llm.frames import column
 from riskcard.llm.row_streams import map_rows
 from riskcard.llm.texts import SPANS
 
+TURNS_PER_EXAMPLE = 1024
+
 
 @dataclass(frozen=True)
 class ChatFormat:
@@ -67,7 +70,7 @@ CHATML = ChatFormat(
 def format_conversations(
     turns: DataFrame,
     chat_format: ChatFormat = INSTRUCT,
-    turns_per_example: int = 1024,
+    turns_per_example: int = TURNS_PER_EXAMPLE,
     add_generation_prompt: bool = False,
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
@@ -126,6 +129,29 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``loss_sha256`` cover the unescaped text under the mask. A digest can only be taken in order, so
     a conversation's examples pass through one task, though only one of them is held at a time.
     """
+    gathered = examples.repartition("conv_id")
+    return _digests(gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"))
+
+
+def audit_conversations(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
+    """Format turns as ``INSTRUCT`` examples and ``audit_examples``, with less shuffling.
+
+    A conversation that lies within its first section is read back in the task that formats it.
+    Only the others are shuffled again, to bring their sections together.
+    """
+    turns = turns.select("conv_id", "turn", "role", "text")
+    beyond = turns.where(F.isnull("turn") | ~F.col("turn").between(0, turns_per_example - 1))
+    long_ids = broadcast_if_small(beyond.select(F.col("conv_id").alias("long_id")).distinct())
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short, long = (
+        format_conversations(turns.join(long_ids, is_long, how), INSTRUCT, turns_per_example)
+        for how in ("left_anti", "left_semi")
+    )
+    return _digests(short).unionByName(audit_examples(long))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
+    """The audit of conversations whose examples stand together and in order."""
 
     def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
@@ -142,11 +168,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
                 n_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
 
-    in_order = (
-        examples.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "text", "loss_spans")
-    )
+    in_order = examples.select("conv_id", "text", "loss_spans")
     fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
     return map_rows(in_order, digest, f"{_id_field(examples)}, {fields}, formatted_chars long")
 

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 
 from riskcard.errors import InvalidInputError
 from riskcard.llm import jobs
-from riskcard.llm.chat import CHATML, INSTRUCT, ChatFormat, audit_examples, format_conversations
+from riskcard.llm.chat import (
+    CHATML,
+    INSTRUCT,
+    ChatFormat,
+    audit_conversations,
+    audit_examples,
+    format_conversations,
+)
 from riskcard.llm.chat_templates import For, TemplateError, compile_template, fold, parse
+from tests.llm.corpus import bag
 
 TURNS = "conv_id long, turn long, role string, text string"
 ODD_TURNS = [
@@ -63,6 +71,15 @@ def test_odd_conversations_survive_it_whole_or_in_sections(spark, turns_per_exam
     assert read_back(crowded, turns_per_example=turns_per_example) == digests(ODD_TURNS)
 
 
+@pytest.mark.parametrize("turns_per_example", [1, 2, 1024])
+def test_reading_back_in_place_gives_the_same_digests(spark, turns_per_example):
+    rows = ODD_TURNS + [(900, 0, "assistant", text) for text in "cab"]
+    turns = spark.createDataFrame(rows, TURNS).withColumn("long_id", F.lit("mine"))
+    examples = format_conversations(turns, turns_per_example=turns_per_example)
+    assert bag(audit_conversations(turns, turns_per_example)) == bag(audit_examples(examples))
+    assert audit_conversations(turns.limit(0)).collect() == []
+
+
 def test_a_long_conversation_is_spread_over_tasks_in_bounded_examples(spark):
     turns = spark.range(4000).selectExpr("1 conv_id", "id turn", "'user' role", "'hi' text")
     examples = format_conversations(turns, turns_per_example=100).collect()
