@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.cluster import MIN_ROWS_PER_TASK, shuffle_partitions
+from riskcard.cluster import MAX_BROADCAST_ROWS, MIN_ROWS_PER_TASK, checkpoint, shuffle_partitions
 
 SALTS_PER_TASK = 4
 
@@ -38,6 +38,35 @@ def document_key(id_col: str, text_col: str) -> Column:
     )
 
 
+def one_row_per_key(docs: DataFrame, key: Column, keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep one row for each ``wanted`` key and no other, given the ``keys`` of all the rows.
+
+    The keys alone decide. If few are to go, they are broadcast and no text is shuffled. Only rows
+    whose key repeats are compared, by a hash of their content and first on the map side.
+    """
+    name, copy = unused_names(docs, "key", "copy")
+    votes = keys.withColumn("wanted", F.lit(False)).union(wanted.withColumn("wanted", F.lit(True)))
+    exceptions = checkpoint(
+        votes.toDF(name, "wanted")
+        .groupBy(name)
+        .agg(F.bool_or("wanted").alias("repeated"), F.count_if(~F.col("wanted")).alias("n_rows"))
+        .where(~F.col("repeated") | (F.col("n_rows") > 1))
+    )
+    n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("repeated")).first()
+    exceptions = F.broadcast(exceptions) if n_exceptions <= MAX_BROADCAST_ROWS else exceptions
+    keyed = docs.withColumn(name, key)
+    kept = keyed.join(exceptions, name, "left_anti")
+    if n_repeated:
+        content = F.xxhash64(F.struct(*map(column, docs.columns)).cast("string"))
+        kept = kept.union(
+            keyed.join(exceptions.where("repeated"), name, "left_semi")
+            .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(content)))
+            .where(F.col(copy) == 1)
+            .drop(copy)
+        )
+    return kept.drop(name)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """Left-join a table with one row per key, of any size, to rows in which a key may be hot.
 
