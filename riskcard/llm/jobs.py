@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from riskcard.errors import MissingInputError
 from riskcard.llm import quality
 from riskcard.llm.blocklists import learn_blocklist
+from riskcard.llm.collocations import mine_collocations, top_collocations
 from riskcard.llm.decontamination import find_benchmark_overlap
 from riskcard.llm.language_models import score_texts, train_unigrams
 from riskcard.llm.license_templates import KEY_PHRASES
 from riskcard.llm.licenses import scan_licenses
+from riskcard.llm.minhash import Similarity, similar_groups
 from riskcard.llm.packing import pack_documents, pieces_of
 from riskcard.llm.ppm import bits_per_byte, train_ppm
 from riskcard.llm.quality_measures import INSULTS
+from riskcard.llm.resampling import draw, importance_weights
 from riskcard.llm.sentence_spans import remove_repeated_spans
 from riskcard.llm.sharding import interleave_shards
 from riskcard.llm.simhash import near_duplicate_groups
@@ -29,6 +32,8 @@ from riskcard.sources.folder import Folder
 
 N_SHARDS = 8
 N_FOLDS, HELD_OUT_FOLD = 7, 2
+PHRASES_PER_LANGUAGE = 2000
+CLOSE_COPIES = Similarity(shingle_words=3, min_percent=85)
 TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -205,5 +210,29 @@ def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
     )
 
 
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most cohesive phrases, with the counts that their scores rest on.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words.
+    """
+    scored = mine_collocations(read_table(spark, data_dir, "documents"))
+    counts = {"n_phrase": "a", "n_left": "l", "n_right": "r", "n_total": "n"}
+    leading = top_collocations(scored, PHRASES_PER_LANGUAGE).withColumnsRenamed(counts)
+    return leading.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies by shared shingles, and whether it is the one kept."""
+    groups = similar_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = importance_weights(docs, read_table(spark, data_dir, "benchmark"))
+    return draw(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
