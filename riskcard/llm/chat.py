@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import broadcast_if_small
 from riskcard.errors import InvalidInputError
-from riskcard.llm.chat_templates import compile_template
+from riskcard.llm.chat_templates import Stretch, compile_in_stretches, compile_template
 from riskcard.llm.frames import column
+from riskcard.llm.ranking import number_rows
 from riskcard.llm.row_streams import map_rows
 from riskcard.llm.texts import SPANS
 
-TURNS_PER_EXAMPLE = 1024
+# A longer conversation is rendered by several tasks, with the same result.
+TURNS_PER_CHUNK = 1024
 
 
 @dataclass(frozen=True)
@@ -70,48 +72,24 @@ CHATML = ChatFormat(
 def format_conversations(
     turns: DataFrame,
     chat_format: ChatFormat = INSTRUCT,
-    turns_per_example: int = TURNS_PER_EXAMPLE,
+    turns_per_chunk: int = TURNS_PER_CHUNK,
     add_generation_prompt: bool = False,
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
-    """Render a table of turns as examples; ``columns`` names its id, turn number, role and text.
+    """Render each conversation as one example; ``columns`` names the id, turn number, role and text.
 
-    The result has ``conv_id``, ``section``, ``part``, ``text`` and ``loss_spans``, the ranges of
-    code points that the template marks as generated. Most conversations make one example. A longer
-    one is cut into sections of ``turns_per_example`` turn numbers, which go to different tasks, and
-    a section whose numbers repeat into parts of that many rows. No turn is left out.
+    The result has ``conv_id``, ``chunk``, ``n_chunks``, ``text`` and ``loss_spans``, the ranges of code
+    points in that text which the template marks as generated. A conversation of more than
+    ``turns_per_chunk`` rows comes in several chunks. They are no examples by themselves: joined in
+    order, they give the conversation's one text and mask. A template that looks at ``messages`` outside
+    its loop cannot be rendered so, and gets each conversation in one task.
 
-    A null role or text is empty, and the rows without an id are one conversation. Rows without a
-    number come last, ties are ordered by role and text, and a repeated row is rendered again.
+    A null role or text is empty, and the rows without an id are one conversation. Turn numbers only
+    order the rows: those without one come last, and ties go by role and text. A repeated row is
+    rendered again, a text of any length is rendered whole, and other columns are ignored.
     """
-    if turns_per_example < 1:
-        raise InvalidInputError("An example must have room for a turn")
-    constants = {**chat_format.constants, "add_generation_prompt": add_generation_prompt}
-    render = compile_template(chat_format.template, constants)
-    conv_id, turn, role, text = map(column, columns)
-    escapable = _escapable(chat_format.controls)
-    escaped = [F.regexp_replace(name, escapable, r"$0\\").alias(name) for name in ("role", "text")]
-
-    def render_examples(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for place, section in groupby(rows, itemgetter(0, 1)):
-            for part, chosen in enumerate(batched(section, turns_per_example)):
-                messages = [{"role": role, "text": text} for *_, role, text in chosen]
-                yield *place, part, *render(messages=messages)
-
-    in_order = (
-        turns.select(
-            conv_id.alias("conv_id"),
-            F.floor(turn / turns_per_example).alias("section"),
-            turn.alias("turn"),
-            F.coalesce(role, F.lit("")).alias("role"),
-            F.coalesce(text, F.lit("")).alias("text"),
-        )
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .select("conv_id", "section", *escaped)
-    )
-    fields = f"section long, part long, text string, loss_spans {SPANS}"
-    return map_rows(in_order, render_examples, f"{_id_field(in_order)}, {fields}")
+    short, long = _render(turns, chat_format, turns_per_chunk, add_generation_prompt, columns)
+    return short if long is None else short.union(long)
 
 
 def unescape(text: str) -> str:
@@ -127,31 +105,84 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, a line feed after either. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask. A digest can only be taken in order, so
-    a conversation's examples pass through one task, though only one of them is held at a time.
+    a conversation's chunks pass through one task, though only one of them is held at a time.
     """
-    gathered = examples.repartition("conv_id")
-    return _digests(gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part"))
+    return _digests(examples.repartition("conv_id").sortWithinPartitions("conv_id", "chunk"))
 
 
-def audit_conversations(turns: DataFrame, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
-    """Format turns as ``INSTRUCT`` examples and ``audit_examples``, with less shuffling.
+def audit_conversations(turns: DataFrame, turns_per_chunk: int = TURNS_PER_CHUNK) -> DataFrame:
+    """``format_conversations`` as ``INSTRUCT`` examples and ``audit_examples``, with less shuffling.
 
-    A conversation that lies within its first section is read back in the task that formats it.
-    Only the others are shuffled again, to bring their sections together.
+    A conversation of one chunk is read back in the task that formats it. Nulls, empty texts, ties and
+    repeats are read back just as they are formatted, and an empty table gives no rows.
     """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    beyond = turns.where(F.isnull("turn") | ~F.col("turn").between(0, turns_per_example - 1))
-    long_ids = broadcast_if_small(beyond.select(F.col("conv_id").alias("long_id")).distinct())
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    short, long = (
-        format_conversations(turns.join(long_ids, is_long, how), INSTRUCT, turns_per_example)
-        for how in ("left_anti", "left_semi")
+    short, long = _render(turns, INSTRUCT, turns_per_chunk, False, ("conv_id", "turn", "role", "text"))
+    return _digests(short) if long is None else _digests(short).union(audit_examples(long))
+
+
+def _render(
+    turns: DataFrame,
+    chat_format: ChatFormat,
+    turns_per_chunk: int,
+    add_generation_prompt: bool,
+    columns: Sequence[str],
+) -> tuple[DataFrame, DataFrame | None]:
+    """The examples of one chunk, and the chunks of the others if there are any."""
+    if turns_per_chunk < 1:
+        raise InvalidInputError("A chunk must have room for a turn")
+    constants = {**chat_format.constants, "add_generation_prompt": add_generation_prompt}
+    render_whole = compile_template(chat_format.template, constants)
+    render_stretch = compile_in_stretches(chat_format.template, constants)
+    escapable = _escapable(chat_format.controls)
+    message = [F.regexp_replace(name, escapable, r"$0\\").alias(name) for name in ("role", "text")]
+
+    conv_id, turn, role, text = map(column, columns)
+    turns = turns.select(conv_id, turn, F.coalesce(role, F.lit("")), F.coalesce(text, F.lit("")))
+    turns = turns.toDF("conv_id", "turn", "role", "text")
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    fields = f"{_id_field(turns)}, chunk long, n_chunks long, text string, loss_spans {SPANS}"
+
+    def messages(rows: Iterable[tuple]) -> list[dict]:
+        return [{"role": role, "text": text} for *_, role, text in rows]
+
+    def render_examples(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for name, own in groupby(rows, itemgetter(0)):
+            yield name, 0, 1, *render_whole(messages=messages(own))
+
+    def render_chunks(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (name, chunk, n_turns), own in groupby(rows, itemgetter(0, 1, 2)):
+            stretch = Stretch(messages(own), chunk * turns_per_chunk, n_turns)
+            yield name, chunk, -(-n_turns // turns_per_chunk), *render_stretch(stretch)
+
+    chunks = None
+    if render_stretch:
+        sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+        long_ids = broadcast_if_small(sizes.where(F.col("count") > turns_per_chunk))
+        if not long_ids.isEmpty():
+            is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+            long, turns = (turns.join(long_ids, is_long, how) for how in ("left_semi", "left_anti"))
+            long = _in_chunks(number_rows(long, order, "place"), turns_per_chunk)
+            chunks = map_rows(long.select("conv_id", "chunk", "n_turns", *message), render_chunks, fields)
+    in_order = turns.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", *message)
+    return map_rows(in_order, render_examples, fields), chunks
+
+
+def _in_chunks(numbered: DataFrame, turns_per_chunk: int) -> DataFrame:
+    """Turns that have their ``place`` among all, gathered by ``chunk`` and with their ``n_turns``."""
+    extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min("place").alias("first"), F.count("*").alias("n_turns")
+    )
+    chunk = F.call_function("div", F.col("place") - F.col("first"), F.lit(turns_per_chunk))
+    return (
+        numbered.join(broadcast_if_small(extents), F.col("conv_id").eqNullSafe(F.col("long_id")))
+        .withColumn("chunk", chunk)
+        .repartition("conv_id", "chunk")
+        .sortWithinPartitions("place")
     )
-    return _digests(short).unionByName(audit_examples(long))
 
 
 def _digests(examples: DataFrame) -> DataFrame:
-    """The audit of conversations whose examples stand together and in order."""
+    """The audit of conversations whose chunks stand together and in order."""
 
     def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):

@@ -69,6 +69,15 @@ class Generation:
 Node = Write | If | For | Generation
 
 
+@dataclass(frozen=True)
+class Stretch:
+    """Consecutive ``items`` of a list, from its place ``start``. The list has ``total`` of them."""
+
+    items: Sequence
+    start: int
+    total: int
+
+
 def compile_template(
     source: str, constants: Scope, variables: Collection[str] = ("messages",)
 ) -> Callable[..., tuple[str, list[Span]]]:
@@ -83,6 +92,42 @@ def compile_template(
     return render
 
 
+def compile_in_stretches(
+    source: str, constants: Scope, variable: str = "messages"
+) -> Callable[[Stretch], tuple[str, list[Span]]] | None:
+    """A function that renders a stretch of the one variable's items, or None if there can be none.
+
+    Rendered stretches join up to just what all the items give at once. That takes a template which
+    uses the variable only in a single, outermost loop: what stands before it goes with the first
+    stretch, and what follows with the last.
+    """
+    nodes = fold(parse(source), constants)
+    loops = [
+        place
+        for place, node in enumerate(nodes)
+        if isinstance(node, For) and ast.unparse(node.items) == variable
+    ]
+    if len(loops) != 1:
+        return None
+    before, (loop, *after) = nodes[: loops[0]], nodes[loops[0] :]
+    try:
+        opening, closing = _generate_block(before, set()), _generate_block(after, set())
+        body = _generate_loop(loop, set())
+    except TemplateError:
+        return None
+
+    def render(stretch: Stretch) -> tuple[str, list[Span]]:
+        text, spans = StringIO(newline=""), []
+        if stretch.start == 0:
+            opening({}, text, spans)
+        body(stretch, {}, text, spans)
+        if stretch.start + len(stretch.items) == stretch.total:
+            closing({}, text, spans)
+        return text.getvalue(), spans
+
+    return render
+
+
 def parse(source: str) -> list[Node]:
     """The syntax tree of a template."""
     body, _ = _parse_block(enumerate(_TAG.split(source)), closers=())
@@ -213,15 +258,12 @@ def _generate_node(node: Node, names: set[str]) -> Callable:
             def run(scope, text, spans):
                 (body if test(scope) else otherwise)(scope, text, spans)
 
-        case For(name):
-            items_of = _generate_expression(node.items, names)
-            body = _generate_block(node.body, names | {name, "loop"})
+        case For():
+            items_of, body = _generate_expression(node.items, names), _generate_loop(node, names)
 
             def run(scope, text, spans):
                 items = items_of(scope)
-                for index, item in enumerate(items):
-                    loop = {"index": index, "first": index == 0, "last": index == len(items) - 1}
-                    body({**scope, name: item, "loop": loop}, text, spans)
+                body(Stretch(items, 0, len(items)), scope, text, spans)
 
         case Generation():
             body = _generate_block(node.body, names)
@@ -234,6 +276,17 @@ def _generate_node(node: Node, names: set[str]) -> Callable:
     return run
 
 
+def _generate_loop(node: For, names: set[str]) -> Callable:
+    name, body = node.name, _generate_block(node.body, names | {node.name, "loop"})
+
+    def run(stretch, scope, text, spans):
+        for index, item in enumerate(stretch.items, stretch.start):
+            loop = {"index": index, "first": index == 0, "last": index == stretch.total - 1}
+            body({**scope, name: item, "loop": loop}, text, spans)
+
+    return run
+
+
 def _generate_expression(node: ast.expr, names: set[str]) -> Callable[[Scope], Any]:
     def closures(*parts: ast.expr) -> list[Callable[[Scope], Any]]:
         return [_generate_expression(part, names) for part in parts]

@@ -2,6 +2,7 @@
 
 import ast
 import hashlib
+import math
 from collections import defaultdict
 
 import pytest
@@ -64,27 +65,56 @@ def test_given_conversations_survive_the_round_trip(spark, tiny):
     assert read_back(turns) == digests(turns.collect())
 
 
-@pytest.mark.parametrize("turns_per_example", [1024, 4])
-def test_odd_conversations_survive_it_whole_or_in_sections(spark, turns_per_example):
+@pytest.mark.parametrize("turns_per_chunk", [1024, 4])
+def test_odd_conversations_survive_it_whole_or_in_chunks(spark, turns_per_chunk):
     turns = spark.createDataFrame(ODD_TURNS, TURNS)
-    crowded = turns.withColumns(dict.fromkeys(["section", "part", "loss_spans"], F.lit("mine")))
-    assert read_back(crowded, turns_per_example=turns_per_example) == digests(ODD_TURNS)
+    crowded = turns.withColumns(dict.fromkeys(["chunk", "place", "loss_spans"], F.lit("mine")))
+    assert read_back(crowded, turns_per_chunk=turns_per_chunk) == digests(ODD_TURNS)
 
 
-@pytest.mark.parametrize("turns_per_example", [1, 2, 1024])
-def test_reading_back_in_place_gives_the_same_digests(spark, turns_per_example):
+@pytest.mark.parametrize("turns_per_chunk", [1, 2, 1024])
+def test_reading_back_in_place_gives_the_same_digests(spark, turns_per_chunk):
     rows = ODD_TURNS + [(900, 0, "assistant", text) for text in "cab"]
     turns = spark.createDataFrame(rows, TURNS).withColumn("long_id", F.lit("mine"))
-    examples = format_conversations(turns, turns_per_example=turns_per_example)
-    assert bag(audit_conversations(turns, turns_per_example)) == bag(audit_examples(examples))
+    whole = audit_examples(format_conversations(turns))
+    assert bag(audit_conversations(turns, turns_per_chunk)) == bag(whole)
     assert audit_conversations(turns.limit(0)).collect() == []
 
 
-def test_a_long_conversation_is_spread_over_tasks_in_bounded_examples(spark):
-    turns = spark.range(4000).selectExpr("1 conv_id", "id turn", "'user' role", "'hi' text")
-    examples = format_conversations(turns, turns_per_example=100).collect()
-    assert [row.text.count("[INST]") for row in examples] == [100] * 40
-    assert sorted(row.section for row in examples) == list(range(40))
+@pytest.mark.parametrize("turns_per_chunk", [1, 7, 1024, 10**6])
+def test_chunks_join_up_to_what_a_plain_renderer_gives(spark, turns_per_chunk):
+    template = (
+        "<{% for m in messages %}{{ loop.index }}{{ '^' if loop.first else '' }}"
+        "{% generation %}{{ m.text }}{% endgeneration %}{{ '.' if loop.last else ',' }}{% endfor %}"
+        "{% if add_generation_prompt %}>{% endif %}"
+    )
+    numbers = {1: [1023, 1024], 2: [-5000, -1, 0, 10**12, None], None: [7], 3: range(5000)}
+    rows = [(name, turn, "user", f"é{turn}") for name, own in numbers.items() for turn in own]
+    turns = spark.createDataFrame(rows[::-1], TURNS)
+    chunks = format_conversations(turns, ChatFormat(template, []), turns_per_chunk, True).collect()
+    for name, own in numbers.items():
+        parts = sorted(row[1:] for row in chunks if row.conv_id == name)
+        assert [part[:2] for part in parts] == [(i, len(parts)) for i in range(len(parts))]
+        assert len(parts) == math.ceil(len(own) / turns_per_chunk)
+        plain = ",".join(f"{i}{'' if i else '^'}é{turn}" for i, turn in enumerate(own))
+        assert "".join(text for *_, text, _ in parts) == f"<{plain}.>"
+        masked = [text[start:end] for *_, text, spans in parts for start, end in spans]
+        assert masked == [f"é{turn}" for turn in own]
+
+
+def test_a_template_that_looks_at_other_messages_gets_the_whole_conversation(spark):
+    template = "{% for m in messages %}{{ messages[loop.index - 1].text }}{% endfor %}"
+    turns = spark.createDataFrame([(1, turn, "user", "abc"[turn]) for turn in range(3)], TURNS)
+    (example,) = format_conversations(turns, ChatFormat(template, []), turns_per_chunk=1).collect()
+    assert example.text == "cab"
+
+
+def test_the_job_writes_one_example_per_conversation(spark, tiny, tmp_path):
+    audit = jobs.chat_examples(spark, tiny, tmp_path).collect()
+    expected = digests(jobs.read_table(spark, tiny, "conversations").collect())
+    assert {row.conv_id: row[1:5] for row in audit} == expected
+    written = spark.read.parquet(str(tmp_path / "examples")).collect()
+    assert [row.text.count("<s>") for row in written] == [1] * len(expected)
 
 
 def test_no_turns_give_no_examples(spark):
