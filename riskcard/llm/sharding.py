@@ -86,17 +86,44 @@ def _rank_spans(cells: DataFrame, seed: int) -> DataFrame:
     return cells.groupBy("cell").count().select("cell", span.alias("span"))
 
 
+def count_by_band(spans: DataFrame, n_bands: int) -> DataFrame:
+    """How many ranks of each span fall into each range of fractions, without listing the ranks.
+
+    The place at which a span enters a band is solved for, and then checked against the rows' own
+    rounding. Only a span with fewer ranks than bands goes through its ranks instead.
+    """
+    span, size = F.col("span"), F.col("span.size")
+
+    def band_of(place: Column) -> Column:
+        return F.floor(_fraction(span, place) * n_bands)
+
+    def entry_to(band: Column) -> Column:
+        guess = F.ceil(band / n_bands * span["total"] - span["phase"]) - span["before"] + 1
+        place = F.when(band_of(guess - 1) >= band, guess - 1).when(band_of(guess) >= band, guess)
+        return F.greatest(place.otherwise(guess + 1), F.lit(1))
+
+    first, last = band_of(F.lit(1)), band_of(size)
+    entries = F.when(size <= last - first, F.sequence(F.lit(1), size)).otherwise(
+        F.transform(F.sequence(first, last), entry_to)
+    )
+    next_entry = F.coalesce(F.get("entries", F.col("step") + 1), size + 1)
+    return (
+        spans.select(span, entries.alias("entries"))
+        .select(span, "entries", F.posexplode("entries").alias("step", "place"))
+        .select(band_of(F.col("place")).alias("band"), (next_entry - F.col("place")).alias("count"))
+    )
+
+
 def _band_offsets(spans: DataFrame, n_bands: int) -> DataFrame:
     """The rows before each range of fractions. Fractions follow from the counts alone."""
-    places = spans.select("span", F.explode(F.sequence(F.lit(1), "span.size")).alias("place"))
-    band = F.floor(_fraction(F.col("span"), F.col("place")) * n_bands)
     in_order = Window.orderBy("band")
     every_band = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offset = F.struct(
         (F.sum("count").over(in_order) - F.col("count")).alias("before"),
         F.sum("count").over(every_band).alias("total"),
     )
-    return places.groupBy(band.alias("band")).count().select("band", offset.alias("offset"))
+    sizes = count_by_band(spans, n_bands).groupBy("band").agg(F.sum("count").alias("count"))
+    return sizes.select("band", offset.alias("offset"))
 
 
 def _fraction(span: Column, place: Column) -> Column:

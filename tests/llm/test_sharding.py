@@ -1,5 +1,6 @@
 """Stratified interleaving against a plain sort."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskcard.llm import jobs
-from riskcard.llm.sharding import interleave_shards, write_shards
+from riskcard.llm.sharding import count_by_band, interleave_shards, write_shards
 from riskcard.sources.folder import Folder
 from tests.llm.corpus import assert_other_columns_survive, bag, plan_of, read_pairs
 from tests.support import settings
@@ -70,3 +71,32 @@ def test_written_files_follow_the_slots(spark, mixture, tmp_path):
 
 def test_other_columns_survive(few_documents):
     assert_other_columns_survive(lambda rows: interleave_shards(rows, 3), few_documents, "SLOT")
+
+
+def test_ranks_are_counted_into_bands_without_being_listed(spark):
+    def counted(spans: list[tuple]) -> list:
+        schema = "span struct<before: long, size: long, total: long, phase: double>"
+        return count_by_band(spark.createDataFrame([(span,) for span in spans], schema), 48).collect()
+
+    spans = [
+        (before, size, total, phase)
+        for total in (1, 7, 48, 96, 147, 1000)
+        for before, size in [(0, total), (total // 3, 1), (total // 2, total - total // 2)]
+        for phase in (0.0, 0.5, 1 - 2**-53)
+    ]
+    found = Counter()
+    for band, n_ranks in counted(spans):
+        found[band] += n_ranks
+    assert found == Counter(
+        math.floor((rank + phase) / total * 48)
+        for before, size, total, phase in spans
+        for rank in range(before, before + size)
+    )
+    assert counted([(0, 48 * 10**12, 48 * 10**12, 0.5)]) == [(band, 10**12) for band in range(48)]
+
+
+def test_the_written_shards_are_those_of_the_manifest(spark, tiny, tmp_path):
+    sizes = jobs.sharded_corpus(spark, tiny, tmp_path).collect()
+    written, columns = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "shard", "slot")
+    assert bag(written, *columns) == bag(jobs.shard_manifest(spark, tiny), *columns)
+    assert sum(row["count"] for row in sizes) == written.count() and "text" in written.columns
