@@ -1,5 +1,6 @@
 """The wording of common license notices, marked up for ``scan_licenses``."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -32,15 +33,26 @@ _THE = "<<beginOptional>> the <<endOptional>>"
 _TERMS = "<<beginOptional>> the terms of <<endOptional>>"
 _VERSION = "<<beginOptional>> <<var;name=version;match=v|version>> <<endOptional>>"
 
-# The conditions that Creative Commons licenses add to attribution: abbreviated, and spelt out.
-_COMMONS_CONDITIONS = {
-    "": "",
-    "-nc": "NonCommercial",
-    "-nc-nd": "NonCommercial-NoDerivatives",
-    "-nc-sa": "NonCommercial-ShareAlike",
-    "-nd": "NoDerivatives",
-    "-sa": "ShareAlike",
+# The conditions that Creative Commons licenses add to attribution, and how each is spelt out.
+_COMMONS_CONDITIONS = ("", "-nc", "-nc-nd", "-nc-sa", "-nd", "-sa")
+_COMMONS_WORDING = {
+    "nc": "NonCommercial|Non-Commercial",
+    "nd": "NoDerivatives|NoDerivs|No Derivatives|No Derivative Works",
+    "sa": "ShareAlike|Share Alike",
 }
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# The GNU licenses: what stands before "General Public License", and their versions.
+_GNU_FAMILIES = {
+    "agpl": ("Affero", ("3.0",)),
+    "gpl": ("GNU", ("2.0", "3.0")),
+    "lgpl": ("Lesser|Library", ("2.0", "2.1", "3.0")),
+}
+
+# Further short identifiers that an SPDX line may give.
+_SPDX_NAMES = (
+    "apache-2.0", "bsd-2-clause", "bsd-3-clause", "cc0-1.0", "isc", "mit", "mpl-2.0", "unlicense",
+)
 
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -50,7 +62,52 @@ _BSD_CONDITIONS = """
     must reproduce the above copyright notice, this list of conditions and the following disclaimer
     in the documentation and/or other materials provided with the distribution."""
 
+
+def _commons_notices(conditions: str) -> Iterator[Template]:
+    """A notice per version, and one without a version, so that no restriction goes unreported."""
+    spelt_out = "".join(
+        f"<<var;name={short};match={_COMMONS_WORDING[short]}>>" for short in conditions.split("-")[1:]
+    )
+    titles = {"code": f"CC BY{conditions}", "title": f"Creative Commons Attribution {spelt_out}"}
+    grant = f"<<beginOptional>> {_GRANT} <<var;name=article;match=|a|the>> <<endOptional>>"
+    for form, title in titles.items():
+        if conditions:
+            yield Template(f"cc-by{conditions} {form}", f"cc-by{conditions}", title)
+        for version in _COMMONS_VERSIONS:
+            yield Template(
+                f"cc-by{conditions}-{version} {form}",
+                f"cc-by{conditions}-{version}",
+                f"""{grant} {title} {version} <<var;name=scope;match=|Generic|International|Unported>>
+                <<beginOptional>> {_LICENSE} <<endOptional>>""",
+            )
+
+
+def _gnu_notices(family: str) -> Iterator[Template]:
+    qualifier, versions = _GNU_FAMILIES[family]
+    title = f"<<var;name=family;match={qualifier}>> General Public {_LICENSE}"
+    if family != "gpl":
+        title = f"<<beginOptional>> GNU <<endOptional>> {title}"
+        yield Template(f"{family} title", family, title)
+    for version in versions:
+        label, short = f"{family}-{version}", version.removesuffix(".0")
+        yield Template(f"{label} code", label, label)
+        # Version 2 of the lesser license went by its older name, and must not match "2.1".
+        named = title.replace("Lesser|", "") if label == "lgpl-2.0" else title
+        yield Template(
+            f"{label} notice",
+            label,
+            f"""<<beginOptional>> {_GRANT} {_TERMS} {_THE} <<endOptional>> {named}
+            <<beginOptional>> as published by the Free Software Foundation,
+            <<beginOptional>> either <<endOptional>> <<endOptional>>
+            <<var;name=version;match=v{short}|version {short}>>""",
+        )
+
+
 NOTICES = (
+    *(notice for conditions in _COMMONS_CONDITIONS for notice in _commons_notices(conditions)),
+    *(notice for family in _GNU_FAMILIES for notice in _gnu_notices(family)),
+    *(Template(f"{name} tag", name, f"SPDX-License-Identifier: {name}") for name in _SPDX_NAMES),
+    Template("apache heading", "apache-2.0", f"Apache {_LICENSE} Version 2.0, January 2004"),
     Template(
         "apache notice",
         "apache-2.0",
@@ -71,35 +128,12 @@ NOTICES = (
         nor the names of its contributors may be used to endorse or promote products derived from
         this software without specific prior written permission.""",
     ),
-    *(
-        Template(
-            f"cc-by{short} notice",
-            f"cc-by{short}-{version}",
-            f"""<<beginOptional>> {_GRANT} <<var;name=article;match=|a|the>> <<endOptional>>
-            <<var;name=title;match=CC BY{short}|Creative Commons Attribution {spelt_out}>> {version}
-            <<var;name=scope;match=|International|Unported>>
-            <<beginOptional>> {_LICENSE} <<endOptional>>""",
-        )
-        for short, spelt_out in _COMMONS_CONDITIONS.items()
-        for version in ("3.0", "4.0")
-    ),
     Template(
         "cc0 notice",
         "cc0-1.0",
         """CC0 1.0 <<beginOptional>> Universal <<endOptional>>
         <<beginOptional>> Public Domain Dedication <<endOptional>>""",
     ),
-    *(
-        Template(
-            "gpl notice",
-            f"gpl-{version}.0",
-            f"""<<beginOptional>> {_GRANT} {_TERMS} {_THE} <<endOptional>> GNU General Public
-            {_LICENSE} <<beginOptional>> as published by the Free Software Foundation,
-            <<beginOptional>> either <<endOptional>> <<endOptional>>
-            <<var;name=version;match=v{version}|version {version}>>""",
-        )
-        for version in (2, 3)
-    ),
     Template(
         "isc text",
         "isc",

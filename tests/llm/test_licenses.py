@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from riskcard.errors import InvalidInputError
 from riskcard.llm import jobs
-from riskcard.llm.license_templates import Template
+from riskcard.llm.license_templates import KEY_PHRASES, NOTICES, Template
 from riskcard.llm.licenses import compile_templates, scan_licenses
 from tests.llm.corpus import (
     assert_other_columns_survive,
@@ -42,6 +42,52 @@ REGIONS = st.recursive(
 )
 
 
+# Notices in their customary wording, each with the most specific label that it must earn.
+CUSTOMARY = {
+    "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "cc-by-nc-nd-3.0",
+    "Creative Commons Attribution-Noncommercial-No Derivative Works 2.5": "cc-by-nc-nd-2.5",
+    "Photo: CC BY-NC 2.0": "cc-by-nc-2.0",
+    "(CC BY-NC-ND)": "cc-by-nc-nd",
+    "the GNU Lesser General Public License, version 2.1": "lgpl-2.1",
+    "GNU Library General Public License v2": "lgpl-2.0",
+    "See the GNU Lesser General Public License.": "lgpl",
+    "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "agpl-3.0",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    "Apache License\nVersion 2.0, January 2004": "apache-2.0",
+}
+
+
+def as_pattern(template: Template) -> re.Pattern:
+    """A template as a regular expression over words that each have a space before them."""
+
+    def spelt(phrase: str) -> str:
+        return "".join(f" {word}(?= )" for word in plain_words(phrase))
+
+    def region(tag: str) -> str:
+        if tag.endswith("Optional"):
+            return "(?:" if tag.startswith("begin") else ")?"
+        if (choice := tag.partition("match=")[2]).startswith(".{"):
+            return f"(?: [^ ]+(?= )){choice[1:]}"
+        return f"(?:{'|'.join(sorted(map(spelt, choice.split('|')), key=len, reverse=True))})"
+
+    pieces = re.split(r"(?s)<<(.*?)>>", template.markup)
+    return re.compile("".join((region if i % 2 else spelt)(own) for i, own in enumerate(pieces)))
+
+
+PATTERNS = [(as_pattern(template), template.label) for template in KEY_PHRASES + NOTICES]
+
+
+def labels_and_score(text: str | None) -> tuple[str, float]:
+    words, labels, matched = plain_words(text), set(), set()
+    spaced = " ".join(["", *words, ""])
+    for pattern, label in PATTERNS:
+        for found in pattern.finditer(spaced):
+            labels.add(label)
+            matched.update(range(*(spaced.count(" ", 0, edge) for edge in found.span())))
+    return ",".join(sorted(labels)), len(matched) / max(len(words), 1)
+
+
 def phrase_places(doc_id: int | None, text: str | None) -> tuple:
     words = plain_words(text)
     found = [
@@ -57,13 +103,20 @@ def phrase_places(doc_id: int | None, text: str | None) -> tuple:
 
 def test_the_report_finds_every_key_phrase(spark, any_corpus):
     report = jobs.license_report(spark, any_corpus).collect()
-    expected = [phrase_places(*row) for row in read_pairs(any_corpus)]
-    assert Counter(row[:6] for row in report) == Counter(expected)
+    expected = [phrase_places(*row) + labels_and_score(row[1]) for row in read_pairs(any_corpus)]
+    assert Counter(map(tuple, report)) == Counter(expected)
     for row in report:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
 
 
+def test_customary_notices_earn_their_own_labels(spark, tmp_path):
+    report = jobs.license_report(spark, write_tables(tmp_path, list(enumerate(CUSTOMARY))))
+    for row, (text, label) in zip(sorted(report.collect()), CUSTOMARY.items(), strict=True):
+        assert max(row.labels.split(","), key=len) == label
+        assert (row.labels, row.score) == labels_and_score(text)
+
+
 def test_phrases_are_counted_at_every_place_but_never_across_texts(spark, tmp_path):
     texts = ["CC-BY cc_by, ALL rights\nreserved cc", "by all rights", "reserved", "cc byé écc by"]
     report = jobs.license_report(spark, write_tables(tmp_path, list(enumerate(texts)))).collect()
@@ -80,8 +133,8 @@ def test_mandatory_wording_must_match_exactly(documents):
         "Licensed under the Apache License, Version 1.1.": [],
         "Distributed under the terms of the MIT licence": ["mit"],
         "Nobody at MIT has a license.": [],
-        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc-4.0"],
-        "Creative Commons Attribution-ShareAlike 3.0 Unported": ["cc-by-sa-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc", "cc-by-nc-4.0"],
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": ["cc-by-sa", "cc-by-sa-3.0"],
         "It is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
         isc: ["isc"],
         isc.replace("any purpose", "any peaceful purpose"): [],
