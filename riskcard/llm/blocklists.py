@@ -1,5 +1,7 @@
 """The words for the quality rule on abuse, learnt from labelled documents of any language."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ def learn_blocklist(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     text_col: str = "text",
+    suspects: Sequence[str] = (),
 ) -> list[str]:
     """The sorted words that are ``min_lift`` times as frequent in toxic documents as in others.
 
     It is fitted on at most ``max_labelled`` labelled ids, those with the least hashes, so the
     corpus is scanned once and not shuffled. In toxic documents a word counts once for each word
     that it follows, and needs ``min_contexts`` of those. Copies of a toxic document therefore do
-    not get its harmless words listed. In the others it counts each time, and once more.
+    not get its harmless words listed. In the others it counts each time, and once more. One of
+    the ``suspects``, such as a known insult, needs only a single context.
 
     An id is toxic if any of its labels is 1. Null ids, labels and texts teach nothing, and without
     documents of both kinds the list is empty.
@@ -44,7 +48,8 @@ def learn_blocklist(
     if not all_toxic or not all_other:
         return []
     lift = (F.col("n_toxic") / all_toxic) / ((F.col("n_other") + 1) / all_other)
-    listed = counts.where((F.col("n_toxic") >= min_contexts) & (lift >= min_lift))
+    needed = F.when(F.col("word").cast("string").isin(list(suspects)), 1).otherwise(min_contexts)
+    listed = counts.where((F.col("n_toxic") >= needed) & (lift >= min_lift))
     words = listed.select(F.try_validate_utf8(F.col("word").cast("string")))
     return sorted(word for (word,) in collect_bounded(words, "abusive words") if word)
 

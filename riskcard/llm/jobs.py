@@ -6,6 +6,7 @@ also be ``labels``, with doc_id and toxic.
 """
 
 import os
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from riskcard.errors import MissingInputError
 from riskcard.llm import quality
 from riskcard.llm.blocklists import learn_blocklist
+from riskcard.llm.chat import audit_examples, format_conversations
 from riskcard.llm.collocations import mine_collocations, top_collocations
 from riskcard.llm.decontamination import find_benchmark_overlap
 from riskcard.llm.language_models import score_texts, train_unigrams
@@ -24,7 +26,7 @@ from riskcard.llm.ppm import bits_per_byte, train_ppm
 from riskcard.llm.quality_measures import INSULTS
 from riskcard.llm.resampling import draw, importance_weights
 from riskcard.llm.sentence_spans import remove_repeated_spans
-from riskcard.llm.sharding import interleave_shards
+from riskcard.llm.sharding import interleave_shards, write_shards
 from riskcard.llm.simhash import near_duplicate_groups
 from riskcard.llm.texts import utf8
 from riskcard.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
@@ -56,12 +58,32 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def blocklist_for(corpus: Folder) -> list[str]:
-    """The common English insults and, if the corpus has ``labels``, the words that those teach."""
-    if not corpus.has("labels.parquet"):
-        return list(INSULTS)
-    docs, labels = corpus.read_table("documents.parquet"), corpus.read_table("labels.parquet")
-    return [*INSULTS, *learn_blocklist(docs, labels)]
+def quality_settings(corpus: Folder) -> tuple[list[str], quality.QualityPolicy]:
+    """The words that the corpus's ``labels`` show to be abusive, and the policy that enforces them.
+
+    If there are none, the common English insults stand in, under a policy that only weighs them.
+    """
+    if corpus.has("labels.parquet"):
+        docs, labels = corpus.read_table("documents.parquet"), corpus.read_table("labels.parquet")
+        if learnt := learn_blocklist(docs, labels, suspects=INSULTS):
+            return learnt, quality.STANDARD
+    return list(INSULTS), quality.UNLABELLED
+
+
+def sharded_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS
+) -> DataFrame:
+    """Write the documents as ``shards`` that each have the corpus's mixture; count their sources."""
+    sharded = interleave_shards(read_table(spark, data_dir, "documents"), n_shards)
+    written = write_shards(sharded, Folder.for_output(spark, out_dir, "sharded_corpus"))
+    return written.groupBy("shard", "source").count()
+
+
+def chat_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each conversation as a training example with its loss mask, and audit what was written."""
+    examples = format_conversations(read_table(spark, data_dir, "conversations"))
+    out = Folder.for_output(spark, out_dir, "chat_examples")
+    return audit_examples(out.create_table("examples", examples))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,21 +178,37 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measures, and its fate under the minimal and the standard policy."""
+def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the quality ledger, and judge each document from it under the minimal and a full policy.
+
+    The folder also gets the rules, the blocklist, both policies, and ``ablations``, which says what
+    each rule is worth under either. The texts are measured once, and not read again.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ledger = quality.evaluate_rules(docs, blocklist=blocklist_for(Folder(spark, str(data_dir))))
-    return quality.apply_policy(ledger).select(
+    blocklist, policy = quality_settings(Folder(spark, str(data_dir)))
+    out = Folder.for_output(spark, out_dir, "quality_verdicts")
+    evaluated = quality.evaluate_rules(docs, blocklist=blocklist)
+    rule_set = quality.save_ledger(evaluated, out, blocklist=blocklist)
+
+    ledger, rules = quality.load_ledger(out)
+    minimal, full = (
+        quality.ablate_rules(ledger, own, rules).withColumn("policy_version", F.lit(own.version))
+        for own in (quality.MINIMAL, policy)
+    )
+    out.write_json("policies.json", [asdict(quality.MINIMAL), asdict(policy)])
+    out.write_report("ablations", minimal.union(full), "policy_version", "bit")
+    return quality.apply_policy(ledger, policy, rules).select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        (~quality.MINIMAL.keeps(F.col("failure_bits"))).alias("base_failed"),
+        (~quality.MINIMAL.keeps(F.col("failure_bits"), rules)).alias("base_failed"),
         "kept",
         "failure_bits",
         "policy_version",
+        F.lit(rule_set).alias("rule_set"),
     )
 
 

@@ -5,6 +5,8 @@ keep is decided afterwards, by a versioned policy over those bits. Trying anothe
 what a rule is worth, then reads only the ledger.
 """
 
+import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -35,10 +37,10 @@ RULES = (
     Rule("repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
     Rule("odd_word_length", "word_chars NOT BETWEEN 2 * n_words AND 12 * n_words"),
     Rule("few_real_words", "100 * n_letter_words < 70 * n_words"),
-    Rule("shouting", "n_upper > n_lower"),
+    Rule("shouting", "100 * n_upper > 50 * n_letters"),
     Rule("only_bullets", "100 * n_bullet_lines > 90 * n_lines"),
     Rule("cut_off_lines", "100 * n_cut_off_lines > 30 * n_lines"),
-    Rule("abusive", "n_listed_words >= 2 AND 200 * n_listed_words > n_words"),
+    Rule("abusive", "n_listed_kinds >= 2 AND 200 * n_listed_words > n_words"),
     Rule("stuttering", "100 * n_echo_words > 25 * n_words"),
 )
 
@@ -59,10 +61,16 @@ class QualityPolicy:
 
 
 MINIMAL = QualityPolicy(version=1, required=("too_short", "repeated_passages"))
+# Without labels there is no knowing whether a corpus uses the listed words as insults.
+UNLABELLED = QualityPolicy(
+    version=3,
+    required=(*MINIMAL.required, "symbol_noise", "few_real_words", "shouting", "stuttering"),
+    advisory=("repeated_lines", "odd_word_length", "only_bullets", "cut_off_lines", "abusive"),
+    tolerated=1,
+)
 STANDARD = QualityPolicy(
-    version=2,
-    required=MINIMAL.required
-    + ("symbol_noise", "few_real_words", "shouting", "abusive", "stuttering"),
+    version=4,
+    required=(*UNLABELLED.required, "abusive"),
     advisory=("repeated_lines", "odd_word_length", "only_bullets", "cut_off_lines"),
     tolerated=1,
 )
@@ -85,8 +93,8 @@ def evaluate_rules(
     """Add each text's measures and its ``failure_bits``, without a shuffle.
 
     A null or empty text has no words, and so is too short. A condition that is null does not fail.
-    Rows are judged one by one, so repeated rows stay repeated. The default blocklist is English;
-    ``blocklists.learn_blocklist`` finds the words of other languages.
+    Rows are judged one by one and whole, however long, so repeated rows stay repeated. The default
+    blocklist is English; ``blocklists.learn_blocklist`` finds the words of any language.
     """
     if len(rules) > MAX_RULES or len({rule.name for rule in rules}) < len(rules):
         raise InvalidInputError(f"A ledger takes up to {MAX_RULES} rules with distinct names")
@@ -138,11 +146,21 @@ def ablate_rules(
 
 
 def save_ledger(
-    evaluated: DataFrame, folder: Folder, rules: Sequence[Rule] = RULES, id_col: str = "doc_id"
-) -> None:
-    """Store a new ledger: the ids, measures and bits, and what each bit means."""
+    evaluated: DataFrame,
+    folder: Folder,
+    rules: Sequence[Rule] = RULES,
+    blocklist: Sequence[str] = INSULTS,
+    id_col: str = "doc_id",
+) -> str:
+    """Store a new ledger: the ids, measures and bits, and the rules and words behind the bits.
+
+    Returns a digest of those rules and words. With a policy's version it names one exact filter.
+    """
     folder.create_table("ledger", evaluated.select(column(id_col), *MEASURES, "failure_bits"))
-    folder.write_json("rules.json", [asdict(rule) for rule in rules])
+    meaning = {"rules.json": list(map(asdict, rules)), "blocklist.json": sorted(set(blocklist))}
+    for name, document in meaning.items():
+        folder.write_json(name, document)
+    return hashlib.sha256(json.dumps(meaning).encode()).hexdigest()[:16]
 
 
 def load_ledger(folder: Folder) -> tuple[DataFrame, list[Rule]]:

@@ -23,10 +23,11 @@ MEASURES = {
     "n_words": "runs of characters other than ASCII white space",
     "word_chars": "code points in words",
     "n_symbols": "characters of #*$%&|<>",
-    "n_upper": "letters A to Z",
-    "n_lower": "letters a to z",
+    "n_letters": "letters of any script",
+    "n_upper": "such letters in upper case",
     "n_letter_words": "words with a letter, or any character outside ASCII",
     "n_listed_words": "words of the blocklist, in any case of A to Z, plural or amid punctuation",
+    "n_listed_kinds": "different words of the blocklist",
     "n_repeat_words": "words in windows of eight that the text has twice, the first included",
     "n_echo_words": "words that equal the one before",
     "n_lines": "lines with a word",
@@ -48,8 +49,6 @@ _PUNCTUATION = "(?:[[:punct:]]|" + "|".join("“”„‘’«»¡¿…–—")
 _CHARACTER_CLASSES = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
     "n_symbols": byte_class(rb"[#*$%&|<>]"),
-    "n_upper": byte_class(rb"[A-Z]"),
-    "n_lower": byte_class(rb"[a-z]"),
 }
 _LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
 
@@ -86,12 +85,18 @@ def _measure(listed_forms: list[bytes], texts: Texts) -> dict:
     numbered = words.array().dictionary_encode()
     numbers, rows = numbered.indices.to_numpy(), owners(words.bounds)
     echoes = (np.diff(numbers, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
-    listed = pc.is_in(_bare(numbered.dictionary), pa.array(listed_forms, pa.binary()))
+    forms = pc.index_in(_bare(numbered.dictionary), pa.array(listed_forms, pa.binary()))
+    kinds = (forms.fill_null(-1).to_numpy() // 2)[numbers]
+    listed_in, _ = np.unique([rows[kinds >= 0], kinds[kinds >= 0]], axis=1)
+    n_letters, n_upper = (words.count(own[numbers]) for own in _count_letters(numbered.dictionary))
     line_counts = np.array([_count_lines(text) for text in texts.each]).T
     return {
         "n_words": words.count(),
         "n_letter_words": words.count(np.logical_or.reduceat(texts.flags(_LETTER), words.starts)),
-        "n_listed_words": words.count(listed.to_numpy(zero_copy_only=False)[numbers]),
+        "n_letters": n_letters,
+        "n_upper": n_upper,
+        "n_listed_words": words.count(kinds >= 0),
+        "n_listed_kinds": np.bincount(listed_in, minlength=len(texts)),
         "n_repeat_words": words.count(_in_repeated_window(numbers, rows)),
         "n_echo_words": words.count(echoes),
         "n_lines": line_counts[0],
@@ -101,6 +106,20 @@ def _measure(listed_forms: list[bytes], texts: Texts) -> dict:
     } | {name: texts.count(kind) for name, kind in _CHARACTER_CLASSES.items()}
 
 
+def _count_letters(words: pa.Array) -> list[np.ndarray]:
+    """How many letters each word has, and how many of them are capitals."""
+    text = b" ".join([*words.to_pylist(), b""]).decode(errors="replace")
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    numbered = pa.array(points).dictionary_encode()
+    characters = list(map(chr, numbered.dictionary.to_pylist()))
+    ends = np.flatnonzero(points == ord(" "))
+    is_letter, is_upper = (np.fromiter(map(own, characters), bool) for own in (str.isalpha, str.isupper))
+    return [
+        np.diff(np.cumsum(flags[numbered.indices.to_numpy()])[ends], prepend=0)
+        for flags in (is_letter, is_letter & is_upper)
+    ]
+
+
 def _count_lines(text: bytes) -> tuple[int, int, int, int]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
