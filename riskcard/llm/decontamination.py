@@ -1,39 +1,48 @@
 """Benchmark decontamination: finding and removing the wording of test items in a corpus.
 
-The items become a suffix automaton that travels with the tasks, and each text is streamed through
-it. The corpus is never shuffled. A benchmark that is too large for one automaton is taken in
-blocks, with a pass over the corpus for each and the same result.
+The items are dealt into blocks of bounded size, and executors build a suffix automaton of each. Every
+text is streamed through one automaton at a time, which a worker loads only once. With a single block
+nothing else happens. With more, a pass keeps nothing but its sparse hits, and those of all passes are
+merged once.
 """
 
+import math
+import pickle
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint
+from riskcard.cluster import MAX_BROADCAST_ROWS, cached, checkpoint
 from riskcard.errors import InvalidInputError
-from riskcard.llm.frames import column, columns_except
+from riskcard.llm.frames import column, columns_except, look_up, unused_names
 from riskcard.llm.suffix_automaton import SuffixAutomaton
 from riskcard.llm.texts import (
     ALPHANUMERIC,
     SPANS,
     Texts,
+    Words,
     owners,
     runs,
     utf8,
     with_text_fields,
     without_spans,
 )
+from riskcard.llm.workers import once_per_worker
 
-# The items of one automaton. In a task it takes about ten times as much memory as their text.
-BYTES_PER_AUTOMATON = 8 << 20
+# The text of one automaton's items. Building it takes about a hundred times as much memory, and
+# using it ten times.
+BYTES_PER_AUTOMATON = 4 << 20
 # What an item costs besides its text, so that even empty ones fill a block.
 BYTES_PER_ITEM = 16
 
+# Gives a block's automaton, and the id of each of its items.
+Block = Callable[[], tuple[SuffixAutomaton, list]]
+
 
 def find_benchmark_overlap(
     docs: DataFrame,
@@ -55,59 +64,143 @@ def find_benchmark_overlap(
     Null and empty texts and items have no words. An item without an id causes hits but is not
     listed, and items that share an id are listed once. Repeated rows stay repeated.
     """
-    if window < 2:
-        raise InvalidInputError("A window must have at least two words")
-    id_col, item_text_col = item_cols
-    items = benchmark.select(column(id_col), utf8(item_text_col)).distinct()
-    id_type = items.schema[0].dataType.simpleString()
-    fields = f"""n_words long, n_hit long, hit_spans {SPANS}, item_ids array<{id_type}>,
-        longest_match long"""
-
-    earlier = []
-    for block in _in_item_blocks(items, bytes_per_automaton):
-        automaton = SuffixAutomaton(Texts([bytes(text) for _, text in block]), window)
-        search = partial(_search, automaton, [item_id for item_id, _ in block])
-        docs = checkpoint(docs) if earlier else docs
-        docs = with_text_fields(docs, text_col, fields, search, *earlier)
-        earlier = [F.struct("hit_spans", "item_ids", "longest_match")]
-    n_hit = F.col("n_hit")
-    return docs.withColumn(
-        "contaminated", (n_hit > 0) & (100 * n_hit >= max_hit_percent * F.col("n_words"))
-    )
+    index = _Index(benchmark, item_cols, window, bytes_per_automaton)
+    if index.n_blocks == 1:
+        marked = with_text_fields(docs, text_col, index.fields, partial(_search, *index.blocks()))
+    else:
+        (name,) = unused_names(docs, "hits")
+        joined = _with_hits(docs, text_col, index.hits(_keyed(docs, text_col)), name)
+        marked = with_text_fields(joined, text_col, index.fields, _merge, F.col(name)).drop(name)
+    return marked.withColumn("contaminated", _is_contaminated(max_hit_percent))
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    window: int = 13,
+    max_hit_percent: int = 5,
+    item_cols: Sequence[str] = ("item_id", "text"),
+    bytes_per_automaton: int = BYTES_PER_AUTOMATON,
 ) -> DataFrame:
-    """Drop the contaminated rows, and cut the hit words out of the others.
+    """Drop the rows that ``find_benchmark_overlap`` calls contaminated, and clean the others.
 
-    The options are those of ``find_benchmark_overlap``. The columns stay as they are, and so does a
-    text without hits, a null one included.
+    A cut joins the words on either side, which may form another window. So a changed text is searched
+    and cut again until it has no hit. The columns stay as they are, and so does a text without hits, a
+    null one included.
     """
+    index = _Index(benchmark, item_cols, window, bytes_per_automaton)
     packed = docs.select(
         column(text_col).alias("text"), F.struct(*columns_except(docs, [text_col])).alias("others")
     )
-    kept = find_benchmark_overlap(packed, benchmark, **options).where(~F.col("contaminated"))
-    shortened = without_spans("text", F.col("hit_spans")).alias(text_col)
+    fields = f"n_words long, n_hit long, cuts {SPANS}"
+    if index.n_blocks == 1:
+        marked = with_text_fields(packed, "text", fields, partial(_cut_until_clean, *index.blocks()))
+    else:
+        joined = _with_hits(packed, "text", index.hits_until_clean(_keyed(packed, "text")), "hits")
+        marked = with_text_fields(joined, "text", fields, _merge_cuts, F.col("hits"))
+    kept = marked.where(~_is_contaminated(max_hit_percent))
+    shortened = without_spans("text", F.col("cuts")).alias(text_col)
     return kept.select(shortened, "others.*").select(*map(column, docs.columns))
 
 
-def _in_item_blocks(items: DataFrame, budget: int) -> Iterator[list[tuple]]:
-    """The items in one or more blocks, fetched a partition at a time."""
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > budget:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text) + BYTES_PER_ITEM
-    yield block
+class _Index:
+    """A benchmark's automata, built in tasks and stored in the shared folder."""
+
+    def __init__(self, benchmark: DataFrame, item_cols: Sequence[str], window: int, budget: int):
+        if window < 2:
+            raise InvalidInputError("A window must have at least two words")
+        id_col, text_col = item_cols
+        items = benchmark.select(column(id_col).alias("id"), utf8(text_col).alias("text")).distinct()
+        (size,) = items.agg(F.sum(F.length("text") + BYTES_PER_ITEM)).first()
+        block = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil((size or 1) / budget)))
+
+        def build(own: pa.Table) -> pa.Table:
+            automaton = SuffixAutomaton(Texts(own["text"].to_pylist()), window)
+            return pa.table({"state": [pickle.dumps((vars(automaton), own["id"].to_pylist()))]})
+
+        # An item without words gives even an empty benchmark a block.
+        blank = benchmark.sparkSession.range(1).select(F.lit(None), F.lit(b""))
+        dealt = items.union(blank).withColumn("block", block)
+        self._stored = checkpoint(dealt.groupBy("block").applyInArrow(build, "state binary"))
+        self.n_blocks = self._stored.count()
+        self.fields = f"""n_words long, n_hit long, hit_spans {SPANS},
+            item_ids array<{items.schema["id"].dataType.simpleString()}>, longest_match long"""
+
+    def blocks(self) -> Iterator[Block]:
+        """The blocks, one broadcast at a time. The driver only passes their bytes on."""
+        states = self._stored.collect() if self.n_blocks == 1 else self._stored.toLocalIterator()
+        for (state,) in states:
+            yield once_per_worker(self._stored.sparkSession, partial(_restore, bytes(state)))
+
+    def hits(self, texts: DataFrame, *cuts: Column) -> DataFrame:
+        """For each ``digest`` of a text with hits, outside any ``cuts``, those of all blocks."""
+        passes = []
+        for block in self.blocks():
+            found = with_text_fields(texts, "text", self.fields, partial(_search, block), *cuts)
+            found = found.where("n_hit > 0").select("digest", "hit_spans", "item_ids", "longest_match")
+            passes.append(checkpoint(found.dropDuplicates(["digest"])))
+        return checkpoint(
+            reduce(DataFrame.union, passes)
+            .groupBy("digest")
+            .agg(
+                F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
+                F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+                F.max("longest_match").alias("longest_match"),
+            )
+        )
+
+    def hits_until_clean(self, texts: DataFrame) -> DataFrame:
+        """``hits``, and as ``cuts`` also those that cutting brings about. Only changed texts are reread."""
+        first = self.hits(texts)
+        changed = cuts = first.select("digest", F.col("hit_spans").alias("cuts"))
+        while not changed.isEmpty():
+            texts = _with_hits(texts.select("digest", "text"), "text", changed, "hits")
+            with cached(texts := texts.where(F.isnotnull("hits"))):
+                further = self.hits(texts, F.col("hits.cuts"))
+            grown = F.concat("cuts", "hit_spans").alias("cuts")
+            changed = checkpoint(changed.join(further, "digest").select("digest", grown))
+            cuts = cuts.union(changed)
+        last = cuts.groupBy("digest").agg(F.max_by("cuts", F.size("cuts")).alias("cuts"))
+        return checkpoint(first.select("digest", "hit_spans").join(last, "digest"))
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(utf8(text_col), 256))
+
+
+def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.select(_digest(text_col).alias("digest"), column(text_col).alias("text"))
+
 
+def _with_hits(docs: DataFrame, text_col: str, hits: DataFrame, into: str) -> DataFrame:
+    """Add each text's row of ``hits`` as a struct. If those are few, no text is shuffled."""
+    (digest,) = unused_names(docs, "digest")
+    lists = [name for name, kind in hits.dtypes if kind.startswith("array")]
+    (n_entries,) = hits.agg(F.sum(sum(map(F.size, lists)))).first()
+    table = hits.select("digest", F.struct(*hits.drop("digest").columns)).toDF(digest, into)
+    keyed = docs.withColumn(digest, _digest(text_col))
+    if (n_entries or 0) <= MAX_BROADCAST_ROWS:
+        return keyed.join(F.broadcast(table), digest, "left").drop(digest)
+    others = F.struct(*columns_except(docs, [text_col])).cast("string")
+    return look_up(keyed, table, digest, spread_by=others).drop(digest)
 
-def _search(
-    automaton: SuffixAutomaton, item_ids: list, texts: Texts, earlier: pa.Array | None = None
-) -> dict:
+
+def _is_contaminated(max_hit_percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
+
+
+def _restore(state: bytes) -> tuple[SuffixAutomaton, list]:
+    automaton = object.__new__(SuffixAutomaton)
+    automaton.__dict__, item_ids = pickle.loads(state)
+    return automaton, item_ids
+
+
+def _search(block: Block, texts: Texts, cuts: pa.Array | None = None) -> dict:
+    automaton, item_ids = block()
     words = texts.lowered().words(ALPHANUMERIC)
+    if cuts is not None:
+        words = words.where(~_within(cuts.to_pylist(), texts, words))
     row_of, hit = owners(words.bounds), np.zeros(len(words), bool)
     longest, states = np.zeros(len(texts), np.int64), defaultdict(set)
     for start, end, state, length in automaton.occurrences(words):
@@ -119,23 +212,63 @@ def _search(
     found = [set() for _ in texts.each]
     for row, own in states.items():
         found[row] = {item_ids[place] for state in own for place in automaton.items_with(state)}
-    for row, before in enumerate([] if earlier is None else earlier.to_pylist()):
-        found[row].update(before["item_ids"])
-        longest[row] = max(longest[row], before["longest_match"])
-        for span in before["hit_spans"]:
-            edges = texts.bounds[row] + [span["start"], span["end"]]
-            hit[slice(*np.searchsorted(words.starts, edges))] = True
-
-    n_hit, spans = words.count(hit), [[] for _ in texts.each]
-    for row in np.flatnonzero(n_hit):
+    listed = {"item_ids": [sorted(own - {None}) for own in found], "longest_match": longest}
+    return _counts(hit, words) | {"hit_spans": _spans(hit, texts, words)} | listed
+
+
+def _cut_until_clean(block: Block, texts: Texts) -> dict:
+    automaton, _ = block()
+    words = searched = texts.lowered().words(ALPHANUMERIC)
+    places, cut, counts = np.arange(len(words)), np.zeros(len(words), bool), None
+    while True:
+        hit = np.zeros(len(words), bool)
+        for start, end, *_ in automaton.occurrences(searched):
+            hit[places[start:end]] = True
+        counts = counts or _counts(hit, words)
+        if not hit.any():
+            return counts | {"cuts": _spans(cut, texts, words)}
+        cut |= hit
+        left_in_changed = ~cut & np.repeat(words.count(hit) > 0, words.count())
+        searched, places = words.where(left_in_changed), np.flatnonzero(left_in_changed)
+
+
+def _merge(texts: Texts, hits: pa.StructArray) -> dict:
+    words = texts.words(ALPHANUMERIC)
+    spans, item_ids, longest = (own.to_pylist() for own in hits.flatten())
+    hit = _within(spans, texts, words)
+    return _counts(hit, words) | {
+        "hit_spans": _spans(hit, texts, words),
+        "item_ids": [own or [] for own in item_ids],
+        "longest_match": [own or 0 for own in longest],
+    }
+
+
+def _merge_cuts(texts: Texts, hits: pa.StructArray) -> dict:
+    words = texts.words(ALPHANUMERIC)
+    hit, cut = (_within(spans.to_pylist(), texts, words) for spans in hits.flatten())
+    return _counts(hit, words) | {"cuts": _spans(cut, texts, words)}
+
+
+def _counts(hit: np.ndarray, words: Words) -> dict:
+    return {"n_words": words.count(), "n_hit": words.count(hit)}
+
+
+def _within(spans: list[list[dict] | None], texts: Texts, words: Words) -> np.ndarray:
+    """Which words lie in one of their text's ranges of bytes."""
+    flags = np.zeros(len(words), bool)
+    for first_byte, own in zip(texts.bounds[:-1], spans, strict=True):
+        for span in own or ():
+            edges = first_byte + [span["start"], span["end"]]
+            flags[slice(*np.searchsorted(words.starts, edges))] = True
+    return flags
+
+
+def _spans(flags: np.ndarray, texts: Texts, words: Words) -> list[list[tuple]]:
+    """Each text's runs of flagged words, as ranges of its bytes."""
+    spans = [[] for _ in texts.each]
+    for row in np.flatnonzero(words.count(flags)):
         own = slice(words.bounds[row], words.bounds[row + 1])
-        firsts, ends = runs(hit[own])
+        firsts, ends = runs(flags[own])
         edges = np.column_stack([words.starts[own][firsts], words.ends[own][ends - 1]])
         spans[row] = list(map(tuple, (edges - texts.bounds[row]).tolist()))
-    return {
-        "n_words": words.count(),
-        "n_hit": n_hit,
-        "hit_spans": spans,
-        "item_ids": [sorted(own - {None}) for own in found],
-        "longest_match": longest,
-    }
+    return spans

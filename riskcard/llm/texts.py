@@ -115,6 +115,12 @@ class Words:
         """How many words each text has or, given a flag per word, how many flagged ones."""
         return np.diff(self.bounds if flags is None else offsets(flags)[self.bounds])
 
+    def where(self, flags: np.ndarray) -> "Words":
+        """The flagged words, as if the others had been cut out."""
+        starts, ends = self.starts[flags], self.ends[flags]
+        inside = covered(starts, ends, len(self.data))
+        return Words(self.data, inside, starts, ends, offsets(flags)[self.bounds])
+
     def array(self) -> pa.Array:
         """The words themselves."""
         return byte_strings(offsets(self.ends - self.starts), self.data[self.inside])

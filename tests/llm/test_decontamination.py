@@ -1,7 +1,8 @@
 """The suffix automaton against a search for every window, and the report against its SQL."""
 
+import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -10,11 +11,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskcard.llm import jobs, jobs_sql
+from riskcard.llm import decontamination, jobs, jobs_sql
 from riskcard.llm.decontamination import decontaminate, find_benchmark_overlap
 from riskcard.llm.suffix_automaton import SuffixAutomaton
 from riskcard.llm.texts import ALPHANUMERIC, Texts
-from tests.llm.corpus import assert_other_columns_survive, bag, plain_words, plan_of, prose
+from tests.llm.corpus import (
+    assert_other_columns_survive,
+    bag,
+    plain_words,
+    plan_of,
+    prose,
+    read_pairs,
+)
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -34,6 +42,39 @@ def test_the_report_matches_its_sql(spark, any_corpus):
     assert_same_rows(jobs.contamination_report(spark, any_corpus).toArrow(), expected)
 
 
+def test_the_report_equals_a_search_for_every_window(spark, any_corpus):
+    holders = defaultdict(set)
+    for item_id, text in read_pairs(any_corpus, "benchmark"):
+        item = plain_words(text)
+        for start in range(max(len(item) - 13, 0) + bool(item)):
+            holders[tuple(item[start : start + 13])].add(item_id)
+    expected = Counter()
+    for doc_id, text in read_pairs(any_corpus):
+        words, hit, items = plain_words(text), set(), set()
+        for size in set(map(len, holders)):
+            for start in range(len(words) - size + 1):
+                if found := holders.get(tuple(words[start : start + size])):
+                    hit.update(range(start, start + size))
+                    items.update(map(str, found - {None}))
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        verdict = bool(hit) and 20 * len(hit) >= len(words)
+        expected[doc_id, len(words), len(hit), len(items), digest, verdict] += 1
+    assert bag(jobs.contamination_report(spark, any_corpus)) == expected
+
+
+@pytest.mark.parametrize("bytes_per_automaton", [10**6, 20])
+def test_what_a_cut_joins_is_cut_too_and_no_text_is_stored(
+    spark, documents, monkeypatch, bytes_per_automaton
+):
+    stored, store = [], decontamination.checkpoint
+    monkeypatch.setattr(decontamination, "checkpoint", lambda df: stored.extend(df.columns) or store(df))
+    benchmark = spark.createDataFrame(enumerate(["a1 a2 a3", "b1 b2 b3", "c1 c2 c3", "d1 d2"]), ITEMS)
+    texts = {1: f"{prose(1, 99)} A1 b1 c1 c2 c3 b2, b3 a2 a3!", 2: "d1 d2", 3: "d2 d1", 4: None}
+    cleaned = decontaminate(documents(texts.items()), benchmark, bytes_per_automaton=bytes_per_automaton)
+    assert bag(cleaned, "doc_id", "text") == Counter([(1, f"{prose(1, 99)} !"), (3, "d2 d1"), (4, None)])
+    assert stored and "text" not in stored
+
+
 @given(
     st.lists(st.text("abc", max_size=12), max_size=5),
     st.lists(st.text("abcz", max_size=20), min_size=1, max_size=3),
