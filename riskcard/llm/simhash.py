@@ -16,14 +16,14 @@ from itertools import permutations, product, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import MAX_BROADCAST_ROWS, checkpoint
 from riskcard.errors import InvalidInputError
 from riskcard.llm import golay
 from riskcard.llm.components import connected_components
-from riskcard.llm.frames import column, document_key, look_up, unused_names
+from riskcard.llm.frames import column, document_key, look_up, one_row_per_key
 from riskcard.llm.texts import NOT_SPACE, Texts, offsets, owners, slices, with_text_fields
 
 HASH_SEED = 42
@@ -68,17 +68,10 @@ def drop_near_duplicates(
 
     Between rows with the same id, or with none, a hash of their content decides.
     """
-    key, copy = unused_names(docs, "key", "copy")
-    prints = _fingerprints(docs, shingle_words, id_col, text_col)
-    leaders = _rooted(prints, max_distance).groupBy("root").agg(F.min("first").alias(key))
-    content = F.xxhash64(F.struct(*map(column, docs.columns)).cast("string"))
-    return (
-        docs.withColumn(key, document_key(id_col, text_col))
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(content)))
-        .where(F.col(copy) == 1)
-        .join(leaders.select(key), key, "left_semi")
-        .drop(key, copy)
-    )
+    prints = checkpoint(_fingerprints(docs, shingle_words, id_col, text_col))
+    leaders = _rooted(prints, max_distance).groupBy("root").agg(F.min("first").alias("key"))
+    key = document_key(id_col, text_col)
+    return one_row_per_key(docs, key, prints.select("key"), leaders.select("key"))
 
 
 def near_links(
