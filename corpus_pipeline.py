@@ -2,6 +2,7 @@
 
 ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR`` runs them. Each stage is written as a Parquet
 table and read back as the next one's input, so a lost executor costs at most part of one stage.
+Every stage reads a text whole, however long, and passes an empty table on as one.
 """
 
 import argparse
@@ -21,13 +22,14 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, null and empty texts among it.
+    """Drop what the corpus's quality policy rejects, null and empty texts among it.
 
-    If the folder has ``labels``, the rule on abuse also knows the words that those teach.
+    The rule on abuse is enforced if the folder's ``labels`` teach it words. Each row is judged alone
+    and whole, however long, so repeated rows share one fate and stay repeated.
     """
-    blocklist = jobs.blocklist_for(Folder(spark, str(sf_dir)))
+    blocklist, policy = jobs.quality_settings(Folder(spark, str(sf_dir)))
     ledger = quality.evaluate_rules(docs.select(*COLUMNS), blocklist=blocklist)
-    return quality.apply_policy(ledger, quality.STANDARD).where("kept").select(*COLUMNS)
+    return quality.apply_policy(ledger, policy).where("kept").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,11 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return their pieces with the token ids."""
+    """Pack every row into sequences of 2,048 tokens, and return their pieces with the token ids.
+
+    A null or empty text is just its end token, a repeated row is packed again, and a long text is cut
+    into as many pieces as it needs. Pieces of equal length are placed in the order of their rows.
+    """
     return jobs.packed_pieces(docs)
 
 
