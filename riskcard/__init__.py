@@ -1,6 +1,6 @@
 """Build, validate, apply and monitor credit risk scorecards with Apache Spark."""
 
-from riskcard.ml import ScorecardEstimator, ScorecardModel
+from riskcard.ml import ScorecardEstimator, ScorecardModel, ScorecardPipeline
 from riskcard.operators.bin_search import BinRules
 from riskcard.operators.explanation import reasons
 from riskcard.operators.scoring import score
@@ -24,6 +24,7 @@ __all__ = [
     "Scorecard",
     "ScorecardEstimator",
     "ScorecardModel",
+    "ScorecardPipeline",
     "build_scorecard",
     "load_bundle",
     "reasons",

@@ -1,15 +1,22 @@
-"""The scorecard as an MLlib estimator, for use in a ``Pipeline`` or a ``CrossValidator``."""
+"""The whole scorecard fit as a single MLlib estimator, which takes raw rows."""
 
 import json
 from collections.abc import Iterable
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasLabelCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
-from riskcard.functions.divergence import MIN_USEFUL_IV
+from riskcard.ml.params import (
+    HasBinRules,
+    HasCapLevel,
+    HasFeatures,
+    HasMinIv,
+    HasScaling,
+    Savable,
+    param,
+)
 from riskcard.operators import cleaning
 from riskcard.operators.scoring import score
 from riskcard.scorecard import Scorecard
@@ -19,10 +26,10 @@ from riskcard.workflow.development import fit_on
 from riskcard.workflow.policy import Policy
 
 
-class ScorecardModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+class ScorecardModel(Savable, Model):
     """Adds ``pd``, ``score`` and ``risk_band`` to raw rows, batch or stream, as ``score`` does."""
 
-    bundle = Param(Params._dummy(), "bundle", "the scorecard, as JSON", TypeConverters.toString)
+    bundle = param("bundle", "the scorecard, as JSON", TypeConverters.toString)
 
     def __init__(self, card: Scorecard | None = None):
         super().__init__()
@@ -37,24 +44,25 @@ class ScorecardModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return score(dataset, self.card)
 
 
-class ScorecardEstimator(Estimator[ScorecardModel], HasLabelCol):
+class ScorecardEstimator(
+    HasFeatures,
+    HasCapLevel,
+    HasBinRules,
+    HasMinIv,
+    HasScaling,
+    Estimator[ScorecardModel],
+    HasLabelCol,
+):
     """Cleans, caps, bins, selects and fits on all the rows that it is given, holding out none."""
 
-    minIv = Param(
-        Params._dummy(), "minIv", "the least Information Value of a feature", TypeConverters.toFloat
-    )
-
-    def __init__(self, features: Iterable[str | Feature], labelCol: str = "label"):
-        super().__init__()
-        self._features = tuple(features)
-        self._setDefault(minIv=MIN_USEFUL_IV)
-        self._set(labelCol=labelCol)
+    def __init__(self, features: Iterable[str | Feature] = (), labelCol: str = "label", **values):
+        super().__init__(features=features, labelCol=labelCol, **values)
 
     def _fit(self, dataset: DataFrame) -> ScorecardModel:
-        described = Dataset.of(None, self.getLabelCol(), self._features)
+        described = Dataset(None, self.getLabelCol(), self.getFeatures())
         cleaning.require_binary_label(cleaning.audit_cleaning(dataset, described).invalid_labels)
         train = cleaning.clean_for_development(dataset, described)
-        caps = cleaning.fit_caps(train, described.capped_names)
-        policy = Policy(min_iv=self.getOrDefault(self.minIv))
+        caps = cleaning.fit_caps(train, described.capped_names, self.getCapLevel())
+        policy = Policy(bins=self.getBinRules(), min_iv=self.getMinIv(), scaling=self.getScaling())
         champion = fit_on(cleaning.apply_caps(train, caps), described, caps, policy)
         return ScorecardModel(champion.card)

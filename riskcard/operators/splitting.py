@@ -8,16 +8,19 @@ comparison with a literal. It is the same however the rows are ordered, stored o
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskcard.cluster import concurrently
 from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.functions.lookups import lookup
 from riskcard.operators.frames import class_counts
 from riskcard.spec import SAMPLE, SEED, TEST, TRAIN
 
 TEST_SHARE = Fraction(1, 4)
+FOLD = "fold"
 
 # By Hoeffding's inequality, the k-th lowest of m uniform draws is further than
 # _MARGIN / sqrt(m) from k / m with a probability below 1e-17.
@@ -53,14 +56,31 @@ def split_by_class(
     if class_sizes is None:
         goods, bads = rows.agg(*class_counts(label)).first()
         class_sizes = {0: goods, 1: bads}
-    draw = F.xxhash64(F.lit(seed), key).cast("double") / 2.0**64 + 0.5
-    in_test = F.lit(False)
-    for last in _last_drawn(rows, key, label, draw, class_sizes, test_share):
-        drawn_by_then = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
-        in_test = in_test | ((F.col(label) == last.label) & drawn_by_then)
+    quotas = holdout_quotas(class_sizes, test_share)
+    in_test = _within_quotas(rows, key, label, class_sizes, seed, quotas)
     return rows.withColumn(SAMPLE, F.when(in_test, TEST).otherwise(TRAIN))
 
 
+def deal_folds(rows: DataFrame, key: str, label: str, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Add a ``fold``, from 1, to labelled rows with a unique key.
+
+    Within each class the folds' sizes are at most one apart, and every fold must get both classes.
+    """
+    class_sizes = dict(enumerate(rows.agg(*class_counts(label)).first()))
+    if not 2 <= n_folds <= min(class_sizes.values()):
+        goods, bads = class_sizes.values()
+        raise InvalidInputError(f"{goods} goods and {bads} bads make no {n_folds} folds with both")
+    within = partial(_within_quotas, rows, key, label, class_sizes, seed)
+    searches = [
+        partial(within, {label: size * fold // n_folds for label, size in class_sizes.items()})
+        for fold in range(1, n_folds)
+    ]
+    passed = [
+        (~up_to_fold).cast("int") for up_to_fold in concurrently(rows.sparkSession, *searches)
+    ]
+    return rows.withColumn(FOLD, sum(passed, F.lit(1)))
+
+
 def sample(rows: DataFrame, *names: str) -> DataFrame:
     """The rows of one or more samples."""
     return rows.where(F.col(SAMPLE).isin(*names))
@@ -78,20 +98,37 @@ def sample_sizes(samples: DataFrame, label: str) -> DataFrame:
     return samples.groupBy(SAMPLE).agg(F.count("*").alias("n_rows"), F.avg(label).alias("bad_rate"))
 
 
+def _within_quotas(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    class_sizes: Mapping[int, int],
+    seed: int,
+    quotas: Mapping[int, int],
+) -> Column:
+    """Whether a row is among the lowest draws of its class, so many for each."""
+    draw = F.xxhash64(F.lit(seed), key).cast("double") / 2.0**64 + 0.5
+    within = F.lit(False)
+    for last in _last_drawn(rows, key, label, draw, class_sizes, quotas):
+        drawn_by_then = (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key))
+        within = within | ((F.col(label) == last.label) & drawn_by_then)
+    return within
+
+
 def _last_drawn(
     rows: DataFrame,
     key: str,
     label: str,
     draw: Column,
     class_sizes: Mapping[int, int],
-    test_share: Fraction,
+    quotas: Mapping[int, int],
 ) -> list[Row]:
     """The label, draw and key of the row that fills each class's quota.
 
     That draw is all but certain to lie in a narrow window. Rows below it are only counted, and
     the 9 * sqrt(m) or so of a class's m rows that lie within it are ranked.
     """
-    quotas = {c: quota for c, quota in holdout_quotas(class_sizes, test_share).items() if quota}
+    quotas = {c: quota for c, quota in quotas.items() if quota}
     if not quotas:
         return []
     expected = lookup({c: quotas[c] / class_sizes[c] for c in quotas}, label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.lookups import lookup
 from riskcard.functions.risk import HIGH_RISK_BELOW
-from riskcard.operators.cleaning import apply_caps
+from riskcard.operators.cleaning import apply_caps, audit_cleaning, require_binary_label
 from riskcard.operators.discrimination import compare_models, goodness_of_fit, performance
 from riskcard.operators.evidence import collect_binners
 from riskcard.operators.frames import count_rows, mean_of
@@ -22,7 +22,7 @@ from riskcard.operators.scoring import (
     score_encoded,
 )
 from riskcard.operators.selection import eliminate
-from riskcard.operators.splitting import sample
+from riskcard.operators.splitting import FOLD, sample
 from riskcard.plans.lender import (
     BORROWERS,
     EXTRACT_COLUMNS,
@@ -38,6 +38,10 @@ from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset, Feature
 from riskcard.workflow import development, review
 from riskcard.workflow.policy import Policy
 from riskcard.workflow.project import Project
+from riskcard.workflow.tuning import N_FOLDS, tune
+
+# The customary thresholds of a weak and of a medium predictor.
+IV_THRESHOLDS = (0.02, 0.10)
 
 
 def fit_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,6 +54,24 @@ def fit_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return scores.select(dataset.key, SAMPLE, LABEL, "pd", "score")
 
 
+def cross_validate_scorecard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = N_FOLDS
+) -> DataFrame:
+    """Choose the Information Value threshold by cross-validation, refitting the bins in every fold.
+
+    Saves the unfitted search, the winner as refitted on all train rows, and its test scores.
+    Returns each train borrower's out-of-fold PD under each threshold, with the AUCs that decided.
+    """
+    lender = Lender(spark, data_dir)
+    require_binary_label(audit_cleaning(lender.table("borrowers"), BORROWERS).invalid_labels)
+    out = Folder.for_output(spark, out_dir, "cross_validate_scorecard")
+    tuning = tune(lender.borrowers(), lender.dataset(), {"minIv": IV_THRESHOLDS}, out, folds)
+    judged = tuning.out_of_fold.join(F.broadcast(tuning.folds), ["setting", FOLD])
+    return judged.withColumnRenamed("minIv", "min_iv").select(
+        "min_iv", BORROWERS.key, FOLD, LABEL, "pd", "fold_auc", "mean_auc", "chosen"
+    )
+
+
 def run_all_stages(
     spark: SparkSession,
     data_dir: str,

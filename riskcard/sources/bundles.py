@@ -32,7 +32,7 @@ def save_binners(folder: Folder, binners: Mapping[str, Binner]) -> None:
 
 def load_binners(folder: Folder) -> dict[str, Binner]:
     """The binners that ``save_binners`` wrote."""
-    return {name: _build(Binner, values) for name, values in folder.read_json(BINS).items()}
+    return {name: from_fields(Binner, values) for name, values in folder.read_json(BINS).items()}
 
 
 def to_documents(card: Scorecard) -> dict[str, dict]:
@@ -53,12 +53,12 @@ def from_documents(documents: Mapping[str, dict]) -> Scorecard:
     """The scorecard that ``to_documents`` described."""
     model = documents[MODEL]
     return Scorecard(
-        features=tuple(_build(Feature, values) for values in model["features"]),
+        features=tuple(from_fields(Feature, values) for values in model["features"]),
         caps=documents[CAPS],
-        binners={name: _build(Binner, values) for name, values in documents[BINS].items()},
+        binners={name: from_fields(Binner, values) for name, values in documents[BINS].items()},
         coefficients=model["coefficients"],
         intercept=model["intercept"],
-        scaling=_build(Scaling, model["scaling"]),
+        scaling=from_fields(Scaling, model["scaling"]),
     )
 
 
@@ -95,10 +95,10 @@ def load_registry(
         cards[model.model_name] = Scorecard(
             features=tuple(features),
             caps={row.feature: row.upper_cap for row in rows if row.upper_cap is not None},
-            binners={row.feature: _build(Binner, row) for row in rows},
+            binners={row.feature: from_fields(Binner, row) for row in rows},
             coefficients={r.feature: r.coefficient for r in rows if r.coefficient is not None},
             intercept=model.intercept,
-            scaling=_build(Scaling, model),
+            scaling=from_fields(Scaling, model),
         )
     return cards
 
@@ -112,12 +112,12 @@ def frozen_baseline(folder: Folder, fit: Callable[[], Baseline]) -> Baseline:
         }
         folder.write_json(BASELINE, documents)
     return {
-        name: _build(Distribution, values | {"counts": dict(values["counts"])})
+        name: from_fields(Distribution, values | {"counts": dict(values["counts"])})
         for name, values in folder.read_json(BASELINE).items()
     }
 
 
-def _build(kind: type, source):
+def from_fields(kind: type, source):
     """A dataclass from a document or row with its fields, lists becoming tuples."""
     values = (source[field.name] for field in fields(kind))
     return kind(*(tuple(value) if isinstance(value, list) else value for value in values))
