@@ -28,9 +28,9 @@ def score_by_card_table(
 ) -> DataFrame:
     """``score``, ``pd`` and ``risk_band`` under the cards that ``check_points_cards`` passed.
 
-    A row that has a ``card_name`` is scored by that card, if there is one, and any other row by all.
-    The columns to ``keep`` must tell the rows of a card apart. Points are added in the order of the
-    features, so rows in the same bins tie to the last bit.
+    A row that has a ``card_name`` is scored by that card, if there is one, and any other row by
+    all. The columns to ``keep`` must tell the rows of a card apart. Points are added in the order
+    of the features, so rows in the same bins tie to the last bit.
     """
     found = look_up_bins(cleaned, _reachable_bins(checked, scaling), features, keep, "points")
     total = sum(F.coalesce(name, F.lit(0.0)) for name in features)
@@ -44,8 +44,8 @@ def look_up_bins(
 ) -> DataFrame:
     """Per row and card, each feature replaced by a ``measure`` of its bin; null if it has none.
 
-    ``bins`` has ``card_name``, ``feature``, ``is_missing`` and the bounds that ``interval_join`` takes.
-    A row's values stay neighbours through a broadcast join, and so regroup on the map side.
+    ``bins`` has ``card_name``, ``feature``, ``is_missing`` and the bounds that ``interval_join``
+    takes. A row's values stay neighbours through a broadcast join, and so regroup on the map side.
     """
     own_card = [CARD] if CARD in rows.columns else []
     values = stack(rows, features, [*own_card, *keep]).withColumns(

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskcard.cluster import ship_with_tasks
 from riskcard.functions.lookups import lookup
@@ -44,6 +45,8 @@ BIN_COLUMNS = ("feature", "bin_order", "lower_bound", "upper_bound", "goods", "b
 # gets, at any number of rows: about 38,000 cells for each power of ten that a feature spans.
 HISTOGRAM_DENSITY = 16_384
 MAX_CELL_SHARE = 0.002
+# In a small group a single row exceeds that share, so only cells as large as a bin are divided.
+MAX_GROUP_CELL_SHARE = 0.1
 
 _BOUNDS = "feature string, bin_order int, lower_bound double, upper_bound double"
 _BINS = f"{_BOUNDS}, goods long, bads long"
@@ -130,12 +133,18 @@ def merge_bins(
 
 
 def supervised_bins(
-    rows: DataFrame, features: Sequence[Feature], label: str, rules: BinRules = STANDARD_RULES
+    rows: DataFrame,
+    features: Sequence[Feature],
+    label: str,
+    rules: BinRules = STANDARD_RULES,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Grow tree prebins and merge them, as ``tree_bins`` and ``merge_bins`` do, in one step.
 
     A tree ignores the trend and the size limit of the final bins, and on its own can leave the
     merge without a good cut. So equal-frequency cuts are offered to the merge as well.
+
+    Each of any number of groups ``by`` gets bins of its own.
     """
     trends = {feature.name: feature.trend for feature in features}
 
@@ -143,10 +152,12 @@ def supervised_bins(
         fine = _cells_as_bins(cells)
         tally = _tally(fine)
         candidates = {*tree_cuts(tally, rules), *equal_frequency_cuts(tally, rules)}
-        return _merge(_keep_cuts(fine, sorted(candidates)), trends, rules)
+        merged = _merge(_keep_cuts(fine, sorted(candidates)), trends, rules)
+        return merged.assign(**{key: cells[key].iloc[0] for key in by})
 
-    histograms = _histograms(rows, list(trends), label)
-    return histograms.groupBy("feature").applyInPandas(fit, _MERGED_BINS)
+    histograms = _histograms(rows, list(trends), label, by)
+    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(_MERGED_BINS)])
+    return histograms.groupBy(*by, "feature").applyInPandas(fit, schema)
 
 
 def compare_shapes(prebins: DataFrame, rules: BinRules = STANDARD_RULES) -> DataFrame:
@@ -166,10 +177,15 @@ def _cuts_above_minimum(quantiles: Quantiles, rules: BinRules) -> list[float]:
     return quantiles.distinct(even_levels(rules.max_prebins)[:-1])[1:]
 
 
-def _histograms(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+def _histograms(
+    rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Each feature's occupied cells."""
-    cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, MAX_CELL_SHARE)
+    max_share = MAX_GROUP_CELL_SHARE if by else MAX_CELL_SHARE
+    cells = class_histograms(rows, columns, label, HISTOGRAM_DENSITY, max_share, by)
     cells = name_positions(cells, columns, "feature")
+    if by:
+        return cells
     # An empty cell makes sure that even a feature without rows gets its bins.
     empty = local_frame(rows.sparkSession, [(c, None, None, 0, 0) for c in columns], cells.schema)
     return cells.union(empty)

@@ -56,9 +56,9 @@ def interval_join(
 ) -> DataFrame:
     """Pair each row with every interval of its key that holds its numeric ``value``.
 
-    An interval runs from ``lower_bound`` up to ``upper_bound``, a null bound being open. It includes
-    just the lower one, unless the columns ``includes_lower`` and ``includes_upper`` say otherwise.
-    Intervals may overlap or leave gaps, and none holds null or NaN. ``on`` may be empty.
+    An interval runs from ``lower_bound`` up to ``upper_bound``, a null bound being open. It
+    includes just the lower one, unless the columns ``includes_lower`` and ``includes_upper`` say
+    otherwise. Intervals may overlap or leave gaps, and none holds null or NaN. ``on`` may be empty.
 
     If a key has many intervals, the line is cut into ranges that join the key, and an interval is
     copied to each range that it touches. So this is always an equi-join, never a nested loop.
@@ -78,7 +78,9 @@ def interval_join(
     )
     comparable = rows.withColumn("_range", F.nanvl(number.cast("double"), F.lit(None)))
     ranged = assign_buckets(comparable, {"_range": cuts})
-    return join_evenly(ranged, copies, [*on, "_range"], how, from_lower & up_to_upper).drop("_range")
+    return join_evenly(
+        ranged, copies, [*on, "_range"], how, from_lower & up_to_upper
+    ).drop("_range")
 
 
 def as_of_join(
@@ -91,12 +93,13 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row the entry of its key's history that was in force at its ``time``, or nulls.
 
-    That is the entry with the highest ``version`` among those ``known_at`` or before that time; without
-    a version, the latest. Ties go to the later entry, and then to the greater values, column by
-    column. A null time matches nothing. Repeated entries count once, and repeated rows stay repeated.
+    That is the entry with the highest ``version`` among those ``known_at`` or before that time;
+    without a version, the latest. Ties go to the later entry, and then to the greater values,
+    column by column. A null time matches nothing. Repeated entries count once, and repeated rows
+    stay repeated.
 
-    Both sides are merged into one timeline, along which a running maximum hands the entry in force on.
-    The timeline of a hot key is cut into slices, each of which starts with the state so far.
+    Both sides are merged into one timeline, along which a running maximum hands the entry in force
+    on. The timeline of a hot key is cut into slices, each of which starts with the state so far.
     """
     _require_distinct_names(rows, history, on)
     added = history.drop(*on).columns

@@ -81,7 +81,7 @@ def points_table(spark: SparkSession, card: Scorecard) -> DataFrame:
     return local_frame(spark, rows, schema).select(
         "feature",
         "bin_order",
-        _bin_label().alias("bin_label"),
+        bin_label().alias("bin_label"),
         "is_missing",
         "lower_bound",
         "upper_bound",
@@ -254,7 +254,8 @@ def _lookup(rows: Sequence[Row], scaling: Scaling) -> PointsLookup:
     )
 
 
-def _bin_label() -> Column:
+def bin_label() -> Column:
+    """A bin's interval at full precision, or ``Missing``."""
     lower = F.coalesce(F.concat(F.lit("["), F.col("lower_bound").cast("string")), F.lit("(-inf"))
     upper = F.coalesce(F.col("upper_bound").cast("string"), F.lit("inf"))
     interval = F.concat(lower, F.lit(", "), upper, F.lit(")"))

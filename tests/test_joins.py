@@ -59,7 +59,9 @@ def test_the_interval_join_equals_a_nested_loop(spark, any_size):
         expected.update((row_id, name) for name in names or [None])
 
     values = local_frame(spark, rows, "key int, id int, value double")
-    joined = interval_join(values, local_frame(spark, intervals, INTERVALS), ["key"], "value", "left")
+    joined = interval_join(
+        values, local_frame(spark, intervals, INTERVALS), ["key"], "value", "left"
+    )
     assert Counter((row.id, row.name) for row in joined.collect()) == expected
     assert "NestedLoop" not in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -81,7 +83,9 @@ def test_the_as_of_join_equals_a_nested_loop(spark, any_size, version):
 
     expected = Counter()
     for key, time, row_id in rows:
-        known = [e for e in history if None not in (key, time, e[1]) and e[0] == key and e[1] <= time]
+        known = [
+            e for e in history if None not in (key, time, e[1]) and e[0] == key and e[1] <= time
+        ]
         expected[key, time, row_id, *max(known, key=precedence, default=(None,) * 4)[1:]] += 1
     joined = as_of_join(
         local_frame(spark, rows, "key int, time long, id int"),
