@@ -3,6 +3,8 @@
 They read the ``source_lines`` table or, given ``extracts_dir``, a folder of the files themselves.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskcard.cluster import checkpoint
@@ -10,6 +12,7 @@ from riskcard.plans.lender import EXTRACT_COLUMNS, Lender
 from riskcard.sources.extracts import check_labels, count_rejections, parse_extracts
 from riskcard.sources.folder import Folder
 from riskcard.workflow.ingestion import ingest
+from riskcard.workflow.typed_loading import load_files
 
 TRAINING_CSV = "training"
 
@@ -54,3 +57,16 @@ def validate_target(
     """Check, before loading them, that each CSV file has a label that holds only 0 and 1."""
     with Lender(spark, data_dir).lines(".csv", extracts_dir) as lines:
         return checkpoint(check_labels(lines, EXTRACT_COLUMNS))
+
+
+def load_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, text_columns: str = ""
+) -> DataFrame:
+    """Load the folder's own CSV and ARFF files, whatever their columns, into typed tables.
+
+    Records with undeclared levels or mistyped values are quarantined. ``text_columns`` lists, with
+    commas, the CSV columns that must stay text. Returns each column's inferred or declared type.
+    """
+    out = Folder.for_output(spark, out_dir, "load_deliveries")
+    loaded = load_files(Folder(spark, str(data_dir)), out, text_columns.split(","))
+    return reduce(DataFrame.union, [own.column_types for own in loaded.values()])
