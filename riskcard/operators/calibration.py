@@ -1,7 +1,7 @@
 """Platt scaling: a logistic curve that maps a model's PD onto the observed default rate."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,9 +67,11 @@ def calibrate(scores: DataFrame, curve: PlattCurve) -> DataFrame:
     return scores.withColumn("pd_platt", curve.apply(F.col("pd")))
 
 
-def compare_calibration(calibrated: DataFrame, label: str) -> DataFrame:
+def compare_calibration(
+    calibrated: DataFrame, label: str, probabilities: Mapping[str, str] = PROBABILITIES
+) -> DataFrame:
     """AUC, losses and mean prediction of the raw and the calibrated probability."""
-    measured = performance_by_model(calibrated, PROBABILITIES, label)
+    measured = performance_by_model(calibrated, probabilities, label)
     return measured.withColumnRenamed("model_name", "probability").select(
         "probability", "n_rows", "auc", "brier", "log_loss", "mean_pd", "observed_bad_rate"
     )

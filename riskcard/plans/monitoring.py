@@ -5,16 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcard.cluster import concurrently
+from riskcard.cluster import checkpoint, concurrently
+from riskcard.functions.lookups import band_number
 from riskcard.functions.numbers import is_blank, month_start
 from riskcard.functions.risk import HIGH_RISK_BELOW
 from riskcard.operators import bands
 from riskcard.operators.discrimination import performance
 from riskcard.operators.frames import distinct_values
 from riskcard.operators.input_quality import classify_inputs, count_input_classes
+from riskcard.operators.joins import as_of_join
 from riskcard.operators.records import matching_keys
-from riskcard.operators.scoring import encode_for
+from riskcard.operators.scoring import encode_for, score
 from riskcard.operators.stability import Baseline, fit_baseline, points_shift, stability_index
+from riskcard.operators.survival import kaplan_meier, observed_spells
 from riskcard.operators.vintages import vintage_table
 from riskcard.plans.lender import (
     ACCOUNTS_SCHEMA,
@@ -100,6 +103,46 @@ def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage_table(booked, lender.table("outcomes"), APPLICATION, MONTH, "reported_at", LABEL)
 
 
+def default_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how soon each score band of development defaults, with standard errors.
+
+    An application that was last seen good counts as at risk up to that age, and no longer.
+    """
+    lender = Lender(spark, data_dir)
+    edges = bands.fit_edges(lender.development_scores(), score=bands.SCORE_BANDS)["score"]
+    scored = lender.decisions(F.isnotnull("score"))
+    accounts = scored.withColumn("score_band", band_number("score", edges))
+    reports = lender.table("outcomes")
+    spells = observed_spells(accounts, reports, APPLICATION, MONTH, "reported_at", LABEL)
+    return kaplan_meier(spells, ["score_band"])
+
+
+def decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each decision's form as it was known at the time, beside its latest revision.
+
+    ``crosses_cutoff`` marks the applications that later revisions took across the cut-off. A lower
+    revision that arrives late replaces nothing, and a decision without a form gets nulls.
+    """
+    lender = Lender(spark, data_dir)
+    forms = score(lender.table("applicant_forms"), lender.scorecard())
+    forms = checkpoint(forms.select(APPLICATION, "received_at", "revision", "score"))
+    decisions = lender.decisions().select(APPLICATION, "verdict", "decided_at")
+    known = as_of_join(decisions, forms, [APPLICATION], "decided_at", "received_at", "revision")
+    latest = latest_revisions(forms).select(
+        APPLICATION, F.struct("revision", "score").alias("latest")
+    )
+    was_below, is_below = (F.col(name) < HIGH_RISK_BELOW for name in ("score", "latest.score"))
+    return known.join(latest, APPLICATION, "left").select(
+        APPLICATION,
+        "verdict",
+        F.col("revision").alias("known_revision"),
+        F.col("latest.revision").alias("latest_revision"),
+        F.col("score").alias("known_score"),
+        F.col("latest.score").alias("latest_score"),
+        (was_below != is_below).alias("crosses_cutoff"),
+    )
+
+
 def discrimination_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the logged PD's exact AUC, Gini, KS and Brier score within each partner."""
     measured = performance(_matured(Lender(spark, data_dir), "pd"), "pd", LABEL, ["partner_id"])

@@ -4,6 +4,7 @@ from riskcard.plans.lender_sql import (
     APPLICATION_VALUES,
     BORROWER_VALUES,
     DECISIONS,
+    FORM_VALUES,
     MATURED,
     OUTCOMES,
     account_values,
@@ -11,6 +12,7 @@ from riskcard.plans.lender_sql import (
     decile_psi,
     discrimination,
     encoded,
+    scored,
 )
 from riskcard.plans.scoring_sql import BIN_POINTS, SCALED_MODELS
 from riskcard.plans.validation_sql import edges_of, with_monotonicity
@@ -115,3 +117,37 @@ LEFT JOIN (
     FROM {_WITH_PD} GROUP BY month_start
 ) USING (month_start)
 """
+
+DEFAULT_SURVIVAL_CURVES = f"""
+WITH spells AS (
+    SELECT application_id, {band_among("score")} AS score_band, max(bad) AS defaulted,
+           greatest(date_diff('month', any_value(month_start),
+               coalesce(min(reported_at) FILTER (bad = 1), max(reported_at))), 0) AS age
+    FROM (SELECT *, {edges_of("train", "score", 8)} AS edges FROM {DECISIONS})
+    JOIN outcomes USING (application_id)
+    WHERE score IS NOT NULL AND bad IS NOT NULL GROUP BY application_id, score_band
+), risk_sets AS (
+    SELECT score_band, age_months, count(*) AS n_at_risk,
+           count(*) FILTER (age = age_months AND defaulted = 1) AS n_defaults,
+           count(*) FILTER (age = age_months AND defaulted = 0) AS n_censored
+    FROM (SELECT DISTINCT score_band, age::INT AS age_months FROM spells)
+    JOIN spells USING (score_band) WHERE age >= age_months GROUP BY ALL
+)
+SELECT *, product(1 - n_defaults / n_at_risk) OVER so_far AS survival,
+       CASE WHEN n_defaults < n_at_risk THEN survival * sqrt(
+           sum(n_defaults / n_at_risk / (n_at_risk - n_defaults)) OVER so_far) END AS std_error
+FROM risk_sets WINDOW so_far AS (PARTITION BY score_band ORDER BY age_months)
+"""
+
+DECISION_REPLAY = f"""
+SELECT application_id, verdict,
+       max(revision) FILTER (received_at <= decided_at) AS known_revision,
+       max(revision) AS latest_revision,
+       arg_max(forms.score, revision) FILTER (received_at <= decided_at) AS known_score,
+       arg_max(forms.score, revision) AS latest_score,
+       (known_score < 560) <> (latest_score < 560) AS crosses_cutoff
+FROM {DECISIONS}
+LEFT JOIN {scored(FORM_VALUES, "application_id, revision, received_at")} forms
+USING (application_id)
+GROUP BY application_id, verdict
+"""

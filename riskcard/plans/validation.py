@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from riskcard.functions.risk import HIGH_RISK_BELOW
 from riskcard.operators import approvals, bands, bootstrap, calibration, discrimination, stability
+from riskcard.operators.delong import delong_test
+from riskcard.operators.isotonic import CALIBRATED
 from riskcard.operators.profiling import densities
 from riskcard.operators.scoring import summarise_scores
 from riskcard.operators.splitting import sample
@@ -121,6 +123,23 @@ def platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrated.withColumns(line)
 
 
+def isotonic_calibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recalibrate every account's PD with the best non-decreasing curve through the train outcomes.
+
+    Saves the curve, the calibrated test scores and how they compare with the raw ones. Without
+    train accounts there is no curve, and so no row.
+    """
+    accounts = _accounts(spark, data_dir)
+    if sample(accounts, TRAIN).isEmpty():
+        calibrated = accounts.limit(0).withColumn(CALIBRATED, F.col("pd"))
+    else:
+        out = Folder.for_output(spark, out_dir, "isotonic_calibration")
+        calibrated = review.calibrate_isotonic(accounts, LABEL, out)
+    return calibrated.select(KEY, SAMPLE, LABEL, "pd", CALIBRATED)
+
+
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test reliability curves of the raw and the calibrated PD, each on its deciles."""
     accounts = _accounts(spark, data_dir)
@@ -145,6 +164,11 @@ def challenger_gain_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.gain_intervals(_test(spark, data_dir), *RIVALS.values(), LABEL)
 
 
+def auc_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the standard error and p-value of the challenger's test AUC gain, by DeLong's method."""
+    return delong_test(_test(spark, data_dir), *RIVALS.values(), LABEL)
+
+
 def approx_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both models' AUC, Gini and KS on each sample without shuffling the accounts."""
     return discrimination.estimated_performance(_accounts(spark, data_dir), RIVALS, LABEL, [SAMPLE])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, concurrently
 from riskcard.functions.lookups import lookup
-from riskcard.operators import bands, calibration, discrimination, explanation
+from riskcard.operators import bands, calibration, discrimination, explanation, isotonic
 from riskcard.operators.binning import count_bins
 from riskcard.operators.bootstrap import metric_intervals
 from riskcard.operators.challenger import (
@@ -87,6 +87,24 @@ def calibrate(scores: DataFrame, label: str, out: Folder) -> DataFrame:
     return out.keep_report("comparison", comparison, "probability")
 
 
+def calibrate_isotonic(scores: DataFrame, label: str, out: Folder) -> DataFrame:
+    """Fit an isotonic curve on train; write it, calibrated test scores and a comparison.
+
+    Returns the scores of all samples with ``pd_isotonic``.
+    """
+    curve = isotonic.fit_isotonic(sample(scores, TRAIN), label)
+    calibrated = isotonic.apply_isotonic(scores, curve)
+    test = out.write_table("calibrated_scores", sample(calibrated, TEST))
+    comparison = calibration.compare_calibration(test, label, isotonic.PROBABILITIES)
+    concurrently(
+        out.spark,
+        lambda: curve.write().overwrite().save(out.path_of("curve")),
+        lambda: out.write_report("knots", isotonic.knots(out.spark, curve), "pd"),
+        lambda: out.write_report("comparison", comparison, "probability"),
+    )
+    return calibrated
+
+
 def diagnose(samples: DataFrame, label: str, card: Scorecard, out: Folder) -> DataFrame:
     """Write and return each sample's share, bad rate and fresh Weight of Evidence by bin."""
     cuts = {name: card.binners[name].splits for name in card.selected_names}

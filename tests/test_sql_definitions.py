@@ -101,6 +101,8 @@ DEFINITIONS = {
     monitoring.monthly_rank_ordering: monitoring_sql.MONTHLY_RANK_ORDERING,
     monitoring.calibration_drift: monitoring_sql.CALIBRATION_DRIFT,
     monitoring.vintage_curves: monitoring_sql.VINTAGE_CURVES,
+    monitoring.default_survival_curves: monitoring_sql.DEFAULT_SURVIVAL_CURVES,
+    monitoring.decision_replay: monitoring_sql.DECISION_REPLAY,
     monitoring.discrimination_by_partner: monitoring_sql.DISCRIMINATION_BY_PARTNER,
     monitoring.override_monitoring: monitoring_sql.OVERRIDE_MONITORING,
     monitoring.input_exception_monitoring: monitoring_sql.INPUT_EXCEPTION_MONITORING,
