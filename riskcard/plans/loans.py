@@ -14,7 +14,7 @@ from riskcard.operators.evidence import rank_features, weigh_bins
 from riskcard.operators.explanation import ranked_attributions
 from riskcard.operators.frames import require_columns
 from riskcard.operators.profiling import column_profile
-from riskcard.operators.scoring import score_cleaned
+from riskcard.operators.scoring import score_cleaned, woe_column
 from riskcard.operators.splitting import sample
 from riskcard.operators.stability import category_stability, fit_baseline, stability_index
 from riskcard.plans.lender import Lender
@@ -22,6 +22,7 @@ from riskcard.scorecard import Scorecard
 from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN, Dataset
 from riskcard.workflow import development, review
+from riskcard.workflow.categorical import develop_with_text
 
 KEY = "loan_id"
 LABEL = "default_target"
@@ -45,6 +46,7 @@ ORIGINATION_TEXTS = ("grade", "home_ownership", "purpose", "employment_years", "
 LEAKING_NUMBERS = ("recoveries", "collection_fee", "last_payment")
 LEAKING_TEXTS = ("settlement_status", "hardship_status")
 CATEGORIES = ("grade", "home_ownership", "purpose")
+CODED_TEXTS = (*CATEGORIES, "employment_years")
 
 TEST_YEAR = 2022
 OUT_OF_TIME = "out_of_time"
@@ -116,7 +118,7 @@ def loan_category_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     Rare categories are pooled. ``variable_iv`` is a field's total Information Value; a leak
     shows there, or as a bin with one class only.
     """
-    columns = [*CATEGORIES, "employment_years", *LEAKING_TEXTS]
+    columns = [*CODED_TEXTS, *LEAKING_TEXTS]
     bins = category_bins(_finished(_book(spark, data_dir), LABEL, *columns), columns, LABEL)
     return weigh_bins(bins).select(
         F.col("feature").alias("variable"),
@@ -164,6 +166,24 @@ def loan_scorecard_out_of_time(
     return scores.select(KEY, SAMPLE, LABEL, "pd", "score")
 
 
+def loan_scorecard_with_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fit the loan scorecard on coded text fields too, whose levels are grouped by default rate.
+
+    A level that the train vintages lack carries no evidence. Saves the model with its groups and
+    points, and each later sample's metrics. Returns the scores of all dated, finished loans.
+    """
+    out = Folder.for_output(spark, out_dir, "loan_scorecard_with_categories")
+    samples = _dated_samples(spark, data_dir, out, *CODED_TEXTS)
+    mixed = develop_with_text(sample(samples, TRAIN), LOANS, CODED_TEXTS, out)
+    columns = [KEY, SAMPLE, LABEL, *map(woe_column, CODED_TEXTS), "pd", "score"]
+    scores = out.write_table(development.SCORES, mixed.score(samples).select(columns), [SAMPLE])
+    metrics = performance(sample(scores, *LATER_SAMPLES), "pd", LABEL, [SAMPLE])
+    out.write_report("metrics", metrics, SAMPLE)
+    return scores
+
+
 def loan_explain_out_of_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -197,10 +217,10 @@ def loan_challenger_out_of_time(
     return later.withColumnRenamed("pd", "champion_pd")
 
 
-def _dated_samples(spark: SparkSession, data_dir: str, out: Folder) -> DataFrame:
-    """Write the dated, finished loans by sample, with nothing but the origination numbers."""
+def _dated_samples(spark: SparkSession, data_dir: str, out: Folder, *texts: str) -> DataFrame:
+    """Write the dated, finished loans by sample, with the origination numbers and some texts."""
     dated = _book(spark, data_dir).where(F.isnotnull("issue_date"))
-    loans = _finished(dated, SAMPLE, LABEL, *ORIGINATION_NUMBERS)
+    loans = _finished(dated, SAMPLE, LABEL, *ORIGINATION_NUMBERS, *texts)
     return out.write_table(development.SAMPLES, loans, [SAMPLE])
 
 
