@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskcard.functions.risk import HIGH_RISK_BELOW
 from riskcard.operators import explanation
+from riskcard.operators.counterfactuals import fewest_moves
 from riskcard.operators.points import reasons_by_points
 from riskcard.operators.scoring import score_cleaned
 from riskcard.operators.splitting import sample
@@ -15,6 +16,9 @@ from riskcard.sources.folder import Folder
 from riskcard.spec import SAMPLE, TEST, TRAIN
 from riskcard.workflow.review import explain
 
+# What no applicant can be asked to change.
+UNCHANGEABLE = ("age",)
+
 
 def reason_codes(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Give every applicant the five characteristics that move their risk most, either way.
@@ -26,6 +30,22 @@ def reason_codes(spark: SparkSession, data_dir: str, bundle_dir: str | None = No
     return explanation.reasons(score_cleaned(lender.applications(), card), card, [APPLICATION])
 
 
+def paths_to_approval(
+    spark: SparkSession,
+    data_dir: str,
+    bundle_dir: str | None = None,
+    cutoff: float = HIGH_RISK_BELOW,
+) -> DataFrame:
+    """Tell every applicant below the cut-off the fewest bin moves that would reach it.
+
+    Uses the current stored model, or the saved bundle in ``bundle_dir``.
+    """
+    lender = Lender(spark, data_dir)
+    card = load_bundle(Folder(spark, bundle_dir)) if bundle_dir else lender.described_scorecard()
+    paths = fewest_moves(score_cleaned(lender.applications(), card), card, cutoff, UNCHANGEABLE)
+    return paths.select(APPLICATION, "score", "n_moves", "new_score", "moves")
+
+
 def reasons_from_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
