@@ -1,17 +1,22 @@
 """Jobs that describe the borrower table as it is, before any cleaning."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskcard.operators import profiling
 from riskcard.operators.cleaning import read_numbers
 from riskcard.plans.lender import BORROWERS, FEATURE_NAMES, FEATURES, LABEL, Lender, quality_rules
 from riskcard.sources.folder import Folder
+from riskcard.sources.summary_store import SummaryStore
 from riskcard.workflow.ingestion import profile
 
 PROFILED = [LABEL, *FEATURE_NAMES]
 LONG_TAILED = ["debt_ratio"]
+# The calendar months that each span of a rolling profile covers; None is all so far.
+SPANS = {"month": 1, "trailing_12": 12, "to_date": None}
 
 
 def profile_raw_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,3 +68,19 @@ def clipped_histogram(spark: SparkSession, data_dir: str, column: str = "utiliza
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lender(spark, data_dir).table("borrowers")
+
+
+def profile_from_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: date = date.min
+) -> DataFrame:
+    """Keep a small summary of each month and feature, and profile rolling spans from those alone.
+
+    Given the ``out_dir`` of an earlier run, only the months from that of ``since`` on are read
+    again. Counts, extremes and means are exact; quantiles and distinct counts are estimates.
+    """
+    store = SummaryStore(Folder.for_output(spark, out_dir, "profile_from_summaries"))
+    borrowers = Lender(spark, data_dir).table("borrowers")
+    if since > date.min:
+        borrowers = borrowers.where(F.col("observed_on") >= since.replace(day=1))
+    store.update(borrowers, FEATURE_NAMES, "observed_on")
+    return store.rolling_profiles(SPANS)
