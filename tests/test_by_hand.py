@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskcard.plans import (
+    binning,
     explanation,
     ingestion,
     loans,
+    modelling,
     monitoring,
     outcomes,
     preparation,
@@ -110,7 +112,8 @@ TABLES = MODEL | {
         file_name="a.csv",
     ),
     "loans": [
-        {"loan_id": loan_id, "grade": grade, "loan_status": status}
+        {"loan_id": loan_id, "grade": grade, "loan_status": status, "amount": loan_id}
+        | {"issue_month": "Jan-2020" if loan_id < 20 else "jan-2023"}
         for loan_id, (grade, status) in enumerate(
             [(grade, "Fully Paid") for grade in "A" * 20 + "B" * 9 + "G"]
             + [(grade, "Charged Off") for grade in "A" * 2 + "B" * 8]
@@ -132,6 +135,9 @@ WOE_A, WOE_B = log((20 / 30) / (2 / 10)), log((9 / 30) / (8 / 10))
 IV_A, IV_B = (20 / 30 - 2 / 10) * WOE_A, (9 / 30 - 8 / 10) * WOE_B
 FEBRUARY_PSI = psi((0.5, 0), (0.5, 0.5), (0, 0.5))
 FEATURE = "feature = 'utilization'"
+# Of the test borrowers, by the model and by their bad rate alone.
+LIKELIHOOD, NULL_LIKELIHOOD = 2 * log(200 / 201) + log(8 / 58), 2 * log(2 / 3) + log(1 / 3)
+UTILIZATION_SPREAD = ((7.18 - 7.6**2 / 14) / 13) ** 0.5
 
 # Each job with a condition, and the rows of its result that meet it.
 EXPECTED = {
@@ -238,6 +244,115 @@ EXPECTED = {
         "true",
         [(JAN, 4, 0, 3, 0.3, 1 / 3, 0.75), (FEB, 2, FEBRUARY_PSI, 1, 0.1, 1, None)],
     ),
+    ingestion.validate_target: ("true", [("a.csv", True, 1, 0, 0, 1, False)]),
+    profiling.describe_percentiles: (
+        "column_name = 'utilization'",
+        [("utilization", 14, 7.6 / 14, UTILIZATION_SPREAD, 0.1, 0.1, 0.1, 0.5, 1.11, 1.422, 1.5)],
+    ),
+    profiling.target_distribution: ("true", [(0, 8, 8 / 14), (1, 5, 5 / 14), (None, 1, 1 / 14)]),
+    profiling.missingness_rank: (
+        "column_name IN ('age', 'bad', 'dependents')",
+        [("dependents", 14, 1, 1), ("bad", 1, 1 / 14, 7)],
+    ),
+    profiling.clipped_histogram: (
+        "n_rows > 0",
+        [(1, 0.1, 0.12644, 7), (31, 0.8932, 0.91964, 6), (50, 1.39556, 1.422, 1)],
+    ),
+    preparation.cleaning_audit: (
+        "n > 0",
+        [
+            ("raw_rows", 14),
+            ("dropped_null_label", 1),
+            ("dropped_invalid_age", 1),
+            ("kept_rows", 12),
+        ],
+    ),
+    preparation.fit_caps: (
+        FEATURE,
+        [
+            ("utilization", "train", 0.9, 9, 0, 4.9 / 9, 4.9 / 9),
+            ("utilization", "test", 0.9, 3, 0, 1.1 / 3, 1.1 / 3),
+        ],
+    ),
+    binning.quantile_prebins: (
+        FEATURE,
+        [
+            ("utilization", 0, None, 0.5, 6, 0),
+            ("utilization", 1, 0.5, 0.9, 0, 0),
+            ("utilization", 2, 0.9, None, 2, 4),
+        ],
+    ),
+    binning.bin_diagnostics: (
+        "sample_name = 'train'",
+        [
+            ("train", "utilization", -1, "utilization", 0, 0, 0, 0),
+            ("train", "utilization", 0, "utilization", 4, 4 / 9, 0, 0),
+            ("train", "utilization", 1, "utilization", 5, 5 / 9, 0.6, log(1 / 3)),
+        ],
+    ),
+    binning.income_regime_bins: (
+        "true",
+        [(True, -1, None, None, 0, 0, 0, 0), (True, 0, None, None, 8, 4, 0, 0)],
+    ),
+    modelling.fit_statistics: (
+        "sample_name = 'test'",
+        [
+            ("test", 3, LIKELIHOOD, NULL_LIKELIHOOD)
+            + (1 - LIKELIHOOD / NULL_LIKELIHOOD, 4 - 2 * LIKELIHOOD, 1)
+        ],
+    ),
+    scoring.risk_band_mix: (
+        "true",
+        [
+            (None, "Low risk", None, 1, 0.2, 1 / 201),
+            (None, "Medium risk", None, 2, 0.4, 1 / (1 + 50 * 2**0.98)),
+            (None, "High risk", None, 2, 0.4, 8 / 58),
+        ],
+    ),
+    explanation.adverse_reason_review: (
+        "true",
+        [(month, "utilization", 1, 1, 1, log(8)) for month in (JAN, FEB)],
+    ),
+    explanation.paths_to_approval: (
+        "true",
+        [(application, 540, 1, 640, "utilization:1>0") for application in (2, 4)],
+    ),
+    validation.roc_ks_curve: (
+        "true",
+        [
+            (None, 0, 0, 0),
+            (0.4, 0.5, 0, 0.5),
+            (0.3, 0.5, 0.5, 0),
+            (0.2, 1, 0.5, 0.5),
+            (0.1, 1, 1, 0),
+        ],
+    ),
+    validation.psi_summary: (
+        "variable IN ('score', 'age')",
+        [("score", 3, FEBRUARY_PSI, "significant shift"), ("age", 1, 0, "no significant shift")],
+    ),
+    validation.psi_numeric: (
+        "true",
+        [
+            (1, None, 560, 2, 2, 0.5, 0.5, 0),
+            (2, 560, 590, 0, 2, 1e-6, 0.5, psi((0, 0.5))),
+            (3, 590, 620, 0, 0, 1e-6, 1e-6, 0),
+            (4, 620, None, 2, 0, 0.5, 1e-6, psi((0.5, 0))),
+        ],
+    ),
+    validation.age_group_review: ("true", [(None, 4, 558.5, 0.25, 0.5, 0.5, 0.5, 0.75)]),
+    loans.loan_profile: (
+        "column_name IN ('amount', 'grade')",
+        [("amount", 41, 0, 0, 41, 0, 0.4, 20, 20, 39.6, 40), ("grade", 41, 0, 0, 3, *[None] * 6)],
+    ),
+    loans.psi_categorical: (
+        "variable = 'grade'",
+        [("grade", 3, psi((1, 3 / 21), (0, 17 / 21), (0, 1 / 21)), "significant shift")],
+    ),
+    monitoring.decision_replay: (
+        "application_id IN (1, 6)",
+        [(1, "approve", None, 2, None, 640, None), (6, "refer", *[None] * 5)],
+    ),
 }
 
 
