@@ -67,11 +67,19 @@ def test_what_a_cut_joins_is_cut_too_and_no_text_is_stored(
     spark, documents, monkeypatch, bytes_per_automaton
 ):
     stored, store = [], decontamination.checkpoint
-    monkeypatch.setattr(decontamination, "checkpoint", lambda df: stored.extend(df.columns) or store(df))
-    benchmark = spark.createDataFrame(enumerate(["a1 a2 a3", "b1 b2 b3", "c1 c2 c3", "d1 d2"]), ITEMS)
+    monkeypatch.setattr(
+        decontamination, "checkpoint", lambda df: stored.extend(df.columns) or store(df)
+    )
+    benchmark = spark.createDataFrame(
+        enumerate(["a1 a2 a3", "b1 b2 b3", "c1 c2 c3", "d1 d2"]), ITEMS
+    )
     texts = {1: f"{prose(1, 99)} A1 b1 c1 c2 c3 b2, b3 a2 a3!", 2: "d1 d2", 3: "d2 d1", 4: None}
-    cleaned = decontaminate(documents(texts.items()), benchmark, bytes_per_automaton=bytes_per_automaton)
-    assert bag(cleaned, "doc_id", "text") == Counter([(1, f"{prose(1, 99)} !"), (3, "d2 d1"), (4, None)])
+    cleaned = decontaminate(
+        documents(texts.items()), benchmark, bytes_per_automaton=bytes_per_automaton
+    )
+    assert bag(cleaned, "doc_id", "text") == Counter(
+        [(1, f"{prose(1, 99)} !"), (3, "d2 d1"), (4, None)]
+    )
     assert stored and "text" not in stored
 
 

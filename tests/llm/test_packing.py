@@ -2,8 +2,9 @@
 
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,38 @@ def test_every_id_lies_in_exactly_one_piece(spark, any_corpus):
     assert filled.total() >= 0.96 * 2048 * len(filled)
 
 
+def test_the_sequences_are_those_of_a_plain_harmonic_packer(spark, tiny):
+    classes = defaultdict(list)
+    for doc_id, text in sorted(read_pairs(tiny)):
+        start, end = 0, len(ids_of([text], encoder().tokenizer)[0]) + 1
+        while start < end:
+            length = min(end - start, 2048)
+            if length > 64 and 2048 % length > 102:
+                length = 2048 // (2048 // length + 1)
+            classes[min(2048 // length, 32)].append((doc_id, start, length))
+            start += length
+
+    def has_room(sequence: list, piece: tuple) -> bool:
+        return sum(length for *_, length in [*sequence, piece]) <= 2048
+
+    expected, mixed = [[]], []
+    for piece in classes.pop(32):
+        expected += [] if has_room(expected[-1], piece) else [[]]
+        expected[-1].append(piece)
+    left_over = expected.pop()
+    for size, pieces in sorted(classes.items()):
+        expected += [own for own in batched(pieces, size) if len(own) == size]
+        left_over += pieces[len(pieces) // size * size :]
+    for piece in sorted(left_over, key=lambda piece: -piece[2]):
+        mixed += [] if any(has_room(own, piece) for own in mixed) else [[]]
+        next(own for own in mixed if has_room(own, piece)).append(piece)
+
+    found = defaultdict(list)
+    for piece in jobs.packing_manifest(spark, tiny).orderBy("offset").collect():
+        found[piece.sequence_id].append(piece[:3])
+    assert sorted(found.values()) == sorted(map(list, expected + mixed))
+
+
 def test_sequences_hold_as_many_pieces_as_their_class_says(spark, small):
     packing = Packing(capacity=600, n_classes=6, max_waste=0.5, pad_id=7)
     docs = jobs.read_table(spark, small, "documents").repartition(3, "doc_id")

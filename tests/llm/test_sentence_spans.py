@@ -4,12 +4,14 @@ import random
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import accumulate, islice
 
 import pytest
 
 from riskcard.errors import InvalidInputError
 from riskcard.llm import jobs
 from riskcard.llm.sentence_spans import SpanSize, remove_repeated_spans
+from riskcard.llm.texts import MIXER
 from tests.llm.corpus import (
     assert_other_columns_survive,
     bag,
@@ -17,6 +19,7 @@ from tests.llm.corpus import (
     prose,
     read_pairs,
     spaced_words,
+    write_tables,
 )
 
 
@@ -61,6 +64,46 @@ def test_exactly_the_sentences_of_repeated_runs_go(spark, tiny, size):
     assert any(0 < row.removed_sentences < row.n_sentences for row in rows)
 
 
+def plain_spans(text: str | None) -> list[tuple[int, int]]:
+    """The standard spans as ranges of words: the shortest runs, and stretches where none fits."""
+    sentences, words = sentences_of(text), [word.encode() for word in spaced_words(text)]
+    marks = [0, *accumulate(map(len, sentences))]
+
+    def is_long(first: int, end: int) -> bool:
+        return marks[end] - marks[first] >= (20 if end - first >= 3 else 30)
+
+    def rank(start: int) -> int:
+        edges = words[start], words[start + 29]
+        first, last = (len(word) << 16 | (word[0] | 32) << 8 | word[-1] | 32 for word in edges)
+        return (first * int(MIXER) + last) * int(MIXER) % 2**64 >> 32
+
+    runs = set()
+    for mark in range(len(marks)):
+        ahead = ((mark, end) for end in range(mark + 1, len(marks)) if is_long(mark, end))
+        behind = ((first, mark) for first in reversed(range(mark)) if is_long(first, mark))
+        runs.update((marks[a], marks[b]) for a, b in [*islice(ahead, 1), *islice(behind, 1)])
+    served = {passage for start, end in runs for passage in range(end - 50, start)}
+    lacking = set(range(len(words) - 50)) - served
+    stretches = {min(range(passage, passage + 22), key=rank) for passage in lacking}
+    return sorted(runs | {(start, start + 30) for start in stretches})
+
+
+def test_the_job_cuts_just_what_a_plain_search_of_its_spans_does(spark, tiny, tmp_path):
+    endless = [" ".join(re.findall(r"\w+", prose(seed, 90))) for seed in range(3)]
+    texts = [text for _, text in sorted(read_pairs(tiny))]
+    texts += [f"{endless[0]} {endless[1]}", f"{endless[2]} {endless[1]} {endless[2]}", None, ""]
+    seen, expected = set(), []
+    for text in texts:
+        folded, removed = spaced_words(lowered(text)), set()
+        for start, end in plain_spans(text):
+            removed.update(range(start, end) if tuple(folded[start:end]) in seen else ())
+            seen.add(tuple(folded[start:end]))
+        expected.append([word for i, word in enumerate(spaced_words(text)) if i not in removed])
+    result = jobs.deduplicated_texts(spark, write_tables(tmp_path, list(enumerate(texts))))
+    assert [spaced_words(row.text) for row in result.orderBy("doc_id").collect()] == expected
+    assert 90 <= len(expected[-3]) < 180
+
+
 def repeated_windows(texts: list[str], n_words: int) -> list[list[set[int]]]:
     """For each text, the places of the words of each window that has occurred before."""
     firsts, results = {}, []

@@ -4,8 +4,10 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from statistics import NormalDist, mean, variance
 
 import pytest
+import xxhash
 
 from riskcard.llm import jobs, urls
 from riskcard.llm.urls import ALLOW, BLOCK, Calibration, UrlRule, filter_urls
@@ -73,6 +75,34 @@ def test_ratios_are_those_of_two_smoothed_models(spark, monkeypatch, order, broa
     assert "Python" not in plan_of(ratios)
 
 
+def test_the_job_equals_plain_models_with_a_plain_calibration(spark, tmp_path):
+    draw = random.Random(2)
+    sites = {"a.com/de": ALLOW, "www.example.com/en": ALLOW, "b.net/es": BLOCK, "c.org/fr": None}
+    sites |= {"example.com/en": BLOCK, "b.net/de": None, "a.co/de": None}
+    ruled = {f"http://{site}/{draw.getrandbits(20):x}": sites[site] for site in [*sites] * 12}
+    spark.createDataFrame(enumerate([*ruled] * 2), PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def fold(url: str) -> int:
+        return int.from_bytes(xxhash.xxh64_digest(url.encode(), 42), signed=True) % 5
+
+    learnt = {
+        own: [url for url in ruled if ruled[url] == own and fold(url)] for own in urls.VERDICTS
+    }
+    ratios = {
+        url: log_likelihood(url, learnt[ALLOW], 4) - log_likelihood(url, learnt[BLOCK], 4)
+        for url in ruled
+    }
+    good, bad = ([ratios[u] for u in ruled if ruled[u] == own and not fold(u)] for own in learnt)
+    spread = math.sqrt((variance(good) + variance(bad)) / 2)
+    judged = jobs.url_verdicts(spark, str(tmp_path)).collect()
+    assert len(judged) == 2 * len(ruled)
+    for row in judged:
+        ratio = ratios[url := f"http://{row.host}{row.path}"]
+        as_good, as_bad = (NormalDist(mean(own), spread).pdf(ratio) for own in (good, bad))
+        assert row[-2:] == pytest.approx((ratio, as_bad / (as_good + as_bad)), abs=1e-6)
+        assert row.verdict == (ruled[url] or (BLOCK if as_bad > as_good else ALLOW))
+
+
 def test_the_models_carry_the_rules_over_to_unruled_hosts(spark):
     draw = random.Random(1)
     wording = {
