@@ -8,29 +8,19 @@ Most windows occur once. An ending that is too rare to matter is therefore turne
 ahead of the rollup, which changes the count of no frequent phrase.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint, shuffle_partitions
 from riskcard.errors import InvalidInputError
 from riskcard.llm.frames import column, look_up
-from riskcard.llm.texts import Texts, byte_class, in_blocks, utf8
+from riskcard.llm.texts import utf8
+from riskcard.llm.word_windows import count_windows
 
 UNKNOWN_LANGUAGE = "und"
 # The score of a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
-# The pairs of words that open very many windows are sought in this share of the texts. They only
-# decide where a window is counted, and at most so many are broadcast.
-HOT_PAIR_SAMPLE, MAX_HOT_PAIRS = 0.01, 100_000
 
-_PIECE_END = byte_class(rb"[.,;:!?\x0A-\x0D]")
-_IN_WORD = byte_class(rb"[^.,;:!?\x09-\x0D\x20]")
 _EXACT = "decimal(30, 0)"
 
 
@@ -44,21 +34,25 @@ def mine_collocations(
 ) -> DataFrame:
     """Score every ``phrase`` of two words or more that ``count_phrases`` finds in a ``lang``.
 
-    A phrase with ``n_phrase`` occurrences is cut in two, into parts with ``n_left`` and ``n_right``.
-    Its ``score`` is the Dice coefficient of the weakest cut, in whole millionths, the earlier cut
-    winning a tie. ``n_total`` is the language's number of words. A phrase is left out if some longer
-    frequent one around it has ``nested_percent`` of its occurrences or more.
+    A phrase with ``n_phrase`` occurrences is cut in two, into parts with ``n_left`` and
+    ``n_right``. Its ``score`` is the Dice coefficient of the weakest cut, in whole millionths, the
+    earlier cut winning a tie. ``n_total`` is the language's number of words. A phrase is left out
+    if some longer frequent one around it has ``nested_percent`` of its occurrences or more.
     """
     counts = checkpoint(count_phrases(docs, max_words, min_count, text_col, lang_col))
     candidates = counts.where(F.col("n_words") >= 2).withColumnRenamed("n", "n_phrase")
     totals = counts.where(F.col("n_words") == 0).select("lang", F.col("n").alias("n_total"))
 
     n_phrase, n_around = (F.col(name).cast(_EXACT) for name in ("n_phrase", "n_around"))
-    standing_alone = candidates.join(_counts_around(candidates, max_words), ["lang", "phrase"], "left")
+    standing_alone = candidates.join(
+        _counts_around(candidates, max_words), ["lang", "phrase"], "left"
+    )
     standing_alone = standing_alone.where(
         n_around.isNull() | (100 * n_around < nested_percent * n_phrase)
     )
-    return look_up(checkpoint(_weakest_cuts(standing_alone, counts)), totals, "lang", F.col("phrase"))
+    return look_up(
+        checkpoint(_weakest_cuts(standing_alone, counts)), totals, "lang", F.col("phrase")
+    )
 
 
 def top_collocations(scored: DataFrame, top: int) -> DataFrame:
@@ -80,23 +74,20 @@ def count_phrases(
     min_count: int = 30,
     text_col: str = "text",
     lang_col: str = "lang",
-    hot_pair_sample: float = HOT_PAIR_SAMPLE,
 ) -> DataFrame:
     """Each ``lang`` and ``phrase`` with ``min_count`` occurrences or more: ``n_words`` and ``n``.
 
     Texts are split into pieces at ``.,;:!?`` and line breaks, and those into words at spaces and
-    tabs, with A to Z in lower case. No phrase crosses the end of a piece, and overlapping occurrences
-    all count. The empty phrase counts all words. A null language is ``und``, a null or empty text has
-    no words, and a repeated row counts again. Other columns are ignored.
+    tabs, with A to Z in lower case. No phrase crosses the end of a piece, and overlapping
+    occurrences all count. The empty phrase counts all words. A null language is ``und``, a null or
+    empty text has no words, and a repeated row counts again. Other columns are ignored.
     """
     if max_words < 2 or min_count < 1:
         raise InvalidInputError("A phrase must be allowed two words, and occur at least once")
     lang = F.coalesce(column(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), utf8(text_col).alias("text"))
-    hot_pairs = _hot_pairs(_padded_windows(texts.sample(hot_pair_sample, seed=0), max_words))
-    windows = _without_rare_endings(_padded_windows(texts, max_words), hot_pairs, max_words, min_count)
-
-    words = [f"word_{place}" for place in range(max_words)]
+    windows = count_windows(texts, max_words, min_count)
+    words = windows.drop("lang", "n").columns
     # This depends on the grouping columns alone, so Spark applies it before it sums.
     unpadded = ~F.coalesce(*reversed(words)).eqNullSafe("") & F.isnotnull("lang")
     return (
@@ -112,78 +103,6 @@ def count_phrases(
     )
 
 
-def _padded_windows(texts: DataFrame, width: int) -> DataFrame:
-    """Each block's distinct windows with their counts. Padding is an empty word."""
-    counted = texts.mapInArrow(partial(_count_windows, width), "lang string, window binary, n long")
-    return counted.withColumn("window", F.col("window").cast("string"))
-
-
-def _count_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chosen, texts in in_blocks(batch["text"]):
-            yield _windows_of(texts, batch["lang"][chosen].dictionary_encode(), width)
-
-
-def _windows_of(texts: Texts, languages: pa.DictionaryArray, width: int) -> pa.RecordBatch:
-    words = texts.lowered().words(_IN_WORD)
-    numbered = words.array().cast(pa.binary()).dictionary_encode()
-    vocabulary = pa.concat_arrays([pa.array([b""]), numbered.dictionary])
-    numbers = np.pad(numbered.indices.to_numpy() + 1, (0, width))
-    pieces = np.cumsum(texts.flags(_PIECE_END), dtype=np.int32)[words.starts]
-    pieces_ahead = np.pad(pieces, (0, width))
-
-    def lead(offset: int) -> np.ndarray:
-        ahead = slice(offset, offset + len(words))
-        return np.where(pieces_ahead[ahead] == pieces, numbers[ahead], 0)
-
-    leads = {f"word_{offset}": lead(offset) for offset in range(width)}
-    windows = pa.table({"lang": np.repeat(languages.indices.to_numpy(), words.count())} | leads)
-    counted = windows.group_by(windows.column_names, use_threads=False).aggregate([([], "count_all")])
-    # Neighbours that begin alike compress well in the shuffle.
-    counted = counted.sort_by([(name, "ascending") for name in windows.column_names[:3]])
-    spelt = pc.binary_join_element_wise(*[vocabulary.take(counted[name]) for name in leads], b" ")
-    columns = languages.dictionary.take(counted["lang"]), spelt, counted["count_all"]
-    return pa.record_batch([own.combine_chunks() for own in columns], ["lang", "window", "n"])
-
-
-def _opening_pair() -> Column:
-    return F.xxhash64("lang", F.substring_index("window", " ", 2))
-
-
-def _hot_pairs(sampled: DataFrame) -> DataFrame:
-    counts = sampled.groupBy(_opening_pair().alias("hot_pair")).count().where(F.col("count") > 2)
-    return counts.orderBy(F.desc("count"), "hot_pair").limit(MAX_HOT_PAIRS).select("hot_pair")
-
-
-def _without_rare_endings(
-    windows: DataFrame, hot_pairs: DataFrame, width: int, min_count: int
-) -> DataFrame:
-    """The windows as a column per word, with padding for words that end no frequent phrase.
-
-    Windows that open with the same pair meet in one task. If they are too few, only their first word
-    stays; if one is itself too rare, its last word goes. Those of a hot pair skip the first test, and
-    spread over all tasks. Hashes that collide can only leave more words standing.
-    """
-    marked = windows.join(F.broadcast(hot_pairs), _opening_pair() == F.col("hot_pair"), "left")
-    marked = marked.select(*windows.columns, F.isnotnull("hot_pair").alias("hot"))
-    place = F.when(F.col("hot"), F.xxhash64("lang", "window")).otherwise(_opening_pair())
-    together = Window.partitionBy(place).orderBy("window")
-    everywhere = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    copies = together.rangeBetween(Window.currentRow, Window.currentRow)
-    n_kept = (
-        F.when(~F.col("hot") & (F.sum("n").over(everywhere) < min_count), 1)
-        .when(F.sum("n").over(copies) < min_count, width - 1)
-        .otherwise(width)
-    )
-
-    def word(offset: int) -> Column:
-        spelt = F.substring_index(F.substring_index("window", " ", offset + 1), " ", -1)
-        return F.when(F.col("n_kept") > offset, spelt).otherwise("").alias(f"word_{offset}")
-
-    trimmed = marked.repartition(place).withColumn("n_kept", n_kept)
-    return trimmed.select("lang", *map(word, range(width)), "n")
-
-
 def _counts_around(candidates: DataFrame, max_words: int) -> DataFrame:
     """For each phrase within a longer candidate, the count of the most frequent such candidate."""
     words, n_words = F.split("phrase", " "), F.col("n_words")

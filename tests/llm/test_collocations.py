@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskcard.llm import collocations, jobs
+from riskcard.llm import collocations, jobs, word_windows
 from riskcard.llm.collocations import count_phrases, mine_collocations, top_collocations
 from tests.llm.corpus import CLASHING, bag, lowered, plan_of
 
@@ -56,7 +56,9 @@ def babble(n_texts: int) -> list[tuple]:
     return [
         (
             chance.choice(["en", "en", "und", None, "", "two words"]),
-            "".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(60))),
+            "".join(
+                chance.choice(words) + chance.choice(gaps) for _ in range(chance.randrange(60))
+            ),
         )
         for _ in range(n_texts)
     ]
@@ -79,8 +81,13 @@ def test_ties_nesting_and_clashing_columns(spark, max_words, min_count):
     assert bag(leading, *columns) == plain_report(docs, max_words, min_count, top=40)
 
 
-@pytest.mark.parametrize("hot_pair_sample", [0.0, 0.1, 1.0])
-def test_the_choice_of_hot_pairs_changes_no_count(spark, hot_pair_sample):
+@pytest.mark.parametrize(("sample", "max_bucket_bytes"), [(0.0, 10**6), (0.3, 10**6), (1.0, 1500)])
+def test_hot_pairs_and_overfull_buckets_change_no_count(
+    spark, monkeypatch, sample, max_bucket_bytes
+):
+    monkeypatch.setattr(word_windows, "TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(word_windows, "MAX_BUCKET_BYTES", max_bucket_bytes)
+    monkeypatch.setattr(word_windows, "HOT_PAIR_SAMPLE", sample)
     docs = babble(120)
     expected = [
         (lang, " ".join(words), len(words), n)
@@ -88,7 +95,7 @@ def test_the_choice_of_hot_pairs_changes_no_count(spark, hot_pair_sample):
         for words, n in counts.items()
         if n >= 6
     ]
-    counted = count_phrases(spark.createDataFrame(docs, TEXTS), 4, 6, hot_pair_sample=hot_pair_sample)
+    counted = count_phrases(spark.createDataFrame(docs, TEXTS), 4, 6)
     assert bag(counted) == Counter(expected)
 
 
