@@ -44,16 +44,28 @@ def declaration(line: Column) -> Column:
     return F.struct(
         _unquoted(name).alias("name"),
         F.when(kind == "", "nominal").otherwise(F.lower(kind)).alias("kind"),
-        F.when(levels != "", F.transform(split_fields(levels), _unquoted)).alias("levels"),
+        F.when(levels != "", F.transform(_split(levels), _unquoted)).alias("levels"),
         _unquoted(date_format).alias("date_format"),
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if it is no dense record. A comment may end it."""
-    is_sound = line.rlike(rf"(?s)\A{_FIELD}(?:,{_FIELD})*+(?:%|\z)")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"(?s)\G,{_FIELD}"), 1)
-    return F.when(is_sound, fields)
+def record_fields(line: Column, zeros: Sequence[str]) -> Column:
+    """A record's fields, still quoted; null if the line is malformed.
+
+    A sparse record like ``{0 7, 3 'x'}`` lists some by place, and leaves the others their
+    ``zeros``.
+    """
+    entry = rf"[ \t]*+(\d{{1,9}})[ \t]{_FIELD}"
+    is_sparse = line.rlike(rf"(?s)\A\s*+\{{(?:{entry}(?:,{entry})*+|\s*+)\}}\s*+(?:%|\z)")
+    places, given = (
+        F.regexp_extract_all(line, F.lit(rf"(?s)\G\s*+[{{,]{entry}"), group) for group in (1, 2)
+    )
+    places, all_places = places.cast("array<int>"), F.lit(list(range(len(zeros))))
+    n_usable = F.size(F.array_intersect(places, all_places))
+    every_zero = F.map_from_arrays(all_places, F.lit(list(map(_quote, zeros))))
+    listed = F.map_from_arrays(places, given)
+    filled = F.map_values(F.map_zip_with(every_zero, listed, lambda _, zero, own: F.nvl(own, zero)))
+    return F.when(is_sparse & (n_usable == F.size(places)), filled).otherwise(_split(line))
 
 
 def field_text(field: Column) -> Column:
@@ -70,17 +82,24 @@ def quoted(text: Column) -> Column:
 
 def header(relation: str, attributes: Sequence[tuple[str, str | Sequence[str]]]) -> str:
     """The lines before the data, for attributes given as a name and a type or a list of levels."""
-
-    def quote(text: str) -> str:
-        return "'" + re.sub(r"[\\'\n\r\t]", lambda found: "\\" + _ESCAPES[found[0]], text) + "'"
-
-    lines = [f"@relation {quote(relation)}"]
+    lines = [f"@relation {_quote(relation)}"]
     for name, kind in attributes:
-        declared = kind if isinstance(kind, str) else "{" + ",".join(map(quote, kind)) + "}"
-        lines.append(f"@attribute {quote(name)} {declared}")
+        declared = kind if isinstance(kind, str) else "{" + ",".join(map(_quote, kind)) + "}"
+        lines.append(f"@attribute {_quote(name)} {declared}")
     return "\n".join([*lines, "@data"])
 
 
+def _split(line: Column) -> Column:
+    """The fields of a line, still quoted; null if it is no dense record. A comment may end it."""
+    is_sound = line.rlike(rf"(?s)\A{_FIELD}(?:,{_FIELD})*+(?:%|\z)")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"(?s)\G,{_FIELD}"), 1)
+    return F.when(is_sound, fields)
+
+
+def _quote(text: str) -> str:
+    return "'" + re.sub(r"[\\'\n\r\t]", lambda found: "\\" + _ESCAPES[found[0]], text) + "'"
+
+
 def _unquoted(field: Column) -> Column:
     def unescaped(part: Column) -> Column:
         for character in "\n\r\t":

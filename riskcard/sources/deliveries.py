@@ -31,7 +31,7 @@ SPELLINGS = {
 }
 # A code such as 007, or a whole number that is too long for a double, would not survive as one.
 _LEADING_ZERO, _LONG_WHOLE = r"\A *[+-]?0\d", r"\A *[+-]?\d{16,} *\z"
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,13 @@ class Attribute:
     levels: Sequence[str] | None = None
     date_format: str | None = None
 
+    @property
+    def zero(self) -> str:
+        """What a sparse record means by leaving this attribute out."""
+        if self.levels:
+            return self.levels[0]
+        return "" if self.data_type == "string" else "0"
+
     def value(self, text: Column) -> Column:
         """The typed value; null if the text is null, not of the type, or an undeclared level."""
         if self.levels is not None:
@@ -71,24 +78,24 @@ def read_csv(
 ) -> Iterator[Layout]:
     """The folder's CSV deliveries, parsed once into ``scratch``, and typed by all their values.
 
-    Quoted text may span lines, so a file is read by one task. An empty field is null, but a quoted
-    one is empty text. The ``text_columns`` stay text even if all their values look like something
-    else.
+    Quoted text may span lines. Only a file in which it does is read by a single task. An empty
+    field is null, but a quoted one is empty text. The ``text_columns`` stay text even if all their
+    values look like something else.
     """
-    first_line = F.min_by("value", "place")
-    lines = _lines(source, "*.csv").where(F.col("place.split_start") == 0)
-    headers = lines.groupBy("file").agg(first_line.alias("header"))
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    findings = F.struct(F.min_by("value", "place"), F.bool_or(leaves_quote_open))
+    headers = _lines(source, "*.csv").groupBy("file").agg(findings.alias("header"))
 
-    for number, (header, files) in enumerate(_by_header(headers)):
+    for number, ((header, spans_lines), files) in enumerate(_by_header(headers)):
         # The reader takes empty text for null unless null has a mark of its own, so it gets one.
-        options = _CSV_OPTIONS | {"nullValue": uuid.uuid4().hex}
+        options = _CSV_OPTIONS | {"multiLine": spans_lines, "nullValue": uuid.uuid4().hex}
         options |= {} if header.endswith("\r") else {"lineSep": "\n"}
         paths, names = _literal_paths(source, files), _column_names(header, files[0])
         fields = [f"_{place}" for place in range(len(names))]
         schema = ", ".join(f"{name} string" for name in [*fields, "record"])
         parsed = source.spark.read.csv(paths, schema, columnNameOfCorruptRecord="record", **options)
         texts = F.when(F.isnull("record"), F.array(*fields)).alias("texts")
-        records = scratch.write_table(f"csv-{number}", parsed.select(_file(), texts, "record"))
+        records = scratch.create_table(f"csv-{number}", parsed.select(_file(), texts, "record"))
 
         kinds = zip(names, _inferred_kinds(records, len(names)), strict=True)
         attributes = [
@@ -98,7 +105,7 @@ def read_csv(
 
 
 def read_arff(source: Folder, scratch: Folder) -> Iterator[Layout]:
-    """The folder's dense ARFF deliveries, parsed once into ``scratch``, with their declared types.
+    """The folder's ARFF deliveries, parsed once into ``scratch``, with their declared types.
 
     A record is one line, so a large file is split over tasks. A file without a usable header fails.
     """
@@ -121,19 +128,20 @@ def read_arff(source: Folder, scratch: Folder) -> Iterator[Layout]:
 
     for number, (header, files) in enumerate(_by_header(headers)):
         attributes = _declared_attributes(header, files[0])
+        zeros = [attribute.zero for attribute in attributes]
         is_sound = F.size("fields").eqNullSafe(len(attributes))
         texts = [arff.field_text(F.get("fields", place)) for place in range(len(attributes))]
         parsed = (
             source.spark.read.text(_literal_paths(source, files))
             .where(arff.is_record(line))
-            .select(_file(), line, arff.split_fields(line).alias("fields"))
+            .select(_file(), line, arff.record_fields(line, zeros).alias("fields"))
             .select(
                 "file",
                 F.when(is_sound, F.array(*texts)).alias("texts"),
                 F.when(~is_sound, line).alias("record"),
             )
         )
-        yield Layout(files, attributes, scratch.write_table(f"arff-{number}", parsed))
+        yield Layout(files, attributes, scratch.create_table(f"arff-{number}", parsed))
 
 
 def write_csv(rows: DataFrame, target: Folder) -> None:

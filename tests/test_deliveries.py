@@ -94,24 +94,39 @@ def test_arff_values_are_checked_against_their_own_file_s_header(spark, tmp_path
         7,?,never
         8,yes
         9,'yes,?
-        {0 10}
+        {0 10, 2 ?}
+        { 2 2024-03-09, 1 'no, rents'} % the id is 0
+        {0 13, 0 14}
+        {3 15}
         """
     second = "@attribute 'home owner' {Yes}\n@attribute id integer\n@data\nYes,11\nyes,12\n"
     loaded = load(spark, tmp_path, a_arff=first, b_arff=second)["arff"]
     assert sorted(loaded.rows.selectExpr("id", "`home owner`", "day(due)").collect()) == [
+        (0, "no, rents", 9),
         (1, "yes", 31),
         (2, "no, rents", None),
         (3, "?", 1),
+        (10, "yes", None),
         (11, "Yes", None),
     ]
     assert sorted(row[1:4] for row in loaded.quarantine.collect()) == [
-        *[("malformed record", None, None)] * 3,
+        *[("malformed record", None, None)] * 4,
         ("not of type date", "due", "never"),
         ("not of type integer", "id", "6.5"),
         *[("undeclared level", "home owner", level) for level in ("Yes", "yes", "yes ")],
     ]
 
 
+def test_a_large_csv_file_with_one_line_per_record_is_split_over_tasks(spark, tmp_path):
+    texts = [None, "", " ", 'a, "b"', "\\"]
+    fields = ["", '""', " ", '"a, ""b"""', "\\"]
+    lines = "".join(f"{number},{fields[number % 5]}\n" for number in range(9000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        rows = load(spark, tmp_path, a_csv="id,text\n" + lines)["csv"].rows
+    assert dict(rows.collect()) == {number: texts[number % 5] for number in range(9000)}
+    assert len(rows.inputFiles()) > 3
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table, landing = local_frame(spark, [], "id long, x string"), Folder(spark, str(tmp_path))
     write_csv(table, landing / "none.csv")
@@ -125,5 +140,7 @@ def test_absent_input_and_unusable_headers_fail_clearly(spark, tmp_path):
         load_deliveries(spark, tmp_path / "nowhere")
     with pytest.raises(MissingInputError, match="no .csv or .arff file"):
         load(spark, tmp_path)
+    with pytest.raises(InvalidInputError, match="never replaces"):
+        load_deliveries(spark, tmp_path, out_dir=tmp_path)
     with pytest.raises(InvalidInputError, match="type of attribute 'bag'"):
         load(spark, tmp_path, a_arff="@attribute bag relational\n@data\n")
