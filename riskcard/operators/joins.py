@@ -41,7 +41,8 @@ def join_evenly(
         table = F.broadcast(table)
     else:
         hot, n_salts = _hot_keys(rows, on), F.coalesce("_n_tasks", F.lit(1))
-        salt, salts = F.pmod(F.xxhash64(*rows.columns), n_salts), F.sequence(F.lit(0), n_salts - 1)
+        draw, salts = F.xxhash64(*rows.columns), F.sequence(F.lit(0), n_salts - 1)
+        salt = F.when(_any_null(on), draw).otherwise(F.pmod(draw, n_salts))
         rows = rows.join(hot, keys, "left").withColumn("_salt", salt)
         table = table.join(hot, keys, "left").withColumn("_salt", F.explode(salts)).drop("_n_tasks")
         keys.append("_salt")
@@ -78,9 +79,8 @@ def interval_join(
     )
     comparable = rows.withColumn("_range", F.nanvl(number.cast("double"), F.lit(None)))
     ranged = assign_buckets(comparable, {"_range": cuts})
-    return join_evenly(
-        ranged, copies, [*on, "_range"], how, from_lower & up_to_upper
-    ).drop("_range")
+    holds = from_lower & up_to_upper
+    return join_evenly(ranged, copies, [*on, "_range"], how, holds).drop("_range")
 
 
 def as_of_join(
@@ -112,8 +112,7 @@ def as_of_join(
         .agg(F.max(entry).alias("_entry"))
     )
     questions = rows.select(*on, F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
-    # Rows that can match nothing need not meet, however many they are.
-    is_hopeless = F.greatest(F.lit(False), *map(F.isnull, [*on, "_time"]))
+    is_hopeless = _any_null([*on, "_time"])
     timeline = questions.unionByName(entries, allowMissingColumns=True).withColumns(
         {"_slice": F.lit(0), "_salt": F.when(is_hopeless, F.xxhash64("_row")).otherwise(0)}
     )
@@ -139,6 +138,11 @@ def _require_distinct_names(left: DataFrame, right: DataFrame, on: Sequence[str]
         raise InvalidInputError(f"Both sides of the join have {', '.join(sorted(shared))}")
 
 
+def _any_null(names: Sequence[str]) -> Column:
+    """Whether a row can match nothing. Such rows need not meet, however many they are."""
+    return F.greatest(F.lit(False), *map(F.isnull, names))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, with the ``_n_tasks`` that they need."""
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_n_tasks"))

@@ -114,8 +114,7 @@ def assign_groups(rows: DataFrame, levels: DataFrame, fields: Sequence[str]) ->
     """Add each field's ``group_column``: null for null, and ``UNSEEN_GROUP`` for a new level."""
     for name in fields:
         own = levels.where((F.col("feature") == name) & F.isnotnull("level"))
-        # Null joins as the empty level does, so that very many nulls are split like any hot key.
-        keyed = rows.withColumn("_level", F.coalesce(F.col(name).cast("string"), F.lit("")))
+        keyed = rows.withColumn("_level", F.col(name).cast("string"))
         groups = own.select(F.col("level").alias("_level"), F.col("bin_order").alias("_group"))
         group = F.when(F.isnotnull(name), F.coalesce("_group", F.lit(UNSEEN_GROUP))).cast("double")
         found = join_evenly(keyed, groups, ["_level"], "left")
