@@ -24,8 +24,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the corpus's quality policy rejects, null and empty texts among it.
 
-    The rule on abuse is enforced if the folder's ``labels`` teach it words. Each row is judged alone
-    and whole, however long, so repeated rows share one fate and stay repeated.
+    The rule on abuse is enforced if the folder's ``labels`` teach it words. Each row is judged
+    alone and whole, however long, so repeated rows share one fate and stay repeated.
     """
     blocklist, policy = jobs.quality_settings(Folder(spark, str(sf_dir)))
     ledger = quality.evaluate_rules(docs.select(*COLUMNS), blocklist=blocklist)
@@ -61,8 +61,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and return their pieces with the token ids.
 
-    A null or empty text is just its end token, a repeated row is packed again, and a long text is cut
-    into as many pieces as it needs. Pieces of equal length are placed in the order of their rows.
+    A null or empty text is just its end token, a repeated row is packed again, and a long text is
+    cut into as many pieces as it needs. Pieces of equal length are placed in the order of their
+    rows.
     """
     return jobs.packed_pieces(docs)
 

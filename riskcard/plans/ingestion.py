@@ -67,6 +67,6 @@ def load_deliveries(
     Records with undeclared levels or mistyped values are quarantined. ``text_columns`` lists, with
     commas, the CSV columns that must stay text. Returns each column's inferred or declared type.
     """
-    out = Folder.for_output(spark, out_dir, "load_deliveries")
+    out = Folder.for_new_output(spark, out_dir, "load_deliveries")
     loaded = load_files(Folder(spark, str(data_dir)), out, text_columns.split(","))
     return reduce(DataFrame.union, [own.column_types for own in loaded.values()])

@@ -174,7 +174,7 @@ def loan_scorecard_with_categories(
     A level that the train vintages lack carries no evidence. Saves the model with its groups and
     points, and each later sample's metrics. Returns the scores of all dated, finished loans.
     """
-    out = Folder.for_output(spark, out_dir, "loan_scorecard_with_categories")
+    out = Folder.for_new_output(spark, out_dir, "loan_scorecard_with_categories")
     samples = _dated_samples(spark, data_dir, out, *CODED_TEXTS)
     mixed = develop_with_text(sample(samples, TRAIN), LOANS, CODED_TEXTS, out)
     columns = [KEY, SAMPLE, LABEL, *map(woe_column, CODED_TEXTS), "pd", "score"]

@@ -64,7 +64,7 @@ def cross_validate_scorecard(
     """
     lender = Lender(spark, data_dir)
     require_binary_label(audit_cleaning(lender.table("borrowers"), BORROWERS).invalid_labels)
-    out = Folder.for_output(spark, out_dir, "cross_validate_scorecard")
+    out = Folder.for_new_output(spark, out_dir, "cross_validate_scorecard")
     tuning = tune(lender.borrowers(), lender.dataset(), {"minIv": IV_THRESHOLDS}, out, folds)
     judged = tuning.out_of_fold.join(F.broadcast(tuning.folds), ["setting", FOLD])
     return judged.withColumnRenamed("minIv", "min_iv").select(

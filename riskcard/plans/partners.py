@@ -38,15 +38,15 @@ def partner_scorecards(
     Returns every application's scores as written.
     """
     lender = Lender(spark, data_dir)
-    out = Folder.for_output(spark, out_dir, "partner_scorecards")
+    out = Folder.for_new_output(spark, out_dir, "partner_scorecards")
     dataset = Dataset(APPLICATION, LABEL, lender.dataset().features)
-    rows = out.write_table("applications", _applications(lender, train_before))
+    rows = out.create_table("applications", _applications(lender, train_before))
     train = rows.where("in_train")
     points = develop_segments(train, dataset, PARTNER, out, min_class_size=min_class_size)
 
     keep = [APPLICATION, "in_train", "is_later", LABEL]
-    scores = out.write_table("scores", score_segments(rows, points, FEATURE_NAMES, PARTNER, keep))
-    out.write_table("partner_auc", _compare_cards(scores.where("is_later")))
+    scores = out.create_table("scores", score_segments(rows, points, FEATURE_NAMES, PARTNER, keep))
+    out.create_table("partner_auc", _compare_cards(scores.where("is_later")))
     return scores.select(APPLICATION, PARTNER, "in_train", "own_card", "pooled_pd", "pd", "score")
 
 

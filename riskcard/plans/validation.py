@@ -135,7 +135,7 @@ def isotonic_calibration(
     if sample(accounts, TRAIN).isEmpty():
         calibrated = accounts.limit(0).withColumn(CALIBRATED, F.col("pd"))
     else:
-        out = Folder.for_output(spark, out_dir, "isotonic_calibration")
+        out = Folder.for_new_output(spark, out_dir, "isotonic_calibration")
         calibrated = review.calibrate_isotonic(accounts, LABEL, out)
     return calibrated.select(KEY, SAMPLE, LABEL, "pd", CALIBRATED)
 

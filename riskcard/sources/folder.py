@@ -50,6 +50,13 @@ class Folder:
             folder.write_json(mark, {"written_by": job})
         return folder
 
+    @classmethod
+    def for_new_output(cls, spark: SparkSession, path: str | None, job: str) -> "Folder":
+        """``for_output`` for a job that replaces nothing, whose folder must be new or empty."""
+        if path is not None and cls(spark, str(path)).matching("*"):
+            raise InvalidInputError(f"{path} is not empty, and {job} never replaces anything")
+        return cls.for_output(spark, path, job)
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:
@@ -148,9 +155,9 @@ class Folder:
         rows.write.parquet(self.path_of(name), partitionBy=[*partition_by])
         return self.read_table(name, rows.schema)
 
-    def append_table(self, name: str, rows: DataFrame) -> None:
+    def append_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a Parquet table, which need not exist yet."""
-        rows.write.parquet(self.path_of(name), mode="append")
+        rows.write.parquet(self.path_of(name), mode="append", partitionBy=[*partition_by])
 
     def replace_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Replace the partitions of a table that ``rows`` covers, and leave the others alone."""

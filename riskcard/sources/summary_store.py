@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskcard.functions.numbers import month_start
@@ -16,13 +16,16 @@ from riskcard.sources.folder import Folder
 TABLE = "summaries"
 _SCHEMA = (
     "month date, feature string, non_null_count long, missing_count long, min_value double, "
-    "max_value double, total double, rank_sketch binary, distinct_sketch binary"
+    "max_value double, total double, rank_sketch binary, distinct_sketch binary, edition int"
 )
 
 
 @dataclass(frozen=True)
 class SummaryStore:
-    """A Parquet table in a folder, with a partition per month and a row per feature."""
+    """A Parquet table in a folder, with a partition per month and a row per feature.
+
+    Updates only ever add files, each under a higher ``edition``, and a month's latest one counts.
+    """
 
     folder: Folder
 
@@ -33,8 +36,10 @@ class SummaryStore:
         """
         dated = read_numbers(rows.where(F.isnotnull(dated_by)), columns)
         summaries = summarise(dated.withColumn("_month", month_start(dated_by)), columns, "_month")
-        by_month = summaries.withColumnRenamed("_month", "month").repartition("month")
-        self.folder.replace_partitions(TABLE, by_month, "month")
+        (latest,) = self.folder.read_table_so_far(TABLE, _SCHEMA).agg(F.max("edition")).first()
+        edition = summaries.withColumn("edition", F.lit((latest or 0) + 1))
+        by_month = edition.withColumnRenamed("_month", "month").repartition("month")
+        self.folder.append_table(TABLE, by_month, ["month"])
 
     def profile(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """Each feature over the months that start from ``first`` through ``last``, or all."""
@@ -57,4 +62,6 @@ class SummaryStore:
         return profile_ranges(summaries, ranges, "month")
 
     def _read(self) -> DataFrame:
-        return self.folder.read_table_so_far(TABLE, _SCHEMA)
+        stored = self.folder.read_table_so_far(TABLE, _SCHEMA)
+        latest = F.max("edition").over(Window.partitionBy("month"))
+        return stored.withColumn("latest", latest).where(F.col("edition") == F.col("latest"))

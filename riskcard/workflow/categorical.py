@@ -48,9 +48,8 @@ class MixedScorecard:
         """Score raw rows as ``score`` does. A level that development lacked carries no evidence."""
         require_columns(raw, self.fields)
         woes = {woe_column(group_column(name)): woe_column(name) for name in self.fields}
-        return score(
-            assign_groups(raw, self.levels, self.fields), self.card
-        ).withColumnsRenamed(woes)
+        grouped = assign_groups(raw, self.levels, self.fields)
+        return score(grouped, self.card).withColumnsRenamed(woes)
 
     def points(self) -> DataFrame:
         """The points table, in which a text field's group has a row for each ``level``."""
@@ -87,7 +86,9 @@ def develop_with_text(
     binners, levels = concurrently(
         out.spark,
         lambda: collect_binners(fit_bins(train, dataset, policy)),
-        lambda: bundle.write_table(LEVELS, group_levels(train, fields, dataset.label, policy.bins)),
+        lambda: bundle.create_table(
+            LEVELS, group_levels(train, fields, dataset.label, policy.bins)
+        ),
     )
     groups = checkpoint(weigh_groups(levels, fields))
     binners |= {group_column(name): binner for name, binner in collect_binners(groups).items()}
@@ -104,7 +105,7 @@ def develop_with_text(
     described = levels.join(F.broadcast(totals), ["feature", "bin_order"])
     concurrently(
         out.spark,
-        lambda: out.write_table("level_groups", described),
-        lambda: out.write_table("points", mixed.points()),
+        lambda: out.create_table("level_groups", described),
+        lambda: out.create_table("points", mixed.points()),
     )
     return mixed

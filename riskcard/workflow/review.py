@@ -94,11 +94,11 @@ def calibrate_isotonic(scores: DataFrame, label: str, out: Folder) -> DataFrame:
     """
     curve = isotonic.fit_isotonic(sample(scores, TRAIN), label)
     calibrated = isotonic.apply_isotonic(scores, curve)
-    test = out.write_table("calibrated_scores", sample(calibrated, TEST))
+    test = out.create_table("calibrated_scores", sample(calibrated, TEST))
     comparison = calibration.compare_calibration(test, label, isotonic.PROBABILITIES)
     concurrently(
         out.spark,
-        lambda: curve.write().overwrite().save(out.path_of("curve")),
+        lambda: curve.save(out.path_of("curve")),
         lambda: out.write_report("knots", isotonic.knots(out.spark, curve), "pd"),
         lambda: out.write_report("comparison", comparison, "probability"),
     )

@@ -65,8 +65,8 @@ def develop_segments(
     table = _points_table(bins, caps, decisions, names[0], policy.scaling)
     points, _ = concurrently(
         out.spark,
-        lambda: out.write_table(POINTS, table),
-        lambda: out.write_table("selection_log", decisions),
+        lambda: out.create_table(POINTS, table),
+        lambda: out.create_table("selection_log", decisions),
     )
     return points
 
@@ -148,6 +148,7 @@ def _points_table(
     flat = terms.where(F.col("n_parts") == 0)
     flat = flat.withColumns({name: F.lit(value) for name, value in whole_line.items()})
 
+    as_printed = Window.partitionBy(CARD, "feature").orderBy("is_missing", "bin_order")
     log_odds = F.col("coefficient") * F.col("woe") + F.col("intercept") / F.col("n_parts")
     return (
         bins.join(terms, [CARD, "feature"])
@@ -156,7 +157,7 @@ def _points_table(
         .select(
             CARD,
             "feature",
-            (F.row_number().over(_in_printed_order()) - 1).alias("bin_order"),
+            (F.row_number().over(as_printed) - 1).alias("bin_order"),
             bin_label().alias("bin_label"),
             "lower_bound",
             "upper_bound",
@@ -168,7 +169,3 @@ def _points_table(
             (scaling.offset / F.col("n_parts") - scaling.factor * log_odds).alias("points"),
         )
     )
-
-
-def _in_printed_order():
-    return Window.partitionBy(CARD, "feature").orderBy("is_missing", "bin_order")

@@ -58,9 +58,8 @@ def cross_validator(
 
     The rows that it is fitted on need a ``fold``, counted from 0.
     """
-    pipeline, builder = ScorecardPipeline.of(
-        dataset.features, dataset.label, policy
-    ), ParamGridBuilder()
+    pipeline = ScorecardPipeline.of(dataset.features, dataset.label, policy)
+    builder = ParamGridBuilder()
     for name, values in grid.items():
         builder.addGrid(pipeline.setting(name), list(values))
     return CrossValidator(
@@ -88,16 +87,16 @@ def tune(
     writes the out-of-fold predictions, the report ``folds``, the winner as a pipeline, a bundle and
     a points table, and its scores of the test sample.
     """
-    cross_validator(dataset, grid, n_folds, policy).write().overwrite().save(out.path_of(WORKFLOW))
+    cross_validator(dataset, grid, n_folds, policy).save(out.path_of(WORKFLOW))
     validator = CrossValidator.load(out.path_of(WORKFLOW))
     columns = [dataset.key, dataset.label, *dataset.feature_names]
     train = sample(samples, TRAIN).select(columns)
     train = deal_folds(train, dataset.key, dataset.label, n_folds, policy.seed)
-    train = out.write_table("train", train, [FOLD])
+    train = out.create_table("train", train, [FOLD])
     searched = validator.fit(train.withColumn(FOLD, F.col(FOLD) - 1))
 
     def judge_folds() -> tuple[DataFrame, DataFrame]:
-        predictions = out.write_table("out_of_fold", _out_of_fold(searched, train, dataset))
+        predictions = out.create_table("out_of_fold", _out_of_fold(searched, train, dataset))
         folds = collect_as_frame(_fold_report(searched, predictions, dataset.label), "folds")
         out.write_report("folds", folds, "setting", FOLD)
         return folds, predictions
@@ -148,11 +147,11 @@ def _fold_report(searched: CrossValidatorModel, out_of_fold: DataFrame, label: s
 
 
 def _publish(best: PipelineModel, test: DataFrame, dataset: Dataset, out: Folder) -> PipelineModel:
-    best.write().overwrite().save(out.path_of(MODEL))
+    best.save(out.path_of(MODEL))
     model = PipelineModel.load(out.path_of(MODEL))
     card = card_of(model)
     save_bundle(out / BUNDLE, card)
     out.write_report("points", points_table(out.spark, card), "feature", "bin_order")
     scores = model.transform(test).select(dataset.key, dataset.label, "pd", "score", "risk_band")
-    out.write_table("test_scores", scores)
+    out.create_table("test_scores", scores)
     return model

@@ -79,8 +79,8 @@ def _load(layouts: Sequence[Layout], file_format: str, out: Folder) -> Loaded:
     accepted = reduce(unite, [_accepted(layout, types) for layout in layouts])
     rows, quarantine, _ = concurrently(
         out.spark,
-        lambda: out.write_table("rows", accepted),
-        lambda: out.write_table("quarantine", reduce(unite, map(_rejected, layouts))),
+        lambda: out.create_table("rows", accepted),
+        lambda: out.create_table("quarantine", reduce(unite, map(_rejected, layouts))),
         lambda: out.write_report("column_types", column_types, "first_file", "position"),
     )
     return Loaded(rows, quarantine, column_types)

@@ -77,9 +77,8 @@ def test_the_isotonic_curve_equals_plain_pooling(spark, request, tables, tmp_pat
 
 
 def test_distinct_probabilities_are_pooled_in_several_tasks(spark):
-    scores = spark.range(30_000).selectExpr(
-        "rand(1) pd", "int(rand(2) < abs(pd - 0.3)) bad"
-    ).cache()
+    columns = "rand(1) pd", "int(rand(2) < abs(pd - 0.3)) bad"
+    scores = spark.range(30_000).selectExpr(*columns).cache()
     assert isotonic.counted_probabilities(scores, "bad", "pd").rdd.getNumPartitions() > 4
     curve = isotonic.fit_isotonic(scores, "bad")
     rows = isotonic.apply_isotonic(scores, curve).toPandas()

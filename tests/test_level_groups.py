@@ -40,9 +40,8 @@ def enumerated_woes(train: pd.DataFrame, field: str) -> dict:
     groups = [
         sum(cells[start:end], []) for start, end in zip([0, *cuts], [*cuts, None], strict=True)
     ]
-    return {
-        level: woe(train[field].isin(own)) for own in groups for level in own
-    } | {None: woe(missing)}
+    woes = {level: woe(train[field].isin(own)) for own in groups for level in own}
+    return woes | {None: woe(missing)}
 
 
 @given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 9)).filter(any), max_size=8))
@@ -85,9 +84,8 @@ def test_a_telling_purpose_enters_the_saved_card_and_a_new_one_is_neutral(spark,
     unseen = points.query("bin_order == 0")
     loan = spark.read.parquet(str(out / "samples")).limit(1)
     both = loan.withColumn("purpose", F.explode(F.lit([riskiest.level.item(), "moon base"])))
-    known, unknown = MixedScorecard.load(
-        Folder(spark, str(out / "bundle"))
-    ).score(both).collect()
+    saved = MixedScorecard.load(Folder(spark, str(out / "bundle")))
+    known, unknown = saved.score(both).collect()
     assert unknown.purpose_woe == 0 and unseen.bin_label.item() == "Unseen"
     assert unknown.score - known.score == pytest.approx(
         unseen.points.item() - riskiest.points.item()

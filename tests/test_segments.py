@@ -64,9 +64,9 @@ def test_a_group_in_chunks_gets_the_fit_of_a_plain_newton_iteration(shops):
         "'a' card", "bad", "-round(x, 1) x", "sign(noise) z"
     )
     whole, chunked = (
-        eliminate_by_group(
-            encoded, ["x", "z"], "bad", "card", None, size
-        ).toPandas().set_index("feature")
+        eliminate_by_group(encoded, ["x", "z"], "bad", "card", None, size)
+        .toPandas()
+        .set_index("feature")
         for size in (1000, 30)
     )
     pd.testing.assert_frame_equal(whole, chunked, rtol=1e-9)

@@ -66,9 +66,8 @@ def test_the_saved_winner_ranks_a_careful_borrower_above_a_stretched_one(spark,
 def test_the_unfitted_search_loads_with_its_settings(spark, tiny, search):
     validator = CrossValidator.load(str(search[1] / "workflow"))
     pipeline = validator.getEstimator()
-    assert [
-        own[pipeline.setting("minIv")] for own in validator.getEstimatorParamMaps()
-    ] == [0.02, 0.1]
+    tried = [own[pipeline.setting("minIv")] for own in validator.getEstimatorParamMaps()]
+    assert tried == [0.02, 0.1]
     assert pipeline.getStages()[2].getFeatures() == Lender(spark, tiny).dataset().features
     with pytest.raises(InvalidInputError, match="3 stages"):
         pipeline.setting("features")
