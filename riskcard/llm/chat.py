@@ -76,13 +76,13 @@ def format_conversations(
     add_generation_prompt: bool = False,
     columns: Sequence[str] = ("conv_id", "turn", "role", "text"),
 ) -> DataFrame:
-    """Render each conversation as one example; ``columns`` names the id, turn number, role and text.
+    """Render each conversation as one example; ``columns`` names the id, turn, role and text.
 
-    The result has ``conv_id``, ``chunk``, ``n_chunks``, ``text`` and ``loss_spans``, the ranges of code
-    points in that text which the template marks as generated. A conversation of more than
+    The result has ``conv_id``, ``chunk``, ``n_chunks``, ``text`` and ``loss_spans``, the ranges of
+    code points in that text which the template marks as generated. A conversation of more than
     ``turns_per_chunk`` rows comes in several chunks. They are no examples by themselves: joined in
-    order, they give the conversation's one text and mask. A template that looks at ``messages`` outside
-    its loop cannot be rendered so, and gets each conversation in one task.
+    order, they give the conversation's one text and mask. A template that looks at ``messages``
+    outside its loop cannot be rendered so, and gets each conversation in one task.
 
     A null role or text is empty, and the rows without an id are one conversation. Turn numbers only
     order the rows: those without one come last, and ties go by role and text. A repeated row is
@@ -111,12 +111,14 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
 
 def audit_conversations(turns: DataFrame, turns_per_chunk: int = TURNS_PER_CHUNK) -> DataFrame:
-    """``format_conversations`` as ``INSTRUCT`` examples and ``audit_examples``, with less shuffling.
+    """Format turns as ``INSTRUCT`` examples and ``audit_examples``, with less shuffling.
 
-    A conversation of one chunk is read back in the task that formats it. Nulls, empty texts, ties and
-    repeats are read back just as they are formatted, and an empty table gives no rows.
+    A conversation of one chunk is read back in the task that formats it. Nulls, empty texts, ties
+    and repeats are read back just as they are formatted, and an empty table gives no rows.
     """
-    short, long = _render(turns, INSTRUCT, turns_per_chunk, False, ("conv_id", "turn", "role", "text"))
+    short, long = _render(
+        turns, INSTRUCT, turns_per_chunk, False, ("conv_id", "turn", "role", "text")
+    )
     return _digests(short) if long is None else _digests(short).union(audit_examples(long))
 
 
@@ -162,13 +164,15 @@ def _render(
             is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
             long, turns = (turns.join(long_ids, is_long, how) for how in ("left_semi", "left_anti"))
             long = _in_chunks(number_rows(long, order, "place"), turns_per_chunk)
-            chunks = map_rows(long.select("conv_id", "chunk", "n_turns", *message), render_chunks, fields)
+            chunks = map_rows(
+                long.select("conv_id", "chunk", "n_turns", *message), render_chunks, fields
+            )
     in_order = turns.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", *message)
     return map_rows(in_order, render_examples, fields), chunks
 
 
 def _in_chunks(numbered: DataFrame, turns_per_chunk: int) -> DataFrame:
-    """Turns that have their ``place`` among all, gathered by ``chunk`` and with their ``n_turns``."""
+    """Turns that have their overall ``place``, gathered by ``chunk`` and with their ``n_turns``."""
     extents = numbered.groupBy(F.col("conv_id").alias("long_id")).agg(
         F.min("place").alias("first"), F.count("*").alias("n_turns")
     )

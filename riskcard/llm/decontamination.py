@@ -1,9 +1,9 @@
 """Benchmark decontamination: finding and removing the wording of test items in a corpus.
 
-The items are dealt into blocks of bounded size, and executors build a suffix automaton of each. Every
-text is streamed through one automaton at a time, which a worker loads only once. With a single block
-nothing else happens. With more, a pass keeps nothing but its sparse hits, and those of all passes are
-merged once.
+The items are dealt into blocks of bounded size, and executors build a suffix automaton of each.
+Every text is streamed through one automaton at a time, which a worker loads only once. With a
+single block nothing else happens. With more, a pass keeps nothing but its sparse hits, and those of
+all passes are merged once.
 """
 
 import math
@@ -85,9 +85,9 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the rows that ``find_benchmark_overlap`` calls contaminated, and clean the others.
 
-    A cut joins the words on either side, which may form another window. So a changed text is searched
-    and cut again until it has no hit. The columns stay as they are, and so does a text without hits, a
-    null one included.
+    A cut joins the words on either side, which may form another window. So a changed text is
+    searched and cut again until it has no hit. The columns stay as they are, and so does a text
+    without hits, a null one included.
     """
     index = _Index(benchmark, item_cols, window, bytes_per_automaton)
     packed = docs.select(
@@ -95,7 +95,9 @@ def decontaminate(
     )
     fields = f"n_words long, n_hit long, cuts {SPANS}"
     if index.n_blocks == 1:
-        marked = with_text_fields(packed, "text", fields, partial(_cut_until_clean, *index.blocks()))
+        marked = with_text_fields(
+            packed, "text", fields, partial(_cut_until_clean, *index.blocks())
+        )
     else:
         joined = _with_hits(packed, "text", index.hits_until_clean(_keyed(packed, "text")), "hits")
         marked = with_text_fields(joined, "text", fields, _merge_cuts, F.col("hits"))
@@ -111,7 +113,7 @@ class _Index:
         if window < 2:
             raise InvalidInputError("A window must have at least two words")
         id_col, text_col = item_cols
-        items = benchmark.select(column(id_col).alias("id"), utf8(text_col).alias("text")).distinct()
+        items = benchmark.select(column(id_col), utf8(text_col)).toDF("id", "text").distinct()
         (size,) = items.agg(F.sum(F.length("text") + BYTES_PER_ITEM)).first()
         block = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil((size or 1) / budget)))
 
@@ -138,20 +140,23 @@ class _Index:
         passes = []
         for block in self.blocks():
             found = with_text_fields(texts, "text", self.fields, partial(_search, block), *cuts)
-            found = found.where("n_hit > 0").select("digest", "hit_spans", "item_ids", "longest_match")
+            found = found.where("n_hit > 0").select(
+                "digest", "hit_spans", "item_ids", "longest_match"
+            )
             passes.append(checkpoint(found.dropDuplicates(["digest"])))
+        item_ids = F.array_distinct(F.flatten(F.collect_list("item_ids")))
         return checkpoint(
             reduce(DataFrame.union, passes)
             .groupBy("digest")
             .agg(
                 F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+                F.sort_array(item_ids).alias("item_ids"),
                 F.max("longest_match").alias("longest_match"),
             )
         )
 
     def hits_until_clean(self, texts: DataFrame) -> DataFrame:
-        """``hits``, and as ``cuts`` also those that cutting brings about. Only changed texts are reread."""
+        """``hits``, and as ``cuts`` also those that cutting brings about in the changed texts."""
         first = self.hits(texts)
         changed = cuts = first.select("digest", F.col("hit_spans").alias("cuts"))
         while not changed.isEmpty():

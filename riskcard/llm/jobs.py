@@ -73,14 +73,14 @@ def quality_settings(corpus: Folder) -> tuple[list[str], quality.QualityPolicy]:
 def sharded_corpus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = N_SHARDS
 ) -> DataFrame:
-    """Write the documents as ``shards`` that each have the corpus's mixture; count their sources."""
+    """Write the documents as ``shards`` with the corpus's mixture, and count their sources."""
     sharded = interleave_shards(read_table(spark, data_dir, "documents"), n_shards)
     written = write_shards(sharded, Folder.for_output(spark, out_dir, "sharded_corpus"))
     return written.groupBy("shard", "source").count()
 
 
 def chat_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each conversation as a training example with its loss mask, and audit what was written."""
+    """Write each conversation as a training example with its loss mask, and audit the files."""
     examples = format_conversations(read_table(spark, data_dir, "conversations"))
     out = Folder.for_output(spark, out_dir, "chat_examples")
     return audit_examples(out.create_table("examples", examples))
@@ -179,7 +179,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the quality ledger, and judge each document from it under the minimal and a full policy.
+    """Store the quality ledger, and judge each document from it under two policies.
 
     The folder also gets the rules, the blocklist, both policies, and ``ablations``, which says what
     each rule is worth under either. The texts are measured once, and not read again.

@@ -66,7 +66,8 @@ _BSD_CONDITIONS = """
 def _commons_notices(conditions: str) -> Iterator[Template]:
     """A notice per version, and one without a version, so that no restriction goes unreported."""
     spelt_out = "".join(
-        f"<<var;name={short};match={_COMMONS_WORDING[short]}>>" for short in conditions.split("-")[1:]
+        f"<<var;name={short};match={_COMMONS_WORDING[short]}>>"
+        for short in conditions.split("-")[1:]
     )
     titles = {"code": f"CC BY{conditions}", "title": f"Creative Commons Attribution {spelt_out}"}
     grant = f"<<beginOptional>> {_GRANT} <<var;name=article;match=|a|the>> <<endOptional>>"
@@ -77,7 +78,8 @@ def _commons_notices(conditions: str) -> Iterator[Template]:
             yield Template(
                 f"cc-by{conditions}-{version} {form}",
                 f"cc-by{conditions}-{version}",
-                f"""{grant} {title} {version} <<var;name=scope;match=|Generic|International|Unported>>
+                f"""{grant} {title} {version}
+                <<var;name=scope;match=|Generic|International|Unported>>
                 <<beginOptional>> {_LICENSE} <<endOptional>>""",
             )
 

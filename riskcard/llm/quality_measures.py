@@ -113,7 +113,9 @@ def _count_letters(words: pa.Array) -> list[np.ndarray]:
     numbered = pa.array(points).dictionary_encode()
     characters = list(map(chr, numbered.dictionary.to_pylist()))
     ends = np.flatnonzero(points == ord(" "))
-    is_letter, is_upper = (np.fromiter(map(own, characters), bool) for own in (str.isalpha, str.isupper))
+    is_letter, is_upper = (
+        np.fromiter(map(own, characters), bool) for own in (str.isalpha, str.isupper)
+    )
     return [
         np.diff(np.cumsum(flags[numbered.indices.to_numpy()])[ends], prepend=0)
         for flags in (is_letter, is_letter & is_upper)

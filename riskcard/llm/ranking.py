@@ -18,9 +18,10 @@ def kth_smallest(rows: DataFrame, key: Column, k: int, n_pivots: int = PIVOTS_PE
     """The ``k``-th smallest value of a struct, from 1, as a literal, by distributed quickselect.
 
     Each round draws random pivots from the keys that are still in question, and counts exactly how
-    many are below and equal to each; the rest are above. Either a pivot is the answer, or the search
-    narrows to the keys between two of them. Nothing is sorted, and only pivots and counts reach the
-    driver. Equal keys count once each. The rows are scanned often, so they should be stored.
+    many are below and equal to each; the rest are above. Either a pivot is the answer, or the
+    search narrows to the keys between two of them. Nothing is sorted, and only pivots and counts
+    reach the driver. Equal keys count once each. The rows are scanned often, so they should be
+    stored.
     """
     remaining, value = rows.select(key.alias("key")), F.col("key")
     fields = remaining.schema["key"].dataType.fields

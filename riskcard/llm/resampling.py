@@ -108,10 +108,10 @@ def draw(
 ) -> DataFrame:
     """Add each row's ``score`` and, if it is drawn, its ``rank``, from 1. No row is dropped.
 
-    Of the rows with ``min_words`` or more, ``percent`` are drawn, rounded down. Quickselect finds the
-    last one to make it, and only the drawn rows are sorted. The noise is a hash of the seed and the
-    id, a null id being empty. Ties go to the smaller id, nulls last, and then by a hash of the row.
-    Repeated rows compete one by one, so some copies may be drawn and others not.
+    Of the rows with ``min_words`` or more, ``percent`` are drawn, rounded down. Quickselect finds
+    the last one to make it, and only the drawn rows are sorted. The noise is a hash of the seed and
+    the id, a null id being empty. Ties go to the smaller id, nulls last, and then by a hash of the
+    row. Repeated rows compete one by one, so some copies may be drawn and others not.
     """
     if not 0 <= percent <= 100:
         raise InvalidInputError("The share to draw must be 0 to 100 percent")

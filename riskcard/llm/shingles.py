@@ -14,7 +14,7 @@ CELLS_PER_PASS = 1 << 22
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """The sorted, distinct 64-bit hashes of text ``i`` lie at ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Text ``i`` has the sorted, distinct 64-bit hashes at ``bounds[i]`` to ``bounds[i + 1]``."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -71,7 +71,9 @@ def test_the_drawn_documents_resemble_the_target(documents):
 def test_copies_at_the_threshold_fill_the_quota_exactly(spark, percent, n_drawn):
     rows = spark.range(11).selectExpr("5 doc_id", "if(id = 0, 19, 20) n_words", "0L weight")
     ranks = bag(draw(rows, percent), "rank")
-    assert ranks == Counter([(rank,) for rank in range(1, n_drawn + 1)] + [(None,)] * (11 - n_drawn))
+    assert ranks == Counter(
+        [(rank,) for rank in range(1, n_drawn + 1)] + [(None,)] * (11 - n_drawn)
+    )
 
 
 @pytest.mark.parametrize(("k", "n_pivots"), [(1, 8), (137, 1), (200, 32), (400, 8)])

@@ -76,7 +76,8 @@ def test_other_columns_survive(few_documents):
 def test_ranks_are_counted_into_bands_without_being_listed(spark):
     def counted(spans: list[tuple]) -> list:
         schema = "span struct<before: long, size: long, total: long, phase: double>"
-        return count_by_band(spark.createDataFrame([(span,) for span in spans], schema), 48).collect()
+        table = spark.createDataFrame([(span,) for span in spans], schema)
+        return count_by_band(table, 48).collect()
 
     spans = [
         (before, size, total, phase)
