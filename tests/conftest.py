@@ -9,6 +9,9 @@ from riskcard.cluster import session_builder
 from tests import variants
 from tests.support import derive_tables
 
+# The tests run thousands of tiny plans, for which the JVM's optimising compiler never pays.
+SHORT_RUNS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,7 @@ def spark(tmp_path_factory):
         session_builder("riskcard-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUNS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
