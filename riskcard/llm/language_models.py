@@ -2,8 +2,9 @@
 
 A model sees a text as a sequence of events, each a 64-bit code whose probability does not depend
 on where it stands. Training counts the codes. Scoring looks the most frequent ones up inside the
-tasks, and joins the others with the model's table. That keeps nearly all events, and all hot keys,
-out of the shuffle, and how many are looked up changes no score.
+tasks, which keeps nearly all events out of the shuffle; how many are looked up changes no score.
+The others are counted per text and joined with the model's table. A code that training hardly saw
+may still be in most texts, so the hot keys of that join are salted.
 """
 
 import math
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import checkpoint
-from riskcard.llm.frames import most_frequent, unused_names
-from riskcard.llm.texts import NOT_SPACE, Texts, in_blocks, utf8, with_text_fields
+from riskcard.llm.frames import hot_keys, look_up_evenly, most_frequent, unused_names
+from riskcard.llm.texts import NOT_SPACE, Texts, in_blocks, owners, utf8, with_text_fields
 from riskcard.llm.workers import once_per_worker
 
 # A task holds at most this many codes of a model, at 16 bytes each, or about as many counts.
@@ -97,7 +98,7 @@ def score_texts(
         name: (model.events, _frequent_prices(model, codes_per_task))
         for name, model in zip(local_names, models.values(), strict=True)
     }
-    sums = "struct<log10: double, n_events: long, rare: array<long>>"
+    sums = "struct<log10: double, n_events: long, rare: array<struct<code: long, times: int>>>"
     fields = ", ".join(f"{name} {sums}" for name in local_names)
     shared = once_per_worker(docs.sparkSession, lambda: tables)
     summed = with_text_fields(docs, text_col, fields, lambda texts: _sum_frequent(shared(), texts))
@@ -107,7 +108,7 @@ def score_texts(
     scored = summed
     for (name, model), local_name in zip(models.items(), local_names, strict=True):
         own, rest = F.col(local_name), F.col(joined)
-        rare = summed.select(F.col(row).alias("row"), F.explode(own["rare"]).alias("code"))
+        rare = summed.select(F.col(row).alias("row"), F.inline(own["rare"]))
         total = F.struct(
             (own["log10"] + F.coalesce(rest["log10"], F.lit(0.0))).alias("log10"),
             own["n_events"].alias("n_events"),
@@ -152,14 +153,27 @@ def _sum_frequent(tables: Mapping[str, tuple[Events, pd.Series]], texts: Texts)
         parts = {
             "log10": np.add.reduceat(log10, bounds[:-1]),
             "n_events": np.diff(bounds),
-            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), codes[rare]),
+            "rare": _count_per_text(codes[rare], np.searchsorted(rare, bounds)),
         }
         sums[name] = pa.StructArray.from_arrays(parts.values(), list(parts))
     return sums
 
 
+def _count_per_text(codes: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    counted = pa.table({"text": owners(bounds), "code": codes}).group_by(["text", "code"], False)
+    counted = counted.aggregate([([], "count_all")]).sort_by("text")
+    texts, codes, times = (values.to_numpy() for values in counted.columns)
+    entries = pa.StructArray.from_arrays([codes, times.astype(np.int32)], ["code", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(bounds))), entries)
+
+
 def _sum_rare(rare: DataFrame, model: LanguageModel) -> DataFrame:
     unseen = model.price_unseen(rare.select("code").distinct().join(model.seen, "code", "anti"))
     prices = model.seen.unionByName(checkpoint(unseen), allowMissingColumns=True)
-    sums = F.struct(F.sum("log10").alias("log10"), F.count_if(F.isnull("n")).alias("n_unseen"))
-    return rare.join(prices, "code").groupBy("row").agg(sums)
+    times = F.col("times")
+    sums = F.struct(
+        F.sum(times * F.col("log10")).alias("log10"),
+        F.sum(F.when(F.isnull("n"), times)).alias("n_unseen"),
+    )
+    priced = look_up_evenly(rare, prices, "code", hot_keys(rare.select("code")))
+    return priced.groupBy("row").agg(sums)

@@ -101,6 +101,18 @@ def test_a_context_that_has_seen_every_symbol_needs_no_escape(spark):
     assert scored.first().ppm.log10 == pytest.approx(PlainCoder([every_byte], 1).log10(b"ba"))
 
 
+def test_a_code_that_training_lacks_is_joined_once_per_text(documents, monkeypatch):
+    joined, join = [], language_models.look_up_evenly
+    monkeypatch.setattr(
+        language_models, "look_up_evenly", lambda *a: joined.append(a[0]) or join(*a)
+    )
+    model = train_unigrams(documents([(0, "known")]))
+    rows = score_texts(documents([(1, "new " * 50_000)] * 2), {"words": model}).collect()
+    log10 = 50_000 * math.log10(1 / 5) + math.log10(2 / 5)
+    assert [tuple(row.words) for row in rows] == [pytest.approx((log10, 50_001, 1))] * 2
+    assert joined[0].count() == 2
+
+
 def test_other_columns_survive(few_documents):
     models = {"words": train_unigrams(few_documents)}
     assert_other_columns_survive(lambda rows: score_texts(rows, models), few_documents, "words")
