@@ -1,20 +1,20 @@
 """Near-duplicate detection by Jaccard similarity, as a chosen-path set similarity join.
 
 Documents with equal sets of shingles are one set from the start. The distinct sets are branched
-into ``path_trees``, and each small node is a tile: all its pairs are compared, first by their
-minwise tokens and then, if those agree enough, on the full sets. A tile gives a spanning forest of
-its links, never all pairs.
-
-A dense node may hold a large part of the corpus. It is dealt into random tiles, which connects the
-bulk of it in linear time. Each set that is left over is then compared with all the others, so no
-link is lost. Only very many sets that are all alike, yet not linked, take quadratic time.
+into ``path_trees``, whose small nodes are searched exhaustively for likely partners. Each distinct
+group of those is a tile: all its pairs are compared on the full sets, and it gives a spanning
+forest of its links, never all pairs.
+
+A dense node may hold a large part of the corpus. It is dealt into random tiles that all get its
+most central set, which connects the bulk of it in linear time. Each set that is left over is then
+compared with all the others, so no link is lost. Only very many sets that are all alike, yet not
+linked, take quadratic time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,12 @@ from riskcard.cluster import broadcast_if_small, checkpoint
 from riskcard.errors import InvalidInputError
 from riskcard.llm.components import connected_components
 from riskcard.llm.frames import column, document_key, look_up, one_row_per_key
-from riskcard.llm.path_trees import N_TOKENS, Search, grow_forest
+from riskcard.llm.path_trees import N_TOKENS, Search, first_connected, grow_forest
 from riskcard.llm.row_streams import map_batches
 from riskcard.llm.shingles import ShingleSets
-from riskcard.llm.texts import Texts, utf8, with_text_fields
+from riskcard.llm.texts import Texts, offsets, utf8, with_text_fields
 
-# A tile holds about this many sets, a long one counting once for every so many of its shingles.
-SETS_PER_TILE = 256
+# In the size of a node or a tile, a long set counts once for every so many of its shingles.
 SHINGLES_PER_WEIGHT = 4096
 
 
@@ -56,16 +55,17 @@ def similar_groups(
     similarity: Similarity = STANDARD_SIMILARITY,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sets_per_tile: int = SETS_PER_TILE,
+    **node_sizes: int,
 ) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
     Words are split at white space, with A to Z in lower case, and too few of them make one shingle.
     Null texts and those without words have no shingles and link to nothing. Every repeated row is
-    returned, and rows that share an id are judged by their own texts. A row without an id belongs to
-    its group all the same, and ``component_id`` is null only if no member has one.
+    returned, and rows that share an id are judged by their own texts. A row without an id belongs
+    to its group all the same, and ``component_id`` is null only if no member has one.
+    ``node_sizes`` may change those of a ``Search``.
     """
-    sketches, rooted = _link(docs, similarity, id_col, text_col, sets_per_tile)
+    sketches, rooted = _link(docs, similarity, id_col, text_col, **node_sizes)
     leaders = rooted.groupBy("root").agg(F.min("key.id").alias("leader"))
     led = look_up(rooted, leaders, "root", F.col("digest")).select("digest", "leader")
     return look_up(sketches.drop("tokens"), led, "digest", F.col("key")).select(
@@ -85,7 +85,7 @@ def drop_similar(
 
     Between rows with the same id, or with none, a hash of their content decides.
     """
-    sketches, rooted = _link(docs, similarity, id_col, text_col, SETS_PER_TILE)
+    sketches, rooted = _link(docs, similarity, id_col, text_col)
     leaders = rooted.groupBy("root").agg(F.min("key").alias("key")).select("key")
     wordless = sketches.where(F.col("n_shingles") == 0).select("key")
     key = document_key(id_col, text_col)
@@ -93,15 +93,16 @@ def drop_similar(
 
 
 def _link(
-    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, sets_per_tile: int
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, **node_sizes: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's sketch, and each distinct set's ``digest``, first ``key`` and ``root``."""
     if similarity.shingle_words < 1 or not 0 < similarity.min_percent <= 100:
         raise InvalidInputError("A shingle needs a word, and the threshold 1 to 100 percent")
-    if not 0 < similarity.recall <= 1 - 1e-12 or sets_per_tile < 1:
-        raise InvalidInputError("The recall must lie between 0 and 1, and a tile must hold a set")
+    if not 0 < similarity.recall <= 1 - 1e-12:
+        raise InvalidInputError("The recall must lie between 0 and 1")
     texts = docs.select(document_key(id_col, text_col).alias("key"), column(text_col).alias("text"))
-    fields, sketch = "n_shingles long, digest binary, tokens array<int>", partial(_sketch, similarity)
+    fields = "n_shingles long, digest binary, tokens array<int>"
+    sketch = partial(_sketch, similarity)
     sketches = checkpoint(with_text_fields(texts, "text", fields, sketch).drop("text"))
     sets = checkpoint(
         sketches.where(F.col("n_shingles") > 0)
@@ -109,135 +110,102 @@ def _link(
         .agg(F.min("key").alias("key"), F.first("tokens").alias("tokens"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
-    search = Search(similarity.min_percent / 100, similarity.recall)
-    compare = partial(_links_within, texts, similarity, search.min_agreement)
-
-    small, dense = grow_forest(sets, search, sets_per_tile)
-    tiles, dense = small.groupBy("node").agg(_members()).select("members"), checkpoint(dense)
-    if has_dense := not dense.isEmpty():
+    search = Search(similarity.min_percent / 100, similarity.recall, **node_sizes)
+    likely, dense = grow_forest(sets, search)
+    tiles = checkpoint(likely.toDF("tile", "set_id").withColumn("hub", F.lit(None).cast("long")))
+    if dense is None:
+        links = _confirm(tiles, _fetch(texts, sets, tiles), similarity)
+    else:
         regions = _regions(dense)
-        blocks = [checkpoint(_deal(regions, sets_per_tile, seed)) for seed in range(2)]
-        tiles = tiles.union(blocks[0].union(blocks[1]).select("members"))
-    roots = connected_components(compare(tiles, sets.withColumn("root", F.col("set_id"))))
-    if has_dense:
-        tiles = _stray_tiles(_with_roots(regions, roots), blocks[0], sets_per_tile)
-        further = checkpoint(compare(tiles, _with_roots(sets, roots)))
-        roots = roots if further.isEmpty() else connected_components(roots.union(further))
-    return sketches, checkpoint(_with_roots(sets, roots).select("digest", "key", "root"))
+        regions = regions.join(_count_blocks(regions, search.leaf_weight, "n_blocks"), "hub")
+        tiles = tiles.unionByName(_hub_tiles(regions))
+        fetched = checkpoint(_fetch(texts, sets, tiles))
+        links = checkpoint(_confirm(tiles, fetched, similarity))
+        links = links.union(_confirm(_stray_tiles(regions, links, search), fetched, similarity))
 
+    roots = connected_components(links.drop("hub")).toDF("set_id", "root")
+    root = F.coalesce("root", "set_id").alias("root")
+    return sketches, checkpoint(sets.join(roots, "set_id", "left").select("digest", "key", root))
 
-def _members() -> Column:
-    return F.sort_array(F.collect_set("set_id")).alias("members")
 
+def _regions(dense: DataFrame) -> DataFrame:
+    """Unite the dense nodes that have the same ``hub``: their set that lies in most such nodes.
 
-def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = sets.join(roots.toDF("set_id", "root"), "set_id", "left")
-    return rooted.withColumn("root", F.coalesce("root", "set_id"))
+    Every tree has some nodes for the same crowd of sets, which need be compared only once.
+    """
+    sets = dense.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
+    ranked = sets.select(
+        F.explode("nodes").alias("node"), F.struct(F.size("nodes"), "set_id").alias("set")
+    )
+    hubs = ranked.groupBy("node").agg(F.max("set")["set_id"].alias("hub"))
+    return checkpoint(dense.join(broadcast_if_small(hubs), "node").drop("node").distinct())
 
 
-def _regions(dense: DataFrame) -> DataFrame:
-    """Unite dense nodes that overlap, as every tree has some for the same crowd of sets."""
-    firsts = dense.groupBy("node").agg(F.min("set_id").alias("region"))
-    nearest = dense.join(broadcast_if_small(firsts), "node").groupBy("set_id").agg(
-        F.min("region").alias("region"), F.collect_list("node").alias("nodes")
-    )
-    homes = nearest.select("region", F.explode("nodes").alias("node"))
-    homes = homes.groupBy("node").agg(F.min("region").alias("region"))
-    return checkpoint(dense.join(broadcast_if_small(homes), "node").drop("node").distinct())
-
-
-def _deal(regions: DataFrame, sets_per_tile: int, seed: int) -> DataFrame:
-    """Each region's sets, dealt at random into the ``members`` of numbered blocks."""
-    sizes = regions.groupBy("region").agg(F.ceil(F.sum("weight") / sets_per_tile).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("set_id", F.lit(seed)), F.col("n_blocks")).alias("block")
-    return regions.join(broadcast_if_small(sizes), "region").groupBy("region", block).agg(_members())
-
-
-def _stray_tiles(rooted: DataFrame, blocks: DataFrame, sets_per_tile: int) -> DataFrame:
-    """Tiles in which the sets outside their region's largest component meet all its blocks."""
-    sizes = rooted.groupBy("region", "root").count()
-    bulk = sizes.groupBy("region").agg(F.max_by("root", "count").alias("root"))
-    strays = rooted.join(broadcast_if_small(bulk), ["region", "root"], "left_anti")
-    strays = checkpoint(_deal(checkpoint(strays), sets_per_tile, seed=0))
-    lasts = strays.groupBy("region").agg(F.max("block").alias("last"))
-    meeting = F.struct("region", "block").alias("meeting")
-    hosts = (
-        blocks.join(broadcast_if_small(lasts), "region")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), "last")))
-        .select(meeting, "members")
-    )
-    met = look_up(hosts, strays.select(meeting, F.col("members").alias("guests")), "meeting", "members")
-    return met.where(F.isnotnull("guests")).select(F.array_union("members", "guests").alias("members"))
+def _count_blocks(regions: DataFrame, block_weight: int, into: str) -> DataFrame:
+    n_blocks = F.ceil(F.sum("weight") / block_weight).alias(into)
+    return broadcast_if_small(regions.groupBy("hub").agg(n_blocks))
 
 
-def _links_within(
-    texts: DataFrame, similarity: Similarity, min_agreement: int, tiles: DataFrame, sets: DataFrame
-) -> DataFrame:
-    """Links that connect what all similar pairs of each tile would, given the roots so far.
+def _own_block(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(n_blocks))
 
-    Tokens narrow a tile down to groups of likely partners. Most trees find the same groups, and only
-    the distinct ones fetch their texts.
-    """
-    places = _places(tiles.where(F.size("members") > 1))
-    screened = _gather(places, sets.select("set_id", "root", "tokens"))
-    likely = checkpoint(
-        _places(map_batches(screened, partial(_screen, min_agreement), "members array<long>"))
+
+def _all_blocks(n_blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
+
+
+def _hub_tiles(regions: DataFrame) -> DataFrame:
+    """A tile for each block of a region, together with its hub."""
+    is_hub = F.col("set_id") == F.col("hub")
+    blocks = F.when(is_hub, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
+    dealt = regions.withColumn("block", F.explode(blocks))
+    return dealt.select(F.xxhash64("hub", "block").alias("tile"), "set_id", "hub")
+
+
+def _stray_tiles(regions: DataFrame, links: DataFrame, search: Search) -> DataFrame:
+    """Tiles in which the sets that did not reach their region's hub meet each of its blocks."""
+    strays = checkpoint(regions.join(links, ["hub", "set_id"], "left_anti"))
+    n_parties = _count_blocks(strays, search.leaf_weight, "n_parties")
+    hosts = regions.join(n_parties, "hub").select(
+        "hub", "set_id", _own_block("n_blocks"), F.explode(_all_blocks("n_parties"))
+    )
+    guests = strays.join(n_parties, "hub").select(
+        "hub", "set_id", F.explode(_all_blocks("n_blocks")), _own_block("n_parties")
     )
-    wanted = sets.select("set_id", "key").join(likely, "set_id", "left_semi")
-    fetched = texts.join(broadcast_if_small(wanted), "key")
-    fetched = fetched.groupBy("set_id").agg(F.first(utf8("text")).alias("text"))
-    confirm = partial(_confirm, similarity)
-    return map_batches(_gather(likely, fetched), confirm, "one long, other long")
+    meetings = hosts.union(guests).toDF("hub", "set_id", "block", "party")
+    return meetings.select(F.xxhash64("hub", "block", "party").alias("tile"), "set_id", "hub")
 
 
-def _places(tiles: DataFrame) -> DataFrame:
-    """A row for each member of each distinct tile. Tiles whose hashes collide merely merge."""
-    named = tiles.distinct().withColumn("tile", F.xxhash64("members"))
-    return named.select("tile", F.explode("members").alias("set_id"))
+def _fetch(texts: DataFrame, sets: DataFrame, tiles: DataFrame) -> DataFrame:
+    """One text for each set that lies in a tile. If those are few, no other text is shuffled."""
+    wanted = sets.select("set_id", "key").join(tiles, "set_id", "left_semi")
+    copies = texts.join(broadcast_if_small(wanted), "key")
+    return copies.groupBy("set_id").agg(F.first(utf8("text")).alias("text"))
 
 
-def _gather(places: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each tile as one row, with a list of the facts about its members."""
-    members = F.collect_list(F.struct(*facts.columns)).alias("members")
-    return places.join(facts, "set_id").groupBy("tile").agg(members).select("members")
+def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with the ``first`` that a tile connects it to, and any ``hub`` that it reaches."""
+    members = F.sort_array(F.collect_list(F.struct("set_id", "text"))).alias("members")
+    gathered = tiles.join(texts, "set_id").groupBy("tile", "hub").agg(members)
+    return map_batches(gathered, partial(_compare, similarity), "set_id long, first long, hub long")
 
 
 def _sketch(similarity: Similarity, texts: Texts) -> dict:
     sets = ShingleSets.of(texts, similarity.shingle_words)
-    bounds = np.arange(len(texts) + 1) * N_TOKENS
-    tokens = pa.ListArray.from_arrays(bounds, sets.minwise_tokens(N_TOKENS).ravel())
+    bounds, tokens = offsets([N_TOKENS] * len(texts)), sets.minwise_tokens(N_TOKENS).ravel()
+    tokens = pa.ListArray.from_arrays(bounds, tokens)
     return {"n_shingles": sets.sizes, "digest": sets.digests(), "tokens": tokens}
 
 
-def _screen(min_agreement: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _compare(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        ids, roots, tokens = batch.column(0).flatten().flatten()
-        tokens = tokens.flatten().to_numpy().reshape(-1, N_TOKENS)
-        ends = np.cumsum(batch.column(0).value_lengths().to_numpy())[:-1]
-        tiles = (np.split(values, ends) for values in (ids.to_numpy(), roots.to_numpy(), tokens))
-        for own_ids, own_roots, own in zip(*tiles, strict=True):
-            likely = (own[:, None] == own).sum(axis=2, dtype=np.uint8) >= min_agreement
-            likely &= own_roots[:, None] != own_roots
-            if likely.any():
-                firsts = _first_connected(likely)
-                for first in np.flatnonzero(np.bincount(firsts) > 1):
-                    yield (np.sort(own_ids[firsts == first]),)
-
-
-def _confirm(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for tile in (tile for batch in batches for tile in batch.column(0)):
-        ids, texts = (values.to_pylist() for values in tile.values.flatten())
-        sets = ShingleSets.of(Texts(texts), similarity.shingle_words)
-        common = sets.overlaps()
-        united = sets.sizes[:, None] + sets.sizes - common
-        firsts = _first_connected(100 * common >= similarity.min_percent * united)
-        yield from ((ids[place], ids[first]) for place, first in enumerate(firsts) if place != first)
-
-
-def _first_connected(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it is connected with."""
-    firsts = np.arange(len(linked))
-    while ((lower := np.where(linked, firsts, firsts[:, None]).min(axis=1)) < firsts).any():
-        firsts = np.minimum(firsts, lower)
-        firsts = firsts[firsts]
-    return firsts
+        for hub, members in zip(batch["hub"].to_pylist(), batch["members"], strict=True):
+            ids, texts = (values.to_pylist() for values in members.values.flatten())
+            sets = ShingleSets.of(Texts(texts), similarity.shingle_words)
+            common = sets.overlaps()
+            united = sets.sizes[:, None] + sets.sizes - common
+            places = first_connected(100 * common >= similarity.min_percent * united)
+            firsts = {set_id: ids[place] for set_id, place in zip(ids, places, strict=True)}
+            for set_id, first in firsts.items():
+                if (reaches_hub := first == firsts.get(hub)) or first != set_id:
+                    yield set_id, first, hub if reaches_hub else None

@@ -4,36 +4,47 @@ A node chooses a few places of the minwise signatures, and hands each of its set
 named by its tokens there. It chooses just enough places that two sets at the threshold share one
 child on average (Christiani, Pagh and Sivertsen, 2018). Branching ends at a small node, or at a
 dense one, whose sets are so alike that more of it would not part them.
+
+Spark branches the nodes a level at a time until they fit a task, which grows the rest of each.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import MAX_BROADCAST_ROWS, checkpoint
+from riskcard.llm.row_streams import map_batches
+from riskcard.llm.texts import offsets, runs
 
 N_TOKENS = 128
 # The first trees are planned for this depth. If they turn out deeper, more are grown.
-EXPECTED_DEPTH = 8
+EXPECTED_DEPTH = 12
 # Above this depth a dense node would still hold many strangers that share a common shingle.
 MIN_DENSE_DEPTH = 3
 SETS_TO_JUDGE_DENSITY = 4
+# A larger group of likely partners comes out differently in every tree, so it counts as dense too.
+MAX_PARTNERS = 32
 
 
 @dataclass(frozen=True)
 class Search:
-    """The odds of finding two sets whose Jaccard similarity is just ``similarity``.
+    """The shape of the trees, and their odds of finding two sets that are just similar enough.
 
-    Arrays here have an entry for each number of tokens that the two may agree in.
+    Arrays here have an entry for each number of tokens that the two may agree in. A node is small
+    up to ``leaf_weight``, and fits a task up to ``task_weight``.
     """
 
     similarity: float
     recall: float
+    leaf_weight: int = 256
+    task_weight: int = 16_384
 
     @property
     def agreement_odds(self) -> np.ndarray:
@@ -41,9 +52,9 @@ class Search:
         ways = np.array([math.comb(N_TOKENS, n) for n in agreed], float)
         return ways * share**agreed * (1 - share) ** (N_TOKENS - agreed)
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
-        """The tokens that a candidate pair must share. This spends a tenth of the allowed misses."""
+        """The tokens that a candidate pair must share. This costs a tenth of the misses."""
         return int(np.searchsorted(np.cumsum(self.agreement_odds), (1 - self.recall) / 10))
 
     def expected_recall(self, depths: list[int]) -> float:
@@ -63,42 +74,64 @@ class Search:
         return next(n for n in count() if self.expected_recall(depths + [depth] * n) >= self.recall)
 
 
-def grow_forest(sets: DataFrame, search: Search, leaf_weight: int) -> tuple[DataFrame, DataFrame]:
-    """The members of the small nodes and of the dense ones, as ``node``, ``set_id`` and ``weight``.
+def grow_forest(sets: DataFrame, search: Search) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct groups of likely partners, and any dense nodes, as ``node`` and ``set_id``.
 
-    ``sets`` has ``set_id``, ``weight`` and ``tokens``. A node is small if its sets weigh at most
-    ``leaf_weight``. Independent trees are added until their depths promise the search's recall.
+    ``sets`` has ``set_id``, ``weight`` and ``tokens``, and the dense nodes keep the weight.
+    Independent trees are added until their depths promise the search's recall.
     """
-    depths, levels = [], []
+    depths, endings, dense = [], [], []
     while n_trees := search.trees_to_add(depths):
         roots = F.sequence(F.lit(len(depths)), F.lit(len(depths) + n_trees - 1).cast("long"))
-        grown = _grow(sets.withColumn("parents", roots), search, leaf_weight)
-        depths += [len(grown)] * n_trees
-        levels += grown
-    small, dense = (reduce(DataFrame.union, kind) for kind in zip(*levels, strict=True))
-    return small, dense
+        fitting, huge, top_depth = _grow_tops(sets.withColumn("parents", roots), search)
+        fields = "depth int, dense boolean, members array<struct<set_id: long, weight: long>>"
+        grown = checkpoint(map_batches(_gather(fitting, sets), partial(_finish, search), fields))
+        depth, any_dense = grown.agg(F.max("depth"), F.bool_or("dense")).first()
+        depths += [max(top_depth, depth or 0)] * n_trees
+        endings.append(grown.where("NOT dense").select("members"))
+        dense += huge + [_as_nodes(grown.where("dense"))] * bool(any_dense)
+    likely = _as_nodes(reduce(DataFrame.union, endings).distinct()).drop("weight")
+    return likely, reduce(DataFrame.union, dense) if dense else None
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it is connected with."""
+    firsts = np.arange(len(linked))
+    while ((lower := np.where(linked, firsts, firsts[:, None]).min(axis=1)) < firsts).any():
+        firsts = np.minimum(firsts, lower)
+        firsts = firsts[firsts]
+    return firsts
+
+
+def _as_nodes(groups: DataFrame) -> DataFrame:
+    return groups.select(F.xxhash64("members").alias("node"), F.inline("members"))
 
 
-def _grow(frontier: DataFrame, search: Search, leaf_weight: int) -> list[tuple[DataFrame, ...]]:
-    """All trees a level at a time. Nodes are only counted, so a huge one burdens no task."""
-    levels = []
+def _grow_tops(frontier: DataFrame, search: Search) -> tuple[DataFrame, list[DataFrame], int]:
+    """The members of the nodes that fit a task, those of larger dense ones, and the depth reached.
+
+    Nodes are only counted, on the map side first, so a huge one burdens no task.
+    """
+    fitting, dense = [], []
     for depth in count(1):
         members = _branch(frontier, search.similarity)
-        is_dense = _agreement() >= search.min_agreement if depth >= MIN_DENSE_DEPTH else F.lit(False)
+        is_alike = _agreement() >= search.min_agreement
+        is_dense = is_alike if depth >= MIN_DENSE_DEPTH else F.lit(False)
         crowded = checkpoint(
             members.groupBy("node")
             .agg(F.sum("weight").alias("weight"), is_dense.alias("dense"))
-            .where(F.col("weight") > leaf_weight)
+            .where(F.col("weight") > search.task_weight)
             .drop("weight")
         )
         n_crowded, n_dense = crowded.agg(F.count("*"), F.count_if("dense")).first()
         crowded = F.broadcast(crowded) if n_crowded <= MAX_BROADCAST_ROWS else crowded
-        narrow = members.select("node", "set_id", "weight")
-        small = narrow.join(crowded, "node", "left_anti") if n_crowded else narrow
-        dense = narrow.join(crowded.where("dense"), "node", "left_semi")
-        levels.append((small, dense if n_dense else narrow.limit(0)))
+        placed = members.select("node", F.lit(depth).alias("depth"), "set_id")
+        fitting.append(placed.join(crowded, "node", "left_anti") if n_crowded else placed)
+        if n_dense:
+            weighed = members.select("node", "set_id", "weight")
+            dense.append(weighed.join(crowded.where("dense"), "node", "left_semi"))
         if n_crowded == n_dense:
-            return levels
+            return reduce(DataFrame.union, fitting), dense, depth
         frontier = checkpoint(
             members.join(crowded.where("NOT dense"), "node", "left_semi")
             .groupBy("set_id", "weight")
@@ -129,3 +162,62 @@ def _agreement() -> Column:
         for one, other in pairwise(drawn)
     ]
     return sum(agreed) / len(agreed)
+
+
+def _gather(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node as one row. Most hold a single set, and are dropped before tokens are fetched."""
+    nodes = members.groupBy("node", "depth").agg(F.collect_list("set_id").alias("ids"))
+    shared = nodes.where(F.size("ids") > 1).select(
+        "node", "depth", F.explode("ids").alias("set_id")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("set_id", "weight", "tokens")))
+    return shared.join(sets, "set_id").groupBy("node", "depth").agg(in_order.alias("members"))
+
+
+def _finish(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each node's groups of likely partners and dense nodes, and at last the depth reached."""
+    deepest = 0
+    for batch in batches:
+        ids, weights, tokens = batch["members"].flatten().flatten()
+        ids, weights = ids.to_numpy(), weights.to_numpy()
+        tokens = tokens.flatten().to_numpy().reshape(-1, N_TOKENS)
+        bounds = pairwise(offsets(batch["members"].value_lengths().to_numpy()))
+        for node, top, own in zip(batch["node"].to_pylist(), batch["depth"].to_pylist(), bounds):
+            for rows, depth, dense in _leaves(search, node, top, np.arange(*own), weights, tokens):
+                deepest = max(deepest, depth)
+                for group in [rows] if dense else _likely_groups(search, rows, tokens[rows]):
+                    members = list(zip(ids[group].tolist(), weights[group].tolist(), strict=True))
+                    yield depth, dense or len(group) > MAX_PARTNERS, members
+    yield deepest, False, []
+
+
+def _leaves(
+    search: Search, node: int, depth: int, rows: np.ndarray, weights: np.ndarray, tokens: np.ndarray
+) -> Iterator[tuple[np.ndarray, int, bool]]:
+    """The rows and depth of each leaf below a node, and whether it is dense."""
+    if weights[rows].sum() <= search.leaf_weight:
+        yield rows, depth, False
+        return
+    chance = np.random.default_rng(abs(node))
+    ones, others = tokens[chance.choice(rows, (2, 8 * SETS_TO_JUDGE_DENSITY))]
+    if depth >= MIN_DENSE_DEPTH and (ones == others).sum(axis=1).mean() >= search.min_agreement:
+        yield rows, depth, True
+        return
+    for place in chance.integers(N_TOKENS, size=int(1 / search.similarity + chance.random())):
+        for child in _sharing(rows, tokens[rows, place]):
+            yield from _leaves(
+                search, int(chance.integers(1 << 62)), depth + 1, child, weights, tokens
+            )
+
+
+def _likely_groups(search: Search, rows: np.ndarray, tokens: np.ndarray) -> list[np.ndarray]:
+    """Compare all pairs of a small node by their tokens, and group what those connect."""
+    likely = (tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8) >= search.min_agreement
+    return _sharing(rows, first_connected(likely)) if np.count_nonzero(likely) > len(rows) else []
+
+
+def _sharing(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """The groups of two rows or more that have the same key, each in its given order."""
+    order = np.argsort(keys, kind="stable")
+    firsts, lasts = runs(np.diff(keys[order]) == 0)
+    return [rows[order[first : last + 1]] for first, last in zip(firsts, lasts, strict=True)]

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -53,8 +52,8 @@ def test_the_groups_equal_those_of_all_pairs(spark, any_corpus):
     assert found == Counter((*row, row[0] == row[2]) for row in expected)
 
 
-@pytest.mark.parametrize("sets_per_tile", [256, 12])
-def test_crowds_chains_and_pairs_at_the_threshold(documents, sets_per_tile):
+@pytest.mark.parametrize("node_sizes", [{}, {"leaf_weight": 8, "task_weight": 40}])
+def test_crowds_chains_and_pairs_at_the_threshold(documents, node_sizes):
     chance = random.Random(3)
     tight, loose, chain = (prose(seed, 150).split() for seed in range(3))
     texts = [edited(tight, chance.choice([1, 1, 1, 4]), chance) for _ in range(120)]
@@ -65,7 +64,7 @@ def test_crowds_chains_and_pairs_at_the_threshold(documents, sets_per_tile):
         words = [f"w{pair}.{place}" for place in range(102)]
         texts += [words, words[: 87 - pair % 2]]
     docs = [(chance.getrandbits(40), " ".join(words)) for words in texts]
-    groups = similar_groups(documents(docs), jobs.CLOSE_COPIES, sets_per_tile=sets_per_tile)
+    groups = similar_groups(documents(docs), jobs.CLOSE_COPIES, **node_sizes)
     assert bag(groups) == Counter(all_pairs_groups(docs, 3, 85))
 
 
