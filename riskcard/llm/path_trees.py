@@ -165,13 +165,16 @@ def _agreement() -> Column:
 
 
 def _gather(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each node as one row. Most hold a single set, and are dropped before tokens are fetched."""
+    """Each node as one row. Most hold a single set, and are dropped before tokens are fetched.
+
+    One byte of each token will do within a task: chance agreement adds comparisons, and loses none.
+    """
     nodes = members.groupBy("node", "depth").agg(F.collect_list("set_id").alias("ids"))
-    shared = nodes.where(F.size("ids") > 1).select(
-        "node", "depth", F.explode("ids").alias("set_id")
-    )
+    shared = nodes.where(F.size("ids") > 1).withColumn("set_id", F.explode("ids"))
+    short = F.transform("tokens", lambda token: (token.bitwiseAND(255) - 128).cast("tinyint"))
     in_order = F.sort_array(F.collect_list(F.struct("set_id", "weight", "tokens")))
-    return shared.join(sets, "set_id").groupBy("node", "depth").agg(in_order.alias("members"))
+    fetched = shared.join(sets.withColumn("tokens", short), "set_id")
+    return fetched.groupBy("node", "depth").agg(in_order.alias("members"))
 
 
 def _finish(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
