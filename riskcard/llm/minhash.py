@@ -111,12 +111,12 @@ def _link(
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     search = Search(similarity.min_percent / 100, similarity.recall, **node_sizes)
-    likely, dense = grow_forest(sets, search)
-    tiles = checkpoint(likely.toDF("tile", "set_id").withColumn("hub", F.lit(None).cast("long")))
-    if dense is None:
+    tiles, regions = grow_forest(sets, search)
+    tiles = checkpoint(tiles.withColumn("hub", F.lit(None).cast("long")))
+    if regions is None:
         links = _confirm(tiles, _fetch(texts, sets, tiles), similarity)
     else:
-        regions = _regions(dense)
+        regions = checkpoint(regions)
         regions = regions.join(_count_blocks(regions, search.leaf_weight, "n_blocks"), "hub")
         tiles = tiles.unionByName(_hub_tiles(regions))
         fetched = checkpoint(_fetch(texts, sets, tiles))
@@ -128,19 +128,6 @@ def _link(
     return sketches, checkpoint(sets.join(roots, "set_id", "left").select("digest", "key", root))
 
 
-def _regions(dense: DataFrame) -> DataFrame:
-    """Unite the dense nodes that have the same ``hub``: their set that lies in most such nodes.
-
-    Every tree has some nodes for the same crowd of sets, which need be compared only once.
-    """
-    sets = dense.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
-    ranked = sets.select(
-        F.explode("nodes").alias("node"), F.struct(F.size("nodes"), "set_id").alias("set")
-    )
-    hubs = ranked.groupBy("node").agg(F.max("set")["set_id"].alias("hub"))
-    return checkpoint(dense.join(broadcast_if_small(hubs), "node").drop("node").distinct())
-
-
 def _count_blocks(regions: DataFrame, block_weight: int, into: str) -> DataFrame:
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias(into)
     return broadcast_if_small(regions.groupBy("hub").agg(n_blocks))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import MAX_BROADCAST_ROWS, checkpoint
+from riskcard.cluster import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from riskcard.llm.row_streams import map_batches
 from riskcard.llm.texts import offsets, runs
 
@@ -75,23 +75,29 @@ class Search:
 
 
 def grow_forest(sets: DataFrame, search: Search) -> tuple[DataFrame, DataFrame | None]:
-    """The distinct groups of likely partners, and any dense nodes, as ``node`` and ``set_id``.
+    """From ``set_id``, ``weight`` and ``tokens``, the groups of likely partners and any regions.
 
-    ``sets`` has ``set_id``, ``weight`` and ``tokens``, and the dense nodes keep the weight.
-    Independent trees are added until their depths promise the search's recall.
+    A group is a ``tile`` of sets. A region is the union of the dense nodes that have the same most
+    central set, its ``hub``: every tree has some for the same crowd, which need be compared only
+    once. Independent trees are added until their depths promise the search's recall.
     """
-    depths, endings, dense = [], [], []
+    depths, groups, regions = [], [], []
     while n_trees := search.trees_to_add(depths):
         roots = F.sequence(F.lit(len(depths)), F.lit(len(depths) + n_trees - 1).cast("long"))
         fitting, huge, top_depth = _grow_tops(sets.withColumn("parents", roots), search)
-        fields = "depth int, dense boolean, members array<struct<set_id: long, weight: long>>"
+        fields = "depth int, hub long, members array<struct<set_id: long, weight: long>>"
         grown = checkpoint(map_batches(_gather(fitting, sets), partial(_finish, search), fields))
-        depth, any_dense = grown.agg(F.max("depth"), F.bool_or("dense")).first()
+        depth, n_dense = grown.agg(F.max("depth"), F.count("hub")).first()
         depths += [max(top_depth, depth or 0)] * n_trees
-        endings.append(grown.where("NOT dense").select("members"))
-        dense += huge + [_as_nodes(grown.where("dense"))] * bool(any_dense)
-    likely = _as_nodes(reduce(DataFrame.union, endings).distinct()).drop("weight")
-    return likely, reduce(DataFrame.union, dense) if dense else None
+        groups.append(grown.where(F.isnull("hub")).select("members"))
+        if n_dense:
+            by_hub = grown.where(F.isnotnull("hub")).groupBy("hub")
+            regions.append(by_hub.applyInArrow(_unite, "set_id long, weight long, hub long"))
+        if huge:
+            regions.append(_with_hubs(reduce(DataFrame.union, huge)))
+    distinct = reduce(DataFrame.union, groups).distinct()
+    tiles = distinct.select(F.xxhash64("members").alias("tile"), F.inline("members")).drop("weight")
+    return tiles, reduce(DataFrame.union, regions).distinct() if regions else None
 
 
 def first_connected(linked: np.ndarray) -> np.ndarray:
@@ -103,8 +109,19 @@ def first_connected(linked: np.ndarray) -> np.ndarray:
     return firsts
 
 
-def _as_nodes(groups: DataFrame) -> DataFrame:
-    return groups.select(F.xxhash64("members").alias("node"), F.inline("members"))
+def _unite(nodes: pa.Table) -> pa.Table:
+    """One hub's nodes each fit a task, and are no more than the paths of that one set."""
+    members = pa.Table.from_struct_array(nodes["members"].combine_chunks().flatten())
+    distinct = members.group_by(members.column_names).aggregate([])
+    return distinct.append_column("hub", pa.repeat(nodes["hub"][0], len(distinct)))
+
+
+def _with_hubs(huge: DataFrame) -> DataFrame:
+    """The hub of a node that fits no task is its set that lies in most such nodes."""
+    sets = huge.groupBy("set_id").agg(F.collect_set("node").alias("nodes"))
+    central = F.max(F.struct(F.size("nodes"), "set_id"))["set_id"].alias("hub")
+    hubs = sets.withColumn("node", F.explode("nodes")).groupBy("node").agg(central)
+    return huge.join(broadcast_if_small(hubs), "node").drop("node")
 
 
 def _grow_tops(frontier: DataFrame, search: Search) -> tuple[DataFrame, list[DataFrame], int]:
@@ -190,8 +207,15 @@ def _finish(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple
                 deepest = max(deepest, depth)
                 for group in [rows] if dense else _likely_groups(search, rows, tokens[rows]):
                     members = list(zip(ids[group].tolist(), weights[group].tolist(), strict=True))
-                    yield depth, dense or len(group) > MAX_PARTNERS, members
-    yield deepest, False, []
+                    has_hub = dense or len(group) > MAX_PARTNERS
+                    yield depth, ids[group[_medoid(tokens[group])]] if has_hub else None, members
+    yield deepest, None, []
+
+
+def _medoid(tokens: np.ndarray) -> int:
+    """The first of the rows that agree most with all the others."""
+    cells = tokens.view(np.uint8) + 256 * np.arange(N_TOKENS)
+    return np.bincount(cells.ravel())[cells].sum(axis=1).argmax()
 
 
 def _leaves(
