@@ -52,3 +52,15 @@ def test_a_month_is_replaced_alone_and_its_summary_stays_small(spark, tmp_path):
         month(1, 300_000).union(month(2, 70)).toPandas().x,
     )
     assert store.profile(first=date(2024, 2, 1)).first().non_null_count == 75
+
+
+def test_a_refresh_rereads_only_the_recent_months(spark, tiny, tmp_path):
+    changed = "SELECT * REPLACE (99::DOUBLE AS age) FROM borrowers"
+    later, out = derive_tables(tiny, tmp_path / "tables", borrowers=changed), tmp_path / "out"
+    profiling.profile_from_summaries(spark, tiny, out)
+    refreshed = profiling.profile_from_summaries(spark, later, out, since=date(2022, 11, 20))
+    ages = refreshed.where("span = 'month' AND feature = 'age'").collect()
+    reread = {row.month_start for row in ages if row.mean == 99}
+    assert reread == {date(2022, 11, 1), date(2022, 12, 1)}
+    n_borrowers = len(brute_force.table(tiny, "FROM borrowers"))
+    assert sum(row.non_null_count + row.missing_count for row in ages) == n_borrowers
