@@ -14,6 +14,7 @@ from riskcard.llm.texts import (
     Texts,
     byte_class,
     covered,
+    offsets,
     owners,
     with_text_fields,
 )
@@ -51,6 +52,7 @@ _CHARACTER_CLASSES = {
     "n_symbols": byte_class(rb"[#*$%&|<>]"),
 }
 _LETTER = byte_class(rb"[A-Za-z\x80-\xFF]")
+_ASCII_LETTER, _ASCII_CAPITAL = byte_class(rb"[A-Za-z]"), byte_class(rb"[A-Z]")
 
 
 def measure_texts(
@@ -88,7 +90,7 @@ def _measure(listed_forms: list[bytes], texts: Texts) -> dict:
     forms = pc.index_in(_bare(numbered.dictionary), pa.array(listed_forms, pa.binary()))
     kinds = (forms.fill_null(-1).to_numpy() // 2)[numbers]
     listed_in, _ = np.unique([rows[kinds >= 0], kinds[kinds >= 0]], axis=1)
-    n_letters, n_upper = (words.count(own[numbers]) for own in _count_letters(numbered.dictionary))
+    n_letters, n_upper = _count_letters(texts)
     line_counts = np.array([_count_lines(text) for text in texts.each]).T
     return {
         "n_words": words.count(),
@@ -106,19 +108,22 @@ def _measure(listed_forms: list[bytes], texts: Texts) -> dict:
     } | {name: texts.count(kind) for name, kind in _CHARACTER_CLASSES.items()}
 
 
-def _count_letters(words: pa.Array) -> list[np.ndarray]:
-    """How many letters each word has, and how many of them are capitals."""
-    text = b" ".join([*words.to_pylist(), b""]).decode(errors="replace")
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    numbered = pa.array(points).dictionary_encode()
-    characters = list(map(chr, numbered.dictionary.to_pylist()))
-    ends = np.flatnonzero(points == ord(" "))
-    is_letter, is_upper = (
-        np.fromiter(map(own, characters), bool) for own in (str.isalpha, str.isupper)
-    )
+def _count_letters(texts: Texts) -> list[np.ndarray]:
+    """How many letters each text has, and how many of them are capitals.
+
+    ASCII is counted by bytes, and every other distinct character of a block is decoded once.
+    """
+    starts = np.flatnonzero(texts.data >= 0xC0)
+    spelt = texts.data.take(starts[:, None] + np.arange(4), mode="clip")
+    spelt[:, 2:] *= spelt[:, :1] >= [0xE0, 0xF0]
+    numbered = pa.array(spelt.view("<u4").ravel()).dictionary_encode()
+    characters = [own.decode(errors="ignore") for own in numbered.dictionary.to_numpy().view("S4")]
+    is_letter = np.fromiter(map(str.isalpha, characters), bool)
+    is_capital = is_letter & np.fromiter(map(str.isupper, characters), bool)
+    bounds, numbers = np.searchsorted(starts, texts.bounds), numbered.indices.to_numpy()
     return [
-        np.diff(np.cumsum(flags[numbered.indices.to_numpy()])[ends], prepend=0)
-        for flags in (is_letter, is_letter & is_upper)
+        texts.count(in_ascii) + np.diff(offsets(flags[numbers])[bounds])
+        for in_ascii, flags in [(_ASCII_LETTER, is_letter), (_ASCII_CAPITAL, is_capital)]
     ]
 
 
