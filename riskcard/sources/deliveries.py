@@ -17,6 +17,7 @@ from riskcard.cluster import collect_bounded
 from riskcard.errors import InvalidInputError
 from riskcard.functions.numbers import NUMBER
 from riskcard.sources import arff
+from riskcard.sources.csv_records import join_lines, leaves_quote_open
 from riskcard.sources.folder import Folder
 from riskcard.sources.text_files import unescape
 
@@ -31,7 +32,7 @@ SPELLINGS = {
 }
 # A code such as 007, or a whole number that is too long for a double, would not survive as one.
 _LEADING_ZERO, _LONG_WHOLE = r"\A *[+-]?0\d", r"\A *[+-]?\d{16,} *\z"
-_CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -78,24 +79,22 @@ def read_csv(
 ) -> Iterator[Layout]:
     """The folder's CSV deliveries, parsed once into ``scratch``, and typed by all their values.
 
-    Quoted text may span lines. Only a file in which it does is read by a single task. An empty
-    field is null, but a quoted one is empty text. The ``text_columns`` stay text even if all their
-    values look like something else.
+    Quoted text may span lines, and a large file is split over tasks all the same. An empty field
+    is null, but a quoted one is empty text. The ``text_columns`` stay text even if all their values
+    look like something else.
     """
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    findings = F.struct(F.min_by("value", "place"), F.bool_or(leaves_quote_open))
-    headers = _lines(source, "*.csv").groupBy("file").agg(findings.alias("header"))
+    findings = F.struct(F.min_by("value", "place"), F.bool_or(leaves_quote_open(F.col("value"))))
+    headers = _lines(source, source.glob_of("*.csv")).groupBy("file").agg(findings.alias("header"))
 
     for number, ((header, spans_lines), files) in enumerate(_by_header(headers)):
-        # The reader takes empty text for null unless null has a mark of its own, so it gets one.
-        options = _CSV_OPTIONS | {"multiLine": spans_lines, "nullValue": uuid.uuid4().hex}
-        options |= {} if header.endswith("\r") else {"lineSep": "\n"}
         paths, names = _literal_paths(source, files), _column_names(header, files[0])
-        fields = [f"_{place}" for place in range(len(names))]
-        schema = ", ".join(f"{name} string" for name in [*fields, "record"])
-        parsed = source.spark.read.csv(paths, schema, columnNameOfCorruptRecord="record", **options)
+        fields, has_returns = [f"_{place}" for place in range(len(names))], header.endswith("\r")
+        if spans_lines:
+            parsed = _parse_joined(_lines(source, paths), fields, has_returns, scratch / f"{number}")
+        else:
+            parsed = _parse_by_line(source, paths, fields, has_returns)
         texts = F.when(F.isnull("record"), F.array(*fields)).alias("texts")
-        records = scratch.create_table(f"csv-{number}", parsed.select(_file(), texts, "record"))
+        records = scratch.create_table(f"csv-{number}", parsed.select("file", texts, "record"))
 
         kinds = zip(names, _inferred_kinds(records, len(names)), strict=True)
         attributes = [
@@ -113,7 +112,7 @@ def read_arff(source: Folder, scratch: Folder) -> Iterator[Layout]:
     entry = F.when(arff.is_declaration(line), F.struct("place", "value"))
     declared = F.filter("entries", lambda found: found["place"] < F.col("data_from"))["value"]
     headers = (
-        _lines(source, "*.arff")
+        _lines(source, source.glob_of("*.arff"))
         .groupBy(
             "file", F.when(arff.is_declaration(line) | arff.is_data_mark(line), line).alias("value")
         )
@@ -188,13 +187,49 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _lines(source: Folder, pattern: str) -> DataFrame:
-    """Every line with its ``file`` and a ``place`` that rises through the file."""
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id()
+def _lines(source: Folder, paths: str | list[str]) -> DataFrame:
+    """Every line with its ``file``, its split, and a ``place`` that rises through the file."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    place = F.struct(split_start, F.monotonically_increasing_id())
+    lines = source.spark.read.text(paths, lineSep="\n")
+    return lines.select(_file(), split_start, place.alias("place"), "value")
+
+
+def _csv_format(fields: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """The schema and options that give the fields as text, or else the malformed ``record``."""
+    schema = ", ".join(f"{name} string" for name in [*fields, "record"])
+    # The parser takes empty text for null unless null has a mark of its own, so it gets one.
+    return schema, _QUOTING | {"columnNameOfCorruptRecord": "record", "nullValue": uuid.uuid4().hex}
+
+
+def _parse_by_line(
+    source: Folder, paths: list[str], fields: Sequence[str], has_returns: bool
+) -> DataFrame:
+    """The records of files that have one on each line."""
+    schema, options = _csv_format(fields)
+    options |= {} if has_returns else {"lineSep": "\n"}
+    return source.spark.read.csv(paths, schema, header=True, **options).select(_file(), "*")
+
+
+def _parse_joined(
+    lines: DataFrame, fields: Sequence[str], has_returns: bool, scratch: Folder
+) -> DataFrame:
+    """The records of files in which some span lines."""
+    if has_returns:
+        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    schema, options = _csv_format(fields)
+    record, whole, parsed = F.col("record"), F.col("whole"), F.col("parsed")
+    is_header_or_blank = whole & ((F.col("start") == 0) | record.rlike(r"\A[\x00-\x20]*\z"))
+    return (
+        join_lines(lines, scratch)
+        .where(~is_header_or_blank)
+        .withColumn("parsed", F.from_csv(record, schema, options | {"multiLine": "true"}))
+        .select(
+            "file",
+            *[parsed[name].alias(name) for name in fields],
+            F.when(whole, parsed["record"]).otherwise(record).alias("record"),
+        )
     )
-    lines = source.spark.read.text(source.glob_of(pattern), lineSep="\n")
-    return lines.select(_file(), place.alias("place"), "value")
 
 
 def _by_header(headers: DataFrame) -> list[tuple]:

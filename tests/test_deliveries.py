@@ -127,6 +127,25 @@ def test_a_large_csv_file_with_one_line_per_record_is_split_over_tasks(spark, tm
     assert len(rows.inputFiles()) > 3
 
 
+def test_a_large_csv_file_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
+    texts = ["plain", "two\nlines", '\n\n"\n', '1,looks\n2,"like"\n3,records', "\uffff\r\n", ""]
+    expected = {number: texts[number % 6] for number in range(6000)} | {3000: "7,x\n" * 30_000}
+    fields = {number: text.replace('"', '""') for number, text in expected.items()}
+    lines = "".join(f'{number},"{field}"\n' for number, field in fields.items())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        loaded = load(spark, tmp_path, a_csv="id,text\n" + lines)["csv"]
+    assert sorted(loaded.rows.collect()) == sorted(expected.items())
+    assert loaded.quarantine.isEmpty() and len(loaded.rows.inputFiles()) > 1
+
+
+def test_a_stray_quote_is_a_character_and_an_unclosed_one_is_quarantined(spark, tmp_path):
+    text = 'id,text\n1,5" disk\n\n2,"a\nb"\n3,"c\nd",extra\n4,"never closed\n5,lost\n'
+    loaded = load(spark, tmp_path, a_csv=text)["csv"]
+    assert sorted(loaded.rows.collect()) == [(1, '5" disk'), (2, "a\nb")]
+    rejected = sorted(row.record for row in loaded.quarantine.collect())
+    assert rejected == ['3,"c\nd",extra', '4,"never closed\n5,lost']
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table, landing = local_frame(spark, [], "id long, x string"), Folder(spark, str(tmp_path))
     write_csv(table, landing / "none.csv")
