@@ -5,11 +5,12 @@ whether it stands within quotes. But there are only two cases. So every split is
 a table with one row per split settles which one holds, and the lines of a record then meet.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskcard.cluster import broadcast_if_small
-from riskcard.sources.folder import Folder
+from riskcard.cluster import broadcast_if_small, checkpoint
 
 # A quote that is never closed would make one record of the rest of its file. So a record is cut
 # where a line starts this far into it, and at every multiple.
@@ -22,24 +23,46 @@ _ENDS_IN_TEXT = rf'\A(?:(?:{_OPEN_TEXT}"|(?!"))[^,]*+,)*+{_OPEN_TEXT}\z'
 _OUTSIDE, _WITHIN = _CASES = (0, 1)
 _SPLIT = ["file", "split_start"]
 
+# Keeps a table where it outlives any executor, and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
+
+def file_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line's ``value``, ``file``, ``split_start``, and a ``place`` that rises in the file."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    place = F.struct(split_start, F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(paths, lineSep="\n")
+    return lines.select(F.col("_metadata.file_path").alias("file"), split_start, place, "value")
+
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that starts a record ends within quoted text."""
     return line.contains('"') & line.rlike(_ENDS_IN_TEXT)
 
 
-def join_lines(lines: DataFrame, scratch: Folder) -> DataFrame:
-    """Each ``record`` with its ``file`` and the offset of its ``start``, the first being at 0.
+def parse_records(
+    lines: DataFrame, schema: str, options: Mapping[str, str], store: Store = checkpoint
+) -> DataFrame:
+    """``join_lines`` without headers and blank lines, each record also ``parsed`` into a struct."""
+    record = F.col("record")
+    is_header_or_blank = (F.col("start") == 0) | record.rlike(r"\A[\x00-\x20]*\z")
+    parsed = F.from_csv(record, schema, {**options, "multiLine": "true"})
+    records = join_lines(lines, store).where(~(F.col("whole") & is_header_or_blank))
+    return records.withColumn("parsed", parsed)
+
+
+def join_lines(lines: DataFrame, store: Store = checkpoint) -> DataFrame:
+    """From ``file_lines``, each ``record`` with its ``file`` and the offset of its ``start``.
 
-    ``lines`` has each line's ``value``, ``file``, ``split_start`` and a ``place`` that rises through
-    the split. A record is ``whole`` unless its quote is never closed or it is far too long; then it
-    comes in pieces, so no line is lost. The result lasts as long as ``scratch`` does.
+    A record is ``whole`` unless its quote is never closed or it is far too long; then it comes in
+    pieces, so no line is lost. If a file's first line ends in a carriage return, that counts as a
+    part of each line break.
     """
-    read = scratch.create_table("lines", _under_both_cases(lines))
-    case, size = F.col("case"), _size(F.col("value"))
+    read, line = store(_under_both_cases(lines)), F.col("value")
+    case, size = F.col("case"), _size(line)
     placed = read.join(broadcast_if_small(_split_openings(read)), _SPLIT).select(
         "file",
-        "value",
+        F.when(F.col("returns"), F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("value"),
         (F.col("base") + F.col("end") - size).alias("offset"),
         F.coalesce(F.col("base") + F.col("last_closed")[case], "open_since").alias("start"),
         (~F.col("ends_within")[case]).alias("closes"),
@@ -85,10 +108,11 @@ def _under_both_cases(lines: DataFrame) -> DataFrame:
 
 
 def _split_openings(lines: DataFrame) -> DataFrame:
-    """The ``case`` in which each split starts, its offset, and that of the record then open."""
+    """How each split starts: its case, its offset, that of the open record, and its line break."""
     order = Window.partitionBy("file").orderBy("split_start")
     splits = lines.groupBy(*_SPLIT).agg(
         F.max("end").alias("size"),
+        F.min_by(F.col("value").endswith("\r"), "end").alias("returns"),
         F.max_by("ends_within", "end").alias("ends_within"),
         F.array(*map(_closed_at, _CASES)).alias("last_closed"),
     )
@@ -98,7 +122,8 @@ def _split_openings(lines: DataFrame) -> DataFrame:
         .withColumn("case", F.lag(F.col("ends_within")[_OUTSIDE], 1, False).over(order).cast("int"))
         .withColumn("base", F.sum("size").over(order) - F.col("size"))
         .withColumn("open_since", F.coalesce(F.max(last_closed).over(_earlier(order)), F.lit(0)))
-        .select(*_SPLIT, "case", "base", "open_since")
+        .withColumn("returns", F.first("returns").over(order))
+        .select(*_SPLIT, "case", "base", "open_since", "returns")
     )
 
 

@@ -8,8 +8,9 @@ import csv
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
@@ -17,7 +18,7 @@ from riskcard.cluster import collect_bounded
 from riskcard.errors import InvalidInputError
 from riskcard.functions.numbers import NUMBER
 from riskcard.sources import arff
-from riskcard.sources.csv_records import join_lines, leaves_quote_open
+from riskcard.sources.csv_records import file_lines, leaves_quote_open, parse_records
 from riskcard.sources.folder import Folder
 from riskcard.sources.text_files import unescape
 
@@ -84,15 +85,16 @@ def read_csv(
     look like something else.
     """
     findings = F.struct(F.min_by("value", "place"), F.bool_or(leaves_quote_open(F.col("value"))))
-    headers = _lines(source, source.glob_of("*.csv")).groupBy("file").agg(findings.alias("header"))
+    lines = file_lines(source.spark, source.glob_of("*.csv"))
+    headers = lines.groupBy("file").agg(findings.alias("header"))
 
     for number, ((header, spans_lines), files) in enumerate(_by_header(headers)):
         paths, names = _literal_paths(source, files), _column_names(header, files[0])
-        fields, has_returns = [f"_{place}" for place in range(len(names))], header.endswith("\r")
+        fields = [f"_{place}" for place in range(len(names))]
         if spans_lines:
-            parsed = _parse_joined(_lines(source, paths), fields, has_returns, scratch / f"{number}")
+            parsed = _parse_joined(paths, fields, scratch / f"lines-{number}")
         else:
-            parsed = _parse_by_line(source, paths, fields, has_returns)
+            parsed = _parse_by_line(source.spark, paths, fields, header.endswith("\r"))
         texts = F.when(F.isnull("record"), F.array(*fields)).alias("texts")
         records = scratch.create_table(f"csv-{number}", parsed.select("file", texts, "record"))
 
@@ -112,7 +114,7 @@ def read_arff(source: Folder, scratch: Folder) -> Iterator[Layout]:
     entry = F.when(arff.is_declaration(line), F.struct("place", "value"))
     declared = F.filter("entries", lambda found: found["place"] < F.col("data_from"))["value"]
     headers = (
-        _lines(source, source.glob_of("*.arff"))
+        file_lines(source.spark, source.glob_of("*.arff"))
         .groupBy(
             "file", F.when(arff.is_declaration(line) | arff.is_data_mark(line), line).alias("value")
         )
@@ -187,14 +189,6 @@ def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 
 
-def _lines(source: Folder, paths: str | list[str]) -> DataFrame:
-    """Every line with its ``file``, its split, and a ``place`` that rises through the file."""
-    split_start = F.col("_metadata.file_block_start").alias("split_start")
-    place = F.struct(split_start, F.monotonically_increasing_id())
-    lines = source.spark.read.text(paths, lineSep="\n")
-    return lines.select(_file(), split_start, place.alias("place"), "value")
-
-
 def _csv_format(fields: Sequence[str]) -> tuple[str, dict[str, str]]:
     """The schema and options that give the fields as text, or else the malformed ``record``."""
     schema = ", ".join(f"{name} string" for name in [*fields, "record"])
@@ -203,32 +197,21 @@ def _csv_format(fields: Sequence[str]) -> tuple[str, dict[str, str]]:
 
 
 def _parse_by_line(
-    source: Folder, paths: list[str], fields: Sequence[str], has_returns: bool
+    spark: SparkSession, paths: list[str], fields: Sequence[str], has_returns: bool
 ) -> DataFrame:
     """The records of files that have one on each line."""
     schema, options = _csv_format(fields)
     options |= {} if has_returns else {"lineSep": "\n"}
-    return source.spark.read.csv(paths, schema, header=True, **options).select(_file(), "*")
+    return spark.read.csv(paths, schema, header=True, **options).select(_file(), "*")
 
 
-def _parse_joined(
-    lines: DataFrame, fields: Sequence[str], has_returns: bool, scratch: Folder
-) -> DataFrame:
+def _parse_joined(paths: list[str], fields: Sequence[str], scratch: Folder) -> DataFrame:
     """The records of files in which some span lines."""
-    if has_returns:
-        lines = lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
-    schema, options = _csv_format(fields)
-    record, whole, parsed = F.col("record"), F.col("whole"), F.col("parsed")
-    is_header_or_blank = whole & ((F.col("start") == 0) | record.rlike(r"\A[\x00-\x20]*\z"))
-    return (
-        join_lines(lines, scratch)
-        .where(~is_header_or_blank)
-        .withColumn("parsed", F.from_csv(record, schema, options | {"multiLine": "true"}))
-        .select(
-            "file",
-            *[parsed[name].alias(name) for name in fields],
-            F.when(whole, parsed["record"]).otherwise(record).alias("record"),
-        )
+    lines, parsed = file_lines(scratch.spark, paths), F.col("parsed")
+    records = parse_records(lines, *_csv_format(fields), partial(scratch.create_table, "read"))
+    malformed = F.when(F.col("whole"), parsed["record"]).otherwise(F.col("record"))
+    return records.withColumn("parsed", parsed.withField("record", malformed)).select(
+        "file", "parsed.*"
     )
 
 

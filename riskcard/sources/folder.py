@@ -10,11 +10,13 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from riskcard.cluster import checkpoint, scratch_path
 from riskcard.errors import InvalidInputError, MissingInputError
 from riskcard.operators.frames import local_frame
+from riskcard.sources.csv_records import file_lines, parse_records
 
 _CSV_OPTIONS = {
     "header": True,
@@ -117,12 +119,14 @@ class Folder:
         """A well-formed CSV table, without unnamed row-number columns.
 
         Columns are text unless ``types`` declares them, in any order, so no pass is spent on
-        inference. Empty fields and ``NA`` are null. A large file is split over tasks, unless
-        ``multi_line`` allows quoted text to span lines.
+        inference. Empty fields and ``NA`` are null. A large file is split over tasks. That
+        costs a stored copy of its lines if ``multi_line`` allows quoted text to span them.
         """
         self.require(name, what="table")
         options = {"multiLine": multi_line, "nullValue": "NA", **_CSV_OPTIONS}
         rows = self.spark.read.csv(self.source_of(name), **options)
+        if multi_line:
+            rows = _read_in_splits(self.spark, self.source_of(name), rows.columns, options)
         rows = rows.drop(*filter(_UNNAMED.match, rows.columns))
         declared = StructType.fromDDL(types) if types else []
         return rows.withColumns(
@@ -225,6 +229,16 @@ class Folder:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def _read_in_splits(spark: SparkSession, path: str, names: list[str], options: dict) -> DataFrame:
+    """A CSV table whose records span lines, as text. A quote that is never closed fails it."""
+    schema = ", ".join(f"_{place} string" for place in range(len(names)))
+    records = parse_records(file_lines(spark, path), schema, options)
+    fault = F.format_string("The record at byte %d of %s leaves a quote open", "start", "file")
+    parsed = F.when(F.col("whole"), F.col("parsed")).otherwise(F.raise_error(fault))
+    # No filter is pushed through a generator, so a record is parsed once, whatever follows.
+    return records.select(F.inline(F.array(parsed))).toDF(*names)
+
+
 def _typed(text: Column, kind: DataType) -> Column:
     """Text as a value. A whole number may be written like ``1.0``, as pandas does beside nulls."""
     return (text.cast("decimal(20, 0)") if isinstance(kind, IntegralType) else text).cast(kind)

@@ -4,13 +4,17 @@ import csv
 import random
 from itertools import pairwise
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from riskcard import Folder
 from riskcard.operators.frames import local_frame
 from riskcard.sources import csv_records
 from riskcard.sources.csv_records import join_lines
+from tests.support import assert_same_rows, settings
 
 
-def joined(spark, tmp_path, files: dict[str, list[str]], lines_per_split: dict[str, int]) -> dict:
+def joined(spark, files: dict[str, list[str]], lines_per_split: dict[str, int]) -> dict:
     rows = [
         (file, place // lines_per_split[file], place, line)
         for file, lines in files.items()
@@ -19,7 +23,7 @@ def joined(spark, tmp_path, files: dict[str, list[str]], lines_per_split: dict[s
     random.Random(0).shuffle(rows)
     lines = local_frame(spark, rows, "file string, split_start long, place long, value string")
     found = {file: [] for file in files}
-    for row in sorted(join_lines(lines, Folder(spark, str(tmp_path))).collect()):
+    for row in sorted(join_lines(lines).collect()):
         found[row.file].append((row.record, row.whole))
     return found
 
@@ -31,9 +35,7 @@ def read_in_sequence(lines: list[str]) -> list[tuple[str, bool]]:
     return [("\n".join(lines[a:b]), b <= len(lines)) for a, b in pairwise(ends) if a < len(lines)]
 
 
-def test_any_mix_of_quotes_commas_and_breaks_gives_the_same_records_however_it_is_split(
-    spark, tmp_path
-):
+def test_any_mix_of_quotes_commas_and_breaks_gives_the_same_records_however_it_is_split(spark):
     draw = random.Random(1)
     files = {
         str(number): "".join(draw.choices('",\né', [1 + number % 5, 3, 3, 2], k=150)).split("\n")
@@ -41,20 +43,38 @@ def test_any_mix_of_quotes_commas_and_breaks_gives_the_same_records_however_it_i
     }
     sizes = {file: draw.choice([1, 2, 3, 7, 1000]) for file in files}
     expected = {file: read_in_sequence(lines) for file, lines in files.items()}
-    assert joined(spark, tmp_path, files, sizes) == expected
+    assert joined(spark, files, sizes) == expected
     assert {records[-1][1] for records in expected.values()} == {True, False}
 
 
-def test_a_runaway_record_comes_in_bounded_pieces_and_loses_no_line(spark, tmp_path, monkeypatch):
+def test_a_runaway_record_comes_in_bounded_pieces_and_loses_no_line(spark, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
     runaway = ['1,"open', *(f"{number},x" for number in range(1000, 2000)), 'closed"']
     files = dict.fromkeys(["fine", "coarse"], ["id,text", *runaway, "2,after"])
-    found = joined(spark, tmp_path, files, {"fine": 3, "coarse": 400})
+    found = joined(spark, files, {"fine": 3, "coarse": 400})
     assert found["fine"] == found["coarse"]
     pieces = [record for record, whole in found["fine"] if not whole]
     assert sorted("\n".join(pieces).split("\n")) == sorted(runaway) and max(map(len, pieces)) < 110
     assert [record for record, whole in found["fine"] if whole] == ["id,text", "2,after"]
 
 
-def test_no_lines_give_no_records(spark, tmp_path):
-    assert joined(spark, tmp_path, {"empty": []}, {}) == {"empty": []}
+def test_no_lines_give_no_records(spark):
+    assert joined(spark, {"empty": []}, {}) == {"empty": []}
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_table_read_in_splits_equals_the_one_that_a_single_task_reads(spark, tmp_path, line_break):
+    fields = ["", '""', "NA", " padded ", '"a,\n\n""b"""', '"7,x\n8,y"', "é\\"]
+    text = "id,a.note\n" + "".join(f"{number},{fields[number % 7]}\n" for number in range(3000))
+    (tmp_path / "notes.csv").write_bytes(text.replace("\n", line_break).encode())
+    options = {"header": True, "multiLine": True, "escape": '"', "nullValue": "NA"}
+    expected = spark.read.csv(str(tmp_path / "notes.csv"), **options)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        found = Folder(spark, str(tmp_path)).read_csv("notes.csv", multi_line=True)
+    assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_a_table_with_an_unclosed_quote_fails_and_says_where(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"open\n2,fine\n')
+    with pytest.raises(SparkRuntimeException, match="at byte 8 of .*notes.csv leaves a quote open"):
+        Folder(spark, str(tmp_path)).read_csv("notes.csv", multi_line=True).collect()
