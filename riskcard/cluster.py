@@ -126,9 +126,11 @@ def in_long_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(4 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -2,6 +2,7 @@
 
 from riskcard.ml.estimator import ScorecardEstimator, ScorecardModel
 from riskcard.ml.pipeline import RankingEvaluator, ScorecardPipeline, card_of
+from riskcard.ml.search import ConcurrentCrossValidator
 from riskcard.ml.stages import (
     BackwardSelector,
     FeatureCleaner,
@@ -12,6 +13,7 @@ from riskcard.ml.stages import (
 
 __all__ = [
     "BackwardSelector",
+    "ConcurrentCrossValidator",
     "FeatureCleaner",
     "OutlierCapper",
     "PointsScaler",

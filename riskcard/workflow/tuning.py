@@ -10,12 +10,13 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcard.cluster import concurrently
 from riskcard.ml.pipeline import RankingEvaluator, ScorecardPipeline, card_of
+from riskcard.ml.search import ConcurrentCrossValidator
 from riskcard.operators.discrimination import performance
 from riskcard.operators.frames import collect_as_frame, local_frame
 from riskcard.operators.points import points_table
@@ -28,7 +29,7 @@ from riskcard.workflow.policy import STANDARD_POLICY, Policy
 
 N_FOLDS = 5
 WORKFLOW, MODEL = "workflow", "model"
-SETTINGS_AT_ONCE = 4
+FITS_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def cross_validator(
     grid: Mapping[str, Sequence[float]],
     n_folds: int = N_FOLDS,
     policy: Policy = STANDARD_POLICY,
-) -> CrossValidator:
+) -> ConcurrentCrossValidator:
     """An unfitted search over every combination of some Params, such as ``minIv``, by name.
 
     The rows that it is fitted on need a ``fold``, counted from 0.
@@ -62,13 +63,13 @@ def cross_validator(
     builder = ParamGridBuilder()
     for name, values in grid.items():
         builder.addGrid(pipeline.setting(name), list(values))
-    return CrossValidator(
+    return ConcurrentCrossValidator(
         estimator=pipeline,
         estimatorParamMaps=builder.build(),
         evaluator=RankingEvaluator(labelCol=dataset.label),
         numFolds=n_folds,
         foldCol=FOLD,
-        parallelism=SETTINGS_AT_ONCE,
+        parallelism=FITS_AT_ONCE,
         collectSubModels=True,
     )
 
@@ -88,7 +89,7 @@ def tune(
     a points table, and its scores of the test sample.
     """
     cross_validator(dataset, grid, n_folds, policy).save(out.path_of(WORKFLOW))
-    validator = CrossValidator.load(out.path_of(WORKFLOW))
+    validator = ConcurrentCrossValidator.load(out.path_of(WORKFLOW))
     columns = [dataset.key, dataset.label, *dataset.feature_names]
     train = sample(samples, TRAIN).select(columns)
     train = deal_folds(train, dataset.key, dataset.label, n_folds, policy.seed)

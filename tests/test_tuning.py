@@ -1,17 +1,27 @@
 """The staged pipeline: its persistence, its folds and its cross-validation."""
 
+import threading
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from riskcard import BinRules, Folder, Policy, Scaling, ScorecardEstimator, load_bundle
 from riskcard.errors import FitError, InvalidInputError, NoFeatureSurvivedError
-from riskcard.ml import RankingEvaluator, ScorecardPipeline, WoeBinner, card_of
+from riskcard.ml import (
+    ConcurrentCrossValidator,
+    RankingEvaluator,
+    ScorecardPipeline,
+    WoeBinner,
+    card_of,
+)
 from riskcard.operators.frames import local_frame
 from riskcard.operators.splitting import deal_folds
 from riskcard.plans import modelling
@@ -98,6 +108,36 @@ def test_settings_share_the_stages_before_them(spark, tiny, monkeypatch):
     assert len(binned) == 1
 
 
+def test_folds_run_together_and_give_what_they_give_in_turn(spark, monkeypatch):
+    features = array_to_vector(F.array(F.col("id") / 7)).alias("features")
+    rows = spark.range(90, numPartitions=2).select(features, F.expr("id + id % 11 AS label"))
+    line = LinearRegression()
+    search = {
+        "estimator": line,
+        "estimatorParamMaps": [{line.regParam: penalty} for penalty in (50.0, 0.001, 5.0)],
+        "evaluator": RegressionEvaluator(),
+        "numFolds": 3,
+        "parallelism": 3,
+        "seed": 1,
+    }
+    in_turn = CrossValidator(**search).fit(rows)
+
+    meeting, evaluate = threading.Barrier(3, timeout=60), RegressionEvaluator._evaluate
+    first_labels = []
+
+    def evaluate_together(evaluator, held_out):
+        first_labels.append(held_out.first().label)
+        meeting.wait()
+        return evaluate(evaluator, held_out)
+
+    monkeypatch.setattr(RegressionEvaluator, "_evaluate", evaluate_together)
+    together = ConcurrentCrossValidator(**search).fit(rows)
+    assert len(set(first_labels[:3])) == 3
+    assert together.avgMetrics == pytest.approx(in_turn.avgMetrics)
+    assert together.stdMetrics == pytest.approx(in_turn.stdMetrics)
+    assert together.bestModel.getRegParam() == in_turn.bestModel.getRegParam() == 0.001
+
+
 def test_folds_are_even_within_classes_whatever_the_layout(spark):
     rows = spark.range(1003).selectExpr("id", "int(id % 17 = 0) bad")
     dealt, again = (
