@@ -17,12 +17,12 @@ from riskcard.llm.blocklists import learn_blocklist
 from riskcard.llm.chat import audit_examples, format_conversations
 from riskcard.llm.collocations import mine_collocations, top_collocations
 from riskcard.llm.decontamination import find_benchmark_overlap
-from riskcard.llm.language_models import score_texts, train_unigrams
+from riskcard.llm.language_models import score_texts, train_models, unigrams
 from riskcard.llm.license_templates import KEY_PHRASES
 from riskcard.llm.licenses import scan_licenses
 from riskcard.llm.minhash import Similarity, similar_groups
 from riskcard.llm.packing import pack_documents, pieces_of
-from riskcard.llm.ppm import bits_per_byte, train_ppm
+from riskcard.llm.ppm import bits_per_byte, partial_matching
 from riskcard.llm.quality_measures import INSULTS
 from riskcard.llm.resampling import draw, importance_weights
 from riskcard.llm.sentence_spans import remove_repeated_spans
@@ -158,14 +158,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text"
     )
-    training = docs.where(~F.col("held_out"))
-    unigrams = train_unigrams(training)
-    return score_texts(docs, {"words": unigrams, "ppm": train_ppm(training)}).select(
+    words, ppm = train_models(docs.where(~F.col("held_out")), [unigrams(), partial_matching()])
+    return score_texts(docs, {"words": words, "ppm": ppm}).select(
         "doc_id",
         "held_out",
         F.col("words.n_events").alias("n_tokens"),
         F.col("words.n_seen").alias("n_known"),
-        F.lit(unigrams.n_events).cast("long").alias("train_tokens"),
+        F.lit(words.n_events).cast("long").alias("train_tokens"),
         F.col("words.log10").alias("base_score"),
         F.col("ppm.log10").alias("score"),
         bits_per_byte(F.col("ppm")).alias("bits_per_byte"),

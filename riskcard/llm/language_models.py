@@ -8,8 +8,9 @@ may still be in most texts, so the hot keys of that join are salted.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint
+from riskcard.cluster import checkpoint, concurrently
 from riskcard.llm.frames import hot_keys, look_up_evenly, most_frequent, unused_names
 from riskcard.llm.texts import NOT_SPACE, Texts, in_blocks, owners, utf8, with_text_fields
 from riskcard.llm.workers import once_per_worker
@@ -44,40 +45,46 @@ class LanguageModel:
     price_unseen: Callable[[DataFrame], DataFrame]
 
 
-def train_unigrams(docs: DataFrame, text_col: str = "text") -> LanguageModel:
-    """A model of single words with add-one smoothing, as a baseline for stronger models.
+@dataclass(frozen=True)
+class ModelKind:
+    """What a model counts, and how it is made from a table of each ``code`` and its count ``n``."""
+
+    events: Events
+    from_counts: Callable[[DataFrame], LanguageModel]
+
+
+def unigrams() -> ModelKind:
+    """Single words with add-one smoothing, as a baseline for stronger models.
 
     Words are split at white space, have A to Z in lower case, and are told apart by a 64-bit
     hash. The end of a text is one more word, and all unseen words share one further place.
     """
-    counts = count_events(docs, _word_events, text_col)
-    n_events, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unseen = -math.log10(n_events + n_kinds + 1)
-    return LanguageModel(
-        events=_word_events,
-        n_events=n_events,
-        seen=counts.withColumn("log10", F.log10(F.col("n") + 1) + unseen),
-        price_unseen=lambda codes: codes.withColumn("log10", F.lit(unseen)),
-    )
+    return ModelKind(_word_events, _unigram_model)
 
 
-def count_events(docs: DataFrame, events: Events, text_col: str) -> DataFrame:
-    """Each ``code`` in the texts with its count ``n``. A repeated row counts again."""
+def train_unigrams(docs: DataFrame, text_col: str = "text") -> LanguageModel:
+    """``train_models`` for ``unigrams`` alone."""
+    (model,) = train_models(docs, [unigrams()], text_col)
+    return model
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for _, texts in in_blocks(batch.column(0)):
-                pending.append(pd.Series(events(texts)[0]).value_counts(sort=False))
-                if sum(map(len, pending[1:])) > CODES_PER_TASK:
-                    pending = [_added_up(pending)]
-                if len(pending[0]) > CODES_PER_TASK:
-                    yield _as_batch(pending.pop(0))
-        if pending:
-            yield _as_batch(_added_up(pending))
 
-    by_task = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "code long, n long")
-    return checkpoint(by_task.groupBy("code").agg(F.sum("n").alias("n")))
+def train_models(
+    docs: DataFrame, kinds: Sequence[ModelKind], text_col: str = "text"
+) -> list[LanguageModel]:
+    """A model of each kind, all from one scan of the texts.
+
+    They learn from all of every text and prune nothing. A null text is empty, and a repeated row
+    counts again.
+    """
+    count = partial(_count_events, [kind.events for kind in kinds], CODES_PER_TASK)
+    texts = docs.select(utf8(text_col).alias("text"))
+    by_task = texts.mapInArrow(count, "kind long, code long, n long")
+    counts = checkpoint(by_task.groupBy("kind", "code").agg(F.sum("n").alias("n")))
+    builds = [
+        partial(kind.from_counts, counts.where(F.col("kind") == place).drop("kind"))
+        for place, kind in enumerate(kinds)
+    ]
+    return concurrently(docs.sparkSession, *builds)
 
 
 def score_texts(
@@ -120,6 +127,17 @@ def score_texts(
     return scored.drop(row)
 
 
+def _unigram_model(counts: DataFrame) -> LanguageModel:
+    n_events, n_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unseen = -math.log10(n_events + n_kinds + 1)
+    return LanguageModel(
+        events=_word_events,
+        n_events=n_events,
+        seen=counts.withColumn("log10", F.log10(F.col("n") + 1) + unseen),
+        price_unseen=lambda codes: codes.withColumn("log10", F.lit(unseen)),
+    )
+
+
 def _word_events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = texts.lowered().words(NOT_SPACE)
     numbered = words.array().dictionary_encode()
@@ -130,12 +148,29 @@ def _word_events(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return codes[with_ends], words.bounds + np.arange(len(words.bounds))
 
 
+def _count_events(
+    kinds: Sequence[Events], max_codes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Partial counts, which a task adds up for as long as they stay within ``max_codes``."""
+    held = [[] for _ in kinds]
+    for batch in batches:
+        for _, texts in in_blocks(batch.column(0)):
+            for kind, (events, pending) in enumerate(zip(kinds, held, strict=True)):
+                pending.append(pd.Series(events(texts)[0]).value_counts(sort=False))
+                if sum(map(len, pending[1:])) > max_codes:
+                    pending[:] = [_added_up(pending)]
+                if len(pending[0]) > max_codes:
+                    yield _as_batch(kind, pending.pop(0))
+    yield from (_as_batch(kind, _added_up(pending)) for kind, pending in enumerate(held) if pending)
+
+
 def _added_up(counts: list[pd.Series]) -> pd.Series:
     return pd.concat(counts).groupby(level=0, sort=False).sum()
 
 
-def _as_batch(counts: pd.Series) -> pa.RecordBatch:
-    return pa.record_batch({"code": counts.index.to_numpy(), "n": counts.to_numpy()})
+def _as_batch(kind: int, counts: pd.Series) -> pa.RecordBatch:
+    kinds = np.full(len(counts), kind, np.int64)
+    return pa.record_batch({"kind": kinds, "code": counts.index.to_numpy(), "n": counts.to_numpy()})
 
 
 def _frequent_prices(model: LanguageModel, limit: int) -> pd.Series:

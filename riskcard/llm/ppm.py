@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskcard.cluster import checkpoint
 from riskcard.errors import InvalidInputError
 from riskcard.llm.frames import look_up_path
-from riskcard.llm.language_models import LanguageModel, count_events
+from riskcard.llm.language_models import LanguageModel, ModelKind, train_models
 from riskcard.llm.texts import Texts
 
 # A key holds a context and then a symbol, in 9 bits each. The bytes are the symbols 1 to 256, and
@@ -31,16 +31,24 @@ N_SYMBOLS = 257
 MAX_ORDER = 63 // SYMBOL_BITS - 1
 
 
-def train_ppm(docs: DataFrame, order: int = 4, text_col: str = "text") -> LanguageModel:
-    """A model, for ``score_texts``, of each UTF-8 byte given up to ``order`` bytes before it.
+def partial_matching(order: int = 4) -> ModelKind:
+    """Each UTF-8 byte given up to ``order`` bytes before it.
 
-    It learns from all of every text and prunes nothing. A null text is empty, a repeated row counts
-    again, and without any rows all symbols are equally likely.
+    Without any training rows, all symbols are equally likely.
     """
     if not 0 <= order <= MAX_ORDER:
         raise InvalidInputError(f"The order must be from 0 to {MAX_ORDER}")
-    grams = count_events(docs, partial(_byte_events, order), text_col)
-    return ppm_model(checkpoint(build_trie(grams, order)), order)
+
+    def from_counts(grams: DataFrame) -> LanguageModel:
+        return ppm_model(checkpoint(build_trie(grams, order)), order)
+
+    return ModelKind(partial(_byte_events, order), from_counts)
+
+
+def train_ppm(docs: DataFrame, order: int = 4, text_col: str = "text") -> LanguageModel:
+    """``train_models`` for ``partial_matching`` alone."""
+    (model,) = train_models(docs, [partial_matching(order)], text_col)
+    return model
 
 
 def ppm_model(trie: DataFrame, order: int) -> LanguageModel:

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from riskcard.llm import jobs, language_models
-from riskcard.llm.language_models import score_texts, train_unigrams
-from riskcard.llm.ppm import train_ppm
+from riskcard.llm.language_models import score_texts, train_models, train_unigrams, unigrams
+from riskcard.llm.ppm import partial_matching, train_ppm
 from tests.llm.corpus import assert_other_columns_survive, lowered, prose, read_pairs, spaced_words
 
 EDGE = 256
@@ -113,6 +113,23 @@ def test_a_code_that_training_lacks_is_joined_once_per_text(documents, monkeypat
     assert joined[0].count() == 2
 
 
+def test_models_trained_together_read_each_text_once_and_equal_those_trained_apart(
+    spark, documents
+):
+    docs = documents(enumerate([prose(1, 60), None, "b a b"]))
+    kinds, n_read = [unigrams(), partial_matching(2)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    together = train_models(docs.mapInArrow(counted, docs.schema), kinds)
+    assert n_read.value == 3
+    for model, alone in zip(together, [train_unigrams(docs), train_ppm(docs, 2)], strict=True):
+        assert sorted(model.seen.collect()) == sorted(alone.seen.collect())
+
+
 def test_other_columns_survive(few_documents):
     models = {"words": train_unigrams(few_documents)}
     assert_other_columns_survive(lambda rows: score_texts(rows, models), few_documents, "words")
