@@ -21,7 +21,7 @@ _OPEN_TEXT = r'"(?:[^"]++|"")*+'
 _ENDS_IN_TEXT = rf'\A(?:(?:{_OPEN_TEXT}"|(?!"))[^,]*+,)*+{_OPEN_TEXT}\z'
 # The places in an array of the two cases: a stretch of lines starts outside quotes, or within.
 _OUTSIDE, _WITHIN = _CASES = (0, 1)
-_SPLIT = ["file", "split_start"]
+_SPLIT = ["split_start", "file"]
 
 # Keeps a table where it outlives any executor, and returns it as read back.
 Store = Callable[[DataFrame], DataFrame]
@@ -60,9 +60,10 @@ def join_lines(lines: DataFrame, store: Store = checkpoint) -> DataFrame:
     """
     read, line = store(_under_both_cases(lines)), F.col("value")
     case, size = F.col("case"), _size(line)
+    bare = F.when(F.col("returns"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
     placed = read.join(broadcast_if_small(_split_openings(read)), _SPLIT).select(
         "file",
-        F.when(F.col("returns"), F.regexp_replace(line, r"\r\z", "")).otherwise(line).alias("value"),
+        bare.alias("value"),
         (F.col("base") + F.col("end") - size).alias("offset"),
         F.coalesce(F.col("base") + F.col("last_closed")[case], "open_since").alias("start"),
         (~F.col("ends_within")[case]).alias("closes"),
@@ -86,6 +87,10 @@ def _size(line: Column) -> Column:
     return F.octet_length(line) + 1
 
 
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _earlier(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -98,11 +103,12 @@ def _closed_at(case: int) -> Column:
 def _under_both_cases(lines: DataFrame) -> DataFrame:
     """Each line's ``end`` in its split and, by the split's case, how it and those before it end."""
     line, order = F.col("value"), Window.partitionBy(*_SPLIT).orderBy("place")
-    ends_within = F.array(leaves_quote_open(line), leaves_quote_open(F.concat(F.lit('"'), line)))
+    stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_TEXT)
+    ends_within = F.array(leaves_quote_open(line), stays_open)
     last_closed = F.array(*[_closed_at(case).over(_earlier(order)) for case in _CASES])
     return (
         _chained(lines.withColumn("ends_within", ends_within), order)
-        .withColumn("end", F.sum(_size(line)).over(order))
+        .withColumn("end", F.sum(_size(line)).over(_so_far(order)))
         .select(*_SPLIT, "value", "end", "ends_within", last_closed.alias("last_closed"))
     )
 
@@ -136,10 +142,10 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     outside, within = (F.col("ends_within")[case] for case in _CASES)
     flips = F.col("flips")
     settled = F.last(F.when(outside == within, outside.cast("int") + flips), ignorenulls=True)
-    so_far = [(F.coalesce("settled", F.lit(case)) + flips) % 2 == 1 for case in _CASES]
+    chained = [(F.coalesce("settled", F.lit(case)) + flips) % 2 == 1 for case in _CASES]
     return (
-        steps.withColumn("flips", F.count_if(outside & ~within).over(order))
-        .withColumn("settled", settled.over(order))
-        .withColumn("ends_within", F.array(*so_far))
+        steps.withColumn("flips", F.count_if(outside & ~within).over(_so_far(order)))
+        .withColumn("settled", settled.over(_so_far(order)))
+        .withColumn("ends_within", F.array(*chained))
         .drop("flips", "settled")
     )

@@ -63,7 +63,7 @@ def test_no_lines_give_no_records(spark):
 
 
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
-def test_a_table_read_in_splits_equals_the_one_that_a_single_task_reads(spark, tmp_path, line_break):
+def test_a_table_read_in_splits_equals_what_a_single_task_reads(spark, tmp_path, line_break):
     fields = ["", '""', "NA", " padded ", '"a,\n\n""b"""', '"7,x\n8,y"', "é\\"]
     text = "id,a.note\n" + "".join(f"{number},{fields[number % 7]}\n" for number in range(3000))
     (tmp_path / "notes.csv").write_bytes(text.replace("\n", line_break).encode())
