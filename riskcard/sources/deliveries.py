@@ -262,7 +262,9 @@ def _without_unknown_marks(records: DataFrame, attributes: Sequence[Attribute])
         text if attribute.data_type == "string" else F.when(~F.trim(text).isin(*CSV_UNKNOWN), text)
         for attribute, text in zip(attributes, texts, strict=True)
     ]
-    return records.withColumn("texts", F.when(F.isnotnull("texts"), F.array(*known)))
+    cleared = F.when(F.isnotnull("texts"), F.array(*known))
+    # No filter is pushed through a generator. One that was would repeat this for every column.
+    return records.withColumn("texts", F.explode(F.array(cleared)))
 
 
 def _declared_attributes(header: Sequence, file: str) -> list[Attribute]:

@@ -146,6 +146,12 @@ def test_a_stray_quote_is_a_character_and_an_unclosed_one_is_quarantined(spark,
     assert rejected == ['3,"c\nd",extra', '4,"never closed\n5,lost']
 
 
+def test_a_csv_file_with_many_columns_is_checked_by_generated_code(spark, tmp_path):
+    text = ",".join(f"x{place}" for place in range(20)) + "\n" + ",".join(["1.5"] * 20) + "\n"
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert load(spark, tmp_path, a_csv=text)["csv"].rows.collect() == [(1.5,) * 20]
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table, landing = local_frame(spark, [], "id long, x string"), Folder(spark, str(tmp_path))
     write_csv(table, landing / "none.csv")
