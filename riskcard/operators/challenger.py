@@ -1,36 +1,20 @@
 """A boosted-tree challenger, to show how much accuracy a transparent scorecard gives up."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskcard.cluster import checkpoint, in_fixed_order
-from riskcard.errors import FitError
-from riskcard.operators.frames import class_counts
-from riskcard.spec import SEED, Dataset
+from riskcard.operators.boosting import Boosting, Tree, boost
+from riskcard.spec import Dataset
 
-# MLlib's trees take no missing values. Below every real value, one split can set them apart.
+# The trees take no missing values. Below every real value, one split can set them apart.
 _MISSING = "-1e300D"
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of the gradient boosting."""
-
-    trees: int = 300
-    depth: int = 3
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    split_candidates: int = 256
-    seed: int = SEED
-
+# Whole-stage code would hold all trees in one method, too long for the JVM to compile. A lambda
+# keeps a projection out of it, and Spark then generates many short methods.
+_UNFUSED_ZERO = "transform(array(0D), _zero -> _zero)[0]"
 
 STANDARD_BOOSTING = Boosting()
 
@@ -42,30 +26,16 @@ def fit_challenger(
 
     The result is a plain MLlib model that includes the handling of missing values, so any job
     can load it and apply it to cleaned rows. It depends on the rows and the settings, not on the
-    cluster. MLlib gives the first tree full weight, and applies the learning rate to the others.
+    cluster. The first tree has full weight, and the learning rate applies to the others.
     """
-    names, label = dataset.feature_names, dataset.label
-    goods, bads = train.agg(*class_counts(label)).first()
-    if not goods or not bads:
-        raise FitError(f"The challenger needs both classes: {goods} goods and {bads} bads")
-
-    weight = F.when(F.col(label) == 1, goods / bads).otherwise(1.0).alias("_weight")
-    ordered = in_fixed_order(train, goods + bads, [dataset.key])
-    examples = checkpoint(ordered.select(label, weight, *names))
-    trees = GBTClassifier(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="_weight",
-        lossType="logistic",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(settings.feature_share),
-        maxBins=settings.split_candidates,
-        seed=settings.seed,
-    )
-    return Pipeline(stages=[*_vectorisers(names), trees]).fit(examples)
+    filled = {f"_filled_{position}": name for position, name in enumerate(dataset.feature_names)}
+    fill = _adding({into: f"coalesce(`{name}`, {_MISSING})" for into, name in filled.items()})
+    trees = boost(fill.transform(train), dataset.key, dataset.label, list(filled), settings)
+
+    log_odds = _sum_of([_UNFUSED_ZERO, *(_as_sql(tree, list(filled)) for tree in trees)])
+    chances = {"_good": "1 / (1 + exp(_log_odds))", "_bad": "1 / (1 + exp(-_log_odds))"}
+    probability = VectorAssembler(inputCols=list(chances), outputCol="probability")
+    return PipelineModel([fill, _adding({"_log_odds": log_odds}), _adding(chances), probability])
 
 
 def apply_challenger(cleaned: DataFrame, model: PipelineModel) -> DataFrame:
@@ -74,10 +44,23 @@ def apply_challenger(cleaned: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(cleaned).select(*cleaned.columns, probability.alias("challenger_pd"))
 
 
-def _vectorisers(names: Sequence[str]) -> list:
-    filled = {name: f"_filled_{position}" for position, name in enumerate(names)}
-    fills = ", ".join(f"coalesce(`{name}`, {_MISSING}) AS {into}" for name, into in filled.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"),
-        VectorAssembler(inputCols=list(filled.values()), outputCol="_features"),
-    ]
+def _adding(columns: dict[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """A sum by halves, as a long chain of additions would nest too deeply."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
+
+
+def _as_sql(tree: Tree, columns: Sequence[str], level: int = 0, node: int = 0) -> str:
+    """What a tree, from one of its nodes down, adds to the log-odds."""
+    if level == len(tree.levels):
+        return f"{float(tree.leaves[node])!r}D"
+    left = _as_sql(tree, columns, level + 1, 2 * node)
+    if (split := tree.levels[level][node]) is None:
+        return left
+    right = _as_sql(tree, columns, level + 1, 2 * node + 1)
+    return f"if({columns[split.position]} <= {split.cut!r}D, {left}, {right})"
