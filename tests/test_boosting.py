@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcard import Dataset
+from riskcard import Dataset, Policy
 from riskcard.errors import FitError, InvalidInputError
 from riskcard.operators import boosting
 from riskcard.operators.challenger import Boosting, apply_challenger, fit_challenger
+from riskcard.sources.folder import Folder
+from riskcard.workflow import review
+from riskcard.workflow.project import Project
 
 ACCOUNTS = Dataset.of("id", "bad", ["usage", "arrears", "income", "constant"])
 
@@ -55,13 +59,39 @@ def tasks_run_by(spark, action) -> int:
     return sum(stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage)
 
 
+def tasks_per_level(rows: DataFrame, dataset: Dataset) -> float:
+    fits = (partial(fit_challenger, rows, dataset, Boosting(trees=n)) for n in (1, 3))
+    one, three = (tasks_run_by(rows.sparkSession, fit) for fit in fits)
+    return (three - one) / (2 * Boosting().depth)
+
+
+@pytest.fixture
+def fits(monkeypatch) -> list[tuple[DataFrame, Dataset]]:
+    """The rows and dataset of every challenger that a workflow goes on to fit."""
+    seen = []
+
+    def fit(train, dataset, settings):
+        seen.append((train, dataset))
+        return fit_challenger(train, dataset, settings)
+
+    monkeypatch.setattr(review, "fit_challenger", fit)
+    return seen
+
+
 def test_a_level_of_a_tree_takes_one_task_a_core(spark):
-    rows = accounts(spark, 300_000)
-    one, three = (
-        tasks_run_by(spark, lambda n=n: fit_challenger(rows, ACCOUNTS, Boosting(trees=n)))
-        for n in (1, 3)
-    )
-    assert 0 < three - one <= 2 * Boosting().depth * spark.sparkContext.defaultParallelism
+    tasks = tasks_per_level(accounts(spark, 300_000), ACCOUNTS)
+    assert 0 < tasks <= spark.sparkContext.defaultParallelism
+
+
+def test_a_small_project_grows_a_level_in_one_task(spark, fits, tmp_path):
+    rows = accounts(spark, 4000).withColumn("id", F.format_string("extract.arff:%d", "id"))
+    folder = Folder.for_output(spark, tmp_path, "accounts")
+    dataset = Dataset.of("id", "bad", ["usage", "arrears"])
+    project = Project(rows, dataset, folder, policy=Policy(boosting=Boosting(trees=2)))
+    for stage in "ingest", "prepare", "bin", "fit", "scale", "challenge":
+        project.run(stage)
+    ((train, fitted),) = fits
+    assert train.count() == 3000 and tasks_per_level(train, fitted) == 1
 
 
 def test_without_random_draws_the_trees_are_those_of_mllib(spark):
