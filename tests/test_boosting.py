@@ -17,6 +17,7 @@ from riskcard import Dataset, Policy
 from riskcard.errors import FitError, InvalidInputError
 from riskcard.operators import boosting
 from riskcard.operators.challenger import Boosting, apply_challenger, fit_challenger
+from riskcard.plans import loans
 from riskcard.sources.folder import Folder
 from riskcard.workflow import review
 from riskcard.workflow.project import Project
@@ -94,6 +95,21 @@ def test_a_small_project_grows_a_level_in_one_task(spark, fits, tmp_path):
     assert train.count() == 3000 and tasks_per_level(train, fitted) == 1
 
 
+def test_a_small_loan_book_grows_a_level_in_one_task(spark, fits, tmp_path):
+    numbers = dict.fromkeys(loans.ORIGINATION_NUMBERS, "constant")
+    numbers |= {"revolving_pct": "usage", "inquiries": "arrears", "annual_income": "income"}
+    accounts(spark, 4000).select(
+        F.col("id").alias(loans.KEY),
+        F.format_string("Jan-%d", 2016 + F.col("id") % 8).alias("issue_month"),
+        F.when(F.col("bad") == 1, "Charged Off").otherwise("Fully Paid").alias("loan_status"),
+        *[F.col(source).alias(name) for name, source in numbers.items()],
+    ).write.parquet(str(tmp_path / "loans.parquet"))
+    later = loans.loan_challenger_out_of_time(spark, str(tmp_path), trees=2).toPandas()
+    assert len(later) == 1000 and later.challenger_pd.between(0, 1).all()
+    ((train, fitted),) = fits
+    assert train.count() == 3000 and tasks_per_level(train, fitted) == 1
+
+
 def test_without_random_draws_the_trees_are_those_of_mllib(spark):
     rows = accounts(spark, 20_000)
     settings = Boosting(trees=boosting.TREES_PER_CACHE + 3, row_share=1, feature_share=1)
