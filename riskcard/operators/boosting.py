@@ -13,8 +13,8 @@ import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,8 @@ MAX_ROWS_PER_TASK = 8_000_000
 MAX_SUMS_TO_COLLECT = 64
 # The cached log-odds are renewed after this many trees. Until then, passes add the newer ones.
 TREES_PER_CACHE = 15
+# The cache is checkpointed after this many trees, so that later renewals need not add them again.
+TREES_PER_CHECKPOINT = 5 * TREES_PER_CACHE
 
 # A row adds _ONE_ROW and its residual, in units, to a single double. Over a block that stays below
 # 2**53, so both the count and the sum of the residuals can be read from it exactly.
@@ -95,11 +97,14 @@ def boost(
         raise InvalidInputError(f"{label} is not 0 or 1 in {n_rows - goods - bads} rows")
 
     cuts = candidate_cuts(rows, label, columns, settings.split_candidates)
-    stored = checkpoint(_binned(rows, key, label, columns, cuts, n_rows)).rdd
-    random, trees = np.random.default_rng(settings.seed % 2**64), []
+    stored = checkpoint(_binned(rows, key, label, columns, cuts, n_rows)).rdd.map(_unpack)
+    random, trees, n_stored = np.random.default_rng(settings.seed % 2**64), [], 0
     while (n_cached := len(trees)) < settings.trees:
-        blocks = stored.map(partial(_unpack, tuple(trees)))
+        blocks = stored.map(partial(_renew, trees[n_stored:]))
         blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        if n_cached - n_stored >= TREES_PER_CHECKPOINT:
+            blocks.checkpoint()
+            stored, n_stored = blocks, n_cached
         try:
             for _ in range(min(TREES_PER_CACHE, settings.trees - n_cached)):
                 tree = _grow(blocks, trees[n_cached:], cuts, goods / bads, settings, random)
@@ -184,10 +189,15 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _unpack(trees: Sequence[Tree], stored: Row) -> tuple[np.ndarray, ...]:
-    """A block's bins by feature, its labels and hashes, and its log-odds under ``trees``."""
+def _unpack(stored: Row) -> tuple[np.ndarray, ...]:
+    """A block's bins by feature, its labels and hashes, and its log-odds before any tree."""
     bins, labels, hashes = (np.load(io.BytesIO(array)) for array in stored)
-    return bins, labels, hashes, _add_trees(np.zeros(len(labels), np.float32), bins, trees)
+    return bins, labels, hashes, np.zeros(len(labels), np.float32)
+
+
+def _renew(trees: Sequence[Tree], block: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    bins, labels, hashes, log_odds = block
+    return bins, labels, hashes, _add_trees(log_odds, bins, trees)
 
 
 def _grow(
@@ -264,37 +274,58 @@ def _add_up(
     class and bin, with the bins of all features end to end, between their ``bounds``.
     """
     sums = np.zeros((2, len(wanted), 2, bounds[-1]), np.int64)
-    packed, width = np.empty_like(sums[0]), np.diff(bounds).max()
+    packed, width = np.empty_like(sums[0]), int(np.diff(bounds).max())
+    n_cells = len(wanted) * 2 * width
     for bins, labels, hashes, log_odds in blocks:
         nodes = _nodes(bins, levels)
         is_drawn = hashes * draw[0] + draw[1] <= np.uint32(row_share * (2**32 - 1))
-        kept = np.flatnonzero(is_drawn & np.any([nodes == node for node in wanted], axis=0))
-        bins, labels, log_odds, nodes = (a.take(kept, -1) for a in (bins, labels, log_odds, nodes))
+        kept = np.flatnonzero(is_drawn & reduce(np.logical_or, (nodes == n for n in wanted)))
+        labels, log_odds, nodes, *bins = (_at(a, kept) for a in (labels, log_odds, nodes, *bins))
 
-        towards_label = _add_trees(log_odds, bins, newer) * (2 * labels - 1)
-        with np.errstate(over="ignore"):
-            amounts = np.rint(_UNITS / (1 + np.exp(towards_label, dtype=float))) + _ONE_ROW
-        offsets = (nodes // 2 * 2 + labels).astype(np.intp) * width
+        amounts = _amounts(_add_trees(log_odds, bins, newer) * (2 * labels - 1))
+        offsets = (nodes // 2 * 2 + labels).astype(np.min_scalar_type(n_cells)) * width
         for own, (start, end) in zip(bins, pairwise(bounds), strict=True):
-            counted = np.bincount(offsets + own, amounts, len(wanted) * 2 * width)
+            counted = np.bincount(offsets + own, amounts, n_cells)
             packed[..., start:end] = counted.reshape(-1, 2, width)[..., : end - start]
         sums += np.divmod(packed, _ONE_ROW)
     yield sums.swapaxes(0, 1)
 
 
-def _add_trees(log_odds: np.ndarray, bins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+def _amounts(towards_label: np.ndarray) -> np.ndarray:
+    """What each row adds to its bins, worked out in one array that stays in the CPU's cache."""
+    amounts = towards_label.astype(float)
+    with np.errstate(over="ignore"):
+        np.exp(amounts, out=amounts)
+    amounts += 1
+    np.rint(np.divide(_UNITS, amounts, out=amounts), out=amounts)
+    amounts += _ONE_ROW
+    return amounts
+
+
+def _add_trees(
+    log_odds: np.ndarray, bins: Sequence[np.ndarray], trees: Sequence[Tree]
+) -> np.ndarray:
+    log_odds = log_odds.copy()
     for levels, leaves in trees:
-        log_odds = log_odds + leaves.take(_nodes(bins, levels))
+        log_odds += _at(leaves, _nodes(bins, levels))
     return log_odds
 
 
-def _nodes(bins: np.ndarray, levels: Sequence[Sequence[Split | None]]) -> np.ndarray:
+def _nodes(bins: Sequence[np.ndarray], levels: Sequence[Sequence[Split | None]]) -> np.ndarray:
     """The node that each row reaches below the last of the levels."""
-    nodes = np.zeros(bins.shape[1], np.min_scalar_type(2 ** (len(levels) + 1)))
+    nodes = np.zeros(len(bins[0]), np.min_scalar_type(2 ** (len(levels) + 1)))
+    never, turns = np.zeros(len(nodes), bool), []
     for splits in levels:
-        goes_right = np.zeros(len(nodes), bool)
-        for node, split in enumerate(splits):
-            if split is not None:
-                goes_right |= (nodes == node) & (bins[split.position] > split.bin)
-        nodes = nodes + nodes + goes_right.view(np.uint8)
+        goes_right = [bins[split.position] > split.bin if split else never for split in splits]
+        # Each earlier turn chooses between two siblings, as np.where would, but without branching.
+        for turn in reversed(turns):
+            goes_right = [left ^ (turn & (left ^ right)) for left, right in batched(goes_right, 2)]
+        turns += goes_right
+        nodes += nodes
+        nodes += turns[-1].view(np.uint8)
     return nodes
+
+
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be in range, which halves its time."""
+    return values.take(positions, mode="wrap")

@@ -54,7 +54,8 @@ def parse_extracts(lines: DataFrame, columns: ExtractColumns) -> DataFrame:
     """
     label_text = _field(F.col("label_at"))
     texts = [_field(F.col("features_at")[i]) for i in range(len(columns.features))]
-    numbers = F.array(*map(parse_number, texts))
+    # A parser for each feature would make the generated method too long for the JVM to compile.
+    numbers = F.transform("features_at", lambda position: parse_number(_field(position)))
     garbled = [
         F.when(F.col("numbers")[i].isNull() & ~_is_unknown(texts[i]), name)
         for i, name in enumerate(columns.features)

@@ -139,6 +139,22 @@ def test_the_trees_follow_the_seed_but_not_the_number_of_tasks_or_blocks(spark,
     assert not spread.equals(predictions(some, reseeded))
 
 
+def test_renewing_the_cache_does_not_go_back_to_the_first_tree(spark, monkeypatch):
+    rows, settings = accounts(spark, 2000), Boosting(trees=7)
+    never_renewed = predictions(rows, fit_challenger(rows, ACCOUNTS, settings))
+    added, add_trees = spark.sparkContext.accumulator(0), boosting._add_trees
+
+    def counting(log_odds, bins, trees):
+        added.add(len(trees))
+        return add_trees(log_odds, bins, trees)
+
+    monkeypatch.setattr(boosting, "_add_trees", counting)
+    monkeypatch.setattr(boosting, "TREES_PER_CACHE", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2, raising=False)
+    assert never_renewed.equals(predictions(rows, fit_challenger(rows, ACCOUNTS, settings)))
+    assert added.value == 3 * (1 + 2)
+
+
 def test_cuts_separate_few_values_and_share_out_many(spark):
     rows = spark.range(20_000).select(
         (F.col("id") % 2).alias("bad"),

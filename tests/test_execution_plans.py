@@ -9,6 +9,7 @@ from riskcard.operators import records
 from riskcard.operators.scoring import score
 from riskcard.plans import binning, explanation, monitoring, preparation, scoring, validation
 from riskcard.plans.lender import BORROWERS, EXTRACT_COLUMNS, Lender, quality_rules
+from riskcard.sources.extracts import parse_extracts
 from riskcard.sources.folder import Folder
 from riskcard.workflow.ingestion import ingest, profile
 from riskcard.workflow.review import validate
@@ -121,3 +122,16 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, tiny, job):
     stages = job(spark, tiny)._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
     assert 0 < max(sizes) < COMPILER_LIMIT
+
+
+def test_the_parser_of_extracts_is_small_enough_to_be_compiled(spark):
+    # A made-up extract of one borrower.
+    names = [EXTRACT_COLUMNS.label, *EXTRACT_COLUMNS.features]
+    values = range(len(names))
+    rows = [("a.csv", 1, ",".join(names)), ("a.csv", 2, ",".join(map(str, values)))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line_text string")
+    parsed = parse_extracts(lines, EXTRACT_COLUMNS)
+    assert parsed.select(names).collect() == [tuple(values)]
+    stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert 0 < max(sizes) < COMPILER_LIMIT
