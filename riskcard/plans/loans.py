@@ -251,8 +251,15 @@ def _sample_of(year: Column) -> Column:
 
 
 def _once(book: DataFrame, *columns: str) -> DataFrame:
-    """The key and some columns of each loan. Rows with the same key are copies."""
-    return book.select(*dict.fromkeys([KEY, *columns])).dropDuplicates([KEY])
+    """The key and some columns of each loan. Rows with the same key are copies.
+
+    The sample is named after the copies are gone, as any text column makes Spark sort for that.
+    """
+    wanted = list(dict.fromkeys([KEY, *columns]))
+    if SAMPLE not in wanted:
+        return book.select(wanted).dropDuplicates([KEY])
+    loans = _once(book, "issue_date", *(name for name in wanted if name != SAMPLE))
+    return loans.withColumn(SAMPLE, _sample_of(F.year("issue_date"))).select(wanted)
 
 
 def _finished(book: DataFrame, *columns: str) -> DataFrame:
