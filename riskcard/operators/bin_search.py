@@ -21,7 +21,7 @@ ship_with_tasks(__name__)
 SHAPES = {"ascending": (1,), "descending": (-1,), "peak": (1, -1), "valley": (-1, 1)}
 
 # Information Values are added up as whole multiples of this unit, so that equal sums tie exactly.
-_IV_UNIT = 2.0**-60
+_IV_UNIT = 2.0**-120
 
 
 @dataclass(frozen=True)
@@ -131,7 +131,9 @@ def best_merge(tally: Tally, shape: str, rules: BinRules) -> Merge:
                 for following in range(stretch, len(directions)):
                     if change * directions[following] > 0:
                         routes[following].append((loss, count + 1, (*cuts, start)))
-            gain = round(tally.information_value(goods, bads) / _IV_UNIT)
+            # Rounded in lowest terms, bins of equal odds add up to exactly their union's value.
+            k = math.gcd(goods, bads)
+            gain = k * round(tally.information_value(goods // k, bads // k) / _IV_UNIT)
             for stretch, options in routes.items():
                 loss, count, cuts = min(options)
                 ending_at[end].append(((loss - gain, count, cuts), stretch, goods, bads))
