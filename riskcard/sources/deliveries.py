Check each delivered value once in ingest_mixed_files

Symptom: Writing the typed table and the quarantine each tested every value against its type again, also for CSV, whose inferred types fit all values anyway.
Evidence: On 400,000 loans those four writes took 31 of 89 executor CPU seconds, and the CSV quarantine read every record to find no fault.
Fix: The ARFF parser stores each record's first fault, CSV records have none, accepted values are only cast, and the quarantine's filter reaches the Parquet scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1085 -> 719 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4338 -> 2560 s, shuffle 3.45 -> 3.45 GB, spill 0.06 -> 0.00 GB, read 20.66 -> 18.38 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 916 -> 748 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.04 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -61,13 +61,18 @@ class Attribute:
             return F.try_to_timestamp(text, F.lit(self.date_format))
         return text if self.data_type == "string" else _parsed(text, self.data_type)
 
+    def checked_value(self, text: Column) -> Column:
+        """``value`` of a text that is known to be null or to give one, without testing it again."""
+        return self.value(text) if self.date_format else text.try_cast(self.data_type)
+
 
 @dataclass(frozen=True)
 class Layout:
     """The records of the files that share a header.
 
     They have their ``file`` and their ``texts``, one per attribute. One that cannot be split into
-    so many has null instead, and its ``record`` as it stands.
+    so many has null instead, and its ``record`` as it stands. ``fault`` is the place of the first
+    text that gives no value, or null if there is none.
     """
 
     files: Sequence[str]
@@ -102,6 +107,8 @@ def read_csv(
         attributes = [
             Attribute(n, kind, "string" if n in text_columns else kind) for n, kind in kinds
         ]
+        # An inferred type fits all the values of its column, so no text can be at fault.
+        records = records.withColumn("fault", F.lit(None).cast("int"))
         yield Layout(files, attributes, _without_unknown_marks(records, attributes))
 
 
@@ -141,6 +148,7 @@ def read_arff(source: Folder, scratch: Folder) -> Iterator[Layout]:
                 F.when(is_sound, F.array(*texts)).alias("texts"),
                 F.when(~is_sound, line).alias("record"),
             )
+            .withColumn("fault", _first_fault(attributes))
         )
         yield Layout(files, attributes, scratch.create_table(f"arff-{number}", parsed))
 
@@ -262,9 +270,16 @@ def _without_unknown_marks(records: DataFrame, attributes: Sequence[Attribute])
         text if attribute.data_type == "string" else F.when(~F.trim(text).isin(*CSV_UNKNOWN), text)
         for attribute, text in zip(attributes, texts, strict=True)
     ]
-    cleared = F.when(F.isnotnull("texts"), F.array(*known))
-    # No filter is pushed through a generator. One that was would repeat this for every column.
-    return records.withColumn("texts", F.explode(F.array(cleared)))
+    return records.withColumn("texts", F.when(F.isnotnull("texts"), F.array(*known)))
+
+
+def _first_fault(attributes: Sequence[Attribute]) -> Column:
+    """The place of the first text that gives no value; null if there is none."""
+    faults = []
+    for place, attribute in enumerate(attributes):
+        text = F.get("texts", place)
+        faults.append(F.when(text.isNotNull() & attribute.value(text).isNull(), place))
+    return F.coalesce(*faults)
 
 
 def _declared_attributes(header: Sequence, file: str) -> list[Attribute]:

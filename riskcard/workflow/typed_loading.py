@@ -86,13 +86,9 @@ def _load(layouts: Sequence[Layout], file_format: str, out: Folder) -> Loaded:
     return Loaded(rows, quarantine, column_types)
 
 
-def _first_fault(layout: Layout) -> Column:
-    """The place of the first text that gives no value; null if there is none."""
-    faults = []
-    for place, attribute in enumerate(layout.attributes):
-        text = F.get("texts", place)
-        faults.append(F.when(text.isNotNull() & attribute.value(text).isNull(), place))
-    return F.coalesce(*faults)
+def _is_rejected() -> Column:
+    """Only stored columns are tested, so a scan can skip what holds no rejected record."""
+    return F.isnotnull("record") | F.isnotnull("fault")
 
 
 def _accepted(layout: Layout, types: dict[str, str]) -> DataFrame:
@@ -100,26 +96,22 @@ def _accepted(layout: Layout, types: dict[str, str]) -> DataFrame:
     for place, attribute in enumerate(layout.attributes):
         text = F.get("texts", place)
         is_agreed = types[attribute.name.lower()] == attribute.data_type
-        values.append((attribute.value(text) if is_agreed else text).alias(attribute.name))
-    return layout.records.where(F.isnotnull("texts") & _first_fault(layout).isNull()).select(values)
+        values.append((attribute.checked_value(text) if is_agreed else text).alias(attribute.name))
+    return layout.records.where(~_is_rejected()).select(values)
 
 
 def _rejected(layout: Layout) -> DataFrame:
-    names, is_malformed = F.lit([own.name for own in layout.attributes]), F.isnull("texts")
+    names = F.lit([own.name for own in layout.attributes])
     reasons = [
         f"not of type {own.kind}" if own.levels is None else "undeclared level"
         for own in layout.attributes
     ]
     reason = F.coalesce(F.get(F.lit(reasons), "fault"), F.lit("malformed record"))
-    return (
-        layout.records.withColumn("fault", _first_fault(layout))
-        .where(is_malformed | F.isnotnull("fault"))
-        .select(
-            unescape(F.col("file")).alias("file"),
-            reason.alias("reason"),
-            F.get(names, "fault").alias("column_name"),
-            F.get("texts", "fault").alias("value"),
-            F.map_from_arrays(names, "texts").alias("fields"),
-            "record",
-        )
+    return layout.records.where(_is_rejected()).select(
+        unescape(F.col("file")).alias("file"),
+        reason.alias("reason"),
+        F.get(names, "fault").alias("column_name"),
+        F.get("texts", "fault").alias("value"),
+        F.map_from_arrays(names, "texts").alias("fields"),
+        "record",
     )

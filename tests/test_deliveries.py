@@ -1,6 +1,7 @@
 """Typed CSV and ARFF files. All records and corrupted lines here are made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import date
 from itertools import product
 
@@ -42,6 +43,20 @@ def load(spark, tmp_path, **files: str) -> dict:
     return load_files(Folder(spark, str(tmp_path / "in [1]")), Folder(spark, str(tmp_path / "out")))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of each table that is created, by the last two parts of its path."""
+    plans, create_table = {}, Folder.create_table
+
+    def recording(folder, name, rows):
+        key = "/".join(folder.path_of(name).split("/")[-2:])
+        plans[key] = rows._jdf.queryExecution().executedPlan().toString()
+        return create_table(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "create_table", recording)
+    return plans
+
+
 def test_any_text_and_number_survives_both_formats(spark, tmp_path):
     numbers = [None, 0.1, 1 / 3, -1e-310, 1.7e308, 2.0**60, math.inf]
     rows = [(2**62 + i, text, numbers[i % 7], TEXTS[-i]) for i, text in enumerate(TEXTS)]
@@ -152,6 +167,25 @@ def test_a_csv_file_with_many_columns_is_checked_by_generated_code(spark, tmp_pa
         assert load(spark, tmp_path, a_csv=text)["csv"].rows.collect() == [(1.5,) * 20]
 
 
+def test_values_are_not_checked_again_when_the_tables_are_written(spark, tmp_path, written_plans):
+    arff = "@attribute id integer\n@attribute x real\n@data\n1,0.5\n2,oops\n"
+    loaded = load(spark, tmp_path, a_csv="id,x\n1,0.5\n2\n", a_arff=arff)
+    for name, own in loaded.items():
+        assert own.rows.collect() == [(1, 0.5)] and own.quarantine.count() == 1
+        assert "RLIKE" not in written_plans[f"{name}/rows"] + written_plans[f"{name}/quarantine"]
+    assert "PushedFilters: [IsNotNull(record)]" in written_plans["csv/quarantine"]
+
+
+def test_null_ids_repeats_padding_and_empty_records_are_all_loaded(spark, tmp_path):
+    csv = 'id,x,note\n1, 2.5 ,a\n1, 2.5 ,a\n,NA,""\n,,\n\n +7 ,1e2,NA\n'
+    header = "@attribute id integer\n@attribute x real\n@attribute note string\n@data\n"
+    arff = header + "1,' 2.5 ',a\n1,' 2.5 ',a\n?,?,''\n?,?,?\n\n' +7 ',1e2,NA\n"
+    expected = [(1, 2.5, "a"), (1, 2.5, "a"), (None, None, ""), (None,) * 3, (7, 100.0, "NA")]
+    for own in load(spark, tmp_path, a_csv=csv, a_arff=arff).values():
+        assert Counter(map(tuple, own.rows.collect())) == Counter(expected)
+        assert own.quarantine.isEmpty()
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     table, landing = local_frame(spark, [], "id long, x string"), Folder(spark, str(tmp_path))
     write_csv(table, landing / "none.csv")
