Read only each split's last line to join CSV records in ingest_mixed_files

Symptom: To learn whether a split starts within quotes, the reader scanned and sorted all stored lines again, text included, for one row per split.
Evidence: On 400,000 loans that stage read 400,814 rows and held 55 MB in a task, to return 9 rows.
Fix: The window that already walks each split marks its last line, which carries the split's totals, so a filter that Parquet applies page by page replaces the aggregation.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1085 -> 719 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.04 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4338 -> 2560 s, shuffle 3.45 -> 3.45 GB, spill 0.06 -> 0.00 GB, read 20.66 -> 18.38 GB, longest task 58 -> 37 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 916 -> 748 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.04 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -96,31 +96,44 @@ def _earlier(order: WindowSpec) -> WindowSpec:
 
 
 def _closed_at(case: int) -> Column:
-    """The end of the last line that closes a record, if the split starts in this case."""
-    return F.max(F.when(~F.col("ends_within")[case], F.col("end")))
+    """The end of a line that closes a record if the split starts in this case; else null."""
+    return F.when(~F.col("ends_within")[case], F.col("end"))
 
 
 def _under_both_cases(lines: DataFrame) -> DataFrame:
-    """Each line's ``end`` in its split and, by the split's case, how it and those before it end."""
+    """Each line's ``end`` in its split and, by the split's case, how it and those before it end.
+
+    So the line that ``is_last`` sums up its split. It also says if the first ends in a return.
+    """
     line, order = F.col("value"), Window.partitionBy(*_SPLIT).orderBy("place")
     stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_TEXT)
     ends_within = F.array(leaves_quote_open(line), stays_open)
-    last_closed = F.array(*[_closed_at(case).over(_earlier(order)) for case in _CASES])
+    last_closed = F.array(*[F.max(_closed_at(case)).over(_earlier(order)) for case in _CASES])
     return (
         _chained(lines.withColumn("ends_within", ends_within), order)
         .withColumn("end", F.sum(_size(line)).over(_so_far(order)))
-        .select(*_SPLIT, "value", "end", "ends_within", last_closed.alias("last_closed"))
+        .select(
+            *_SPLIT,
+            "value",
+            "end",
+            "ends_within",
+            last_closed.alias("last_closed"),
+            F.first(line.endswith("\r")).over(_so_far(order)).alias("first_returns"),
+            F.lead("end").over(order).isNull().alias("is_last"),
+        )
     )
 
 
 def _split_openings(lines: DataFrame) -> DataFrame:
     """How each split starts: its case, its offset, that of the open record, and its line break."""
     order = Window.partitionBy("file").orderBy("split_start")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max("end").alias("size"),
-        F.min_by(F.col("value").endswith("\r"), "end").alias("returns"),
-        F.max_by("ends_within", "end").alias("ends_within"),
-        F.array(*map(_closed_at, _CASES)).alias("last_closed"),
+    closed = [F.coalesce(_closed_at(case), F.col("last_closed")[case]) for case in _CASES]
+    splits = lines.where("is_last").select(
+        *_SPLIT,
+        F.col("end").alias("size"),
+        F.col("first_returns").alias("returns"),
+        "ends_within",
+        F.array(*closed).alias("last_closed"),
     )
     last_closed = F.col("base") + F.col("last_closed")[F.col("case")]
     return (

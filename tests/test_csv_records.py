@@ -58,6 +58,15 @@ def test_a_runaway_record_comes_in_bounded_pieces_and_loses_no_line(spark, monke
     assert [record for record, whole in found["fine"] if whole] == ["id,text", "2,after"]
 
 
+def test_the_openings_of_splits_need_only_their_last_lines(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note\n1,"two\nlines"\n\n2,plain\n')
+    lines = csv_records._under_both_cases(csv_records.file_lines(spark, str(tmp_path)))
+    openings = csv_records._split_openings(Folder(spark, str(tmp_path)).create_table("read", lines))
+    plan = openings._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(is_last,true)" in plan and "Aggregate" not in plan and "value" not in plan
+    assert openings.select("case", "base", "open_since", "returns").collect() == [(0, 0, 0, False)]
+
+
 def test_no_lines_give_no_records(spark):
     assert joined(spark, {"empty": []}, {}) == {"empty": []}
 
