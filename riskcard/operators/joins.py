@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcard.cluster import MAX_BROADCAST_ROWS, checkpoint
+from riskcard.cluster import (
+    MAX_BROADCAST_ROWS,
+    MAX_COLLECTED_ROWS,
+    MIN_ROWS_PER_TASK,
+    checkpoint,
+    shuffle_partitions,
+)
 from riskcard.errors import InvalidInputError
 from riskcard.operators.buckets import assign_buckets
 
@@ -20,6 +26,8 @@ ROWS_PER_TASK, MAX_HOT_KEYS = 1_000_000, 2_000
 INTERVALS_PER_RANGE, MAX_COPIES, MAX_RANGES = 32, 4, 4096
 # The times of a hot key are cut into up to two to the power of this many slices.
 SLICE_BITS = 10
+# Frequent keys are looked for among so many hash buckets for each task of a shuffle.
+BUCKETS_PER_TASK = 16
 
 
 def join_evenly(
@@ -90,6 +98,7 @@ def as_of_join(
     time: str,
     known_at: str,
     version: str | None = None,
+    one_row_per_key: bool = False,
 ) -> DataFrame:
     """Add to each row the entry of its key's history that was in force at its ``time``, or nulls.
 
@@ -100,36 +109,51 @@ def as_of_join(
 
     Both sides are merged into one timeline, along which a running maximum hands the entry in force
     on. The timeline of a hot key is cut into slices, each of which starts with the state so far.
+    Without one, rows that are already partitioned by key stay where they are, and the result is
+    partitioned so too. If there is ``one_row_per_key``, only the history is searched for hot keys.
     """
     _require_distinct_names(rows, history, on)
-    added = history.drop(*on).columns
-    entry = F.struct(
-        F.col(version or known_at).alias("_version"), F.col(known_at).alias("_known_at"), *added
-    )
-    entries = (
-        history.dropna(subset=[*on, known_at])
-        .groupBy(*on, F.col(known_at).alias("_time"))
-        .agg(F.max(entry).alias("_entry"))
-    )
-    questions = rows.select(*on, F.col(time).alias("_time"), F.struct(*rows.columns).alias("_row"))
-    is_hopeless = _any_null([*on, "_time"])
-    timeline = questions.unionByName(entries, allowMissingColumns=True).withColumns(
-        {"_slice": F.lit(0), "_salt": F.when(is_hopeless, F.xxhash64("_row")).otherwise(0)}
-    )
+    added, keys = history.drop(*on).columns, [*on] or [F.lit(0)]
+    entry = F.struct(*dict.fromkeys([version or known_at, known_at, *added])).alias("_entry")
+    entry_values = [F.col("_entry")[name].alias(name) for name in added]
+    when_asked, when_known = F.col(time).alias("_time"), F.col(known_at).alias("_time")
+    history = history.dropna(subset=[*on, known_at])
+
+    moments = history.select(*on, when_known)
+    if not one_row_per_key:
+        moments = moments.union(rows.select(*on, when_asked))
+    is_crowded = _in_crowded_bucket(moments, keys)
+    hot = _hot_keys(moments.where(is_crowded), on)
+    # Combining the entries of a moment takes a shuffle of its own, which only frequent keys repay.
+    combined = history.where(is_crowded).groupBy(*on, known_at).agg(F.max(entry).alias("_entry"))
+    history = history.where(~is_crowded).unionByName(combined.select(*on, *entry_values))
+
+    def merged(rows: DataFrame, history: DataFrame) -> DataFrame:
+        questions = rows.select(*on, when_asked, F.struct(*rows.columns).alias("_row"))
+        entries = history.select(*on, when_known, entry)
+        return questions.unionByName(entries, allowMissingColumns=True)
 
-    moments = questions.select(*on, "_time").union(history.select(*on, known_at))
-    hot = _hot_keys(moments, on)
-    if not hot.isEmpty():
-        timeline = _in_slices(timeline, moments.join(hot, [*on]), on)
-    so_far = (
-        Window.partitionBy(*on, "_slice", "_salt")
-        .orderBy(F.asc_nulls_first("_time"), F.isnotnull("_row"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    is_hopeless = _any_null([*on, "_time"])
+    if hot.isEmpty():
+        # A union keeps the partitioning that its sides share, so the window needs no shuffle.
+        timeline = merged(rows.repartition(*keys), history.repartition(*keys))
+        stretch = Window.partitionBy(*keys)
+    else:
+        salt = F.when(is_hopeless, F.xxhash64("_row")).otherwise(0)
+        salted = merged(rows, history).withColumns({"_slice": F.lit(0), "_salt": salt})
+        timeline = _in_slices(salted, moments.join(hot, [*on]), on)
+        stretch = Window.partitionBy(*on, "_slice", "_salt")
+    in_order = stretch.orderBy(F.asc_nulls_first("_time"), F.isnotnull("_row"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Spark would lose track of the partitioning if the keys were taken from the struct.
+    row_values = [
+        (F.col(name).cast(kind) if name in on else F.col("_row")[name]).alias(name)
+        for name, kind in rows.dtypes
+    ]
     return (
         timeline.withColumn("_entry", F.when(~is_hopeless, F.max("_entry").over(so_far)))
         .where(F.isnotnull("_row"))
-        .select("_row.*", *[F.col("_entry")[name].alias(name) for name in added])
+        .select(*row_values, *entry_values)
     )
 
 
@@ -143,6 +167,18 @@ def _any_null(names: Sequence[str]) -> Column:
     return F.greatest(F.lit(False), *map(F.isnull, names))
 
 
+def _in_crowded_bucket(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
+    """Whether a key's hash bucket has over twice the mean of rows, or too many for one task.
+
+    That holds for every hot key. Unlike a count per key, it shuffles next to nothing.
+    """
+    n_buckets = min(BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_COLLECTED_ROWS)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = min(max(2 * sum(sizes.values()) / n_buckets, MIN_ROWS_PER_TASK), ROWS_PER_TASK)
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that are too large for one task, with the ``_n_tasks`` that they need."""
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_n_tasks"))

@@ -127,7 +127,15 @@ def decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = score(lender.table("applicant_forms"), lender.scorecard())
     forms = checkpoint(forms.select(APPLICATION, "received_at", "revision", "score"))
     decisions = lender.decisions().select(APPLICATION, "verdict", "decided_at")
-    known = as_of_join(decisions, forms, [APPLICATION], "decided_at", "received_at", "revision")
+    known = as_of_join(
+        decisions,
+        forms,
+        [APPLICATION],
+        "decided_at",
+        "received_at",
+        "revision",
+        one_row_per_key=True,
+    )
     latest = latest_revisions(forms).select(
         APPLICATION, F.struct("revision", "score").alias("latest")
     )

@@ -93,6 +93,12 @@ def test_decisions_meet_outcomes_in_the_shuffles_that_deduplicate_them(spark, ti
     assert plan.count("hashpartitioning(application_id") == 2
 
 
+def test_a_replay_shuffles_decisions_once_and_forms_once_for_each_use(spark, tiny, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(monitoring.decision_replay(spark, tiny))
+    assert operators(plan).count("Exchange") == 3
+
+
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_history_is_shuffled_only_for_many_new_keys(spark, tiny, plan_of, monkeypatch, limit, join):
     monkeypatch.setattr(records, "MAX_BROADCAST_KEYS", limit)

@@ -98,6 +98,33 @@ def test_the_as_of_join_equals_a_nested_loop(spark, any_size, version):
     assert Counter(map(tuple, joined.collect())) == expected
 
 
+def test_one_row_per_key_meets_null_keys_null_times_and_repeated_entries(spark, any_size):
+    rows = local_frame(spark, [(1, 5), (2, None), (None, 5), (3, 5), (4, 5)], "key int, time long")
+    entries = [(1, 5, 2), (1, 4, 1), (1, 6, 3), (2, 0, 1), (None, 0, 1), (3, None, 1)] * 40
+    history = local_frame(spark, entries, "key long, known long, revision int")
+    joined = as_of_join(rows, history, ["key"], "time", "known", "revision", one_row_per_key=True)
+    unmatched = [(*row, None, None) for row in [(2, None), (None, 5), (3, 5), (4, 5)]]
+    assert Counter(map(tuple, joined.collect())) == Counter([(1, 5, 5, 2), *unmatched])
+    assert joined.dtypes[:2] == rows.dtypes
+    assert as_of_join(rows, history.limit(0), ["key"], "time", "known").count() == 5
+
+
+def test_an_as_of_join_needs_no_key(spark):
+    rows, history = spark.range(3).toDF("time"), spark.range(1, 2).toDF("known")
+    joined = as_of_join(rows, history, [], "time", "known")
+    assert sorted(joined.collect()) == [(0, None), (1, 1), (2, 1)]
+
+
+def test_only_the_entries_of_frequent_keys_are_combined_first(spark):
+    rows = spark.range(10).selectExpr("id key", "1L time")
+    for key, is_combined in [("id", False), ("if(id % 5 = 0, 0, id)", True)]:
+        history = spark.range(50_000).selectExpr(f"{key} key", "0L known")
+        joined = as_of_join(rows, history, ["key"], "time", "known")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("Aggregate" in plan) == is_combined
+        assert joined.where("key = 0").collect() == [(0, 1, 0)]
+
+
 def test_a_hot_key_and_a_hot_moment_spread_over_the_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
