Find the latest forms in key order in decision_replay

Symptom: Shuffling decisions and forms by application only once had cut the shuffle from 164 to 57 MB, but put all later steps in one stage and raised the largest task from 84 to 88 MB.
Evidence: On 1.3 million forms that stage held the latest revisions twice, in a hash table and again in the sort for the join.
Fix: Revision and score are aggregated as one struct, which Spark does in key order, so the join reuses that order and no hash table is held; copies still collapse before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 328 s, shuffle 1.72 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.33 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 1799 -> 1165 s, shuffle 10.37 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.96 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 940 -> 503 MB; with hot keys, at 1 GB of input CPU 391 -> 356 s, shuffle 1.72 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -136,9 +136,9 @@ def decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         "revision",
         one_row_per_key=True,
     )
-    latest = latest_revisions(forms).select(
-        APPLICATION, F.struct("revision", "score").alias("latest")
-    )
+    # Structs are aggregated by sorting on the key. The join reuses that order, saving a hash table.
+    revised = forms.withColumn("latest", F.struct("revision", "score"))
+    latest = latest_revisions(revised).select(APPLICATION, "latest")
     was_below, is_below = (F.col(name) < HIGH_RISK_BELOW for name in ("score", "latest.score"))
     return known.join(latest, APPLICATION, "left").select(
         APPLICATION,

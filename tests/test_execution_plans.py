@@ -99,6 +99,13 @@ def test_a_replay_shuffles_decisions_once_and_forms_once_for_each_use(spark, tin
     assert operators(plan).count("Exchange") == 3
 
 
+def test_a_replay_joins_the_latest_forms_in_the_order_that_found_them(spark, tiny, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = operators(plan_of(monitoring.decision_replay(spark, tiny)))
+    assert "HashAggregate" not in steps
+    assert steps[-3:] == ["SortAggregate", "SortMergeJoin", "Project"]
+
+
 @pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_history_is_shuffled_only_for_many_new_keys(spark, tiny, plan_of, monkeypatch, limit, join):
     monkeypatch.setattr(records, "MAX_BROADCAST_KEYS", limit)

@@ -13,6 +13,7 @@ from riskcard.operators.bin_joins import score_by_card_table
 from riskcard.operators.frames import local_frame
 from riskcard.operators.joins import as_of_join, interval_join
 from riskcard.plans.lender import APPLICATION, FEATURE_NAMES, Lender
+from riskcard.plans.monitoring import decision_replay
 from riskcard.plans.scoring_sql import SCORE_FROM_POINTS
 from tests.support import assert_matches_sql, derive_tables, settings
 
@@ -154,3 +155,21 @@ def test_two_hundred_cards_score_as_each_does_alone(spark, awkward, tmp_path):
     scores = score_by_card_table(lender.applications(), checked, FEATURE_NAMES, [APPLICATION])
     assert_matches_sql(scores.cache(), tables, SCORE_FROM_POINTS)
     assert scores.select("card_name").distinct().count() == 200
+
+
+def test_a_replay_meets_repeats_and_null_keys_times_and_revisions(spark, tiny, tmp_path):
+    # These ids, revisions and times are made up for the test.
+    forms = """SELECT form.* REPLACE (
+                   id::BIGINT AS application_id, nth AS revision, day::TIMESTAMP AS received_at)
+               FROM (FROM applicant_forms LIMIT 1) form,
+                    (VALUES (1, 1, '2020-01-01'), (1, 1, '2020-01-01'), (1, 2, NULL),
+                            (2, NULL, NULL), (NULL, 3, '2020-01-01')) odd(id, nth, day)"""
+    decisions = """SELECT decision.* REPLACE (
+                       id::BIGINT AS application_id, TIMESTAMP '2020-06-01' AS decided_at)
+                   FROM (FROM decisions LIMIT 1) decision, unnest([1, 1, 2, 3, NULL]) odd(id)"""
+    tables = derive_tables(tiny, tmp_path, applicant_forms=forms, decisions=decisions)
+    replayed = decision_replay(spark, tables).select(
+        APPLICATION, "known_revision", "latest_revision", F.isnotnull("latest_score")
+    )
+    unmatched = [(key, None, None, False) for key in (2, 3, None)]
+    assert Counter(map(tuple, replayed.collect())) == Counter([(1, 1, 2, True), *unmatched])
